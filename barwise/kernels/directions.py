@@ -1,0 +1,42 @@
+"""Locality-sensitive buckets for return series, from random directions.
+
+Two series that move alike point in nearly the same direction, so the random directions closest
+to one tend to be close to the other (Becker, Ducas, Gama and Laarhoven, 2016). Directions are
+drawn per half year, so a young or delisted stock meets its peers in the periods that they share.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+from barwise.kernels.grids import to_grid
+
+_PERIOD_DAYS = 182
+_SCORES_AT_ONCE = 4_000_000
+
+
+def nearest_directions(
+    dates: pa.Array, values: pa.Array, market: dict[int, float], n_directions: int, n_buckets: int
+) -> pa.ListArray:
+    """About ``n_buckets`` bucket numbers per series, shared among periods by its returns in each.
+
+    ``market`` is the mean of all series' ``values`` by day number. It is subtracted first, or the
+    directions that resemble the market would attract everybody.
+    """
+    days, grid = to_grid(dates, values)
+    present = ~np.isnan(grid)
+    own_moves = np.nan_to_num(grid - [market.get(day, 0.0) for day in days]).astype(np.float32)
+    buckets_per_return = n_buckets / present.sum(axis=1)
+    buckets: list[list[int]] = [[] for _ in grid]
+    for period in np.unique(days // _PERIOD_DAYS):
+        in_period = days // _PERIOD_DAYS == period
+        # Seeding by period gives every task the same directions, with nothing to broadcast.
+        random = np.random.default_rng(period % 2**32)
+        directions = random.standard_normal((_PERIOD_DAYS, n_directions), np.float32)
+        directions = directions[days[in_period] % _PERIOD_DAYS] / np.linalg.norm(directions, axis=0)
+        wanted = np.rint(buckets_per_return * present[:, in_period].sum(axis=1)).astype(int)
+        rows = np.flatnonzero(wanted)
+        for chunk in np.array_split(rows, 1 + len(rows) * n_directions // _SCORES_AT_ONCE):
+            for row, scores in zip(chunk, own_moves[chunk][:, in_period] @ directions, strict=True):
+                n = min(wanted[row], n_directions)
+                buckets[row].extend(period * n_directions + np.argpartition(scores, -n)[-n:])
+    return pa.array(buckets, pa.list_(pa.int64()))
