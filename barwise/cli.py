@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result, as Parquet")
         _add_job_options(command, job)
     return parser
 

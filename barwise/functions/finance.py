@@ -13,6 +13,11 @@ def price_return(later: Column, earlier: Column) -> Column:
     return F.try_divide(later, earlier) - 1
 
 
+def rebased(price: Column, first_price: Column, base: float = 100) -> Column:
+    """A price on the scale on which its series starts at ``base``."""
+    return F.try_divide(price, first_price) * base
+
+
 def excess_return(own: Column, benchmark: Column) -> Column:
     """Alpha as a plain difference of returns, with no adjustment for market exposure."""
     return own - benchmark

@@ -1,7 +1,4 @@
-"""Rules that turn indicators into words. A tie or a missing value never meets a condition.
-
-The scorecard rules read the columns ``close``, ``rsi_14``, ``macd``, ``macd_signal`` and ``ma_50``.
-"""
+"""Rules that turn indicators into words. A tie or a missing value never meets a condition."""
 
 import operator
 from functools import reduce
@@ -11,6 +8,9 @@ from pyspark.sql import functions as F
 
 from barwise.settings import BUY_BELOW_RSI, OVERBOUGHT_RSI, OVERSOLD_RSI, SELL_ABOVE_RSI
 
+# The columns that the scorecard reads besides ``close``.
+SCORECARD_INDICATORS = ("rsi_14", "macd", "macd_signal", "ma_50")
+
 
 def buy_conditions(rsi_limit: float | Column = BUY_BELOW_RSI) -> list[Column]:
     """A low RSI, MACD above its signal line, and a close above the 50-bar mean."""

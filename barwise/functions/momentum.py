@@ -1,59 +1,57 @@
 """RSI (Wilder, 1978) and MACD (Appel, 2005) as a small state that each close advances.
 
-The state is a struct of ``n_bars``, the last ``close``, the smoothed ``gain`` and ``loss``, the
-``fast`` and ``slow`` price averages and the ``signal`` line. Every average starts at its first
-input rather than at a simple mean. ``barwise.kernels.smoothing`` yields the same states, bit
-for bit, for every bar of a series instead of only the last.
+The state holds ``n_bars``, the last ``close``, the smoothed ``gain`` and ``loss``, the ``fast``
+and ``slow`` price averages and the ``signal`` line. Every average starts at its first input rather
+than at a simple mean. ``barwise.kernels.smoothing`` gives the same states, bit for bit, and is
+three times as fast when that of every bar is wanted.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barwise.functions.folds import Fold, named_struct
 from barwise.functions.series import earliest
 from barwise.settings import MACD_FAST, MACD_SIGNAL, MACD_SLOW, RSI_WINDOW
 
 
-def span_weight(span: int) -> float:
-    """The weight of the newest input in an exponential average of the given span."""
-    return 2 / (span + 1)
-
-
-def _state(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _moved(average: Column, value: Column, weight: float) -> Column:
     # In this form the average of a constant stays exactly that constant.
     return average + weight * (value - average)
 
 
+def span_weight(span: int) -> float:
+    """The weight of the newest input in an exponential average of the given span."""
+    return 2 / (span + 1)
+
+
 def initial_state(closes: Column) -> Column:
     """The state before the first of ``closes``."""
     first, zero = earliest(closes), F.lit(0.0)
-    return _state(
+    return named_struct(
         n_bars=F.lit(0), close=first, gain=zero, loss=zero, fast=first, slow=first, signal=zero
     )
 
 
-def state_after(closes: Column, start: Column | None = None) -> Column:
-    """The state after all of ``closes``, continuing from ``start`` if given."""
+def _advance(state: Column, close: Column) -> Column:
+    n_bars, move, zero = state["n_bars"] + 1, close - state["close"], F.lit(0.0)
+    fast = _moved(state["fast"], close, span_weight(MACD_FAST))
+    slow = _moved(state["slow"], close, span_weight(MACD_SLOW))
+    signal = _moved(state["signal"], fast - slow, span_weight(MACD_SIGNAL))
+    seed = F.when(n_bars == MACD_SLOW, fast - slow).otherwise(zero)
+    return named_struct(
+        n_bars=n_bars,
+        close=close,
+        gain=_moved(state["gain"], F.greatest(move, zero), 1 / RSI_WINDOW),
+        loss=_moved(state["loss"], F.greatest(-move, zero), 1 / RSI_WINDOW),
+        fast=fast,
+        slow=slow,
+        signal=F.when(n_bars > MACD_SLOW, signal).otherwise(seed),
+    )
 
-    def advance(state: Column, close: Column) -> Column:
-        move, zero = close - state["close"], F.lit(0.0)
-        fast = _moved(state["fast"], close, span_weight(MACD_FAST))
-        slow = _moved(state["slow"], close, span_weight(MACD_SLOW))
-        signal = _moved(state["signal"], fast - slow, span_weight(MACD_SIGNAL))
-        return _state(
-            n_bars=state["n_bars"] + 1,
-            close=close,
-            gain=_moved(state["gain"], F.greatest(move, zero), 1 / RSI_WINDOW),
-            loss=_moved(state["loss"], F.greatest(-move, zero), 1 / RSI_WINDOW),
-            fast=fast,
-            slow=slow,
-            signal=F.when(state["n_bars"] < MACD_SLOW, fast - slow).otherwise(signal),
-        )
 
-    return F.aggregate(closes, initial_state(closes) if start is None else start, advance)
+def states(closes: Column, start: Column | None = None) -> Fold:
+    """The states that ``closes`` lead through, continuing from ``start`` if given."""
+    return Fold(closes, initial_state(closes) if start is None else start, _advance)
 
 
 def readings(state: Column) -> dict[str, Column]:

@@ -43,9 +43,9 @@ def clipped(x: Column, limit: float) -> Column:
     return F.when(x > limit, limit).when(x < -limit, -limit).otherwise(x)
 
 
-def clearly_positive(difference: Column, scale: Column) -> Column:
+def clearly_positive(difference: Column, scale: Column, noise: float = 1e-9) -> Column:
     """Whether a difference between prices of size ``scale`` is more than arithmetic noise."""
-    return difference > 1e-9 * F.abs(scale)
+    return difference > noise * F.abs(scale)
 
 
 def snapped(mean: Column, close: Column) -> Column:

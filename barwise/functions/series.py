@@ -1,13 +1,14 @@
 """Figures of a whole series, computed from its array of closes in date order.
 
-Folding over the array needs no sort, window or join, and no Python. No per-element lambda may
-index an outer array: Spark can inline that array's expression and rebuild it for every element.
+No per-element lambda may index an outer array: Spark can inline that array's expression, and
+would then rebuild it for every element.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import drawdown, price_return
+from barwise.functions.folds import Fold, named_struct
 from barwise.functions.numeric import snapped
 
 
@@ -23,7 +24,7 @@ def nth_latest(values: Column, n: int = 1) -> Column:
 
 def last_values(values: Column, n: int | Column) -> Column:
     """The last ``n`` values, or all of them in a shorter series."""
-    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), F.lit(n))
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
 
 
 def trailing_return(closes: Column, bars: int) -> Column:
@@ -44,46 +45,42 @@ def trailing_mean(closes: Column, bars: int) -> Column:
 
 def daily_returns(closes: Column) -> Column:
     """Each close's return on the one before it; NULL for the first and after a zero."""
-    previous = F.slice(F.concat(F.array(F.lit(None)), closes), F.lit(1), F.size(closes))
+    previous = F.slice(F.array_prepend(closes, 0.0), 1, F.size(closes))
     return F.zip_with(closes, previous, price_return)
 
 
-def moments(values: Column) -> Column:
-    """A struct of the count ``n``, ``mean`` and sample ``deviation`` of the non-null values.
+def moments(values: Column) -> Fold:
+    """The count ``n``, ``mean`` and summed ``squares`` about the mean of the non-null values.
 
-    Welford's update is stable, and gives a constant series a deviation of exactly zero.
+    Welford's update is stable, and leaves the squares of a constant series at exactly zero.
     """
 
-    def totals(n: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares"))
-
     def add(before: Column, x: Column) -> Column:
-        n = before["n"] + 1
-        distance = x - before["mean"]
+        n, distance = before["n"] + 1, x - before["mean"]
         mean = before["mean"] + distance / n
-        return totals(n, mean, before["squares"] + distance * (x - mean))
-
-    def finish(total: Column) -> Column:
-        n = total["n"]
-        return F.struct(
-            n.cast("bigint").alias("n"),
-            F.when(n > 0, total["mean"]).alias("mean"),
-            F.when(n > 1, F.sqrt(total["squares"] / (n - 1))).alias("deviation"),
-        )
+        after = named_struct(n=n, mean=mean, squares=before["squares"] + distance * (x - mean))
+        return F.when(x.isNull(), before).otherwise(after)
 
     zero = F.lit(0.0)
-    return F.aggregate(F.array_compact(values), totals(zero, zero, zero), add, finish)
+    return Fold(values, named_struct(n=zero, mean=zero, squares=zero), add)
+
+
+def mean_of(totals: Column) -> Column:
+    """The mean in a state of ``moments``; NULL without a value."""
+    return F.when(totals["n"] > 0, totals["mean"])
+
 
+def deviation_of(totals: Column) -> Column:
+    """The sample deviation in a state of ``moments``; NULL under two values."""
+    return F.when(totals["n"] > 1, F.sqrt(totals["squares"] / (totals["n"] - 1)))
 
-def worst_drawdown(closes: Column) -> Column:
-    """The deepest fall from a running peak; falls from a peak of zero are undefined."""
 
-    def track(peak: Column, worst: Column) -> Column:
-        return F.struct(peak.alias("peak"), worst.alias("worst"))
+def drawdowns(closes: Column) -> Fold:
+    """The ``peak`` close and the ``worst`` fall from one; a fall from zero is undefined."""
 
     def add(before: Column, close: Column) -> Column:
         peak = F.greatest(before["peak"], close)
-        return track(peak, F.least(before["worst"], drawdown(close, peak)))
+        return named_struct(peak=peak, worst=F.least(before["worst"], drawdown(close, peak)))
 
     unknown = F.lit(None).cast("double")
-    return F.aggregate(closes, track(unknown, unknown), add, lambda total: total["worst"])
+    return Fold(closes, named_struct(peak=unknown, worst=unknown), add)

@@ -21,8 +21,18 @@ from barwise.plans import (
 from barwise.streaming import bars, feed
 
 MODULES = (
-    report, ingest, audits, history, performance, signals, watchlists, market, dashboard, learning,
-    bars, feed,
+    report,
+    ingest,
+    audits,
+    history,
+    performance,
+    signals,
+    watchlists,
+    market,
+    dashboard,
+    learning,
+    bars,
+    feed,
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
@@ -30,11 +40,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _sql_files() -> dict[str, str]:
-    folders = (resources.files(package) / "sql" for package in ("barwise.plans", "barwise.streaming"))
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for folder in folders
-        for file in folder.iterdir()
+        for package in ("barwise.plans", "barwise.streaming")
+        for file in (resources.files(package) / "sql").iterdir()
     }
 
 

@@ -1,9 +1,7 @@
-"""Long-only minimum-variance weights.
+"""Long-only minimum-variance weights for one set of return series.
 
-Write C = XX' + ridge * I, with one row of X per member. The best weights are proportional to the
-v >= 0 that minimises v'Cv - 2 * sum(v). A small watchlist solves that directly. A large one uses
-the dual, which has one unknown per date and is a sum over members: minimise
-ridge * y'y + sum(max(0, 1 - Xy) ** 2), and take v proportional to max(0, 1 - Xy).
+The covariance is C = XX' + ridge * I, with one row of X per member. The best weights are
+proportional to the amounts v >= 0 that minimise v'Cv - 2 * sum(v).
 """
 
 import numpy as np
@@ -11,50 +9,62 @@ import pyarrow as pa
 
 from barwise.kernels import grids
 
+# Added to each variance, so that frozen or identical series still have a unique answer.
 RIDGE = 1e-6
 
 
-def exposures(block: pa.Table, min_dates: int) -> tuple[pa.Table, np.ndarray]:
-    """A block's members and their rows of X, over the complete dates; none under ``min_dates``."""
+def exposures(block: pa.Table, min_dates: int) -> pa.Table:
+    """Each member's row of X, its ``exposure``, over the complete dates if there are enough."""
     returns = grids.complete_columns(grids.to_grid(block["dates"], block["values"])[1])
     n_dates = returns.shape[1]
     is_member = block["ticker"].is_valid().to_numpy() & (n_dates >= min_dates)
+    rows = [(own - own.mean()) / np.sqrt(n_dates - 1) for own in returns[is_member]]
     members = block.select(["watchlist_id", "ticker"]).filter(is_member)
-    returns = returns[is_member]
-    if not len(members):
-        return members, returns
-    return members, (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(n_dates - 1)
+    return members.append_column("exposure", pa.array(rows, pa.list_(pa.float64())))
 
 
-def least_variance_mix(x: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and their daily variance, by block principal pivoting (Júdice and Pires, 1994).
+def solve(members: pa.Table) -> pa.Table:
+    """The ``weight`` of each row of ``exposures``, and the ``variance`` of the mix.
+
+    The first row also has the ``mix``'s own exposure, to measure other series against.
+    """
+    x = np.array(list(members["exposure"].to_numpy()), ndmin=2)[: len(members)]
+    weights = least_variance_weights(x)
+    mix = weights @ x
+    return pa.table(
+        {
+            "watchlist_id": members["watchlist_id"],
+            "ticker": members["ticker"],
+            "n_dates": np.full(len(x), len(mix)),
+            "weight": weights,
+            "variance": np.full(len(x), mix @ mix + RIDGE * weights @ weights),
+            "mix": pa.array([None if i else mix for i in range(len(x))], pa.list_(pa.float64())),
+        }
+    )
+
+
+def least_variance_weights(x: np.ndarray) -> np.ndarray:
+    """The best weights, by block principal pivoting (Júdice and Pires, 1994).
 
     Members that break the optimality conditions swap between held and not held: all at once while
     that helps, then one at a time, which cannot cycle.
     """
-    covariance = x @ x.T + RIDGE * np.eye(len(x))
     held = np.ones(len(x), dtype=bool)
     fewest, patience = len(x) + 1, 0
-    while True:
+    for _ in range(100 * (len(x) + 1)):
         amounts = np.zeros(len(x))
-        amounts[held] = np.linalg.solve(covariance[np.ix_(held, held)], np.ones(held.sum()))
-        wrong = np.flatnonzero(np.where(held, amounts < 0, covariance @ amounts < 1 - 1e-6))
+        amounts[held] = _unconstrained_amounts(x[held])
+        wrong = np.flatnonzero(np.where(held, amounts < 0, x @ (amounts @ x) < 1 - 1e-6))
         if not len(wrong):
-            weights = amounts / amounts.sum()
-            return weights, float(weights @ covariance @ weights)
+            return amounts / amounts.sum()
         fewest, patience = (len(wrong), 3) if len(wrong) < fewest else (fewest, patience - 1)
         held[wrong if patience >= 0 else wrong[-1]] ^= True
+    raise ArithmeticError("The minimum-variance weights did not settle.")
 
 
-def solve_watchlist(block: pa.Table, min_dates: int) -> pa.Table:
-    """``n_dates``, ``weight`` and ``variance`` for the members of a watchlist that is one block."""
-    members, x = exposures(block, min_dates)
-    weights, variance = least_variance_mix(x)
-    return pa.table(
-        {
-            **{name: members[name] for name in members.column_names},
-            "n_dates": np.full(len(x), x.shape[1]),
-            "weight": weights,
-            "variance": np.full(len(x), variance),
-        }
-    )
+def _unconstrained_amounts(x: np.ndarray) -> np.ndarray:
+    """Solve Cv = 1, among the dates instead of the members if there are fewer of them."""
+    n_members, n_dates = x.shape
+    if n_members <= n_dates:
+        return np.linalg.solve(x @ x.T + RIDGE * np.eye(n_members), np.ones(n_members))
+    return (1 - x @ np.linalg.solve(x.T @ x + RIDGE * np.eye(n_dates), x.sum(axis=0))) / RIDGE

@@ -3,7 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-STRONGEST_FIRST = [("correlation", "descending"), ("ticker_a", "ascending"), ("ticker_b", "ascending")]
+_STRONGEST_FIRST = [
+    ("correlation", "descending"),
+    ("ticker_a", "ascending"),
+    ("ticker_b", "ascending"),
+]
 
 
 def spanning_edges(edges: pa.Table, left: str, right: str) -> pa.Table:
@@ -11,7 +15,7 @@ def spanning_edges(edges: pa.Table, left: str, right: str) -> pa.Table:
 
     ``left`` and ``right`` name the columns that hold an edge's ends.
     """
-    edges = edges.sort_by(STRONGEST_FIRST)
+    edges = edges.sort_by(_STRONGEST_FIRST)
     ends = pa.concat_arrays([edges[left].combine_chunks(), edges[right].combine_chunks()])
     nodes = ends.dictionary_encode()
     lefts, rights = nodes.indices.to_numpy().reshape(2, -1).tolist()

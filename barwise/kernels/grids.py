@@ -22,8 +22,8 @@ def to_grid(dates: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def carried_forward(grid: np.ndarray) -> np.ndarray:
     """Fill each gap with the series' last earlier value."""
-    last_known = np.maximum.accumulate(np.where(np.isnan(grid), 0, np.arange(grid.shape[1])), axis=1)
-    return np.take_along_axis(grid, last_known, axis=1)
+    known_columns = np.where(np.isnan(grid), 0, np.arange(grid.shape[1]))
+    return np.take_along_axis(grid, np.maximum.accumulate(known_columns, axis=1), axis=1)
 
 
 def grid_returns(closes: np.ndarray) -> np.ndarray:
@@ -45,8 +45,6 @@ def outline(block: pa.Table, carry: bool) -> pa.Table:
     """
     days, grid = to_grid(block["dates"], block["values"])
     values = np.abs(np.sign(carried_forward(grid) if carry else grid)).min(axis=0)
-    series = {
-        "dates": pa.ListArray.from_arrays([0, len(days)], pa.array(days, pa.int32()).cast(pa.date32())),
-        "values": pa.array([values]),
-    }
+    dates = pa.array([days.astype(np.int32)]).cast(pa.list_(pa.date32()))
+    series = {"dates": dates, "values": pa.array([values])}
     return pa.table({name: series.get(name, block[name][:1]) for name in block.column_names})

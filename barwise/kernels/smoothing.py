@@ -1,79 +1,95 @@
-"""Exponential averages at every bar, for a whole Arrow batch of series at once.
+"""Exponential averages at every bar, for many series at once.
 
 No window aggregate can express a recurrence. The loop here runs over bar positions, and each
-step advances all series of the batch together, so its cost in Python does not grow with them.
+step advances all series of a batch together. Bars must come ordered by ticker and date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barwise.functions.momentum import span_weight
 from barwise.settings import MACD_FAST, MACD_SIGNAL, MACD_SLOW, RSI_WINDOW
 
-MOMENTUM_FIELDS = ("gain", "loss", "fast", "slow", "signal")
+_BARS_AT_ONCE = 50_000
 
 
-class _Batch:
-    """Series of different lengths, with their values laid end to end."""
+class Series:
+    """Whole series laid end to end, with each bar's ``close`` and its ``position`` from 0."""
 
-    def __init__(self, series: pa.ListArray) -> None:
-        offsets = series.offsets.to_numpy()
-        self.offsets = offsets - offsets[0]
-        self.lengths = np.diff(self.offsets)
-        self.values = series.flatten().to_numpy(zero_copy_only=False)
-        self.positions = np.arange(len(self.values)) - self.spread(self.offsets[:-1])
+    def __init__(self, bars: pa.Table) -> None:
+        self.bars = bars
+        self.close = bars["close"].to_numpy()
+        self.starts = _starts(bars)
+        self.lengths = np.diff(self.starts, append=len(bars))
+        self.position = np.arange(len(bars)) - self.per_bar(self.starts)
 
-    def spread(self, per_series: np.ndarray) -> np.ndarray:
+    def per_bar(self, per_series: np.ndarray) -> np.ndarray:
         """Repeat each series' value for all of its bars."""
         return np.repeat(per_series, self.lengths)
 
-    def smooth(
-        self, inputs: np.ndarray, weight: float, start: np.ndarray, restart: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Move each average towards each input; where ``restart`` is set, jump to the input."""
+    def smooth(self, inputs: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """From ``start``, move each series' averages by ``weights`` towards each bar's inputs."""
+        weights = np.broadcast_to(weights, inputs.shape)
         longest_first = np.argsort(-self.lengths)
-        first, average = self.offsets[longest_first], start[longest_first]
-        still_running = len(self.lengths) - np.cumsum(np.bincount(self.lengths))[:-1]
-        outputs = np.empty_like(inputs)
+        first, average = self.starts[longest_first], start[longest_first]
+        still_running = len(first) - np.cumsum(np.bincount(self.lengths))[:-1]
+        outputs = np.empty(inputs.shape)
         for position, count in enumerate(still_running):
             at, average = first[:count] + position, average[:count]
-            average = average + weight * (inputs[at] - average)
-            if restart is not None:
-                average = np.where(restart[at], inputs[at], average)
-            outputs[at] = average
+            outputs[at] = average = average + weights[at] * (inputs[at] - average)
         return outputs
 
-    def as_struct(self, names: Sequence[str], columns: Sequence[np.ndarray]) -> pa.StructArray:
-        """One struct of arrays per series."""
-        lists = [pa.ListArray.from_arrays(self.offsets, column) for column in columns]
-        return pa.StructArray.from_arrays(lists, names=list(names))
-
-
-def exponential_averages(closes: pa.ListArray, spans: dict[str, int]) -> pa.StructArray:
-    """For each named span, the average after every close, starting at the first."""
-    batch = _Batch(closes)
-    unused, is_first = np.zeros(len(closes)), batch.positions == 0
-    averages = [
-        batch.smooth(batch.values, span_weight(span), unused, is_first) for span in spans.values()
-    ]
-    return batch.as_struct(list(spans), averages)
-
-
-def momentum_states(closes: pa.ListArray, start: pa.StructArray) -> pa.StructArray:
-    """The averages behind RSI and MACD after every close, continuing each ``start`` state."""
-    batch = _Batch(closes)
-    before = {
-        field.name: values.to_numpy(zero_copy_only=False)
-        for field, values in zip(start.type, start.flatten(), strict=True)
-    }
-    close = batch.values
-    move = close - np.where(batch.positions == 0, batch.spread(before["close"]), np.roll(close, 1))
-    gain = batch.smooth(np.maximum(move, 0), 1 / RSI_WINDOW, before["gain"])
-    loss = batch.smooth(np.maximum(-move, 0), 1 / RSI_WINDOW, before["loss"])
-    fast = batch.smooth(close, span_weight(MACD_FAST), before["fast"])
-    slow = batch.smooth(close, span_weight(MACD_SLOW), before["slow"])
-    warming_up = batch.spread(before["n_bars"]) + batch.positions < MACD_SLOW
-    signal = batch.smooth(fast - slow, span_weight(MACD_SIGNAL), before["signal"], warming_up)
-    return batch.as_struct(MOMENTUM_FIELDS, [gain, loss, fast, slow, signal])
+
+def _starts(bars: pa.Table) -> np.ndarray:
+    tickers = bars["ticker"]
+    return np.flatnonzero(np.r_[True, pc.not_equal(tickers[1:], tickers[:-1]).to_numpy()])
+
+
+def whole_series(batches: Iterator[pa.RecordBatch], size: int = _BARS_AT_ONCE) -> Iterator[Series]:
+    """Regroup batches into pieces of about ``size`` bars that cut no series in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        bars = pa.Table.from_batches(held)
+        if len(bars) >= size and (unfinished := _starts(bars)[-1]):
+            yield Series(bars[:unfinished])
+            held = bars[unfinished:].to_batches()
+    if held:
+        yield Series(pa.Table.from_batches(held))
+
+
+def exponential_averages(series: Series, spans: Sequence[int]) -> list[np.ndarray]:
+    """For each span, the average of the closes, starting at the first."""
+    closes = np.repeat(series.close[:, None], len(spans), axis=1)
+    weights = np.array([span_weight(span) for span in spans])
+    return list(series.smooth(closes, weights, closes[series.starts]).T)
+
+
+def momentum_states(series: Series) -> list[np.ndarray]:
+    """``n_bars``, ``gain``, ``loss``, ``fast``, ``slow`` and ``signal`` at every bar.
+
+    If the bars have a ``momentum`` column, each series continues from that state.
+    """
+    close, first = series.close, series.close[series.starts]
+    zero = np.zeros(len(first))
+    before = dict(
+        n_bars=zero, close=first, gain=zero, loss=zero, fast=first, slow=first, signal=zero
+    )
+    if "momentum" in series.bars.column_names:
+        given = series.bars["momentum"].take(series.starts)
+        before = {name: pc.struct_field(given, name).to_numpy() for name in before}
+
+    n_bars = series.per_bar(before["n_bars"]) + series.position + 1.0
+    move = np.diff(close, prepend=0)
+    move[series.starts] = first - before["close"]
+    gain, loss, fast, slow = series.smooth(
+        np.column_stack([np.maximum(move, 0), np.maximum(-move, 0), close, close]),
+        np.array([1 / RSI_WINDOW, 1 / RSI_WINDOW, span_weight(MACD_FAST), span_weight(MACD_SLOW)]),
+        np.column_stack([before[name] for name in ("gain", "loss", "fast", "slow")]),
+    ).T
+    # The signal line waits at zero, jumps to the first MACD that is shown, and then follows it.
+    weights = np.select([n_bars < MACD_SLOW, n_bars == MACD_SLOW], [0, 1], span_weight(MACD_SIGNAL))
+    return [n_bars, gain, loss, fast, slow, series.smooth(fast - slow, weights, before["signal"])]

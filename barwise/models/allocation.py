@@ -1,25 +1,71 @@
 """The long-only mix of each watchlist's members with the least variance."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import annualised_deviation
 from barwise.kernels import allocation
+from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import return_series
-from barwise.operators.tiles import watchlist_blocks
+from barwise.operators.skew import fan_out_join
+from barwise.operators.tiles import with_outlines
+from barwise.operators.watchlists import BLOCK_KEY, MEMBER_KEY, large_watchlists, member_blocks
 from barwise.settings import MIN_SHARED_RETURNS
+from barwise.sources.workspace import materialise
 
 BLOCK_SIZE = 1000
-_WEIGHTS = "watchlist_id BIGINT, ticker STRING, n_dates BIGINT, weight DOUBLE, variance DOUBLE"
+
+# How far above the least possible variance the mix of a large watchlist may stay.
+_GAP = 1e-4
+_EXPOSURES = "watchlist_id BIGINT, ticker STRING, exposure ARRAY<DOUBLE>"
+_SOLUTION = """watchlist_id BIGINT, ticker STRING, n_dates BIGINT, weight DOUBLE, variance DOUBLE,
+    mix ARRAY<DOUBLE>"""
 
 
 def minimum_variance_weights(
     histories: DataFrame, members: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Each member's ``weight``, and the volatility of the mix, over the dates that all share."""
-    blocks = watchlist_blocks(members, return_series(histories), block_size)
-    weights = blocks.groupBy("watchlist_id").applyInArrow(
-        lambda block: allocation.solve_watchlist(block, MIN_SHARED_RETURNS), _WEIGHTS
-    )
+    """Each member's ``weight``, and the volatility of the mix, over the dates that all share.
+
+    A watchlist whose members share too few dates has no rows.
+    """
+    exposures = partial(allocation.exposures, min_dates=MIN_SHARED_RETURNS)
+    blocks = member_blocks(members, return_series(histories), block_size)
+    whole = blocks.where(F.col("n_shards") == 1).groupBy("watchlist_id")
+    weights = whole.applyInArrow(lambda block: allocation.solve(exposures(block)), _SOLUTION)
+    weights = weights.drop("mix")
+    if not large_watchlists(members, block_size).isEmpty():
+        split = with_outlines(blocks.where(F.col("n_shards") > 1), carry=False).groupBy(*BLOCK_KEY)
+        exposed = materialise(split.applyInArrow(lambda block: exposures(block), _EXPOSURES))
+        if not exposed.isEmpty():
+            weights = weights.unionByName(_solve_by_pricing(exposed, block_size))
     volatility = annualised_deviation(F.sqrt("variance"))
     return weights.withColumn("annualised_volatility", volatility).drop("variance")
+
+
+def _solve_by_pricing(members: DataFrame, step: int) -> DataFrame:
+    """Solve watchlists that are too large for one task, by column generation.
+
+    Few members of a large list get any weight. A task solves for those held so far plus ``step``
+    newcomers. All others are then priced against that mix across the cluster, and the most
+    helpful come in next. When none would help, the mix is best for the whole list.
+    """
+    products = F.zip_with("exposure", "mix", lambda own, mix: own * mix)
+    covariance = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    helps = F.col("weight").isNull() & (covariance < F.col("variance") * (1 - _GAP / 2))
+    working = top_per_group(members, ["watchlist_id"], ["ticker"], step).drop("place")
+    while True:
+        problems = working.groupBy("watchlist_id")
+        solved = materialise(problems.applyInArrow(allocation.solve, _SOLUTION))
+        mixes = solved.where(F.col("mix").isNotNull()).drop("ticker", "weight")
+        held = solved.where(F.col("weight") > 0).select(*MEMBER_KEY, "weight")
+        weighted = members.join(held, MEMBER_KEY, "left")
+        priced = fan_out_join(weighted, mixes, ["watchlist_id"], spread_by="ticker")
+        best = top_per_group(priced.where(helps), ["watchlist_id"], [covariance, "ticker"], step)
+        entering = materialise(best.select(members.columns))
+        if entering.isEmpty():
+            weight = F.zeroifnull("weight").alias("weight")
+            return priced.select(*MEMBER_KEY, "n_dates", weight, "variance")
+        working = members.join(held, MEMBER_KEY, "semi").unionByName(entering)

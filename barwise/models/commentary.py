@@ -19,6 +19,11 @@ from barwise.settings import OVERBOUGHT_RSI, OVERSOLD_RSI
 
 HEADING = "Daily Market Commentary — %s"
 
+_DIGEST_LINE = re.compile(
+    r"^(.*?) *\| Price:.*1Y Return: *(\S+)% \| RSI: *(\S+) \| MACD: (\w+).*Signal: (\w+)$",
+    re.MULTILINE,
+)
+
 
 class Writer(Protocol):
     """Anything that answers a chat request. It is sent to the tasks, so it must be picklable."""
@@ -58,24 +63,25 @@ class RuleBasedWriter:
     name: str = "rule-based"
 
     def __call__(self, request: dict[str, Any]) -> str:
-        line = r"^(.*?) *\| Price:.*1Y Return: *(\S+)% \| RSI: *(\S+) \| MACD: (\w+).*Signal: (\w+)$"
-        stocks = re.findall(line, request["messages"][-1]["content"], re.MULTILINE)
-        names, gains, rsis, trends, signals = zip(*stocks, strict=True)
+        stocks = _DIGEST_LINE.findall(request["messages"][-1]["content"])
+        _, _, rsis, trends, signals = zip(*stocks, strict=True)
         bullish, bearish = trends.count("Bullish"), trends.count("Bearish")
-        mood = "upbeat" if bullish > bearish else "cautious" if bullish < bearish else "mixed"
-        ranked = [(-float(gain), name) for name, gain in zip(names, gains, strict=True) if gain != "nan"]
-        standout = "No stock has a full year of prices yet, so none stands out."
-        if ranked:
-            loss, leader = min(ranked)
-            standout = f"{leader} stands out with the best one-year return, {-loss:.1f}%."
+        buys, sells = signals.count("BUY"), signals.count("SELL")
         overbought = sum(float(rsi) > OVERBOUGHT_RSI for rsi in rsis)
         oversold = sum(float(rsi) < OVERSOLD_RSI for rsi in rsis)
+
+        mood = "upbeat" if bullish > bearish else "cautious" if bullish < bearish else "mixed"
+        standout = "No stock has a full year of prices yet, so none stands out."
+        if gains := [(float(gain), name) for name, gain, *_ in stocks if gain != "nan"]:
+            gain, leader = max(gains)
+            standout = f"{leader} stands out with the best one-year return, {gain:.1f}%."
         advice = "Every scorecard says HOLD, so nothing calls for a trade today."
-        if signals.count("HOLD") < len(signals):
-            advice = f"Start with the {signals.count('BUY')} BUY and {signals.count('SELL')} SELL signals."
+        if buys or sells:
+            advice = f"Look at the scorecards first: {buys} BUY and {sells} SELL."
         return (
             f"The mood is {mood}, with a bullish MACD on {bullish} of {len(stocks)}. {standout} "
-            f"Warning signs: {overbought} overbought, {oversold} oversold, {bearish} bearish. {advice}"
+            f"Warning signs: {overbought} overbought, {oversold} oversold and {bearish} bearish. "
+            f"{advice}"
         )
 
 
@@ -93,12 +99,13 @@ def write_commentaries(
     """
 
     def answer(body: str) -> dict[str, str]:
-        error = "The reply was empty."
+        error = "No call was made."
         for attempt in range(attempts):
             time.sleep(retry_seconds * (2**attempt - 1))
             try:
                 if reply := writer(json.loads(body)).strip():
                     return {"commentary": reply}
+                error = "The reply was empty."
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
         return {"error": error}

@@ -5,13 +5,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.folds import named_struct
 from barwise.functions.numeric import clipped, share
 from barwise.functions.windows import by_date, so_far
 from barwise.models.training import fit_and_save
-from barwise.operators.indicators import momentum_bars
+from barwise.operators.indicators import with_momentum
 from barwise.operators.panel import stocks
-from barwise.operators.ranking import combine_below
-from barwise.operators.returns import with_daily_return
+from barwise.operators.ranking import with_sum_below
+from barwise.operators.returns import return_bars
 
 FIRST_BAR = 50
 FEATURES = ("move", "scaled_move", "continuation", "is_flat", "rsi_tilt", "macd_tilt")
@@ -25,33 +26,31 @@ _MIN_PROBABILITY = 1e-3
 
 def examples(histories: DataFrame) -> DataFrame:
     """Stock bars with ``went_up`` and bounded features that use no later bar."""
-    daily, move, bar_no = F.col("daily_return"), F.col("move"), F.col("bar_no")
-    bars = with_daily_return(momentum_bars(stocks(histories)))
-    bars = bars.withColumn("move", clipped(daily, _LARGE_MOVE)).withColumns(
+    daily, move, bar_no, past = F.col("daily_return"), F.col("move"), F.col("bar_no"), so_far()
+    moves = return_bars(stocks(histories)).withColumn("move", clipped(daily, _LARGE_MOVE))
+    bars = moves.withColumn("echo", move * F.lag(move).over(by_date())).withColumns(
         {
-            "typical_move": F.avg(F.abs(move)).over(so_far()),
-            "previous_move": F.lag(move).over(by_date()),
+            "typical_move": F.avg(F.abs(move)).over(past),
+            "tendency": F.try_divide(F.sum("echo").over(past), F.sum(move * move).over(past)),
             "went_up": F.lead(daily).over(by_date()) > 0,
             "outcome_date": F.lead("date").over(by_date()),
         }
     )
-    autocorrelation = F.try_divide(
-        F.sum(move * F.col("previous_move")).over(so_far()), F.sum(move * move).over(so_far())
-    )
     scaled_move = clipped(F.try_divide(move, "typical_move"), 3)
     features = {
         "move": move,
         "scaled_move": scaled_move,
-        "continuation": scaled_move * autocorrelation * bar_no / (bar_no + _HALF_BELIEF),
+        "continuation": scaled_move * F.col("tendency") * bar_no / (bar_no + _HALF_BELIEF),
         "is_flat": (daily == 0).cast("double"),
         "rsi_tilt": F.col("rsi_14") / 50 - 1,
         "macd_tilt": clipped(F.try_divide("macd_hist", F.abs("close") * F.col("typical_move")), 3),
     }
-    described = bars.select(
-        "date", "ticker", bar_no, daily, "went_up", "outcome_date",
-        *(F.zeroifnull(features[name]).alias(name) for name in FEATURES),
+    return (
+        with_momentum(bars)
+        .where((bar_no >= FIRST_BAR) & daily.isNotNull() & F.col("went_up").isNotNull())
+        .withColumns({name: F.zeroifnull(feature) for name, feature in features.items()})
+        .select("date", "ticker", daily, "went_up", "outcome_date", *FEATURES)
     )
-    return described.where(bar_no >= FIRST_BAR).dropna(subset=["daily_return", "went_up"])
 
 
 def training_share(training: DataFrame) -> float | None:
@@ -60,38 +59,49 @@ def training_share(training: DataFrame) -> float | None:
 
 
 def predict(training: DataFrame, test: DataFrame, model_dir: str) -> DataFrame:
-    """The test examples with ``probability_up``; it is one half if there is nothing to learn from."""
-    if training.isEmpty():
-        return test.withColumns({"probability_up": F.lit(0.5), "model_path": F.lit("")})
-    learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50)
-    labelled = training.withColumn("label", F.col("went_up").cast("double"))
-    model, path = fit_and_save(learner, labelled, model_dir)
-    probability = _never_certain(vector_to_array(F.col("probability"))[1])
-    return model.transform(test).withColumns({"probability_up": probability, "model_path": F.lit(path)})
+    """Each test example's ``probability_up``, which is one half without anything to learn from."""
+    probability, path = F.lit(0.5), None
+    if not training.isEmpty():
+        learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50)
+        labelled = training.withColumn("label", F.col("went_up").cast("double"))
+        model, path = fit_and_save(learner, labelled, model_dir)
+        test, probability = model.transform(test), vector_to_array(F.col("probability"))[1]
+    return test.withColumn("probability_up", probability).select(
+        "date",
+        "ticker",
+        "went_up",
+        _never_certain(F.col("probability_up")).alias("probability_up"),
+        "daily_return",
+        F.lit(path).cast("string").alias("model_path"),
+    )
 
 
 def evaluate(predictions: DataFrame, base_rate: float | None) -> DataFrame:
-    """ROC area and log loss beside their baselines: ranking by the last return, and ``base_rate``."""
-    went_up = F.col("went_up")
+    """The ROC area and log loss of the ``model`` and of a ``baseline``.
+
+    The baseline ranks bars by their own return, and always gives the probability ``base_rate``.
+    """
+    went_up, predicted = F.col("went_up"), F.col("probability_up")
     constant = _never_certain(F.lit(0.5 if base_rate is None else base_rate))
-    scored = predictions.select(
-        went_up,
-        F.stack(
-            F.lit(2),
-            *(F.lit("model"), F.col("probability_up"), F.col("probability_up")),
-            *(F.lit("baseline"), F.col("daily_return"), constant),
-        ).alias("predictor", "value", "probability"),
+    # Centred on zero, probabilities that all lie near one half spread over many ranking bands.
+    predictors = F.array(
+        named_struct(predictor=F.lit("model"), value=predicted - 0.5, chance=predicted),
+        named_struct(predictor=F.lit("baseline"), value=F.col("daily_return"), chance=constant),
     )
-    loss = -F.log(F.when(went_up, F.col("probability")).otherwise(1 - F.col("probability")))
+    loss = -F.log(F.when(went_up, F.col("chance")).otherwise(1 - F.col("chance")))
+    scored = predictions.select(went_up, F.inline(predictors))
     levels = scored.groupBy("predictor", "value").agg(
-        F.count_if(went_up).alias("n_up"), F.count_if(~went_up).alias("amount"), F.sum(loss).alias("loss")
+        F.count_if(went_up).alias("n_up"),
+        F.count_if(~went_up).alias("amount"),
+        F.sum(loss).alias("loss"),
     )
     # The ROC area is the chance that a rising bar outscores one that doesn't rise; ties count half.
-    outscored = F.zeroifnull("below_band") + F.zeroifnull("within_band") + F.col("amount") / 2
+    wins = F.sum(F.col("n_up") * (F.col("below") + F.col("amount") / 2))
     n_up, n_other = F.sum("n_up"), F.sum("amount")
-    return combine_below(levels, F.sum, ["predictor"]).groupBy("predictor").agg(
+    ranked = with_sum_below(levels, ["predictor"])
+    return ranked.groupBy("predictor").agg(
         (n_up + n_other).alias("n_examples"),
-        F.try_divide(F.try_divide(F.sum(outscored * F.col("n_up")), n_up), n_other).alias("roc_area"),
+        F.try_divide(wins, n_up.cast("double") * n_other).alias("roc_area"),
         (F.sum("loss") / (n_up + n_other)).alias("log_loss"),
     )
 

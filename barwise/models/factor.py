@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from barwise.errors import BarwiseError
 from barwise.kernels.grids import to_grid
 from barwise.operators.returns import standardised, varying_stock_returns
-from barwise.sources.workspace import materialise
 
 _TOLERANCE = 1e-9
 _MAX_PASSES = 500
@@ -30,12 +29,12 @@ def leading_factor(histories: DataFrame, max_width: int = 512) -> DataFrame:
     Subspace iteration tracks ``max_width`` vectors over the dates, which bounds what is collected;
     a calendar no longer than that is solved in a single pass.
     """
-    returns = materialise(varying_stock_returns(histories))
+    returns = varying_stock_returns(histories)
     scores = returns.select("ticker", "dates", standardised().alias("values"))
     day = F.explode(F.transform("dates", lambda date: F.unix_date(date)))
     calendar = np.sort([row[0] for row in returns.select(day).distinct().collect()])
     if not len(calendar):
-        return scores.select("ticker", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+        return scores.selectExpr("ticker", "0D AS loading", "0D AS explained_share")
 
     eigenvalue, factor = _leading_eigenpair(scores, calendar, max_width)
     weights = factor / np.sqrt(eigenvalue)
@@ -54,12 +53,16 @@ def leading_factor(histories: DataFrame, max_width: int = 512) -> DataFrame:
     )
 
 
-def _on_calendar(dates: pa.Array, values: pa.Array, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _on_calendar(
+    dates: pa.Array, values: pa.Array, calendar: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     days, grid = to_grid(dates, values)
     return np.searchsorted(calendar, days), np.nan_to_num(grid)
 
 
-def _leading_eigenpair(scores: DataFrame, calendar: np.ndarray, max_width: int) -> tuple[float, np.ndarray]:
+def _leading_eigenpair(
+    scores: DataFrame, calendar: np.ndarray, max_width: int
+) -> tuple[float, np.ndarray]:
     """The top eigenvalue of ZZ' and its eigenvector, pointing the way the stocks do together."""
     image = np.random.default_rng(0).standard_normal((len(calendar), min(len(calendar), max_width)))
     for _ in range(_MAX_PASSES):
@@ -72,7 +75,9 @@ def _leading_eigenpair(scores: DataFrame, calendar: np.ndarray, max_width: int)
     raise BarwiseError(f"The market factor did not settle within {_MAX_PASSES} passes.")
 
 
-def _multiply(scores: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _multiply(
+    scores: DataFrame, calendar: np.ndarray, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """ZZ' times ``basis``, and the sum of each row of Z, in one pass over the stocks."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +88,7 @@ def _multiply(scores: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tup
             total[positions, -1] += block.sum(axis=0)
         yield pa.record_batch({"position": np.arange(len(total)), "sums": list(total)})
 
-    parts = scores.select("dates", "values").mapInArrow(partial_sums, "position BIGINT, sums ARRAY<DOUBLE>")
+    parts = scores.mapInArrow(partial_sums, "position BIGINT, sums ARRAY<DOUBLE>")
     rows = dict(parts.groupBy("position").agg(Summarizer.sum(array_to_vector("sums"))).collect())
     total = np.stack([rows[position].toArray() for position in range(len(calendar))])
     return total[:, :-1], total[:, -1]

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.folds import named_struct
 from barwise.functions.windows import whole_series
-from barwise.operators.panel import stocks, to_bars, to_histories
-from barwise.operators.returns import benchmark_returns, with_benchmark, with_daily_return
+from barwise.operators.panel import to_histories
+from barwise.operators.returns import stock_returns
 from barwise.settings import BENCHMARK
 
 FEATURES = ("return", "range", "volume", "market_move")
@@ -36,7 +37,7 @@ class OrdinaryBars:
     def contributions(self) -> list[Column]:
         """Each feature's part of a bar's squared Mahalanobis distance."""
         precision = np.linalg.inv(self.covariance + _RIDGE * np.eye(len(FEATURES))).tolist()
-        offsets = [F.col(name) - mean for name, mean in zip(FEATURES, self.mean.tolist(), strict=True)]
+        offsets = [F.col(name) - float(self.mean[i]) for i, name in enumerate(FEATURES)]
         return [
             own * sum(weight * other for weight, other in zip(row, offsets, strict=True))
             for own, row in zip(offsets, precision, strict=True)
@@ -59,11 +60,9 @@ def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         # Like a logarithm in the tails, so that one bad price does not dwarf everything else.
         return F.asinh(x / F.greatest(usual(F.abs(x)), F.lit(_SMALLEST_MOVE)) / 3)
 
-    histories = to_histories(stocks(prices), "high", "low", "volume")
-    bars = to_bars(histories, high=F.col("highs"), low=F.col("lows"), shares=F.col("volumes"))
-    bars = with_benchmark(with_daily_return(bars), benchmark_returns(to_histories(prices), benchmark))
+    bars = stock_returns(to_histories(prices, "high", "low", "volume"), benchmark)
     width = F.log(F.abs(F.try_divide(F.col("high") - F.col("low"), "close")) + _SMALLEST_MOVE)
-    activity = F.log1p(F.when(F.col("shares") >= 0, F.col("shares")))
+    activity = F.log1p(F.when(F.col("volume") >= 0, F.col("volume")))
     features = (
         in_usual_moves(F.col("daily_return")),
         width - usual(width),
@@ -75,7 +74,7 @@ def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 
 def fit(described: DataFrame, refits: int = 2) -> OrdinaryBars:
-    """Fit to all bars, then again without those found unusual, so that they don't hide each other."""
+    """Fit to all bars, then again without those found unusual, which could hide each other."""
     model = _moments(described)
     for _ in range(refits):
         model = _moments(described.where(sum(model.contributions()) <= UNUSUAL_DISTANCE**2))
@@ -92,10 +91,10 @@ def _moments(described: DataFrame) -> OrdinaryBars:
 
 
 def score(described: DataFrame, model: OrdinaryBars) -> DataFrame:
-    """Each bar's distance from ordinary, whether that is unusual, and the feature most behind it."""
+    """Each bar's distance from ordinary, whether that is unusual, and the main cause of it."""
     parts = described.withColumns(dict(zip(FEATURES, model.contributions(), strict=True)))
     distance = F.sqrt(F.abs(sum(map(F.col, FEATURES))))
-    ranked = (F.struct(F.col(name).alias("part"), F.lit(name).alias("feature")) for name in FEATURES)
+    ranked = (named_struct(part=F.col(name), feature=F.lit(name)) for name in FEATURES)
     return parts.select(
         "date",
         "ticker",

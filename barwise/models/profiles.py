@@ -5,9 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.panel import stocks
 from barwise.operators.ranking import value_ranks
-from barwise.operators.summary import with_performance
+from barwise.operators.summary import stock_figures
 from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.workspace import materialise
 
@@ -23,7 +22,7 @@ def profile_scores(histories: DataFrame) -> DataFrame:
 
     Ranks put the three on one scale and keep a few wild series from taking a cluster each.
     """
-    performance = with_performance(stocks(histories))
+    performance = stock_figures(histories)
     named = (F.col(figure).alias(score) for score, figure in SCORES.items())
     figures = materialise(performance.select("ticker", "n_returns", *named))
     eligible = figures.where(F.col("n_returns") >= MIN_SHARED_RETURNS).dropna()
@@ -35,13 +34,11 @@ def profile_scores(histories: DataFrame) -> DataFrame:
 
 def cluster_profiles(scores: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add ``cluster_id`` by k-means, run until the centres no longer move."""
-    points = materialise(scores).withColumn("point", array_to_vector(F.array(*SCORES)))
+    points = materialise(scores).withColumn("features", array_to_vector(F.array(*SCORES)))
     if points.isEmpty():
-        return points.drop("point").withColumn("cluster_id", F.lit(0))
-    learner = KMeans(
-        featuresCol="point", predictionCol="cluster_id", k=n_clusters, seed=seed, maxIter=200, tol=1e-3
-    )
-    return learner.fit(points).transform(points).drop("point")
+        return points.drop("features").withColumn("cluster_id", F.lit(0))
+    learner = KMeans(predictionCol="cluster_id", k=n_clusters, seed=seed, maxIter=200, tol=1e-3)
+    return learner.fit(points).transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def split_by_time(
 
 
 def fit_and_save(learner: Estimator, training: DataFrame, folder: str) -> tuple[Model, str]:
-    """Fit a model and save it in a new subfolder. Return the copy loaded from there, and its path."""
+    """Fit a model and save it in a new subfolder. Return the copy loaded back, and its path."""
     path = f"{folder}/{uuid.uuid4().hex}"
     model = learner.fit(training)
     model.save(path)

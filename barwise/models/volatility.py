@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import annualised_deviation
-from barwise.functions.numeric import clipped
-from barwise.functions.windows import by_date, last_bars, so_far
+from barwise.functions.numeric import clipped, finite
+from barwise.functions.windows import by_date, so_far
 from barwise.models.training import fit_and_save
 from barwise.operators.panel import stocks
 from barwise.operators.returns import return_bars
-from barwise.operators.risk import rolling_volatility
+from barwise.operators.risk import with_rolling_volatility
+from barwise.operators.rolling import trailing_sum, with_trailing_sums
 from barwise.settings import VOLATILITY_WINDOW
 
 FEATURES = ("log_trailing", "log_short", "log_medium", "log_long")
 
+_HORIZONS = {"log_short": 10, "log_medium": VOLATILITY_WINDOW}
 # One bad price would dominate a deviation for 30 bars, so moves count only up to this size.
 _LARGE_MOVE = 0.1
 # Added before taking logarithms, because a frozen price has no volatility.
@@ -32,47 +34,55 @@ def _to_log(volatility: Column) -> Column:
     return F.log(volatility + _FLOOR)
 
 
+def _from_log(logarithm: Column) -> Column:
+    return F.greatest(finite(F.exp(logarithm)) - _FLOOR, F.lit(0.0))
+
+
 def examples(histories: DataFrame) -> DataFrame:
     """Stock bars with their trailing and later realised volatility, and features of the past."""
-    size, trailing = F.col("size"), F.col("trailing_volatility")
-    horizons = {"short": last_bars(10), "medium": last_bars(VOLATILITY_WINDOW), "long": so_far()}
-    bars = return_bars(stocks(histories)).withColumn(
-        "size", F.abs(clipped(F.col("daily_return"), _LARGE_MOVE))
-    )
-    past = bars.select(
+    bars = return_bars(stocks(histories))
+    sized = bars.withColumn("size", F.abs(clipped(F.col("daily_return"), _LARGE_MOVE)))
+    past = with_rolling_volatility(with_trailing_sums(sized, ["size"], _HORIZONS.values()))
+    mean_sizes = {name: trailing_sum("size", width) / width for name, width in _HORIZONS.items()}
+    mean_sizes["log_long"] = F.avg("size").over(so_far())
+    described = past.select(
         "date",
         "ticker",
-        rolling_volatility().alias("trailing_volatility"),
-        *(
-            _to_log(annualised_deviation(F.avg(size).over(frame))).alias(f"log_{name}")
-            for name, frame in horizons.items()
-        ),
+        F.col("volatility").alias("trailing_volatility"),
+        F.lead("volatility", VOLATILITY_WINDOW).over(by_date()).alias("realised_volatility"),
+        F.lead("date", VOLATILITY_WINDOW).over(by_date()).alias("outcome_date"),
+        _to_log(F.col("volatility")).alias("log_trailing"),
+        *(_to_log(annualised_deviation(size)).alias(name) for name, size in mean_sizes.items()),
     )
-    return past.withColumns(
-        {
-            "log_trailing": _to_log(trailing),
-            "realised_volatility": F.lead(trailing, VOLATILITY_WINDOW).over(by_date()),
-            "outcome_date": F.lead("date", VOLATILITY_WINDOW).over(by_date()),
-        }
-    ).dropna(subset=["trailing_volatility", "realised_volatility"])
+    return described.dropna(subset=["trailing_volatility", "realised_volatility"])
 
 
 def predict(training: DataFrame, test: DataFrame, model_dir: str) -> DataFrame:
-    """The test examples with ``forecast_volatility``; the trailing one if nothing can be learnt."""
-    if training.isEmpty():
-        fallback = {"forecast_volatility": F.col("trailing_volatility"), "model_path": F.lit("")}
-        return test.withColumns(fallback)
-    label = _to_log(F.col("realised_volatility"))
-    weight = F.when(F.abs(label - F.col("log_long")) < _SHOCK, 1.0).otherwise(1e-3)
-    learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    model, path = fit_and_save(learner, training.withColumns({"label": label, "weight": weight}), model_dir)
-    forecast = F.greatest(F.exp(clipped(F.col("prediction"), 700)) - _FLOOR, F.lit(0.0))
-    return model.transform(test).withColumns({"forecast_volatility": forecast, "model_path": F.lit(path)})
+    """Each test example's forecast, which is the trailing figure without anything to learn from."""
+    forecast, path = F.col("trailing_volatility"), None
+    if not training.isEmpty():
+        label = _to_log(F.col("realised_volatility"))
+        weight = F.when(F.abs(label - F.col("log_long")) < _SHOCK, 1.0).otherwise(1e-3)
+        labelled = training.withColumns({"label": label, "weight": weight})
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        model, path = fit_and_save(learner, labelled, model_dir)
+        test, forecast = model.transform(test), _from_log(F.col("prediction"))
+    return test.select(
+        "date",
+        "ticker",
+        "trailing_volatility",
+        "realised_volatility",
+        forecast.alias("forecast_volatility"),
+        F.lit(path).cast("string").alias("model_path"),
+    )
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The median and mean absolute error of the forecast and of the trailing baseline."""
-    predictors = [F.col("forecast_volatility").alias("model"), F.col("trailing_volatility").alias("baseline")]
+    predictors = [
+        F.col("forecast_volatility").alias("model"),
+        F.col("trailing_volatility").alias("baseline"),
+    ]
     error = F.abs(F.col("forecast") - F.col("realised_volatility"))
     forecasts = predictions.unpivot("realised_volatility", predictors, "predictor", "forecast")
     return forecasts.groupBy("predictor").agg(

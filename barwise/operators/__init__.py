@@ -1,13 +1,15 @@
 """Transformations from DataFrames to DataFrames.
 
-Price data passes through three shapes, and parameters are named after them:
+Price data comes in four shapes, and parameters are named after them:
 
 ``prices``
     Rows of ``date``, ``ticker``, ``close`` and so on, in which a bar may be repeated.
 ``histories``
-    One row per ticker, with its ``dates`` and ``closes`` as arrays in date order.
+    One row per ticker, with its distinct ``bars`` as an array in date order.
 ``bars``
     One row per ticker and date.
+``series``
+    One row per ticker with plain arrays of ``dates`` and ``values``, the cheapest form to copy.
 
-``panel.to_histories`` and ``panel.to_bars`` lead from one to the next.
+``panel.to_histories`` packs prices, and ``panel.to_bars`` and ``panel.to_series`` go on from there.
 """

@@ -42,25 +42,32 @@ def anomaly_markers(histories: DataFrame, threshold: float = ANOMALY_THRESHOLD)
 def anomalies_table(histories: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The large moves alone, in date order."""
     markers = anomaly_markers(stocks(histories), threshold)
-    return markers.where(F.col("anomaly_type").isNotNull()).orderBy("date", "ticker")
+    # A global sort reads its input twice. The shuffle before it saves computing the moves twice.
+    moves = markers.where(F.col("anomaly_type").isNotNull()).hint("rebalance", "date")
+    return moves.orderBy("date", "ticker")
 
 
-def alerts(
+def alerts_per_stock(
     histories: DataFrame,
     threshold: float = ANOMALY_THRESHOLD,
     min_returns: int = MIN_RETURNS_FOR_ALERT,
 ) -> DataFrame:
-    """The moves that were large by what was known before them, so later bars never change one."""
-    move = F.col("daily_return")
-    past = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    limit = F.when(F.count(move).over(past) >= min_returns, threshold * F.stddev_samp(move).over(past))
-    judged = return_bars(stocks(histories)).select("date", "ticker", move, limit.alias("threshold"))
-    return judged.withColumn(
-        "anomaly_type", F.when(F.abs(move) > F.col("threshold"), anomaly_label(move))
+    """Each stock's ``alerts``, possibly none: the moves that were large by the earlier returns."""
+    move, past = F.col("daily_return"), by_date().rowsBetween(Window.unboundedPreceding, -1)
+    deviation = F.when(F.count(move).over(past) >= min_returns, F.stddev_samp(move).over(past))
+    # Histories from a stream come without a known layout, and are cheaper to shuffle than bars.
+    bars = return_bars(stocks(histories).repartition("ticker"))
+    alert = F.struct("date", "ticker", move, "threshold", anomaly_label(move).alias("anomaly_type"))
+    return (
+        bars.withColumn("threshold", threshold * deviation)
+        .groupBy("ticker")
+        .agg(F.collect_list(F.when(F.abs(move) > F.col("threshold"), alert)).alias("alerts"))
     )
 
 
-def anomaly_outcomes(histories: DataFrame, horizons: Sequence[int] = AFTERMATH_HORIZONS) -> DataFrame:
+def anomaly_outcomes(
+    histories: DataFrame, horizons: Sequence[int] = AFTERMATH_HORIZONS
+) -> DataFrame:
     """The ``forward_return`` of each large move at each ``horizon`` that its series reaches."""
     outcomes = F.array(
         *(

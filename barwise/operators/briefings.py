@@ -28,7 +28,7 @@ USER_MESSAGE = (
 
 
 def briefings(summary: DataFrame, members: DataFrame) -> DataFrame:
-    """Each watchlist's counts of bullish, stretched and signalled stocks, and its best performer."""
+    """Each watchlist's counts of bullish, stretched and signalled stocks, and its best one."""
     zone, gain = rsi_zone(F.col("current_rsi")), F.col("return_1y_pct")
     best = F.min(F.when(gain.isNotNull(), F.struct(-gain, "ticker", gain)))
     return for_members(members, summary).groupBy("watchlist_id").agg(

@@ -10,8 +10,10 @@ from barwise.operators.csv_lines import parse_lines
 from barwise.operators.frames import frames_to_bars
 from barwise.operators.panel import date_span
 from barwise.operators.ranking import latest_per_key
+from barwise.schemas import BAR_COLUMNS, BAR_KEY
 from barwise.settings import MAX_STORE_AGE
-from barwise.sources.inputs import BAR_COLUMNS
+
+STORE_COLUMNS = ("watchlist_id", *BAR_COLUMNS, "stored_at")
 
 
 def freshness(
@@ -21,20 +23,22 @@ def freshness(
     newest = files.groupBy("watchlist_id").agg(
         F.count("*").alias("n_files"), F.max(F.struct("modified_at", "file_id")).alias("newest")
     )
-    age = moment(as_of) - F.col("newest.modified_at")
+    stored_at = F.col("newest.modified_at")
+    age = moment(as_of) - stored_at
     return watchlists.join(newest, "watchlist_id", "left").select(
         "watchlist_id",
         F.zeroifnull("n_files").alias("n_files"),
         "newest.file_id",
+        stored_at.alias("stored_at"),
         hours_in(age).alias("age_hours"),
         (age.isNull() | (age > F.lit(max_age))).alias("is_stale"),
     )
 
 
 def cached_bars(caches: DataFrame, lines: DataFrame) -> DataFrame:
-    """The good bars in the file that each row of ``caches`` names, by ``watchlist_id``."""
-    owned = lines.join(caches.select("watchlist_id", "file_id"), "file_id")
-    return parse_lines(owned).where("is_good").select("watchlist_id", *BAR_COLUMNS)
+    """The good lines of the file that each row of ``freshness`` names, as that store's bars."""
+    owned = lines.join(caches.select("watchlist_id", "file_id", "stored_at"), "file_id")
+    return parse_lines(owned).where("is_good").select(*STORE_COLUMNS, "line_no")
 
 
 def downloaded_bars(
@@ -43,7 +47,21 @@ def downloaded_bars(
     """The bars in each watchlist's latest download. If that has none, no older one is tried."""
     latest = latest_per_key(downloads, ["watchlist_id"], ["fetched_at", "download_id"])
     wanted = latest.select("watchlist_id", "download_id").join(watchlists, "watchlist_id", "semi")
-    return frames_to_bars(frames.join(wanted, "download_id"), as_of, per=["watchlist_id"])
+    bars = frames_to_bars(frames.join(wanted, "download_id"), as_of, per=["watchlist_id"])
+    return bars.withColumn("stored_at", moment(as_of))
+
+
+def newest_stores(caches: DataFrame, from_files: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Each watchlist's bars from its file or its rebuilt store, whichever is the newer.
+
+    Where a file repeats a bar, its last line counts.
+    """
+    file_times = caches.select("watchlist_id", F.col("stored_at").alias("file_time"))
+    is_newer = F.col("file_time").isNull() | (F.col("stored_at") > F.col("file_time"))
+    newer = rebuilt.join(file_times, "watchlist_id").where(is_newer).select(*STORE_COLUMNS)
+    others = from_files.join(newer.select("watchlist_id").distinct(), "watchlist_id", "anti")
+    once = latest_per_key(others, ["watchlist_id", *BAR_KEY], ["line_no"])
+    return newer.unionByName(once.select(*STORE_COLUMNS))
 
 
 def serving_report(caches: DataFrame, served: DataFrame) -> DataFrame:

@@ -1,54 +1,50 @@
 """Continuing the technicals from a small saved state, without reading old bars again.
 
-The *carry* holds, per stock, its ``momentum`` state and the last bars that the widest window
-still needs, as ``tail_dates`` and ``tail_closes``.
+The *carry* holds, per stock, its ``momentum`` state and the ``tail`` of bars that the widest
+window still needs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions import momentum, series
-from barwise.operators.indicators import TECHNICALS_COLUMNS, momentum_bars, with_price_overlays
-from barwise.operators.panel import stocks, to_bars
+from barwise.functions.folds import Fold
+from barwise.operators.indicators import TECHNICALS_COLUMNS, with_momentum, with_price_overlays
+from barwise.operators.panel import to_bars
 from barwise.settings import LONG_AVERAGE
 
 
-def resume(histories: DataFrame, carry: DataFrame | None) -> DataFrame:
-    """Pair each stock's carry with its bars that are newer; either side may lack the stock."""
-    no_dates, no_closes = F.array().cast("ARRAY<DATE>"), F.array().cast("ARRAY<DOUBLE>")
-    fresh = {
-        "momentum": momentum.initial_state(F.col("closes")),
-        "tail_dates": no_dates,
-        "tail_closes": no_closes,
-    }
-    if carry is None:
-        return stocks(histories).withColumns(fresh)
-    defaults = {**fresh, "dates": no_dates, "closes": no_closes}
-    paired = stocks(histories).join(carry, "ticker", "full").withColumns(
-        {name: F.coalesce(name, default) for name, default in defaults.items()}
-    )
-    last_done = series.nth_latest(F.col("tail_dates"))
-    newer = paired.withColumn(
-        "dates", F.filter("dates", lambda day: last_done.isNull() | (day > last_done))
+def first_carry(histories: DataFrame) -> DataFrame:
+    """The carry that whole histories leave."""
+    return _carry(histories, momentum.states(F.col("bars.close")))
+
+
+def resume(histories: DataFrame, carry: DataFrame) -> DataFrame:
+    """Each stock's tail of ``n_old`` bars followed by its newer ones; either side may lack it."""
+    last_done = series.nth_latest(F.col("tail"))["date"]
+    newer = F.filter("bars", lambda bar: last_done.isNull() | (bar["date"] > last_done))
+    tail = F.coalesce("tail", F.array())
+    return histories.join(carry, "ticker", "full").select(
+        "ticker",
+        F.coalesce("momentum", momentum.initial_state(F.col("bars.close"))).alias("momentum"),
+        F.size(tail).alias("n_old"),
+        F.concat(tail, F.coalesce(newer, F.array())).alias("bars"),
     )
-    return newer.withColumn("closes", series.last_values(F.col("closes"), F.size("dates")))
 
 
 def new_technicals(resumed: DataFrame) -> DataFrame:
-    """The technicals of the new bars, equal to those computed over the whole history."""
-    arrived = resumed.where(F.size("closes") > 0)
-    tail = to_bars(arrived, date=F.col("tail_dates"), close=F.col("tail_closes"))
-    new = momentum_bars(arrived, F.col("momentum")).withColumn("is_new", F.lit(True))
-    bars = with_price_overlays(new.unionByName(tail, allowMissingColumns=True))
-    return bars.where("is_new").select(*TECHNICALS_COLUMNS)
+    """The technicals of the newer bars, equal to those computed over the whole history."""
+    arrived = resumed.where(F.size("bars") > F.col("n_old"))
+    bars = with_price_overlays(to_bars(arrived, "n_old", "momentum"))
+    return with_momentum(bars.where(F.col("bar_no") > F.col("n_old"))).select(*TECHNICALS_COLUMNS)
 
 
 def next_carry(resumed: DataFrame) -> DataFrame:
-    """The carry after the new bars."""
-    needed = LONG_AVERAGE - 1
-    return resumed.select(
-        "ticker",
-        momentum.state_after(F.col("closes"), F.col("momentum")).alias("momentum"),
-        series.last_values(F.concat("tail_dates", "dates"), needed).alias("tail_dates"),
-        series.last_values(F.concat("tail_closes", "closes"), needed).alias("tail_closes"),
-    )
+    """The carry after the newer bars."""
+    newer = F.slice("bars.close", F.col("n_old") + 1, F.size("bars"))
+    return _carry(resumed, momentum.states(newer, F.col("momentum")))
+
+
+def _carry(histories: DataFrame, states: Fold) -> DataFrame:
+    tail = series.last_values(F.col("bars"), LONG_AVERAGE - 1)
+    return histories.select("ticker", states.last().alias("momentum"), tail.alias("tail"))

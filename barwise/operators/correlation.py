@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.kernels import pearson
+from barwise.operators.panel import to_series
 from barwise.operators.skew import fan_out_join
-from barwise.operators.tiles import map_tiles, watchlist_blocks, with_outlines
-from barwise.operators.watchlists import member_labels
+from barwise.operators.tiles import map_tiles, with_outlines
+from barwise.operators.watchlists import BLOCK_SIZE, member_blocks, member_labels
 from barwise.settings import MIN_SHARED_RETURNS
 
 PAIR_SCHEMA = "ticker_a STRING, ticker_b STRING, n_dates BIGINT, correlation DOUBLE"
-BLOCK_SIZE = 400
 
 
 def matrix_cells(
@@ -23,9 +23,8 @@ def matrix_cells(
     carried over missing bars; without it, a gap costs that date and the next. A cell is NULL
     under two dates or if either side is constant.
     """
-    closes = histories.select("ticker", "dates", F.col("closes").alias("values"))
     return map_tiles(
-        with_outlines(watchlist_blocks(members, closes, block_size), carry),
+        with_outlines(member_blocks(members, to_series(histories), block_size), carry),
         ["watchlist_id"],
         lambda tile: pearson.matrix_cells(tile, carry),
         f"watchlist_id BIGINT, {PAIR_SCHEMA}",
@@ -58,7 +57,7 @@ def watched_links(
     stocks are connected, and the spanning forest of the whole graph, exactly as with all pairs.
     """
     edges = map_tiles(
-        watchlist_blocks(members, returns, block_size),
+        member_blocks(members, returns, block_size),
         ["watchlist_id"],
         lambda tile: pearson.strongest_links(tile, at_least, MIN_SHARED_RETURNS),
         PAIR_SCHEMA,

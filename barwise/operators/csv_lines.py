@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import is_finite, whole_number
 from barwise.operators.panel import date_span, union_all
-from barwise.sources.inputs import BAR_COLUMNS
+from barwise.schemas import BAR_COLUMNS, PRICE_FIELDS
 
 LINE_KEY = ("file_id", "line_no")
 HEADER = ",".join(BAR_COLUMNS)
@@ -25,21 +25,23 @@ def is_skipped() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not skipped, with the bar's typed columns and ``is_good``."""
-    text = F.col("line_text")
-    fields = F.when(text.rlike(_BAR_LINE), F.split(text, ","))
+    line = F.col("line_text")
+    fields = F.when(line.rlike(_BAR_LINE), F.split(line, ","))
     # Passing the fields through a generator keeps Spark from copying the pattern match into
     # every later filter that uses one of them.
     split = lines.where(~is_skipped()).withColumn("fields", F.explode(F.array(fields)))
-    field = {name: F.get("fields", index) for index, name in enumerate(BAR_COLUMNS)}
-    number = {name: F.when(field[name] != "", field[name]).try_cast("double") for name in BAR_COLUMNS[2:]}
-    day = field["date"].try_cast("date")
-    # Plain digits are read as text, because a double would blur volumes above 2^53.
-    volume = F.when(F.lower(field["volume"]).contains("e"), whole_number(number["volume"])).otherwise(
-        F.substring_index(field["volume"], ".", 1).try_cast("bigint")
-    )
-    is_good = day.isNotNull() & is_finite(F.greatest(*map(F.abs, number.values())))
-    typed = {"date": day, "ticker": field["ticker"], **number, "volume": volume, "is_good": is_good}
-    return split.withColumns(typed).drop("fields")
+    text = {name: F.nullif(F.get("fields", i), F.lit("")) for i, name in enumerate(BAR_COLUMNS)}
+    day = text["date"].try_cast("date")
+    numbers = {name: text[name].try_cast("double") for name in (*PRICE_FIELDS, "volume")}
+    is_good = day.isNotNull() & is_finite(F.greatest(*map(F.abs, numbers.values())))
+    typed = {"date": day, "ticker": text["ticker"], **numbers, "volume": _volume(text["volume"])}
+    return split.withColumns({**typed, "is_good": is_good}).drop("fields")
+
+
+def _volume(text: Column) -> Column:
+    # Plain digits are not read through a double, which would blur volumes above 2^53.
+    digits = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.ilike("%e%"), whole_number(text.try_cast("double"))).otherwise(digits)
 
 
 def good_bars(parsed: DataFrame) -> DataFrame:

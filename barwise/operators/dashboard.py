@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions import series
 from barwise.functions.dates import in_range
-from barwise.functions.finance import compounded
+from barwise.functions.finance import compounded, rebased
 from barwise.operators.panel import date_span
-from barwise.operators.ranking import combine_below
-from barwise.operators.returns import rebased
+from barwise.operators.ranking import with_sum_below
 from barwise.operators.skew import fan_out_join
 from barwise.operators.watchlists import for_members
 
@@ -16,17 +14,15 @@ CARD_COLUMNS = ("ticker", "current_price", "return_1y_pct", "signal_scorecard",
 OVERLAY_COLUMNS = ("ticker", "date", "bb_upper", "bb_lower", "ma_50", "ma_200")
 
 
-def kpi_cards(summary: DataFrame, histories: DataFrame, members: DataFrame) -> DataFrame:
+def kpi_cards(summary: DataFrame, prices: DataFrame, members: DataFrame) -> DataFrame:
     """One card per member stock, numbered in list order, with where its chart line ends."""
-    closes = F.col("closes")
-    line_ends = histories.select(
-        "ticker", rebased(series.nth_latest(closes), series.earliest(closes)).alias("last_rebased")
+    line_ends = prices.groupBy("ticker").agg(
+        rebased(F.max_by("close", "date"), F.min_by("close", "date")).alias("last_rebased")
     )
     cards = for_members(members, summary.join(line_ends, "ticker").select(*CARD_COLUMNS))
     positions = cards.withColumns({"value": F.col("position").cast("double"), "amount": F.lit(1)})
-    card_no = F.zeroifnull("below_band") + F.zeroifnull("within_band") + 1
-    return combine_below(positions, F.sum, ["watchlist_id"]).select(
-        "watchlist_id", card_no.cast("int").alias("card_no"), *CARD_COLUMNS
+    return with_sum_below(positions, ["watchlist_id"]).select(
+        "watchlist_id", (F.col("below") + 1).cast("int").alias("card_no"), *CARD_COLUMNS
     )
 
 
@@ -47,7 +43,8 @@ def technical_charts(requests: DataFrame, technicals: DataFrame) -> DataFrame:
 
 def slice_summaries(requests: DataFrame, returns: DataFrame) -> DataFrame:
     """Each request's bars, compounded return and mean alpha; an empty slice keeps its row."""
-    slices = requested_rows(requests, returns).groupBy("request_id").agg(
+    rows = requested_rows(requests, returns)
+    slices = rows.groupBy("request_id").agg(
         F.count("*").alias("n_bars"),
         *date_span(),
         compounded(F.col("daily_return")).alias("period_return"),

@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import hour_start, trading_date
-from barwise.functions.numeric import finite, is_finite, whole_number
-from barwise.operators.panel import BAR_KEY, within_lookback
+from barwise.functions.numeric import finite, is_finite, rounded, whole_number
+from barwise.functions.windows import by_date
+from barwise.operators.panel import distinct_bars, within_lookback
 from barwise.operators.ranking import latest_per_key
-from barwise.sources.inputs import BAR_COLUMNS
+from barwise.schemas import BAR_COLUMNS, BAR_KEY
 
 # Of two records of one bar, the greater in these columns is the newer.
 RECORD_ORDER = ["fetched_at", "record_id"]
 
+# Adjustment factors that differ by less than this are the same, but for the vendor's rounding.
+_FACTOR_NOISE = 5e-4
+# No dividend takes a fifth off a price, so a larger step in the factor is a split.
+_SMALLEST_SPLIT = 1.2
+
 
 def has_symbol() -> Column:
     """Whether the record names a series."""
@@ -34,9 +40,13 @@ def usable_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def _adjustment_factor() -> Column:
+    return F.try_divide("adj_close", finite(F.col("close")))
+
+
 def adjusted(records: DataFrame) -> DataFrame:
     """Scale traded prices for splits and dividends by ``adj_close / close``; volume stays."""
-    factor = F.try_divide("adj_close", finite(F.col("close")))
+    factor = _adjustment_factor()
     return records.withColumns(
         {
             **{name: finite(F.col(name)) * factor for name in ("open", "high", "low")},
@@ -58,7 +68,7 @@ def feed_to_bars(feed: DataFrame, as_of: date) -> DataFrame:
 
 
 def rules() -> dict[str, Column]:
-    """The faults that a record can have, by name. Only a missing adjusted close is one."""
+    """The faults that a record can have, by name. Only ``adj_close`` may not be missing."""
     prices = [F.col(name) for name in ("open", "high", "low", "close", "adj_close")]
     high, low, volume = F.col("high"), F.col("low"), F.col("volume")
     return {
@@ -78,15 +88,27 @@ def with_reasons(feed: DataFrame) -> DataFrame:
     return feed.distinct().withColumn("reasons", F.concat_ws(",", *broken))
 
 
+def rule_counts(records: DataFrame) -> DataFrame:
+    """For every ``rule``, the ``n_records`` that break it."""
+    counts = records.agg(*(F.count_if(broken).alias(name) for name, broken in rules().items()))
+    return counts.unpivot([], counts.columns, "rule", "n_records")
+
+
+def starting_store(prices: DataFrame) -> DataFrame:
+    """Stored prices in the form that ``merge_bars`` takes: each bar once, and not yet changed."""
+    return distinct_bars(prices).withColumn("origin", F.lit("kept"))
+
+
 def merge_bars(store: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored bars with each change replacing its bar whole, or added if it is new.
 
-    Both have each bar once. The store's ``origin`` starts as ``kept`` and records the first thing
-    that a merge did to a bar, ``inserted`` or ``replaced``, so merging again changes nothing.
+    ``action`` is what this merge did to a bar: ``kept``, ``inserted`` or ``replaced``. ``origin``
+    is the first change that any merge made to it, so merging the same bars again leaves it alone.
     """
     fields = [name for name in BAR_COLUMNS if name not in BAR_KEY]
     change, origin = F.col("change"), F.col("origin")
-    paired = store.join(changes.select(*BAR_KEY, F.struct(*fields).alias("change")), BAR_KEY, "full")
+    packed = changes.select(*BAR_KEY, F.struct(*fields).alias("change"))
+    paired = store.join(packed, BAR_KEY, "full")
     merged = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in fields}
     action = F.when(change.isNull(), "kept").when(origin.isNull(), "inserted").otherwise("replaced")
     first_action = F.coalesce(F.nullif(origin, F.lit("kept")), action)
@@ -105,7 +127,8 @@ def version_history(feed: DataFrame) -> DataFrame:
     singles = records.withColumns(
         {"hour": hour_start(F.col("fetched_at")), "n_records": F.lit(1).cast("bigint")}
     )
-    versions = _merge_equal_neighbours(_merge_equal_neighbours(singles, [*BAR_KEY, "hour"]), BAR_KEY)
+    hourly_runs = _merge_equal_neighbours(singles, [*BAR_KEY, "hour"])
+    versions = _merge_equal_neighbours(hourly_runs, BAR_KEY)
     in_order = Window.partitionBy(*BAR_KEY).orderBy(*RECORD_ORDER)
     return versions.select(
         *BAR_KEY,
@@ -130,3 +153,23 @@ def _merge_equal_neighbours(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     run_end = F.coalesce(F.lead("n_earlier").over(in_order), F.col("n_total"))
     starts = rows.withColumns(marks).where("starts_run")
     return starts.withColumn("n_records", run_end - F.col("n_earlier")).drop(*marks)
+
+
+def corporate_actions(feed: DataFrame) -> DataFrame:
+    """The dates from which a ticker's adjustment factor settles on a new level.
+
+    ``ratio`` is what earlier prices were divided by: 2 for a two-for-one split, and a little over
+    1 for a dividend. The factor must be steady on both sides, which rules out single bad records.
+    """
+    winners = latest_per_key(usable_records(feed), BAR_KEY, RECORD_ORDER)
+    factors = winners.withColumn("factor", _adjustment_factor()).where(F.col("factor") > 0)
+    ratio = F.col("ratio")
+    steps = factors.withColumn("ratio", F.col("factor") / F.lag("factor").over(by_date()))
+    is_step = F.abs(ratio - 1) > _FACTOR_NOISE
+    steps_nearby = F.count_if(is_step).over(by_date().rowsBetween(-1, 1))
+    kind = F.when(ratio.between(1, _SMALLEST_SPLIT), "dividend").otherwise("split")
+    return (
+        steps.withColumn("is_action", is_step & (steps_nearby == 1))
+        .where("is_action")
+        .select(*BAR_KEY, kind.alias("action_type"), rounded(ratio, 4).alias("ratio"))
+    )

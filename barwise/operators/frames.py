@@ -7,28 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import finite, whole_number
-from barwise.operators.panel import BAR_KEY, within_lookback
+from barwise.operators.panel import within_lookback
 from barwise.operators.ranking import latest_per_key
-from barwise.sources.inputs import BAR_COLUMNS
-
-PRICE_FIELDS = ("open", "high", "low", "close")
-
-
-def frames_from_columns(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """Gather an extract with one struct column per ticker into the ``quotes`` list of a frame.
-
-    The structs' fields may be capitalised. Tickers without a column are skipped.
-    """
-    present = [ticker for ticker in tickers if ticker in wide.columns]
-    columns = {ticker: F.col(f"`{ticker.replace('`', '``')}`") for ticker in present}
-    quotes = (
-        F.struct(
-            F.lit(ticker).alias("symbol"),
-            *(column[name].cast("double").alias(name) for name in (*PRICE_FIELDS, "volume")),
-        )
-        for ticker, column in columns.items()
-    )
-    return wide.withColumn("quotes", F.array(*quotes)).drop(*present)
+from barwise.schemas import BAR_COLUMNS, BAR_KEY, PRICE_FIELDS
 
 
 def all_quotes(frames: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def _roots(taken: DataFrame) -> DataFrame:
     while True:
         hops = _relabel(pointers.withColumn("further", root), "further", pointers)
         target = F.when(further == node, F.least(node, root)).otherwise(further)
-        jumped = materialise(hops.select(node, target.alias("root"), (target != root).alias("moved")))
-        pointers = jumped.drop("moved")
+        jumped = materialise(hops.withColumns({"root": target, "moved": target != root}))
+        pointers = jumped.select(node, root)
         if jumped.where("moved").isEmpty():
             return pointers
 

@@ -1,17 +1,27 @@
 """Technical indicators: moving averages, Bollinger bands, exponential averages, RSI and MACD."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barwise.functions import momentum, series
-from barwise.functions.labels import buy_conditions, count_met, sell_conditions
+from barwise.functions.labels import (
+    SCORECARD_INDICATORS,
+    buy_conditions,
+    count_met,
+    sell_conditions,
+)
 from barwise.functions.numeric import snapped
-from barwise.functions.windows import by_date, last_bars, over_full_window
+from barwise.functions.windows import last_bars
 from barwise.kernels import smoothing
 from barwise.operators.panel import stocks, to_bars
+from barwise.operators.rolling import trailing_sum, with_trailing_sums
+from barwise.schemas import BAR_KEY
 from barwise.settings import (
     BOLLINGER_WIDTH,
     BOLLINGER_WINDOW,
@@ -21,43 +31,18 @@ from barwise.settings import (
     SHORT_AVERAGE,
 )
 
-TECHNICALS_COLUMNS = (
-    "date", "ticker", "rsi_14", "macd", "macd_signal", "macd_hist",
-    "bb_upper", "bb_mid", "bb_lower", "ma_50", "ma_200",
-)
+OVERLAYS = ("bb_upper", "bb_mid", "bb_lower", "ma_50", "ma_200")
+TECHNICALS_COLUMNS = ("date", "ticker", "rsi_14", "macd", "macd_signal", "macd_hist", *OVERLAYS)
 EMA_SPANS = (MACD_FAST, MACD_SLOW, SHORT_AVERAGE, LONG_AVERAGE)
 
-_NARROW_FRAME = 10
-
 
 def with_moving_averages(bars: DataFrame, **windows: int) -> DataFrame:
-    """Add the mean of the last closes under each name, NULL until that many closes exist.
-
-    Spark adds up a sliding frame anew for every row. Wide sums are therefore put together from
-    lagged narrower ones, 200 from four of 50 and 50 from five of 10. Unlike the difference of two
-    running totals, this lets no bad price spoil the bars whose window it has left.
-    """
-    summed: set[int] = set()
-    for width in sorted(windows.values()):
-        bars = _with_trailing_sum(bars, width, summed)
-    means = {
-        name: snapped(F.col(f"sum_{width}") / width, F.col("close"))
+    """Add the mean of the last closes under each name, NULL until that many closes exist."""
+    means = (
+        snapped(trailing_sum("close", width) / width, F.col("close")).alias(name)
         for name, width in windows.items()
-    }
-    return bars.withColumns(means).drop(*(f"sum_{width}" for width in summed))
-
-
-def _with_trailing_sum(bars: DataFrame, width: int, summed: set[int]) -> DataFrame:
-    if width in summed:
-        return bars
-    summed.add(width)
-    pieces = [width // n for n in (4, 5, 3, 2) if width % n == 0 and width // n >= _NARROW_FRAME]
-    if not pieces:
-        return bars.withColumn(f"sum_{width}", over_full_window(F.sum, F.col("close"), width))
-    piece = pieces[0]
-    latest = F.col(f"sum_{piece}")
-    earlier = (F.lag(latest, offset).over(by_date()) for offset in range(piece, width, piece))
-    return _with_trailing_sum(bars, piece, summed).withColumn(f"sum_{width}", sum(earlier, latest))
+    )
+    return with_trailing_sums(bars, ["close"], windows.values()).select(*bars.columns, *means)
 
 
 def with_price_overlays(bars: DataFrame, band_width: float = BOLLINGER_WIDTH) -> DataFrame:
@@ -77,76 +62,79 @@ def with_price_overlays(bars: DataFrame, band_width: float = BOLLINGER_WIDTH) ->
     return means.withColumn("spread", spread).withColumns(bands).drop("spread")
 
 
-def momentum_bars(histories: DataFrame, start: Column | None = None) -> DataFrame:
-    """Bars with ``rsi_14``, ``macd``, ``macd_signal`` and ``macd_hist``.
+def _with_recurrences(
+    bars: DataFrame, kernel: Callable[[smoothing.Series], list[np.ndarray]], names: Sequence[str]
+) -> DataFrame:
+    """Add the columns that ``kernel`` computes from whole series in date order."""
 
-    ``start`` is the momentum state left by earlier bars, if the histories continue them. Only
-    the closes cross to Python, as Arrow arrays, and the partitioning by ticker is kept.
-    """
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in smoothing.whole_series(batches):
+            columns = [*piece.bars.columns, *kernel(piece)]
+            yield from pa.table(columns, names=[*piece.bars.column_names, *names]).to_batches()
 
-    @F.arrow_udf(_struct_of_arrays(smoothing.MOMENTUM_FIELDS))
-    def momentum_states(closes: pa.Array, before: pa.Array) -> pa.Array:
-        return smoothing.momentum_states(closes, before)
+    # Spark skips the shuffle and the sort where the bars are laid out like this already. It
+    # forgets that layout after Python, so windows are best applied before this step.
+    in_order = bars.repartition("ticker").sortWithinPartitions(*BAR_KEY)
+    added = [StructField(name, DoubleType()) for name in names]
+    return in_order.mapInArrow(extend, StructType([*bars.schema, *added]))
 
-    start = momentum.initial_state(F.col("closes")) if start is None else start
-    scanned = histories.withColumns(
-        {"states": momentum_states("closes", start), "bars_before": start["n_bars"]}
-    )
-    fields = {name: F.col("states")[name] for name in smoothing.MOMENTUM_FIELDS}
-    bar_no = F.col("bars_before") + F.col("bar_no")
-    state = F.struct(bar_no.alias("n_bars"), *fields)
-    return (
-        to_bars(scanned, ["bars_before"], **fields)
-        .withColumns({**momentum.readings(state), "bar_no": bar_no})
-        .drop("bars_before", *fields)
-    )
 
+def with_momentum(bars: DataFrame) -> DataFrame:
+    """Add ``rsi_14``, ``macd``, ``macd_signal`` and ``macd_hist``.
 
-def technical_bars(histories: DataFrame) -> DataFrame:
-    """Stock bars with their number, their close and all nine indicators."""
-    return with_price_overlays(momentum_bars(stocks(histories)))
+    If the bars have a ``momentum`` column, each series continues from the state that it holds.
+    """
+    fields = ("n_bars", "gain", "loss", "fast", "slow", "signal")
+    states = _with_recurrences(bars, smoothing.momentum_states, fields)
+    return states.withColumns(momentum.readings(F.struct(*fields))).drop(*fields)
+
+
+def with_technicals(bars: DataFrame, *overlays: str) -> DataFrame:
+    """Add RSI, MACD and the named price overlays."""
+    return with_momentum(with_price_overlays(bars).select(*bars.columns, *overlays))
 
 
 def technicals_table(histories: DataFrame) -> DataFrame:
     """RSI, MACD, Bollinger bands and moving averages of each stock bar, NULL while warming up."""
-    return technical_bars(histories).select(*TECHNICALS_COLUMNS)
+    bars = to_bars(stocks(histories)).drop("bar_no")
+    return with_technicals(bars, *OVERLAYS).select(*TECHNICALS_COLUMNS)
 
 
 def exponential_averages(histories: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """``ema_<span>`` of every bar's close. Each runs from bar 1 and is shown from bar ``span``."""
     named = {f"ema_{span}": span for span in spans}
-
-    @F.arrow_udf(_struct_of_arrays(named))
-    def averages(closes: pa.Array) -> pa.Array:
-        return smoothing.exponential_averages(closes, named)
-
-    scanned = histories.withColumn("averages", averages("closes"))
-    bars = to_bars(scanned, **{name: F.col("averages")[name] for name in named})
-    shown = (F.when(F.col("bar_no") >= span, F.col(name)).alias(name) for name, span in named.items())
+    kernel = partial(smoothing.exponential_averages, spans=spans)
+    bars = _with_recurrences(to_bars(histories), kernel, list(named))
+    shown = (
+        F.when(F.col("bar_no") >= span, F.col(name)).alias(name)
+        for name, span in named.items()
+    )
     return bars.select("date", "ticker", *shown)
 
 
-def with_latest_indicators(histories: DataFrame) -> DataFrame:
-    """Add the last bar's ``date``, ``close``, RSI, MACD and ``ma_50``, without unpacking."""
-    closes = F.col("closes")
-    latest = {
-        "date": series.nth_latest(F.col("dates")),
+def latest_readings(closes: Column, state: Column) -> dict[str, Column]:
+    """The ``close``, RSI, MACD and ``ma_50`` at the last of ``closes``, given its ``state``."""
+    return {
         "close": series.nth_latest(closes),
-        **momentum.readings(F.col("momentum")),
+        **momentum.readings(state),
         "ma_50": series.trailing_mean(closes, SHORT_AVERAGE),
     }
-    folded = histories.withColumn("momentum", momentum.state_after(closes))
-    return folded.withColumns(latest).drop("momentum")
+
+
+def with_latest_indicators(histories: DataFrame) -> DataFrame:
+    """Add the last bar's ``date`` and its ``latest_readings``, without unpacking the histories."""
+    closes, last_date = F.col("bars.close"), series.nth_latest(F.col("bars"))["date"]
+    folded = histories.withColumns({"date": last_date, "state": momentum.states(closes).last()})
+    return folded.withColumns(latest_readings(closes, F.col("state"))).drop("state")
 
 
 def screener(histories: DataFrame) -> DataFrame:
     """Each stock's latest indicators and how many of the BUY and SELL conditions they meet."""
     return with_latest_indicators(stocks(histories)).select(
-        "ticker", "date", "close", "rsi_14", "macd", "macd_signal", "ma_50",
+        "ticker",
+        "date",
+        "close",
+        *SCORECARD_INDICATORS,
         count_met(buy_conditions()).alias("buy_conditions"),
         count_met(sell_conditions()).alias("sell_conditions"),
     )
-
-
-def _struct_of_arrays(names: Iterable[str]) -> str:
-    return f"STRUCT<{', '.join(f'{name}: ARRAY<DOUBLE>' for name in names)}>"

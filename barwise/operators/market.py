@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from barwise.functions.finance import annualised_deviation
 from barwise.functions.numeric import clearly_positive, percent
-from barwise.functions.windows import by_date, last_bars
 from barwise.operators.anomalies import marked_bars
 from barwise.operators.indicators import with_moving_averages
 from barwise.operators.panel import stocks
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import return_bars, stock_returns
+from barwise.operators.rolling import co_spread, spread, with_trailing_sums
 from barwise.settings import BENCHMARK, SHORT_AVERAGE
 
 BETA_WINDOW = 60
@@ -48,22 +48,17 @@ def rolling_beta(
     histories: DataFrame, benchmark: str = BENCHMARK, window: int = BETA_WINDOW
 ) -> DataFrame:
     """Beta and correlation over the last ``window`` days on which both sides have a return."""
-    own, market, frame = F.col("daily_return"), F.col("benchmark_return"), last_bars(window)
-    pairs = stock_returns(histories, benchmark).where(own.isNotNull() & market.isNotNull())
-    moments = pairs.withColumns(
-        {
-            "pair_no": F.row_number().over(by_date()),
-            "covariance": F.covar_pop(own, market).over(frame),
-            "own_variance": F.var_pop(own).over(frame),
-            "market_variance": F.var_pop(market).over(frame),
-        }
-    )
-    spread = F.sqrt("own_variance") * F.sqrt("market_variance")
-    return moments.where(F.col("pair_no") >= window).select(
+    x, y = F.col("benchmark_return"), F.col("daily_return")
+    terms = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    pairs = stock_returns(histories, benchmark).where(x.isNotNull() & y.isNotNull())
+    summed = with_trailing_sums(pairs.withColumns(terms), list(terms), [window])
+    together = co_spread("x", "y", "xy", window)
+    market, own = spread("x", "xx", window), spread("y", "yy", window)
+    return summed.where(together.isNotNull()).select(
         "date",
         "ticker",
-        F.try_divide("covariance", "market_variance").alias("beta"),
-        F.try_divide("covariance", spread).alias("correlation"),
+        F.try_divide(together, market).alias("beta"),
+        F.try_divide(together, F.sqrt(market * own)).alias("correlation"),
     )
 
 

@@ -1,6 +1,6 @@
 """Selecting, reshaping and counting price rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import day_of, in_lookback, month_start
+from barwise.schemas import BAR_COLUMNS, BAR_KEY
 from barwise.settings import INDEX_PREFIX, LOOKBACK_DAYS
 
-BAR_KEY = ["ticker", "date"]
+# What a bar holds besides its key and its close.
+DETAIL_FIELDS = ("open", "high", "low", "volume")
 
 
 def is_stock() -> Column:
@@ -43,49 +45,41 @@ def distinct_bars(prices: DataFrame) -> DataFrame:
     return prices.dropDuplicates(BAR_KEY)
 
 
-def sorted_for_files(bars: DataFrame) -> DataFrame:
-    """Order each partition, and so each written file, by ticker and date."""
-    return bars.sortWithinPartitions(*BAR_KEY)
-
-
 def to_histories(prices: DataFrame, *fields: str) -> DataFrame:
-    """Pack each ticker's distinct bars into one row; also valid on a stream.
+    """Pack each ticker's dates, closes and further ``fields`` into one row; also for a stream.
 
-    The arrays are ``dates``, ``closes`` and the plural of each of ``fields``. Repeats collapse
-    before the shuffle, so a ticker that makes up much of the table crosses the network at most
-    once per task, and a history holds one entry per date however large the table is. The result
-    is partitioned by ticker, so windows and aggregates per ticker need no further shuffle.
+    Repeats collapse before the shuffle, so a ticker that makes up much of the table crosses the
+    network at most once per task, and a history holds one entry per date however large the table
+    is. The result is partitioned by ticker, so work per ticker needs no further shuffle.
     """
-    names = ("date", "close", *fields)
-    packed = prices.groupBy("ticker").agg(
-        F.sort_array(F.collect_set(F.struct(*names))).alias("bars")
-    )
-    return packed.select("ticker", *(F.col(f"bars.{name}").alias(f"{name}s") for name in names))
-
+    bar = F.struct("date", "close", *fields)
+    return prices.groupBy("ticker").agg(F.sort_array(F.collect_set(bar)).alias("bars"))
 
-def to_bars(histories: DataFrame, keep: Sequence[str] = (), **arrays: Column) -> DataFrame:
-    """Unpack histories into ``ticker``, ``bar_no`` (from 1), ``date`` and ``close``.
 
-    Each of ``arrays`` has an entry per bar and becomes a column; ``keep`` columns are repeated.
-    """
-    arrays = {"date": F.col("dates"), "close": F.col("closes"), **arrays}
-    entries = F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
-    unpacked = histories.select(*keep, "ticker", F.posexplode(entries).alias("offset", "bar"))
+def to_bars(histories: DataFrame, *keep: str) -> DataFrame:
+    """Unpack histories, numbering the bars from 1 in ``bar_no`` and repeating ``keep`` columns."""
+    unpacked = histories.select(*keep, "ticker", F.posexplode("bars").alias("offset", "bar"))
     return unpacked.select(*keep, "ticker", (F.col("offset") + 1).alias("bar_no"), "bar.*")
 
 
-def date_span(day: Column | str = "date") -> list[Column]:
-    """Aggregates: ``first_date`` and ``last_date``."""
-    return [F.min(day).alias("first_date"), F.max(day).alias("last_date")]
+def to_series(histories: DataFrame, values: Column | None = None) -> DataFrame:
+    """Histories as ``dates`` and ``values``, which by default are the closes."""
+    values = F.col("bars.close") if values is None else values
+    return histories.select("ticker", F.col("bars.date").alias("dates"), values.alias("values"))
 
 
-def rows_per_ticker(bars: DataFrame) -> DataFrame:
-    """``n_rows``, ``first_date`` and ``last_date`` of each ticker."""
-    return bars.groupBy("ticker").agg(F.count("*").alias("n_rows"), *date_span())
+def each_value(name: str) -> Column:
+    """A generator of a series' entries, as the columns ``date`` and ``name``."""
+    return F.inline(F.arrays_zip("dates", "values")).alias("date", name)
+
+
+def prices_table(histories: DataFrame) -> DataFrame:
+    """The bars of histories with all ``DETAIL_FIELDS``, each partition in ticker and date order."""
+    return to_bars(histories.sortWithinPartitions("ticker")).select(*BAR_COLUMNS)
 
 
 def monthly_bars(prices: DataFrame) -> DataFrame:
-    """One bar per ticker and calendar month; also valid on a stream.
+    """One bar per ticker and calendar month; also for a stream.
 
     No aggregate here is changed by a repeated bar, so repeats need no separate removal.
     """
@@ -100,3 +94,8 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
         F.max_by("close", "date").alias("close"),
         F.when(F.size(volumes) > 0, total).alias("volume"),
     )
+
+
+def date_span(day: Column | str = "date") -> list[Column]:
+    """Aggregates: ``first_date`` and ``last_date``."""
+    return [F.min(day).alias("first_date"), F.max(day).alias("last_date")]

@@ -14,8 +14,8 @@ from barwise.kernels.directions import nearest_directions
 from barwise.operators.correlation import PAIR_SCHEMA
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import standardised, varying_stock_returns
-from barwise.operators.skew import hot_keys, with_shard_count
-from barwise.operators.tiles import map_tiles, with_block
+from barwise.operators.skew import hot_keys, shard_of, with_shard_count
+from barwise.operators.tiles import map_tiles
 from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.workspace import materialise
 
@@ -23,13 +23,15 @@ MAX_BLOCK_SIZE = 1024
 _STOCKS_PER_DIRECTION = 24
 
 
-def exact_peers(histories: DataFrame, n_peers: int = 5, block_size: int = MAX_BLOCK_SIZE) -> DataFrame:
+def exact_peers(
+    histories: DataFrame, n_peers: int = 5, block_size: int = MAX_BLOCK_SIZE
+) -> DataFrame:
     """Each stock's ``n_peers`` most correlated others; the smaller ticker wins a tie.
 
     Being exact, this does arithmetic that grows with the square of the market. Its rows do not:
     a tile passes on only each stock's best peers within it.
     """
-    returns = materialise(varying_stock_returns(histories).drop("moments"))
+    returns = varying_stock_returns(histories)
     one_tile_per_core = math.isqrt(2 * histories.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(math.ceil(returns.count() / block_size), one_tile_per_core)
     candidates = _best_in_tiles(returns.withColumn("n_shards", F.lit(n_blocks)), [], n_peers, -1.0)
@@ -42,7 +44,7 @@ def approximate_peers(histories: DataFrame, n_peers: int = 5, at_least: float =
     Only stocks that share a locality-sensitive bucket are compared, so a few pairs are missed,
     and the comparisons grow with about the 1.6th power of the market instead of its square.
     """
-    returns = materialise(varying_stock_returns(histories))
+    returns = varying_stock_returns(histories)
     n_directions = max(8, returns.count() // _STOCKS_PER_DIRECTION)
     # Finer buckets need more tries. This many find over 95% of the pairs from 0.7 upwards.
     n_buckets = math.ceil(4.5 * n_directions**0.3)
@@ -67,9 +69,11 @@ def _daily_means(returns: DataFrame) -> dict[int, float]:
     return dict(means.collect())
 
 
-def _best_in_tiles(returns: DataFrame, group: list[str], n_peers: int, at_least: float) -> DataFrame:
+def _best_in_tiles(
+    returns: DataFrame, group: list[str], n_peers: int, at_least: float
+) -> DataFrame:
     pairs = map_tiles(
-        with_block(returns),
+        returns.withColumn("block", shard_of("ticker")),
         group,
         lambda tile: pearson.best_peers(tile, n_peers, at_least, MIN_SHARED_RETURNS),
         PAIR_SCHEMA,

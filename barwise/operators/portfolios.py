@@ -11,9 +11,10 @@ from barwise.functions.finance import (
     sharpe_ratio,
 )
 from barwise.functions.numeric import share
-from barwise.operators.returns import return_bars
+from barwise.operators.panel import each_value
+from barwise.operators.returns import return_bars, return_series
 from barwise.operators.skew import fan_out_join
-from barwise.operators.watchlists import MEMBER_KEY, distinct_members
+from barwise.operators.watchlists import BLOCK_KEY, MEMBER_KEY, distinct_members, member_blocks
 
 
 def _so_far() -> WindowSpec:
@@ -21,32 +22,34 @@ def _so_far() -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def portfolio_values(member_histories: DataFrame) -> DataFrame:
-    """Per watchlist and date, the mean return of the members that have one and the ``value`` of 1."""
-    returns = return_bars(member_histories, "watchlist_id").where(F.col("daily_return").isNotNull())
-    daily = returns.groupBy("watchlist_id", "date").agg(
-        F.count("*").alias("n_members"), F.avg("daily_return").alias("portfolio_return")
+def portfolio_values(histories: DataFrame, members: DataFrame) -> DataFrame:
+    """Per watchlist and date, the mean return of the members that have one, and what 1 grew to."""
+    # With a block's series in one task, their returns are summed before any bar is shuffled.
+    blocks = member_blocks(members, return_series(histories)).repartition(*BLOCK_KEY)
+    daily = (
+        blocks.select("watchlist_id", each_value("daily_return"))
+        .where(F.col("daily_return").isNotNull())
+        .groupBy("watchlist_id", "date")
+        .agg(F.count("*").alias("n_members"), F.avg("daily_return").alias("portfolio_return"))
     )
     return daily.withColumn("value", F.product(1 + F.col("portfolio_return")).over(_so_far()))
 
 
-def named_benchmark_returns(histories: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """``benchmark_return`` by ``benchmark_ticker`` and date, for every benchmark in use."""
+def _with_own_benchmark(days: DataFrame, histories: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Add the ``benchmark_return`` of each row's ``benchmark_ticker`` and date."""
     in_use = watchlists.select(F.col("benchmark_ticker").alias("ticker")).distinct()
-    return return_bars(histories.join(in_use, "ticker", "semi")).select(
+    benchmarks = return_bars(histories.join(in_use, "ticker", "semi")).select(
         F.col("ticker").alias("benchmark_ticker"),
         "date",
         F.col("daily_return").alias("benchmark_return"),
     )
+    return days.join(benchmarks, ["benchmark_ticker", "date"], "left")
 
 
-def portfolio_returns(values: DataFrame, watchlists: DataFrame, histories: DataFrame) -> DataFrame:
+def portfolio_returns(histories: DataFrame, watchlists: DataFrame, members: DataFrame) -> DataFrame:
     """The daily and cumulative return of each portfolio, and its excess over its benchmark."""
-    benchmarks = named_benchmark_returns(histories, watchlists)
-    compared = values.join(watchlists, "watchlist_id").join(
-        benchmarks, ["benchmark_ticker", "date"], "left"
-    )
-    return compared.select(
+    days = portfolio_values(histories, members).join(watchlists, "watchlist_id")
+    return _with_own_benchmark(days, histories, watchlists).select(
         "watchlist_id",
         "date",
         "n_members",
@@ -57,12 +60,13 @@ def portfolio_returns(values: DataFrame, watchlists: DataFrame, histories: DataF
     )
 
 
-def portfolio_risk(values: DataFrame) -> DataFrame:
+def portfolio_risk(histories: DataFrame, members: DataFrame) -> DataFrame:
     """Each portfolio's annual return, volatility, Sharpe ratio and worst drawdown, unrounded."""
     peak = F.greatest(F.max("value").over(_so_far()), F.lit(1.0))
     gain = annualised_mean(F.avg("portfolio_return"))
     volatility = annualised_deviation(F.stddev_samp("portfolio_return"))
-    return values.withColumn("peak", peak).groupBy("watchlist_id").agg(
+    days = portfolio_values(histories, members).withColumn("peak", peak)
+    return days.groupBy("watchlist_id").agg(
         F.count("*").alias("n_days"),
         gain.alias("annualised_return"),
         volatility.alias("annualised_volatility"),
@@ -80,10 +84,8 @@ def relative_performance(
     """
     pairing = ["ticker", "benchmark_ticker"]
     followed = distinct_members(members).join(watchlists, "watchlist_id")
-    own = return_bars(histories.join(followed.select(pairing).distinct(), "ticker"), "benchmark_ticker")
-    days = own.join(
-        named_benchmark_returns(histories, watchlists), ["benchmark_ticker", "date"], "left"
-    )
+    paired = return_series(histories).join(followed.select(pairing).distinct(), "ticker")
+    days = paired.select(*pairing, each_value("daily_return"))
     alpha = excess_return(F.col("daily_return"), F.col("benchmark_return"))
     figures = {
         "n_days": F.count(alpha),
@@ -91,7 +93,10 @@ def relative_performance(
         "beat_rate": share(alpha > 0),
         "tracking_error": annualised_deviation(F.stddev_samp(alpha)),
     }
-    measured = days.groupBy(*pairing).agg(*(value.alias(name) for name, value in figures.items()))
-    return fan_out_join(followed, measured, pairing, spread_by="watchlist_id").select(
-        *MEMBER_KEY, "benchmark_ticker", *figures
+    measured = (
+        _with_own_benchmark(days, histories, watchlists)
+        .groupBy(*pairing)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    compared = fan_out_join(followed, measured, pairing, spread_by="watchlist_id")
+    return compared.select(*MEMBER_KEY, "benchmark_ticker", *figures)

@@ -1,41 +1,39 @@
-"""Audits of what arrived: missing tickers, repeats, coverage, gaps and frozen prices."""
+"""Audits of what arrived: missing tickers, repeats, coverage, gaps, frozen and wild prices."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions import series
+from barwise.functions.numeric import clearly_positive
 from barwise.functions.windows import by_date
 from barwise.operators.frames import all_quotes, requested_tickers, usable_quotes
-from barwise.operators.panel import (
-    BAR_KEY,
-    date_span,
-    rows_per_ticker,
-    stocks,
-    to_bars,
-    union_all,
-)
-from barwise.operators.returns import return_bars
-from barwise.operators.signals import run_dates, with_run_start
+from barwise.operators.panel import date_span, stocks, to_bars, to_histories, union_all
+from barwise.operators.returns import with_daily_return
+from barwise.operators.runs import run_dates, with_run_start
+from barwise.schemas import BAR_KEY
 from barwise.settings import BENCHMARK
 
 MIN_STALE_BARS = 5
+SPIKE_FACTOR = 5
 
 
 def download_status(downloads: DataFrame, frames: DataFrame) -> DataFrame:
-    """For each requested ticker, whether it came ``ok``, ``empty`` (padding only) or is ``missing``.
+    """Whether each requested ticker came ``ok``, came ``empty`` (padding only) or is ``missing``.
 
     ``download_failed`` marks the downloads in which no ticker is ``ok``.
     """
+    key, n_rows = ["download_id", "ticker"], F.col("n_rows")
     priced_day = F.when(F.col("close").isNotNull(), F.col("date"))
-    arrived = all_quotes(frames).groupBy("download_id", "ticker").agg(
-        F.count_distinct(priced_day).alias("n_rows"), *date_span(priced_day)
+    arrived = (
+        all_quotes(frames)
+        .groupBy(*key)
+        .agg(F.count_distinct(priced_day).alias("n_rows"), *date_span(priced_day))
     )
-    n_rows = F.col("n_rows")
     status = F.when(n_rows > 0, "ok").when(n_rows == 0, "empty").otherwise("missing")
+    # This window is no larger than the download's own list of tickers.
     any_ok = F.bool_or(status == "ok").over(Window.partitionBy("download_id"))
-    return requested_tickers(downloads).join(arrived, ["download_id", "ticker"], "left").select(
-        "download_id",
-        "ticker",
+    requested = requested_tickers(downloads).join(arrived, key, "left")
+    return requested.select(
+        *key,
         F.zeroifnull(n_rows).alias("n_rows"),
         "first_date",
         "last_date",
@@ -46,14 +44,16 @@ def download_status(downloads: DataFrame, frames: DataFrame) -> DataFrame:
 
 def load_status(bars: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows and dates per ticker in a panel. Requested tickers without a bar are ``skipped``."""
+    loaded = bars.groupBy("ticker").agg(F.count("*").alias("n_rows"), *date_span())
     requested = requested_tickers(downloads).select("ticker").distinct()
-    counted = rows_per_ticker(bars).join(requested, "ticker", "full").fillna(0, ["n_rows"])
+    counted = loaded.join(requested, "ticker", "full").fillna(0, ["n_rows"])
     return counted.withColumn("status", F.when(F.col("n_rows") > 0, "loaded").otherwise("skipped"))
 
 
 def repeated_bars(frames: DataFrame) -> DataFrame:
     """The bars quoted more than once: a harmless ``repeat``, or a ``conflict`` of closes."""
-    counted = usable_quotes(frames).groupBy(*BAR_KEY).agg(
+    versions = usable_quotes(frames).groupBy(*BAR_KEY)
+    counted = versions.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("download_id").alias("n_downloads"),
         F.count_distinct("close").alias("n_closes"),
@@ -78,14 +78,14 @@ def coverage(**sources: DataFrame) -> DataFrame:
     )
 
 
-def calendar_gaps(histories: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def calendar_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The pairs of a stock's consecutive bars between which the benchmark traded."""
-    bars = return_bars(histories)
     # One row per date: the calendar bounds both this window and the broadcast below.
-    days = bars.groupBy("date").agg(F.count_if(F.col("ticker") == benchmark).alias("is_trading_day"))
-    counted = days.withColumn("days_so_far", F.sum("is_trading_day").over(Window.orderBy("date")))
-    days_before = F.col("days_so_far") - F.col("is_trading_day")
-    steps = stocks(bars).join(F.broadcast(counted), "date").select(
+    days = prices.groupBy("date").agg(F.bool_or(F.col("ticker") == benchmark).alias("traded"))
+    counted = days.withColumn("days_so_far", F.count_if("traded").over(Window.orderBy("date")))
+    bars = to_bars(to_histories(stocks(prices))).join(F.broadcast(counted), "date")
+    days_before = F.col("days_so_far") - F.col("traded").cast("int")
+    steps = with_daily_return(bars).select(
         "ticker",
         F.lag("date").over(by_date()).alias("last_bar_date"),
         F.col("date").alias("next_bar_date"),
@@ -95,15 +95,41 @@ def calendar_gaps(histories: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
     return steps.where(F.col("n_missing") > 0)
 
 
-def stale_runs(histories: DataFrame, min_bars: int = MIN_STALE_BARS) -> DataFrame:
-    """Runs of at least ``min_bars`` equal closes. The histories must include ``volumes``."""
-    ended = stocks(histories).withColumn("last_date", series.nth_latest(F.col("dates")))
-    bars = with_run_start(to_bars(ended, ["last_date"], volume=F.col("volumes")), "close")
+def stale_runs(prices: DataFrame, min_bars: int = MIN_STALE_BARS) -> DataFrame:
+    """The runs of at least ``min_bars`` equal closes of a stock."""
+    histories = to_histories(stocks(prices), "volume").withColumn("length", F.size("bars"))
+    bars = with_run_start(to_bars(histories, "length"), "close")
     runs = bars.groupBy("ticker", "run_start").agg(
         *run_dates(),
         F.count("*").alias("n_bars"),
         F.max("close").alias("close"),
         F.count_if(F.col("volume") > 0).alias("n_traded"),
-        F.bool_or(F.col("date") == F.col("last_date")).alias("is_open"),
+        F.bool_or(F.col("bar_no") == F.col("length")).alias("is_open"),
     )
     return runs.where(F.col("n_bars") >= min_bars).drop("run_start")
+
+
+def suspect_closes(prices: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The closes that are probably mistakes, with their neighbours and the first ``reason`` found.
+
+    A ``spike`` is ``factor`` times above or below both neighbours; a real crash does not come back.
+    """
+    close, before, after = F.col("close"), F.col("close_before"), F.col("close_after")
+    lower, upper = F.least(before, after), F.greatest(before, after)
+    is_spike = (before > 0) & (after > 0) & ((close >= factor * upper) | (factor * close <= lower))
+    beyond_range = F.greatest(close - F.col("high"), F.col("low") - close)
+    reason = (
+        F.when(close <= 0, "not_positive")
+        .when(is_spike, "spike")
+        .when(clearly_positive(beyond_range, close, noise=1e-6), "outside_range")
+    )
+    neighbours = {
+        "close_before": F.lag(close).over(by_date()),
+        "close_after": F.lead(close).over(by_date()),
+    }
+    return (
+        to_bars(to_histories(prices, "high", "low"))
+        .withColumns(neighbours)
+        .select("date", "ticker", close, before, after, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

@@ -1,4 +1,7 @@
-"""Ranks, medians and top rows of groups that may be far too large for one task."""
+"""Ranks, medians and top rows of groups that may be far too large for one task.
+
+*Levels* are rows with a ``value``, non-null and distinct within their group, and an ``amount``.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -27,30 +30,45 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]
     return top_per_group(rows, key, [F.desc(name) for name in newest_by], 1).drop("place")
 
 
-def combine_below(
-    levels: DataFrame, combine: Callable[[str], Column], group: Sequence[str] = ()
+def with_sum_below(levels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Add ``below``: the total amount of the smaller values in the group."""
+    return _with_below(levels, group, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def with_max_below(levels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Add ``below``: the greatest amount of any smaller value in the group, or NULL."""
+    return _with_below(levels, group, F.max, F.greatest)
+
+
+def _with_below(
+    levels: DataFrame,
+    group: Sequence[str],
+    aggregate: Callable[[str], Column],
+    merge: Callable[[str, str], Column],
 ) -> DataFrame:
-    """For each ``value``, combine the ``amount`` of all smaller values in its group.
+    """A running aggregate in two tiers: over the totals of the lower bands, and within the band.
 
-    ``levels`` has one row per group and non-null value. The answer comes in two parts, NULL when
-    empty: ``below_band``, from the totals of all lower bands, and ``within_band``. So no window
-    sees a whole group, only one band of its distinct values or one total per band.
+    So no window sees a whole group, only one band of its values or one row per band.
     """
     value = F.col("value")
     band = F.rint(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BANDS_PER_E_FOLD)
     banded = levels.withColumn("band", band)
-    totals = banded.groupBy(*group, "band").agg(combine("amount").alias("amount"))
+    totals = banded.groupBy(*group, "band").agg(aggregate("amount").alias("amount"))
     lower_bands = totals.select(
-        *group, "band", combine("amount").over(_before(group, "band")).alias("below_band")
+        *group, "band", aggregate("amount").over(_before(group, "band")).alias("in_lower_bands")
     )
-    within_band = combine("amount").over(_before([*group, "band"], "value"))
+    in_own_band = aggregate("amount").over(_before([*group, "band"], "value"))
     return (
-        banded.withColumn("within_band", within_band)
+        banded.withColumn("in_own_band", in_own_band)
         .join(lower_bands, [*group, "band"])
-        .drop("band")
+        .select(*levels.columns, merge("in_lower_bands", "in_own_band").alias("below"))
     )
 
 
+def _before(group: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def value_ranks(rows: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:
     """Each distinct non-null ``value`` of a group, with ``n_equal`` rows and ``n_below`` it."""
     levels = (
@@ -58,20 +76,14 @@ def value_ranks(rows: DataFrame, value: Column, group: Sequence[str] = ()) -> Da
         .groupBy(*group, value.alias("value"))
         .agg(F.count("*").alias("amount"))
     )
-    n_below = F.zeroifnull("below_band") + F.zeroifnull("within_band")
-    return combine_below(levels, F.sum, group).select(
-        *group, "value", F.col("amount").alias("n_equal"), n_below.alias("n_below")
-    )
+    ranks = with_sum_below(levels, group)
+    return ranks.withColumnsRenamed({"amount": "n_equal", "below": "n_below"})
 
 
 def exact_medians(rows: DataFrame, value: Column, group: Sequence[str]) -> DataFrame:
     """Each group's ``median``. Spark's own holds all of a group's values in one task."""
     sizes = rows.groupBy(*group).agg(F.count(value).alias("n"))
     ranks = value_ranks(rows, value, group).join(sizes, list(group))
-    half = F.col("n") / 2
-    middle = ranks.where((F.col("n_below") <= half) & (F.col("n_below") + F.col("n_equal") >= half))
+    half, below = F.col("n") / 2, F.col("n_below")
+    middle = ranks.where((below <= half) & (below + F.col("n_equal") >= half))
     return middle.groupBy(*group).agg(F.avg("value").alias("median"))
-
-
-def _before(group: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from barwise.functions import series
 from barwise.functions.dates import month_start
-from barwise.functions.finance import compounded, excess_return, price_return
+from barwise.functions.finance import compounded, excess_return, price_return, rebased
 from barwise.functions.numeric import percent
 from barwise.functions.windows import by_date, so_far
-from barwise.operators.panel import of_tickers, stocks, to_bars
+from barwise.operators.panel import of_tickers, stocks, to_bars, to_series
 from barwise.settings import BARS_PER_YEAR, BENCHMARK, MIN_SHARED_RETURNS
+from barwise.sources.workspace import materialise
 
 # Closes that each trailing period spans.
 TRAILING_PERIODS = {"1m": 21, "3m": 63, "6m": 126, "1y": BARS_PER_YEAR}
@@ -21,27 +22,30 @@ def with_daily_return(bars: DataFrame) -> DataFrame:
     return bars.withColumn("daily_return", price_return(F.col("close"), previous))
 
 
-def return_bars(histories: DataFrame, *keep: str) -> DataFrame:
-    """Bars with their ``daily_return``, which histories yield without a sort or a window."""
-    return to_bars(histories, keep, daily_return=series.daily_returns(F.col("closes")))
+def return_bars(histories: DataFrame) -> DataFrame:
+    """Bars with their ``daily_return``."""
+    return with_daily_return(to_bars(histories))
 
 
 def return_series(histories: DataFrame) -> DataFrame:
-    """One row per ticker with its ``dates`` and, as ``values``, its daily returns."""
-    return histories.select("ticker", "dates", series.daily_returns(F.col("closes")).alias("values"))
+    """Series whose values are the daily returns."""
+    return to_series(histories, series.daily_returns(F.col("bars.close")))
 
 
 def varying_stock_returns(histories: DataFrame, min_returns: int = MIN_SHARED_RETURNS) -> DataFrame:
-    """The ``return_series`` and its ``moments`` of stocks with enough returns, not all equal."""
-    values = F.col("values")
-    varies = F.array_min(values) < F.array_max(values)
-    usable = varies & (F.size(F.array_compact(values)) >= min_returns)
-    return return_series(stocks(histories)).where(usable).withColumn("moments", series.moments(values))
+    """The ``return_series`` and its ``moments`` of stocks with enough returns, not all equal.
+
+    They are written to the shared folder, because every use takes several passes over them.
+    """
+    returns = return_series(stocks(histories))
+    measured = materialise(returns.withColumn("moments", series.moments(F.col("values")).last()))
+    return measured.where((F.col("moments.n") >= min_returns) & (F.col("moments.squares") > 0))
 
 
 def standardised() -> Column:
     """The ``values`` of ``varying_stock_returns`` in deviations from their mean."""
-    return F.transform("values", lambda x: (x - F.col("moments.mean")) / F.col("moments.deviation"))
+    moments = F.col("moments")
+    return F.transform("values", lambda x: (x - moments["mean"]) / series.deviation_of(moments))
 
 
 def forward_return(bars_ahead: int) -> Column:
@@ -81,41 +85,41 @@ def returns_table(histories: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
     )
 
 
-def rebased(close: Column, first_close: Column, base: float = 100) -> Column:
-    """A close on the scale on which the series starts at ``base``."""
-    return F.try_divide(close, first_close) * base
-
-
 def rebased_prices(histories: DataFrame) -> DataFrame:
     """Every series, indexes included, scaled to start at 100 so that they share a chart."""
-    started = histories.withColumn("first_close", series.earliest(F.col("closes")))
+    started = histories.withColumn("first_close", series.earliest(F.col("bars"))["close"])
     level = rebased(F.col("close"), F.col("first_close"))
-    return to_bars(started, ["first_close"]).select("date", "ticker", level.alias("rebased"))
+    return to_bars(started, "first_close").select("date", "ticker", level.alias("rebased"))
 
 
 def monthly_returns(histories: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Each stock's compounded return per calendar month, beside the benchmark's."""
     month = month_start(F.col("date")).alias("month_start")
-    own = return_bars(stocks(histories)).groupBy("ticker", month).agg(
-        F.count("daily_return").alias("n_returns"),
-        compounded(F.col("daily_return")).alias("monthly_return"),
-    )
-    one_row_per_month = benchmark_returns(histories, benchmark).groupBy(month).agg(
-        compounded(F.col("benchmark_return")).alias("benchmark_return")
+    own = (
+        return_bars(stocks(histories))
+        .groupBy("ticker", month)
+        .agg(
+            F.count("daily_return").alias("n_returns"),
+            compounded(F.col("daily_return")).alias("monthly_return"),
+        )
     )
-    return own.join(F.broadcast(one_row_per_month), "month_start", "left").select(
-        "ticker", "month_start", "n_returns", "monthly_return", "benchmark_return"
+    one_row_per_month = (
+        benchmark_returns(histories, benchmark)
+        .groupBy(month)
+        .agg(compounded(F.col("benchmark_return")).alias("benchmark_return"))
     )
+    compared = own.join(F.broadcast(one_row_per_month), "month_start", "left")
+    return compared.select(*own.columns, "benchmark_return")
 
 
 def trailing_returns(histories: DataFrame) -> DataFrame:
     """Each series' last close and its return over the standard periods and since its start."""
-    closes = F.col("closes")
+    closes = F.col("bars.close")
     since_start = price_return(series.nth_latest(closes), series.earliest(closes))
     return histories.select(
         "ticker",
         F.size(closes).cast("bigint").alias("n_bars"),
-        series.nth_latest(F.col("dates")).alias("last_date"),
+        series.nth_latest(F.col("bars"))["date"].alias("last_date"),
         series.nth_latest(closes).alias("last_close"),
         *(
             percent(series.trailing_return(closes, bars)).alias(f"return_{period}_pct")

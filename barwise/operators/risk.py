@@ -1,19 +1,23 @@
 """Volatility and drawdowns of single stocks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions import series
 from barwise.functions.finance import annualised_deviation, drawdown
-from barwise.functions.windows import by_date, over_full_window, so_far, whole_series
+from barwise.functions.windows import by_date, so_far, whole_series
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.returns import return_bars
+from barwise.operators.rolling import spread, with_trailing_sums
 from barwise.settings import VOLATILITY_WINDOW
 
 
-def rolling_volatility(bars: int = VOLATILITY_WINDOW) -> Column:
-    """The annualised sample deviation of the last ``bars`` values of ``daily_return``."""
-    return annualised_deviation(over_full_window(F.stddev_samp, F.col("daily_return"), bars))
+def with_rolling_volatility(bars: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
+    """Add ``volatility``: the annualised sample deviation of the last ``window`` daily returns."""
+    squared = bars.withColumn("square", F.col("daily_return") * F.col("daily_return"))
+    deviation = F.sqrt(spread("daily_return", "square", window) / (window - 1))
+    summed = with_trailing_sums(squared, ["daily_return", "square"], [window])
+    return summed.select(*bars.columns, annualised_deviation(deviation).alias("volatility"))
 
 
 def with_drawdown(bars: DataFrame) -> DataFrame:
@@ -28,10 +32,10 @@ def risk_table(histories: DataFrame) -> DataFrame:
     The full-period figure looks at later bars too, so it describes and must not feed a forecast.
     """
     deviation = F.stddev_samp("daily_return").over(whole_series())
-    return with_drawdown(return_bars(stocks(histories))).select(
+    return with_rolling_volatility(with_drawdown(return_bars(stocks(histories)))).select(
         "date",
         "ticker",
-        rolling_volatility().alias("rolling_volatility_30d"),
+        F.col("volatility").alias("rolling_volatility_30d"),
         annualised_deviation(deviation).alias("annualised_volatility"),
         F.min("drawdown").over(so_far()).alias("max_drawdown"),
     )
@@ -39,17 +43,19 @@ def risk_table(histories: DataFrame) -> DataFrame:
 
 def latest_risk(histories: DataFrame) -> DataFrame:
     """Each stock's peak, current and worst drawdown, and rolling volatility at its last bar."""
-    closes = F.col("closes")
+    closes, recent, falls = F.col("bars.close"), F.col("recent"), F.col("falls")
     recent_returns = series.daily_returns(series.last_values(closes, VOLATILITY_WINDOW + 1))
-    recent = F.col("recent")
-    volatility = F.when(recent["n"] == VOLATILITY_WINDOW, annualised_deviation(recent["deviation"]))
-    return stocks(histories).withColumn("recent", series.moments(recent_returns)).select(
+    folded = stocks(histories).withColumns(
+        {"recent": series.moments(recent_returns).last(), "falls": series.drawdowns(closes).last()}
+    )
+    deviation = F.when(recent["n"] == VOLATILITY_WINDOW, series.deviation_of(recent))
+    return folded.select(
         "ticker",
-        series.nth_latest(F.col("dates")).alias("date"),
-        F.array_max(closes).alias("peak_close"),
-        drawdown(series.nth_latest(closes), F.array_max(closes)).alias("drawdown"),
-        series.worst_drawdown(closes).alias("max_drawdown"),
-        volatility.alias("rolling_volatility_30d"),
+        series.nth_latest(F.col("bars"))["date"].alias("date"),
+        falls["peak"].alias("peak_close"),
+        drawdown(series.nth_latest(closes), falls["peak"]).alias("drawdown"),
+        falls["worst"].alias("max_drawdown"),
+        annualised_deviation(deviation).alias("rolling_volatility_30d"),
     )
 
 

@@ -2,90 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions import labels
+from barwise.functions.folds import named_struct
 from barwise.functions.numeric import clearly_positive, share
-from barwise.functions.windows import by_date, so_far
-from barwise.operators.indicators import momentum_bars, technical_bars, with_price_overlays
+from barwise.operators.indicators import with_momentum, with_price_overlays, with_technicals
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.returns import forward_return
+from barwise.operators.runs import run_dates, turning_bars, with_run_start
 
-# RSI limits that the sweep tries, and the bars after which it judges a signal.
+# RSI limits that the sweep tries, and the bars after which it scores a signal.
 BUY_LIMITS = (30, 40, 50, 60)
 SELL_LIMITS = (40, 50, 65, 70)
 SIGNAL_HORIZON = 20
 
 
-def with_run_start(bars: DataFrame, column: str) -> DataFrame:
-    """Add ``run_start``: the ``bar_no`` since which ``column`` has had its present value."""
-    changed = ~F.col(column).eqNullSafe(F.lag(column).over(by_date()))
-    marked = bars.withColumn("run_start", F.when(changed, F.col("bar_no")))
-    return marked.withColumn("run_start", F.max("run_start").over(so_far()))
-
-
-def run_dates() -> list[Column]:
-    """Aggregates: the ``start_date`` and ``end_date`` of a run."""
-    return [F.min("date").alias("start_date"), F.max("date").alias("end_date")]
-
-
-def _turning_bars(bars: DataFrame, name: str, state: Column) -> DataFrame:
-    """The bars on which a known ``state`` gives way to another, with the new one as ``name``."""
-    stated = bars.withColumn(name, state).withColumn("before", F.lag(name).over(by_date()))
-    return stated.where(F.col(name) != F.col("before"))
-
-
 def macd_crossovers(histories: DataFrame) -> DataFrame:
     """The stock bars on which MACD moves to the other side of its signal line."""
-    trend = F.when(F.col("macd_signal").isNotNull(), labels.macd_trend())
-    turns = _turning_bars(momentum_bars(stocks(histories)), "trend", trend)
+    warm = with_momentum(to_bars(stocks(histories))).where(F.col("macd_signal").isNotNull())
+    turns = turning_bars(warm.withColumn("trend", labels.macd_trend()), "trend")
     return turns.select("date", "ticker", "close", "trend", "macd", "macd_hist")
 
 
 def moving_average_crosses(histories: DataFrame) -> DataFrame:
     """The stock bars on which the 50-bar mean rises above the 200-bar mean, or stops being so."""
     short, long = F.col("ma_50"), F.col("ma_200")
-    cross_type = F.when(clearly_positive(short - long, long), "golden").when(
-        long.isNotNull(), "death"
-    )
-    bars = with_price_overlays(to_bars(stocks(histories)))
-    turns = _turning_bars(bars, "cross_type", cross_type)
+    cross_type = F.when(clearly_positive(short - long, long), "golden").otherwise("death")
+    warm = with_price_overlays(to_bars(stocks(histories))).where(long.isNotNull())
+    turns = turning_bars(warm.withColumn("cross_type", cross_type), "cross_type")
     return turns.select("date", "ticker", "cross_type", short, long)
 
 
 def bollinger_breaches(histories: DataFrame) -> DataFrame:
     """The stock closes outside their bands. ``percent_b`` is 0 on the lower and 1 on the upper."""
     close, upper, lower = F.col("close"), F.col("bb_upper"), F.col("bb_lower")
-    side = F.when(clearly_positive(close - upper, close), "upper").when(
-        clearly_positive(lower - close, close), "lower"
-    )
-    percent_b = F.try_divide(close - lower, upper - lower)
-    return (
-        with_price_overlays(to_bars(stocks(histories)))
-        .select("date", "ticker", close, upper, lower, side.alias("side"))
-        .where(F.col("side").isNotNull())
-        .withColumn("percent_b", percent_b)
-    )
+    bars = with_price_overlays(to_bars(stocks(histories)))
+    breaches = bars.where(clearly_positive(F.greatest(close - upper, lower - close), close))
+    side = F.when(close > upper, "upper").otherwise("lower").alias("side")
+    percent_b = F.try_divide(close - lower, upper - lower).alias("percent_b")
+    return breaches.select("date", "ticker", close, upper, lower, side, percent_b)
 
 
 def rsi_zones(histories: DataFrame) -> DataFrame:
     """Each stock bar's RSI zone and how many bars in a row the stock has been in it."""
-    zoned = momentum_bars(stocks(histories)).withColumn("rsi_zone", labels.rsi_zone(F.col("rsi_14")))
-    length = F.when(F.col("rsi_zone").isNotNull(), F.col("bar_no") - F.col("run_start") + 1)
-    return with_run_start(zoned, "rsi_zone").select(
-        "date", "ticker", "rsi_14", "rsi_zone", length.cast("bigint").alias("bars_in_zone")
-    )
+    bars = with_momentum(to_bars(stocks(histories)))
+    zone = labels.rsi_zone(F.col("rsi_14"))
+    zoned = with_run_start(bars.withColumn("rsi_zone", zone), "rsi_zone")
+    length = (F.col("bar_no") - F.col("run_start") + 1).cast("bigint")
+    return zoned.select("date", "ticker", "rsi_14", "rsi_zone", length.alias("bars_in_zone"))
 
 
 def scorecard_spells(histories: DataFrame) -> DataFrame:
     """Each stock's bars cut into spells during which the scorecard said the same."""
-    scored = technical_bars(histories).withColumn("signal_scorecard", labels.scorecard())
-    spells = with_run_start(scored, "signal_scorecard").groupBy(
-        "ticker", "run_start", "signal_scorecard"
-    )
-    return spells.agg(*run_dates(), F.count("*").alias("n_bars")).select(
-        "ticker", "start_date", "end_date", "signal_scorecard", "n_bars"
+    bars = with_technicals(to_bars(stocks(histories)), "ma_50")
+    scored = bars.withColumn("signal_scorecard", labels.scorecard())
+    return (
+        with_run_start(scored, "signal_scorecard")
+        .groupBy("ticker", "run_start", "signal_scorecard")
+        .agg(*run_dates(), F.count("*").alias("n_bars"))
+        .select("ticker", "start_date", "end_date", "signal_scorecard", "n_bars")
     )
 
 
@@ -102,7 +79,7 @@ def scorecard_limit_sweep(
     """
     rules = F.array(
         *(
-            F.struct(F.lit(side).alias("side"), F.lit(limit).alias("rsi_limit"))
+            named_struct(side=F.lit(side), rsi_limit=F.lit(limit))
             for side, limits in (("BUY", buy_limits), ("SELL", sell_limits))
             for limit in limits
         )
@@ -111,15 +88,15 @@ def scorecard_limit_sweep(
     fires = F.when(is_buy, labels.all_met(labels.buy_conditions(limit))).otherwise(
         labels.all_met(labels.sell_conditions(limit))
     )
-    bars = technical_bars(histories).withColumn("outcome", forward_return(horizon))
-    results = bars.select("*", F.inline(rules)).where(fires).groupBy("side", "rsi_limit").agg(
+    bars = to_bars(stocks(histories)).withColumn("outcome", forward_return(horizon))
+    signals = with_technicals(bars, "ma_50").select("*", F.inline(rules)).where(fires)
+    results = signals.groupBy("side", "rsi_limit").agg(
         F.count("*").alias("n_signals"),
         F.count_distinct("ticker").alias("n_stocks"),
         F.count(outcome).alias("n_scored"),
         F.avg(outcome).alias("mean_forward_return"),
         share(F.when(is_buy, outcome > 0).otherwise(outcome < 0)).alias("hit_rate"),
     )
-    all_rules = histories.sparkSession.tvf.inline(rules)
-    return all_rules.join(results, ["side", "rsi_limit"], "left").fillna(
-        0, ["n_signals", "n_stocks", "n_scored"]
-    )
+    every_rule = histories.sparkSession.tvf.inline(rules)
+    swept = every_rule.join(results, ["side", "rsi_limit"], "left")
+    return swept.fillna(0, ["n_signals", "n_stocks", "n_scored"])

@@ -11,7 +11,7 @@ from barwise.operators.returns import return_bars
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def monthly_return_quantiles(histories: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def monthly_return_quantiles(histories: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of all stocks' daily returns per month, off by at most 1/``accuracy`` in rank."""
     returns = return_bars(stocks(histories)).where(F.col("daily_return").isNotNull())
     estimates = F.percentile_approx("daily_return", list(QUANTILES.values()), accuracy)

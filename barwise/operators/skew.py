@@ -6,7 +6,7 @@ row, such as a chart request, will come out carrying a whole price history.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds the broadcast of hot keys to 2 MB. A key that misses the list is processed unsplit, and
@@ -27,8 +27,19 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> DataFr
 
 def with_shard_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``n_shards`` from ``hot_keys``; it is 1 for an ordinary key."""
-    marked = rows.withColumn("key_hash", F.xxhash64(*key)).join(F.broadcast(hot), "key_hash", "left")
-    return marked.drop("key_hash").withColumn("n_shards", F.coalesce("n_shards", F.lit(1)))
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    marked = hashed.join(F.broadcast(hot), "key_hash", "left")
+    return marked.drop("key_hash").fillna(1, ["n_shards"])
+
+
+def shard_of(column: str) -> Column:
+    """Which of its key's ``n_shards`` a row is dealt to, by the value of ``column``."""
+    return F.pmod(F.xxhash64(column), F.col("n_shards")).cast("int")
+
+
+def every_shard() -> Column:
+    """A generator of one copy of the row for each of its key's ``n_shards``."""
+    return F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
 
 
 def fan_out_join(
@@ -36,23 +47,15 @@ def fan_out_join(
     payload: DataFrame,
     key: Sequence[str],
     spread_by: str,
-    how: str = "inner",
     rows_per_shard: int = 500,
 ) -> DataFrame:
-    """Give each row of ``many`` the ``payload`` of its key, as an inner or left join.
+    """Give each row of ``many`` the ``payload`` of its key, as an inner join.
 
     The rows of a hot key are dealt into shards by the column ``spread_by``, and only that key's
     payload is copied, once per shard.
     """
     hot = hot_keys(many, key, rows_per_shard)
-    dealt = with_shard_count(many, key, hot).withColumn(
-        "shard", F.pmod(F.hash(spread_by), F.col("n_shards"))
-    )
-    copied = with_shard_count(payload, key, hot).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    )
+    dealt = with_shard_count(many, key, hot).withColumn("shard", shard_of(spread_by))
+    copied = with_shard_count(payload, key, hot).withColumn("shard", every_shard())
     # Broadcasting the narrow side would leave all copies of a hot payload in one task.
-    joined = dealt.drop("n_shards").hint("shuffle_hash").join(
-        copied.drop("n_shards"), [*key, "shard"], how
-    )
-    return joined.drop("shard")
+    return dealt.join(copied.hint("merge"), [*key, "shard"]).drop("shard", "n_shards")

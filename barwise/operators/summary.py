@@ -3,56 +3,54 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions import series
-from barwise.functions.dates import day_of, in_lookback
+from barwise.functions import momentum, series
+from barwise.functions.dates import day_of
 from barwise.functions.finance import annualised_deviation, annualised_mean, sharpe_ratio
+from barwise.functions.folds import Fold, named_struct
 from barwise.functions.labels import macd_trend, scorecard
 from barwise.functions.numeric import percent, rounded
-from barwise.operators.indicators import with_latest_indicators
+from barwise.operators.indicators import latest_readings
 from barwise.operators.panel import stocks
-from barwise.operators.ranking import combine_below, value_ranks
-from barwise.settings import BARS_PER_YEAR, BUY_BELOW_RSI, RISK_FREE_RATE, SELL_ABOVE_RSI
-
+from barwise.operators.ranking import value_ranks, with_max_below
+from barwise.settings import (
+    BARS_PER_YEAR,
+    BUY_BELOW_RSI,
+    LOOKBACK_DAYS,
+    RISK_FREE_RATE,
+    SELL_ABOVE_RSI,
+)
+
+
+def _folds() -> dict[str, Fold]:
+    """The recurrences over ``closes`` that a summary is read from, by column name."""
+    closes = F.col("closes")
+    return {
+        "return_moments": series.moments(series.daily_returns(closes)),
+        "drawdowns": series.drawdowns(closes),
+        "momentum": momentum.states(closes),
+    }
 
-def with_performance(histories: DataFrame, risk_free: float = RISK_FREE_RATE) -> DataFrame:
-    """Add whole-period figures to each history, as percentages with two decimals.
 
-    The Sharpe ratio is worked out from the rounded percentages, so that a reader can repeat it.
-    """
-    closes, returns = F.col("closes"), F.col("return_moments")
-    figures = {
-        "n_returns": returns["n"],
-        "return_1y_pct": percent(series.trailing_return(closes, BARS_PER_YEAR)),
-        "annualised_return_pct": percent(annualised_mean(returns["mean"])),
-        "annualised_volatility_pct": percent(annualised_deviation(returns["deviation"])),
-        "max_drawdown_pct": percent(series.worst_drawdown(closes)),
+def _figures(folded: DataFrame, risk_free: float) -> DataFrame:
+    returns = F.col("return_moments")
+    percentages = {
+        "return_1y_pct": percent(series.trailing_return(F.col("closes"), BARS_PER_YEAR)),
+        "annualised_return_pct": percent(annualised_mean(series.mean_of(returns))),
+        "annualised_volatility_pct": percent(annualised_deviation(series.deviation_of(returns))),
+        "max_drawdown_pct": percent(F.col("drawdowns.worst")),
     }
     sharpe = sharpe_ratio(
         F.col("annualised_return_pct") / 100, F.col("annualised_volatility_pct") / 100, risk_free
     )
-    return (
-        histories.withColumn("return_moments", series.moments(series.daily_returns(closes)))
-        .withColumns(figures)
-        .withColumn("sharpe_ratio", rounded(sharpe))
-        .drop("return_moments")
-    )
+    figures = folded.withColumns({"n_returns": returns["n"], **percentages})
+    return figures.withColumn("sharpe_ratio", rounded(sharpe))
 
 
-def summary_table(
-    histories: DataFrame,
-    keep: Sequence[str] = (),
-    risk_free: float = RISK_FREE_RATE,
-    buy_below: float = BUY_BELOW_RSI,
-    sell_above: float = SELL_ABOVE_RSI,
-) -> DataFrame:
-    """Each stock's price, one-year return, risk, RSI, trend and BUY, HOLD or SELL.
-
-    The labels are decided before any rounding. Here ``macd_signal`` is the trend in words.
-    """
-    return with_latest_indicators(with_performance(stocks(histories), risk_free)).select(
+def _summaries(figures: DataFrame, buy_below: float, sell_above: float, *keep: str) -> DataFrame:
+    return figures.withColumns(latest_readings(F.col("closes"), F.col("momentum"))).select(
         *keep,
         "ticker",
         rounded(F.col("close")).alias("current_price"),
@@ -66,20 +64,66 @@ def summary_table(
     )
 
 
-def monthly_summaries(histories: DataFrame, only: Sequence[date] = ()) -> DataFrame:
-    """The summary as of the first day after each month in which a stock has a bar.
+def stock_figures(histories: DataFrame, risk_free: float = RISK_FREE_RATE) -> DataFrame:
+    """Each stock's whole-period return and risk, as percentages with two decimals.
 
-    Each sees only the lookback before its ``as_of``. The start of that window moves, and with it
-    the seed of every average, so each is a fold of its own. ``only`` selects some of the days.
+    The Sharpe ratio is worked out from the rounded percentages, so that a reader can repeat it.
     """
-    days = F.array_distinct(F.transform("dates", lambda day: F.date_add(F.last_day(day), 1)))
+    states = {name: fold.last() for name, fold in _folds().items()}
+    closes = stocks(histories).select("ticker", F.col("bars.close").alias("closes"))
+    return _figures(closes.withColumns(states), risk_free)
+
+
+def summary_table(
+    histories: DataFrame,
+    risk_free: float = RISK_FREE_RATE,
+    buy_below: float = BUY_BELOW_RSI,
+    sell_above: float = SELL_ABOVE_RSI,
+) -> DataFrame:
+    """Each stock's price, one-year return, risk, RSI, trend and BUY, HOLD or SELL.
+
+    The labels are decided before any rounding. Here ``macd_signal`` is the trend in words.
+    """
+    return _summaries(stock_figures(histories, risk_free), buy_below, sell_above)
+
+
+def _monthly_lookbacks(only: Sequence[date]) -> Column:
+    """For each month with a bar, the next ``as_of`` and the ``start`` and ``end`` of its bars."""
+    days = F.array_distinct(F.transform("bars", lambda bar: F.last_day(bar["date"]) + 1))
     if only:
         days = F.array_intersect(days, F.array(*map(day_of, only)))
-    visible = F.zip_with(
-        "dates", "closes", lambda day, close: F.when(in_lookback(day, F.col("as_of")), close)
+
+    def bars_before(limit: Column) -> Column:
+        earlier = F.size(F.filter("bars", lambda bar: bar["date"] < limit))
+        return F.when(series.earliest(F.col("bars"))["date"] < limit, earlier).otherwise(0)
+
+    def lookback(as_of: Column) -> Column:
+        start = bars_before(as_of - LOOKBACK_DAYS)
+        return named_struct(as_of=as_of, start=start, end=bars_before(as_of))
+
+    return F.transform(days, lookback)
+
+
+def monthly_summaries(histories: DataFrame, only: Sequence[date] = ()) -> DataFrame:
+    """The summary as of the first day after each month in which a stock has a bar.
+
+    Each sees only the lookback before its ``as_of``, and every average starts anew with that.
+    Months whose lookbacks begin at the same bar share one pass. ``only`` selects some of the days.
+    """
+    start = F.col("start")
+    passes = (
+        stocks(histories)
+        .withColumn("lookbacks", _monthly_lookbacks(only))
+        .withColumn("start", F.explode(F.array_distinct("lookbacks.start")))
+        .withColumn("lookbacks", F.filter("lookbacks", lambda own: own["start"] == start))
+        .withColumn("closes", F.slice("bars.close", start + 1, F.size("bars")))
     )
-    dated = stocks(histories).withColumn("as_of", F.explode(days))
-    return summary_table(dated.withColumn("closes", F.array_compact(visible)), keep=["as_of"])
+    lengths = F.transform("lookbacks.end", lambda end: end - start)
+    states = (fold.at(lengths).alias(name) for name, fold in _folds().items())
+    months = F.arrays_zip(F.col("lookbacks.as_of").alias("as_of"), lengths.alias("length"), *states)
+    folded = passes.select("ticker", "closes", F.inline(months))
+    figures = _figures(folded.withColumn("closes", F.slice("closes", 1, "length")), RISK_FREE_RATE)
+    return _summaries(figures, BUY_BELOW_RSI, SELL_ABOVE_RSI, "as_of")
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -102,10 +146,9 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(relabelled, "changed")
     )
     compared = side(old, "old").join(side(new, "new"), "ticker", "full")
-    return compared.select(
-        "ticker", change_type.alias("change_type"), "old_trend", "new_trend",
-        "old_scorecard", "new_scorecard", "old_price", "new_price",
-    ).where(F.col("change_type").isNotNull())
+    pairs = (f"{age}_{name}" for name in ("trend", "scorecard", "price") for age in ("old", "new"))
+    changes = compared.select("ticker", change_type.alias("change_type"), *pairs)
+    return changes.where(F.col("change_type").isNotNull())
 
 
 def with_sharpe_rank(figures: DataFrame) -> DataFrame:
@@ -130,8 +173,8 @@ def with_frontier(figures: DataFrame) -> DataFrame:
         .groupBy(volatility.alias("value"))
         .agg(F.max(gain).alias("amount"))
     )
-    rivals = combine_below(best_per_volatility, F.max)
-    best_calmer = F.greatest("below_band", "within_band", F.lit(float("-inf")))
+    rivals = with_max_below(best_per_volatility)
+    best_calmer = F.coalesce("below", F.lit(float("-inf")))
     on_frontier = (gain == F.col("amount")) & (gain > best_calmer)
     return figures.join(rivals, volatility == F.col("value"), "left").select(
         *figures.columns, on_frontier.alias("on_frontier")

@@ -4,34 +4,17 @@ A group is cut into ``n_shards`` blocks by hashing its tickers, and each pair of
 is one matrix product in one task. An ordinary watchlist is a single tile, while a huge one, or
 the whole market, spreads over as many tasks as it needs with the same memory in each.
 
-The series have the columns ``ticker``, ``dates`` and ``values``.
+The series have the columns ``ticker``, ``dates``, ``values``, ``n_shards`` and ``block``.
 """
 
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.kernels import grids
-from barwise.operators.skew import hot_keys, with_shard_count
-from barwise.operators.watchlists import distinct_members, for_members
-
-
-def with_block(series: DataFrame) -> DataFrame:
-    """Add the ``block`` that each series belongs to."""
-    return series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("n_shards")).cast("int"))
-
-
-def _every_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-
-
-def watchlist_blocks(members: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
-    """The series of each watchlist's members, in blocks of about ``block_size``."""
-    large = hot_keys(distinct_members(members), ["watchlist_id"], block_size)
-    followed = for_members(members, series).drop("position")
-    return with_block(with_shard_count(followed, ["watchlist_id"], large))
+from barwise.operators.skew import every_shard
 
 
 def with_outlines(blocks: DataFrame, carry: bool) -> DataFrame:
@@ -42,18 +25,19 @@ def with_outlines(blocks: DataFrame, carry: bool) -> DataFrame:
     """
     split = blocks.where(F.col("n_shards") > 1).drop("ticker")
 
-    def outlined(series: DataFrame, *group: str) -> DataFrame:
-        return series.groupBy(*group).applyInArrow(lambda rows: grids.outline(rows, carry), split.schema)
+    def outline(series: pa.Table) -> pa.Table:
+        return grids.outline(series, carry)
 
-    whole = outlined(outlined(split, "watchlist_id", "block"), "watchlist_id")
-    return blocks.unionByName(whole.withColumn("block", _every_block()), allowMissingColumns=True)
+    per_block = split.groupBy("watchlist_id", "block").applyInArrow(outline, split.schema)
+    whole = per_block.groupBy("watchlist_id").applyInArrow(outline, split.schema)
+    return blocks.unionByName(whole.withColumn("block", every_shard()), allowMissingColumns=True)
 
 
 def map_tiles(
     blocks: DataFrame, group: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to every tile of each group; ``is_left`` and ``is_right`` mark its sides."""
-    sent = blocks.withColumn("partner", _every_block()).select(
+    sent = blocks.withColumn("partner", every_shard()).select(
         *group,
         F.least("block", "partner").alias("left_block"),
         F.greatest("block", "partner").alias("right_block"),

@@ -1,17 +1,22 @@
 """Watchlist members, and their prices side by side on a shared calendar.
 
-Tickers match exactly as typed. A ticker listed twice counts once, and one without data is left out.
+Tickers match exactly as typed. One listed twice counts once, and one without data is left out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.dates import in_range
 from barwise.functions.finance import price_return
-from barwise.operators.panel import of_tickers, to_bars
-from barwise.operators.returns import return_bars
-from barwise.operators.skew import fan_out_join
+from barwise.functions.folds import named_struct
+from barwise.operators.skew import every_shard, fan_out_join, hot_keys, shard_of, with_shard_count
 
 MEMBER_KEY = ["watchlist_id", "ticker"]
+BLOCK_KEY = ["watchlist_id", "block"]
+BLOCK_SIZE = 400
+
+# Dates of a matrix that are transposed together.
+_STRIP = 32
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
@@ -24,48 +29,74 @@ def for_members(members: DataFrame, per_ticker: DataFrame) -> DataFrame:
     return fan_out_join(distinct_members(members), per_ticker, ["ticker"], "watchlist_id")
 
 
+def large_watchlists(members: DataFrame, size: int) -> DataFrame:
+    """The ``hot_keys`` of the watchlists that list more than ``size`` tickers."""
+    return hot_keys(distinct_members(members), ["watchlist_id"], size)
+
+
+def member_blocks(members: DataFrame, series: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
+    """The members' series, with each watchlist dealt into ``n_shards`` blocks of about ``size``.
+
+    An ordinary watchlist is one ``block``. A huge one is many, which tasks can take separately.
+    """
+    followed = for_members(members, series).drop("position")
+    sized = with_shard_count(followed, ["watchlist_id"], large_watchlists(members, size))
+    return sized.withColumn("block", shard_of("ticker"))
+
+
 def member_labels(rows: DataFrame) -> DataFrame:
     """Each watchlist's sorted ``tickers``: the column labels of its matrices."""
     return rows.groupBy("watchlist_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
 
 
-def calendars(member_histories: DataFrame) -> DataFrame:
-    """Each watchlist's ``calendar``: its members' dates, in order, each with ``is_complete``.
+def calendars(blocks: DataFrame) -> DataFrame:
+    """For each block of closes, its whole watchlist's ``calendar`` and which are ``complete``.
 
-    A date is complete if every member comes into it with a nonzero close, and so has a return.
-    That is found by a running count of such members, without filling in any missing bar.
+    A date is complete if every member has a return there once closes are carried over gaps. A
+    member has none up to its first bar, and from just after a zero close up to its next bar.
     """
-    is_priced = (F.col("close") != 0).cast("int")
-    was_priced = F.col("daily_return").isNotNull().cast("int")
-    days = return_bars(member_histories, "watchlist_id").groupBy("watchlist_id", "date").agg(
-        F.sum(is_priced - was_priced).alias("newly_priced"),
-        F.count_if(F.col("bar_no") == 1).alias("newly_listed"),
+    steps = F.arrays_zip(
+        F.array_prepend("values", 0.0).alias("close_before"),
+        F.concat(F.array(F.lit(None)), "dates").alias("after"),
+        F.col("dates").alias("through"),
     )
-    whole = Window.partitionBy("watchlist_id")
-    before = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    is_complete = F.sum("newly_priced").over(before).eqNullSafe(F.sum("newly_listed").over(whole))
-    return days.withColumn("is_complete", is_complete).groupBy("watchlist_id").agg(
-        F.sort_array(F.collect_list(F.struct("date", "is_complete"))).alias("calendar")
+    merged = blocks.withColumn("lapses", F.filter(steps, lambda step: step["close_before"] == 0))
+    for group in (BLOCK_KEY, ["watchlist_id"]):
+        merged = merged.groupBy(*group, "n_shards").agg(
+            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+            F.array_distinct(F.flatten(F.collect_list("lapses"))).alias("lapses"),
+        )
+
+    def is_complete(day: Column) -> Column:
+        return ~F.exists("lapses", lambda gap: in_range(day, gap["after"] + 1, gap["through"]))
+
+    return (
+        merged.withColumn("calendar", F.sort_array("dates"))
+        .withColumn("complete", F.transform("calendar", is_complete))
+        .select("watchlist_id", every_shard().alias("block"), "calendar", "complete")
     )
 
 
-def on_shared_calendar(member_histories: DataFrame) -> DataFrame:
-    """The members' histories stretched to their watchlist's ``calendar``, with NULL closes."""
-    days = F.col("calendar.date")
-    own_then_missing = F.concat("dates", F.array_except(days, "dates"))
-    padded = F.sort_array(F.arrays_zip(own_then_missing, "closes"))["closes"]
-    dated = fan_out_join(
-        member_histories, calendars(member_histories), ["watchlist_id"], spread_by="ticker"
+def on_shared_calendar(blocks: DataFrame) -> DataFrame:
+    """Blocks of closes stretched to their watchlist's dates, with NULL for a missing bar."""
+    own_then_missing = F.concat("dates", F.array_except("calendar", "dates"))
+    padded = F.when(F.size("dates") == F.size("calendar"), F.col("values")).otherwise(
+        F.sort_array(F.arrays_zip(own_then_missing, "values"))["values"]
+    )
+    return blocks.join(calendars(blocks).hint("merge"), BLOCK_KEY).select(
+        *BLOCK_KEY, "ticker", "complete", F.col("calendar").alias("dates"), padded.alias("values")
     )
-    return dated.select(*MEMBER_KEY, "calendar", days.alias("dates"), padded.alias("closes"))
 
 
-def aligned_returns(member_histories: DataFrame) -> DataFrame:
+def aligned_returns(blocks: DataFrame) -> DataFrame:
     """Each member on every date of its watchlist, with closes carried over its missing bars."""
-    # Shuffling whole histories here spares the window a shuffle of their single bars.
-    stretched = on_shared_calendar(member_histories).repartition(*MEMBER_KEY)
-    grid = to_bars(stretched, ["watchlist_id"], is_complete=F.col("calendar.is_complete"))
-    before = Window.partitionBy(*MEMBER_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = F.inline(F.arrays_zip("dates", "values", "complete"))
+    grid = on_shared_calendar(blocks).select(
+        *BLOCK_KEY, "ticker", days.alias("date", "close", "is_complete")
+    )
+    # The rows are already partitioned by block, so this window needs no shuffle of single bars.
+    in_order = Window.partitionBy(*BLOCK_KEY, "ticker").orderBy("date")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.col("carried")
     close = F.coalesce("close", carried)
     return grid.withColumn("carried", F.last("close", ignorenulls=True).over(before)).select(
@@ -78,16 +109,25 @@ def aligned_returns(member_histories: DataFrame) -> DataFrame:
     )
 
 
-def close_matrix(member_histories: DataFrame) -> DataFrame:
-    """One row per watchlist and date, with the members' ``closes`` in ticker order."""
-    grid = to_bars(on_shared_calendar(member_histories), ["watchlist_id"])
-    return grid.groupBy("watchlist_id", "date").agg(
-        F.sort_array(F.collect_list(F.struct("ticker", "close")))["close"].alias("closes"),
-        F.count("close").alias("n_present"),
-        (F.count("close") == F.count("*")).alias("is_complete"),
+def close_matrix(blocks: DataFrame) -> DataFrame:
+    """One row per watchlist and date, with the members' ``closes`` in ticker order.
+
+    The series are shuffled and transposed in strips of dates, not bar by bar.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.size("dates"), F.lit(_STRIP)))
+    cut = {name: F.slice(name, "start", _STRIP) for name in ("dates", "values")}
+    pieces = on_shared_calendar(blocks).withColumn("start", starts).withColumns(cut)
+    strips = pieces.groupBy("watchlist_id", "start").agg(
+        F.first("dates").alias("dates"),
+        F.sort_array(F.collect_list(F.struct("ticker", "values"))).alias("members"),
     )
 
+    def row(day: Column, index: Column) -> Column:
+        closes = F.transform("members", lambda member: member["values"][index])
+        return named_struct(date=day, closes=closes)
 
-def pivot_closes(prices: DataFrame, tickers: list[str]) -> DataFrame:
-    """The closes of a few named tickers as one column each, for display."""
-    return of_tickers(prices, *tickers).groupBy("date").pivot("ticker", tickers).max("close")
+    return (
+        strips.select("watchlist_id", F.inline(F.transform("dates", row)))
+        .withColumn("n_present", F.size(F.array_compact("closes")).cast("bigint"))
+        .withColumn("is_complete", F.col("n_present") == F.size("closes"))
+    )

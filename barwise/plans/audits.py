@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import caches, feed, frames, quality, sketches
-from barwise.plans.loading import load_histories
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
 
@@ -17,14 +16,16 @@ __all__ = [
     "approx_feed_coverage",
     "calendar_gaps",
     "stale_price_runs",
+    "suspect_closes",
 ]
 
 
-def source_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Show which watchlists have no cached prices, or only some that are over 20 hours old."""
-    return caches.freshness(
-        read_input(spark, data_dir, "watchlists"), read_input(spark, data_dir, "csv_files"), as_of
-    )
+    watchlists, files = (read_input(spark, data_dir, name) for name in ("watchlists", "csv_files"))
+    return caches.freshness(watchlists, files, as_of).drop("stored_at")
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,14 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
     """List where a stock lacks trading days, so that one "daily" return covers several."""
-    return quality.calendar_gaps(load_histories(spark, data_dir), benchmark)
+    return quality.calendar_gaps(read_input(spark, data_dir, "price_bars"), benchmark)
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of frozen closes, which flatter volatility and distort indicators."""
-    return quality.stale_runs(load_histories(spark, data_dir, "volume"))
+    return quality.stale_runs(read_input(spark, data_dir, "price_bars"))
+
+
+def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored closes that look like mistakes, one of which can ruin a stock's figures."""
+    return quality.suspect_closes(read_input(spark, data_dir, "price_bars"))

@@ -6,6 +6,7 @@ it, a job first publishes a report of its own with just the tables that it reads
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from barwise.models.commentary import ChatService, RuleBasedWriter, write_commentaries
 from barwise.operators import briefings, correlation, dashboard, panel, returns
 from barwise.plans.loading import load_histories, load_members
-from barwise.plans.report import publish_report, report_in
+from barwise.plans.report import TABLES, publish_report, report_in
 from barwise.session import run_together
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
-from barwise.sources.report import Report
-from barwise.sources.tables import JsonTable, publish
+from barwise.sources.report import Report, row_counts
+from barwise.sources.tables import CsvTable, JsonTable, publish
 from barwise.sources.workspace import output_folder
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "dashboard_technical_charts",
     "correlation_heatmap",
     "date_slice_returns",
+    "export_report",
     "commentary_requests",
     "market_commentary",
 ]
@@ -39,7 +41,9 @@ _CHARTS = """request_id BIGINT, ticker STRING, date DATE, bb_upper DOUBLE, bb_lo
     ma_50 DOUBLE, ma_200 DOUBLE"""
 
 
-def _open_report(spark: SparkSession, data_dir: str, report_dir: str | None, *tables: str) -> Report:
+def _open_report(
+    spark: SparkSession, data_dir: str, report_dir: str | None, *tables: str
+) -> Report:
     report = report_in(spark, output_folder(spark, report_dir))
     if report_dir is None:
         prices = read_input(spark, data_dir, "price_bars")
@@ -48,7 +52,11 @@ def _open_report(spark: SparkSession, data_dir: str, report_dir: str | None, *ta
 
 
 def dashboard_overview(
-    spark: SparkSession, data_dir: str, *, report_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Prepare the overview page: each watchlist's cards, and all prices rebased to 100.
 
@@ -59,18 +67,23 @@ def dashboard_overview(
     if tables is None:
         log.warning(_NO_REPORT, report.path)
         return spark.createDataFrame([], _CARDS)
-    output_dir, histories = output_folder(spark, output_dir), panel.to_histories(tables["prices"])
-    cards = dashboard.kpi_cards(tables["summary"], histories, load_members(spark, data_dir))
+    output_dir = output_folder(spark, output_dir)
+    cards = dashboard.kpi_cards(tables["summary"], tables["prices"], load_members(spark, data_dir))
+    chart = returns.rebased_prices(panel.to_histories(tables["prices"]))
     cards, _ = run_together(
         spark,
         lambda: publish(cards, f"{output_dir}/cards"),
-        lambda: publish(returns.rebased_prices(histories), f"{output_dir}/rebased_prices"),
+        lambda: publish(chart, f"{output_dir}/rebased_prices"),
     )
     return cards
 
 
 def dashboard_technical_charts(
-    spark: SparkSession, data_dir: str, *, report_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Answer each chart request with its stock's bands and averages over the dates picked.
 
@@ -81,22 +94,49 @@ def dashboard_technical_charts(
         log.warning(_NO_REPORT, report.path)
         return spark.createDataFrame([], _CHARTS)
     technicals = report.read("technicals")
-    publish(technicals.select("ticker").distinct(), f"{output_folder(spark, output_dir)}/ticker_picker")
+    tickers = technicals.select("ticker").distinct()
+    publish(tickers, f"{output_folder(spark, output_dir)}/ticker_picker")
     return dashboard.technical_charts(read_input(spark, data_dir, "chart_requests"), technicals)
 
 
-def correlation_heatmap(spark: SparkSession, data_dir: str, *, report_dir: str | None = None) -> DataFrame:
+def correlation_heatmap(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None
+) -> DataFrame:
     """Turn each watchlist's published correlation matrix into labelled cells."""
     report = _open_report(spark, data_dir, report_dir, "correlation")
     return correlation.heatmap_cells(report.read("correlation"))
 
 
-def date_slice_returns(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+def date_slice_returns(
+    spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Sum up each requested stock's return and alpha over the dates picked in the slicer."""
     stock_returns = returns.stock_returns(load_histories(spark, data_dir), benchmark)
     return dashboard.slice_summaries(read_input(spark, data_dir, "chart_requests"), stock_returns)
 
 
+def export_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Copy the report to CSV for spreadsheets and BI tools, and list the rows of each table.
+
+    The tables go below ``csv_report``. CSV has no arrays, so correlations are one row per cell.
+    """
+    report = _open_report(spark, data_dir, report_dir, *TABLES)
+    edition, output_dir = report.current(), output_folder(spark, output_dir)
+
+    def export(name: str) -> tuple[str, DataFrame]:
+        rows, copy = report.read(name, edition), CsvTable(spark, f"{output_dir}/csv_report/{name}")
+        flat = correlation.heatmap_cells(rows) if name == "correlation" else rows
+        return name, copy.read(copy.replace(flat))
+
+    return row_counts(dict(run_together(spark, *(partial(export, name) for name in TABLES))))
+
+
 def commentary_requests(
     spark: SparkSession,
     data_dir: str,

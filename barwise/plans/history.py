@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import day_of
-from barwise.operators import continuation, feed, panel, summary
-from barwise.plans.ingest import starting_store
+from barwise.operators import continuation, feed, indicators, panel, summary
 from barwise.plans.loading import load_histories
 from barwise.session import cached
 from barwise.settings import DEFAULT_AS_OF
@@ -20,7 +19,11 @@ __all__ = ["summary_backfill", "summary_changes", "incremental_technicals"]
 
 
 def summary_backfill(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, months: Sequence[date] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    months: Sequence[date] = (),
 ) -> DataFrame:
     """Rebuild the summary as it stood on the first of each month, seeing no later bar.
 
@@ -32,13 +35,16 @@ def summary_backfill(
     return table.read(table.replace_partitions(summaries.hint("rebalance", "as_of")))
 
 
-def summary_changes(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def summary_changes(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """List the stocks whose trend or scorecard the feed changes, and those it adds or retires."""
-    changes = feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of)
-    merged = feed.merge_bars(panel.stocks(starting_store(spark, data_dir)), panel.stocks(changes))
+    stored = panel.stocks(read_input(spark, data_dir, "price_bars"))
+    changes = panel.stocks(feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of))
+    merged = panel.within_lookback(feed.merge_bars(feed.starting_store(stored), changes), as_of)
     return summary.summary_changes(
-        old=summary.summary_table(load_histories(spark, data_dir)),
-        new=summary.summary_table(panel.to_histories(panel.within_lookback(merged, as_of))),
+        old=summary.summary_table(panel.to_histories(stored)),
+        new=summary.summary_table(panel.to_histories(merged)),
     )
 
 
@@ -54,16 +60,25 @@ def extend_technicals(prices: DataFrame, batch_no: int, output_dir: str) -> Data
     before = table.current()
     if before and before.facts["batch_no"] >= batch_no:
         return table.read(before)
-    carry = carries.read(carries.version(before.facts["carry"])) if before else None
-    with cached(continuation.resume(panel.to_histories(prices), carry)) as resumed:
+    histories = panel.to_histories(panel.stocks(prices))
+    technicals, next_carry = indicators.technicals_table, continuation.first_carry
+    if before:
+        last_carry = carries.read(carries.version(before.facts["carry"]))
+        histories = continuation.resume(histories, last_carry)
+        technicals, next_carry = continuation.new_technicals, continuation.next_carry
+    with cached(histories):
         # The rows name the carry that goes with them, so a stop between the two writes is harmless.
-        saved = carries.replace(continuation.next_carry(resumed))
-        rows = continuation.new_technicals(resumed).withColumn("batch_no", F.lit(batch_no))
-        return table.read(table.append(rows, batch_no=batch_no, carry=saved.number))
+        carry = carries.replace(next_carry(histories))
+        rows = technicals(histories).withColumn("batch_no", F.lit(batch_no))
+        return table.read(table.append(rows, batch_no=batch_no, carry=carry.number))
 
 
 def incremental_technicals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, new_from: date = date(2025, 6, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    new_from: date = date(2025, 6, 1),
 ) -> DataFrame:
     """Publish the technicals of the bars before a day, then extend them with the later bars."""
     output_dir, prices = output_folder(spark, output_dir), read_input(spark, data_dir, "price_bars")

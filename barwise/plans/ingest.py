@@ -6,23 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.dates import day_of, in_lookback, moment
+from barwise.functions.dates import day_of, in_lookback
 from barwise.operators import caches, csv_lines, feed, frames, panel, quality
 from barwise.session import cached, run_together
 from barwise.settings import DEFAULT_AS_OF
 from barwise.sources.csv_store import CsvStore
 from barwise.sources.inputs import read_input
 from barwise.sources.tables import Table, publish
-from barwise.sources.workspace import output_folder
+from barwise.sources.workspace import materialise, output_folder
 
 __all__ = [
     "fetch_prices",
     "load_raw_csv",
     "load_or_refresh",
+    "watchlist_prices",
     "ingest_unadjusted_bars",
     "validate_vendor_bars",
     "upsert_price_store",
     "bar_version_history",
+    "corporate_actions",
 ]
 
 log = logging.getLogger(__name__)
@@ -33,8 +35,17 @@ def raw_store(spark: SparkSession, output_dir: str) -> CsvStore:
     return CsvStore(spark, f"{output_dir}/raw_store")
 
 
+def rebuilt_stores(spark: SparkSession, output_dir: str) -> Table:
+    """The watchlist stores that ``load_or_refresh`` has rebuilt in ``output_dir``."""
+    return Table(spark, f"{output_dir}/watchlist_stores")
+
+
 def fetch_prices(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Replace the raw CSV store with the two years of bars in the vendor's frames.
 
@@ -56,7 +67,7 @@ def fetch_prices(
         F.count_if(F.col("status") == "skipped").alias("skipped"),
     )
     publish(report, f"{output_dir}/fetch_report")
-    log.info("Stored %(rows)s bars from %(first)s to %(last)s; skipped %(skipped)s tickers", totals.get)
+    log.info("Stored %(rows)s bars, %(first)s to %(last)s; skipped %(skipped)s tickers", totals.get)
     return bars
 
 
@@ -76,36 +87,67 @@ def load_raw_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def load_or_refresh(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Serve each watchlist from its cache while that is fresh, or else from its latest download.
 
-    Downloaded bars replace that watchlist's rows in ``watchlist_stores``. No other store changes,
-    so a watchlist whose download failed keeps what it had. Returns the table ``serving_report``,
-    which says for each watchlist whether it was served from ``cache`` or ``vendor``, or ``failed``.
+    Downloaded bars replace that watchlist's store. No other store changes, so a watchlist whose
+    download failed keeps what it had. Returns the table ``serving_report``, which says for each
+    watchlist whether it was served from ``cache`` or ``vendor``, or ``failed``.
     """
     output_dir = output_folder(spark, output_dir)
-    watchlists, files, lines, downloads, vendor_frames = (
+    state, rebuilt = _rebuild_stale_stores(spark, data_dir, output_dir, as_of)
+    lines = read_input(spark, data_dir, "csv_lines")
+    served = panel.union_all([caches.cached_bars(state.where(~F.col("is_stale")), lines), rebuilt])
+    return publish(caches.serving_report(state, served), f"{output_dir}/serving_report")
+
+
+def watchlist_prices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Refresh the stale watchlist stores, then list the bars that every store holds.
+
+    ``stored_at`` is the age of a store: it is still old where the download failed.
+    """
+    output_dir = output_folder(spark, output_dir)
+    state, _ = _rebuild_stale_stores(spark, data_dir, output_dir, as_of)
+    from_files = caches.cached_bars(state, read_input(spark, data_dir, "csv_lines"))
+    return caches.newest_stores(state, from_files, rebuilt_stores(spark, output_dir).read())
+
+
+def _rebuild_stale_stores(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Return each watchlist's cache state, and the bars that replaced stale stores just now."""
+    watchlists, files, downloads, vendor_frames = (
         read_input(spark, data_dir, name)
-        for name in ("watchlists", "csv_files", "csv_lines", "downloads", "vendor_frames")
+        for name in ("watchlists", "csv_files", "downloads", "vendor_frames")
     )
     state = caches.freshness(watchlists, files, as_of)
-    rebuilt = caches.downloaded_bars(state.where("is_stale"), downloads, vendor_frames, as_of)
-    rebuilt = rebuilt.withColumns({"refreshed_at": moment(as_of), "is_new": F.lit(True)})
-
-    stores = Table(spark, f"{output_dir}/watchlist_stores")
-    if stores.current():
-        untouched = stores.read().join(rebuilt.select("watchlist_id").distinct(), "watchlist_id", "anti")
-        rebuilt = rebuilt.unionByName(untouched.withColumn("is_new", F.lit(False)))
-    from_vendor = stores.read(stores.replace(rebuilt)).where("is_new")
-
-    from_cache = caches.cached_bars(state.where(~F.col("is_stale")), lines)
-    served = from_cache.unionByName(from_vendor.select(from_cache.columns))
-    return publish(caches.serving_report(state, served), f"{output_dir}/serving_report")
+    downloaded = caches.downloaded_bars(state.where("is_stale"), downloads, vendor_frames, as_of)
+    stores = rebuilt_stores(spark, output_dir)
+    if stores.current() is None:
+        return state, stores.read(stores.replace(downloaded))
+    downloaded = materialise(downloaded)
+    replaced = downloaded.select("watchlist_id").distinct()
+    stores.replace(stores.read().join(replaced, "watchlist_id", "anti").unionByName(downloaded))
+    return state, downloaded
 
 
 def ingest_unadjusted_bars(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Adjust the feed for splits and dividends, and keep the newest version of each bar.
 
@@ -113,17 +155,19 @@ def ingest_unadjusted_bars(
     """
     output_dir = output_folder(spark, output_dir)
     records = read_input(spark, data_dir, "vendor_bars")
-    unusable = records.where(~feed.is_usable()).agg(F.count_distinct("record_id").alias("n_unusable"))
+    counts = records.where(~feed.is_usable()).agg(F.count_distinct("record_id").alias("n_unusable"))
     bars, report = run_together(
         spark,
         lambda: publish(feed.feed_to_bars(records, as_of), f"{output_dir}/adjusted_prices"),
-        lambda: publish(unusable, f"{output_dir}/feed_report").first(),
+        lambda: publish(counts, f"{output_dir}/feed_report").first(),
     )
     log.info("%s feed records were unusable", report["n_unusable"])
     return bars
 
 
-def validate_vendor_bars(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def validate_vendor_bars(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Check every feed record, and list the faulty ones with their reasons.
 
     Writes the records whole to ``clean_feed`` and ``feed_quarantine``, and the number that broke
@@ -137,42 +181,52 @@ def validate_vendor_bars(spark: SparkSession, data_dir: str, *, output_dir: str
             lambda: publish(checked.where(~passed), f"{output_dir}/feed_quarantine"),
             lambda: publish(checked.where(passed).drop("reasons"), f"{output_dir}/clean_feed"),
         )
-    counts = quarantine.agg(*(F.count_if(broken).alias(name) for name, broken in feed.rules().items()))
-    publish(counts.unpivot([], counts.columns, "rule", "n_records"), f"{output_dir}/rule_counts")
+    publish(feed.rule_counts(quarantine), f"{output_dir}/rule_counts")
     return quarantine.select("record_id", "symbol", "reasons")
 
 
-def starting_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices before any feed is merged into them."""
-    bars = panel.distinct_bars(read_input(spark, data_dir, "price_bars"))
-    return bars.withColumn("origin", F.lit("kept"))
-
-
 def upsert_price_store(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Merge new, late and restated feed bars into the price store, and expire the oldest bars.
 
     The first run starts the table ``price_store`` from the stored prices. Readers switch from the
-    old rows to the merged ones in one step. Returns the table, with each bar's ``origin``.
+    old rows to the merged ones in one step. Returns the table, with each bar's ``origin``;
+    ``merge_report`` counts the bars that this run inserted, replaced and deleted.
     """
-    store = Table(spark, f"{output_folder(spark, output_dir)}/price_store")
-    before = store.current() or store.replace(starting_store(spark, data_dir))
+    output_dir = output_folder(spark, output_dir)
+    store = Table(spark, f"{output_dir}/price_store")
+    before = store.current()
+    if before is None:
+        before = store.replace(feed.starting_store(read_input(spark, data_dir, "price_bars")))
     changes = feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of)
 
     counts, is_live = Observation(), in_lookback(F.col("date"), day_of(as_of))
     merged = feed.merge_bars(store.read(before), changes).observe(
         counts,
-        F.count_if(F.col("action") == "inserted").alias("inserted"),
-        F.count_if(F.col("action") == "replaced").alias("replaced"),
-        F.count_if(~is_live).alias("deleted"),
+        F.count_if(F.col("action") == "inserted").alias("n_inserted"),
+        F.count_if(F.col("action") == "replaced").alias("n_replaced"),
+        F.count_if(~is_live).alias("n_deleted"),
     )
     after = store.replace(merged.where(is_live).drop("action"))
+    figures = (F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items())
+    publish(spark.range(0, 1, numPartitions=1).select(*figures), f"{output_dir}/merge_report")
     log.info("Merged the feed into the price store: %s", counts.get)
     return store.read(after)
 
 
-def bar_version_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def bar_version_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Record every adjusted close that each bar has had, so that past reports can be explained."""
     history = feed.version_history(read_input(spark, data_dir, "vendor_bars"))
     return publish(history, f"{output_folder(spark, output_dir)}/bar_versions")
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the splits and dividends for which the vendor has restated a ticker's past."""
+    return feed.corporate_actions(read_input(spark, data_dir, "vendor_bars"))

@@ -20,18 +20,25 @@ __all__ = [
 ]
 
 
-def risk_profile_clusters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def risk_profile_clusters(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Sort stocks into five groups of similar return, volatility and drawdown.
 
     The table ``risk_profiles`` gets each group's centre and size.
     """
+    output_dir = output_folder(spark, output_dir)
     clustered = profiles.cluster_profiles(profiles.profile_scores(load_histories(spark, data_dir)))
-    publish(profiles.cluster_centres(clustered), f"{output_folder(spark, output_dir)}/risk_profiles")
+    publish(profiles.cluster_centres(clustered), f"{output_dir}/risk_profiles")
     return clustered
 
 
 def next_bar_direction_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Learn before a cutoff whether the next bar rises, and predict it for the bars after.
 
@@ -41,18 +48,19 @@ def next_bar_direction_model(
     output_dir = output_folder(spark, output_dir)
     examples = direction.examples(load_histories(spark, data_dir))
     training, test = split_by_time(examples, direction.FEATURES, cutoff)
-    columns = ("date", "ticker", "went_up", "probability_up")
     scored = direction.predict(training, test, f"{output_dir}/direction_models")
-    predictions = publish(
-        scored.select(*columns, "daily_return", "model_path"), f"{output_dir}/direction_predictions"
-    )
+    predictions = publish(scored, f"{output_dir}/direction_predictions")
     metrics = direction.evaluate(predictions, direction.training_share(training))
     publish(metrics, f"{output_dir}/direction_metrics")
-    return predictions.select(*columns)
+    return predictions.drop("daily_return", "model_path")
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Learn before a cutoff how volatile the next 30 bars will be, and forecast the bars after.
 
@@ -62,11 +70,10 @@ def volatility_forecast(
     output_dir = output_folder(spark, output_dir)
     examples = volatility.examples(load_histories(spark, data_dir))
     training, test = split_by_time(examples, volatility.FEATURES, cutoff)
-    columns = ("date", "ticker", "trailing_volatility", "realised_volatility", "forecast_volatility")
     scored = volatility.predict(training, test, f"{output_dir}/volatility_models")
-    forecasts = publish(scored.select(*columns, "model_path"), f"{output_dir}/volatility_forecasts")
+    forecasts = publish(scored, f"{output_dir}/volatility_forecasts")
     publish(volatility.evaluate(forecasts), f"{output_dir}/volatility_metrics")
-    return forecasts.select(*columns)
+    return forecasts.drop("model_path")
 
 
 def learned_anomaly_scores(
@@ -76,7 +83,8 @@ def learned_anomaly_scores(
 
     The fitted means and covariances go to the table ``ordinary_bars``.
     """
-    described = materialise(outliers.describe_bars(read_input(spark, data_dir, "price_bars"), benchmark))
+    prices = read_input(spark, data_dir, "price_bars")
+    described = materialise(outliers.describe_bars(prices, benchmark))
     model = outliers.fit(described)
     publish(model.as_table(spark), f"{output_folder(spark, output_dir)}/ordinary_bars")
     return outliers.score(described, model)

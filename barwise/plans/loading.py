@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators.panel import to_histories
-from barwise.operators.watchlists import for_members
 from barwise.sources.inputs import read_input
 
 
-def load_histories(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The price store as one row per ticker, with dates, closes and any further ``fields``."""
-    return to_histories(read_input(spark, data_dir, "price_bars"), *fields)
+def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price store as one row per ticker, holding its dates and closes."""
+    return to_histories(read_input(spark, data_dir, "price_bars"))
 
 
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that each watchlist lists."""
     return read_input(spark, data_dir, "watchlist_members")
-
-
-def load_member_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each watchlist's members that have bars."""
-    return for_members(load_members(spark, data_dir), load_histories(spark, data_dir))

@@ -36,18 +36,22 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.monthly_return_quantiles(load_histories(spark, data_dir))
 
 
-def rolling_benchmark_beta(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+def rolling_benchmark_beta(
+    spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Track each stock's beta and correlation to the benchmark over a moving 60 days."""
     return market.rolling_beta(load_histories(spark, data_dir), benchmark)
 
 
-def market_model_fit(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+def market_model_fit(
+    spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Split each stock's returns into what the benchmark explains and what is its own."""
     return market.market_model(load_histories(spark, data_dir), benchmark)
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the common movement that explains most of all returns, and each stock's part in it."""
+    """Find the common movement that explains most of all returns, and each stock's part in it."""
     return factor.leading_factor(load_histories(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import anomalies, panel, returns, risk, summary
+from barwise.operators import anomalies, returns, risk, summary
 from barwise.plans.loading import load_histories
 from barwise.settings import BENCHMARK
 from barwise.sources.workspace import materialise
@@ -21,7 +21,7 @@ __all__ = [
 
 def _stock_figures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some whole-period figures of each stock, stored because ranking reads them twice."""
-    figures = summary.with_performance(panel.stocks(load_histories(spark, data_dir)))
+    figures = summary.stock_figures(load_histories(spark, data_dir))
     return materialise(figures.select("ticker", *columns))
 
 

@@ -1,8 +1,10 @@
 """The seven report tables, and the daily run that publishes them."""
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from barwise.plans.ingest import fetch_prices, raw_store
 from barwise.plans.loading import load_histories, load_members
 from barwise.session import cached
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
+from barwise.sources.csv_store import read_price_csv
 from barwise.sources.inputs import read_input
 from barwise.sources.report import Report
 from barwise.sources.tables import Version, publish
@@ -53,20 +56,21 @@ def publish_report(
     run: str | None = None,
     max_tables: int | None = None,
 ) -> Version:
-    """Compute ``tables`` from one shared set of histories and publish them as a new edition.
+    """Compute ``tables`` from one scan and shuffle of the prices, and publish a new edition.
 
     Naming the ``run`` makes it resumable: tables that it has already written are not redone.
     """
-    with cached(panel.to_histories(prices)) as histories:
-        builders = {
-            "prices": lambda: panel.sorted_for_files(panel.distinct_bars(prices)),
-            "returns": lambda: returns.returns_table(histories, benchmark),
-            "technicals": lambda: indicators.technicals_table(histories),
-            "risk": lambda: risk.risk_table(histories),
-            "summary": lambda: summary.summary_table(histories),
-            "correlation": lambda: correlation.correlation_table(histories, members),
-            "anomalies": lambda: anomalies.anomalies_table(histories),
-        }
+    histories = panel.to_histories(prices, *(panel.DETAIL_FIELDS if "prices" in tables else ()))
+    builders = {
+        "prices": lambda: panel.prices_table(histories),
+        "returns": lambda: returns.returns_table(histories, benchmark),
+        "technicals": lambda: indicators.technicals_table(histories),
+        "risk": lambda: risk.risk_table(histories),
+        "summary": lambda: summary.summary_table(histories),
+        "correlation": lambda: correlation.correlation_table(histories, members),
+        "anomalies": lambda: anomalies.anomalies_table(histories),
+    }
+    with cached(histories) if len(tables) > 1 else nullcontext():
         wanted = {name: builders[name] for name in tables}
         return report.publish(wanted, run or uuid.uuid4().hex, max_tables)
 
@@ -86,7 +90,7 @@ def daily_refresh(
     stopped and leaves a finished one alone. ``max_tables`` stops it after that many tables.
     """
     log.info("Daily refresh as of %s started", as_of)
-    output_dir = output_folder(spark, output_dir)
+    started, output_dir = time.monotonic(), output_folder(spark, output_dir)
     store, report = raw_store(spark, output_dir), report_in(spark, output_dir)
     run = as_of.isoformat()
     edition = report.edition_of(run)
@@ -97,12 +101,16 @@ def daily_refresh(
         edition = publish_report(
             report, store.read(), members, benchmark=benchmark, run=run, max_tables=max_tables
         )
-    log.info("Daily refresh as of %s ended with edition %s", as_of, edition.number)
+    log.info("Daily refresh as of %s ended after %.0f s", as_of, time.monotonic() - started)
     return report.read("summary", edition)
 
 
 def daily_refresh_restart(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Rehearse recovery: publish yesterday's report, stop today's run midway, and resume it.
 
@@ -113,37 +121,48 @@ def daily_refresh_restart(
     daily_refresh(spark, data_dir, output_dir=output_dir, as_of=yesterday)
     visible = report.current()
     try:
-        daily_refresh(spark, data_dir, output_dir=output_dir, as_of=as_of, max_tables=len(TABLES) // 2)
+        daily_refresh(spark, data_dir, output_dir=output_dir, as_of=as_of, max_tables=3)
     except RunStoppedError as stop:
         if report.current() != visible:
             raise BarwiseError("An unfinished run changed what readers see.") from stop
         log.info("%s Readers still get edition %s.", stop, visible.number)
     daily_refresh(spark, data_dir, output_dir=output_dir, as_of=as_of)
 
-    editions = {moment: report.edition_of(moment.isoformat()) for moment in (yesterday, as_of)}
-    return panel.union_all(
-        report.manifest(edition).select(
-            day_of(moment).alias("as_of"), "*", F.lit(edition == report.current()).alias("is_current")
-        )
-        for moment, edition in editions.items()
-    )
+    def manifest(moment: datetime) -> DataFrame:
+        edition = report.edition_of(moment.isoformat())
+        is_current = F.lit(edition == report.current()).alias("is_current")
+        return report.manifest(edition).select(day_of(moment).alias("as_of"), "*", is_current)
+
+    return manifest(yesterday).union(manifest(as_of))
 
 
 def build_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, benchmark: str = BENCHMARK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    benchmark: str = BENCHMARK,
+    prices_csv: str | None = None,
 ) -> DataFrame:
-    """Publish the seven report tables from the stored prices, and list their row counts."""
+    """Publish the seven report tables from the stored prices, and list their row counts.
+
+    ``prices_csv`` names CSV files of bars to report on instead of the price store.
+    """
     report = report_in(spark, output_folder(spark, output_dir))
-    prices, members = read_input(spark, data_dir, "price_bars"), load_members(spark, data_dir)
+    if prices_csv:
+        prices = read_price_csv(spark, prices_csv)
+    else:
+        prices = read_input(spark, data_dir, "price_bars")
     if prices.isEmpty():
         raise NoBarsError(f"The price store is empty; {report.path} was left as it was.")
-    return report.manifest(publish_report(report, prices, members, benchmark=benchmark))
+    edition = publish_report(report, prices, load_members(spark, data_dir), benchmark=benchmark)
+    return report.manifest(edition)
 
 
 def prices_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish each stored bar once, unchanged, in files ordered by ticker and date."""
-    bars = panel.distinct_bars(read_input(spark, data_dir, "price_bars"))
-    return publish(panel.sorted_for_files(bars), f"{output_folder(spark, output_dir)}/prices")
+    histories = panel.to_histories(read_input(spark, data_dir, "price_bars"), *panel.DETAIL_FIELDS)
+    return publish(panel.prices_table(histories), f"{output_folder(spark, output_dir)}/prices")
 
 
 def returns_table(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
@@ -168,10 +187,13 @@ def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of each watchlist's members, carrying closes over gaps."""
-    return correlation.correlation_table(load_histories(spark, data_dir), load_members(spark, data_dir))
+    histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
+    return correlation.correlation_table(histories, members)
 
 
-def anomalies_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def anomalies_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Publish, in date order, the moves of more than twice a stock's standard deviation."""
     moves = anomalies.anomalies_table(load_histories(spark, data_dir))
     return publish(moves, f"{output_folder(spark, output_dir)}/anomalies")

@@ -1,6 +1,7 @@
 -- uses: aligned_returns
 SELECT watchlist_id, ticker_a, ticker_b,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round_even(corr(x, y) * 1000, 0) / 1000 END
+       CASE WHEN min(x) < max(x) AND min(y) < max(y)
+           THEN round_even(corr(x, y) * 1000, 0) / 1000 END
            AS correlation
 FROM (
     SELECT watchlist_id, a.ticker AS ticker_a, b.ticker AS ticker_b,

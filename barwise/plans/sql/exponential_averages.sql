@@ -9,5 +9,6 @@ WITH RECURSIVE smoothed AS (
 )
 SELECT date, ticker,
        CASE WHEN bar_no >= 12 THEN e12 END AS ema_12, CASE WHEN bar_no >= 26 THEN e26 END AS ema_26,
-       CASE WHEN bar_no >= 50 THEN e50 END AS ema_50, CASE WHEN bar_no >= 200 THEN e200 END AS ema_200
+       CASE WHEN bar_no >= 50 THEN e50 END AS ema_50, CASE WHEN bar_no >= 200 THEN e200 END
+           AS ema_200
 FROM smoothed

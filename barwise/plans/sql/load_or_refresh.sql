@@ -1,6 +1,7 @@
 -- uses: source_freshness load_raw_csv quotes
 WITH latest AS (
-    SELECT watchlist_id, first(download_id ORDER BY fetched_at DESC, download_id DESC) AS download_id
+    SELECT watchlist_id, first(download_id ORDER BY fetched_at DESC, download_id DESC)
+        AS download_id
     FROM downloads GROUP BY watchlist_id
 ), served AS (
     SELECT watchlist_id, ticker, date

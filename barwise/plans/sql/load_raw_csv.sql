@@ -7,5 +7,6 @@ FROM (SELECT *, string_split(line_text, ',') AS f FROM csv_lines)
 WHERE len(f) = 7 AND f[2] <> '' AND f[6] <> ''
   AND regexp_full_match(f[1], '\d{4}-\d\d-\d\d') AND try_cast(f[1] AS DATE) >= '0001-01-01'
   AND list_bool_and(list_transform(f[3:7], lambda x: x = '' OR coalesce(
-      regexp_full_match(x, '-?\d+(\.\d+)?([eE][-+]?\d+)?') AND isfinite(try_cast(x AS DOUBLE)), false
+      regexp_full_match(x, '-?\d+(\.\d+)?([eE][-+]?\d+)?') AND isfinite(try_cast(x
+          AS DOUBLE)), false
   )))

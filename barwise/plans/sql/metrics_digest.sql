@@ -6,7 +6,8 @@ SELECT watchlist_id, count(*) AS n_stocks, string_agg(concat_ws(' | ',
     printf('RSI: %5.1f', coalesce(current_rsi, 'nan')),
     printf('MACD: %-8s', macd_signal),
     printf('Sharpe: %5.2f', coalesce(sharpe_ratio + 0.0, 'nan')),
-    printf('Volatility: %5.1f%%', coalesce(round_even(annualised_volatility_pct * 10, 0) / 10, 'nan')),
+    printf('Volatility: %5.1f%%',
+        coalesce(round_even(annualised_volatility_pct * 10, 0) / 10, 'nan')),
     printf('Signal: %s', signal_scorecard)
 ), chr(10) ORDER BY position) AS digest
 FROM members

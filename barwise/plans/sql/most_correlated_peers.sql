@@ -7,6 +7,7 @@ WITH pairs AS (
     GROUP BY a.ticker, b.ticker
     HAVING count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
 )
-SELECT ticker, (row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer))::INT AS place,
+SELECT ticker, (row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer))::INT
+    AS place,
        peer, correlation, n_dates
 FROM pairs QUALIFY place <= 5

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.models import allocation
-from barwise.operators import briefings, correlation, portfolios, summary, watchlists
-from barwise.plans.loading import load_histories, load_member_histories, load_members
+from barwise.operators import briefings, correlation, panel, portfolios, summary, watchlists
+from barwise.plans.loading import load_histories, load_members
 from barwise.session import run_together
 from barwise.sources.inputs import read_input
 from barwise.sources.tables import publish
@@ -24,6 +24,11 @@ __all__ = [
 ]
 
 
+def _member_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    closes = panel.to_series(load_histories(spark, data_dir))
+    return watchlists.member_blocks(load_members(spark, data_dir), closes)
+
+
 def watchlist_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the facts behind each watchlist's commentary: mood, warnings and best performer."""
     stocks = summary.summary_table(load_histories(spark, data_dir))
@@ -41,25 +46,24 @@ def close_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     Returns the table ``close_matrix``; ``close_matrix_labels`` names its entries.
     """
-    output_dir, followed = output_folder(spark, output_dir), load_member_histories(spark, data_dir)
+    output_dir, closes = output_folder(spark, output_dir), _member_closes(spark, data_dir)
     matrix, _ = run_together(
         spark,
-        lambda: publish(watchlists.close_matrix(followed), f"{output_dir}/close_matrix"),
-        lambda: publish(watchlists.member_labels(followed), f"{output_dir}/close_matrix_labels"),
+        lambda: publish(watchlists.close_matrix(closes), f"{output_dir}/close_matrix"),
+        lambda: publish(watchlists.member_labels(closes), f"{output_dir}/close_matrix_labels"),
     )
     return matrix
 
 
 def aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each watchlist's members on one calendar, so that their returns cover the same days."""
-    return watchlists.aligned_returns(load_member_histories(spark, data_dir))
+    return watchlists.aligned_returns(_member_closes(spark, data_dir))
 
 
 def correlation_without_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each pair of a watchlist's members over the days on which all really traded."""
-    cells = correlation.matrix_cells(
-        load_histories(spark, data_dir), load_members(spark, data_dir), carry=False
-    )
+    histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
+    cells = correlation.matrix_cells(histories, members, carry=False)
     return cells.where(F.col("ticker_a") < F.col("ticker_b"))
 
 
@@ -75,19 +79,18 @@ def benchmark_relative_performance(spark: SparkSession, data_dir: str) -> DataFr
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each watchlist day by day as an equally weighted portfolio, against its benchmark."""
     return portfolios.portfolio_returns(
-        portfolios.portfolio_values(load_member_histories(spark, data_dir)),
-        read_input(spark, data_dir, "watchlists"),
         load_histories(spark, data_dir),
+        read_input(spark, data_dir, "watchlists"),
+        load_members(spark, data_dir),
     )
 
 
 def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the return and risk of each watchlist held as an equally weighted portfolio."""
-    return portfolios.portfolio_risk(portfolios.portfolio_values(load_member_histories(spark, data_dir)))
+    return portfolios.portfolio_risk(load_histories(spark, data_dir), load_members(spark, data_dir))
 
 
 def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the long-only mix of each watchlist's members that would have varied least."""
-    return allocation.minimum_variance_weights(
-        load_histories(spark, data_dir), load_members(spark, data_dir)
-    )
+    histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
+    return allocation.minimum_variance_weights(histories, members)

@@ -20,7 +20,9 @@ TUNING = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Return a tuned session; ``master`` is left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName("barwise").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

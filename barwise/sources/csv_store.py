@@ -7,39 +7,23 @@ from pyspark.sql import functions as F
 
 from barwise.errors import NoBarsError
 from barwise.functions.numeric import finite, whole_number
-from barwise.operators.panel import sorted_for_files
+from barwise.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PRICE_FIELDS
 from barwise.settings import MAX_STORE_AGE
-from barwise.sources.inputs import BAR_COLUMNS, BAR_SCHEMA
-from barwise.sources.tables import Table, Version
-
-
-class CsvStore(Table):
-    """A price panel in CSV files with a header, each ordered by ticker and date."""
-
-    file_format = "csv"
-    # Tickers are exact text: padding, quotes and line breaks all survive the round trip.
-    options = {
-        "header": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "mode": "FAILFAST",
-    }
-
-    def is_stale(self, as_of: datetime, max_age: timedelta | None = MAX_STORE_AGE) -> bool:
-        """Whether the store is missing or over ``max_age`` old; ``None`` accepts any age."""
+from barwise.sources.tables import CsvTable, Version
+
+
+class CsvStore(CsvTable):
+    """A price panel that knows when it was fetched. Each file is ordered by ticker and date."""
+
+    def is_stale(self, as_of: datetime, max_age: timedelta = MAX_STORE_AGE) -> bool:
+        """Whether the store is missing or more than ``max_age`` old."""
         version = self.current()
-        if version is None:
-            return True
-        age = as_of - datetime.fromisoformat(version.facts["fetched_at"])
-        return max_age is not None and age > max_age
+        return not version or as_of - datetime.fromisoformat(version.facts["fetched_at"]) > max_age
 
     def replace_bars(self, bars: DataFrame, fetched_at: datetime) -> Version:
         """Make ``bars`` the store. Without any bar, fail and leave the old store in place."""
         before = self.current()
-        bars = sorted_for_files(bars.select(*BAR_COLUMNS))
+        bars = bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY)
         folders = [self._write(bars)]
         if self._load(folders, bars.schema).isEmpty():
             raise NoBarsError(f"The vendor gave no usable bar; {self.path} was left as it was.")
@@ -49,11 +33,15 @@ class CsvStore(Table):
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bars from price CSV files written by other tools, with the store's header.
 
-    Volumes may be written as ``1200.0``. Rows without a close are no bars, and a malformed
-    line fails the read; ``barwise.operators.csv_lines`` sets such lines aside instead.
+    Volumes may be written as ``1200.0``. Rows without a close are no bars, and a malformed line
+    fails the read. So do two different rows for one ticker and date: nothing says which is right.
     """
     schema = BAR_SCHEMA.replace("volume BIGINT", "volume DOUBLE")
     rows = spark.read.csv(path, schema, header=True, mode="FAILFAST", enforceSchema=False)
-    prices = {name: finite(F.col(name)) for name in ("open", "high", "low", "close")}
-    bars = rows.withColumns({**prices, "volume": whole_number(F.col("volume"))})
-    return bars.dropna(subset=["date", "ticker", "close"])
+    numbers = {name: finite(F.col(name)) for name in PRICE_FIELDS}
+    numbers["volume"] = whole_number(F.col("volume"))
+    bars = rows.withColumns(numbers).dropna(subset=[*BAR_KEY, "close"])
+    values = F.struct(*numbers)
+    conflict = F.raise_error(F.concat_ws(" ", F.lit("Conflicting bars for"), *BAR_KEY))
+    agreed = F.when(F.min(values) == F.max(values), F.min(values)).otherwise(conflict)
+    return bars.groupBy(*BAR_KEY).agg(agreed.alias("bar")).select("date", "ticker", "bar.*")

@@ -1,50 +1,14 @@
-"""The input tables and their declared schemas.
-
-A data folder holds each table as ``<name>.parquet``, a single file or a folder of files.
-Timestamps are zone-less and in UTC, except ``vendor_frames.bar_time``, which is exchange time.
-"""
+"""The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-BAR_SCHEMA = (
-    "date DATE, ticker STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
-)
-BAR_COLUMNS = ("date", "ticker", "open", "high", "low", "close", "volume")
-
-SCHEMAS = {
-    # The adjusted price store. Rows of one ticker and date are exact copies.
-    "price_bars": BAR_SCHEMA,
-    # One row per request to the vendor.
-    "downloads": """
-        download_id BIGINT, watchlist_id BIGINT, fetched_at TIMESTAMP_NTZ, start_date DATE,
-        end_date DATE, tickers ARRAY<STRING>, error_text STRING""",
-    # The vendor's adjusted answers: one row per download and time, holding all its tickers.
-    "vendor_frames": """
-        frame_id BIGINT, download_id BIGINT, fetched_at TIMESTAMP_NTZ, bar_time TIMESTAMP_NTZ,
-        quotes ARRAY<STRUCT<
-            symbol: STRING, open: DOUBLE, high: DOUBLE, low: DOUBLE, close: DOUBLE, volume: DOUBLE
-        >>""",
-    # The vendor's unadjusted feed. Rows of one record_id are exact copies.
-    "vendor_bars": """
-        record_id BIGINT, fetched_at TIMESTAMP_NTZ, symbol STRING, bar_time TIMESTAMP_NTZ,
-        open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, volume DOUBLE""",
-    # The watchlists' cached CSV files, and their text.
-    "csv_files": "file_id BIGINT, watchlist_id BIGINT, file_path STRING, modified_at TIMESTAMP_NTZ",
-    "csv_lines": "file_id BIGINT, line_no BIGINT, line_text STRING",
-    # The lists of tickers that users follow.
-    "watchlists": "watchlist_id BIGINT, title STRING, benchmark_ticker STRING",
-    "watchlist_members": "watchlist_id BIGINT, ticker STRING, position INT",
-    # The ticker and date range that dashboard users picked.
-    "chart_requests": """
-        request_id BIGINT, requested_at TIMESTAMP_NTZ, ticker STRING, start_date DATE,
-        end_date DATE""",
-}
+from barwise.schemas import SCHEMAS
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, as it is now."""
+    """One of the input tables as it is now, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -56,5 +20,5 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but follows a pattern to either form.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
+    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

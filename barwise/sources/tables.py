@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -83,6 +83,16 @@ class Table:
         """The full paths of a version's folders, for tools that read the files themselves."""
         return [f"{self.path}/data/{folder}" for folder in folders]
 
+    def unused_locations(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs, for a retention job to remove.
+
+        The folder of a write in progress is among them, so list them while no job is running.
+        """
+        recent = islice(self.versions(), max(keep_versions, 1))
+        needed = {folder.partition("/")[0] for version in recent for folder in version.folders}
+        present = Folder(self.spark, f"{self.path}/data").names()
+        return self.locations([folder for folder in present if folder not in needed])
+
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self.options).schema(schema)
 
@@ -92,7 +102,8 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = uuid.uuid4().hex
         (location,) = self.locations([folder])
-        rows.write.options(**self.options).save(location, self.file_format, partitionBy=partition_by)
+        writer = rows.write.format(self.file_format).options(**self.options)
+        writer.save(location, partitionBy=partition_by)
         return folder
 
     def _commit(
@@ -104,6 +115,21 @@ class Table:
         return version
 
 
+class CsvTable(Table):
+    """A table of CSV files with a header. Padding, quotes and line breaks in text all survive."""
+
+    file_format = "csv"
+    options = {
+        "header": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "escape": '"',
+        "multiLine": True,
+        "lineSep": "\n",
+        "mode": "FAILFAST",
+    }
+
+
 class JsonTable(Table):
     """A table of JSON lines, for rows that are handed to other services."""
 

@@ -10,31 +10,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.labels import scorecard
+from barwise.functions.labels import SCORECARD_INDICATORS, scorecard
 from barwise.operators import anomalies, indicators, panel, risk
 from barwise.sources.inputs import stream_input
 from barwise.sources.tables import KeyedTable
 from barwise.sources.workspace import output_folder
 from barwise.streaming.sinks import keep_current
 
-__all__ = ["stream_indicators", "stream_running_risk", "stream_anomaly_alerts", "stream_monthly_bars"]
+__all__ = [
+    "stream_indicators",
+    "stream_running_risk",
+    "stream_anomaly_alerts",
+    "stream_monthly_bars",
+]
 
 
-def _per_stock(prices: DataFrame, path: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_stock(
+    prices: DataFrame, path: str, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Keep a table with one row per stock equal to ``compute`` of the stock's history."""
     table = KeyedTable(prices.sparkSession, path, key=["ticker"])
     return keep_current(table, panel.to_histories(panel.stocks(prices)), compute)
 
 
 def stream_indicators(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each stock's latest RSI, MACD and scorecard current."""
 
     def latest(histories: DataFrame) -> DataFrame:
         return indicators.with_latest_indicators(histories).select(
-            "ticker", "date", F.size("dates").cast("bigint").alias("n_bars"),
-            "rsi_14", "macd", "macd_signal", "ma_50", scorecard().alias("signal_scorecard"),
+            "ticker",
+            "date",
+            F.size("bars").cast("bigint").alias("n_bars"),
+            *SCORECARD_INDICATORS,
+            scorecard().alias("signal_scorecard"),
         )
 
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
@@ -42,7 +56,11 @@ def stream_indicators(
 
 
 def stream_running_risk(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each stock's peak, drawdowns and rolling volatility current."""
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
@@ -50,27 +68,28 @@ def stream_running_risk(
 
 
 def stream_anomaly_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a list of the moves that were large by their stock's past alone.
 
     A stock's alerts are stored together in one row, so rewriting it also withdraws those that a
     late bar has explained away.
     """
-
-    def alerts_per_stock(histories: DataFrame) -> DataFrame:
-        alert = F.struct("date", "ticker", "daily_return", "threshold", "anomaly_type")
-        return anomalies.alerts(histories).groupBy("ticker").agg(
-            F.collect_list(F.when(F.col("anomaly_type").isNotNull(), alert)).alias("alerts")
-        )
-
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
     path = f"{output_folder(spark, output_dir)}/live_alerts"
-    return _per_stock(prices, path, alerts_per_stock).select(F.inline("alerts"))
+    return _per_stock(prices, path, anomalies.alerts_per_stock).select(F.inline("alerts"))
 
 
 def stream_monthly_bars(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every series' monthly bars current, the unfinished month included."""
     path = f"{output_folder(spark, output_dir)}/monthly_bars"

@@ -1,13 +1,18 @@
 """Live prices, quotes, excess returns and health figures from the vendor's feed and files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import hour_start
+from barwise.functions.finance import price_return
 from barwise.functions.numeric import percent, rounded
+from barwise.functions.series import nth_latest
+from barwise.functions.windows import by_date
 from barwise.operators import csv_lines, feed, panel, returns, watchlists
-from barwise.operators.panel import BAR_KEY
 from barwise.operators.ranking import latest_per_key, top_per_group
+from barwise.schemas import BAR_KEY
 from barwise.settings import BENCHMARK, MAX_BAR_DELAY
 from barwise.sources.inputs import read_input, stream_input
 from barwise.sources.tables import KeyedTable
@@ -23,10 +28,16 @@ __all__ = [
 ]
 
 _CLOSE_COLUMNS = ("date", "close", *feed.RECORD_ORDER)
+_RETURN_COLUMNS = ("date", "ticker", "daily_return")
+_HEALTH_COUNTS = ("n_records", "n_unusable", "n_old")
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Type CSV lines as they land, set malformed ones aside, and account for each file's lines.
 
@@ -36,17 +47,22 @@ def stream_csv_ingest(
     lines = stream_input(spark, data_dir, "csv_lines", files_per_batch)
     parsed = csv_lines.parse_lines(lines)
     good, quarantined, skipped = append_all(
+        spark,
         {
             f"{output_dir}/streamed_bars": csv_lines.good_bars(parsed),
             f"{output_dir}/streamed_quarantine": csv_lines.malformed_lines(parsed),
             f"{output_dir}/streamed_skips": lines.where(csv_lines.is_skipped()).drop("line_text"),
-        }
+        },
     )
     return csv_lines.lines_per_file(good=good, quarantined=quarantined, skipped=skipped)
 
 
 def stream_store_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep an adjusted price store current. The newest fetch of a bar wins, whenever it arrives."""
     path = f"{output_folder(spark, output_dir)}/live_prices"
@@ -55,12 +71,12 @@ def stream_store_upsert(
     return keep_current(store, records, feed.latest_records).drop("fetched_at")
 
 
-def _tickers_in(batch: DataFrame) -> DataFrame:
-    return feed.usable_records(batch).select("ticker").distinct()
-
-
 def stream_watchlist_quotes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each watchlist's cards showing its members' latest price and change.
 
@@ -69,28 +85,30 @@ def stream_watchlist_quotes(
     output_dir = output_folder(spark, output_dir)
     members = read_input(spark, data_dir, "watchlist_members")
     recent = KeyedTable(spark, f"{output_dir}/last_two_closes", key=["ticker"])
-
-    def changed_cards(batch: DataFrame) -> DataFrame:
-        def remembered() -> DataFrame:
-            touched = recent.read().join(_tickers_in(batch), "ticker", "semi")
-            return touched.select("ticker", F.inline("closes"))
-
-        closes = feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)
-        if recent.current():
-            closes = latest_per_key(closes.unionByName(remembered()), BAR_KEY, feed.RECORD_ORDER)
-        last_two = top_per_group(closes, ["ticker"], [F.desc("date")], 2).groupBy("ticker")
-        recent.upsert(last_two.agg(F.collect_list(F.struct(*_CLOSE_COLUMNS)).alias("closes")))
-
-        quotes = latest_per_key(returns.with_daily_return(remembered()), ["ticker"], ["date"])
-        return watchlists.for_members(members, quotes).select(
-            *watchlists.MEMBER_KEY,
-            "date",
-            rounded(F.col("close")).alias("current_price"),
-            percent(F.col("daily_return")).alias("change_pct"),
-        )
-
     cards = KeyedTable(spark, f"{output_dir}/live_cards", watchlists.MEMBER_KEY)
-    return keep_current(cards, stream_input(spark, data_dir, "vendor_bars", files_per_batch), changed_cards)
+    records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
+    return keep_current(cards, records, partial(_changed_cards, recent, members))
+
+
+def _changed_cards(recent: KeyedTable, members: DataFrame, batch: DataFrame) -> DataFrame:
+    closes = feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)
+    if recent.current():
+        touched = recent.read().join(closes.select("ticker").distinct(), "ticker", "semi")
+        versions = closes.unionByName(touched.select("ticker", F.inline("bars")))
+        closes = latest_per_key(versions, BAR_KEY, feed.RECORD_ORDER)
+    last_two = (
+        top_per_group(closes, ["ticker"], [F.desc("date")], 2)
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct(*_CLOSE_COLUMNS))).alias("bars"))
+    )
+    changed = recent.last_changes(recent.upsert(last_two))
+    latest, previous = nth_latest(F.col("bars")), nth_latest(F.col("bars"), 2)
+    return watchlists.for_members(members, changed).select(
+        *watchlists.MEMBER_KEY,
+        latest["date"].alias("date"),
+        rounded(latest["close"]).alias("current_price"),
+        percent(price_return(latest["close"], previous["close"])).alias("change_pct"),
+    )
 
 
 def stream_benchmark_alpha(
@@ -103,31 +121,43 @@ def stream_benchmark_alpha(
 ) -> DataFrame:
     """Keep each stock bar's return and its excess over the benchmark current.
 
-    A batch redoes the stocks that it touches. Other stocks' rows are rewritten only for the dates
-    on which it changed the benchmark's return.
+    A bar that arrives changes its own return and that of its ticker's next bar. Only those rows
+    are rewritten, and for the benchmark, all stocks' rows of those two dates.
     """
     output_dir = output_folder(spark, output_dir)
     closes = KeyedTable(spark, f"{output_dir}/live_closes", BAR_KEY, newest_by=feed.RECORD_ORDER)
     alphas = KeyedTable(spark, f"{output_dir}/live_alpha", BAR_KEY)
-    own_columns = ("date", "ticker", "daily_return")
+    records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
+    return keep_current(alphas, records, partial(_changed_alphas, closes, alphas, benchmark))
 
-    def changed_rows(batch: DataFrame) -> DataFrame:
-        known = closes.read(closes.upsert(feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)))
-        market = returns.benchmark_returns(panel.to_histories(known), benchmark)
-        touched = panel.stocks(known).join(_tickers_in(batch), "ticker", "semi")
-        redo = returns.with_daily_return(touched).select(*own_columns)
-        if alphas.current():
-            others = alphas.read().join(_tickers_in(batch), "ticker", "anti")
-            stored = others.select(*own_columns, F.col("benchmark_return").alias("stored"))
-            outdated = ~F.col("stored").eqNullSafe(F.col("benchmark_return"))
-            redo = redo.union(returns.with_benchmark(stored, market).where(outdated).select(*own_columns))
-        return returns.with_benchmark(redo, market)
 
-    return keep_current(alphas, stream_input(spark, data_dir, "vendor_bars", files_per_batch), changed_rows)
+def _changed_alphas(
+    closes: KeyedTable, alphas: KeyedTable, benchmark: str, batch: DataFrame
+) -> DataFrame:
+    version = closes.upsert(feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS))
+    known = closes.read(version)
+    arrived = closes.last_changes(version).select(*BAR_KEY, F.lit(True).alias("arrived"))
+    touched = known.join(arrived.select("ticker").distinct(), "ticker", "semi")
+    moved = (
+        returns.with_daily_return(touched.join(arrived, BAR_KEY, "left"))
+        .withColumn("moved", F.col("arrived") | F.lag("arrived").over(by_date()))
+        .where("moved")
+        .select(*_RETURN_COLUMNS)
+    )
+    redo = panel.stocks(moved)
+    if alphas.current():
+        same_dates = alphas.read().join(panel.of_tickers(moved, benchmark), "date", "semi")
+        redo = redo.union(same_dates.join(redo, BAR_KEY, "anti").select(*_RETURN_COLUMNS))
+    market = returns.benchmark_returns(panel.to_histories(known), benchmark)
+    return returns.with_benchmark(redo, market)
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep hourly counts of the feed's records, unusable records and old bars current.
 
@@ -135,37 +165,35 @@ def stream_feed_health(
     them as bits, 64 neighbouring ids to a row, and setting a bit twice changes nothing.
     """
     output_dir = output_folder(spark, output_dir)
-    conditions = {
-        "n_records": F.lit(True),
-        "n_unusable": ~feed.is_usable(),
-        "n_old": F.col("fetched_at") - F.col("bar_time") > F.lit(MAX_BAR_DELAY),
-    }
+    id_blocks = KeyedTable(spark, f"{output_dir}/seen_records", key=["window_start", "id_block"])
+    hourly = KeyedTable(spark, f"{output_dir}/feed_health", key=["window_start"])
+    seen = _seen_ids(stream_input(spark, data_dir, "vendor_bars", files_per_batch))
+    return keep_current(hourly, seen, partial(_changed_hours, id_blocks))
+
+
+def _seen_ids(records: DataFrame) -> DataFrame:
+    bit = F.expr("shiftleft(1L, pmod(record_id, 64))")
+    is_old = F.col("fetched_at") - F.col("bar_time") > F.lit(MAX_BAR_DELAY)
 
     def ids_where(condition: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_id", F.lit(64)))
         return F.bit_or(F.when(condition, bit).otherwise(0))
 
-    seen = (
-        stream_input(spark, data_dir, "vendor_bars", files_per_batch)
-        .groupBy(
-            hour_start(F.col("fetched_at")).alias("window_start"),
-            F.shiftright("record_id", 6).alias("id_block"),
-        )
-        .agg(
-            *(ids_where(condition).alias(name) for name, condition in conditions.items()),
-            F.max("bar_time").alias("newest_bar_time"),
-        )
+    return records.groupBy(
+        hour_start(F.col("fetched_at")).alias("window_start"),
+        F.shiftright("record_id", 6).alias("id_block"),
+    ).agg(
+        F.bit_or(bit).alias("n_records"),
+        ids_where(~feed.is_usable()).alias("n_unusable"),
+        ids_where(is_old).alias("n_old"),
+        F.max("bar_time").alias("newest_bar_time"),
     )
-    id_blocks = KeyedTable(spark, f"{output_dir}/seen_records", key=["window_start", "id_block"])
 
-    def changed_hours(changed_blocks: DataFrame) -> DataFrame:
-        version = id_blocks.upsert(changed_blocks)
-        hours = id_blocks.last_changes(version).select("window_start").distinct()
-        blocks = id_blocks.read(version).join(hours, "window_start", "semi")
-        return blocks.groupBy("window_start").agg(
-            *(F.sum(F.bit_count(name)).alias(name) for name in conditions),
-            F.max("newest_bar_time").alias("newest_bar_time"),
-        )
 
-    hourly = KeyedTable(spark, f"{output_dir}/feed_health", key=["window_start"])
-    return keep_current(hourly, seen, changed_hours)
+def _changed_hours(id_blocks: KeyedTable, changed_blocks: DataFrame) -> DataFrame:
+    version = id_blocks.upsert(changed_blocks)
+    hours = id_blocks.last_changes(version).select("window_start").distinct()
+    blocks = id_blocks.read(version).join(hours, "window_start", "semi")
+    return blocks.groupBy("window_start").agg(
+        *(F.sum(F.bit_count(name)).alias(name) for name in _HEALTH_COUNTS),
+        F.max("newest_bar_time").alias("newest_bar_time"),
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwise.session import run_together
@@ -25,22 +25,19 @@ def keep_current(
 
     After a stop, Spark offers the unfinished batch again, and repeating an upsert is harmless.
     """
-    writer = stream.writeStream.outputMode("update")
-    _catch_up(
-        writer.foreachBatch(lambda batch, _: table.upsert(changes(batch))), f"{table.path}/checkpoint"
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, _: table.upsert(changes(batch)))
+    _catch_up(writer.outputMode("update"), f"{table.path}/checkpoint")
     if table.current() is None:
         table.upsert(changes(table.spark.createDataFrame([], stream.schema)))
     return table.read()
 
 
-def append_all(streams: dict[str, DataFrame]) -> list[DataFrame]:
+def append_all(spark: SparkSession, streams: dict[str, DataFrame]) -> list[DataFrame]:
     """Append each stream to the Parquet table at its path, exactly once, and return the tables."""
 
     def append(path: str, stream: DataFrame) -> DataFrame:
         data = f"{path}/data"
         _catch_up(stream.writeStream.format("parquet").option("path", data), f"{path}/checkpoint")
-        return stream.sparkSession.read.schema(stream.schema).parquet(data)
+        return spark.read.schema(stream.schema).parquet(data)
 
-    spark = next(iter(streams.values())).sparkSession
     return run_together(spark, *(partial(append, *target) for target in streams.items()))
