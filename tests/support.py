@@ -1,12 +1,13 @@
 """Building small inputs and comparing results."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwise.operators.panel import to_histories
-from barwise.sources.inputs import BAR_SCHEMA, SCHEMAS
+from barwise.schemas import BAR_SCHEMA, SCHEMAS
+from barwise.sources.tables import Table
 
 FIRST_DAY = date(2024, 1, 1)
 
@@ -92,13 +94,16 @@ def assert_same_rows(
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(f.name, "ascending") for f in sorted(scalars, key=lambda f: pa.types.is_floating(f.type))]
+    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name], tolerance)
 
 
-def _assert_same_values(name: str, got: pa.ChunkedArray, want: pa.ChunkedArray, tolerance: float) -> None:
+def _assert_same_values(
+    name: str, got: pa.ChunkedArray, want: pa.ChunkedArray, tolerance: float
+) -> None:
     assert got.is_null().equals(want.is_null()), f"{name} is null in other rows"
     if pa.types.is_list(got.type):
         assert pc.list_value_length(got).equals(pc.list_value_length(want)), name
@@ -110,3 +115,29 @@ def _assert_same_values(name: str, got: pa.ChunkedArray, want: pa.ChunkedArray,
         np.testing.assert_allclose(got, want, rtol=1e-12, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(got, want, err_msg=name)
+
+
+def returns_by_date(data_dir: str, with_indexes: bool = False) -> pd.DataFrame:
+    """Daily returns with one column per ticker, worked out with pandas alone."""
+    bars = pd.read_parquet(f"{data_dir}/price_bars.parquet").drop_duplicates(["ticker", "date"])
+    bars = bars[with_indexes | ~bars["ticker"].str.startswith("^")].sort_values(["ticker", "date"])
+    previous = bars.groupby("ticker")["close"].shift()
+    bars["r"] = bars["close"] / previous.where(previous != 0) - 1
+    return bars.pivot(index="date", columns="ticker", values="r")
+
+
+def watchlist_tickers(data_dir: str, known: Iterable[str]) -> dict[int, list[str]]:
+    """Each watchlist's distinct tickers among the ``known`` ones, sorted."""
+    members = pd.read_parquet(f"{data_dir}/watchlist_members.parquet")
+    groups = members[members["ticker"].isin(known)].groupby("watchlist_id")["ticker"]
+    return {key: sorted(set(tickers)) for key, tickers in groups}
+
+
+def published(spark: SparkSession, output_dir: Path | str, name: str) -> DataFrame:
+    """The current version of a table that a job has written."""
+    return Table(spark, f"{output_dir}/{name}").read()
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file's modification time, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
