@@ -1,42 +1,82 @@
 """Locality-sensitive buckets for return series, from random directions.
 
-Two series that move alike point in nearly the same direction, so the random directions closest
-to one tend to be close to the other (Becker, Ducas, Gama and Laarhoven, 2016). Directions are
-drawn per half year, so a young or delisted stock meets its peers in the periods that they share.
+Two series that move alike point nearly the same way, so the random directions closest to one tend
+to be close to the other (Becker, Ducas, Gama and Laarhoven, 2016). Directions are drawn per half
+year, so that a young or delisted stock meets its peers in the periods that they share.
+
+A direction is the sum of one vector from each of a few small codebooks. That gives as many as the
+market needs, and the closest are found without ever listing them all.
 """
 
+import math
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 
 from barwise.kernels.grids import to_grid
 
 _PERIOD_DAYS = 182
-_SCORES_AT_ONCE = 4_000_000
-
-
-def nearest_directions(
-    dates: pa.Array, values: pa.Array, market: dict[int, float], n_directions: int, n_buckets: int
-) -> pa.ListArray:
-    """About ``n_buckets`` bucket numbers per series, shared among periods by its returns in each.
-
-    ``market`` is the mean of all series' ``values`` by day number. It is subtracted first, or the
-    directions that resemble the market would attract everybody.
-    """
-    days, grid = to_grid(dates, values)
-    present = ~np.isnan(grid)
-    own_moves = np.nan_to_num(grid - [market.get(day, 0.0) for day in days]).astype(np.float32)
-    buckets_per_return = n_buckets / present.sum(axis=1)
-    buckets: list[list[int]] = [[] for _ in grid]
-    for period in np.unique(days // _PERIOD_DAYS):
-        in_period = days // _PERIOD_DAYS == period
-        # Seeding by period gives every task the same directions, with nothing to broadcast.
-        random = np.random.default_rng(period % 2**32)
-        directions = random.standard_normal((_PERIOD_DAYS, n_directions), np.float32)
-        directions = directions[days[in_period] % _PERIOD_DAYS] / np.linalg.norm(directions, axis=0)
-        wanted = np.rint(buckets_per_return * present[:, in_period].sum(axis=1)).astype(int)
-        rows = np.flatnonzero(wanted)
-        for chunk in np.array_split(rows, 1 + len(rows) * n_directions // _SCORES_AT_ONCE):
-            for row, scores in zip(chunk, own_moves[chunk][:, in_period] @ directions, strict=True):
-                n = min(wanted[row], n_directions)
-                buckets[row].extend(period * n_directions + np.argpartition(scores, -n)[-n:])
-    return pa.array(buckets, pa.list_(pa.int64()))
+_MAX_CODEBOOK = 1024
+_STOCKS_PER_DIRECTION = 24
+
+
+@dataclass(frozen=True)
+class Directions:
+    """``codebook_size ** n_codebooks`` directions per period, and ``n_buckets`` per series."""
+
+    n_codebooks: int
+    codebook_size: int
+
+    @classmethod
+    def for_market(cls, n_stocks: int) -> Self:
+        """Enough directions to keep buckets small among ``n_stocks``."""
+        n_directions = max(8, n_stocks // _STOCKS_PER_DIRECTION)
+        n_codebooks = math.ceil(math.log(n_directions, _MAX_CODEBOOK))
+        return cls(n_codebooks, math.ceil(n_directions ** (1 / n_codebooks)))
+
+    @property
+    def n_buckets(self) -> int:
+        """Finer buckets need more tries. This rule was fitted to find 95% of pairs from 0.7 up."""
+        return math.ceil(3.6 * (1.25 * self.codebook_size**0.3) ** self.n_codebooks)
+
+    def buckets(self, dates: pa.Array, values: pa.Array, market: dict[int, float]) -> pa.ListArray:
+        """Each series' bucket numbers, shared among the periods by its returns in each.
+
+        ``market`` is the mean of all series' ``values`` by day number. It is subtracted first, or
+        the directions that resemble the market would attract everybody.
+        """
+        days, grid = to_grid(dates, values)
+        present = ~np.isnan(grid)
+        own_moves = np.nan_to_num(grid - [market.get(day, 0.0) for day in days]).astype(np.float32)
+        buckets_per_return = self.n_buckets / present.sum(axis=1)
+        found: list[list[int]] = [[] for _ in grid]
+        for period in np.unique(days // _PERIOD_DAYS):
+            in_period = days // _PERIOD_DAYS == period
+            scores = own_moves[:, in_period] @ self._vectors(period)[days[in_period] % _PERIOD_DAYS]
+            wanted = np.rint(buckets_per_return * present[:, in_period].sum(axis=1)).astype(int)
+            for row in np.flatnonzero(present[:, in_period].any(axis=1)):
+                found[row].extend(self._closest(period, scores[row], max(wanted[row], 1)))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    def _vectors(self, period: int) -> np.ndarray:
+        # Seeding by period gives every task the same codebooks, with nothing to broadcast.
+        shape = (_PERIOD_DAYS, self.n_codebooks * self.codebook_size)
+        vectors = np.random.default_rng(period % 2**32).standard_normal(shape, np.float32)
+        return vectors / np.linalg.norm(vectors, axis=0)
+
+    def _closest(self, period: int, scores: np.ndarray, n: int) -> list[int]:
+        """The ``n`` directions with the greatest sum of one score from each codebook."""
+        numbers, totals = np.array([period]), np.zeros(1)
+        for codebook in scores.reshape(self.n_codebooks, -1):
+            entries = _largest(codebook, n)
+            totals = np.add.outer(totals, codebook[entries]).ravel()
+            numbers = np.add.outer(numbers * self.codebook_size, entries).ravel()
+            best = _largest(totals, n)
+            numbers, totals = numbers[best], totals[best]
+        return numbers.tolist()
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    return np.argpartition(values, -n)[-n:] if n < len(values) else np.arange(len(values))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.folds import named_struct
+from barwise.functions.numeric import clipped
 from barwise.functions.windows import whole_series
 from barwise.operators.panel import to_histories
 from barwise.operators.returns import stock_returns
@@ -24,6 +25,7 @@ UNUSUAL_DISTANCE = 4.3
 
 # The least that counts as a stock's usual move, so that frozen prices keep a scale.
 _SMALLEST_MOVE = 1e-3
+_LARGEST_LOG_RATIO = 5
 _RIDGE = 1e-4
 
 
@@ -60,13 +62,17 @@ def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         # Like a logarithm in the tails, so that one bad price does not dwarf everything else.
         return F.asinh(x / F.greatest(usual(F.abs(x)), F.lit(_SMALLEST_MOVE)) / 3)
 
+    def off_usual(logarithm: Column) -> Column:
+        # A halt, with no volume at all, is unusual, but not more so than a wild price.
+        return F.asinh(clipped(logarithm - usual(logarithm), _LARGEST_LOG_RATIO))
+
     bars = stock_returns(to_histories(prices, "high", "low", "volume"), benchmark)
     width = F.log(F.abs(F.try_divide(F.col("high") - F.col("low"), "close")) + _SMALLEST_MOVE)
     activity = F.log1p(F.when(F.col("volume") >= 0, F.col("volume")))
     features = (
         in_usual_moves(F.col("daily_return")),
-        width - usual(width),
-        activity - usual(activity),
+        off_usual(width),
+        off_usual(activity),
         in_usual_moves(F.col("benchmark_return")),
     )
     named = (feature.alias(name) for name, feature in zip(FEATURES, features, strict=True))

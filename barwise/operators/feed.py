@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barwise.functions.dates import hour_start, trading_date
 from barwise.functions.numeric import finite, is_finite, rounded, whole_number
-from barwise.functions.windows import by_date
 from barwise.operators.panel import distinct_bars, within_lookback
 from barwise.operators.ranking import latest_per_key
 from barwise.schemas import BAR_COLUMNS, BAR_KEY
@@ -17,8 +16,9 @@ from barwise.schemas import BAR_COLUMNS, BAR_KEY
 # Of two records of one bar, the greater in these columns is the newer.
 RECORD_ORDER = ["fetched_at", "record_id"]
 
-# Adjustment factors that differ by less than this are the same, but for the vendor's rounding.
-_FACTOR_NOISE = 5e-4
+# The vendor's rounding can move an adjustment factor by a small share, plus two cents of price.
+_FACTOR_NOISE = 1e-4
+_PRICE_NOISE = 0.02
 # No dividend takes a fifth off a price, so a larger step in the factor is a split.
 _SMALLEST_SPLIT = 1.2
 
@@ -159,17 +159,21 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
     """The dates from which a ticker's adjustment factor settles on a new level.
 
     ``ratio`` is what earlier prices were divided by: 2 for a two-for-one split, and a little over
-    1 for a dividend. The factor must be steady on both sides, which rules out single bad records.
+    1 for a dividend. Only bars of one fetch are compared, because only they were adjusted at the
+    same moment. Two steps in a row are a bad record and not an action.
     """
-    winners = latest_per_key(usable_records(feed), BAR_KEY, RECORD_ORDER)
-    factors = winners.withColumn("factor", _adjustment_factor()).where(F.col("factor") > 0)
-    ratio = F.col("ratio")
-    steps = factors.withColumn("ratio", F.col("factor") / F.lag("factor").over(by_date()))
-    is_step = F.abs(ratio - 1) > _FACTOR_NOISE
-    steps_nearby = F.count_if(is_step).over(by_date().rowsBetween(-1, 1))
-    kind = F.when(ratio.between(1, _SMALLEST_SPLIT), "dividend").otherwise("split")
-    return (
-        steps.withColumn("is_action", is_step & (steps_nearby == 1))
-        .where("is_action")
-        .select(*BAR_KEY, kind.alias("action_type"), rounded(ratio, 4).alias("ratio"))
+    priced = usable_records(feed).where((finite(F.col("close")) > 0) & (F.col("adj_close") > 0))
+    fetched = latest_per_key(priced, [*BAR_KEY, "fetched_at"], ["record_id"])
+    in_fetch = Window.partitionBy("ticker", "fetched_at").orderBy("date")
+    factor, ratio = _adjustment_factor(), F.col("ratio")
+    price = F.least("adj_close", F.lag("adj_close").over(in_fetch))
+    is_step = F.abs(ratio - 1) > _FACTOR_NOISE + _PRICE_NOISE / F.col("price")
+    steps = (
+        fetched.withColumns({"ratio": factor / F.lag(factor).over(in_fetch), "price": price})
+        .withColumn("steps_nearby", F.count_if(is_step).over(in_fetch.rowsBetween(-1, 1)))
+        .where(is_step & (F.col("steps_nearby") == 1))
     )
+    is_split = F.greatest(ratio, 1 / ratio) > _SMALLEST_SPLIT
+    kind = F.when(is_split, "split").when(ratio > 1, "dividend").otherwise("other")
+    actions = latest_per_key(steps, BAR_KEY, ["fetched_at"])
+    return actions.select(*BAR_KEY, kind.alias("action_type"), rounded(ratio, 4).alias("ratio"))

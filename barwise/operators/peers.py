@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.kernels import pearson
-from barwise.kernels.directions import nearest_directions
+from barwise.kernels.directions import Directions
 from barwise.operators.correlation import PAIR_SCHEMA
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import standardised, varying_stock_returns
@@ -20,7 +20,6 @@ from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.workspace import materialise
 
 MAX_BLOCK_SIZE = 1024
-_STOCKS_PER_DIRECTION = 24
 
 
 def exact_peers(
@@ -38,21 +37,24 @@ def exact_peers(
     return _best(candidates, n_peers).select("ticker", "place", "peer", "correlation", "n_dates")
 
 
-def approximate_peers(histories: DataFrame, n_peers: int = 5, at_least: float = 0.7) -> DataFrame:
+def approximate_peers(
+    histories: DataFrame,
+    n_peers: int = 5,
+    at_least: float = 0.7,
+    directions: Directions | None = None,
+) -> DataFrame:
     """Up to ``n_peers`` peers per stock that correlate by ``at_least``, with the true figure.
 
-    Only stocks that share a locality-sensitive bucket are compared, so a few pairs are missed,
-    and the comparisons grow with about the 1.6th power of the market instead of its square.
+    Only stocks that share a locality-sensitive bucket are compared, so a few pairs are missed.
+    By default the ``directions`` grow with the market, and the share of pairs compared shrinks.
     """
     returns = varying_stock_returns(histories)
-    n_directions = max(8, returns.count() // _STOCKS_PER_DIRECTION)
-    # Finer buckets need more tries. This many find over 95% of the pairs from 0.7 upwards.
-    n_buckets = math.ceil(4.5 * n_directions**0.3)
+    directions = directions or Directions.for_market(returns.count())
     market = _daily_means(returns)
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def buckets(dates: pa.Array, values: pa.Array) -> pa.Array:
-        return nearest_directions(dates, values, market, n_directions, n_buckets)
+        return directions.buckets(dates, values, market)
 
     hashed = materialise(returns.withColumn("buckets", buckets("dates", standardised())))
     filed = hashed.withColumn("bucket", F.explode("buckets"))

@@ -1,6 +1,7 @@
 """Return and risk of single stocks, and how they compare."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import anomalies, returns, risk, summary
 from barwise.plans.loading import load_histories
@@ -40,9 +41,12 @@ def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.trailing_returns(load_histories(spark, data_dir))
 
 
-def sharpe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all stocks by their Sharpe ratio."""
-    return summary.with_sharpe_rank(_stock_figures(spark, data_dir, "sharpe_ratio"))
+def sharpe_ranking(spark: SparkSession, data_dir: str, *, top: int | None = None) -> DataFrame:
+    """Rank all stocks by their Sharpe ratio, or list only the ``top`` ranks."""
+    ranked = summary.with_sharpe_rank(_stock_figures(spark, data_dir, "sharpe_ratio"))
+    if top is None:
+        return ranked
+    return ranked.where(F.col("sharpe_rank") <= top).orderBy("sharpe_rank", "ticker")
 
 
 def risk_return_scatter(spark: SparkSession, data_dir: str) -> DataFrame:

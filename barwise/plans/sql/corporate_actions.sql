@@ -1,12 +1,19 @@
--- uses: usable_records stream_store_upsert
-WITH steps AS (
-    SELECT ticker, date, factor / lag(factor) OVER (PARTITION BY ticker ORDER BY date) AS step,
-           coalesce(abs(step - 1) > 5e-4, false) AS is_step
-    FROM (SELECT *, adj_close / nullif(close, 0) AS factor FROM usable_records)
-    SEMI JOIN stream_store_upsert USING (record_id)
-    WHERE isfinite(close) AND factor > 0
+-- uses: usable_records
+WITH fetched AS (
+    SELECT *, adj_close / close AS factor
+    FROM usable_records WHERE isfinite(close) AND close > 0 AND adj_close > 0
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY ticker, fetched_at, date)
+), steps AS (
+    SELECT *, factor / lag(factor) OVER w AS step,
+           coalesce(abs(step - 1) > 1e-4 + 0.02 / least(adj_close, lag(adj_close) OVER w), false)
+               AS is_step
+    FROM fetched WINDOW w AS (PARTITION BY ticker, fetched_at ORDER BY date)
+), actions AS (
+    SELECT * FROM steps WINDOW w AS (PARTITION BY ticker, fetched_at ORDER BY date)
+    QUALIFY is_step AND NOT lag(is_step, 1, false) OVER w AND NOT lead(is_step, 1, false) OVER w
 )
-SELECT ticker, date, if(step BETWEEN 1 AND 1.2, 'dividend', 'split') AS action_type,
+SELECT ticker, date,
+       CASE WHEN step > 1.2 OR step < 1 / 1.2 THEN 'split' WHEN step > 1 THEN 'dividend'
+            ELSE 'other' END AS action_type,
        round_even(step * 10000, 0) / 10000 AS ratio
-FROM steps WINDOW w AS (PARTITION BY ticker ORDER BY date)
-QUALIFY is_step AND NOT lag(is_step, 1, false) OVER w AND NOT lead(is_step, 1, false) OVER w
+FROM actions QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY ticker, date)

@@ -15,6 +15,12 @@ TUNING = {
     # Histories are packed with one aggregation buffer per ticker. The default of 128 buffers
     # makes nearly every task sort its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A packed history is small for the work it holds, so small partitions still deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One report needs more generated classes than the default cache holds, and isolated sessions
+    # (one per cached plan and per stream) would each compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from barwise.jobs import JOBS, sql_statements
-from barwise.plans import history, report
+from barwise.plans import history, performance, report
 from tests.support import assert_same_rows, run_sql
 
 SQL = sql_statements()
@@ -53,3 +53,9 @@ def test_summary_changes_compares_the_store_before_and_after_the_merge(spark, da
     after = summary_of(run_sql(SQL["upsert_price_store"], data_dir), data_dir)
     expected = run_sql(differences, data_dir, a=before, b=after)
     assert_same_rows(history.summary_changes(spark, data_dir), expected)
+
+
+def test_sharpe_ranking_can_stop_at_the_top(spark, awkward_dir):
+    best = f"SELECT * FROM ({SQL['sharpe_ranking']}) WHERE sharpe_rank <= 3"
+    top = performance.sharpe_ranking(spark, awkward_dir, top=3)
+    assert_same_rows(top, run_sql(best, awkward_dir))

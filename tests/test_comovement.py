@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from barwise.kernels.directions import Directions
 from barwise.models import factor
-from barwise.operators import graph
+from barwise.operators import graph, peers
 from barwise.plans import market
 from barwise.plans.loading import load_histories
 from tests.support import frame, returns_by_date, sample_dir, watchlist_tickers
@@ -65,9 +66,8 @@ def test_a_graph_too_large_for_one_task_is_contracted_in_passes(spark):
     assert sorted(graph.connected_groups(tickers, rows, max_edges_per_task=20).collect()) == groups
 
 
-def check_approximate_peers(spark, data_dir):
-    matrix = all_correlations(data_dir)
-    found = market.approx_correlated_peers(spark, data_dir).collect()
+def check_approximate_peers(result, data_dir):
+    matrix, found = all_correlations(data_dir), result.collect()
     assert len({(ticker, peer) for ticker, peer, _ in found}) == len(found)
     for ticker, peer, strength in found:
         assert ticker != peer and strength == matrix.at[ticker, peer] >= 0.7
@@ -77,11 +77,14 @@ def check_approximate_peers(spark, data_dir):
 
 
 def test_approximate_peers_are_true_and_nearly_complete(spark, data_dir):
-    check_approximate_peers(spark, data_dir)
+    check_approximate_peers(market.approx_correlated_peers(spark, data_dir), data_dir)
 
 
-def test_approximate_peers_in_a_larger_market(spark):
-    check_approximate_peers(spark, sample_dir("sf0.1"))
+@pytest.mark.parametrize("market_size", [1_000, 100_000])
+def test_approximate_peers_with_the_buckets_of_a_larger_market(spark, market_size):
+    data_dir, directions = sample_dir("sf0.1"), Directions.for_market(market_size)
+    found = peers.approximate_peers(load_histories(spark, data_dir), directions=directions)
+    check_approximate_peers(found, data_dir)
 
 
 @pytest.mark.parametrize("max_width", [1000, 40])
