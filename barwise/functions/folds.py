@@ -33,7 +33,12 @@ class Fold:
     def at(self, counts: Column) -> Column:
         """The states after the first ``counts`` values, a short ascending array, in one pass."""
         starts = F.slice(F.array_prepend(counts, 0), 1, F.size(counts))
-        pieces = F.zip_with(starts, counts, lambda a, b: F.slice(self.values, a + 1, b - a))
+
+        def cut(values: Column) -> Column:
+            return F.zip_with(starts, counts, lambda a, b: F.slice(values, a + 1, b - a))
+
+        # As the argument of a lambda, the values are computed once and not once per piece.
+        pieces = F.transform(F.array(self.values), cut)[0]
         return _states(pieces, self.start, lambda state, run: F.aggregate(run, state, self.step))
 
 

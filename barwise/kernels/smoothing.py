@@ -17,18 +17,13 @@ _BARS_AT_ONCE = 50_000
 
 
 class Series:
-    """Whole series laid end to end, with each bar's ``close`` and its ``position`` from 0."""
+    """Whole series laid end to end, with each bar's ``close`` and its ``position`` from 1."""
 
     def __init__(self, bars: pa.Table) -> None:
         self.bars = bars
         self.close = bars["close"].to_numpy()
         self.starts = _starts(bars)
         self.lengths = np.diff(self.starts, append=len(bars))
-        self.position = np.arange(len(bars)) - self.per_bar(self.starts)
-
-    def per_bar(self, per_series: np.ndarray) -> np.ndarray:
-        """Repeat each series' value for all of its bars."""
-        return np.repeat(per_series, self.lengths)
 
     def smooth(self, inputs: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
         """From ``start``, move each series' averages by ``weights`` towards each bar's inputs."""
@@ -44,8 +39,7 @@ class Series:
 
 
 def _starts(bars: pa.Table) -> np.ndarray:
-    tickers = bars["ticker"]
-    return np.flatnonzero(np.r_[True, pc.not_equal(tickers[1:], tickers[:-1]).to_numpy()])
+    return np.flatnonzero(bars["position"].to_numpy() == 1)
 
 
 def whole_series(batches: Iterator[pa.RecordBatch], size: int = _BARS_AT_ONCE) -> Iterator[Series]:
@@ -82,7 +76,7 @@ def momentum_states(series: Series) -> list[np.ndarray]:
         given = series.bars["momentum"].take(series.starts)
         before = {name: pc.struct_field(given, name).to_numpy() for name in before}
 
-    n_bars = series.per_bar(before["n_bars"]) + series.position + 1.0
+    n_bars = np.repeat(before["n_bars"] * 1.0, series.lengths) + series.bars["position"].to_numpy()
     move = np.diff(close, prepend=0)
     move[series.starts] = first - before["close"]
     gain, loss, fast, slow = series.smooth(

@@ -1,13 +1,12 @@
-"""The vendor's unadjusted feed: checking, adjusting and versioning its records."""
+"""The vendor's unadjusted feed: checking, adjusting and merging its records."""
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.dates import hour_start, trading_date
+from barwise.functions.dates import trading_date
 from barwise.functions.numeric import finite, is_finite, rounded, whole_number
 from barwise.operators.panel import distinct_bars, within_lookback
 from barwise.operators.ranking import latest_per_key
@@ -117,44 +116,6 @@ def merge_bars(store: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def version_history(feed: DataFrame) -> DataFrame:
-    """Every value that each bar's adjusted close has had, and from when until when it held.
-
-    A busy bar is resent again and again with the same value. Such stretches are merged within
-    each hour of fetching first, so the window over a whole bar sees changes and not records.
-    """
-    records = usable_records(feed).select(*BAR_KEY, *RECORD_ORDER, "adj_close").distinct()
-    singles = records.withColumns(
-        {"hour": hour_start(F.col("fetched_at")), "n_records": F.lit(1).cast("bigint")}
-    )
-    hourly_runs = _merge_equal_neighbours(singles, [*BAR_KEY, "hour"])
-    versions = _merge_equal_neighbours(hourly_runs, BAR_KEY)
-    in_order = Window.partitionBy(*BAR_KEY).orderBy(*RECORD_ORDER)
-    return versions.select(
-        *BAR_KEY,
-        F.row_number().over(in_order).alias("version_no"),
-        "adj_close",
-        "n_records",
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
-    )
-
-
-def _merge_equal_neighbours(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Keep the first row of each run of equal closes, with the ``n_records`` of the whole run."""
-    whole = Window.partitionBy(*group)
-    in_order = whole.orderBy(*RECORD_ORDER)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    marks = {
-        "starts_run": ~F.col("adj_close").eqNullSafe(F.lag("adj_close").over(in_order)),
-        "n_earlier": F.coalesce(F.sum("n_records").over(earlier), F.lit(0)),
-        "n_total": F.sum("n_records").over(whole),
-    }
-    run_end = F.coalesce(F.lead("n_earlier").over(in_order), F.col("n_total"))
-    starts = rows.withColumns(marks).where("starts_run")
-    return starts.withColumn("n_records", run_end - F.col("n_earlier")).drop(*marks)
-
-
 def corporate_actions(feed: DataFrame) -> DataFrame:
     """The dates from which a ticker's adjustment factor settles on a new level.
 

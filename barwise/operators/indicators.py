@@ -17,7 +17,7 @@ from barwise.functions.labels import (
     sell_conditions,
 )
 from barwise.functions.numeric import snapped
-from barwise.functions.windows import last_bars
+from barwise.functions.windows import by_date, last_bars
 from barwise.kernels import smoothing
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.rolling import trailing_sum, with_trailing_sums
@@ -72,11 +72,12 @@ def _with_recurrences(
             columns = [*piece.bars.columns, *kernel(piece)]
             yield from pa.table(columns, names=[*piece.bars.column_names, *names]).to_batches()
 
-    # Spark skips the shuffle and the sort where the bars are laid out like this already. It
-    # forgets that layout after Python, so windows are best applied before this step.
-    in_order = bars.repartition("ticker").sortWithinPartitions(*BAR_KEY)
-    added = [StructField(name, DoubleType()) for name in names]
-    return in_order.mapInArrow(extend, StructType([*bars.schema, *added]))
+    # The window brings each series into one task. Spark skips the shuffle and the sort where the
+    # bars are laid out like that already, but forgets the layout after Python, so other windows
+    # are best applied before this step.
+    numbered = bars.withColumn("position", F.row_number().over(by_date()))
+    schema = StructType([*numbered.schema, *(StructField(name, DoubleType()) for name in names)])
+    return numbered.sortWithinPartitions(*BAR_KEY).mapInArrow(extend, schema).drop("position")
 
 
 def with_momentum(bars: DataFrame) -> DataFrame:
@@ -106,8 +107,7 @@ def exponential_averages(histories: DataFrame, spans: Sequence[int] = EMA_SPANS)
     kernel = partial(smoothing.exponential_averages, spans=spans)
     bars = _with_recurrences(to_bars(histories), kernel, list(named))
     shown = (
-        F.when(F.col("bar_no") >= span, F.col(name)).alias(name)
-        for name, span in named.items()
+        F.when(F.col("bar_no") >= span, F.col(name)).alias(name) for name, span in named.items()
     )
     return bars.select("date", "ticker", *shown)
 

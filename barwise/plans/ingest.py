@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import day_of, in_lookback
-from barwise.operators import caches, csv_lines, feed, frames, panel, quality
+from barwise.operators import caches, csv_lines, feed, frames, panel, quality, versions
 from barwise.session import cached, run_together
 from barwise.settings import DEFAULT_AS_OF
 from barwise.sources.csv_store import CsvStore
@@ -223,7 +223,7 @@ def bar_version_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Record every adjusted close that each bar has had, so that past reports can be explained."""
-    history = feed.version_history(read_input(spark, data_dir, "vendor_bars"))
+    history = versions.version_history(read_input(spark, data_dir, "vendor_bars"))
     return publish(history, f"{output_folder(spark, output_dir)}/bar_versions")
 
 

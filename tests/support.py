@@ -73,15 +73,14 @@ def columns_of(rows: DataFrame, *order: str) -> dict[str, list]:
     return rows.toArrow().sort_by([(name, "ascending") for name in order]).to_pydict()
 
 
-def run_sql(statement: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the tables in ``data_dir``, or over stand-ins for some of them."""
+def run_sql(statement: str, data_dir: Path | str | None = None, **given: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the ``given`` tables and the other ones in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS.keys() - replacements.keys():
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet") if data_dir else ():
+            if path.stem in SCHEMAS.keys() - given.keys():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        for name, table in replacements.items():
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        for name, table in given.items():
             connection.register(name, table)
         return pa.table(connection.sql(statement))
 

@@ -20,7 +20,7 @@ matrices = array_shapes(min_dims=2, max_dims=2, max_side=9)
     batch_size=st.integers(1, 7),
 )
 def test_smoothing_does_not_depend_on_where_batches_end(series, batch_size):
-    bars = [{"ticker": str(n), "close": x} for n, closes in enumerate(series) for x in closes]
+    bars = [{"position": n, "close": x} for closes in series for n, x in enumerate(closes, 1)]
     batches = pa.Table.from_pylist(bars).to_batches(batch_size)
     pieces = smoothing.whole_series(iter(batches), size=4)
     actual = np.concatenate([smoothing.exponential_averages(piece, [9])[0] for piece in pieces])

@@ -1,12 +1,24 @@
 """Plans stay lean, and splitting hot keys or large groups never changes an answer."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.jobs import JOBS, sql_statements
-from barwise.operators import correlation, graph, panel, peers, ranking, returns, skew, watchlists
+from barwise.operators import (
+    correlation,
+    graph,
+    panel,
+    peers,
+    ranking,
+    returns,
+    skew,
+    versions,
+    watchlists,
+)
 from barwise.plans.loading import load_histories, load_members
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -116,3 +128,16 @@ def test_banded_ranks_and_medians_equal_the_plain_ones(spark):
     nonzero = rows.where(value != 0)
     medians = nonzero.groupBy("side").agg(F.median(value).alias("median"))
     assert_same_rows(ranking.exact_medians(nonzero, value, ["side"]), medians)
+
+
+def test_versions_of_a_busy_bar_are_stitched_across_pieces(spark):
+    random, bar_time = np.random.default_rng(6), datetime(2025, 6, 1)
+    closes = np.r_[random.integers(1, 3, 60), [7] * 50, random.integers(1, 3, 60), [7] * 30]
+    records = [
+        (n, datetime(2025, 7, 1 + n // 70), symbol, bar_time, *[None] * 4, float(close), None)
+        for n, close in enumerate(closes)
+        for symbol in (["BUSY", "BUSY"] if n % 40 else ["QUIET"])
+    ]
+    feed = frame(spark, records, "vendor_bars")
+    expected = run_sql(SQL["bar_version_history"], vendor_bars=feed.toArrow())
+    assert_same_rows(versions.version_history(feed, max_records=20), expected)
