@@ -24,20 +24,23 @@ def utc_moment(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_PARSERS = {datetime: utc_moment, date: date.fromisoformat}
-
-
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-            parser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_PARSERS.get(kind, kind),
-                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-                default=parameter.default,
-                help=f"default: {parameter.default}" if parameter.default else None,
-            )
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        flag = f"--{parameter.name.replace('_', '-')}"
+        kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        if kind is datetime:
+            # A scheduled run that fell back on a fixed moment would silently never move on.
+            parser.add_argument(flag, type=utc_moment, required=True, help="UTC time, or 'now'")
+            continue
+        parser.add_argument(
+            flag,
+            type=date.fromisoformat if kind is date else kind,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            default=parameter.default,
+            help=f"default: {parameter.default}" if parameter.default else None,
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:

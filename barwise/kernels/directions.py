@@ -19,6 +19,7 @@ from barwise.kernels.grids import to_grid
 
 _PERIOD_DAYS = 182
 _MAX_CODEBOOK = 1024
+_MIN_BUCKETS = 16
 _STOCKS_PER_DIRECTION = 24
 
 
@@ -39,7 +40,8 @@ class Directions:
     @property
     def n_buckets(self) -> int:
         """Finer buckets need more tries. This rule was fitted to find 95% of pairs from 0.7 up."""
-        return math.ceil(3.6 * (1.25 * self.codebook_size**0.3) ** self.n_codebooks)
+        tries = 3.6 * (1.25 * self.codebook_size**0.3) ** self.n_codebooks
+        return max(_MIN_BUCKETS, math.ceil(tries))
 
     def buckets(self, dates: pa.Array, values: pa.Array, market: dict[int, float]) -> pa.ListArray:
         """Each series' bucket numbers, shared among the periods by its returns in each.

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators.briefings import request_body
+from barwise.operators.panel import union_all
 from barwise.settings import OVERBOUGHT_RSI, OVERSOLD_RSI
 
+# The heading above a commentary, with its date.
 HEADING = "Daily Market Commentary — %s"
 
 _DIGEST_LINE = re.compile(
@@ -88,6 +90,7 @@ class RuleBasedWriter:
 def write_commentaries(
     requests: DataFrame,
     writer: Writer,
+    earlier: DataFrame | None = None,
     attempts: int = 3,
     retry_seconds: float = 1,
     calls_per_task: int = 4,
@@ -95,7 +98,7 @@ def write_commentaries(
     """The ``commentary`` for each request under its ``heading``, or the ``error`` of its last try.
 
     One failed call never fails the others. Calls cost money and replies vary, so store the result
-    before using it more than once.
+    before using it more than once, and pass it as ``earlier`` to reuse its good replies.
     """
 
     def answer(body: str) -> dict[str, str]:
@@ -117,13 +120,21 @@ def write_commentaries(
             for bodies in batches:
                 yield pa.array(pool.map(answer, bodies.to_pylist()), reply_type)
 
-    # Marked as non-deterministic so that the optimiser never repeats the call.
-    reply = call.asNondeterministic()(F.to_json(request_body()))
-    return requests.withColumn("reply", reply).select(
+    pending = requests.select(
         "watchlist_id",
         F.format_string(HEADING, "heading_date").alias("heading"),
-        F.when(F.col("reply.error").isNull(), "ok").otherwise("failed").alias("status"),
-        "reply.commentary",
-        "reply.error",
         F.lit(writer.name).alias("written_by"),
-    )
+        F.to_json(request_body()).alias("body"),
+    ).withColumn("request_hash", F.sha2("body", 256))
+    same_request, reused = ["watchlist_id", "heading", "written_by", "request_hash"], []
+    if earlier is not None:
+        answered = earlier.where(F.col("status") == "ok")
+        reused = [answered.join(pending, same_request, "semi")]
+        pending = pending.join(answered, same_request, "anti")
+
+    # Requests are small but slow to answer, so they are spread by count and not by size. The call
+    # is marked as non-deterministic so that the optimiser never repeats it.
+    spread = pending.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    replies = spread.withColumn("reply", call.asNondeterministic()("body"))
+    status = F.when(F.col("reply.error").isNull(), "ok").otherwise("failed")
+    return union_all([replies.select(*same_request, status.alias("status"), "reply.*"), *reused])

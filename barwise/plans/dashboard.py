@@ -19,7 +19,7 @@ from barwise.session import run_together
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
 from barwise.sources.report import Report, row_counts
-from barwise.sources.tables import CsvTable, JsonTable, publish
+from barwise.sources.tables import CsvTable, JsonTable, Table, publish
 from barwise.sources.workspace import output_folder
 
 __all__ = [
@@ -132,7 +132,9 @@ def export_report(
     def export(name: str) -> tuple[str, DataFrame]:
         rows, copy = report.read(name, edition), CsvTable(spark, f"{output_dir}/csv_report/{name}")
         flat = correlation.heatmap_cells(rows) if name == "correlation" else rows
-        return name, copy.read(copy.replace(flat))
+        version = copy.replace(flat)
+        log.info("Exported %s to %s", name, *copy.locations(version.folders))
+        return name, copy.read(version)
 
     return row_counts(dict(run_together(spark, *(partial(export, name) for name in TABLES))))
 
@@ -168,16 +170,17 @@ def market_commentary(
     """Write each watchlist's daily commentary under a dated heading, and report failed calls.
 
     ``model_url`` is a chat-completions endpoint. Without one no model is called: the text is put
-    together by fixed rules, and ``written_by`` says so. Returns the table ``commentary``.
+    together by fixed rules, and ``written_by`` says so. Returns the table ``commentary``; running
+    the job again calls only for the requests that failed or have changed.
     """
     output_dir = output_folder(spark, output_dir)
     requests = commentary_requests(
         spark, data_dir, report_dir=report_dir, output_dir=output_dir, as_of=as_of
     )
     writer = ChatService(model_url, model_name) if model_url else RuleBasedWriter()
-    # Requests are small but slow to answer, so they are spread by count and not by size.
-    spread = requests.repartition(spark.sparkContext.defaultParallelism, "watchlist_id")
-    commentary = publish(write_commentaries(spread, writer), f"{output_dir}/commentary")
+    table = Table(spark, f"{output_dir}/commentary")
+    earlier = table.read() if table.current() else None
+    commentary = table.read(table.replace(write_commentaries(requests, writer, earlier)))
     if n_failed := commentary.where(F.col("status") == "failed").count():
         log.warning("%s commentaries could not be written; see their error column", n_failed)
-    return commentary
+    return commentary.drop("request_hash")

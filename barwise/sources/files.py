@@ -38,3 +38,7 @@ class Folder:
             stream.close()
         target = self._hadoop_path(self._path, name)
         return not self._files.exists(target) and self._files.rename(draft, target)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._files.deleteOnExit(self._path)

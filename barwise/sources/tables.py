@@ -30,11 +30,15 @@ from barwise.sources.files import Folder
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``facts`` holds whatever its writer recorded."""
+    """One published state of a table.
+
+    ``layout`` says which kind of table wrote it, and ``facts`` holds whatever the job recorded.
+    """
 
     number: int
     folders: list[str]
     schema: dict[str, Any]
+    layout: dict[str, Any]
     facts: dict[str, Any]
 
 
@@ -93,6 +97,9 @@ class Table:
         present = Folder(self.spark, f"{self.path}/data").names()
         return self.locations([folder for folder in present if folder not in needed])
 
+    def _layout(self) -> dict[str, Any]:
+        return {"kind": self.file_format}
+
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self.options).schema(schema)
 
@@ -109,7 +116,7 @@ class Table:
     def _commit(
         self, before: Version | None, folders: list[str], schema: StructType, facts: dict[str, Any]
     ) -> Version:
-        version = Version(_next_number(before), folders, schema.jsonValue(), facts)
+        version = Version(_next_number(before), folders, schema.jsonValue(), self._layout(), facts)
         if not self._markers.create_text(_marker_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.path} changed while this run was writing to it.")
         return version
@@ -152,6 +159,9 @@ class PartitionedTable(Table):
         partitions.update({name: f"{folder}/{name}" for name in written})
         return self._commit(before, sorted(partitions.values()), rows.schema, {})
 
+    def _layout(self) -> dict[str, Any]:
+        return {"kind": "partitioned", "column": self.column}
+
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         # Spark discovers partitions below one base folder at a time.
         scans = [
@@ -203,6 +213,9 @@ class KeyedTable(Table):
             folders, rows = [], self._winners(stored.unionByName(rows))
         return self._commit(before, [*folders, self._write(rows)], rows.schema, {})
 
+    def _layout(self) -> dict[str, Any]:
+        return {"kind": "keyed", "key": list(self.key), "newest_by": list(self.newest_by)}
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.newest_by, self._WRITE_NO])
 
@@ -211,6 +224,22 @@ class KeyedTable(Table):
         return self._winners(rows) if len(folders) > 1 else rows
 
 
+_KINDS = {
+    "parquet": Table,
+    "csv": CsvTable,
+    "json": JsonTable,
+    "partitioned": PartitionedTable,
+    "keyed": KeyedTable,
+}
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path``, of whichever kind was written there."""
+    version = Table(spark, path).current()
+    layout = dict(version.layout) if version else {"kind": "parquet"}
+    return _KINDS[layout.pop("kind")](spark, path, **layout)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""
     table = Table(rows.sparkSession, path)

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.errors import BarwiseError
+from barwise.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,7 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to a new folder in the shared one, for as long as the application runs.
 
     This cuts the lineage in a way that outlives any executor, and unlike ``checkpoint`` it
     gives the optimiser the true size of the rows for planning later joins.
@@ -36,4 +37,5 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = output_folder(spark)
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

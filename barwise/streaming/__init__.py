@@ -2,7 +2,7 @@
 
 Each job works through whatever has arrived, stops, and returns its table. Run it again with the
 same ``output_dir`` and it resumes from its checkpoint, also after a crash. ``files_per_batch``
-bounds the size of a micro-batch.
+bounds the size of a micro-batch, and ``poll_seconds`` keeps the job running.
 
 Bars are corrected days or years later, so no job uses a watermark and nothing is too late. State
 is instead kept per ticker, where the calendar bounds it, or in the output table itself.

@@ -26,11 +26,14 @@ __all__ = [
 
 
 def _per_stock(
-    prices: DataFrame, path: str, compute: Callable[[DataFrame], DataFrame]
+    prices: DataFrame,
+    path: str,
+    compute: Callable[[DataFrame], DataFrame],
+    poll_seconds: int | None,
 ) -> DataFrame:
     """Keep a table with one row per stock equal to ``compute`` of the stock's history."""
     table = KeyedTable(prices.sparkSession, path, key=["ticker"])
-    return keep_current(table, panel.to_histories(panel.stocks(prices)), compute)
+    return keep_current(table, panel.to_histories(panel.stocks(prices)), compute, poll_seconds)
 
 
 def stream_indicators(
@@ -39,6 +42,7 @@ def stream_indicators(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each stock's latest RSI, MACD and scorecard current."""
 
@@ -52,7 +56,8 @@ def stream_indicators(
         )
 
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
-    return _per_stock(prices, f"{output_folder(spark, output_dir)}/live_indicators", latest)
+    path = f"{output_folder(spark, output_dir)}/live_indicators"
+    return _per_stock(prices, path, latest, poll_seconds)
 
 
 def stream_running_risk(
@@ -61,10 +66,12 @@ def stream_running_risk(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each stock's peak, drawdowns and rolling volatility current."""
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
-    return _per_stock(prices, f"{output_folder(spark, output_dir)}/live_risk", risk.latest_risk)
+    path = f"{output_folder(spark, output_dir)}/live_risk"
+    return _per_stock(prices, path, risk.latest_risk, poll_seconds)
 
 
 def stream_anomaly_alerts(
@@ -73,6 +80,7 @@ def stream_anomaly_alerts(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a list of the moves that were large by their stock's past alone.
 
@@ -81,7 +89,8 @@ def stream_anomaly_alerts(
     """
     prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
     path = f"{output_folder(spark, output_dir)}/live_alerts"
-    return _per_stock(prices, path, anomalies.alerts_per_stock).select(F.inline("alerts"))
+    per_stock = _per_stock(prices, path, anomalies.alerts_per_stock, poll_seconds)
+    return per_stock.select(F.inline("alerts"))
 
 
 def stream_monthly_bars(
@@ -90,9 +99,10 @@ def stream_monthly_bars(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every series' monthly bars current, the unfinished month included."""
     path = f"{output_folder(spark, output_dir)}/monthly_bars"
     months = panel.monthly_bars(stream_input(spark, data_dir, "price_bars", files_per_batch))
     table = KeyedTable(spark, path, key=["ticker", "month_start"])
-    return keep_current(table, months, lambda changed: changed)
+    return keep_current(table, months, lambda changed: changed, poll_seconds)

@@ -38,6 +38,7 @@ def stream_csv_ingest(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Type CSV lines as they land, set malformed ones aside, and account for each file's lines.
 
@@ -53,6 +54,7 @@ def stream_csv_ingest(
             f"{output_dir}/streamed_quarantine": csv_lines.malformed_lines(parsed),
             f"{output_dir}/streamed_skips": lines.where(csv_lines.is_skipped()).drop("line_text"),
         },
+        poll_seconds,
     )
     return csv_lines.lines_per_file(good=good, quarantined=quarantined, skipped=skipped)
 
@@ -63,12 +65,13 @@ def stream_store_upsert(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep an adjusted price store current. The newest fetch of a bar wins, whenever it arrives."""
     path = f"{output_folder(spark, output_dir)}/live_prices"
     store = KeyedTable(spark, path, BAR_KEY, newest_by=feed.RECORD_ORDER)
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
-    return keep_current(store, records, feed.latest_records).drop("fetched_at")
+    return keep_current(store, records, feed.latest_records, poll_seconds).drop("fetched_at")
 
 
 def stream_watchlist_quotes(
@@ -77,6 +80,7 @@ def stream_watchlist_quotes(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each watchlist's cards showing its members' latest price and change.
 
@@ -87,7 +91,7 @@ def stream_watchlist_quotes(
     recent = KeyedTable(spark, f"{output_dir}/last_two_closes", key=["ticker"])
     cards = KeyedTable(spark, f"{output_dir}/live_cards", watchlists.MEMBER_KEY)
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
-    return keep_current(cards, records, partial(_changed_cards, recent, members))
+    return keep_current(cards, records, partial(_changed_cards, recent, members), poll_seconds)
 
 
 def _changed_cards(recent: KeyedTable, members: DataFrame, batch: DataFrame) -> DataFrame:
@@ -117,6 +121,7 @@ def stream_benchmark_alpha(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     benchmark: str = BENCHMARK,
 ) -> DataFrame:
     """Keep each stock bar's return and its excess over the benchmark current.
@@ -128,7 +133,8 @@ def stream_benchmark_alpha(
     closes = KeyedTable(spark, f"{output_dir}/live_closes", BAR_KEY, newest_by=feed.RECORD_ORDER)
     alphas = KeyedTable(spark, f"{output_dir}/live_alpha", BAR_KEY)
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
-    return keep_current(alphas, records, partial(_changed_alphas, closes, alphas, benchmark))
+    changes = partial(_changed_alphas, closes, alphas, benchmark)
+    return keep_current(alphas, records, changes, poll_seconds)
 
 
 def _changed_alphas(
@@ -158,6 +164,7 @@ def stream_feed_health(
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep hourly counts of the feed's records, unusable records and old bars current.
 
@@ -168,7 +175,7 @@ def stream_feed_health(
     id_blocks = KeyedTable(spark, f"{output_dir}/seen_records", key=["window_start", "id_block"])
     hourly = KeyedTable(spark, f"{output_dir}/feed_health", key=["window_start"])
     seen = _seen_ids(stream_input(spark, data_dir, "vendor_bars", files_per_batch))
-    return keep_current(hourly, seen, partial(_changed_hours, id_blocks))
+    return keep_current(hourly, seen, partial(_changed_hours, id_blocks), poll_seconds)
 
 
 def _seen_ids(records: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Running a stream until it has caught up with its source."""
+"""Running streams into tables.
+
+A stream stops once it has caught up with its source. With ``poll_seconds`` it keeps looking for
+new files at that interval instead, until its query is stopped.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,8 +14,12 @@ from barwise.session import run_together
 from barwise.sources.tables import KeyedTable
 
 
-def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer: DataStreamWriter, table_path: str, poll_seconds: int | None) -> None:
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    query = writer.option("checkpointLocation", f"{table_path}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -19,25 +27,30 @@ def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def keep_current(
-    table: KeyedTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame]
+    table: KeyedTable,
+    stream: DataFrame,
+    changes: Callable[[DataFrame], DataFrame],
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Upsert the ``changes`` that each micro-batch causes, and return the table.
 
     After a stop, Spark offers the unfinished batch again, and repeating an upsert is harmless.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, _: table.upsert(changes(batch)))
-    _catch_up(writer.outputMode("update"), f"{table.path}/checkpoint")
+    _run(writer.outputMode("update"), table.path, poll_seconds)
     if table.current() is None:
         table.upsert(changes(table.spark.createDataFrame([], stream.schema)))
     return table.read()
 
 
-def append_all(spark: SparkSession, streams: dict[str, DataFrame]) -> list[DataFrame]:
+def append_all(
+    spark: SparkSession, streams: dict[str, DataFrame], poll_seconds: int | None = None
+) -> list[DataFrame]:
     """Append each stream to the Parquet table at its path, exactly once, and return the tables."""
 
     def append(path: str, stream: DataFrame) -> DataFrame:
         data = f"{path}/data"
-        _catch_up(stream.writeStream.format("parquet").option("path", data), f"{path}/checkpoint")
+        _run(stream.writeStream.format("parquet").option("path", data), path, poll_seconds)
         return spark.read.schema(stream.schema).parquet(data)
 
     return run_together(spark, *(partial(append, *target) for target in streams.items()))

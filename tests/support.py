@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from barwise.operators.panel import to_histories
 from barwise.schemas import BAR_SCHEMA, SCHEMAS
-from barwise.sources.tables import Table
+from barwise.sources.tables import open_table
 
 FIRST_DAY = date(2024, 1, 1)
 
@@ -134,7 +134,7 @@ def watchlist_tickers(data_dir: str, known: Iterable[str]) -> dict[int, list[str
 
 def published(spark: SparkSession, output_dir: Path | str, name: str) -> DataFrame:
     """The current version of a table that a job has written."""
-    return Table(spark, f"{output_dir}/{name}").read()
+    return open_table(spark, f"{output_dir}/{name}").read()
 
 
 def files_below(folder: Path) -> dict[Path, int]:

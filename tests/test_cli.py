@@ -8,6 +8,8 @@ from barwise import cli
 from barwise.jobs import JOBS
 from tests.support import assert_same_rows
 
+AS_OF = "--as-of=2025-07-03T12:00"
+
 
 @pytest.fixture(autouse=True)
 def reuse_session(spark, monkeypatch):
@@ -28,10 +30,16 @@ def test_options_follow_the_job_parameters():
 
 def test_result_is_saved(spark, awkward_dir, tmp_path):
     target = str(tmp_path / "result")
-    assert cli.main(["source_freshness", awkward_dir, "--save", target]) == 0
+    assert cli.main(["source_freshness", awkward_dir, AS_OF, "--save", target]) == 0
     assert_same_rows(spark.read.parquet(target), JOBS["source_freshness"](spark, awkward_dir))
 
 
 def test_a_known_failure_is_a_message_and_an_exit_status(awkward_dir, tmp_path, capsys):
-    assert cli.main(["commentary_requests", awkward_dir, "--report-dir", str(tmp_path)]) == 1
+    assert cli.main(["commentary_requests", awkward_dir, AS_OF, "--report-dir", str(tmp_path)]) == 1
     assert "There is no report" in capsys.readouterr().err
+
+
+def test_a_job_that_depends_on_the_time_must_be_told_it(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_refresh", "in"])
+    assert "required: --as-of" in capsys.readouterr().err

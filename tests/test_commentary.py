@@ -10,6 +10,7 @@ from barwise.jobs import sql_statements
 from barwise.models.commentary import ChatService, write_commentaries
 from barwise.operators import briefings, summary
 from barwise.plans import dashboard
+from barwise.sources.workspace import materialise
 from tests.awkward import NOW
 from tests.support import assert_same_rows, histories_of, members_of, run_sql
 
@@ -47,7 +48,7 @@ def test_without_a_model_the_commentary_states_the_briefing(spark, awkward_dir):
         assert len(row["commentary"].split()) <= briefings.MAX_WORDS
 
 
-def test_calls_are_retried_and_failures_reported(spark):
+def test_calls_are_retried_and_only_failures_are_asked_again(spark):
     class Unreliable:
         name = "unreliable"
 
@@ -61,16 +62,23 @@ def test_calls_are_retried_and_failures_reported(spark):
                 raise TimeoutError("no answer")
             return "" if "MUTE" in text else " A calm day. "
 
+    class Recovered(Unreliable):
+        def __call__(self, request):
+            return "Back."
+
     stocks = summary.summary_table(histories_of(spark, {"FINE": [1], "DOWN": [1], "MUTE": [1]}))
     members = members_of(spark, ["FINE"], ["DOWN"], ["MUTE"])
     requests = briefings.commentary_requests(stocks, members, NOW)
-    replies = write_commentaries(requests, Unreliable(), retry_seconds=0).orderBy("watchlist_id")
-    assert replies.select("status", "commentary", "error").collect() == [
+    replies = materialise(write_commentaries(requests, Unreliable(), retry_seconds=0))
+    assert replies.orderBy("watchlist_id").select("status", "commentary", "error").collect() == [
         ("ok", "A calm day.", None),
         ("failed", None, "TimeoutError: no answer"),
         ("failed", None, "The reply was empty."),
     ]
 
+    again = write_commentaries(requests, Recovered(), earlier=replies).orderBy("watchlist_id")
+    assert [row["commentary"] for row in again.collect()] == ["A calm day.", "Back.", "Back."]
+
 
 def test_chat_service_posts_the_request_with_its_key(monkeypatch):
     calls = []
@@ -80,6 +88,7 @@ def test_chat_service_posts_the_request_with_its_key(monkeypatch):
         return io.BytesIO(b'{"choices": [{"message": {"content": "A calm day."}}]}')
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
+    # This key is made up for the test.
     monkeypatch.setenv("BARWISE_MODEL_KEY", "made-up-key")
     assert ChatService("https://models.invalid/chat", "small")({"max_tokens": 400}) == "A calm day."
     assert json.loads(calls[0].data) == {"model": "small", "max_tokens": 400}

@@ -9,7 +9,7 @@ from barwise.plans import history, report
 from barwise.sources.inputs import read_input
 from barwise.sources.tables import Table
 from tests.awkward import DAYS
-from tests.support import assert_same_rows, files_below
+from tests.support import assert_same_rows, files_below, published
 
 
 def test_redoing_one_month_replaces_only_its_partition(spark, awkward_dir, tmp_path):
@@ -19,6 +19,7 @@ def test_redoing_one_month_replaces_only_its_partition(spark, awkward_dir, tmp_p
         spark, awkward_dir, output_dir=output, months=[date(2024, 3, 1)]
     )
     assert_same_rows(redone, whole)
+    assert_same_rows(published(spark, tmp_path, "summary_history"), whole)
     changed = set(whole.inputFiles()) ^ set(redone.inputFiles())
     assert {path.split("/")[-2] for path in changed} == {"as_of=2024-03-01"}
 

@@ -1,5 +1,7 @@
 """Live tables equal the batch answer, whatever the arrival order, batch sizes and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from barwise.jobs import JOBS, sql_statements
 from barwise.schemas import SCHEMAS
-from barwise.sources.tables import KeyedTable
+from barwise.sources.tables import KeyedTable, open_table
 from barwise.streaming import bars, feed
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, bar_rows, day, run_sql
@@ -26,7 +28,8 @@ def land(data_dir: Path, table: str, rows: list[tuple]) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / name)
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / "_draft")
+    (folder / "_draft").rename(folder / name)
 
 
 @pytest.mark.parametrize("name", SOURCES)
@@ -83,7 +86,7 @@ def test_a_corrected_benchmark_bar_rewrites_only_two_dates(spark, tmp_path):
     alphas = feed.stream_benchmark_alpha(spark, str(tmp_path), output_dir=output)
 
     assert_same_rows(alphas, run_sql(SQL["stream_benchmark_alpha"], tmp_path))
-    table = KeyedTable(spark, f"{output}/live_alpha", ["ticker", "date"])
+    table = open_table(spark, f"{output}/live_alpha")
     rewritten = table.last_changes(table.current()).collect()
     assert sorted(row["date"] for row in rewritten) == [day(3), day(4)]
 
@@ -93,3 +96,28 @@ def test_nothing_has_landed_yet(spark, tmp_path, name):
     data_dir = tmp_path / "feed [1]"
     (data_dir / f"{SOURCES[name]}.parquet").mkdir(parents=True)
     assert JOBS[name](spark, str(data_dir)).isEmpty()
+
+
+def test_a_polling_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    rows, output = bar_rows({"A": [10, 20]}), str(tmp_path / "out")
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while len(list(open_table(spark, f"{output}/live_risk").versions())) < number:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    land(tmp_path, "price_bars", rows[:1])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            bars.stream_running_risk, spark, str(tmp_path), output_dir=output, poll_seconds=1
+        )
+        try:
+            wait_for_version(1)
+            land(tmp_path, "price_bars", rows[1:])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().select("date", "peak_close").collect() == [(day(2), 20)]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from barwise.errors import BarwiseError, ConcurrentWriteError, NotPublishedError
-from barwise.sources.tables import KeyedTable, Table
+from barwise.sources.tables import CsvTable, KeyedTable, Table
 from barwise.sources.workspace import materialise, shared_folder
 from tests.support import frame
 
@@ -62,3 +62,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     )
     with pytest.raises(BarwiseError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
+    texts = [" ", "\t", '"', '""', ",", "\\", '\\"', "\\N", "null", "NaN", "\r", "a\0b", "\ufeffa"]
+    rows = [(text, 0.1 + 1 / (n + 3)) for n, text in enumerate(texts)] + [("x", None)]
+    table = CsvTable(spark, str(tmp_path))
+    table.replace(frame(spark, rows, "text STRING, number DOUBLE"))
+    assert sorted(table.read().collect()) == sorted(rows)
