@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from barwise.errors import BarwiseError
@@ -64,11 +65,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barwise").setLevel(logging.INFO)
     try:
         result = job(build_session(), data_dir, **options)
-    except BarwiseError as error:
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=60)
+    except (BarwiseError, AnalysisException) as error:
         print(f"barwise: {error}", file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=60)
     return 0

@@ -39,10 +39,12 @@ class Fold:
 
         # As the argument of a lambda, the values are computed once and not once per piece.
         pieces = F.transform(F.array(self.values), cut)[0]
-        return _states(pieces, self.start, lambda state, run: F.aggregate(run, state, self.step))
+        return running(pieces, self.start, lambda state, run: F.aggregate(run, state, self.step))
 
 
-def _states(values: Column, start: Column, step: Step) -> Column:
+def running(values: Column, start: Column, step: Step) -> Column:
+    """The state after each of ``values``. Every step copies the array, so keep it short."""
+
     def extended(states: Column, value: Column) -> Column:
         return F.concat(states, F.transform(F.slice(states, -1, 1), lambda last: step(last, value)))
 

@@ -7,6 +7,7 @@ from barwise.functions.numeric import clearly_positive
 from barwise.functions.windows import by_date
 from barwise.operators.frames import all_quotes, requested_tickers, usable_quotes
 from barwise.operators.panel import date_span, stocks, to_bars, to_histories, union_all
+from barwise.operators.ranking import with_sum_below
 from barwise.operators.returns import with_daily_return
 from barwise.operators.runs import run_dates, with_run_start
 from barwise.schemas import BAR_KEY
@@ -80,16 +81,18 @@ def coverage(**sources: DataFrame) -> DataFrame:
 
 def calendar_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The pairs of a stock's consecutive bars between which the benchmark traded."""
-    # One row per date: the calendar bounds both this window and the broadcast below.
-    days = prices.groupBy("date").agg(F.bool_or(F.col("ticker") == benchmark).alias("traded"))
-    counted = days.withColumn("days_so_far", F.count_if("traded").over(Window.orderBy("date")))
-    bars = to_bars(to_histories(stocks(prices))).join(F.broadcast(counted), "date")
-    days_before = F.col("days_so_far") - F.col("traded").cast("int")
+    traded = F.max((F.col("ticker") == benchmark).cast("int"))
+    days = prices.groupBy("date").agg(F.unix_date("date").alias("value"), traded.alias("amount"))
+    # One row per date, so the calendar bounds what is broadcast.
+    trading_days = with_sum_below(days).select(
+        "date", F.col("below").alias("before"), (F.col("below") + F.col("amount")).alias("through")
+    )
+    bars = to_bars(to_histories(stocks(prices))).join(F.broadcast(trading_days), "date")
     steps = with_daily_return(bars).select(
         "ticker",
         F.lag("date").over(by_date()).alias("last_bar_date"),
         F.col("date").alias("next_bar_date"),
-        (days_before - F.lag("days_so_far").over(by_date())).alias("n_missing"),
+        (F.col("before") - F.lag("through").over(by_date())).alias("n_missing"),
         F.col("daily_return").alias("gap_return"),
     )
     return steps.where(F.col("n_missing") > 0)

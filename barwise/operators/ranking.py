@@ -5,13 +5,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.folds import Step, running
+from barwise.functions.numeric import clipped
+
 # Values are banded on a logarithmic scale, which needs no sample of the data. Neighbouring bands
-# differ by about 3%, and all doubles together fall into fewer than 50,000 of them.
+# differ by about 3%, and there are at most 2,049, the outermost taking all values beyond 8e9.
 _BANDS_PER_E_FOLD = 32
 _SMALLEST_SCALE = 1e-4
+_LAST_BAND = 1024
 
 
 def top_per_group(
@@ -41,34 +45,36 @@ def with_max_below(levels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_below(
-    levels: DataFrame,
-    group: Sequence[str],
-    aggregate: Callable[[str], Column],
-    merge: Callable[[str, str], Column],
+    levels: DataFrame, group: Sequence[str], aggregate: Callable[[str], Column], merge: Step
 ) -> DataFrame:
     """A running aggregate in two tiers: over the totals of the lower bands, and within the band.
 
-    So no window sees a whole group, only one band of its values or one row per band.
+    So no task sees a whole group, only one band of its values or one total per band.
     """
-    value = F.col("value")
+    value, key = F.col("value"), [*group, "band"]
     band = F.rint(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BANDS_PER_E_FOLD)
-    banded = levels.withColumn("band", band)
-    totals = banded.groupBy(*group, "band").agg(aggregate("amount").alias("amount"))
-    lower_bands = totals.select(
-        *group, "band", aggregate("amount").over(_before(group, "band")).alias("in_lower_bands")
+    banded = levels.withColumn("band", clipped(band, _LAST_BAND).cast("int"))
+
+    totals = banded.groupBy(*key).agg(aggregate("amount").alias("amount"))
+    nothing = F.lit(None).cast(totals.schema["amount"].dataType)
+    all_but_last = F.slice("bands.amount", 1, F.size("bands") - 1)
+    lower = F.concat(F.array(nothing), running(all_but_last, nothing, lambda a, b: merge(a, b)))
+    lower_bands = (
+        totals.groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("band", "amount"))).alias("bands"))
+        .where(F.size("bands") > 0)
+        .select(*group, F.inline(F.arrays_zip("bands.band", lower)).alias("band", "in_lower_bands"))
     )
-    in_own_band = aggregate("amount").over(_before([*group, "band"], "value"))
+
+    earlier = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = merge(F.col("in_lower_bands"), F.col("in_own_band"))
     return (
-        banded.withColumn("in_own_band", in_own_band)
-        .join(lower_bands, [*group, "band"])
-        .select(*levels.columns, merge("in_lower_bands", "in_own_band").alias("below"))
+        banded.withColumn("in_own_band", aggregate("amount").over(earlier))
+        .join(lower_bands, key)
+        .select(*levels.columns, below.alias("below"))
     )
 
 
-def _before(group: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def value_ranks(rows: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:
     """Each distinct non-null ``value`` of a group, with ``n_equal`` rows and ``n_below`` it."""
     levels = (

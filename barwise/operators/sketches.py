@@ -1,9 +1,11 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import month_start, trading_date
+from barwise.functions.folds import running
+from barwise.functions.series import earliest
 from barwise.operators.feed import has_symbol
 from barwise.operators.panel import stocks
 from barwise.operators.returns import return_bars
@@ -25,7 +27,7 @@ def feed_coverage(feed: DataFrame, precision: int = 14) -> DataFrame:
     """The distinct symbols and bars fetched on each day and up to it.
 
     HyperLogLog sketches with ``2 ** precision`` registers are typically within 1%. The running
-    totals merge the daily sketches, one row per day, and don't read the feed again.
+    totals merge the daily sketches, of at most 8 KB each, and don't read the feed again.
     """
     counted = {
         "n_symbols": F.col("symbol"),
@@ -36,12 +38,13 @@ def feed_coverage(feed: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy(F.col("fetched_at").cast("date").alias("fetch_date"))
         .agg(*(F.hll_sketch_agg(item, precision).alias(name) for name, item in counted.items()))
     )
+    days = daily.agg(F.sort_array(F.collect_list(F.struct(*daily.columns))).alias("days"))
 
     def to_date(name: str) -> Column:
-        return F.hll_union_agg(name).over(Window.orderBy("fetch_date"))
+        sketches = F.col("days")[name]
+        return running(sketches, earliest(sketches), lambda a, b: F.hll_union(a, b))
 
-    return daily.select(
-        "fetch_date",
-        *(F.hll_sketch_estimate(name).alias(name) for name in counted),
-        *(F.hll_sketch_estimate(to_date(name)).alias(f"{name}_to_date") for name in counted),
-    )
+    totals = {f"{name}_to_date": to_date(name) for name in counted}
+    both = F.arrays_zip("days", *(sketches.alias(name) for name, sketches in totals.items()))
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in (*counted, *totals))
+    return days.select(F.inline(both)).select("days.*", *totals).select("fetch_date", *estimates)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # Settings that make the jobs faster. No result depends on them.
 TUNING = {
     # Histories are packed with one aggregation buffer per ticker. The default of 128 buffers
@@ -47,7 +49,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
+    # Left to itself, Spark caches as many partitions as it shuffled, however small they are, and
+    # each of them becomes a file in every table that is written from the cache.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHES)
+    settings.set(_COALESCE_CACHES, "true")
     rows.persist()
+    settings.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:

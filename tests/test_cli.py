@@ -43,3 +43,8 @@ def test_a_job_that_depends_on_the_time_must_be_told_it(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily_refresh", "in"])
     assert "required: --as-of" in capsys.readouterr().err
+
+
+def test_a_missing_input_table_is_named(tmp_path, capsys):
+    assert cli.main(["summary_table", str(tmp_path)]) == 1
+    assert "price_bars.parquet" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Plans stay lean, and splitting hot keys or large groups never changes an answer."""
 
+import re
 from datetime import datetime
 
 import numpy as np
@@ -70,6 +71,13 @@ def test_pairings_and_ranges_need_no_cross_join(spark, awkward_dir, plan_of, nam
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("name", ["sharpe_ranking", "risk_return_scatter", "calendar_gaps"])
+def test_market_wide_ranks_use_only_windows_within_a_band(spark, awkward_dir, plan_of, name):
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+,", plan)) - {"ticker"} == {"band"}
+    assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     many = spark.range(3000).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     payload = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("load"))
