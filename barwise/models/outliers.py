@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.folds import named_struct
-from barwise.functions.numeric import clipped
+from barwise.functions.numeric import clipped, finite
 from barwise.functions.windows import whole_series
 from barwise.operators.panel import to_histories
 from barwise.operators.returns import stock_returns
@@ -25,7 +25,9 @@ UNUSUAL_DISTANCE = 4.3
 
 # The least that counts as a stock's usual move, so that frozen prices keep a scale.
 _SMALLEST_MOVE = 1e-3
-_LARGEST_LOG_RATIO = 5
+# The most that any one move adds to the usual move.
+_LARGE_MOVE = 0.1
+_SMALLEST_RATIO = 0.01
 _RIDGE = 1e-4
 
 
@@ -52,31 +54,31 @@ class OrdinaryBars:
         return spark.tvf.inline(entries).toDF("feature", "mean", "covariances")
 
 
-def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """The features of every stock bar. One that cannot be computed is 0, the usual value."""
+def _in_usual_moves(move: Column) -> Column:
+    usual = F.avg(F.abs(clipped(move, _LARGE_MOVE))).over(whole_series())
+    # Like a logarithm in the tails, so that one bad price does not dwarf everything else.
+    return F.asinh(move / F.greatest(usual, F.lit(_SMALLEST_MOVE)) / 2.5)
 
-    def usual(x: Column) -> Column:
-        return F.median(x).over(whole_series())
 
-    def in_usual_moves(x: Column) -> Column:
-        # Like a logarithm in the tails, so that one bad price does not dwarf everything else.
-        return F.asinh(x / F.greatest(usual(F.abs(x)), F.lit(_SMALLEST_MOVE)) / 3)
+def _off_usual(amount: Column) -> Column:
+    usual = F.exp(F.avg(F.log(amount)).over(whole_series()))
+    ratio = F.try_divide(F.when(amount >= 0, amount), usual)
+    # A halt, with no volume or range at all, is unusual, but not more so than a wild price.
+    return F.asinh(F.log(ratio + _SMALLEST_RATIO))
 
-    def off_usual(logarithm: Column) -> Column:
-        # A halt, with no volume at all, is unusual, but not more so than a wild price.
-        return F.asinh(clipped(logarithm - usual(logarithm), _LARGEST_LOG_RATIO))
 
+def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """The features of every stock bar. One that cannot be computed is 0, the usual value."""
     bars = stock_returns(to_histories(prices, "high", "low", "volume"), benchmark)
-    width = F.log(F.abs(F.try_divide(F.col("high") - F.col("low"), "close")) + _SMALLEST_MOVE)
-    activity = F.log1p(F.when(F.col("volume") >= 0, F.col("volume")))
-    features = (
-        in_usual_moves(F.col("daily_return")),
-        off_usual(width),
-        off_usual(activity),
-        in_usual_moves(F.col("benchmark_return")),
+    described = bars.select(
+        "date",
+        "ticker",
+        _in_usual_moves(F.col("daily_return")).alias("return"),
+        _off_usual(F.abs(F.try_divide(F.col("high") - F.col("low"), "close"))).alias("range"),
+        _off_usual(F.col("volume")).alias("volume"),
+        _in_usual_moves(F.col("benchmark_return")).alias("market_move"),
     )
-    named = (feature.alias(name) for name, feature in zip(FEATURES, features, strict=True))
-    return bars.select("date", "ticker", *named).fillna(0.0, list(FEATURES))
+    return described.withColumns({name: F.zeroifnull(finite(F.col(name))) for name in FEATURES})
 
 
 def fit(described: DataFrame, refits: int = 2) -> OrdinaryBars:

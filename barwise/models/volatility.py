@@ -4,7 +4,7 @@ It is a regression, in logarithms, on the size of recent moves over several hori
 Volatility drifts back to a stock's usual level, which the trailing figure alone does not know.
 """
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +64,7 @@ def predict(training: DataFrame, test: DataFrame, model_dir: str) -> DataFrame:
         label = _to_log(F.col("realised_volatility"))
         weight = F.when(F.abs(label - F.col("log_long")) < _SHOCK, 1.0).otherwise(1e-3)
         labelled = training.withColumns({"label": label, "weight": weight})
-        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        learner = GeneralizedLinearRegression(regParam=1e-4, weightCol="weight")
         model, path = fit_and_save(learner, labelled, model_dir)
         test, forecast = model.transform(test), _from_log(F.col("prediction"))
     return test.select(

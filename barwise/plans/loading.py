@@ -1,6 +1,9 @@
 """The inputs that most jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators.panel import to_histories
 from barwise.sources.inputs import read_input
@@ -14,3 +17,9 @@ def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that each watchlist lists."""
     return read_input(spark, data_dir, "watchlist_members")
+
+
+def single_watchlist(spark: SparkSession, tickers: Sequence[str]) -> DataFrame:
+    """The members of watchlist 1, for tickers that were named directly."""
+    listed = spark.tvf.posexplode(F.lit(list(tickers))).toDF("offset", "ticker")
+    return listed.selectExpr("1L AS watchlist_id", "ticker", "offset + 1 AS position")

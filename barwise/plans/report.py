@@ -14,7 +14,7 @@ from barwise.errors import BarwiseError, NoBarsError, RunStoppedError
 from barwise.functions.dates import day_of
 from barwise.operators import anomalies, correlation, indicators, panel, returns, risk, summary
 from barwise.plans.ingest import fetch_prices, raw_store
-from barwise.plans.loading import load_histories, load_members
+from barwise.plans.loading import load_histories, load_members, single_watchlist
 from barwise.session import cached
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.csv_store import read_price_csv
@@ -143,20 +143,24 @@ def build_report(
     output_dir: str | None = None,
     benchmark: str = BENCHMARK,
     prices_csv: str | None = None,
+    tickers: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the seven report tables from the stored prices, and list their row counts.
 
-    ``prices_csv`` names CSV files of bars to report on instead of the price store.
+    ``prices_csv`` names CSV files of bars to use instead of the price store. ``tickers`` narrows
+    the report to those stocks and the benchmark, and makes them its only watchlist.
     """
     report = report_in(spark, output_folder(spark, output_dir))
     if prices_csv:
         prices = read_price_csv(spark, prices_csv)
     else:
         prices = read_input(spark, data_dir, "price_bars")
+    if tickers:
+        prices = panel.of_tickers(prices, benchmark, *tickers)
     if prices.isEmpty():
-        raise NoBarsError(f"The price store is empty; {report.path} was left as it was.")
-    edition = publish_report(report, prices, load_members(spark, data_dir), benchmark=benchmark)
-    return report.manifest(edition)
+        raise NoBarsError(f"There are no prices to report on; {report.path} was left as it was.")
+    members = single_watchlist(spark, tickers) if tickers else load_members(spark, data_dir)
+    return report.manifest(publish_report(report, prices, members, benchmark=benchmark))
 
 
 def prices_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ T = TypeVar("T")
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-# Settings that make the jobs faster. No result depends on them.
+# Settings that suit these jobs. No result depends on them.
 TUNING = {
     # Histories are packed with one aggregation buffer per ticker. The default of 128 buffers
     # makes nearly every task sort its input instead.
@@ -23,6 +23,11 @@ TUNING = {
     # (one per cached plan and per stream) would each compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The streams' state grows with the number of tickers, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of each expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.schemas import SCHEMAS
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as it is now, with its declared schema."""
@@ -15,10 +17,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One of the input tables as a stream of the files that land in it."""
+    """One of the input tables as a stream of the files that land in it.
+
+    A backlog is taken in batches sized to the cluster, so that a failure loses little work.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # A file stream refuses the plain path of a single file, but follows a pattern to either form.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

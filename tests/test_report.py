@@ -8,8 +8,9 @@ import pytest
 from barwise.errors import NoBarsError, NotPublishedError, RunStoppedError
 from barwise.jobs import sql_statements
 from barwise.plans import dashboard, ingest, report
+from barwise.schemas import BAR_COLUMNS
 from tests.awkward import NOW, write_tables
-from tests.support import assert_same_rows, files_below, published, run_sql, sample_dir
+from tests.support import assert_same_rows, bar_rows, files_below, published, run_sql, sample_dir
 
 SQL = sql_statements()
 
@@ -106,3 +107,15 @@ def test_dashboard_says_so_when_there_is_no_report(spark, awkward_dir, tmp_path,
 def test_commentary_needs_a_report(spark, awkward_dir, tmp_path):
     with pytest.raises(NotPublishedError, match="Run build_report or daily_refresh first"):
         dashboard.commentary_requests(spark, awkward_dir, report_dir=str(tmp_path))
+
+
+def test_a_report_needs_no_more_than_a_csv_file_and_some_tickers(spark, tmp_path):
+    closes = {"A": [1, 2, 3, 5], "B": [2, 4, 6, 10], "LEFT_OUT": [1, 2], "^OWN": [4, 5, 6, 7]}
+    pd.DataFrame(bar_rows(closes), columns=BAR_COLUMNS).to_csv(tmp_path / "bars.csv", index=False)
+    options = {"prices_csv": str(tmp_path / "bars.csv"), "tickers": ["B", "A"], "benchmark": "^OWN"}
+    manifest = report.build_report(spark, str(tmp_path), output_dir=str(tmp_path), **options)
+
+    assert dict(manifest.collect())["prices"] == 12
+    tables = report.report_in(spark, str(tmp_path)).read_all()
+    assert sorted(tables["correlation"].collect()) == [(1, "A", 3, [1, 1]), (1, "B", 3, [1, 1])]
+    assert tables["returns"].where("benchmark_return = 0.25").count() == 2
