@@ -10,14 +10,14 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def whole_series() -> WindowSpec:
-    """All of the ticker's bars, later ones included."""
-    return Window.partitionBy("ticker")
-
-
 def by_date() -> WindowSpec:
     """The ticker's bars in date order, for offsets and numbering."""
-    return whole_series().orderBy("date")
+    return Window.partitionBy("ticker").orderBy("date")
+
+
+def whole_series() -> WindowSpec:
+    """All of the ticker's bars, later ones included."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def so_far() -> WindowSpec:

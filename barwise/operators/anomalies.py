@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.folds import named_struct
 from barwise.functions.labels import anomaly_label
 from barwise.functions.numeric import percent, share
 from barwise.functions.windows import by_date, whole_series
@@ -71,7 +72,7 @@ def anomaly_outcomes(
     """The ``forward_return`` of each large move at each ``horizon`` that its series reaches."""
     outcomes = F.array(
         *(
-            F.struct(F.lit(bars).alias("horizon"), forward_return(bars).alias("forward_return"))
+            named_struct(horizon=F.lit(bars), forward_return=forward_return(bars))
             for bars in horizons
         )
     )

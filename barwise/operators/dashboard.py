@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from barwise.functions.dates import in_range
 from barwise.functions.finance import compounded, rebased
-from barwise.operators.panel import date_span
+from barwise.operators.panel import date_span, stocks
 from barwise.operators.ranking import with_sum_below
+from barwise.operators.returns import benchmark_returns, return_bars, with_benchmark
 from barwise.operators.skew import fan_out_join
 from barwise.operators.watchlists import for_members
+from barwise.settings import BENCHMARK
 
 CARD_COLUMNS = ("ticker", "current_price", "return_1y_pct", "signal_scorecard", "last_rebased")
 OVERLAY_COLUMNS = ("ticker", "date", "bb_upper", "bb_lower", "ma_50", "ma_200")
@@ -26,24 +28,31 @@ def kpi_cards(summary: DataFrame, prices: DataFrame, members: DataFrame) -> Data
     )
 
 
+def _of_requested_tickers(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return rows.join(requests.select("ticker").distinct(), "ticker", "semi")
+
+
 def requested_rows(requests: DataFrame, table: DataFrame) -> DataFrame:
     """For each chart request, the rows of its ticker that its date slicer lets through.
 
     Slicing comes after the metrics are computed, so no value depends on the range asked for.
     """
-    wanted = table.join(requests.select("ticker").distinct(), "ticker", "semi")
-    rows = fan_out_join(requests, wanted, ["ticker"], spread_by="request_id")
+    rows = fan_out_join(requests, table, ["ticker"], spread_by="request_id")
     return rows.where(in_range(F.col("date"), F.col("start_date"), F.col("end_date")))
 
 
 def technical_charts(requests: DataFrame, technicals: DataFrame) -> DataFrame:
     """The Bollinger bands and moving averages that answer each request."""
-    return requested_rows(requests, technicals).select("request_id", *OVERLAY_COLUMNS)
+    wanted = _of_requested_tickers(technicals, requests)
+    return requested_rows(requests, wanted).select("request_id", *OVERLAY_COLUMNS)
 
 
-def slice_summaries(requests: DataFrame, returns: DataFrame) -> DataFrame:
+def slice_summaries(
+    requests: DataFrame, histories: DataFrame, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Each request's bars, compounded return and mean alpha; an empty slice keeps its row."""
-    rows = requested_rows(requests, returns)
+    wanted = return_bars(_of_requested_tickers(stocks(histories), requests))
+    rows = requested_rows(requests, with_benchmark(wanted, benchmark_returns(histories, benchmark)))
     slices = rows.groupBy("request_id").agg(
         F.count("*").alias("n_bars"),
         *date_span(),

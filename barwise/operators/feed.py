@@ -18,7 +18,7 @@ RECORD_ORDER = ["fetched_at", "record_id"]
 # The vendor's rounding can move an adjustment factor by a small share, plus two cents of price.
 _FACTOR_NOISE = 1e-4
 _PRICE_NOISE = 0.02
-# No dividend takes a fifth off a price, so a larger step in the factor is a split.
+# A step in the factor beyond this is too large for a dividend.
 _SMALLEST_SPLIT = 1.2
 
 

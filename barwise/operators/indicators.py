@@ -51,15 +51,13 @@ def with_price_overlays(bars: DataFrame, band_width: float = BOLLINGER_WIDTH) ->
     The bands lie ``band_width`` population deviations either side of the 20-bar mean. Spark
     drops the windows of whichever lines are not selected afterwards.
     """
+    measured = bars.withColumn("deviation", F.stddev_pop("close").over(last_bars(BOLLINGER_WINDOW)))
     means = with_moving_averages(
-        bars, bb_mid=BOLLINGER_WINDOW, ma_50=SHORT_AVERAGE, ma_200=LONG_AVERAGE
+        measured, bb_mid=BOLLINGER_WINDOW, ma_50=SHORT_AVERAGE, ma_200=LONG_AVERAGE
     )
-    spread = band_width * F.stddev_pop("close").over(last_bars(BOLLINGER_WINDOW))
-    bands = {
-        "bb_upper": F.col("bb_mid") + F.col("spread"),
-        "bb_lower": F.col("bb_mid") - F.col("spread"),
-    }
-    return means.withColumn("spread", spread).withColumns(bands).drop("spread")
+    middle, reach = F.col("bb_mid"), band_width * F.col("deviation")
+    bands = {"bb_upper": middle + reach, "bb_lower": middle - reach}
+    return means.withColumns(bands).drop("deviation")
 
 
 def _with_recurrences(

@@ -70,7 +70,8 @@ def market_model(
     Every stock has a row. Its fit is NULL under ``min_days`` or if the benchmark never varied.
     """
     own, market, n_days = F.col("daily_return"), F.col("benchmark_return"), F.col("n_days")
-    sums = stock_returns(histories, benchmark).groupBy("ticker").agg(
+    pairs = stock_returns(histories, benchmark)
+    sums = pairs.groupBy("ticker").agg(
         F.regr_count(own, market).alias("n_days"),
         F.regr_avgx(own, market).alias("market_mean"),
         F.regr_avgy(own, market).alias("own_mean"),

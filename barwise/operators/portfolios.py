@@ -16,6 +16,8 @@ from barwise.operators.returns import return_bars, return_series
 from barwise.operators.skew import fan_out_join
 from barwise.operators.watchlists import BLOCK_KEY, MEMBER_KEY, distinct_members, member_blocks
 
+MAX_BROADCAST_BENCHMARKS = 200
+
 
 def _so_far() -> WindowSpec:
     in_order = Window.partitionBy("watchlist_id").orderBy("date")
@@ -43,6 +45,10 @@ def _with_own_benchmark(days: DataFrame, histories: DataFrame, watchlists: DataF
         "date",
         F.col("daily_return").alias("benchmark_return"),
     )
+    # Nearly everybody names the same index. A few series are broadcast; many are shuffled by
+    # ticker and date, which spreads the popular one over the calendar.
+    if in_use.count() <= MAX_BROADCAST_BENCHMARKS:
+        benchmarks = F.broadcast(benchmarks)
     return days.join(benchmarks, ["benchmark_ticker", "date"], "left")
 
 

@@ -31,13 +31,18 @@ def risk_table(histories: DataFrame) -> DataFrame:
 
     The full-period figure looks at later bars too, so it describes and must not feed a forecast.
     """
-    deviation = F.stddev_samp("daily_return").over(whole_series())
-    return with_rolling_volatility(with_drawdown(return_bars(stocks(histories)))).select(
+    bars = with_drawdown(return_bars(stocks(histories))).withColumns(
+        {
+            "deviation": F.stddev_samp("daily_return").over(whole_series()),
+            "max_drawdown": F.min("drawdown").over(so_far()),
+        }
+    )
+    return with_rolling_volatility(bars).select(
         "date",
         "ticker",
         F.col("volatility").alias("rolling_volatility_30d"),
-        annualised_deviation(deviation).alias("annualised_volatility"),
-        F.min("drawdown").over(so_far()).alias("max_drawdown"),
+        annualised_deviation(F.col("deviation")).alias("annualised_volatility"),
+        "max_drawdown",
     )
 
 
@@ -68,7 +73,8 @@ def drawdown_episodes(histories: DataFrame) -> DataFrame:
             "next_date": F.lead("date").over(by_date()),
         }
     )
-    return bars.where(~at_peak).groupBy("ticker", "peak_date").agg(
+    under_water = bars.where(~at_peak)
+    return under_water.groupBy("ticker", "peak_date").agg(
         F.max("peak").alias("peak_close"),
         F.min(F.struct("close", "date"))["date"].alias("trough_date"),
         drawdown(F.min("close"), F.max("peak")).alias("depth"),

@@ -111,8 +111,8 @@ def date_slice_returns(
     spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Sum up each requested stock's return and alpha over the dates picked in the slicer."""
-    stock_returns = returns.stock_returns(load_histories(spark, data_dir), benchmark)
-    return dashboard.slice_summaries(read_input(spark, data_dir, "chart_requests"), stock_returns)
+    requests = read_input(spark, data_dir, "chart_requests")
+    return dashboard.slice_summaries(requests, load_histories(spark, data_dir), benchmark)
 
 
 def export_report(

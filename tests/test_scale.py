@@ -14,6 +14,7 @@ from barwise.operators import (
     graph,
     panel,
     peers,
+    portfolios,
     ranking,
     returns,
     skew,
@@ -149,3 +150,9 @@ def test_versions_of_a_busy_bar_are_stitched_across_pieces(spark):
     feed = frame(spark, records, "vendor_bars")
     expected = run_sql(SQL["bar_version_history"], vendor_bars=feed.toArrow())
     assert_same_rows(versions.version_history(feed, max_records=20), expected)
+
+
+def test_many_benchmarks_are_joined_without_a_broadcast_hint(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(portfolios, "MAX_BROADCAST_BENCHMARKS", 1)
+    name = "benchmark_relative_performance"
+    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
