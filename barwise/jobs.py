@@ -44,6 +44,7 @@ def _sql_files() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in ("barwise.plans", "barwise.streaming")
         for file in (resources.files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }
 
 

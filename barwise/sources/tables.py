@@ -7,7 +7,8 @@ numbered marker file, created last, names the folders that make up the table::
     <table>/data/<random name>/part-...
     <table>/versions/00000001.json
 
-Readers follow the highest marker. Nothing is ever deleted, so earlier versions stay readable.
+Readers follow the highest marker, counting up from 1, so none may be removed. No data is deleted
+either, so earlier versions stay readable.
 """
 
 import json
@@ -59,8 +60,14 @@ class Table:
 
     def versions(self) -> Iterator[Version]:
         """All versions, newest first."""
-        for name in reversed(self._markers.names()):
-            yield self.version(int(name.removesuffix(".json")))
+        # A stream leaves many thousands of markers, so the last is searched for and not listed.
+        latest, stride = 0, 1
+        while stride:
+            if self._markers.has(_marker_name(latest + stride)):
+                latest, stride = latest + stride, stride * 2
+            else:
+                stride //= 2
+        return map(self.version, range(latest, 0, -1))
 
     def current(self) -> Version | None:
         """The version that readers get, if any was published."""
@@ -176,7 +183,8 @@ class KeyedTable(Table):
 
     An upsert writes only the changed rows, and readers pick each key's winner: the row with the
     greatest ``newest_by`` values, then the one written last. Applying the same changes twice
-    therefore changes nothing. Once ``max_folders`` writes have piled up, the next folds them.
+    therefore changes nothing. Once ``max_folders`` writes have piled up, the next folds the small
+    ones together and leaves the bulk of the table where it is.
     """
 
     _WRITE_NO = "_write_no"
@@ -209,10 +217,17 @@ class KeyedTable(Table):
         folders = before.folders if before else []
         rows = changes.withColumn(self._WRITE_NO, F.lit(_next_number(before)))
         if len(folders) >= self.max_folders:
-            stored = super()._load(folders, rows.schema)
-            folders, rows = [], self._winners(stored.unionByName(rows))
+            n_kept = self._large_folders(folders)
+            stored = super()._load(folders[n_kept:], rows.schema)
+            folders, rows = folders[:n_kept], self._winners(stored.unionByName(rows))
         return self._commit(before, [*folders, self._write(rows)], rows.schema, {})
 
+    def _large_folders(self, folders: Sequence[str]) -> int:
+        """How many of the oldest folders each outweigh all later ones together."""
+        sizes = [Folder(self.spark, location).size() for location in self.locations(folders)]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return next(outweighed, len(sizes) - 1)
+
     def _layout(self) -> dict[str, Any]:
         return {"kind": "keyed", "key": list(self.key), "newest_by": list(self.newest_by)}
 

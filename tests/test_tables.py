@@ -35,8 +35,9 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path, monkeypatch):
     assert fast.read().count() == 1
 
 
-def test_upserts_keep_the_newest_row_also_after_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["time"], max_folders=2)
+@pytest.mark.parametrize("max_folders", [1, 2])
+def test_upserts_keep_the_newest_row_also_after_folding(spark, tmp_path, max_folders):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["time"], max_folders)
     batches = [
         [("a", 5, "kept"), ("b", 1, "old")],
         [("a", 4, "late")],
@@ -45,11 +46,22 @@ def test_upserts_keep_the_newest_row_also_after_folding(spark, tmp_path):
     ]
     schema = "key STRING, time INT, note STRING"
     versions = [table.upsert(frame(spark, rows, schema)) for rows in batches]
-    assert [len(version.folders) for version in versions] == [1, 2, 1, 2]
+    assert max(len(version.folders) for version in versions) == max_folders
     assert sorted(table.read().collect()) == [("a", 5, "kept"), *batches[2]]
     assert sorted(table.last_changes(versions[2]).collect()) == batches[2]
 
 
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_folders=3)
+    versions = [
+        table.upsert(spark.range(size).selectExpr("id", f"{number} AS number"))
+        for number, size in enumerate([50_000, 1, 1, 1, 1, 1])
+    ]
+    assert list(table.versions()) == versions[::-1]
+    assert {version.folders[0] for version in versions} == set(versions[0].folders)
+    assert dict(table.read().groupBy("number").count().collect()) == {0: 49_999, 5: 1}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
