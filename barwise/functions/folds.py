@@ -18,6 +18,11 @@ def named_struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` one time. A lambda would compute it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 @dataclass(frozen=True)
 class Fold:
     """A state that begins as ``start`` and that ``step`` advances by each of ``values``."""
@@ -37,8 +42,7 @@ class Fold:
         def cut(values: Column) -> Column:
             return F.zip_with(starts, counts, lambda a, b: F.slice(values, a + 1, b - a))
 
-        # As the argument of a lambda, the values are computed once and not once per piece.
-        pieces = F.transform(F.array(self.values), cut)[0]
+        pieces = once(self.values, cut)
         return running(pieces, self.start, lambda state, run: F.aggregate(run, state, self.step))
 
 

@@ -33,19 +33,19 @@ def initial_state(closes: Column) -> Column:
 
 
 def _advance(state: Column, close: Column) -> Column:
-    n_bars, move, zero = state["n_bars"] + 1, close - state["close"], F.lit(0.0)
+    n_before, last, zero = state["n_bars"], state["close"], F.lit(0.0)
     fast = _moved(state["fast"], close, span_weight(MACD_FAST))
     slow = _moved(state["slow"], close, span_weight(MACD_SLOW))
     signal = _moved(state["signal"], fast - slow, span_weight(MACD_SIGNAL))
-    seed = F.when(n_bars == MACD_SLOW, fast - slow).otherwise(zero)
+    seed = F.when(n_before == MACD_SLOW - 1, fast - slow).otherwise(zero)
     return named_struct(
-        n_bars=n_bars,
+        n_bars=n_before + 1,
         close=close,
-        gain=_moved(state["gain"], F.greatest(move, zero), 1 / RSI_WINDOW),
-        loss=_moved(state["loss"], F.greatest(-move, zero), 1 / RSI_WINDOW),
+        gain=_moved(state["gain"], F.greatest(close - last, zero), 1 / RSI_WINDOW),
+        loss=_moved(state["loss"], F.greatest(last - close, zero), 1 / RSI_WINDOW),
         fast=fast,
         slow=slow,
-        signal=F.when(n_bars > MACD_SLOW, signal).otherwise(seed),
+        signal=F.when(n_before >= MACD_SLOW, signal).otherwise(seed),
     )
 
 

@@ -1,14 +1,10 @@
-"""Figures of a whole series, computed from its array of closes in date order.
-
-No per-element lambda may index an outer array: Spark can inline that array's expression, and
-would then rebuild it for every element.
-"""
+"""Figures of a whole series, computed from its array of closes in date order."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import drawdown, price_return
-from barwise.functions.folds import Fold, named_struct
+from barwise.functions.folds import Fold, named_struct, once
 from barwise.functions.numeric import snapped
 
 
@@ -32,15 +28,15 @@ def trailing_return(closes: Column, bars: int) -> Column:
     return price_return(nth_latest(closes), nth_latest(closes, bars))
 
 
+def total(values: Column) -> Column:
+    """The sum of the values."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+
+
 def trailing_mean(closes: Column, bars: int) -> Column:
     """The mean of the last ``bars`` closes, NULL in a shorter series."""
-    mean = F.aggregate(
-        last_values(closes, bars),
-        F.lit(0.0),
-        lambda total, close: total + close,
-        lambda total: snapped(total / bars, nth_latest(closes)),
-    )
-    return F.when(F.size(closes) >= bars, mean)
+    mean = total(last_values(closes, bars)) / bars
+    return F.when(F.size(closes) >= bars, once(mean, lambda m: snapped(m, nth_latest(closes))))
 
 
 def daily_returns(closes: Column) -> Column:
@@ -49,30 +45,22 @@ def daily_returns(closes: Column) -> Column:
     return F.zip_with(closes, previous, price_return)
 
 
-def moments(values: Column) -> Fold:
-    """The count ``n``, ``mean`` and summed ``squares`` about the mean of the non-null values.
-
-    Welford's update is stable, and leaves the squares of a constant series at exactly zero.
-    """
-
-    def add(before: Column, x: Column) -> Column:
-        n, distance = before["n"] + 1, x - before["mean"]
-        mean = before["mean"] + distance / n
-        after = named_struct(n=n, mean=mean, squares=before["squares"] + distance * (x - mean))
-        return F.when(x.isNull(), before).otherwise(after)
-
-    zero = F.lit(0.0)
-    return Fold(values, named_struct(n=zero, mean=zero, squares=zero), add)
-
+def moments(values: Column) -> Column:
+    """A struct of the count ``n``, ``mean`` and sample ``deviation`` of the non-null values."""
 
-def mean_of(totals: Column) -> Column:
-    """The mean in a state of ``moments``; NULL without a value."""
-    return F.when(totals["n"] > 0, totals["mean"])
+    def about(known: Column, mean: Column) -> Column:
+        n = F.size(known)
+        squares = F.aggregate(known, F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
+        return named_struct(n=n, mean=mean, deviation=F.when(n > 1, F.sqrt(squares / (n - 1))))
 
+    def of(known: Column) -> Column:
+        # Summing would give equal values a mean that is slightly off, and so some deviation.
+        lowest = F.array_min(known)
+        average = F.try_divide(total(known), F.size(known))
+        mean = F.when(lowest == F.array_max(known), lowest).otherwise(average)
+        return once(mean, lambda centre: about(known, centre))
 
-def deviation_of(totals: Column) -> Column:
-    """The sample deviation in a state of ``moments``; NULL under two values."""
-    return F.when(totals["n"] > 1, F.sqrt(totals["squares"] / (totals["n"] - 1)))
+    return once(F.array_compact(values), of)
 
 
 def drawdowns(closes: Column) -> Fold:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import annualised_deviation
+from barwise.functions.series import total
 from barwise.kernels import allocation
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import return_series
@@ -52,8 +53,7 @@ def _solve_by_pricing(members: DataFrame, step: int) -> DataFrame:
     newcomers. All others are then priced against that mix across the cluster, and the most
     helpful come in next. When none would help, the mix is best for the whole list.
     """
-    products = F.zip_with("exposure", "mix", lambda own, mix: own * mix)
-    covariance = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    covariance = total(F.zip_with("exposure", "mix", lambda own, mix: own * mix))
     helps = F.col("weight").isNull() & (covariance < F.col("variance") * (1 - _GAP / 2))
     working = top_per_group(members, ["watchlist_id"], ["ticker"], step).drop("place")
     while True:

@@ -38,14 +38,14 @@ def varying_stock_returns(histories: DataFrame, min_returns: int = MIN_SHARED_RE
     They are written to the shared folder, because every use takes several passes over them.
     """
     returns = return_series(stocks(histories))
-    measured = materialise(returns.withColumn("moments", series.moments(F.col("values")).last()))
-    return measured.where((F.col("moments.n") >= min_returns) & (F.col("moments.squares") > 0))
+    measured = materialise(returns.withColumn("moments", series.moments(F.col("values"))))
+    return measured.where((F.col("moments.n") >= min_returns) & (F.col("moments.deviation") > 0))
 
 
 def standardised() -> Column:
     """The ``values`` of ``varying_stock_returns`` in deviations from their mean."""
     moments = F.col("moments")
-    return F.transform("values", lambda x: (x - moments["mean"]) / series.deviation_of(moments))
+    return F.transform("values", lambda x: (x - moments["mean"]) / moments["deviation"])
 
 
 def forward_return(bars_ahead: int) -> Column:

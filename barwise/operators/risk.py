@@ -51,9 +51,9 @@ def latest_risk(histories: DataFrame) -> DataFrame:
     closes, recent, falls = F.col("bars.close"), F.col("recent"), F.col("falls")
     recent_returns = series.daily_returns(series.last_values(closes, VOLATILITY_WINDOW + 1))
     folded = stocks(histories).withColumns(
-        {"recent": series.moments(recent_returns).last(), "falls": series.drawdowns(closes).last()}
+        {"recent": series.moments(recent_returns), "falls": series.drawdowns(closes).last()}
     )
-    deviation = F.when(recent["n"] == VOLATILITY_WINDOW, series.deviation_of(recent))
+    deviation = F.when(recent["n"] == VOLATILITY_WINDOW, recent["deviation"])
     return folded.select(
         "ticker",
         series.nth_latest(F.col("bars"))["date"].alias("date"),

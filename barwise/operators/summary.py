@@ -27,26 +27,26 @@ from barwise.settings import (
 def _folds() -> dict[str, Fold]:
     """The recurrences over ``closes`` that a summary is read from, by column name."""
     closes = F.col("closes")
-    return {
-        "return_moments": series.moments(series.daily_returns(closes)),
-        "drawdowns": series.drawdowns(closes),
-        "momentum": momentum.states(closes),
-    }
+    return {"drawdowns": series.drawdowns(closes), "momentum": momentum.states(closes)}
 
 
 def _figures(folded: DataFrame, risk_free: float) -> DataFrame:
-    returns = F.col("return_moments")
+    """Add the whole-period figures to rows of ``closes``, their ``returns`` and the folds."""
+    moments = F.col("moments")
     percentages = {
         "return_1y_pct": percent(series.trailing_return(F.col("closes"), BARS_PER_YEAR)),
-        "annualised_return_pct": percent(annualised_mean(series.mean_of(returns))),
-        "annualised_volatility_pct": percent(annualised_deviation(series.deviation_of(returns))),
+        "annualised_return_pct": percent(annualised_mean(moments["mean"])),
+        "annualised_volatility_pct": percent(annualised_deviation(moments["deviation"])),
         "max_drawdown_pct": percent(F.col("drawdowns.worst")),
     }
     sharpe = sharpe_ratio(
         F.col("annualised_return_pct") / 100, F.col("annualised_volatility_pct") / 100, risk_free
     )
-    figures = folded.withColumns({"n_returns": returns["n"], **percentages})
-    return figures.withColumn("sharpe_ratio", rounded(sharpe))
+    return (
+        folded.withColumn("moments", series.moments(F.col("returns")))
+        .withColumns({"n_returns": moments["n"], **percentages})
+        .withColumn("sharpe_ratio", rounded(sharpe))
+    )
 
 
 def _summaries(figures: DataFrame, buy_below: float, sell_above: float, *keep: str) -> DataFrame:
@@ -71,7 +71,8 @@ def stock_figures(histories: DataFrame, risk_free: float = RISK_FREE_RATE) -> Da
     """
     states = {name: fold.last() for name, fold in _folds().items()}
     closes = stocks(histories).select("ticker", F.col("bars.close").alias("closes"))
-    return _figures(closes.withColumns(states), risk_free)
+    folded = closes.withColumns({"returns": series.daily_returns(F.col("closes")), **states})
+    return _figures(folded, risk_free)
 
 
 def summary_table(
@@ -89,19 +90,20 @@ def summary_table(
 
 def _monthly_lookbacks(only: Sequence[date]) -> Column:
     """For each month with a bar, the next ``as_of`` and the ``start`` and ``end`` of its bars."""
-    days = F.array_distinct(F.transform("bars", lambda bar: F.last_day(bar["date"]) + 1))
-    if only:
-        days = F.array_intersect(days, F.array(*map(day_of, only)))
 
     def bars_before(limit: Column) -> Column:
         earlier = F.size(F.filter("bars", lambda bar: bar["date"] < limit))
         return F.when(series.earliest(F.col("bars"))["date"] < limit, earlier).otherwise(0)
 
-    def lookback(as_of: Column) -> Column:
+    def at_month_end(bar: Column, index: Column) -> Column:
+        as_of, next_date = F.last_day(bar["date"]) + 1, F.get("bars", index + 1)["date"]
+        is_due = next_date.isNull() | (next_date >= as_of)
+        if only:
+            is_due &= as_of.isin(*map(day_of, only))
         start = bars_before(as_of - LOOKBACK_DAYS)
-        return named_struct(as_of=as_of, start=start, end=bars_before(as_of))
+        return F.when(is_due, named_struct(as_of=as_of, start=start, end=index + 1))
 
-    return F.transform(days, lookback)
+    return F.array_compact(F.transform("bars", at_month_end))
 
 
 def monthly_summaries(histories: DataFrame, only: Sequence[date] = ()) -> DataFrame:
@@ -117,13 +119,14 @@ def monthly_summaries(histories: DataFrame, only: Sequence[date] = ()) -> DataFr
         .withColumn("start", F.explode(F.array_distinct("lookbacks.start")))
         .withColumn("lookbacks", F.filter("lookbacks", lambda own: own["start"] == start))
         .withColumn("closes", F.slice("bars.close", start + 1, F.size("bars")))
+        .withColumn("returns", series.daily_returns(F.col("closes")))
     )
     lengths = F.transform("lookbacks.end", lambda end: end - start)
     states = (fold.at(lengths).alias(name) for name, fold in _folds().items())
     months = F.arrays_zip(F.col("lookbacks.as_of").alias("as_of"), lengths.alias("length"), *states)
-    folded = passes.select("ticker", "closes", F.inline(months))
-    figures = _figures(folded.withColumn("closes", F.slice("closes", 1, "length")), RISK_FREE_RATE)
-    return _summaries(figures, BUY_BELOW_RSI, SELL_ABOVE_RSI, "as_of")
+    visible = {name: F.slice(name, 1, "length") for name in ("closes", "returns")}
+    folded = passes.select("ticker", *visible, F.inline(months)).withColumns(visible)
+    return _summaries(_figures(folded, RISK_FREE_RATE), BUY_BELOW_RSI, SELL_ABOVE_RSI, "as_of")
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Put each watchlist's members on one calendar, so that their returns cover the same days.
 -- uses: member_grid
 WITH carried AS (
     SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY watchlist_id, ticker ORDER BY date)

@@ -1,3 +1,4 @@
+-- Show whether prices went on or turned back 1, 5 and 20 bars after a large move.
 -- uses: bars anomalies_table
 SELECT anomaly_type, horizon, count(*) AS n_events, avg(outcome) AS mean_forward_return,
        median(outcome) AS median_forward_return, avg((outcome > 0)::INT) AS share_positive

@@ -1,3 +1,4 @@
+-- Record every adjusted close that each bar has had, so that past reports can be explained.
 -- uses: usable_records
 WITH marked AS (
     SELECT *, adj_close IS DISTINCT FROM lag(adj_close) OVER w AS is_change

@@ -1,3 +1,4 @@
+-- Measure each member against the benchmark that its watchlist chose.
 -- uses: bars members
 SELECT watchlist_id, own.ticker, benchmark_ticker, count(own.r - b.r) AS n_days,
        avg(own.r - b.r) * 252 AS annualised_alpha, avg((own.r > b.r)::INT) AS beat_rate,

@@ -1,3 +1,4 @@
+-- List the closes that broke out of their Bollinger bands.
 -- uses: indicator_bars
 SELECT date, ticker, close, bb_upper, bb_lower, if(close > bb_upper, 'upper', 'lower') AS side,
        (close - bb_lower) / (bb_upper - bb_lower) AS percent_b

@@ -1,3 +1,4 @@
+-- Publish the seven report tables from the stored prices, and list their row counts.
 -- uses: bars stock_bars members anomalies_table
 SELECT 'prices' AS table_name, count(*) AS n_rows FROM bars
 UNION ALL SELECT unnest(['returns', 'technicals', 'risk']), count(*) FROM stock_bars

@@ -1,3 +1,4 @@
+-- List where a stock lacks trading days, so that one "daily" return covers several.
 -- uses: bars
 SELECT a.ticker, a.date AS last_bar_date, b.date AS next_bar_date, count(*) AS n_missing,
        b.r AS gap_return

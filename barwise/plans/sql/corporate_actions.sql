@@ -1,3 +1,4 @@
+-- List the splits and dividends for which the vendor has restated a ticker's past.
 -- uses: usable_records
 WITH fetched AS (
     SELECT *, adj_close / close AS factor

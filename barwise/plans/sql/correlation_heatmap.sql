@@ -1,3 +1,4 @@
+-- Turn each watchlist's published correlation matrix into labelled cells.
 -- uses: aligned_returns
 SELECT watchlist_id, ticker_a, ticker_b,
        CASE WHEN min(x) < max(x) AND min(y) < max(y)

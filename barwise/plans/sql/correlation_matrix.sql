@@ -1,3 +1,4 @@
+-- Correlate the daily returns of each watchlist's members, carrying closes over gaps.
 -- uses: aligned_returns correlation_heatmap
 SELECT watchlist_id, ticker_a AS ticker, n_dates, list(correlation ORDER BY ticker_b)
     AS correlations

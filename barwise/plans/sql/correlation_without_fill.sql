@@ -1,3 +1,4 @@
+-- Correlate each pair of a watchlist's members over the days on which all really traded.
 -- uses: member_grid
 WITH moved AS (
     SELECT *, close / nullif(lag(close) OVER w, 0) - 1 AS r

@@ -1,3 +1,4 @@
+-- Prepare the overview page: each watchlist's cards, and all prices rebased to 100.
 -- uses: members summary_table rebased_prices
 SELECT watchlist_id, (row_number() OVER (PARTITION BY watchlist_id ORDER BY position))::INT
     AS card_no,

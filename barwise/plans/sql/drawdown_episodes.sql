@@ -1,3 +1,4 @@
+-- List each fall from a peak: how deep it went, how long it lasted and when it ended.
 -- uses: stock_bars
 WITH falls AS (
     SELECT ticker, min(bar_no) AS first_bar, max(bar_no) AS last_bar, count(*) AS n_bars,

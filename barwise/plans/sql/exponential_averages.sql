@@ -1,3 +1,4 @@
+-- Smooth every series' close over 12, 26, 50 and 200 bars.
 -- uses: bars
 WITH RECURSIVE smoothed AS (
     SELECT date, ticker, bar_no, close AS e12, close AS e26, close AS e50, close AS e200

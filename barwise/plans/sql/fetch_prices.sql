@@ -1,3 +1,4 @@
+-- Replace the raw CSV store with the two years of bars in the vendor's frames.
 -- uses: quotes
 SELECT date, ticker, open, high, low, close, volume
 FROM quotes WHERE is_usable AND date BETWEEN '2023-07-04' AND '2025-07-02'

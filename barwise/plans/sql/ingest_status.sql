@@ -1,3 +1,4 @@
+-- Show what each download brought for each ticker that it asked for.
 -- uses: quotes
 WITH counted AS (
     SELECT download_id, ticker, count(DISTINCT date) FILTER (close IS NOT NULL) AS n_rows,

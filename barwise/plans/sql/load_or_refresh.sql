@@ -1,3 +1,4 @@
+-- Serve each watchlist from its cache while that is fresh, or else from its latest download.
 -- uses: source_freshness load_raw_csv quotes
 WITH latest AS (
     SELECT watchlist_id, first(download_id ORDER BY fetched_at DESC, download_id DESC)

@@ -1,3 +1,4 @@
+-- Type the lines of the cached CSV files, and set malformed ones aside.
 SELECT file_id, line_no, try_cast(f[1] AS DATE) AS date, f[2] AS ticker,
        try_cast(f[3] AS DOUBLE) AS open, try_cast(f[4] AS DOUBLE) AS high,
        try_cast(f[5] AS DOUBLE) AS low, try_cast(f[6] AS DOUBLE) AS close,

@@ -1,3 +1,4 @@
+-- Take the market's pulse each day: risers, fallers, uptrends and large moves.
 -- uses: indicator_bars
 SELECT date, count(*) AS n_stocks, count(*) FILTER (r > 0) AS n_up, count(*) FILTER (r < 0)
     AS n_down,

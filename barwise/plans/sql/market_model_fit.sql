@@ -1,3 +1,4 @@
+-- Split each stock's returns into what the benchmark explains and what is its own.
 -- uses: stock_bars
 WITH pairs AS (
     SELECT ticker, r, benchmark_return AS b FROM stock_bars WHERE r IS NOT NULL AND b IS NOT NULL

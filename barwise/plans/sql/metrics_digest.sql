@@ -1,3 +1,4 @@
+-- Print each watchlist's summary as a block of fixed-width text, one line per stock.
 -- uses: members summary_table
 SELECT watchlist_id, count(*) AS n_stocks, string_agg(concat_ws(' | ',
     rpad(shown, greatest(12, length(shown))::INT, ' '),

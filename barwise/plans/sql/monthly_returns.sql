@@ -1,3 +1,4 @@
+-- Give each stock's return per calendar month beside the benchmark's.
 -- uses: bars
 WITH months AS (
     SELECT ticker, is_stock, date_trunc('month', date)::DATE AS month_start,

@@ -1,3 +1,4 @@
+-- Find, exactly, the five stocks in the whole market that move most like each stock.
 -- uses: stock_bars
 WITH pairs AS (
     SELECT a.ticker, b.ticker AS peer, round_even(corr(a.r, b.r) * 1000, 0) / 1000 AS correlation,

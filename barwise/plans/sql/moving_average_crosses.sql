@@ -1,3 +1,4 @@
+-- List the golden and death crosses of the 50-bar and 200-bar means.
 -- uses: indicator_bars
 SELECT date, ticker, if(ma_50 - ma_200 > 1e-9 * abs(ma_200), 'golden', 'death') AS cross_type,
        ma_50, ma_200

@@ -1,3 +1,4 @@
+-- Follow each watchlist day by day as an equally weighted portfolio, against its benchmark.
 -- uses: bars portfolio_days
 SELECT watchlist_id, d.date, n_members, p AS portfolio_return, value - 1 AS cumulative_return,
        b.r AS benchmark_return, p - b.r AS alpha

@@ -1,3 +1,4 @@
+-- Give the return and risk of each watchlist held as an equally weighted portfolio.
 -- uses: portfolio_days
 SELECT watchlist_id, count(*) AS n_days, avg(p) * 252 AS annualised_return,
        stddev_samp(p) * sqrt(252) AS annualised_volatility,

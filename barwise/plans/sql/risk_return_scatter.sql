@@ -1,3 +1,4 @@
+-- Place each stock by volatility and one-year return, and mark the efficient frontier.
 -- uses: stock_figures
 SELECT ticker, annualised_volatility_pct, annualised_return_pct, return_1y_pct,
        CASE WHEN annualised_volatility_pct IS NOT NULL AND return_1y_pct IS NOT NULL

@@ -1,3 +1,4 @@
+-- Give each stock bar its rolling and full-period volatility and its worst drawdown so far.
 -- uses: stock_bars
 SELECT date, ticker,
        CASE WHEN count(r) OVER w30 = 30 THEN stddev_samp(r) OVER w30 * sqrt(252) END

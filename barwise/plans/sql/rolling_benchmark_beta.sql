@@ -1,3 +1,4 @@
+-- Track each stock's beta and correlation to the benchmark over a moving 60 days.
 -- uses: stock_bars
 SELECT date, ticker,
        CASE WHEN min(b) OVER w < max(b) OVER w THEN regr_slope(r, b) OVER w END AS beta,

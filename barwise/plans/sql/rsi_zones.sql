@@ -1,3 +1,4 @@
+-- Mark each stock bar oversold, neutral or overbought, and say for how long it has been.
 -- uses: indicator_bars
 WITH zoned AS (
     SELECT *, CASE WHEN rsi_14 < 30 THEN 'oversold' WHEN rsi_14 > 70 THEN 'overbought'

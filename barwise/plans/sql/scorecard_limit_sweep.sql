@@ -1,3 +1,4 @@
+-- Try other RSI limits for the scorecard, and see how often they fire and how well.
 -- uses: indicator_bars
 WITH rules AS (
     SELECT 'BUY' AS side, 1 AS direction, unnest([30, 40, 50, 60]) AS rsi_limit

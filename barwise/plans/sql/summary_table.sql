@@ -1,3 +1,4 @@
+-- Sum up each stock in one row, ending in a BUY, HOLD or SELL.
 -- uses: indicator_bars stock_figures
 SELECT ticker, round_even(close * 100, 0) / 100 AS current_price,
        return_1y_pct, annualised_volatility_pct, sharpe_ratio, max_drawdown_pct,

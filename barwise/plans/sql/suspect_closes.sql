@@ -1,3 +1,4 @@
+-- List the stored closes that look like mistakes, one of which can ruin a stock's figures.
 -- uses: bars
 SELECT date, ticker, close, lag(close) OVER w AS close_before, lead(close) OVER w AS close_after,
        CASE WHEN close <= 0 THEN 'not_positive'

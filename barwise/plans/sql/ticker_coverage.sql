@@ -1,3 +1,4 @@
+-- Count each ticker's dates in the store, in the vendor's frames and in the feed.
 -- uses: quotes usable_records
 SELECT ticker,
        count(DISTINCT date) FILTER (source = 'store') AS n_store,

@@ -1,3 +1,4 @@
+-- List each day's five biggest gainers and losers.
 -- uses: stock_bars
 SELECT date, if(r > 0, 'gainer', 'loser') AS side,
        (row_number() OVER (PARTITION BY date, r > 0 ORDER BY abs(r) DESC, ticker))::INT AS place,

@@ -1,3 +1,4 @@
+-- Give each series' return over the last month, quarter, half year, year and its whole life.
 -- uses: bars
 SELECT ticker, len(c) AS n_bars, last_date, c[-1] AS last_close,
        round_even((c[-1] / nullif(c[-21], 0) - 1) * 100 * 100, 0) / 100 AS return_1m_pct,

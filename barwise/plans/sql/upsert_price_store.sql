@@ -1,3 +1,4 @@
+-- Merge new, late and restated feed bars into the price store, and expire the oldest bars.
 -- uses: prices_table ingest_unadjusted_bars
 SELECT *, 'inserted' AS origin
 FROM ingest_unadjusted_bars ANTI JOIN prices_table USING (ticker, date)

@@ -1,3 +1,4 @@
+-- Check every feed record, and list the faulty ones with their reasons.
 SELECT DISTINCT record_id, symbol, concat_ws(',',
     CASE WHEN coalesce(symbol, '') = '' THEN 'no_symbol' END,
     CASE WHEN bar_time IS NULL THEN 'no_time' END,

@@ -1,3 +1,4 @@
+-- Give the facts behind each watchlist's commentary: mood, warnings and best performer.
 -- uses: members summary_table
 SELECT watchlist_id, count(*) AS n_stocks,
        count(*) FILTER (macd_signal = 'Bullish') AS n_bullish,

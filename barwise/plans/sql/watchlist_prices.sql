@@ -1,3 +1,4 @@
+-- Refresh the stale watchlist stores, then list the bars that every store holds.
 -- uses: source_freshness load_raw_csv quotes
 WITH latest AS (
     SELECT watchlist_id, download_id FROM downloads

@@ -14,9 +14,6 @@ _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # Settings that suit these jobs. No result depends on them.
 TUNING = {
-    # Histories are packed with one aggregation buffer per ticker. The default of 128 buffers
-    # makes nearly every task sort its input instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A packed history is small for the work it holds, so small partitions still deserve a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One report needs more generated classes than the default cache holds, and isolated sessions

@@ -1,3 +1,4 @@
+-- Type CSV lines as they land, set malformed ones aside, and account for each file's lines.
 -- uses: load_raw_csv
 SELECT file_id, count(date) AS n_good,
        count(*) FILTER (date IS NULL AND NOT is_skipped) AS n_quarantined,

@@ -1,3 +1,4 @@
+-- Keep hourly counts of the feed's records, unusable records and old bars current.
 -- uses: usable_records
 SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS n_records,
        count(*) FILTER (record_id NOT IN (SELECT record_id FROM usable_records)) AS n_unusable,

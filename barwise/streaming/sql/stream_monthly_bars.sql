@@ -1,3 +1,4 @@
+-- Keep every series' monthly bars current, the unfinished month included.
 -- uses: prices_table
 SELECT ticker, date_trunc('month', date)::DATE AS month_start, count(*) AS n_bars,
        first(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,

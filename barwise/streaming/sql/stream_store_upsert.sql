@@ -1,3 +1,4 @@
+-- Keep an adjusted price store current. The newest fetch of a bar wins, whenever it arrives.
 -- uses: usable_records
 SELECT date, ticker,
        CASE WHEN isfinite(open) THEN open * factor END AS open,
