@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from barwise.functions.numeric import clearly_positive
 from barwise.functions.windows import by_date
 from barwise.operators.frames import all_quotes, requested_tickers, usable_quotes
-from barwise.operators.panel import date_span, stocks, to_bars, to_histories, union_all
+from barwise.operators.panel import (
+    date_span,
+    distinct_bars,
+    stocks,
+    to_bars,
+    to_histories,
+    union_all,
+)
 from barwise.operators.ranking import with_sum_below
 from barwise.operators.returns import with_daily_return
 from barwise.operators.runs import run_dates, with_run_start
@@ -15,6 +22,8 @@ from barwise.settings import BENCHMARK
 
 MIN_STALE_BARS = 5
 SPIKE_FACTOR = 5
+# Two closes of one bar agree if they differ by no more than this share.
+CLOSE_TOLERANCE = 1e-3
 
 
 def download_status(downloads: DataFrame, frames: DataFrame) -> DataFrame:
@@ -136,3 +145,47 @@ def suspect_closes(prices: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame
         .select("date", "ticker", close, before, after, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def reconcile(prices: DataFrame, fresh: DataFrame, tolerance: float = CLOSE_TOLERANCE) -> DataFrame:
+    """Per stored ticker that ``fresh`` bars overlap, how many closes they confirm or restate.
+
+    If the first shared bar is restated and older stored bars were not resent, merging would leave
+    a false jump between them. Such a ticker ``needs_refetch``.
+    """
+    resent = fresh.select(*BAR_KEY, F.col("close").alias("fresh_close"))
+    compared = distinct_bars(prices).join(resent, BAR_KEY, "left")
+    close, is_shared = F.col("close"), F.col("fresh_close").isNotNull()
+    differs = clearly_positive(F.abs(F.col("fresh_close") - close), close, tolerance)
+    first_shared, first_restated = (F.min(F.when(c, F.col("date"))) for c in (is_shared, differs))
+    leaves_a_jump = first_restated.eqNullSafe(first_shared) & (F.min("date") < first_shared)
+    counted = compared.groupBy("ticker").agg(
+        F.count("*").alias("n_stored"),
+        F.count_if(is_shared).alias("n_shared"),
+        F.count_if(differs).alias("n_restated"),
+        first_restated.alias("first_restated"),
+        leaves_a_jump.alias("needs_refetch"),
+    )
+    return counted.where(F.col("n_shared") > 0)
+
+
+def unknown_tickers(prices: DataFrame, members: DataFrame, requests: DataFrame) -> DataFrame:
+    """The tickers that users typed but that have no bars, and how often each was asked for.
+
+    ``suggestion`` is the stored ticker that differs only in case or padding, if there is just one.
+    """
+    uses = union_all(
+        [
+            members.select("ticker", "watchlist_id").distinct(),
+            requests.select("ticker", "request_id").dropna(),
+        ]
+    )
+    typed = uses.groupBy("ticker").agg(
+        F.count("watchlist_id").alias("n_watchlists"), F.count("request_id").alias("n_requests")
+    )
+    known, plain = prices.select("ticker").distinct(), F.upper(F.trim("ticker"))
+    spellings = known.groupBy(plain.alias("plain")).agg(
+        F.when(F.count("*") == 1, F.min("ticker")).alias("suggestion")
+    )
+    unknown = typed.join(known, "ticker", "anti").withColumn("plain", plain)
+    return unknown.join(spellings, "plain", "left").drop("plain")

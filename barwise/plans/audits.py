@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import caches, feed, frames, quality, sketches
+from barwise.operators import caches, feed, frames, panel, quality, sketches
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
 
@@ -17,6 +17,8 @@ __all__ = [
     "calendar_gaps",
     "stale_price_runs",
     "suspect_closes",
+    "store_reconciliation",
+    "unknown_tickers",
 ]
 
 
@@ -67,3 +69,18 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored closes that look like mistakes, one of which can ruin a stock's figures."""
     return quality.suspect_closes(read_input(spark, data_dir, "price_bars"))
+
+
+def store_reconciliation(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Compare the store with the feed before a merge, and find tickers to fetch again in full."""
+    stored = panel.within_lookback(read_input(spark, data_dir, "price_bars"), as_of)
+    fresh = feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of)
+    return quality.reconcile(stored, fresh)
+
+
+def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mistyped or unknown tickers that every other job silently leaves out."""
+    tables = ("price_bars", "watchlist_members", "chart_requests")
+    return quality.unknown_tickers(*(read_input(spark, data_dir, name) for name in tables))
