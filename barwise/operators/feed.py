@@ -104,12 +104,14 @@ def merge_bars(store: DataFrame, changes: DataFrame) -> DataFrame:
     ``action`` is what this merge did to a bar: ``kept``, ``inserted`` or ``replaced``. ``origin``
     is the first change that any merge made to it, so merging the same bars again leaves it alone.
     """
-    fields = [name for name in BAR_COLUMNS if name not in BAR_KEY]
-    change, origin = F.col("change"), F.col("origin")
-    packed = changes.select(*BAR_KEY, F.struct(*fields).alias("change"))
-    paired = store.join(packed, BAR_KEY, "full")
-    merged = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in fields}
-    action = F.when(change.isNull(), "kept").when(origin.isNull(), "inserted").otherwise("replaced")
+    new_names = {name: f"new_{name}" for name in BAR_COLUMNS if name not in BAR_KEY}
+    paired = store.join(changes.withColumnsRenamed(new_names), BAR_KEY, "full")
+    is_kept, origin = F.col("new_close").isNull(), F.col("origin")
+    merged = {
+        name: F.when(is_kept, F.col(name)).otherwise(F.col(new_name))
+        for name, new_name in new_names.items()
+    }
+    action = F.when(is_kept, "kept").when(origin.isNull(), "inserted").otherwise("replaced")
     first_action = F.coalesce(F.nullif(origin, F.lit("kept")), action)
     return paired.withColumns(merged).select(
         *BAR_COLUMNS, first_action.alias("origin"), action.alias("action")

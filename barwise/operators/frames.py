@@ -3,31 +3,41 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import finite, whole_number
 from barwise.operators.panel import within_lookback
 from barwise.operators.ranking import latest_per_key
-from barwise.schemas import BAR_COLUMNS, BAR_KEY, PRICE_FIELDS
+from barwise.schemas import BAR_COLUMNS, BAR_KEY
 
 
-def all_quotes(frames: DataFrame) -> DataFrame:
-    """One row per element of ``quotes``, with the panel's columns; padding has no ``close``."""
-    quote = F.col("quote")
-    cleaned = {
+def _unpack(frames: DataFrame, quotes: Column) -> DataFrame:
+    bar = {
         "date": F.col("bar_time").cast("date"),
-        "ticker": quote["symbol"],
-        **{name: finite(quote[name]) for name in PRICE_FIELDS},
-        "volume": whole_number(quote["volume"]),
+        "ticker": F.col("quote.symbol"),
+        "close": finite(F.col("quote.close")),
     }
-    unpacked = frames.select("*", F.posexplode("quotes").alias("quote_no", "quote"))
-    return unpacked.withColumns(cleaned).drop("bar_time", "quotes", "quote")
+    return frames.select("*", F.posexplode(quotes).alias("quote_no", "quote")).withColumns(bar)
 
 
-def usable_quotes(frames: DataFrame) -> DataFrame:
-    """The quotes that name a ticker and have a close. Their other numbers may be missing."""
-    return all_quotes(frames).where((F.col("ticker") != "") & F.col("close").isNotNull())
+def is_usable() -> Column:
+    """Whether a quote names a ticker and has a close. Its other numbers may be missing."""
+    return (F.col("ticker") != "") & F.col("close").isNotNull()
+
+
+def quoted_closes(frames: DataFrame) -> DataFrame:
+    """The ``date``, ``ticker`` and ``close`` of every quote; padding has no close."""
+    # Naming the two fields before unpacking lets the scan skip the other four.
+    fields = (F.col("quotes")[name].alias(name) for name in ("symbol", "close"))
+    return _unpack(frames, F.arrays_zip(*fields)).select("download_id", "date", "ticker", "close")
+
+
+def quoted_bars(frames: DataFrame) -> DataFrame:
+    """Every quote with all of the panel's columns, and its ``quote_no`` within its frame."""
+    details = {name: finite(F.col("quote")[name]) for name in ("open", "high", "low")}
+    details["volume"] = whole_number(F.col("quote.volume"))
+    return _unpack(frames, F.col("quotes")).withColumns(details).drop("quotes", "quote")
 
 
 def frames_to_bars(frames: DataFrame, as_of: date, per: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +45,7 @@ def frames_to_bars(frames: DataFrame, as_of: date, per: Sequence[str] = ()) -> D
 
     Downloads overlap and disagree after a split or dividend, so the most recent fetch wins.
     """
-    candidates = within_lookback(usable_quotes(frames), as_of)
+    candidates = within_lookback(quoted_bars(frames).where(is_usable()), as_of)
     winners = latest_per_key(candidates, [*per, *BAR_KEY], ["fetched_at", "frame_id", "quote_no"])
     return winners.select(*per, *BAR_COLUMNS)
 

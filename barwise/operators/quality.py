@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import clearly_positive
 from barwise.functions.windows import by_date
-from barwise.operators.frames import all_quotes, requested_tickers, usable_quotes
+from barwise.operators.frames import is_usable, quoted_closes, requested_tickers
 from barwise.operators.panel import (
     date_span,
     distinct_bars,
@@ -34,7 +34,7 @@ def download_status(downloads: DataFrame, frames: DataFrame) -> DataFrame:
     key, n_rows = ["download_id", "ticker"], F.col("n_rows")
     priced_day = F.when(F.col("close").isNotNull(), F.col("date"))
     arrived = (
-        all_quotes(frames)
+        quoted_closes(frames)
         .groupBy(*key)
         .agg(F.count_distinct(priced_day).alias("n_rows"), *date_span(priced_day))
     )
@@ -62,7 +62,7 @@ def load_status(bars: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def repeated_bars(frames: DataFrame) -> DataFrame:
     """The bars quoted more than once: a harmless ``repeat``, or a ``conflict`` of closes."""
-    versions = usable_quotes(frames).groupBy(*BAR_KEY)
+    versions = quoted_closes(frames).where(is_usable()).groupBy(*BAR_KEY)
     counted = versions.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("download_id").alias("n_downloads"),

@@ -44,9 +44,10 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ticker's dates in the store, in the vendor's frames and in the feed."""
+    quotes = frames.quoted_closes(read_input(spark, data_dir, "vendor_frames"))
     return quality.coverage(
         store=read_input(spark, data_dir, "price_bars"),
-        frames=frames.usable_quotes(read_input(spark, data_dir, "vendor_frames")),
+        frames=quotes.where(frames.is_usable()),
         feed=feed.usable_records(read_input(spark, data_dir, "vendor_bars")),
     )
 

@@ -59,6 +59,15 @@ def test_benchmark_is_filtered_at_the_scan_and_broadcast(spark, awkward_dir, pla
     assert "EqualTo(ticker,^IDX)" in plan and "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_status", "duplicate_key_audit", "ticker_coverage", "summary_changes"]
+)
+def test_jobs_that_need_only_closes_read_no_other_prices(spark, awkward_dir, capsys, name):
+    JOBS[name](spark, awkward_dir).explain("formatted")
+    schemas = re.findall("ReadSchema: .*", capsys.readouterr().out)
+    assert schemas and not any("volume" in schema for schema in schemas)
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(JOBS["top_movers"](spark, awkward_dir))
 
