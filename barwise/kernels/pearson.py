@@ -98,9 +98,11 @@ def best_peers(tile: pa.Table, n_peers: int, at_least: float, min_dates: int) ->
     """For each series of returns, its ``n_peers`` best partners in the tile, as ``ticker_b``."""
     tile = tile.sort_by("ticker")
     _, returns = grids.to_grid(tile["dates"], tile["values"])
+    stock = tile["ticker"].combine_chunks().dictionary_encode().indices.to_numpy()
     found = []
     for matrix in _both_ways(tile, returns, min_dates):
-        qualifies = (matrix.values >= at_least) & (matrix.rows[:, None] != matrix.columns)
+        is_other = stock[matrix.rows, None] != stock[matrix.columns]
+        qualifies = is_other & (matrix.values >= at_least)
         # A stable sort leaves ties in ticker order, and on small integers it takes linear time.
         weakness = np.where(qualifies, np.rint(-matrix.values * _SCALE), _SCALE + 1)
         best = np.argsort(weakness.astype(np.int16), axis=1, kind="stable")[:, :n_peers]

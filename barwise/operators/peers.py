@@ -15,12 +15,14 @@ from barwise.operators.correlation import PAIR_SCHEMA
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import standardised, varying_stock_returns
 from barwise.operators.skew import hot_keys, shard_of, with_shard_count
-from barwise.operators.tiles import map_tiles
+from barwise.operators.tiles import Kernel, map_tiles, map_tiles_between
 from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.workspace import materialise
 
 MAX_BLOCK_SIZE = 1024
 
+_PAIR = ["ticker_a", "ticker_b"]
+
 
 def exact_peers(
     histories: DataFrame, n_peers: int = 5, block_size: int = MAX_BLOCK_SIZE
@@ -33,8 +35,10 @@ def exact_peers(
     returns = varying_stock_returns(histories)
     one_tile_per_core = math.isqrt(2 * histories.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(math.ceil(returns.count() / block_size), one_tile_per_core)
-    candidates = _best_in_tiles(returns.withColumn("n_shards", F.lit(n_blocks)), [], n_peers, -1.0)
-    return _best(candidates, n_peers).select("ticker", "place", "peer", "correlation", "n_dates")
+    blocks = returns.withColumn("n_shards", F.lit(n_blocks)).withColumn("block", shard_of("ticker"))
+    candidates = map_tiles(blocks, [], _search(n_peers, at_least=-1.0), PAIR_SCHEMA)
+    best = _named(_best(candidates, n_peers))
+    return best.select("ticker", "place", "peer", "correlation", "n_dates")
 
 
 def approximate_peers(
@@ -42,13 +46,35 @@ def approximate_peers(
     n_peers: int = 5,
     at_least: float = 0.7,
     directions: Directions | None = None,
+    block_size: int = MAX_BLOCK_SIZE,
 ) -> DataFrame:
     """Up to ``n_peers`` peers per stock that correlate by ``at_least``, with the true figure.
 
     Only stocks that share a locality-sensitive bucket are compared, so a few pairs are missed.
     By default the ``directions`` grow with the market, and the share of pairs compared shrinks.
+
+    A crowded bucket is mostly of stocks that are alike, and they find enough peers in their own
+    block of it. Only the stocks that don't are then compared with the whole bucket.
     """
-    returns = varying_stock_returns(histories)
+    filed = _in_buckets(varying_stock_returns(histories), directions)
+    crowded = hot_keys(filed, ["bucket"], block_size)
+    sized = with_shard_count(filed, ["bucket"], crowded)
+    alone = {"part": shard_of("ticker"), "n_shards": F.lit(1), "block": F.lit(0)}
+    search = _search(n_peers, at_least)
+    pairs = map_tiles(sized.withColumns(alone), ["bucket", "part"], search, PAIR_SCHEMA)
+    found = _best(pairs.dropDuplicates(_PAIR), n_peers)
+    if not crowded.isEmpty():
+        found = materialise(found)
+        served = found.where(F.col("place") == n_peers).select(F.col("ticker_a").alias("ticker"))
+        crowd = sized.where(F.col("n_shards") > 1).drop("n_shards")
+        lacking = crowd.join(served, "ticker", "anti")
+        more = map_tiles_between(lacking, crowd, ["bucket"], block_size, search, PAIR_SCHEMA)
+        found = _best(more.unionByName(found.drop("place")).dropDuplicates(_PAIR), n_peers)
+    return _named(found).select("ticker", "peer", "correlation")
+
+
+def _in_buckets(returns: DataFrame, directions: Directions | None) -> DataFrame:
+    """Each series once for every ``bucket`` that it falls into."""
     directions = directions or Directions.for_market(returns.count())
     market = _daily_means(returns)
 
@@ -57,11 +83,7 @@ def approximate_peers(
         return directions.buckets(dates, values, market)
 
     hashed = materialise(returns.withColumn("buckets", buckets("dates", standardised())))
-    filed = hashed.withColumn("bucket", F.explode("buckets"))
-    sized = with_shard_count(filed, ["bucket"], hot_keys(filed, ["bucket"], MAX_BLOCK_SIZE))
-    candidates = _best_in_tiles(sized, ["bucket"], n_peers, at_least)
-    found = candidates.groupBy("ticker", "peer").agg(F.max("correlation").alias("correlation"))
-    return _best(found, n_peers).drop("place")
+    return hashed.select("ticker", "dates", "values", F.explode("buckets").alias("bucket"))
 
 
 def _daily_means(returns: DataFrame) -> dict[int, float]:
@@ -71,17 +93,13 @@ def _daily_means(returns: DataFrame) -> dict[int, float]:
     return dict(means.collect())
 
 
-def _best_in_tiles(
-    returns: DataFrame, group: list[str], n_peers: int, at_least: float
-) -> DataFrame:
-    pairs = map_tiles(
-        returns.withColumn("block", shard_of("ticker")),
-        group,
-        lambda tile: pearson.best_peers(tile, n_peers, at_least, MIN_SHARED_RETURNS),
-        PAIR_SCHEMA,
-    )
-    return pairs.withColumnsRenamed({"ticker_a": "ticker", "ticker_b": "peer"})
+def _search(n_peers: int, at_least: float) -> Kernel:
+    return lambda tile: pearson.best_peers(tile, n_peers, at_least, MIN_SHARED_RETURNS)
+
 
+def _best(pairs: DataFrame, n_peers: int) -> DataFrame:
+    return top_per_group(pairs, ["ticker_a"], [F.desc("correlation"), "ticker_b"], n_peers)
 
-def _best(candidates: DataFrame, n_peers: int) -> DataFrame:
-    return top_per_group(candidates, ["ticker"], [F.desc("correlation"), "peer"], n_peers)
+
+def _named(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumnsRenamed({"ticker_a": "ticker", "ticker_b": "peer"})

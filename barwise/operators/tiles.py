@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.kernels import grids
-from barwise.operators.skew import every_shard
+from barwise.operators.skew import every_shard, hot_keys, shard_of, with_shard_count
+
+Kernel = Callable[[pa.Table], pa.Table]
 
 
 def with_outlines(blocks: DataFrame, carry: bool) -> DataFrame:
@@ -33,18 +35,44 @@ def with_outlines(blocks: DataFrame, carry: bool) -> DataFrame:
     return blocks.unionByName(whole.withColumn("block", every_shard()), allowMissingColumns=True)
 
 
-def map_tiles(
-    blocks: DataFrame, group: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
+def map_tiles(blocks: DataFrame, group: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+    """Apply ``kernel`` to every pair of a group's blocks, and to each block paired with itself."""
+    block, partner = F.col("block"), F.col("partner")
+    places = {
+        "left_block": F.least(block, partner),
+        "right_block": F.greatest(block, partner),
+        "is_left": block <= partner,
+        "is_right": block >= partner,
+    }
+    sent = blocks.withColumn("partner", every_shard()).withColumns(places)
+    return _apply(sent, group, kernel, schema)
+
+
+def map_tiles_between(
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    block_size: int,
+    kernel: Kernel,
+    schema: str,
 ) -> DataFrame:
-    """Apply ``kernel`` to every tile of each group; ``is_left`` and ``is_right`` mark its sides."""
-    sent = blocks.withColumn("partner", every_shard()).select(
-        *group,
-        F.least("block", "partner").alias("left_block"),
-        F.greatest("block", "partner").alias("right_block"),
-        (F.col("block") <= F.col("partner")).alias("is_left"),
-        (F.col("block") >= F.col("partner")).alias("is_right"),
-        "ticker",
-        "dates",
-        "values",
-    )
-    return sent.groupBy(*group, "left_block", "right_block").applyInArrow(kernel, schema)
+    """Apply ``kernel`` to every pair of a block of ``left`` and a block of ``right`` series."""
+    sides = {"left": left, "right": right}
+    large = {side: hot_keys(series, group, block_size) for side, series in sides.items()}
+
+    def send(side: str, other: str) -> DataFrame:
+        dealt = with_shard_count(sides[side], group, large[side])
+        blocks = dealt.withColumn(f"{side}_block", shard_of("ticker")).drop("n_shards")
+        return (
+            with_shard_count(blocks, group, large[other])
+            .withColumn(f"{other}_block", every_shard())
+            .withColumns({f"is_{side}": F.lit(True), f"is_{other}": F.lit(False)})
+        )
+
+    return _apply(send("left", "right").unionByName(send("right", "left")), group, kernel, schema)
+
+
+def _apply(sent: DataFrame, group: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+    tile = [*group, "left_block", "right_block"]
+    series = sent.select(*tile, "is_left", "is_right", "ticker", "dates", "values")
+    return series.groupBy(*tile).applyInArrow(kernel, schema)

@@ -11,7 +11,8 @@ from barwise.models import factor
 from barwise.operators import graph, peers
 from barwise.plans import market
 from barwise.plans.loading import load_histories
-from tests.support import frame, returns_by_date, sample_dir, watchlist_tickers
+from tests.awkward import write_tables
+from tests.support import bar_rows, frame, returns_by_date, sample_dir, watchlist_tickers
 
 
 def all_correlations(data_dir):
@@ -87,6 +88,18 @@ def test_approximate_peers_with_the_buckets_of_a_larger_market(spark, market_siz
     check_approximate_peers(found, data_dir)
 
 
+def test_crowded_buckets_lose_no_peers(spark, tmp_path):
+    random = np.random.default_rng(8)
+    shared, *others = 100 * np.cumprod(1 + random.normal(0, 0.02, (41, 120)), axis=1)
+    series = {f"COPY{n}": shared for n in range(40)}
+    series |= {f"{twin}{n}": closes for n, closes in enumerate(others) for twin in "AB"}
+    data_dir = write_tables(tmp_path, {"price_bars": bar_rows(series)})
+
+    found = peers.approximate_peers(load_histories(spark, data_dir), block_size=10)
+    check_approximate_peers(found, data_dir)
+    assert found.count() == 40 * 5 + 80
+
+
 @pytest.mark.parametrize("max_width", [1000, 40])
 def test_market_factor_is_the_leading_eigenvector(spark, data_dir, max_width):
     returns = returns_by_date(data_dir)
