@@ -9,26 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast of hot keys to 2 MB. A key that misses the list is processed unsplit, and
-# holds no more than one row in this many.
-MAX_HOT_KEYS = 100_000
+from barwise.sources.workspace import materialise
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """The keys with more than ``rows_per_shard`` rows, by hash, and the shards each needs."""
+    """Every key with more than ``rows_per_shard`` rows, by hash, and the shards that it needs.
+
+    The list is written out, so Spark knows its size and broadcasts it only while it is small.
+    """
     sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    return (
-        sizes.where(F.col("count") > rows_per_shard)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("key_hash", F.ceil(F.col("count") / rows_per_shard).cast("int").alias("n_shards"))
-    )
+    n_shards = F.ceil(F.col("count") / rows_per_shard).cast("int")
+    return materialise(sizes.where(n_shards > 1).select("key_hash", n_shards.alias("n_shards")))
 
 
 def with_shard_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``n_shards`` from ``hot_keys``; it is 1 for an ordinary key."""
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    marked = hashed.join(F.broadcast(hot), "key_hash", "left")
+    marked = hashed.join(hot, "key_hash", "left")
     return marked.drop("key_hash").fillna(1, ["n_shards"])
 
 
@@ -48,14 +45,15 @@ def fan_out_join(
     key: Sequence[str],
     spread_by: str,
     rows_per_shard: int = 500,
+    how: str = "inner",
 ) -> DataFrame:
-    """Give each row of ``many`` the ``payload`` of its key, as an inner join.
+    """Give each row of ``many`` the ``payload`` of its key, as an inner or left join.
 
     The rows of a hot key are dealt into shards by the column ``spread_by``, and only that key's
     payload is copied, once per shard.
     """
     hot = hot_keys(many, key, rows_per_shard)
-    dealt = with_shard_count(many, key, hot).withColumn("shard", shard_of(spread_by))
-    copied = with_shard_count(payload, key, hot).withColumn("shard", every_shard())
+    dealt = with_shard_count(many, key, hot).withColumn("salt", shard_of(spread_by))
+    copied = with_shard_count(payload, key, hot).withColumn("salt", every_shard())
     # Broadcasting the narrow side would leave all copies of a hot payload in one task.
-    return dealt.join(copied.hint("merge"), [*key, "shard"]).drop("shard", "n_shards")
+    return dealt.join(copied.hint("merge"), [*key, "salt"], how).drop("salt", "n_shards")

@@ -48,16 +48,28 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in running]
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of the block."""
+    before = spark.conf.get(name)
+    if before == value:
+        # Another thread may be inside such a block, and is the one to put the old value back.
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
     # Left to itself, Spark caches as many partitions as it shuffled, however small they are, and
     # each of them becomes a file in every table that is written from the cache.
-    settings = rows.sparkSession.conf
-    before = settings.get(_COALESCE_CACHES)
-    settings.set(_COALESCE_CACHES, "true")
-    rows.persist()
-    settings.set(_COALESCE_CACHES, before)
+    with with_setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

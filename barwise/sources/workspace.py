@@ -6,9 +6,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.errors import BarwiseError
+from barwise.session import with_setting
 from barwise.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +30,16 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark)}/barwise-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder in the shared one, for as long as the application runs.
 
     This cuts the lineage in a way that outlives any executor, and unlike ``checkpoint`` it
-    gives the optimiser the true size of the rows for planning later joins.
+    gives the optimiser the true size of the rows for planning later joins. The shuffles that
+    led to the rows are of no further use, so their disk space is given back at once.
     """
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path)
+    with with_setting(spark, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression=compression)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
