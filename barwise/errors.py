@@ -19,3 +19,7 @@ class ConcurrentWriteError(BarwiseError):
 
 class RunStoppedError(BarwiseError):
     """A run ended before its report was complete; starting it again resumes it."""
+
+
+class BackdatedError(BarwiseError):
+    """A run is for an earlier moment than what it would replace, so nothing was changed."""

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 
 from barwise.sources.workspace import materialise
 
+# A list of hot keys is broadcast if it has no more entries than this, which is about 2 MB.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> DataFrame:
     """Every key with more than ``rows_per_shard`` rows, by hash, and the shards that it needs.
 
-    The list is written out, so Spark knows its size and broadcasts it only while it is small.
+    A list that is too long to broadcast is written out whole, and joined like any other table.
     """
     sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
     n_shards = F.ceil(F.col("count") / rows_per_shard).cast("int")
-    return materialise(sizes.where(n_shards > 1).select("key_hash", n_shards.alias("n_shards")))
+    hot = sizes.where(n_shards > 1).select("key_hash", n_shards.alias("n_shards"))
+    probe = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(probe) > MAX_BROADCAST_KEYS:
+        return materialise(hot)
+    return F.broadcast(rows.sparkSession.createDataFrame(probe))
 
 
 def with_shard_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -1,9 +1,20 @@
 """Listing folders and handling small marker files, through the session's Hadoop file systems."""
 
+import os
+import re
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from barwise.errors import ConcurrentWriteError
+
+
+def arrow_path(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for an address without escapes, for use inside tasks."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
+
 
 class Folder:
     """A folder that need not exist yet."""
@@ -17,9 +28,13 @@ class Folder:
         """The full path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there, even if empty."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -41,7 +56,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Return false if the name is taken."""
+        """Make a file appear whole or not at all. Return false if the name is taken.
+
+        Of two writers only one succeeds, except on object stores that cannot rename atomically.
+        """
         draft = self._hadoop_path(self._path, f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
@@ -49,7 +67,27 @@ class Folder:
         finally:
             stream.close()
         target = self._hadoop_path(self._path, name)
-        return not self._files.exists(target) and self._files.rename(draft, target)
+        try:
+            if self._files.getUri().getScheme() != "file":
+                return not self._files.exists(target) and self._files.rename(draft, target)
+            # A local rename would overwrite the other writer's file, whereas a link fails.
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, at which there must be nothing yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise ConcurrentWriteError(f"{self.address()} could not be moved to {path}.")
+
+    def remove(self) -> None:
+        """Remove the folder now. Only for one that this run made."""
+        self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run made."""
