@@ -28,10 +28,18 @@ class Hmm:
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, n_states: int) -> "Hmm":
-        """States that tend to last and distort the symbols' frequencies, each in its own way."""
-        noise = np.random.default_rng(0).exponential(size=(len(frequencies), n_states))
+        """Pairs of states that distort the symbols' frequencies, each pair in its own way.
+
+        A pair tends to last, so it can come to stand for a language or a topic. Its two states tend
+        to take turns, so they can learn which symbols follow which.
+        """
+        random, pair = np.random.default_rng(0), np.arange(n_states) // 2
+        shape = len(frequencies), n_states
+        noise = random.exponential(size=shape)[:, pair] * random.uniform(0.3, 1, shape)
         emissions = frequencies[:, None] * noise / noise.sum(axis=1, keepdims=True)
-        transitions = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
+        within = (pair[:, None] == pair) - 0.7 * np.eye(n_states)
+        within /= within.sum(axis=1, keepdims=True)
+        transitions = _INITIAL_STAY * within + (1 - _INITIAL_STAY) / n_states
         return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod

@@ -25,7 +25,7 @@ from barwise.llm.shards import PARCELS, SHARD_BYTES, Shards, Tally, count_shards
 from barwise.llm.words import scramble, split_words
 from barwise.sources.workspace import materialise
 
-N_STATES = 8
+N_STATES = 16
 ITERATIONS = 6
 FREQUENT_TOKENS = 2048
 SEGMENT_TOKENS = 512
@@ -33,7 +33,7 @@ SEGMENT_TOKENS = 512
 # The low bits of a token's hash depend only on its last two bytes, and number its ending.
 _ENDINGS = 256
 _END_TOKEN = np.uint64(0)
-_TOKENS_PER_SLICE = 2**19
+_TOKENS_PER_SLICE = 2**18
 _SUMS_PER_TASK = 64
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 

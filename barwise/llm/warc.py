@@ -24,7 +24,6 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,7 +34,7 @@ from barwise.llm.ragged import bounded_slices
 from barwise.llm.shards import Shards, shard_number
 from barwise.llm.warc_records import REVISIT_PROFILE, Record, payload_digest, read_records
 from barwise.operators.skew import fan_out_join
-from barwise.sources.files import Folder
+from barwise.sources.files import Folder, arrow_path
 from barwise.sources.workspace import materialise
 
 ARCHIVE_BYTES = 32 * 2**20
@@ -190,7 +189,7 @@ def _page_record(page: dict, original: int | None, date: str, copy: int) -> Reco
 def _normalise(source: str, target: str, level: int) -> dict:
     """Rewrite one archive. Its index appears last, so an index never points into half a file."""
     name = source.rpartition("/")[2]
-    files, path = _resolve(source)
+    files, path = arrow_path(source)
     summary, offset = {"archive": name, "n_records": 0, "error": None}, 0
     with (
         files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as packed,
@@ -220,7 +219,7 @@ def _normalise(source: str, target: str, level: int) -> dict:
 
 def _read_members(folder: str, members: list[dict]) -> Iterator[dict]:
     for name, in_archive in groupby(members, key=lambda member: member["archive"]):
-        files, path = _resolve(f"{folder}/{name}")
+        files, path = arrow_path(f"{folder}/{name}")
         with files.open_input_file(path) as file:
             start, ahead = 0, b""
             for member in in_archive:
@@ -262,15 +261,10 @@ def _empty_folder(spark: SparkSession, path: str) -> str:
     return folder.address()
 
 
-def _resolve(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for an address as Hadoop writes it, without escapes."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
-
-
 @contextmanager
 def _new_file(address: str) -> Iterator[BinaryIO]:
     """Write under a hidden name of this attempt's own, and give the file its name when it is whole."""
-    files, path = _resolve(address)
+    files, path = arrow_path(address)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_{uuid.uuid4().hex}"
     files.create_dir(folder)
