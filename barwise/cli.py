@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, get_args, get_origin
 
@@ -18,6 +18,11 @@ from barwise.errors import BarwiseError
 from barwise.jobs import JOBS
 from barwise.session import build_session
 
+# A parameter of any other type can only be given from Python.
+_TYPED_KINDS = (str, int, float, bool, date, datetime)
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def utc_moment(text: str) -> datetime:
     """``now``, or an ISO time that is taken as UTC unless it names a zone."""
@@ -27,10 +32,13 @@ def utc_moment(text: str) -> datetime:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            continue
         flag = f"--{parameter.name.replace('_', '-')}"
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        if parameter.kind is not parameter.KEYWORD_ONLY or kind not in _TYPED_KINDS:
+            continue
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+            continue
         if kind is datetime:
             # A scheduled run that fell back on a fixed moment would silently never move on.
             parser.add_argument(flag, type=utc_moment, required=True, help="UTC time, or 'now'")
@@ -44,11 +52,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, program: str = "barwise") -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="barwise", description="Equity price analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of input tables")
@@ -57,10 +65,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "barwise") -> int:
     """Run one job, then save its result or print the first rows. Return the exit status."""
-    options: dict[str, Any] = vars(build_parser().parse_args(argv))
-    job, data_dir, save = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("save")
+    options: dict[str, Any] = vars(build_parser(jobs, program).parse_args(argv))
+    job, data_dir, save = jobs[options.pop("job")], options.pop("data_dir"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barwise").setLevel(logging.INFO)
     try:
@@ -70,6 +78,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         else:
             result.show(truncate=60)
     except (BarwiseError, AnalysisException) as error:
-        print(f"barwise: {error}", file=sys.stderr)
+        print(f"{program}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.folds import Fold, named_struct
 from barwise.functions.series import earliest
-from barwise.settings import MACD_FAST, MACD_SIGNAL, MACD_SLOW, RSI_WINDOW
+from barwise.settings import STANDARD_WINDOWS, Windows
 
 
 def _moved(average: Column, value: Column, weight: float) -> Column:
@@ -32,38 +32,41 @@ def initial_state(closes: Column) -> Column:
     )
 
 
-def _advance(state: Column, close: Column) -> Column:
+def _advance(state: Column, close: Column, windows: Windows) -> Column:
     n_before, last, zero = state["n_bars"], state["close"], F.lit(0.0)
-    fast = _moved(state["fast"], close, span_weight(MACD_FAST))
-    slow = _moved(state["slow"], close, span_weight(MACD_SLOW))
-    signal = _moved(state["signal"], fast - slow, span_weight(MACD_SIGNAL))
-    seed = F.when(n_before == MACD_SLOW - 1, fast - slow).otherwise(zero)
+    fast = _moved(state["fast"], close, span_weight(windows.macd_fast))
+    slow = _moved(state["slow"], close, span_weight(windows.macd_slow))
+    signal = _moved(state["signal"], fast - slow, span_weight(windows.macd_signal))
+    seed = F.when(n_before == windows.macd_slow - 1, fast - slow).otherwise(zero)
     return named_struct(
         n_bars=n_before + 1,
         close=close,
-        gain=_moved(state["gain"], F.greatest(close - last, zero), 1 / RSI_WINDOW),
-        loss=_moved(state["loss"], F.greatest(last - close, zero), 1 / RSI_WINDOW),
+        gain=_moved(state["gain"], F.greatest(close - last, zero), 1 / windows.rsi),
+        loss=_moved(state["loss"], F.greatest(last - close, zero), 1 / windows.rsi),
         fast=fast,
         slow=slow,
-        signal=F.when(n_before >= MACD_SLOW, signal).otherwise(seed),
+        signal=F.when(n_before >= windows.macd_slow, signal).otherwise(seed),
     )
 
 
-def states(closes: Column, start: Column | None = None) -> Fold:
+def states(
+    closes: Column, start: Column | None = None, windows: Windows = STANDARD_WINDOWS
+) -> Fold:
     """The states that ``closes`` lead through, continuing from ``start`` if given."""
-    return Fold(closes, initial_state(closes) if start is None else start, _advance)
+    start = initial_state(closes) if start is None else start
+    return Fold(closes, start, lambda state, close: _advance(state, close, windows))
 
 
-def readings(state: Column) -> dict[str, Column]:
+def readings(state: Column, windows: Windows = STANDARD_WINDOWS) -> dict[str, Column]:
     """The indicators that a state shows, by column name; each is NULL while it warms up."""
     n_bars = state["n_bars"]
     rsi = F.when(state["loss"] == 0, 100.0).otherwise(
         100 - 100 / (1 + F.try_divide(state["gain"], state["loss"]))
     )
-    macd = F.when(n_bars >= MACD_SLOW, state["fast"] - state["slow"])
-    signal = F.when(n_bars >= MACD_SLOW + MACD_SIGNAL - 1, state["signal"])
+    macd = F.when(n_bars >= windows.macd_slow, state["fast"] - state["slow"])
+    signal = F.when(n_bars >= windows.macd_slow + windows.macd_signal - 1, state["signal"])
     return {
-        "rsi_14": F.when(n_bars >= RSI_WINDOW, rsi),
+        f"rsi_{windows.rsi}": F.when(n_bars >= windows.rsi, rsi),
         "macd": macd,
         "macd_signal": signal,
         "macd_hist": macd - signal,

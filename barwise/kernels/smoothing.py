@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from barwise.functions.momentum import span_weight
-from barwise.settings import MACD_FAST, MACD_SIGNAL, MACD_SLOW, RSI_WINDOW
+from barwise.settings import Windows
 
 _BARS_AT_ONCE = 50_000
 
@@ -62,7 +62,7 @@ def exponential_averages(series: Series, spans: Sequence[int]) -> list[np.ndarra
     return list(series.smooth(closes, weights, closes[series.starts]).T)
 
 
-def momentum_states(series: Series) -> list[np.ndarray]:
+def momentum_states(series: Series, windows: Windows) -> list[np.ndarray]:
     """``n_bars``, ``gain``, ``loss``, ``fast``, ``slow`` and ``signal`` at every bar.
 
     If the bars have a ``momentum`` column, each series continues from that state.
@@ -79,11 +79,13 @@ def momentum_states(series: Series) -> list[np.ndarray]:
     n_bars = np.repeat(before["n_bars"] * 1.0, series.lengths) + series.bars["position"].to_numpy()
     move = np.diff(close, prepend=0)
     move[series.starts] = first - before["close"]
+    wilder = 1 / windows.rsi
     gain, loss, fast, slow = series.smooth(
         np.column_stack([np.maximum(move, 0), np.maximum(-move, 0), close, close]),
-        np.array([1 / RSI_WINDOW, 1 / RSI_WINDOW, span_weight(MACD_FAST), span_weight(MACD_SLOW)]),
+        np.array([wilder, wilder, span_weight(windows.macd_fast), span_weight(windows.macd_slow)]),
         np.column_stack([before[name] for name in ("gain", "loss", "fast", "slow")]),
     ).T
     # The signal line waits at zero, jumps to the first MACD that is shown, and then follows it.
-    weights = np.select([n_bars < MACD_SLOW, n_bars == MACD_SLOW], [0, 1], span_weight(MACD_SIGNAL))
+    phases = [n_bars < windows.macd_slow, n_bars == windows.macd_slow]
+    weights = np.select(phases, [0, 1], span_weight(windows.macd_signal))
     return [n_bars, gain, loss, fast, slow, series.smooth(fast - slow, weights, before["signal"])]

@@ -2,13 +2,14 @@
 
 import json
 import os
-import re
 import time
 import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from http.client import HTTPException
 from typing import Any, Protocol
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 
 from barwise.operators.briefings import request_body
 from barwise.operators.panel import union_all
-from barwise.settings import OVERBOUGHT_RSI, OVERSOLD_RSI
 
 # The heading above a commentary, with its date.
 HEADING = "Daily Market Commentary — %s"
 
-_DIGEST_LINE = re.compile(
-    r"^(.*?) *\| Price:.*1Y Return: *(\S+)% \| RSI: *(\S+) \| MACD: (\w+).*Signal: (\w+)$",
-    re.MULTILINE,
-)
+NO_MODEL = "No language model is configured."
+
+# The HTTP client errors that may pass: a timeout, and too many requests.
+_PASSING_CLIENT_ERRORS = (408, 429)
+_REPLY = "STRUCT<commentary: STRING, error: STRING>"
 
 
 class Writer(Protocol):
@@ -58,38 +59,16 @@ class ChatService:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-@dataclass(frozen=True)
-class RuleBasedWriter:
-    """Stands in where no model is configured: fixed sentences filled from the request's digest."""
-
-    name: str = "rule-based"
-
-    def __call__(self, request: dict[str, Any]) -> str:
-        stocks = _DIGEST_LINE.findall(request["messages"][-1]["content"])
-        _, _, rsis, trends, signals = zip(*stocks, strict=True)
-        bullish, bearish = trends.count("Bullish"), trends.count("Bearish")
-        buys, sells = signals.count("BUY"), signals.count("SELL")
-        overbought = sum(float(rsi) > OVERBOUGHT_RSI for rsi in rsis)
-        oversold = sum(float(rsi) < OVERSOLD_RSI for rsi in rsis)
-
-        mood = "upbeat" if bullish > bearish else "cautious" if bullish < bearish else "mixed"
-        standout = "No stock has a full year of prices yet, so none stands out."
-        if gains := [(float(gain), name) for name, gain, *_ in stocks if gain != "nan"]:
-            gain, leader = max(gains)
-            standout = f"{leader} stands out with the best one-year return, {gain:.1f}%."
-        advice = "Every scorecard says HOLD, so nothing calls for a trade today."
-        if buys or sells:
-            advice = f"Look at the scorecards first: {buys} BUY and {sells} SELL."
-        return (
-            f"The mood is {mood}, with a bullish MACD on {bullish} of {len(stocks)}. {standout} "
-            f"Warning signs: {overbought} overbought, {oversold} oversold and {bearish} bearish. "
-            f"{advice}"
-        )
+def may_pass(failure: Exception) -> bool:
+    """Whether a call that failed so is worth repeating: a fault of the network or the service."""
+    if isinstance(failure, HTTPError):
+        return failure.code >= 500 or failure.code in _PASSING_CLIENT_ERRORS
+    return isinstance(failure, OSError | HTTPException)
 
 
 def write_commentaries(
     requests: DataFrame,
-    writer: Writer,
+    writer: Writer | None,
     earlier: DataFrame | None = None,
     attempts: int = 3,
     retry_seconds: float = 1,
@@ -97,6 +76,7 @@ def write_commentaries(
 ) -> DataFrame:
     """The ``commentary`` for each request under its ``heading``, or the ``error`` of its last try.
 
+    The ``status`` is ``ok`` only with a reply; it is ``failed``, or ``no_model`` without a writer.
     One failed call never fails the others. Calls cost money and replies vary, so store the result
     before using it more than once, and pass it as ``earlier`` to reuse its good replies.
     """
@@ -111,9 +91,11 @@ def write_commentaries(
                 error = "The reply was empty."
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
+                if not may_pass(failure):
+                    break
         return {"error": error}
 
-    @F.arrow_udf("STRUCT<commentary: STRING, error: STRING>")
+    @F.arrow_udf(_REPLY)
     def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reply_type = pa.struct({"commentary": pa.string(), "error": pa.string()})
         with ThreadPoolExecutor(calls_per_task) as pool:
@@ -123,14 +105,20 @@ def write_commentaries(
     pending = requests.select(
         "watchlist_id",
         F.format_string(HEADING, "heading_date").alias("heading"),
-        F.lit(writer.name).alias("written_by"),
+        F.lit(writer and writer.name).cast("string").alias("written_by"),
         F.to_json(request_body()).alias("body"),
     ).withColumn("request_hash", F.sha2("body", 256))
     same_request, reused = ["watchlist_id", "heading", "written_by", "request_hash"], []
     if earlier is not None:
+        # Without a writer, whatever any model has already answered is still better than nothing.
+        key = [name for name in same_request if writer or name != "written_by"]
         answered = earlier.where(F.col("status") == "ok")
-        reused = [answered.join(pending, same_request, "semi")]
-        pending = pending.join(answered, same_request, "anti")
+        reused = [answered.join(pending, key, "semi")]
+        pending = pending.join(answered, key, "anti")
+    if writer is None:
+        outcome = {"status": "no_model", "commentary": None, "error": NO_MODEL}
+        unanswered = (F.lit(value).cast("string").alias(name) for name, value in outcome.items())
+        return union_all([pending.select(*same_request, *unanswered), *reused])
 
     # Requests are small but slow to answer, so they are spread by count and not by size. The call
     # is marked as non-deterministic so that the optimiser never repeats it.

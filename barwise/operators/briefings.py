@@ -43,6 +43,18 @@ def briefings(summary: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def fallback_text() -> Column:
+    """A row of ``briefings`` in fixed sentences, for when no model has written about it."""
+    counts = F.format_string(
+        "MACD is bullish on %d of %d stocks. %d overbought, %d oversold; %d BUY and %d SELL.",
+        *("n_bullish", "n_stocks", "n_overbought", "n_oversold", "n_buy", "n_sell"),
+    )
+    leader = F.format_string(
+        "%s has the best one-year return, %.2f%%.", "standout_ticker", "standout_return_pct"
+    )
+    return F.concat_ws(" ", counts, F.when(F.col("standout_ticker").isNotNull(), leader))
+
+
 def digests(summary: DataFrame, members: DataFrame) -> DataFrame:
     """Each watchlist's stocks as lines of text, in list order. A line is formatted only once."""
     lines = for_members(members, summary.select("ticker", metrics_line().alias("line")))

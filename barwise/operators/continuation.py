@@ -11,6 +11,7 @@ from barwise.functions import momentum, series
 from barwise.functions.folds import Fold
 from barwise.operators.indicators import TECHNICALS_COLUMNS, with_momentum, with_price_overlays
 from barwise.operators.panel import to_bars
+from barwise.schemas import BAR_KEY
 from barwise.settings import LONG_AVERAGE
 
 
@@ -19,6 +20,13 @@ def first_carry(histories: DataFrame) -> DataFrame:
     return _carry(histories, momentum.states(F.col("bars.close")))
 
 
+def old_bars(prices: DataFrame, carry: DataFrame) -> DataFrame:
+    """The keys of the bars that ``resume`` leaves out, being no newer than their stock's last."""
+    last_done = carry.select("ticker", series.nth_latest(F.col("tail"))["date"].alias("last_done"))
+    keys = prices.select(BAR_KEY).distinct()
+    return keys.join(last_done, "ticker").where(F.col("date") <= F.col("last_done")).select(BAR_KEY)
+
+
 def resume(histories: DataFrame, carry: DataFrame) -> DataFrame:
     """Each stock's tail of ``n_old`` bars followed by its newer ones; either side may lack it."""
     last_done = series.nth_latest(F.col("tail"))["date"]

@@ -5,27 +5,31 @@ from pyspark.sql import functions as F
 
 from barwise.functions.dates import in_range
 from barwise.functions.finance import compounded, rebased
+from barwise.functions.series import earliest, nth_latest
 from barwise.operators.panel import date_span, stocks
-from barwise.operators.ranking import with_sum_below
+from barwise.operators.ranking import LEVELS_PER_BAND, with_sum_below
 from barwise.operators.returns import benchmark_returns, return_bars, with_benchmark
 from barwise.operators.skew import fan_out_join
-from barwise.operators.watchlists import for_members
+from barwise.operators.watchlists import distinct_members
 from barwise.settings import BENCHMARK
+from barwise.sources.workspace import materialise
 
 CARD_COLUMNS = ("ticker", "current_price", "return_1y_pct", "signal_scorecard", "last_rebased")
 OVERLAY_COLUMNS = ("ticker", "date", "bb_upper", "bb_lower", "ma_50", "ma_200")
 
 
-def kpi_cards(summary: DataFrame, prices: DataFrame, members: DataFrame) -> DataFrame:
+def kpi_cards(summary: DataFrame, histories: DataFrame, members: DataFrame) -> DataFrame:
     """One card per member stock, numbered in list order, with where its chart line ends."""
-    line_ends = prices.groupBy("ticker").agg(
-        rebased(F.max_by("close", "date"), F.min_by("close", "date")).alias("last_rebased")
-    )
-    cards = for_members(members, summary.join(line_ends, "ticker").select(*CARD_COLUMNS))
-    positions = cards.withColumns({"value": F.col("position").cast("double"), "amount": F.lit(1)})
-    return with_sum_below(positions, ["watchlist_id"]).select(
-        "watchlist_id", (F.col("below") + 1).cast("int").alias("card_no"), *CARD_COLUMNS
-    )
+    shown = materialise(distinct_members(members).join(summary.select("ticker"), "ticker", "semi"))
+    position, closes = F.col("position"), F.col("bars.close")
+    levels = {"value": position, "band": F.floor(position / LEVELS_PER_BAND), "amount": F.lit(1)}
+    numbered = with_sum_below(shown.withColumns(levels), ["watchlist_id"])
+    card_no = (F.col("below") + 1).cast("int").alias("card_no")
+    numbered = materialise(numbered.select("watchlist_id", card_no, "ticker"))
+    line_end = rebased(nth_latest(closes), earliest(closes)).alias("last_rebased")
+    figures = summary.join(histories.select("ticker", line_end), "ticker").select(*CARD_COLUMNS)
+    cards = fan_out_join(numbered, figures, ["ticker"], spread_by="watchlist_id")
+    return cards.select("watchlist_id", "card_no", *CARD_COLUMNS)
 
 
 def _of_requested_tickers(rows: DataFrame, requests: DataFrame) -> DataFrame:

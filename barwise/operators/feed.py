@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.dates import trading_date
 from barwise.functions.numeric import finite, is_finite, rounded, whole_number
+from barwise.functions.windows import by_date
 from barwise.operators.panel import distinct_bars, within_lookback
 from barwise.operators.ranking import latest_per_key
 from barwise.schemas import BAR_COLUMNS, BAR_KEY
@@ -20,6 +21,8 @@ _FACTOR_NOISE = 1e-4
 _PRICE_NOISE = 0.02
 # A step in the factor beyond this is too large for a dividend.
 _SMALLEST_SPLIT = 1.2
+# Across more days than this, bars are missing from the whole feed and a step cannot be dated.
+_LONGEST_GAP_DAYS = 30
 
 
 def has_symbol() -> Column:
@@ -98,14 +101,15 @@ def starting_store(prices: DataFrame) -> DataFrame:
     return distinct_bars(prices).withColumn("origin", F.lit("kept"))
 
 
-def merge_bars(store: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_bars(store: DataFrame, changes: DataFrame, how: str = "full") -> DataFrame:
     """The stored bars with each change replacing its bar whole, or added if it is new.
 
     ``action`` is what this merge did to a bar: ``kept``, ``inserted`` or ``replaced``. ``origin``
-    is the first change that any merge made to it, so merging the same bars again leaves it alone.
+    is the first change that any merge made to it, so merging the same bars again leaves it alone,
+    and then ``is_changed`` is false. With ``how="right"`` the kept bars are left out.
     """
     new_names = {name: f"new_{name}" for name in BAR_COLUMNS if name not in BAR_KEY}
-    paired = store.join(changes.withColumnsRenamed(new_names), BAR_KEY, "full")
+    paired = store.join(changes.withColumnsRenamed(new_names), BAR_KEY, how)
     is_kept, origin = F.col("new_close").isNull(), F.col("origin")
     merged = {
         name: F.when(is_kept, F.col(name)).otherwise(F.col(new_name))
@@ -113,9 +117,9 @@ def merge_bars(store: DataFrame, changes: DataFrame) -> DataFrame:
     }
     action = F.when(is_kept, "kept").when(origin.isNull(), "inserted").otherwise("replaced")
     first_action = F.coalesce(F.nullif(origin, F.lit("kept")), action)
-    return paired.withColumns(merged).select(
-        *BAR_COLUMNS, first_action.alias("origin"), action.alias("action")
-    )
+    is_changed = F.struct(*merged, origin) != F.struct(*merged.values(), first_action)
+    outcome = {"origin": first_action, "action": action, "is_changed": is_changed}
+    return paired.withColumns(merged | outcome).select(*BAR_COLUMNS, *outcome)
 
 
 def corporate_actions(feed: DataFrame) -> DataFrame:
@@ -123,20 +127,38 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
 
     ``ratio`` is what earlier prices were divided by: 2 for a two-for-one split, and a little over
     1 for a dividend. Only bars of one fetch are compared, because only they were adjusted at the
-    same moment. Two steps in a row are a bad record and not an action.
+    same moment, and only if no other bar lies between them, or the date would be a guess. A bad
+    record makes a step too, so both levels must be confirmed: by the bars either side, or by
+    another fetch that shows the same step.
     """
-    priced = usable_records(feed).where((finite(F.col("close")) > 0) & (F.col("adj_close") > 0))
-    fetched = latest_per_key(priced, [*BAR_KEY, "fetched_at"], ["record_id"])
+    fetched = latest_per_key(usable_records(feed), [*BAR_KEY, "fetched_at"], ["record_id"])
+    calendar = usable_records(feed).select(BAR_KEY).distinct()
+    calendar = calendar.withColumn("previous_date", F.lag("date").over(by_date()))
+    priced = fetched.where((finite(F.col("close")) > 0) & (F.col("adj_close") > 0))
+
     in_fetch = Window.partitionBy("ticker", "fetched_at").orderBy("date")
-    factor, ratio = _adjustment_factor(), F.col("ratio")
+    factor, ratio, noise = _adjustment_factor(), F.col("ratio"), F.col("noise")
     price = F.least("adj_close", F.lag("adj_close").over(in_fetch))
-    is_step = F.abs(ratio - 1) > _FACTOR_NOISE + _PRICE_NOISE / F.col("price")
+    compared = {
+        "ratio": factor / F.lag(factor).over(in_fetch),
+        "noise": _FACTOR_NOISE + _PRICE_NOISE / price,
+        "previous_date": F.lag("date").over(in_fetch),
+    }
+    is_step, around = F.abs(ratio - 1) > noise, in_fetch.rowsBetween(-1, 1)
+    nearby = {"n_steps": F.count_if(is_step), "n_level": F.count_if(~is_step)}
     steps = (
-        fetched.withColumns({"ratio": factor / F.lag(factor).over(in_fetch), "price": price})
-        .withColumn("steps_nearby", F.count_if(is_step).over(in_fetch.rowsBetween(-1, 1)))
-        .where(is_step & (F.col("steps_nearby") == 1))
+        priced.withColumns(compared)
+        .withColumns({name: count.over(around) for name, count in nearby.items()})
+        .where(is_step & (F.col("n_steps") == 1))
+        .where(F.datediff("date", "previous_date") <= _LONGEST_GAP_DAYS)
+        .join(calendar, calendar.columns, "semi")
     )
+    by_ratio = Window.partitionBy(*BAR_KEY).orderBy("ratio", "fetched_at")
+    gaps = (F.abs(other(ratio).over(by_ratio) / ratio - 1) for other in (F.lag, F.lead))
+    is_confirmed = (F.col("n_level") == 2) | (F.least(*gaps) <= noise)
+    confirmed = steps.withColumn("is_confirmed", is_confirmed).where("is_confirmed")
+
     is_split = F.greatest(ratio, 1 / ratio) > _SMALLEST_SPLIT
     kind = F.when(is_split, "split").when(ratio > 1, "dividend").otherwise("other")
-    actions = latest_per_key(steps, BAR_KEY, ["fetched_at"])
+    actions = latest_per_key(confirmed, BAR_KEY, ["fetched_at"])
     return actions.select(*BAR_KEY, kind.alias("action_type"), rounded(ratio, 4).alias("ratio"))

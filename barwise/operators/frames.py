@@ -10,6 +10,7 @@ from barwise.functions.numeric import finite, whole_number
 from barwise.operators.panel import within_lookback
 from barwise.operators.ranking import latest_per_key
 from barwise.schemas import BAR_COLUMNS, BAR_KEY
+from barwise.settings import LOOKBACK_DAYS
 
 
 def _unpack(frames: DataFrame, quotes: Column) -> DataFrame:
@@ -40,12 +41,14 @@ def quoted_bars(frames: DataFrame) -> DataFrame:
     return _unpack(frames, F.col("quotes")).withColumns(details).drop("quotes", "quote")
 
 
-def frames_to_bars(frames: DataFrame, as_of: date, per: Sequence[str] = ()) -> DataFrame:
+def frames_to_bars(
+    frames: DataFrame, as_of: date, per: Sequence[str] = (), lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The latest usable quote of each bar in the lookback, separately for each ``per`` value.
 
     Downloads overlap and disagree after a split or dividend, so the most recent fetch wins.
     """
-    candidates = within_lookback(quoted_bars(frames).where(is_usable()), as_of)
+    candidates = within_lookback(quoted_bars(frames).where(is_usable()), as_of, lookback_days)
     winners = latest_per_key(candidates, [*per, *BAR_KEY], ["fetched_at", "frame_id", "quote_no"])
     return winners.select(*per, *BAR_COLUMNS)
 

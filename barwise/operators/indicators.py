@@ -22,18 +22,11 @@ from barwise.kernels import smoothing
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.rolling import trailing_sum, with_trailing_sums
 from barwise.schemas import BAR_KEY
-from barwise.settings import (
-    BOLLINGER_WIDTH,
-    BOLLINGER_WINDOW,
-    LONG_AVERAGE,
-    MACD_FAST,
-    MACD_SLOW,
-    SHORT_AVERAGE,
-)
+from barwise.settings import LONG_AVERAGE, SHORT_AVERAGE, STANDARD_WINDOWS, Windows
 
 OVERLAYS = ("bb_upper", "bb_mid", "bb_lower", "ma_50", "ma_200")
 TECHNICALS_COLUMNS = ("date", "ticker", "rsi_14", "macd", "macd_signal", "macd_hist", *OVERLAYS)
-EMA_SPANS = (MACD_FAST, MACD_SLOW, SHORT_AVERAGE, LONG_AVERAGE)
+EMA_SPANS = (STANDARD_WINDOWS.macd_fast, STANDARD_WINDOWS.macd_slow, SHORT_AVERAGE, LONG_AVERAGE)
 
 
 def with_moving_averages(bars: DataFrame, **windows: int) -> DataFrame:
@@ -45,17 +38,18 @@ def with_moving_averages(bars: DataFrame, **windows: int) -> DataFrame:
     return with_trailing_sums(bars, ["close"], windows.values()).select(*bars.columns, *means)
 
 
-def with_price_overlays(bars: DataFrame, band_width: float = BOLLINGER_WIDTH) -> DataFrame:
+def with_price_overlays(bars: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Add the lines drawn over a price chart: ``ma_50``, ``ma_200`` and the Bollinger bands.
 
-    The bands lie ``band_width`` population deviations either side of the 20-bar mean. Spark
+    The bands lie some population deviations either side of the mean of their window. Spark
     drops the windows of whichever lines are not selected afterwards.
     """
-    measured = bars.withColumn("deviation", F.stddev_pop("close").over(last_bars(BOLLINGER_WINDOW)))
+    deviation = F.stddev_pop("close").over(last_bars(windows.bollinger))
+    measured = bars.withColumn("deviation", deviation)
     means = with_moving_averages(
-        measured, bb_mid=BOLLINGER_WINDOW, ma_50=SHORT_AVERAGE, ma_200=LONG_AVERAGE
+        measured, bb_mid=windows.bollinger, ma_50=SHORT_AVERAGE, ma_200=LONG_AVERAGE
     )
-    middle, reach = F.col("bb_mid"), band_width * F.col("deviation")
+    middle, reach = F.col("bb_mid"), windows.band_width * F.col("deviation")
     bands = {"bb_upper": middle + reach, "bb_lower": middle - reach}
     return means.withColumns(bands).drop("deviation")
 
@@ -78,25 +72,29 @@ def _with_recurrences(
     return numbered.sortWithinPartitions(*BAR_KEY).mapInArrow(extend, schema).drop("position")
 
 
-def with_momentum(bars: DataFrame) -> DataFrame:
-    """Add ``rsi_14``, ``macd``, ``macd_signal`` and ``macd_hist``.
+def with_momentum(bars: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
+    """Add ``rsi_<window>``, ``macd``, ``macd_signal`` and ``macd_hist``.
 
     If the bars have a ``momentum`` column, each series continues from the state that it holds.
     """
     fields = ("n_bars", "gain", "loss", "fast", "slow", "signal")
-    states = _with_recurrences(bars, smoothing.momentum_states, fields)
-    return states.withColumns(momentum.readings(F.struct(*fields))).drop(*fields)
+    states = _with_recurrences(bars, partial(smoothing.momentum_states, windows=windows), fields)
+    return states.withColumns(momentum.readings(F.struct(*fields), windows)).drop(*fields)
 
 
-def with_technicals(bars: DataFrame, *overlays: str) -> DataFrame:
+def with_technicals(
+    bars: DataFrame, *overlays: str, windows: Windows = STANDARD_WINDOWS
+) -> DataFrame:
     """Add RSI, MACD and the named price overlays."""
-    return with_momentum(with_price_overlays(bars).select(*bars.columns, *overlays))
+    overlaid = with_price_overlays(bars, windows).select(*bars.columns, *overlays)
+    return with_momentum(overlaid, windows)
 
 
-def technicals_table(histories: DataFrame) -> DataFrame:
+def technicals_table(histories: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """RSI, MACD, Bollinger bands and moving averages of each stock bar, NULL while warming up."""
     bars = to_bars(stocks(histories)).drop("bar_no")
-    return with_technicals(bars, *OVERLAYS).select(*TECHNICALS_COLUMNS)
+    columns = (f"rsi_{windows.rsi}" if name == "rsi_14" else name for name in TECHNICALS_COLUMNS)
+    return with_technicals(bars, *OVERLAYS, windows=windows).select(*columns)
 
 
 def exponential_averages(histories: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:

@@ -45,6 +45,15 @@ def distinct_bars(prices: DataFrame) -> DataFrame:
     return prices.dropDuplicates(BAR_KEY)
 
 
+def without_index_repeats(prices: DataFrame) -> DataFrame:
+    """The prices with each bar of an index once, so that packing its history takes one small task.
+
+    Every download brings its own copy of the benchmark, so every input file has it. These copies
+    are dropped by ticker and date, which spreads them over as many tasks as there are dates.
+    """
+    return stocks(prices).unionByName(distinct_bars(prices.where(~is_stock())))
+
+
 def to_histories(prices: DataFrame, *fields: str) -> DataFrame:
     """Pack each ticker's dates, closes and further ``fields`` into one row; also for a stream.
 
@@ -62,6 +71,19 @@ def to_bars(histories: DataFrame, *keep: str) -> DataFrame:
     return unpacked.select(*keep, "ticker", (F.col("offset") + 1).alias("bar_no"), "bar.*")
 
 
+def with_details_apart(histories: DataFrame) -> DataFrame:
+    """Move the ``DETAIL_FIELDS`` from ``bars`` to columns that a reader of a cache can skip."""
+    field = {name: F.col("bars")[name].alias(name) for name in ("date", "close", *DETAIL_FIELDS)}
+    closes = F.arrays_zip(field.pop("date"), field.pop("close"))
+    return histories.select("ticker", closes.alias("bars"), *field.values())
+
+
+def with_details_inside(histories: DataFrame) -> DataFrame:
+    """The histories that ``with_details_apart`` was given."""
+    closes = (F.col("bars")[name].alias(name) for name in ("date", "close"))
+    return histories.select("ticker", F.arrays_zip(*closes, *DETAIL_FIELDS).alias("bars"))
+
+
 def to_series(histories: DataFrame, values: Column | None = None) -> DataFrame:
     """Histories as ``dates`` and ``values``, which by default are the closes."""
     values = F.col("bars.close") if values is None else values

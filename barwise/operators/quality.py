@@ -52,11 +52,11 @@ def download_status(downloads: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
-def load_status(bars: DataFrame, downloads: DataFrame) -> DataFrame:
+def load_status(bars: DataFrame, requested: DataFrame) -> DataFrame:
     """Rows and dates per ticker in a panel. Requested tickers without a bar are ``skipped``."""
     loaded = bars.groupBy("ticker").agg(F.count("*").alias("n_rows"), *date_span())
-    requested = requested_tickers(downloads).select("ticker").distinct()
-    counted = loaded.join(requested, "ticker", "full").fillna(0, ["n_rows"])
+    tickers = requested.select("ticker").distinct()
+    counted = loaded.join(tickers, "ticker", "full").fillna(0, ["n_rows"])
     return counted.withColumn("status", F.when(F.col("n_rows") > 0, "loaded").otherwise("skipped"))
 
 
@@ -93,7 +93,7 @@ def calendar_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     traded = F.max((F.col("ticker") == benchmark).cast("int"))
     days = prices.groupBy("date").agg(F.unix_date("date").alias("value"), traded.alias("amount"))
     # One row per date, so the calendar bounds what is broadcast.
-    trading_days = with_sum_below(days).select(
+    trading_days = with_sum_below(days.withColumn("band", F.year("date"))).select(
         "date", F.col("below").alias("before"), (F.col("below") + F.col("amount")).alias("through")
     )
     bars = to_bars(to_histories(stocks(prices))).join(F.broadcast(trading_days), "date")

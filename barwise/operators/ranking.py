@@ -1,21 +1,20 @@
 """Ranks, medians and top rows of groups that may be far too large for one task.
 
 *Levels* are rows with a ``value``, non-null and distinct within their group, and an ``amount``.
+They may bring a ``band``: an integer that rises with the value, and that only a few of them share.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.folds import Step, running
-from barwise.functions.numeric import clipped
+from barwise.sources.workspace import materialise
 
-# Values are banded on a logarithmic scale, which needs no sample of the data. Neighbouring bands
-# differ by about 3%, and there are at most 2,049, the outermost taking all values beyond 8e9.
-_BANDS_PER_E_FOLD = 32
-_SMALLEST_SCALE = 1e-4
-_LAST_BAND = 1024
+LEVELS_PER_BAND = 1_000_000
+_BANDS_PER_TIER = 1024
 
 
 def top_per_group(
@@ -44,35 +43,49 @@ def with_max_below(levels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return _with_below(levels, group, F.max, F.greatest)
 
 
+def in_bands(levels: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Add a ``band`` whose limits are quantiles, with more bands the more levels there are."""
+    stored, cores = materialise(levels), levels.sparkSession.sparkContext.defaultParallelism
+    n_bands = max(math.ceil(stored.count() / LEVELS_PER_BAND), cores)
+    ranged = stored.repartitionByRange(n_bands, *group, "value")
+    # The quantiles come from a sample, so they are fixed on disk before anything relies on them.
+    return materialise(ranged.withColumn("band", F.spark_partition_id()))
+
+
 def _with_below(
     levels: DataFrame, group: Sequence[str], aggregate: Callable[[str], Column], merge: Step
 ) -> DataFrame:
-    """A running aggregate in two tiers: over the totals of the lower bands, and within the band.
+    """A running aggregate in three steps: over tiers of bands, a tier's bands, and a band's levels.
 
-    So no task sees a whole group, only one band of its values or one total per band.
+    So no task sees a whole group, only one band of its values or a thousand totals.
     """
-    value, key = F.col("value"), [*group, "band"]
-    band = F.rint(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BANDS_PER_E_FOLD)
-    banded = levels.withColumn("band", clipped(band, _LAST_BAND).cast("int"))
-
-    totals = banded.groupBy(*key).agg(aggregate("amount").alias("amount"))
-    nothing = F.lit(None).cast(totals.schema["amount"].dataType)
-    all_but_last = F.slice("bands.amount", 1, F.size("bands") - 1)
+    key = [*group, "band"]
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(aggregate("amount").alias("amount"))
+
+    def with_below(rows: DataFrame, lower_bands: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy("value")
+        own = aggregate("amount").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        joined = rows.withColumn("below", own).join(lower_bands, key)
+        return joined.withColumn("below", merge(F.col("in_lower_bands"), F.col("below")))
+
+    banded = levels if "band" in levels.columns else in_bands(levels, group)
+    tiered = {"value": F.col("band"), "band": F.floor(F.col("band") / _BANDS_PER_TIER)}
+    bands = totals(banded).withColumns(tiered)
+    nothing = F.lit(None).cast(bands.schema["amount"].dataType)
+    all_but_last = F.slice("tiers.amount", 1, F.size("tiers") - 1)
     lower = F.concat(F.array(nothing), running(all_but_last, nothing, lambda a, b: merge(a, b)))
-    lower_bands = (
-        totals.groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct("band", "amount"))).alias("bands"))
-        .where(F.size("bands") > 0)
-        .select(*group, F.inline(F.arrays_zip("bands.band", lower)).alias("band", "in_lower_bands"))
-    )
-
-    earlier = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = merge(F.col("in_lower_bands"), F.col("in_own_band"))
-    return (
-        banded.withColumn("in_own_band", aggregate("amount").over(earlier))
-        .join(lower_bands, key)
-        .select(*levels.columns, below.alias("below"))
+    lower_tiers = (
+        totals(bands)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("band", "amount"))).alias("tiers"))
+        .where(F.size("tiers") > 0)
+        .select(*group, F.inline(F.arrays_zip("tiers.band", lower)).alias("band", "in_lower_bands"))
     )
+    lower_bands = with_below(bands, lower_tiers).select(*group, "value", "below")
+    ranked = with_below(banded, lower_bands.toDF(*key, "in_lower_bands"))
+    return ranked.select(*levels.columns, "below")
 
 
 def value_ranks(rows: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:

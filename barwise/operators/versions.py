@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.operators.feed import RECORD_ORDER, usable_records
-from barwise.operators.skew import hot_keys, with_shard_count
+from barwise.operators.ranking import latest_per_key, with_max_below
+from barwise.operators.skew import fan_out_join, hot_keys, with_shard_count
 from barwise.schemas import BAR_KEY
 from barwise.sources.workspace import materialise
 
@@ -33,6 +34,36 @@ def version_history(feed: DataFrame, max_records: int = MAX_RECORDS_PER_TASK) ->
     return _runs(records.where(~is_busy), BAR_KEY).unionByName(stitched)
 
 
+def quotes_when_asked(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each request, its ticker's latest quote among the records fetched by then.
+
+    ``price_now`` is what that bar says after all records. The quote is a running maximum over a
+    ticker's fetches and requests in order of time, so no request is paired with earlier records.
+    """
+    records = usable_records(feed).where(F.col("bar_time") <= F.col("fetched_at"))
+    asked = requests.select("ticker", F.col("requested_at").alias("time")).dropna().distinct()
+    records = records.join(asked.select("ticker").distinct(), "ticker", "semi")
+    newest = F.max(F.struct("date", *RECORD_ORDER, "adj_close")).alias("amount")
+    fetches = records.groupBy("ticker", F.col("fetched_at").alias("time")).agg(newest)
+    in_time = F.struct("time", F.col("amount").isNull().alias("is_request"))
+    events = fetches.unionByName(asked, allowMissingColumns=True).withColumn("value", in_time)
+    then = with_max_below(events, ["ticker"]).where("value.is_request AND below IS NOT NULL")
+    then = materialise(then.select("ticker", F.col("time").alias("requested_at"), "below.*"))
+
+    winners = latest_per_key(records, BAR_KEY, RECORD_ORDER)
+    now = winners.select(*BAR_KEY, F.col("adj_close").alias("price_now"))
+    quotes = fan_out_join(then, now, BAR_KEY, spread_by="requested_at")
+    answered = fan_out_join(requests, quotes, ["ticker", "requested_at"], "request_id", how="left")
+    return answered.select(
+        "request_id",
+        F.col("date").alias("quote_date"),
+        "record_id",
+        F.col("adj_close").alias("price_then"),
+        "price_now",
+        (F.col("adj_close") != F.col("price_now")).alias("was_revised"),
+    )
+
+
 def _runs(records: DataFrame, group: Sequence[str]) -> DataFrame:
     """The versions within each group, found from the records at which the close changes."""
     whole = Window.partitionBy(*group)

@@ -5,28 +5,30 @@ it, a job first publishes a report of its own with just the tables that it reads
 """
 
 import logging
+import uuid
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.models.commentary import ChatService, RuleBasedWriter, write_commentaries
-from barwise.operators import briefings, correlation, dashboard, panel, returns
-from barwise.plans.loading import load_histories, load_members
-from barwise.plans.report import TABLES, publish_report, report_in
-from barwise.session import run_together
+from barwise.models.commentary import ChatService, Writer, write_commentaries
+from barwise.operators import briefings, correlation, dashboard, panel, returns, versions
+from barwise.plans.loading import load_histories, load_members, load_prices
+from barwise.plans.report import TABLES, report_in, report_tables
+from barwise.session import cached, run_together
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
-from barwise.sources.report import Report, row_counts
+from barwise.sources.report import KEEP_EDITIONS, Report
 from barwise.sources.tables import CsvTable, JsonTable, Table, publish
-from barwise.sources.workspace import output_folder
+from barwise.sources.workspace import materialise, output_folder
 
 __all__ = [
     "dashboard_overview",
     "dashboard_technical_charts",
     "correlation_heatmap",
     "date_slice_returns",
+    "point_in_time_quotes",
     "export_report",
     "commentary_requests",
     "market_commentary",
@@ -46,8 +48,9 @@ def _open_report(
 ) -> Report:
     report = report_in(spark, output_folder(spark, report_dir))
     if report_dir is None:
-        prices = read_input(spark, data_dir, "price_bars")
-        publish_report(report, prices, load_members(spark, data_dir), tables=tables)
+        prices, members = load_prices(spark, data_dir), load_members(spark, data_dir)
+        with report_tables(prices, members, tables) as builders:
+            report.publish(builders, made_from={"run": uuid.uuid4().hex})
     return report
 
 
@@ -68,13 +71,13 @@ def dashboard_overview(
         log.warning(_NO_REPORT, report.path)
         return spark.createDataFrame([], _CARDS)
     output_dir = output_folder(spark, output_dir)
-    cards = dashboard.kpi_cards(tables["summary"], tables["prices"], load_members(spark, data_dir))
-    chart = returns.rebased_prices(panel.to_histories(tables["prices"]))
-    cards, _ = run_together(
-        spark,
-        lambda: publish(cards, f"{output_dir}/cards"),
-        lambda: publish(chart, f"{output_dir}/rebased_prices"),
-    )
+    with cached(panel.to_histories(tables["prices"])) as histories:
+        cards = dashboard.kpi_cards(tables["summary"], histories, load_members(spark, data_dir))
+        cards, _ = run_together(
+            spark,
+            lambda: publish(cards, f"{output_dir}/cards"),
+            lambda: publish(returns.rebased_prices(histories), f"{output_dir}/rebased_prices"),
+        )
     return cards
 
 
@@ -115,28 +118,35 @@ def date_slice_returns(
     return dashboard.slice_summaries(requests, load_histories(spark, data_dir), benchmark)
 
 
+def point_in_time_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the price that each request could have been shown, and whether it was revised."""
+    requests, feed = (read_input(spark, data_dir, n) for n in ("chart_requests", "vendor_bars"))
+    return versions.quotes_when_asked(requests, feed)
+
+
 def export_report(
     spark: SparkSession,
     data_dir: str,
     *,
     report_dir: str | None = None,
     output_dir: str | None = None,
+    keep_editions: int = KEEP_EDITIONS,
 ) -> DataFrame:
     """Copy the report to CSV for spreadsheets and BI tools, and list the rows of each table.
 
-    The tables go below ``csv_report``. CSV has no arrays, so correlations are one row per cell.
+    Each table is always at ``csv_report/<name>``, and all change together. CSV has no arrays, so
+    correlations are one row per cell. An edition that is already exported is not copied again.
     """
     report = _open_report(spark, data_dir, report_dir, *TABLES)
-    edition, output_dir = report.current(), output_folder(spark, output_dir)
+    edition = report.required()
 
-    def export(name: str) -> tuple[str, DataFrame]:
-        rows, copy = report.read(name, edition), CsvTable(spark, f"{output_dir}/csv_report/{name}")
-        flat = correlation.heatmap_cells(rows) if name == "correlation" else rows
-        version = copy.replace(flat)
-        log.info("Exported %s to %s", name, *copy.locations(version.folders))
-        return name, copy.read(version)
+    def flat(name: str) -> DataFrame:
+        rows = report.read(name, edition)
+        return correlation.heatmap_cells(rows) if name == "correlation" else rows
 
-    return row_counts(dict(run_together(spark, *(partial(export, name) for name in TABLES))))
+    copy = Report(spark, f"{output_folder(spark, output_dir)}/csv_report", CsvTable)
+    tables, source = {name: partial(flat, name) for name in TABLES}, [report.path, *edition.folders]
+    return copy.manifest(copy.publish(tables, made_from=source, keep_editions=keep_editions))
 
 
 def commentary_requests(
@@ -152,8 +162,15 @@ def commentary_requests(
     The requests are written as JSON lines to ``commentary_requests``. No report is an error.
     """
     summary = _open_report(spark, data_dir, report_dir, "summary").read("summary")
-    requests = briefings.commentary_requests(summary, load_members(spark, data_dir), as_of)
-    table = JsonTable(spark, f"{output_folder(spark, output_dir)}/commentary_requests")
+    members, output_dir = load_members(spark, data_dir), output_folder(spark, output_dir)
+    return _publish_requests(summary, members, as_of, output_dir)
+
+
+def _publish_requests(
+    summary: DataFrame, members: DataFrame, as_of: datetime, output_dir: str
+) -> DataFrame:
+    requests = briefings.commentary_requests(summary, members, as_of)
+    table = JsonTable(summary.sparkSession, f"{output_dir}/commentary_requests")
     return briefings.from_documents(table.read(table.replace(briefings.to_documents(requests))))
 
 
@@ -166,21 +183,26 @@ def market_commentary(
     as_of: datetime = DEFAULT_AS_OF,
     model_url: str | None = None,
     model_name: str = "default",
+    writer: Writer | None = None,
 ) -> DataFrame:
-    """Write each watchlist's daily commentary under a dated heading, and report failed calls.
+    """Have a language model write each watchlist's daily commentary, and report failed calls.
 
-    ``model_url`` is a chat-completions endpoint. Without one no model is called: the text is put
-    together by fixed rules, and ``written_by`` says so. Returns the table ``commentary``; running
-    the job again calls only for the requests that failed or have changed.
+    The model is the ``writer``, or the one behind the chat-completions endpoint ``model_url``.
+    Without either, every row has the status ``no_model``. ``fallback_text`` always states the bare
+    facts. Returns the table ``commentary``; running the job again calls only for the requests that
+    have no reply yet or have changed.
     """
     output_dir = output_folder(spark, output_dir)
-    requests = commentary_requests(
-        spark, data_dir, report_dir=report_dir, output_dir=output_dir, as_of=as_of
-    )
-    writer = ChatService(model_url, model_name) if model_url else RuleBasedWriter()
+    summary = _open_report(spark, data_dir, report_dir, "summary").read("summary")
+    members = load_members(spark, data_dir)
+    writer = writer or (ChatService(model_url, model_name) if model_url else None)
     table = Table(spark, f"{output_dir}/commentary")
-    earlier = table.read() if table.current() else None
-    commentary = table.read(table.replace(write_commentaries(requests, writer, earlier)))
-    if n_failed := commentary.where(F.col("status") == "failed").count():
-        log.warning("%s commentaries could not be written; see their error column", n_failed)
+    earlier = table.read().drop("fallback_text") if table.current() else None
+    requests = _publish_requests(summary, members, as_of, output_dir)
+    fallback = briefings.fallback_text().alias("fallback_text")
+    facts = briefings.briefings(summary, members).select("watchlist_id", fallback)
+    replies = materialise(write_commentaries(requests, writer, earlier))
+    commentary = table.read(table.replace(replies.join(facts, "watchlist_id")))
+    if n_missing := commentary.where(F.col("status") != "ok").count():
+        log.warning("%s commentaries could not be written; see their error column", n_missing)
     return commentary.drop("request_hash")

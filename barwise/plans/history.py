@@ -1,5 +1,6 @@
 """Keeping derived tables right over time: backfills, increments and changes."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from barwise.functions.dates import day_of
 from barwise.operators import continuation, feed, indicators, panel, summary
 from barwise.plans.loading import load_histories
+from barwise.schemas import BAR_KEY
 from barwise.session import cached
 from barwise.settings import DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
-from barwise.sources.tables import PartitionedTable, Table
-from barwise.sources.workspace import output_folder
+from barwise.sources.tables import KeyedTable, PartitionedTable, Table
+from barwise.sources.workspace import materialise, output_folder
 
 __all__ = ["summary_backfill", "summary_changes", "incremental_technicals"]
 
+log = logging.getLogger(__name__)
+
 
 def summary_backfill(
     spark: SparkSession,
@@ -32,7 +36,8 @@ def summary_backfill(
     """
     table = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/summary_history", "as_of")
     summaries = summary.monthly_summaries(load_histories(spark, data_dir), months)
-    return table.read(table.replace_partitions(summaries.hint("rebalance", "as_of")))
+    by_month = summaries.hint("rebalance", "as_of")
+    return table.read(table.replace_partitions(by_month, months or None))
 
 
 def summary_changes(
@@ -51,8 +56,9 @@ def summary_changes(
 def extend_technicals(prices: DataFrame, batch_no: int, output_dir: str) -> DataFrame:
     """Add the technicals of a batch of new bars to the table in ``output_dir``, and return it.
 
-    Batches are numbered upwards, and one that was already applied is ignored. So is any bar that
-    is not newer than its stock's last: earlier rows never change, and a late bar needs a rebuild.
+    Batches are numbered upwards, and one that was already applied is ignored. Earlier rows never
+    change, so a bar that is older than its stock's last cannot be added: unless it is a repeat,
+    it is listed in the table ``late_bars``, and that stock needs a rebuild.
     """
     spark = prices.sparkSession
     table = Table(spark, f"{output_dir}/technicals")
@@ -64,6 +70,7 @@ def extend_technicals(prices: DataFrame, batch_no: int, output_dir: str) -> Data
     technicals, next_carry = indicators.technicals_table, continuation.first_carry
     if before:
         last_carry = carries.read(carries.version(before.facts["carry"]))
+        _report_late_bars(continuation.old_bars(prices, last_carry), table, batch_no, output_dir)
         histories = continuation.resume(histories, last_carry)
         technicals, next_carry = continuation.new_technicals, continuation.next_carry
     with cached(histories):
@@ -73,6 +80,17 @@ def extend_technicals(prices: DataFrame, batch_no: int, output_dir: str) -> Data
         return table.read(table.append(rows, batch_no=batch_no, carry=carry.number))
 
 
+def _report_late_bars(old: DataFrame, technicals: Table, batch_no: int, output_dir: str) -> None:
+    old = materialise(old)
+    if old.isEmpty():
+        return
+    repeats = technicals.read().select(BAR_KEY).join(old, BAR_KEY, "semi")
+    late = materialise(old.join(repeats, BAR_KEY, "anti").withColumn("batch_no", F.lit(batch_no)))
+    if n_late := late.count():
+        KeyedTable(old.sparkSession, f"{output_dir}/late_bars", BAR_KEY).upsert(late)
+        log.warning("%s bars of batch %s came too late; see late_bars", n_late, batch_no)
+
+
 def incremental_technicals(
     spark: SparkSession,
     data_dir: str,

@@ -1,18 +1,24 @@
 """Bringing the vendor's prices into the stores."""
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.dates import day_of, in_lookback
+from barwise.errors import NoBarsError
+from barwise.functions.dates import day_of, in_lookback, moment
 from barwise.operators import caches, csv_lines, feed, frames, panel, quality, versions
+from barwise.plans.loading import single_watchlist
+from barwise.schemas import BAR_COLUMNS, BAR_KEY
 from barwise.session import cached, run_together
-from barwise.settings import DEFAULT_AS_OF
+from barwise.settings import BENCHMARK, DEFAULT_AS_OF, LOOKBACK_DAYS, MAX_STORE_AGE
 from barwise.sources.csv_store import CsvStore
 from barwise.sources.inputs import read_input
-from barwise.sources.tables import Table, publish
+from barwise.sources.tables import GroupedTable, KeyedTable, Version, by_month, open_table, publish
 from barwise.sources.workspace import materialise, output_folder
 
 __all__ = [
@@ -35,9 +41,59 @@ def raw_store(spark: SparkSession, output_dir: str) -> CsvStore:
     return CsvStore(spark, f"{output_dir}/raw_store")
 
 
-def rebuilt_stores(spark: SparkSession, output_dir: str) -> Table:
+def price_store(spark: SparkSession, path: str) -> KeyedTable:
+    """A store of bars that takes the feed's changes as deltas, and expires month by month."""
+    return KeyedTable(spark, path, BAR_KEY, part=by_month())
+
+
+def rebuilt_stores(spark: SparkSession, output_dir: str) -> GroupedTable:
     """The watchlist stores that ``load_or_refresh`` has rebuilt in ``output_dir``."""
-    return Table(spark, f"{output_dir}/watchlist_stores")
+    return GroupedTable(spark, f"{output_dir}/watchlist_stores", key=["watchlist_id"])
+
+
+@dataclass(frozen=True)
+class Fetch:
+    """What to take from the vendor's frames: some ``tickers``, or else all, and how far back."""
+
+    spark: SparkSession
+    data_dir: str
+    tickers: DataFrame | None = None
+    lookback_days: int = LOOKBACK_DAYS
+
+    @cached_property
+    def scope(self) -> dict[str, int | None]:
+        """What tells this fetch from one for other tickers or another lookback."""
+        digest = F.bit_xor(F.xxhash64("ticker"))
+        tickers = None if self.tickers is None else self.tickers.distinct().agg(digest).first()[0]
+        return {"tickers_digest": tickers, "lookback_days": self.lookback_days}
+
+    def bars(self, as_of: date) -> DataFrame:
+        """The latest usable quote of each wanted bar."""
+        vendor_frames = read_input(self.spark, self.data_dir, "vendor_frames")
+        bars = frames.frames_to_bars(vendor_frames, as_of, lookback_days=self.lookback_days)
+        if self.tickers is None:
+            return bars
+        return bars.join(self.tickers.distinct(), "ticker", "semi")
+
+    def into(self, store: CsvStore, as_of: datetime) -> Version:
+        """Replace a raw store with the bars."""
+        return store.replace_bars(self.bars(as_of), fetched_at=as_of, scope=self.scope)
+
+    def report(self, stored: DataFrame, output_dir: str) -> None:
+        """Publish ``fetch_report``: each ticker's rows and dates, or that it was skipped."""
+        requested, totals = self.tickers, Observation()
+        if requested is None:
+            requested = frames.requested_tickers(read_input(self.spark, self.data_dir, "downloads"))
+        report = quality.load_status(stored, requested).observe(
+            totals,
+            F.sum("n_rows").alias("rows"),
+            F.min("first_date").alias("first"),
+            F.max("last_date").alias("last"),
+            F.count_if(F.col("status") == "skipped").alias("skipped"),
+        )
+        publish(report, f"{output_dir}/fetch_report")
+        message = "Stored %(rows)s bars, %(first)s to %(last)s; skipped %(skipped)s tickers"
+        log.info(message, totals.get)
 
 
 def fetch_prices(
@@ -46,31 +102,38 @@ def fetch_prices(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    tickers: Sequence[str] = (),
+    benchmark: str = BENCHMARK,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Replace the raw CSV store with the two years of bars in the vendor's frames.
 
-    Returns the store. The table ``fetch_report`` lists each ticker's rows and dates, and the
-    requested tickers that were skipped for lack of bars. With no bar at all, the job fails and
-    the old store stays.
+    Naming ``tickers`` fetches only them and the benchmark. Returns the store. The table
+    ``fetch_report`` lists each ticker's rows and dates, and the requested tickers that were skipped
+    for lack of bars. With no bar at all, or a later store, the job fails and the old store stays.
     """
     output_dir = output_folder(spark, output_dir)
-    store = raw_store(spark, output_dir)
-    fetched = frames.frames_to_bars(read_input(spark, data_dir, "vendor_frames"), as_of)
-    bars = store.read(store.replace_bars(fetched, fetched_at=as_of))
-
-    totals = Observation()
-    report = quality.load_status(bars, read_input(spark, data_dir, "downloads")).observe(
-        totals,
-        F.sum("n_rows").alias("rows"),
-        F.min("first_date").alias("first"),
-        F.max("last_date").alias("last"),
-        F.count_if(F.col("status") == "skipped").alias("skipped"),
-    )
-    publish(report, f"{output_dir}/fetch_report")
-    log.info("Stored %(rows)s bars, %(first)s to %(last)s; skipped %(skipped)s tickers", totals.get)
+    wanted = single_watchlist(spark, [benchmark, *tickers]).select("ticker") if tickers else None
+    fetch, store = Fetch(spark, data_dir, wanted, lookback_days), raw_store(spark, output_dir)
+    bars = store.read(fetch.into(store, as_of))
+    fetch.report(bars, output_dir)
     return bars
 
 
+def stored_prices(
+    spark: SparkSession, data_dir: str, store_dir: str, output_dir: str, fetch_as_of: date | None
+) -> DataFrame:
+    """The current bars of any store that a job keeps. A missing one is fetched, if asked for."""
+    if fetch_as_of and open_table(spark, store_dir).current() is None:
+        fetch = Fetch(spark, data_dir)
+        bars = materialise(fetch.bars(fetch_as_of))
+        if bars.isEmpty():
+            raise NoBarsError(f"The vendor gave no usable bar; {store_dir} was not made.")
+        price_store(spark, store_dir).upsert(feed.starting_store(bars))
+        fetch.report(bars, output_dir)
+    return open_table(spark, store_dir).read().select(*BAR_COLUMNS)
+
+
 def load_raw_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Type the lines of the cached CSV files, and set malformed ones aside.
 
@@ -95,9 +158,10 @@ def load_or_refresh(
 ) -> DataFrame:
     """Serve each watchlist from its cache while that is fresh, or else from its latest download.
 
-    Downloaded bars replace that watchlist's store. No other store changes, so a watchlist whose
-    download failed keeps what it had. Returns the table ``serving_report``, which says for each
-    watchlist whether it was served from ``cache`` or ``vendor``, or ``failed``.
+    Downloaded bars replace that watchlist's store, which is then fresh for as long as a cache is.
+    No other store is written, so a watchlist whose download failed keeps what it had. Returns the
+    table ``serving_report``, which says for each watchlist whether its bars came from its ``cache``
+    or the ``vendor``, or whether it ``failed``.
     """
     output_dir = output_folder(spark, output_dir)
     state, rebuilt = _rebuild_stale_stores(spark, data_dir, output_dir, as_of)
@@ -126,20 +190,26 @@ def watchlist_prices(
 def _rebuild_stale_stores(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """Return each watchlist's cache state, and the bars that replaced stale stores just now."""
+    """Return each watchlist's cache state, and the fresh downloaded bars of the stale ones."""
     watchlists, files, downloads, vendor_frames = (
         read_input(spark, data_dir, name)
         for name in ("watchlists", "csv_files", "downloads", "vendor_frames")
     )
     state = caches.freshness(watchlists, files, as_of)
-    downloaded = caches.downloaded_bars(state.where("is_stale"), downloads, vendor_frames, as_of)
+    stale = state.where("is_stale").select("watchlist_id")
     stores = rebuilt_stores(spark, output_dir)
-    if stores.current() is None:
-        return state, stores.read(stores.replace(downloaded))
-    downloaded = materialise(downloaded)
-    replaced = downloaded.select("watchlist_id").distinct()
-    stores.replace(stores.read().join(replaced, "watchlist_id", "anti").unionByName(downloaded))
-    return state, downloaded
+
+    def still_fresh() -> DataFrame:
+        is_fresh = moment(as_of) - F.col("stored_at") <= F.lit(MAX_STORE_AGE)
+        return stores.read().where(is_fresh).join(stale, "watchlist_id", "semi")
+
+    due, before = stale, stores.current()
+    if before:
+        due = stale.join(still_fresh().select("watchlist_id").distinct(), "watchlist_id", "anti")
+    downloaded = caches.downloaded_bars(due, downloads, vendor_frames, as_of)
+    if before is None or not (downloaded := materialise(downloaded)).isEmpty():
+        stores.upsert(downloaded)
+    return state, still_fresh()
 
 
 def ingest_unadjusted_bars(
@@ -194,28 +264,27 @@ def upsert_price_store(
 ) -> DataFrame:
     """Merge new, late and restated feed bars into the price store, and expire the oldest bars.
 
-    The first run starts the table ``price_store`` from the stored prices. Readers switch from the
-    old rows to the merged ones in one step. Returns the table, with each bar's ``origin``;
+    The first run starts the table ``price_store`` from the stored prices. A run writes only the
+    bars that differ and the month in which the lookback begins, and readers switch from the old
+    rows to the merged ones in one step. Returns the table, with each bar's ``origin``;
     ``merge_report`` counts the bars that this run inserted, replaced and deleted.
     """
     output_dir = output_folder(spark, output_dir)
-    store = Table(spark, f"{output_dir}/price_store")
-    before = store.current()
-    if before is None:
-        before = store.replace(feed.starting_store(read_input(spark, data_dir, "price_bars")))
-    changes = feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of)
-
-    counts, is_live = Observation(), in_lookback(F.col("date"), day_of(as_of))
-    merged = feed.merge_bars(store.read(before), changes).observe(
-        counts,
-        F.count_if(F.col("action") == "inserted").alias("n_inserted"),
-        F.count_if(F.col("action") == "replaced").alias("n_replaced"),
-        F.count_if(~is_live).alias("n_deleted"),
-    )
-    after = store.replace(merged.where(is_live).drop("action"))
-    figures = (F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items())
-    publish(spark.range(0, 1, numPartitions=1).select(*figures), f"{output_dir}/merge_report")
-    log.info("Merged the feed into the price store: %s", counts.get)
+    store = price_store(spark, f"{output_dir}/price_store")
+    if store.current() is None:
+        store.upsert(feed.starting_store(read_input(spark, data_dir, "price_bars")))
+    changes = materialise(feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of))
+    touched = store.read_parts_of(changes).join(changes.select(BAR_KEY), BAR_KEY, "semi")
+    merged = materialise(feed.merge_bars(touched, changes, how="right"))
+
+    is_expired = ~in_lookback(F.col("date"), day_of(as_of))
+    deleted = store.read().where(is_expired).select(F.lit("deleted").alias("action"))
+    actions = ("inserted", "replaced", "deleted")
+    totals = (F.count_if(F.col("action") == action).alias(f"n_{action}") for action in actions)
+    counts = merged.select("action").union(deleted).agg(*totals)
+    after = store.upsert(merged.where("is_changed").select(*BAR_COLUMNS, "origin"), is_expired)
+    counts = publish(counts, f"{output_dir}/merge_report").first()
+    log.info("Merged the feed into the price store: %s", counts.asDict())
     return store.read(after)
 
 

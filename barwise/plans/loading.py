@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators.panel import to_histories
+from barwise.operators.panel import to_histories, without_index_repeats
 from barwise.sources.inputs import read_input
 
 
+def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars, ready to be packed into histories. A stock's bar may still be repeated."""
+    return without_index_repeats(read_input(spark, data_dir, "price_bars"))
+
+
 def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store as one row per ticker, holding its dates and closes."""
-    return to_histories(read_input(spark, data_dir, "price_bars"))
+    return to_histories(load_prices(spark, data_dir))
 
 
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:

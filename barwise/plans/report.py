@@ -1,32 +1,44 @@
 """The seven report tables, and the daily run that publishes them."""
 
+import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Sequence
-from contextlib import nullcontext
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.errors import BarwiseError, NoBarsError, RunStoppedError
+from barwise.errors import BackdatedError, BarwiseError, NoBarsError, RunStoppedError
 from barwise.functions.dates import day_of
 from barwise.operators import anomalies, correlation, indicators, panel, returns, risk, summary
-from barwise.plans.ingest import fetch_prices, raw_store
-from barwise.plans.loading import load_histories, load_members, single_watchlist
-from barwise.session import cached
-from barwise.settings import BENCHMARK, DEFAULT_AS_OF
+from barwise.plans.ingest import Fetch, raw_store, stored_prices, upsert_price_store
+from barwise.plans.loading import load_histories, load_members, load_prices, single_watchlist
+from barwise.session import cached, run_together
+from barwise.settings import (
+    BENCHMARK,
+    DEFAULT_AS_OF,
+    LOOKBACK_DAYS,
+    MAX_STORE_AGE,
+    RISK_FREE_RATE,
+    STANDARD_WINDOWS,
+    Windows,
+)
 from barwise.sources.csv_store import read_price_csv
-from barwise.sources.inputs import read_input
-from barwise.sources.report import Report
+from barwise.sources.report import KEEP_EDITIONS, Report
 from barwise.sources.tables import Version, publish
 from barwise.sources.workspace import output_folder
 
 __all__ = [
     "daily_refresh",
     "daily_refresh_restart",
+    "configured_refresh",
     "build_report",
+    "report_from_store",
+    "report_editions",
     "prices_table",
     "returns_table",
     "technicals_table",
@@ -39,6 +51,8 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 TABLES = ("prices", "returns", "technicals", "risk", "summary", "correlation", "anomalies")
+# Three days in a row, then one that comes too late.
+_EDITION_DAYS = (date(2025, 6, 19), date(2025, 6, 20), date(2025, 6, 21), date(2025, 1, 2))
 
 
 def report_in(spark: SparkSession, output_dir: str) -> Report:
@@ -46,33 +60,30 @@ def report_in(spark: SparkSession, output_dir: str) -> Report:
     return Report(spark, f"{output_dir}/report")
 
 
-def publish_report(
-    report: Report,
+@contextmanager
+def report_tables(
     prices: DataFrame,
     members: DataFrame,
-    *,
     tables: Sequence[str] = TABLES,
     benchmark: str = BENCHMARK,
-    run: str | None = None,
-    max_tables: int | None = None,
-) -> Version:
-    """Compute ``tables`` from one scan and shuffle of the prices, and publish a new edition.
-
-    Naming the ``run`` makes it resumable: tables that it has already written are not redone.
-    """
-    histories = panel.to_histories(prices, *(panel.DETAIL_FIELDS if "prices" in tables else ()))
+    risk_free: float = RISK_FREE_RATE,
+) -> Iterator[dict[str, Callable[[], DataFrame]]]:
+    """A builder for each of ``tables``. Inside the block they share one scan and shuffle."""
+    if "prices" in tables:
+        histories = panel.with_details_apart(panel.to_histories(prices, *panel.DETAIL_FIELDS))
+    else:
+        histories = panel.to_histories(prices)
     builders = {
-        "prices": lambda: panel.prices_table(histories),
+        "prices": lambda: panel.prices_table(panel.with_details_inside(histories)),
         "returns": lambda: returns.returns_table(histories, benchmark),
         "technicals": lambda: indicators.technicals_table(histories),
         "risk": lambda: risk.risk_table(histories),
-        "summary": lambda: summary.summary_table(histories),
+        "summary": lambda: summary.summary_table(histories, risk_free=risk_free),
         "correlation": lambda: correlation.correlation_table(histories, members),
         "anomalies": lambda: anomalies.anomalies_table(histories),
     }
     with cached(histories) if len(tables) > 1 else nullcontext():
-        wanted = {name: builders[name] for name in tables}
-        return report.publish(wanted, run or uuid.uuid4().hex, max_tables)
+        yield {name: builders[name] for name in tables}
 
 
 def daily_refresh(
@@ -81,26 +92,51 @@ def daily_refresh(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    tickers: Sequence[str] = (),
+    watched_only: bool = False,
     benchmark: str = BENCHMARK,
+    lookback_days: int = LOOKBACK_DAYS,
+    max_age_hours: float = MAX_STORE_AGE / timedelta(hours=1),
+    risk_free: float = RISK_FREE_RATE,
+    keep_editions: int = KEEP_EDITIONS,
     max_tables: int | None = None,
 ) -> DataFrame:
     """Fetch prices unless the raw store is fresh, then compute and publish the whole report.
 
-    Returns the published summary. Starting it again with the same ``as_of`` finishes a run that
-    stopped and leaves a finished one alone. ``max_tables`` stops it after that many tables.
+    By default it covers every ticker. ``tickers`` narrows it to those and the benchmark, and makes
+    them its only watchlist; ``watched_only`` narrows it to the watchlists' members.
+
+    Returns the published summary. The report records its settings and its version of the store.
+    Starting the job again finishes a stopped run that had the same, and leaves a finished one
+    alone. A new run for a moment before the store's or the report's is refused. ``max_tables``
+    stops a run after that many tables.
     """
     log.info("Daily refresh as of %s started", as_of)
     started, output_dir = time.monotonic(), output_folder(spark, output_dir)
     store, report = raw_store(spark, output_dir), report_in(spark, output_dir)
-    run = as_of.isoformat()
-    edition = report.edition_of(run)
+    members = single_watchlist(spark, tickers) if tickers else load_members(spark, data_dir)
+    wanted = members.unionByName(single_watchlist(spark, [benchmark])).select("ticker")
+    fetch = Fetch(spark, data_dir, wanted if tickers or watched_only else None, lookback_days)
+    settings = {
+        **fetch.scope,
+        "tickers": sorted(set(tickers)) or ("watched" if watched_only else "all"),
+        "benchmark": benchmark,
+        "max_age_hours": float(max_age_hours),
+        "risk_free": float(risk_free),
+    }
+
+    version = store.fresh_version(as_of, timedelta(hours=max_age_hours))
+    must_fetch = version is None or version.facts["scope"] != fetch.scope
+    edition = report.finished({**settings, "store": None if must_fetch else version.folders}, as_of)
     if edition is None:
-        if store.is_stale(as_of):
-            fetch_prices(spark, data_dir, output_dir=output_dir, as_of=as_of)
-        members = load_members(spark, data_dir)
-        edition = publish_report(
-            report, store.read(), members, benchmark=benchmark, run=run, max_tables=max_tables
-        )
+        version = fetch.into(store, as_of) if must_fetch else version
+        made_from = {**settings, "store": version.folders}
+        with report_tables(store.read(version), members, TABLES, benchmark, risk_free) as tables:
+            edition, _ = run_together(
+                spark,
+                lambda: report.publish(tables, made_from, as_of, max_tables, keep_editions),
+                lambda: fetch.report(tables["prices"](), output_dir),
+            )
     log.info("Daily refresh as of %s ended after %.0f s", as_of, time.monotonic() - started)
     return report.read("summary", edition)
 
@@ -114,26 +150,52 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """Rehearse recovery: publish yesterday's report, stop today's run midway, and resume it.
 
-    Returns the row counts of both editions, and which of them readers now get.
+    Returns the row counts of the editions, and which of them readers now get.
     """
     output_dir = output_folder(spark, output_dir)
-    report, yesterday = report_in(spark, output_dir), as_of - timedelta(days=1)
-    daily_refresh(spark, data_dir, output_dir=output_dir, as_of=yesterday)
+    report = report_in(spark, output_dir)
+    refresh = partial(daily_refresh, spark, data_dir, output_dir=output_dir)
+    refresh(as_of=as_of - timedelta(days=1))
     visible = report.current()
     try:
-        daily_refresh(spark, data_dir, output_dir=output_dir, as_of=as_of, max_tables=3)
+        refresh(as_of=as_of, max_tables=3)
     except RunStoppedError as stop:
         if report.current() != visible:
             raise BarwiseError("An unfinished run changed what readers see.") from stop
         log.info("%s Readers still get edition %s.", stop, visible.number)
-    daily_refresh(spark, data_dir, output_dir=output_dir, as_of=as_of)
+    refresh(as_of=as_of)
+    return _kept_editions(report)
 
-    def manifest(moment: datetime) -> DataFrame:
-        edition = report.edition_of(moment.isoformat())
-        is_current = F.lit(edition == report.current()).alias("is_current")
-        return report.manifest(edition).select(day_of(moment).alias("as_of"), "*", is_current)
 
-    return manifest(yesterday).union(manifest(as_of))
+def configured_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours_between: float = 16,
+    lookback_days: int = 540,
+    max_age_hours: float = 12,
+    risk_free: float = 0.07,
+) -> DataFrame:
+    """Try out settings for the watched stocks: run the daily refresh twice, some hours apart.
+
+    Returns the second summary, with the number and the span of each stock's bars.
+    """
+    output_dir = output_folder(spark, output_dir)
+    for moment in (as_of - timedelta(hours=hours_between), as_of):
+        daily_refresh(
+            spark,
+            data_dir,
+            output_dir=output_dir,
+            as_of=moment,
+            watched_only=True,
+            lookback_days=lookback_days,
+            max_age_hours=max_age_hours,
+            risk_free=risk_free,
+        )
+    report = report_in(spark, output_dir)
+    return _summary_with_span(report, report.current())
 
 
 def build_report(
@@ -142,30 +204,125 @@ def build_report(
     *,
     output_dir: str | None = None,
     benchmark: str = BENCHMARK,
+    risk_free: float = RISK_FREE_RATE,
+    store_dir: str | None = None,
+    fetch_as_of: date | None = None,
     prices_csv: str | None = None,
     tickers: Sequence[str] = (),
+    keep_editions: int = KEEP_EDITIONS,
 ) -> DataFrame:
     """Publish the seven report tables from the stored prices, and list their row counts.
 
-    ``prices_csv`` names CSV files of bars to use instead of the price store. ``tickers`` narrows
-    the report to those stocks and the benchmark, and makes them its only watchlist.
+    Instead of ``price_bars``, the bars can come from the CSV files ``prices_csv``, or from a store
+    that another job keeps: ``store_dir`` is its ``raw_store``, ``price_store`` or ``live_prices``.
+    A store is used whatever its age; a missing one is first fetched for the day ``fetch_as_of``.
+    ``tickers`` narrows the report to those stocks and the benchmark, as its only watchlist.
     """
-    report = report_in(spark, output_folder(spark, output_dir))
-    if prices_csv:
+    output_dir = output_folder(spark, output_dir)
+    report = report_in(spark, output_dir)
+    if store_dir:
+        prices = stored_prices(spark, data_dir, store_dir, output_dir, fetch_as_of)
+    elif prices_csv:
         prices = read_price_csv(spark, prices_csv)
     else:
-        prices = read_input(spark, data_dir, "price_bars")
+        prices = load_prices(spark, data_dir)
     if tickers:
         prices = panel.of_tickers(prices, benchmark, *tickers)
-    if prices.isEmpty():
+    # Looking for a stock first reads one row, whereas index bars are deduplicated on the way.
+    if panel.stocks(prices).isEmpty() and prices.isEmpty():
         raise NoBarsError(f"There are no prices to report on; {report.path} was left as it was.")
     members = single_watchlist(spark, tickers) if tickers else load_members(spark, data_dir)
-    return report.manifest(publish_report(report, prices, members, benchmark=benchmark))
+    made_from = {"run": uuid.uuid4().hex, "benchmark": benchmark, "risk_free": risk_free}
+    with report_tables(prices, members, TABLES, benchmark, risk_free) as tables:
+        return report.manifest(report.publish(tables, made_from, keep_editions=keep_editions))
+
+
+def report_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Report on the maintained price store before and after the feed is merged into it.
+
+    The store is fetched first only if there is none. Returns both summaries by ``run_no``, with the
+    number of each stock's bars and the date of its last.
+    """
+    output_dir = output_folder(spark, output_dir)
+    report, store_dir = report_in(spark, output_dir), f"{output_dir}/price_store"
+
+    def report_on_store() -> Version:
+        build_report(spark, data_dir, output_dir=output_dir, store_dir=store_dir, fetch_as_of=as_of)
+        return report.current()
+
+    before = report_on_store()
+    upsert_price_store(spark, data_dir, output_dir=output_dir, as_of=as_of)
+    after = report_on_store()
+    return panel.union_all(
+        _summary_with_span(report, edition).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, edition in enumerate([before, after], start=1)
+    ).drop("first_date")
+
+
+def report_editions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    days: Sequence[date] = _EDITION_DAYS,
+    keep_editions: int = 2,
+) -> DataFrame:
+    """Publish the report as of each of several days in turn, and keep only the newest editions.
+
+    An edition has the stored bars of the lookback before its day. A day without any is skipped, one
+    before the current edition's is refused, and the current one's changes nothing. Expired editions
+    are removed if this job made them, and otherwise named in the log. Returns the row counts of the
+    editions that are left, and which of them is at the fixed paths.
+    """
+    report = report_in(spark, output_folder(spark, output_dir))
+    stored, members = load_prices(spark, data_dir), load_members(spark, data_dir)
+    files = hashlib.sha256(" ".join(sorted(stored.inputFiles())).encode()).hexdigest()
+    for day in days:
+        prices, as_of = panel.within_lookback(stored, day), datetime(day.year, day.month, day.day)
+        if prices.isEmpty():
+            log.warning("There are no bars before %s, so it has no edition", day)
+            continue
+        try:
+            with report_tables(prices, members) as tables:
+                made_from = {"files": files, "before": day.isoformat()}
+                report.publish(tables, made_from, as_of, keep_editions=keep_editions)
+        except BackdatedError as refusal:
+            log.warning("The edition of %s was refused: %s", day, refusal)
+    return _kept_editions(report)
+
+
+def _kept_editions(report: Report) -> DataFrame:
+    """The rows that can now be read from each table of each dated edition that still has files."""
+    schema = "as_of DATE, table_name STRING, n_rows BIGINT, is_current BOOLEAN"
+    counts = (
+        report.read(name, edition).agg(
+            day_of(datetime.fromisoformat(edition.facts["as_of"])).alias("as_of"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.lit(location == report.path).alias("is_current"),
+        )
+        for edition in report.editions()
+        if edition.facts["as_of"] and (location := report.location(edition))
+        for name in TABLES
+    )
+    return panel.union_all([report.spark.createDataFrame([], schema).limit(0), *counts])
+
+
+def _summary_with_span(report: Report, edition: Version) -> DataFrame:
+    prices = report.read("prices", edition)
+    spans = prices.groupBy("ticker").agg(F.count("*").alias("n_bars"), *panel.date_span())
+    return spans.join(report.read("summary", edition), "ticker")
 
 
 def prices_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish each stored bar once, unchanged, in files ordered by ticker and date."""
-    histories = panel.to_histories(read_input(spark, data_dir, "price_bars"), *panel.DETAIL_FIELDS)
+    histories = panel.to_histories(load_prices(spark, data_dir), *panel.DETAIL_FIELDS)
     return publish(panel.prices_table(histories), f"{output_folder(spark, output_dir)}/prices")
 
 
@@ -174,9 +331,20 @@ def returns_table(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHM
     return returns.returns_table(load_histories(spark, data_dir), benchmark)
 
 
-def technicals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def technicals_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rsi_window: int = STANDARD_WINDOWS.rsi,
+    macd_fast: int = STANDARD_WINDOWS.macd_fast,
+    macd_slow: int = STANDARD_WINDOWS.macd_slow,
+    macd_signal: int = STANDARD_WINDOWS.macd_signal,
+    bollinger_window: int = STANDARD_WINDOWS.bollinger,
+    band_width: float = STANDARD_WINDOWS.band_width,
+) -> DataFrame:
     """Give each stock bar its RSI, MACD, Bollinger bands and moving averages."""
-    return indicators.technicals_table(load_histories(spark, data_dir))
+    windows = Windows(rsi_window, macd_fast, macd_slow, macd_signal, bollinger_window, band_width)
+    return indicators.technicals_table(load_histories(spark, data_dir), windows)
 
 
 def risk_table(spark: SparkSession, data_dir: str) -> DataFrame:

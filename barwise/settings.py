@@ -1,5 +1,6 @@
 """Market conventions and the default parameters of every metric."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 # Tickers with this prefix are indexes; all others are stocks.
@@ -19,18 +20,27 @@ MAX_BAR_DELAY = timedelta(hours=120)
 BARS_PER_YEAR = 252
 RISK_FREE_RATE = 0.06
 
-# Indicator windows, in bars.
-RSI_WINDOW = 14
-MACD_FAST = 12
-MACD_SLOW = 26
-MACD_SIGNAL = 9
-BOLLINGER_WINDOW = 20
+
+@dataclass(frozen=True)
+class Windows:
+    """The indicators' windows in bars, and the Bollinger bands' width in standard deviations."""
+
+    rsi: int = 14
+    macd_fast: int = 12
+    macd_slow: int = 26
+    macd_signal: int = 9
+    bollinger: int = 20
+    band_width: float = 2
+
+
+STANDARD_WINDOWS = Windows()
+
+# The other windows, in bars.
 SHORT_AVERAGE = 50
 LONG_AVERAGE = 200
 VOLATILITY_WINDOW = 30
 
-# Thresholds, in standard deviations.
-BOLLINGER_WIDTH = 2
+# In standard deviations.
 ANOMALY_THRESHOLD = 2
 
 # RSI levels: the scorecard's limits, then the lines drawn on charts.

@@ -1,11 +1,12 @@
 """The raw price store: the long panel as CSV files that people and other tools can open."""
 
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.errors import NoBarsError
+from barwise.errors import BackdatedError, NoBarsError
 from barwise.functions.numeric import finite, whole_number
 from barwise.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PRICE_FIELDS
 from barwise.settings import MAX_STORE_AGE
@@ -15,19 +16,32 @@ from barwise.sources.tables import CsvTable, Version
 class CsvStore(CsvTable):
     """A price panel that knows when it was fetched. Each file is ordered by ticker and date."""
 
+    def fresh_version(
+        self, as_of: datetime, max_age: timedelta = MAX_STORE_AGE
+    ) -> Version | None:
+        """The version that was current at ``as_of``, unless it was more than ``max_age`` old."""
+        then = next((version for version in self.versions() if _fetched(version) <= as_of), None)
+        return then if then and as_of - _fetched(then) <= max_age else None
+
     def is_stale(self, as_of: datetime, max_age: timedelta = MAX_STORE_AGE) -> bool:
-        """Whether the store is missing or more than ``max_age`` old."""
-        version = self.current()
-        return not version or as_of - datetime.fromisoformat(version.facts["fetched_at"]) > max_age
+        """Whether, at ``as_of``, the store was missing or more than ``max_age`` old."""
+        return self.fresh_version(as_of, max_age) is None
 
-    def replace_bars(self, bars: DataFrame, fetched_at: datetime) -> Version:
-        """Make ``bars`` the store. Without any bar, fail and leave the old store in place."""
+    def replace_bars(self, bars: DataFrame, fetched_at: datetime, **facts: Any) -> Version:
+        """Make ``bars`` the store. Without a bar, or over a later fetch, fail and leave it be."""
         before = self.current()
+        if before and fetched_at < _fetched(before):
+            raise BackdatedError(f"{self.path} is as of {_fetched(before)}, after {fetched_at}.")
         bars = bars.select(*BAR_COLUMNS).sortWithinPartitions(*BAR_KEY)
-        folders = [self._write(bars)]
+        folders = [self.write_folder(bars)]
         if self._load(folders, bars.schema).isEmpty():
             raise NoBarsError(f"The vendor gave no usable bar; {self.path} was left as it was.")
-        return self._commit(before, folders, bars.schema, {"fetched_at": fetched_at.isoformat()})
+        facts["fetched_at"] = fetched_at.isoformat()
+        return self.commit(before, folders, bars.schema, facts)
+
+
+def _fetched(version: Version) -> datetime:
+    return datetime.fromisoformat(version.facts["fetched_at"])
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,101 +1,182 @@
 """The published report: several tables that readers always see from one and the same run.
 
-Each table is written on its own. The manifest, written last, pins the version of each, and
-readers go through the manifest. A run that stops early is therefore invisible, and when it is
-started again it keeps the tables that it had finished.
+The current edition is a plain folder of plain tables, which any tool can read::
+
+    <report>/<table>/part-...
+    <report>_editions/data/<edition>/<table>/part-...    earlier editions, and unfinished runs
+    <report>_editions/versions/00000001.json             one marker per edition
+
+A run writes into a folder of its own, so one that stops early is invisible, and when it is started
+again it keeps the tables that it had finished. Its marker publishes it; then two renames put the
+old edition aside and the new one in its place. A scan that is under way at that moment fails rather
+than mix the two. On an object store, whose renames are not atomic, outside tools should not read
+while a run ends.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+import hashlib
+import json
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import datetime
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barwise.errors import NotPublishedError, RunStoppedError
+from barwise.errors import BackdatedError, BarwiseError, NotPublishedError, RunStoppedError
 from barwise.session import run_together
+from barwise.sources.files import Folder
 from barwise.sources.tables import Table, Version
 
+log = logging.getLogger(__name__)
+
+KEEP_EDITIONS = 7
+
+_MANIFEST = "manifest"
+# Says which edition a folder holds, and what it was made from.
+_LABEL = "_edition.json"
+
 
 class Report:
-    """The report in one folder. An *edition* is the manifest of one completed run."""
+    """The report at one path, in the files of a ``kind`` of table. An *edition* is a whole run."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kind: type[Table] = Table) -> None:
         self.spark = spark
         self.path = path
-        self._manifests = self._table("manifest")
+        self._store = kind(spark, f"{path}_editions")
+        self._made_here: set[str] = set()
+
+    def editions(self) -> Iterator[Version]:
+        """Every edition that was ever published, newest first."""
+        return self._store.versions()
 
     def current(self) -> Version | None:
         """The edition that readers get, or ``None`` before the first run has completed."""
-        return self._manifests.current()
+        return self._store.current()
+
+    def required(self) -> Version:
+        """The current edition; it is an error if there is none."""
+        edition = self.current()
+        if edition is None:
+            raise NotPublishedError(
+                f"There is no report at {self.path}. Run build_report or daily_refresh first."
+            )
+        return edition
 
-    def edition_of(self, run: str) -> Version | None:
-        """The edition that the named run published, or ``None`` if it never completed."""
-        return next((v for v in self._manifests.versions() if v.facts["run"] == run), None)
+    def location(self, edition: Version) -> str | None:
+        """The folder of an edition's tables, or ``None`` once it has been removed."""
+        (aside,) = self._store.locations(edition.folders)
+        return next((p for p in (aside, self.path) if [self._held_at(p)] == edition.folders), None)
 
     def manifest(self, edition: Version | None = None) -> DataFrame:
         """``table_name`` and ``n_rows`` of every table in an edition, by default the current."""
-        return self._manifests.read(edition or self._required())
+        return self.read(_MANIFEST, edition)
 
     def read(self, name: str, edition: Version | None = None) -> DataFrame:
         """One table of an edition, by default the current."""
-        versions = (edition or self._required()).facts["tables"]
-        if name not in versions:
-            raise NotPublishedError(f"The report at {self.path} has no table named {name!r}.")
-        table = self._table(name)
-        return table.read(table.version(versions[name]))
+        edition = edition or self.required()
+        schemas, location = edition.facts["schemas"], self.location(edition)
+        if name not in schemas or location is None:
+            raise NotPublishedError(f"Edition {edition.number} of {self.path} has no {name} table.")
+        return self._store.reader(StructType.fromJson(schemas[name])).load(f"{location}/{name}")
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame] | None:
         """The named tables, or all, from one edition; ``None`` if there is no report yet."""
         edition = self.current()
         if edition is None:
             return None
-        return {name: self.read(name, edition) for name in names or edition.facts["tables"]}
+        return {name: self.read(name, edition) for name in names or edition.facts["n_rows"]}
+
+    def finished(self, made_from: Any, as_of: datetime | None = None) -> Version | None:
+        """The edition of a run that needs no repeating. An older run without one is refused."""
+        current, moment = self.current(), as_of and as_of.isoformat()
+        if current is None:
+            return None
+        self._serve(current)
+        is_backdated = bool(moment) and moment < (current.facts["as_of"] or "")
+        for edition in self.editions() if is_backdated else [current]:
+            is_same = (edition.facts["made_from"], edition.facts["as_of"]) == (made_from, moment)
+            if is_same and self.location(edition):
+                return edition
+        if is_backdated:
+            raise BackdatedError(f"{self.path} is as of {current.facts['as_of']}, after {moment}.")
+        return None
 
     def publish(
         self,
         builders: Mapping[str, Callable[[], DataFrame]],
-        run: str,
+        made_from: Any,
+        as_of: datetime | None = None,
         max_tables: int | None = None,
+        keep_editions: int = KEEP_EDITIONS,
     ) -> Version:
-        """Write the tables that ``run`` has not written yet, side by side, then the manifest.
+        """Write the tables side by side, count their rows, and make them the current edition.
 
-        ``max_tables`` bounds the work of this call: if more remain, ``RunStoppedError`` is raised
-        after that many, and readers keep the previous edition.
+        ``made_from`` states the inputs and settings as plain JSON values. It is recorded, and only
+        a stopped run with the same is resumed. ``max_tables`` bounds the work of this call: if more
+        remain, ``RunStoppedError`` is raised after that many.
         """
-        written = {name: self._written_by(run, name) for name in builders}
-        pending = [name for name, version in written.items() if version is None]
-        due = pending[:max_tables]
-
-        def write(name: str) -> None:
-            written[name] = self._table(name).replace(builders[name](), run=run)
-
-        run_together(self.spark, *(partial(write, name) for name in due))
-        if due != pending:
-            raise RunStoppedError(f"Run {run} stopped before {', '.join(pending[len(due):])}.")
-        counts = row_counts({name: self._table(name).read(v) for name, v in written.items()})
-        pinned = {name: version.number for name, version in written.items()}
-        return self._manifests.replace(counts.coalesce(1), run=run, tables=pinned)
-
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
-
-    def _written_by(self, run: str, name: str) -> Version | None:
-        version = self._table(name).current()
-        return version if version and version.facts["run"] == run else None
-
-    def _required(self) -> Version:
-        edition = self.current()
-        if edition is None:
-            raise NotPublishedError(
-                f"There is no report at {self.path}. Run build_report or daily_refresh first."
-            )
+        if edition := self.finished(made_from, as_of):
+            return edition
+        before = self.current()
+        digest = hashlib.sha256(json.dumps(made_from, sort_keys=True).encode()).hexdigest()
+        folder = f"{before.number + 1 if before else 1:08d}-{digest[:16]}"
+        (draft,) = self._store.locations([folder])
+        written = Folder(self.spark, draft).names()
+        if not Folder(self.spark, draft).exists():
+            self._made_here.add(draft)
+        pending = [name for name in builders if name not in written]
+        later = pending[len(pending[:max_tables]) :]
+        schemas, counts = {}, dict.fromkeys(builders)
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            schemas[name] = rows.schema.jsonValue()
+            if name not in written:
+                (attempt,) = self._store.locations([self._store.write_folder(rows)])
+                Folder(self.spark, attempt).move_to(f"{draft}/{name}")
+            return self._store.reader(rows.schema).load(f"{draft}/{name}")
+
+        def write_and_count(name: str) -> None:
+            counts[name] = write(name, builders[name]()).count()
+
+        run_together(self.spark, *(partial(write_and_count, n) for n in builders if n not in later))
+        if later:
+            raise RunStoppedError(f"The run stopped before {', '.join(later)}.")
+        manifest = pa.table({"table_name": list(counts), "n_rows": list(counts.values())})
+        manifest = write(_MANIFEST, self.spark.createDataFrame(manifest).coalesce(1))
+        label = {"edition": folder, "made_from": made_from}
+        Folder(self.spark, draft).create_text(_LABEL, json.dumps(label))
+        facts = dict(label, as_of=as_of and as_of.isoformat(), n_rows=counts, schemas=schemas)
+        edition = self._store.commit(before, [folder], manifest.schema, facts)
+        self._serve(edition)
+        self._expire(keep_editions)
         return edition
 
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``n_rows`` for each of the named tables."""
-    counts = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    def expired_locations(self, keep_editions: int = KEEP_EDITIONS) -> list[str]:
+        """The folders of older editions and abandoned runs. List them while no job is running."""
+        return self._store.unused_locations(keep_editions)
+
+    def _expire(self, keep_editions: int) -> None:
+        """Remove the expired editions that this run made itself, and name all the others."""
+        for location in self.expired_locations(keep_editions):
+            if location in self._made_here:
+                Folder(self.spark, location).remove()
+            else:
+                log.warning("%s has expired and can be removed", location)
+
+    def _serve(self, edition: Version) -> None:
+        """Bring an edition to the fixed path. This also repairs a stop between the two renames."""
+        location = self.location(edition)
+        if location in (self.path, None):
+            return
+        if served := self._held_at(self.path):
+            Folder(self.spark, self.path).move_to(*self._store.locations([served]))
+        elif Folder(self.spark, self.path).exists():
+            raise BarwiseError(f"{self.path} is not a report; move it away and run the job again.")
+        Folder(self.spark, location).move_to(self.path)
+
+    def _held_at(self, path: str) -> str | None:
+        folder = Folder(self.spark, path)
+        return json.loads(folder.read_text(_LABEL))["edition"] if folder.has(_LABEL) else None

@@ -15,17 +15,18 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import groupby, islice
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwise.errors import ConcurrentWriteError, NotPublishedError
 from barwise.operators.ranking import latest_per_key
+from barwise.settings import INDEX_PREFIX
 from barwise.sources.files import Folder
 
 
@@ -82,13 +83,13 @@ class Table:
 
     def replace(self, rows: DataFrame, **facts: Any) -> Version:
         """Make ``rows`` the whole table."""
-        return self._commit(self.current(), [self._write(rows)], rows.schema, facts)
+        return self.commit(self.current(), [self.write_folder(rows)], rows.schema, facts)
 
     def append(self, rows: DataFrame, **facts: Any) -> Version:
         """Add ``rows``, leaving the files of earlier rows as they are."""
         before = self.current()
-        folders = [*(before.folders if before else []), self._write(rows)]
-        return self._commit(before, folders, rows.schema, facts)
+        folders = [*(before.folders if before else []), self.write_folder(rows)]
+        return self.commit(before, folders, rows.schema, facts)
 
     def locations(self, folders: Sequence[str]) -> list[str]:
         """The full paths of a version's folders, for tools that read the files themselves."""
@@ -104,30 +105,40 @@ class Table:
         present = Folder(self.spark, f"{self.path}/data").names()
         return self.locations([folder for folder in present if folder not in needed])
 
-    def _layout(self) -> dict[str, Any]:
-        return {"kind": self.file_format}
-
-    def _reader(self, schema: StructType) -> DataFrameReader:
+    def reader(self, schema: StructType) -> DataFrameReader:
+        """A reader of files as this kind of table writes them."""
         return self.spark.read.format(self.file_format).options(**self.options).schema(schema)
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._reader(schema).load(self.locations(folders))
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write ``rows`` to a new data folder, which no reader sees until it is committed."""
         folder = uuid.uuid4().hex
         (location,) = self.locations([folder])
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(location, partitionBy=partition_by)
         return folder
 
-    def _commit(
+    def commit(
         self, before: Version | None, folders: list[str], schema: StructType, facts: dict[str, Any]
     ) -> Version:
+        """Publish ``folders`` as the version after ``before``, unless another writer was faster."""
         version = Version(_next_number(before), folders, schema.jsonValue(), self._layout(), facts)
         if not self._markers.create_text(_marker_name(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.path} changed while this run was writing to it.")
         return version
 
+    def _layout(self) -> dict[str, Any]:
+        return {"kind": self.file_format}
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.reader(schema).load(self.locations(folders))
+
+    def _write_partitions(self, rows: DataFrame, column: str) -> list[str]:
+        folder = self.write_folder(rows, column)
+        names = Folder(self.spark, *self.locations([folder])).names()
+        return [f"{folder}/{name}" for name in names]
+
 
 class CsvTable(Table):
     """A table of CSV files with a header. Padding, quotes and line breaks in text all survive."""
@@ -138,7 +149,9 @@ class CsvTable(Table):
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "escape": '"',
+        # A file with line breaks in its values cannot be split, so its size is bounded instead.
         "multiLine": True,
+        "maxRecordsPerFile": 1_000_000,
         "lineSep": "\n",
         "mode": "FAILFAST",
     }
@@ -157,14 +170,17 @@ class PartitionedTable(Table):
         super().__init__(spark, path)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame) -> Version:
-        """Replace the partitions that ``rows`` has values for, and keep the others."""
+    def replace_partitions(self, rows: DataFrame, values: Sequence[object] | None) -> Version:
+        """Make ``rows`` the partitions of some dates or numbers, or with ``None`` the whole table.
+
+        A partition for which there is no row any more is dropped.
+        """
         before = self.current()
-        folder = self._write(rows, self.column)
-        written = Folder(self.spark, *self.locations([folder])).names()
-        partitions = {posixpath.basename(path): path for path in (before.folders if before else [])}
-        partitions.update({name: f"{folder}/{name}" for name in written})
-        return self._commit(before, sorted(partitions.values()), rows.schema, {})
+        written = self._write_partitions(rows, self.column)
+        redone = {*map(_part_of, written), *(f"{self.column}={value}" for value in values or ())}
+        others = before.folders if before and values is not None else []
+        kept = [folder for folder in others if _part_of(folder) not in redone]
+        return self.commit(before, sorted(kept + written), rows.schema, {})
 
     def _layout(self) -> dict[str, Any]:
         return {"kind": "partitioned", "column": self.column}
@@ -172,7 +188,7 @@ class PartitionedTable(Table):
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         # Spark discovers partitions below one base folder at a time.
         scans = [
-            self._reader(schema).option("basePath", base).load(list(paths)).select(schema.names)
+            self.reader(schema).option("basePath", base).load(list(paths)).select(schema.names)
             for base, paths in groupby(self.locations(folders), posixpath.dirname)
         ]
         return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], schema)
@@ -185,8 +201,13 @@ class KeyedTable(Table):
     greatest ``newest_by`` values, then the one written last. Applying the same changes twice
     therefore changes nothing. Once ``max_folders`` writes have piled up, the next folds the small
     ones together and leaves the bulk of the table where it is.
+
+    ``part`` is an SQL expression of the key with a bounded number of integer values, such as a
+    bucket or a month. Each part has folders of its own, so it can be read or folded alone. A table
+    keeps the ``part`` that it was first written with.
     """
 
+    kind = "keyed"
     _WRITE_NO = "_write_no"
 
     def __init__(
@@ -196,47 +217,92 @@ class KeyedTable(Table):
         key: Sequence[str],
         newest_by: Sequence[str] = (),
         max_folders: int = 16,
+        part: str | None = None,
     ) -> None:
         super().__init__(spark, path)
         self.key = key
         self.newest_by = newest_by
         self.max_folders = max_folders
+        current = self.current()
+        self.part = current.layout.get("part") if current else part
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Each key's winning row."""
         return super().read(version).drop(self._WRITE_NO)
 
+    def read_parts_of(self, keys: DataFrame) -> DataFrame:
+        """The winning rows of the parts that ``keys`` fall in. No other file is opened."""
+        version, parts = self.current(), self._parts_of(keys)
+        folders = [folder for folder in version.folders if _part_of(folder) in parts]
+        return self.read(replace(version, folders=folders))
+
     def last_changes(self, version: Version) -> DataFrame:
         """The rows that the upsert behind ``version`` wrote."""
-        rows = super()._load(version.folders[-1:], StructType.fromJson(version.schema))
+        written = version.folders[version.facts["n_kept"] :]
+        rows = super()._load(written, StructType.fromJson(version.schema))
         return rows.where(F.col(self._WRITE_NO) == version.number).drop(self._WRITE_NO)
 
-    def upsert(self, changes: DataFrame) -> Version:
-        """Insert or update rows; ``changes`` holds at most one per key."""
+    def upsert(self, changes: DataFrame, delete_where: Column | None = None) -> Version:
+        """Insert or update rows; ``changes`` holds at most one per key.
+
+        In the same step, delete the keys that meet ``delete_where``, by rewriting their parts.
+        """
         before = self.current()
-        folders = before.folders if before else []
         rows = changes.withColumn(self._WRITE_NO, F.lit(_next_number(before)))
-        if len(folders) >= self.max_folders:
-            n_kept = self._large_folders(folders)
-            stored = super()._load(folders[n_kept:], rows.schema)
-            folders, rows = folders[:n_kept], self._winners(stored.unionByName(rows))
-        return self._commit(before, [*folders, self._write(rows)], rows.schema, {})
-
-    def _large_folders(self, folders: Sequence[str]) -> int:
-        """How many of the oldest folders each outweigh all later ones together."""
+        stored, doomed = before.folders if before else [], set()
+        if delete_where is not None:
+            doomed = self._parts_of(super()._load(stored, rows.schema).where(delete_where))
+        kept, folded = [], []
+        for part, folders in _by_part(stored).items():
+            n_kept = 0 if part in doomed else self._folders_to_keep(folders)
+            kept, folded = kept + folders[:n_kept], folded + folders[n_kept:]
+        if folded:
+            rows = self._winners(super()._load(folded, rows.schema).unionByName(rows))
+        if delete_where is not None:
+            rows = rows.where(~delete_where)
+        return self.commit(before, kept + self._write(rows), rows.schema, {"n_kept": len(kept)})
+
+    def _parts_of(self, keys: DataFrame) -> set[str]:
+        if self.part is None:
+            return {""}
+        return {f"part={number}" for (number,) in keys.selectExpr(self.part).distinct().collect()}
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        if self.part is None:
+            return [self.write_folder(rows)]
+        parted = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        return self._write_partitions(parted.sortWithinPartitions("part", *self.key), "part")
+
+    def _folders_to_keep(self, folders: Sequence[str]) -> int:
+        """All while they are few; then the oldest that each outweigh all later ones together."""
+        if len(folders) < self.max_folders:
+            return len(folders)
         sizes = [Folder(self.spark, location).size() for location in self.locations(folders)]
         outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         return next(outweighed, len(sizes) - 1)
 
     def _layout(self) -> dict[str, Any]:
-        return {"kind": "keyed", "key": list(self.key), "newest_by": list(self.newest_by)}
+        order = {"key": list(self.key), "newest_by": list(self.newest_by)}
+        return {"kind": self.kind, **order, "part": self.part}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [*self.newest_by, self._WRITE_NO])
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        rows = super()._load(folders, schema)
-        return self._winners(rows) if len(folders) > 1 else rows
+        parts = _by_part(folders).values()
+        settled = super()._load([part[0] for part in parts if len(part) == 1], schema)
+        revised = [folder for part in parts if len(part) > 1 for folder in part]
+        return settled.union(self._winners(super()._load(revised, schema))) if revised else settled
+
+
+class GroupedTable(KeyedTable):
+    """A keyed table with many rows per key, which a write that has the key replaces together."""
+
+    kind = "grouped"
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*self.key).agg(F.max(self._WRITE_NO).alias(self._WRITE_NO))
+        return rows.join(last, last.columns, "semi").select(rows.columns)
 
 
 _KINDS = {
@@ -245,6 +311,7 @@ _KINDS = {
     "json": JsonTable,
     "partitioned": PartitionedTable,
     "keyed": KeyedTable,
+    "grouped": GroupedTable,
 }
 
 
@@ -261,6 +328,26 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read(table.replace(rows))
 
 
+def by_month(column: str = "date") -> str:
+    """The ``part`` of a keyed table that is laid out by calendar month."""
+    return f"year({column}) * 100 + month({column})"
+
+
+def by_ticker(n_buckets: int) -> str:
+    """The ``part`` of a keyed table in buckets of tickers. Indexes have buckets of their own."""
+    bucket = f"pmod(xxhash64(ticker), {n_buckets:d})"
+    return f"IF(startswith(ticker, '{INDEX_PREFIX}'), -1 - {bucket}, {bucket})"
+
+
+def _part_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _by_part(folders: Sequence[str]) -> dict[str, list[str]]:
+    """Each part's folders, in the order in which they were written."""
+    return {part: list(own) for part, own in groupby(sorted(folders, key=_part_of), _part_of)}
+
+
 def _next_number(before: Version | None) -> int:
     return before.number + 1 if before else 1
 

@@ -4,15 +4,16 @@ import io
 import json
 import urllib.request
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import urlparse
 
 from barwise.jobs import sql_statements
-from barwise.models.commentary import ChatService, write_commentaries
+from barwise.models.commentary import NO_MODEL, ChatService, write_commentaries
 from barwise.operators import briefings, summary
 from barwise.plans import dashboard
 from barwise.sources.workspace import materialise
-from tests.awkward import NOW
-from tests.support import assert_same_rows, histories_of, members_of, run_sql
+from tests.awkward import NOW, write_tables
+from tests.support import assert_same_rows, bar_rows, histories_of, members_of, run_sql
 
 SQL = sql_statements()
 
@@ -37,15 +38,43 @@ def test_requests_hold_the_digest_and_are_written_as_json(spark, awkward_dir, tm
         }
 
 
-def test_without_a_model_the_commentary_states_the_briefing(spark, awkward_dir):
+def test_without_a_model_no_row_is_ok_and_the_fallback_states_the_facts(spark, awkward_dir):
     facts = run_sql(SQL["watchlist_briefing"], awkward_dir).sort_by("watchlist_id").to_pylist()
     written = sorted(dashboard.market_commentary(spark, awkward_dir).collect())
     for row, fact in zip(written, facts, strict=True):
-        assert (row["status"], row["written_by"]) == ("ok", "rule-based")
-        assert row["heading"].endswith("03 Jul 2025")
-        assert f"bullish MACD on {fact['n_bullish']} of {fact['n_stocks']}." in row["commentary"]
-        assert f"{fact['n_overbought']} overbought, {fact['n_oversold']}" in row["commentary"]
-        assert len(row["commentary"].split()) <= briefings.MAX_WORDS
+        assert (row["status"], row["written_by"], row["commentary"]) == ("no_model", None, None)
+        assert row["heading"].endswith("03 Jul 2025") and row["error"] == NO_MODEL
+        assert f"bullish on {fact['n_bullish']} of {fact['n_stocks']} " in row["fallback_text"]
+        assert f"{fact['n_overbought']} overbought, {fact['n_oversold']}" in row["fallback_text"]
+        assert len(row["fallback_text"].split()) <= briefings.MAX_WORDS
+
+
+def test_the_job_repeats_a_call_only_after_an_error_that_may_pass(spark, tmp_path):
+    class FailsOnce:
+        name = "made-up-model"
+
+        def __init__(self):
+            self.seen = set()
+
+        def __call__(self, request):
+            text = request["messages"][1]["content"]
+            code = 503 if "BUSY" in text else 401 if "DENIED" in text else None
+            if code and text not in self.seen:
+                self.seen.add(text)
+                raise HTTPError("https://models.invalid/chat", code, "refused", None, None)
+            return "A calm day."
+
+    names = ["FINE", "BUSY", "DENIED"]
+    tables = {
+        "price_bars": bar_rows(dict.fromkeys(names, [1])),
+        "watchlist_members": [(n, name, 1) for n, name in enumerate(names)],
+    }
+    written = dashboard.market_commentary(spark, write_tables(tmp_path, tables), writer=FailsOnce())
+    assert written.orderBy("watchlist_id").select("status", "commentary", "error").collect() == [
+        ("ok", "A calm day.", None),
+        ("ok", "A calm day.", None),
+        ("failed", None, "HTTPError: HTTP Error 401: refused"),
+    ]
 
 
 def test_calls_are_retried_and_only_failures_are_asked_again(spark):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barwise.plans import history, report
 from barwise.sources.inputs import read_input
 from barwise.sources.tables import Table
-from tests.awkward import DAYS
-from tests.support import assert_same_rows, files_below, published
+from tests.awkward import DAYS, write_tables
+from tests.support import assert_same_rows, bar_rows, day, files_below, frame, published
 
 
 def test_redoing_one_month_replaces_only_its_partition(spark, awkward_dir, tmp_path):
@@ -24,6 +24,22 @@ def test_redoing_one_month_replaces_only_its_partition(spark, awkward_dir, tmp_p
     assert {path.split("/")[-2] for path in changed} == {"as_of=2024-03-01"}
 
 
+def test_redoing_a_month_that_has_no_bars_any_more_drops_its_partition(spark, tmp_path):
+    output, months = str(tmp_path / "out"), [date(2024, 3, 1)]
+    both = write_tables(tmp_path / "1", {"price_bars": bar_rows({"A": [1] * 40})})
+    january = write_tables(tmp_path / "2", {"price_bars": bar_rows({"A": [1] * 31})})
+    assert history.summary_backfill(spark, both, output_dir=output).count() == 2
+    redone = history.summary_backfill(spark, january, output_dir=output, months=months)
+    assert redone.select("as_of").collect() == [(date(2024, 2, 1),)]
+
+
+def test_a_late_bar_is_reported_and_a_repeated_one_is_not(spark, tmp_path):
+    for batch_no, closes in enumerate([[1, None, 3], [1, 2, 3, 4]], start=1):
+        batch = frame(spark, bar_rows({"A": closes}), "price_bars")
+        history.extend_technicals(batch, batch_no, str(tmp_path))
+    assert published(spark, tmp_path, "late_bars").collect() == [("A", day(2), 2)]
+
+
 def test_increments_continue_through_warm_up_repeats_and_a_crash(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

@@ -1,20 +1,37 @@
 """Publishing, resuming and reading the report."""
 
-from datetime import timedelta
+import json
+from datetime import date, timedelta
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from barwise.errors import NoBarsError, NotPublishedError, RunStoppedError
+from barwise.errors import (
+    BackdatedError,
+    BarwiseError,
+    NoBarsError,
+    NotPublishedError,
+    RunStoppedError,
+)
 from barwise.jobs import sql_statements
 from barwise.plans import dashboard, ingest, report
 from barwise.schemas import BAR_COLUMNS
+from barwise.sources.files import Folder
+from barwise.streaming.feed import stream_store_upsert
 from tests.awkward import NOW, write_tables
 from tests.support import assert_same_rows, bar_rows, files_below, published, run_sql, sample_dir
 
 SQL = sql_statements()
 
 
+def summary_with_span(prices: pa.Table, risk_free: str = "0.06") -> pa.Table:
+    spans = """SELECT ticker, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date
+        FROM price_bars GROUP BY ticker"""
+    summary = SQL["summary_table"].replace("0.06", risk_free)
+    return run_sql(f"FROM ({spans}) JOIN ({summary}) USING (ticker)", price_bars=prices)
+
+
 @pytest.fixture(scope="module")
 def report_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("report"))
@@ -56,11 +73,10 @@ def test_restart_gives_the_counts_of_runs_that_never_stopped(spark, awkward_dir,
     ):
         expected = run_sql(SQL["build_report"], awkward_dir, price_bars=run_sql(fetch, awkward_dir))
         assert_same_rows(manifests.where(condition).select("table_name", "n_rows"), expected)
-    # Two versions of each table: the resumed run wrote none of them a second time.
-    assert set(report.report_in(spark, str(tmp_path)).current().facts["tables"].values()) == {2}
+    assert report.report_in(spark, str(tmp_path)).current().number == 2
 
     finished = files_below(tmp_path)
-    summary = report.daily_refresh(spark, awkward_dir, **output)
+    summary = report.daily_refresh(spark, awkward_dir, **output).toArrow()
     assert files_below(tmp_path) == finished
 
     later = report.daily_refresh(spark, awkward_dir, as_of=NOW + timedelta(hours=20), **output)
@@ -73,7 +89,9 @@ def test_readers_keep_the_whole_old_edition_while_a_run_is_unfinished(spark, tmp
         return spark.range(1).selectExpr("CAST(raise_error('lost') AS BIGINT) AS id")
 
     def sizes():
-        return {name: rows.count() for name, rows in target.read_all().items()}
+        counts = {name: rows.count() for name, rows in target.read_all().items()}
+        assert counts == {name: len(pd.read_parquet(tmp_path / "report" / name)) for name in "ab"}
+        return counts
 
     target = report.report_in(spark, str(tmp_path))
     target.publish({"a": lambda: spark.range(1), "b": lambda: spark.range(1)}, "first")
@@ -88,6 +106,119 @@ def test_readers_keep_the_whole_old_edition_while_a_run_is_unfinished(spark, tmp
     assert sizes() == dict(target.manifest().collect()) == {"a": 2, "b": 2}
 
 
+def test_a_stop_between_the_two_renames_is_repaired(spark, tmp_path, monkeypatch):
+    def crash_on_serving(folder, path):
+        if path == target.path:
+            raise OSError("stopped")
+        move_to(folder, path)
+
+    target, move_to = report.report_in(spark, str(tmp_path)), Folder.move_to
+    target.publish({"a": lambda: spark.range(1)}, "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", crash_on_serving)
+        target.publish({"a": lambda: spark.range(2)}, "second")
+    assert target.read("a").count() == 2
+    assert target.publish({}, "second").number == 2
+    assert len(pd.read_parquet(tmp_path / "report" / "a")) == 2
+
+
+def test_only_editions_of_this_run_are_removed_and_a_foreign_folder_stays(spark, tmp_path, caplog):
+    tables = {"a": lambda: spark.range(1)}
+    report.report_in(spark, str(tmp_path)).publish(tables, "yesterday")
+    target = report.report_in(spark, str(tmp_path))
+    for name in ("morning", "evening"):
+        target.publish(tables, name, keep_editions=1)
+    evening, morning, yesterday = map(target.location, target.editions())
+    assert (evening, morning, target.expired_locations(1)) == (target.path, None, [yesterday])
+    assert f"{yesterday} has expired" in caplog.text
+
+    (tmp_path / "other" / "report").mkdir(parents=True)
+    with pytest.raises(BarwiseError, match="is not a report"):
+        report.report_in(spark, str(tmp_path / "other")).publish(tables, "any")
+
+
+def test_a_resumed_run_keeps_its_store_and_no_other_run_is_mistaken_for_it(
+    spark, awkward_dir, tmp_path
+):
+    def refresh(**settings):
+        report.daily_refresh(spark, awkward_dir, output_dir=str(tmp_path), **settings)
+        return report.report_in(spark, str(tmp_path)).read_all(report.TABLES[:4])
+
+    yesterday = NOW - timedelta(days=1)
+    with pytest.raises(RunStoppedError):
+        refresh(as_of=yesterday, max_tables=2)
+    done = {path.name for path in tmp_path.glob("report_editions/**/returns/part-*")}
+    ingest.fetch_prices(spark, awkward_dir, output_dir=str(tmp_path))
+    tables = refresh(as_of=yesterday + timedelta(minutes=5))
+    assert done == {path.name for path in tmp_path.glob("report/returns/part-*")} != set()
+    of_stocks = (rows.where("ticker NOT LIKE '^%'").toPandas() for rows in tables.values())
+    stock_days = [set(rows["date"]) for rows in of_stocks]
+    assert all(days == stock_days[0] and max(days) < yesterday.date() for days in stock_days)
+
+    before = files_below(tmp_path)
+    with pytest.raises(BackdatedError):
+        refresh(as_of=NOW - timedelta(days=180))
+    assert files_below(tmp_path) == before
+
+    refresh(as_of=yesterday + timedelta(minutes=5), benchmark="^OTHER")
+    label = json.loads((tmp_path / "report" / "_edition.json").read_text())
+    assert label["made_from"]["benchmark"] == "^OTHER"
+
+
+def test_settings_reach_the_store_and_the_summary(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    watched = f"""FROM ({SQL["fetch_prices"]})
+        WHERE date >= '2024-01-10' AND ticker IN (SELECT ticker FROM watchlist_members)"""
+    result = report.configured_refresh(spark, data_dir, output_dir=str(tmp_path))
+    assert_same_rows(result, summary_with_span(run_sql(watched, data_dir), risk_free="0.07"))
+    store = ingest.raw_store(spark, str(tmp_path))
+    assert store.current().number == 2 and not store.read().where("ticker = '^IDX'").isEmpty()
+
+
+def test_a_report_follows_the_store_that_the_feed_is_merged_into(spark, awkward_dir):
+    fetched = run_sql(SQL["fetch_prices"], awkward_dir)
+    merged = run_sql(SQL["upsert_price_store"], awkward_dir, price_bars=fetched)
+    result = report.report_from_store(spark, awkward_dir)
+    for run_no, prices in enumerate([fetched, merged], start=1):
+        expected = summary_with_span(prices).drop_columns("first_date")
+        assert_same_rows(result.where(f"run_no = {run_no}").drop("run_no"), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(ingest.fetch_prices, "raw_store"), (stream_store_upsert, "live_prices")]
+)
+def test_other_stores_are_read_and_left_as_they_are(spark, awkward_dir, tmp_path, job, name):
+    bars, before = job(spark, awkward_dir, output_dir=str(tmp_path)), files_below(tmp_path)
+    found = ingest.stored_prices(spark, awkward_dir, str(tmp_path / name), str(tmp_path), NOW)
+    assert_same_rows(found, bars.select(*BAR_COLUMNS))
+    assert files_below(tmp_path) == before
+
+
+def test_editions_are_at_fixed_paths_and_the_oldest_expires(spark, tmp_path, caplog):
+    data_dir, days = sample_dir("sf0.001"), [date(2025, 6, n) for n in (19, 20, 21, 21, 2)]
+    days = [date(2001, 1, 1), *days]
+    counts = report.report_editions(spark, data_dir, output_dir=str(tmp_path), days=days).toArrow()
+    assert "2025-06-02 was refused" in caplog.text and len(counts) == 14
+    assert len(list(tmp_path.glob("**/summary"))) == 2
+    for day, is_current in ((days[2], False), (days[3], True)):
+        bars = f"FROM price_bars WHERE date >= '{day - timedelta(days=730)}' AND date < '{day}'"
+        expected = run_sql(SQL["build_report"], data_dir, price_bars=run_sql(bars, data_dir))
+        own = f"""SELECT table_name, n_rows FROM counts
+            WHERE as_of = '{day}' AND is_current = {is_current}"""
+        assert_same_rows(run_sql(own, counts=counts), expected)
+    for name, n_rows in expected.to_pandas().itertuples(index=False):
+        assert len(pd.read_parquet(tmp_path / "report" / name)) == n_rows
+
+
+def test_the_csv_export_is_always_at_one_path(spark, awkward_dir, report_dir, tmp_path):
+    dashboard.export_report(spark, sample_dir("sf0.001"), output_dir=str(tmp_path))
+    counts = dashboard.export_report(spark, "", report_dir=report_dir, output_dir=str(tmp_path))
+    files = (tmp_path / "csv_report" / "summary").glob("*.csv")
+    n_stocks = len(run_sql(SQL["summary_table"], awkward_dir))
+    assert sum(len(pd.read_csv(file)) for file in files) == n_stocks
+    assert dict(counts.collect())["summary"] == n_stocks
+
+
 def test_dashboard_pages_come_from_the_report(spark, awkward_dir, report_dir, tmp_path):
     folders = {"report_dir": report_dir, "output_dir": str(tmp_path)}
     dashboard.dashboard_overview(spark, sample_dir("sf0.001"), **folders)

@@ -3,9 +3,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.errors import BarwiseError, ConcurrentWriteError, NotPublishedError
-from barwise.sources.tables import CsvTable, KeyedTable, Table
+from barwise.sources.tables import CsvTable, KeyedTable, Table, open_table
 from barwise.sources.workspace import materialise, shared_folder
 from tests.support import frame
 
@@ -62,6 +63,18 @@ def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
     assert dict(table.read().groupBy("number").count().collect()) == {0: 49_999, 5: 1}
 
 
+def test_parts_are_read_folded_and_expired_one_by_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_folders=2, part="id DIV 10")
+    first = table.upsert(spark.range(40).selectExpr("id", "0 AS number"))
+    for number in (1, 2, 3):
+        change = spark.range(25, 26).selectExpr("id", f"{number} AS number")
+        last = table.upsert(change, delete_where=F.col("id") < 12)
+    assert sorted(table.read().collect()) == [(n, 3 * (n == 25)) for n in range(12, 40)]
+    assert first.folders[3] in last.folders and len(last.folders) <= 4
+    files = open_table(spark, str(tmp_path)).read_parts_of(spark.range(31, 33)).inputFiles()
+    assert {path.split("/")[-2] for path in files} == {"part=3"}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
