@@ -12,10 +12,12 @@ from barwise.functions.series import nth_latest
 from barwise.functions.windows import by_date
 from barwise.operators import csv_lines, feed, panel, returns, watchlists
 from barwise.operators.ranking import latest_per_key, top_per_group
+from barwise.operators.skew import fan_out_join
 from barwise.schemas import BAR_KEY
 from barwise.settings import BENCHMARK, MAX_BAR_DELAY
+from barwise.sources.files import Folder
 from barwise.sources.inputs import read_input, stream_input
-from barwise.sources.tables import KeyedTable
+from barwise.sources.tables import KeyedTable, by_month, by_ticker
 from barwise.sources.workspace import output_folder
 from barwise.streaming.sinks import append_all, keep_current
 
@@ -27,6 +29,9 @@ __all__ = [
     "stream_feed_health",
 ]
 
+# Aim for about a gigabyte of closes per bucket. A table keeps the number that it started with.
+TICKER_BUCKETS = 16
+
 _CLOSE_COLUMNS = ("date", "close", *feed.RECORD_ORDER)
 _RETURN_COLUMNS = ("date", "ticker", "daily_return")
 _HEALTH_COUNTS = ("n_records", "n_unusable", "n_old")
@@ -81,23 +86,33 @@ def stream_watchlist_quotes(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    n_buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
     """Keep each watchlist's cards showing its members' latest price and change.
 
-    Only a ticker's two newest dates can ever matter, so those are all that is remembered.
+    Only a ticker's two newest dates can ever matter, so those are all that is remembered. They and
+    the members lie in ``n_buckets`` by ticker, and a batch reads only the buckets of its tickers.
     """
-    output_dir = output_folder(spark, output_dir)
-    members = read_input(spark, data_dir, "watchlist_members")
-    recent = KeyedTable(spark, f"{output_dir}/last_two_closes", key=["ticker"])
+    output_dir, part = output_folder(spark, output_dir), by_ticker(n_buckets)
+    members = KeyedTable(spark, output_folder(spark), watchlists.MEMBER_KEY, part=part)
+    members.upsert(watchlists.distinct_members(read_input(spark, data_dir, "watchlist_members")))
+    Folder(spark, members.path).remove_at_exit()
+    recent = KeyedTable(spark, f"{output_dir}/last_two_closes", key=["ticker"], part=part)
     cards = KeyedTable(spark, f"{output_dir}/live_cards", watchlists.MEMBER_KEY)
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
     return keep_current(cards, records, partial(_changed_cards, recent, members), poll_seconds)
 
 
-def _changed_cards(recent: KeyedTable, members: DataFrame, batch: DataFrame) -> DataFrame:
+def _of_same_tickers(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """What a table that is laid out by ticker holds for the tickers of ``rows``."""
+    tickers = rows.select("ticker").distinct()
+    return table.read_parts_of(tickers).join(tickers, "ticker", "semi")
+
+
+def _changed_cards(recent: KeyedTable, members: KeyedTable, batch: DataFrame) -> DataFrame:
     closes = feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)
     if recent.current():
-        touched = recent.read().join(closes.select("ticker").distinct(), "ticker", "semi")
+        touched = _of_same_tickers(recent, feed.usable_records(batch))
         versions = closes.unionByName(touched.select("ticker", F.inline("bars")))
         closes = latest_per_key(versions, BAR_KEY, feed.RECORD_ORDER)
     last_two = (
@@ -107,7 +122,8 @@ def _changed_cards(recent: KeyedTable, members: DataFrame, batch: DataFrame) ->
     )
     changed = recent.last_changes(recent.upsert(last_two))
     latest, previous = nth_latest(F.col("bars")), nth_latest(F.col("bars"), 2)
-    return watchlists.for_members(members, changed).select(
+    followers = _of_same_tickers(members, changed)
+    return fan_out_join(followers, changed, ["ticker"], spread_by="watchlist_id").select(
         *watchlists.MEMBER_KEY,
         latest["date"].alias("date"),
         rounded(latest["close"]).alias("current_price"),
@@ -123,15 +139,19 @@ def stream_benchmark_alpha(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
     benchmark: str = BENCHMARK,
+    n_buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
     """Keep each stock bar's return and its excess over the benchmark current.
 
     A bar that arrives changes its own return and that of its ticker's next bar. Only those rows
-    are rewritten, and for the benchmark, all stocks' rows of those two dates.
+    are rewritten, and for the benchmark, all stocks' rows of those two dates. The closes lie in
+    ``n_buckets`` by ticker and the results in months, and a batch reads only those that it touches.
     """
     output_dir = output_folder(spark, output_dir)
-    closes = KeyedTable(spark, f"{output_dir}/live_closes", BAR_KEY, newest_by=feed.RECORD_ORDER)
-    alphas = KeyedTable(spark, f"{output_dir}/live_alpha", BAR_KEY)
+    closes = KeyedTable(
+        spark, f"{output_dir}/live_closes", BAR_KEY, feed.RECORD_ORDER, part=by_ticker(n_buckets)
+    )
+    alphas = KeyedTable(spark, f"{output_dir}/live_alpha", BAR_KEY, part=by_month())
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
     changes = partial(_changed_alphas, closes, alphas, benchmark)
     return keep_current(alphas, records, changes, poll_seconds)
@@ -141,9 +161,8 @@ def _changed_alphas(
     closes: KeyedTable, alphas: KeyedTable, benchmark: str, batch: DataFrame
 ) -> DataFrame:
     version = closes.upsert(feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS))
-    known = closes.read(version)
     arrived = closes.last_changes(version).select(*BAR_KEY, F.lit(True).alias("arrived"))
-    touched = known.join(arrived.select("ticker").distinct(), "ticker", "semi")
+    touched = _of_same_tickers(closes, arrived)
     moved = (
         returns.with_daily_return(touched.join(arrived, BAR_KEY, "left"))
         .withColumn("moved", F.col("arrived") | F.lag("arrived").over(by_date()))
@@ -151,9 +170,11 @@ def _changed_alphas(
         .select(*_RETURN_COLUMNS)
     )
     redo = panel.stocks(moved)
-    if alphas.current():
-        same_dates = alphas.read().join(panel.of_tickers(moved, benchmark), "date", "semi")
+    if alphas.current() and not panel.of_tickers(arrived, benchmark).isEmpty():
+        dates = panel.of_tickers(moved, benchmark).select("date")
+        same_dates = alphas.read_parts_of(dates).join(F.broadcast(dates), "date", "semi")
         redo = redo.union(same_dates.join(redo, BAR_KEY, "anti").select(*_RETURN_COLUMNS))
+    known = closes.read_parts_of(closes.spark.range(1).select(F.lit(benchmark).alias("ticker")))
     market = returns.benchmark_returns(panel.to_histories(known), benchmark)
     return returns.with_benchmark(redo, market)
 
@@ -169,10 +190,12 @@ def stream_feed_health(
     """Keep hourly counts of the feed's records, unusable records and old bars current.
 
     A record may be delivered again at any time, so every id must be remembered. The state holds
-    them as bits, 64 neighbouring ids to a row, and setting a bit twice changes nothing.
+    them as bits, 64 neighbouring ids to a row, and setting a bit twice changes nothing. Rows are
+    stored by day, and a batch reads only the days that it touches.
     """
     output_dir = output_folder(spark, output_dir)
-    id_blocks = KeyedTable(spark, f"{output_dir}/seen_records", key=["window_start", "id_block"])
+    key, by_day = ["window_start", "id_block"], "unix_date(CAST(window_start AS DATE))"
+    id_blocks = KeyedTable(spark, f"{output_dir}/seen_records", key, part=by_day)
     hourly = KeyedTable(spark, f"{output_dir}/feed_health", key=["window_start"])
     seen = _seen_ids(stream_input(spark, data_dir, "vendor_bars", files_per_batch))
     return keep_current(hourly, seen, partial(_changed_hours, id_blocks), poll_seconds)
@@ -199,7 +222,7 @@ def _seen_ids(records: DataFrame) -> DataFrame:
 def _changed_hours(id_blocks: KeyedTable, changed_blocks: DataFrame) -> DataFrame:
     version = id_blocks.upsert(changed_blocks)
     hours = id_blocks.last_changes(version).select("window_start").distinct()
-    blocks = id_blocks.read(version).join(hours, "window_start", "semi")
+    blocks = id_blocks.read_parts_of(hours).join(hours, "window_start", "semi")
     return blocks.groupBy("window_start").agg(
         *(F.sum(F.bit_count(name)).alias(name) for name in _HEALTH_COUNTS),
         F.max("newest_bar_time").alias("newest_bar_time"),

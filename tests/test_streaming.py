@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from barwise.jobs import JOBS, sql_statements
 from barwise.schemas import SCHEMAS
-from barwise.sources.tables import KeyedTable, open_table
+from barwise.sources.tables import KeyedTable, Table, open_table
 from barwise.streaming import bars, feed
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, bar_rows, day, run_sql
@@ -55,9 +56,48 @@ def test_table_is_right_after_each_run_and_after_a_crash(spark, tmp_path, monkey
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(KeyedTable, "upsert", write_then_crash)
             run()
+    else:
+        run()
+        # Each stream loses the record of its last batch, as if it had stopped just before making
+        # it, and one table loses the record of that batch's files as well.
+        logs = ("*/checkpoint/commits", "streamed_bars/data/_spark_metadata")
+        for lost in [path for log in logs for path in tmp_path.glob(f"{log}/*2*")]:
+            lost.unlink()
     assert_same_rows(run(), run_sql(SQL[name], data_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_benchmark_alpha", "stream_watchlist_quotes", "stream_feed_health"]
+)
+def test_a_batch_of_one_record_opens_only_the_parts_it_touches(spark, tmp_path, monkeypatch, name):
+    def record(number, symbol):
+        moment = datetime(2024, 1 + number % 6, 2)
+        return number, moment, symbol, moment, *[1.0 + number] * 6
+
+    def watched(table, folders, schema):
+        opened.update((table.path, folder.partition("/")[2]) for folder in folders)
+        return load(table, folders, schema)
+
+    def upsert_and_note(table, changes):
+        version = upsert(table, changes)
+        by_the_last_write[:] = opened
+        return version
+
+    symbols, output = ["^IDX", *(f"S{n}" for n in range(30))], str(tmp_path / "out")
+    land(tmp_path, "watchlist_members", [(1, symbol, n) for n, symbol in enumerate(symbols, 1)])
+    land(tmp_path, "vendor_bars", [record(n, symbols[n // 6]) for n in range(6 * len(symbols))])
+    JOBS[name](spark, str(tmp_path), output_dir=output)
+    land(tmp_path, "vendor_bars", [record(999, "S7")])
+
+    opened, by_the_last_write, load, upsert = set(), [], Table._load, KeyedTable.upsert
+    monkeypatch.setattr(Table, "_load", watched)
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_and_note)
+    result = JOBS[name](spark, str(tmp_path), output_dir=output)
+    assert_same_rows(result, run_sql(SQL[name], tmp_path))
+    # The record's own part of each side table, and the benchmark's.
+    assert 1 <= len(by_the_last_write) <= 2 and all(part for _, part in by_the_last_write)
+
+
 def test_a_late_bar_withdraws_an_alert(spark, tmp_path):
     closes = [100, 101] * 20 + [102.7, 104.4]
     rows = bar_rows({"A": closes})
