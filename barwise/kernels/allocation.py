@@ -2,49 +2,144 @@
 
 The covariance is C = XX' + ridge * I, with one row of X per member. The best weights are
 proportional to the amounts v >= 0 that minimise v'Cv - 2 * sum(v).
+
+Given the mix's own exposure y = X'v, each member finds its amount alone: max(1 - x'y, 0) / ridge.
+The right y minimises the convex *cost* y'y + ridge * v'v, and for any y, one over the cost is a
+lower bound on the least variance. So blocks of members only report sums over the dates, Newton's
+method on y needs a system of at most dates by dates, and the bound says when to stop.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barwise.kernels import grids
 
 # Added to each variance, so that frozen or identical series still have a unique answer.
 RIDGE = 1e-6
+# How far above the least variance a mix may stay, and how far once rounding stops all progress.
+GAP, LAST_GAP = 1e-9, 5e-4
+
+# A function of a block of members and the one row of their watchlist's search.
+BlockKernel = Callable[[pa.Table, pa.Table], pa.Table]
+
+# The shares of a step that are tried when the whole of it does not lower the cost.
+_STEP_SHARES = 2.0 ** -np.arange(0.25, 40, 0.25)
+_ROUNDING = 1e-9
+_STATE = ("watchlist_id", "n_shards", "trial", "best", "best_cost")
 
 
 def exposures(block: pa.Table, min_dates: int) -> pa.Table:
-    """Each member's row of X, its ``exposure``, over the complete dates if there are enough."""
+    """Each member's row of X, its ``exposure``, over the complete dates if there are enough.
+
+    ``amount`` is what the member would get if its block were the whole watchlist.
+    """
     returns = grids.complete_columns(grids.to_grid(block["dates"], block["values"])[1])
     n_dates = returns.shape[1]
     is_member = block["ticker"].is_valid().to_numpy() & (n_dates >= min_dates)
     rows = [(own - own.mean()) / np.sqrt(n_dates - 1) for own in returns[is_member]]
-    members = block.select(["watchlist_id", "ticker"]).filter(is_member)
-    return members.append_column("exposure", pa.array(rows, pa.list_(pa.float64())))
+    members = block.select(["watchlist_id", "n_shards", "block", "ticker"]).filter(is_member)
+    members = members.append_column("exposure", pa.array(rows, pa.list_(pa.float64())))
+    return members.append_column("amount", [best_amounts(np.reshape(rows, (len(rows), n_dates)))])
 
 
-def solve(members: pa.Table) -> pa.Table:
-    """The ``weight`` of each row of ``exposures``, and the ``variance`` of the mix.
+def own_mix(members: pa.Table) -> pa.Table:
+    """The state of a search whose trial is the best mix of this block alone."""
+    mix = members["amount"].to_numpy() @ _matrix(members)
+    first = {name: members[name][:1] for name in _STATE[:2]}
+    return pa.table({**first, "trial": [mix], "best": [mix], "best_cost": [np.inf]})
 
-    The first row also has the ``mix``'s own exposure, to measure other series against.
+
+def first_trial(states: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Start a watchlist's search at the mean of its blocks' own mixes."""
+    total, n_blocks = 0, 0
+    for batch in states:
+        total, n_blocks = total + _matrix(batch, "trial").sum(axis=0), n_blocks + len(batch)
+    return _state(batch, total / n_blocks, total / n_blocks, np.inf)
+
+
+def report(members: pa.Table, search: pa.Table) -> pa.Table:
+    """What a block adds to the search's ``sums``, and a ``factor`` F of its members with an amount.
+
+    F'F equals their X'X, and F has no more rows than columns.
     """
-    x = np.array(list(members["exposure"].to_numpy()), ndmin=2)[: len(members)]
-    weights = least_variance_weights(x)
-    mix = weights @ x
+    x, amounts = _at_trial(members, search)
+    (trial,), (best,) = _matrix(search, "trial"), _matrix(search, "best")
+    on_the_way = (1 - x @ best)[:, None] - np.outer(x @ (trial - best), _STEP_SHARES)
+    penalties = (on_the_way.clip(0) ** 2).sum(axis=0) / RIDGE
+    sums = np.r_[amounts.sum(), RIDGE * amounts @ amounts, amounts @ x, penalties]
+    factor = _compressed(x[amounts > 0])
+    columns = {name: search[name] for name in _STATE}
+    return pa.table({**columns, "sums": [sums], "factor": [factor.ravel()]})
+
+
+def next_trial(reports: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Add up a watchlist's reports. Stop, take a Newton step, or shorten one that went too far."""
+    sums, factors = 0, []
+    for batch in reports:
+        (trial,), (best,) = _matrix(batch[:1], "trial"), _matrix(batch[:1], "best")
+        factors.append(batch["factor"].flatten().to_numpy().reshape(-1, len(trial)))
+        sums, factors = sums + _matrix(batch, "sums").sum(axis=0), [_compressed(np.vstack(factors))]
+    (total, penalty), mix, penalties = np.split(sums, [2, 2 + len(trial)])
+    cost, best_cost = trial @ trial + penalty, batch["best_cost"][0].as_py()
+    variance = (mix @ mix + penalty) / total**2 if total else np.inf
+    is_stalled = abs(cost / best_cost - 1) < 1e-12
+    is_settled = bool(variance * cost <= 1 + (LAST_GAP if is_stalled else GAP))
+    if is_settled:
+        state = _state(batch, trial, trial, cost)
+    elif cost < best_cost:
+        _, s, vt = np.linalg.svd(factors[0], full_matrices=False)
+        state = _state(batch, mix - (vt @ (mix - trial) * s**2 / (s**2 + RIDGE)) @ vt, trial, cost)
+    else:
+        points = best + np.outer(_STEP_SHARES, trial - best)
+        costs = (points**2).sum(axis=1) + penalties
+        state = _state(batch, points[costs.argmin()], best, best_cost)
+    outcome = {"total": [total], "variance": [variance], "is_settled": [is_settled]}
+    return pa.record_batch({name: state[name] for name in _STATE} | outcome)
+
+
+def weights(members: pa.Table, search: pa.Table) -> pa.Table:
+    """Each member's ``weight`` in a settled search, and the ``variance`` of the mix."""
+    n_dates, variance = len(search["trial"][0]), search["variance"][0].as_py()
     return pa.table(
         {
             "watchlist_id": members["watchlist_id"],
             "ticker": members["ticker"],
-            "n_dates": np.full(len(x), len(mix)),
-            "weight": weights,
-            "variance": np.full(len(x), mix @ mix + RIDGE * weights @ weights),
-            "mix": pa.array([None if i else mix for i in range(len(x))], pa.list_(pa.float64())),
+            "n_dates": np.full(len(members), n_dates),
+            "weight": _at_trial(members, search)[1] / search["total"][0].as_py(),
+            "variance": np.full(len(members), variance),
         }
     )
 
 
-def least_variance_weights(x: np.ndarray) -> np.ndarray:
-    """The best weights, by block principal pivoting (Júdice and Pires, 1994).
+def _matrix(rows: pa.Table | pa.RecordBatch, name: str = "exposure") -> np.ndarray:
+    return np.stack(rows[name].to_numpy(zero_copy_only=False))
+
+
+def _state(
+    like: pa.RecordBatch, trial: np.ndarray, best: np.ndarray, cost: float
+) -> pa.RecordBatch:
+    first = {name: like[name][:1] for name in _STATE[:2]}
+    return pa.record_batch({**first, "trial": [trial], "best": [best], "best_cost": [cost]})
+
+
+def _at_trial(members: pa.Table, search: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The X of a block, which may be empty, and its amounts at the search's trial."""
+    (trial,), own = _matrix(search, "trial"), members["amount"].to_numpy()
+    x = np.asarray(pc.list_flatten(members["exposure"])).reshape(-1, len(trial))
+    # At a block's own mix its amounts are known, and dividing by the ridge would only blur them.
+    is_own_mix = np.linalg.norm(own @ x - trial) <= _ROUNDING * np.linalg.norm(trial)
+    return x, own if is_own_mix else (1 - x @ trial).clip(0) / RIDGE
+
+
+def _compressed(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
+
+
+def best_amounts(x: np.ndarray) -> np.ndarray:
+    """The best amounts of one block, by block principal pivoting (Júdice and Pires, 1994).
 
     Members that break the optimality conditions swap between held and not held: all at once while
     that helps, then one at a time, which cannot cycle.
@@ -56,7 +151,7 @@ def least_variance_weights(x: np.ndarray) -> np.ndarray:
         amounts[held] = _unconstrained_amounts(x[held])
         wrong = np.flatnonzero(np.where(held, amounts < 0, x @ (amounts @ x) < 1 - 1e-6))
         if not len(wrong):
-            return amounts / amounts.sum()
+            return amounts
         fewest, patience = (len(wrong), 3) if len(wrong) < fewest else (fewest, patience - 1)
         held[wrong if patience >= 0 else wrong[-1]] ^= True
     raise ArithmeticError("The minimum-variance weights did not settle.")

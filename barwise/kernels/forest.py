@@ -10,13 +10,10 @@ _STRONGEST_FIRST = [
 ]
 
 
-def spanning_edges(edges: pa.Table, left: str, right: str) -> pa.Table:
-    """The edges that join ends which no stronger edges connect, with the ``root`` of their tree.
-
-    ``left`` and ``right`` name the columns that hold an edge's ends.
-    """
+def spanning_edges(edges: pa.Table) -> pa.Table:
+    """The edges that join tickers which no stronger edges connect."""
     edges = edges.sort_by(_STRONGEST_FIRST)
-    ends = pa.concat_arrays([edges[left].combine_chunks(), edges[right].combine_chunks()])
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("ticker_a", "ticker_b")])
     nodes = ends.dictionary_encode()
     lefts, rights = nodes.indices.to_numpy().reshape(2, -1).tolist()
     parent = list(range(len(nodes.dictionary)))
@@ -34,5 +31,4 @@ def spanning_edges(edges: pa.Table, left: str, right: str) -> pa.Table:
         if (root_a := root(a)) != (root_b := root(b)):
             parent[root_a] = root_b
             kept.append(index)
-    roots = np.array([root(lefts[index]) for index in kept], dtype=int)
-    return edges.take(np.array(kept, dtype=int)).append_column("root", nodes.dictionary.take(roots))
+    return edges.take(np.array(kept, dtype=int))

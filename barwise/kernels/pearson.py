@@ -4,11 +4,12 @@ A tile is an Arrow table with ``ticker``, ``dates``, ``values``, ``is_left`` and
 On the diagonal of the tiling a block is paired with itself, and its series are on both sides.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barwise.kernels import grids
 from barwise.kernels.forest import spanning_edges
@@ -82,33 +83,89 @@ def _cells(tile: pa.Table, matrix: Correlations, i: np.ndarray, j: np.ndarray) -
     )
 
 
-def matrix_cells(tile: pa.Table, carry: bool) -> pa.Table:
-    """This tile's cells of a watchlist's matrix, from closes, over the complete dates only."""
-    tile = tile.sort_by("ticker")
+def _watchlist_matrices(tile: pa.Table, carry: bool) -> Iterator[Correlations]:
     _, closes = grids.to_grid(tile["dates"], tile["values"])
     returns = grids.grid_returns(grids.carried_forward(closes) if carry else closes)
-    cells = pa.concat_tables(
-        _cells(tile, matrix, *np.indices(matrix.values.shape).reshape(2, -1))
-        for matrix in _both_ways(tile, grids.complete_columns(returns), min_dates=2)
+    return _both_ways(tile, grids.complete_columns(returns), min_dates=2)
+
+
+def matrix_rows(tile: pa.Table, carry: bool) -> pa.Table:
+    """This tile's piece of each member's row in a watchlist's matrix, over the complete dates.
+
+    The tile holds closes. A piece is the member's ``correlations`` with its ``partners``.
+    """
+    tile, pieces = tile.sort_by("ticker"), []
+    tickers = tile["ticker"].combine_chunks()
+    for rows, columns, values, n_dates in _watchlist_matrices(tile, carry):
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(columns)
+        partners = tickers.take(np.tile(columns, len(rows)))
+        cells = pa.array(values.ravel(), from_pandas=True)
+        piece = {
+            "watchlist_id": tile["watchlist_id"].take(rows),
+            "ticker": tickers.take(rows),
+            "n_dates": n_dates.max(axis=1, initial=0),
+            "partners": pa.ListArray.from_arrays(offsets, partners),
+            "correlations": pa.ListArray.from_arrays(offsets, cells),
+        }
+        pieces.append(pa.table(piece)[: values.size])
+    return pa.concat_tables(pieces)
+
+
+def best_peers(
+    block: pa.RecordBatch, market: Iterable[pa.RecordBatch], n_peers: int, min_dates: int
+) -> pa.Table:
+    """For each series of a block, its ``n_peers`` best partners among all blocks of the market."""
+    tickers = np.asarray(block["ticker"])
+    peers = np.empty((len(block), 0), object)
+    values, n_dates = np.empty(peers.shape), np.empty(peers.shape, np.int64)
+    for other in market:
+        other = other.sort_by("ticker")
+        names = np.asarray(other["ticker"])
+        found, counts = pearson(*_on_one_grid(block, other, "", ""), min_dates)
+        same = np.asarray(pc.index_in(block["ticker"], other["ticker"]).fill_null(-1))
+        found[np.flatnonzero(same >= 0), same[same >= 0]] = np.nan
+        top = _strongest(found, n_peers)
+        new = names[top], np.take_along_axis(found, top, 1), np.take_along_axis(counts, top, 1)
+        both = [np.hstack(pair) for pair in zip((peers, values, n_dates), new, strict=True)]
+        by_name = np.argsort(both[0], axis=1)
+        both = [np.take_along_axis(column, by_name, 1) for column in both]
+        top = _strongest(both[1], n_peers)
+        peers, values, n_dates = (np.take_along_axis(column, top, 1) for column in both)
+    known = ~np.isnan(values)
+    return pa.table(
+        {
+            "ticker_a": pa.array(tickers[known.nonzero()[0]], pa.string()),
+            "ticker_b": pa.array(peers[known], pa.string()),
+            "n_dates": n_dates[known],
+            "correlation": values[known],
+        }
     )
-    return cells.append_column("watchlist_id", pa.repeat(tile["watchlist_id"][0], len(cells)))
 
 
-def best_peers(tile: pa.Table, n_peers: int, at_least: float, min_dates: int) -> pa.Table:
-    """For each series of returns, its ``n_peers`` best partners in the tile, as ``ticker_b``."""
-    tile = tile.sort_by("ticker")
-    _, returns = grids.to_grid(tile["dates"], tile["values"])
-    stock = tile["ticker"].combine_chunks().dictionary_encode().indices.to_numpy()
-    found = []
-    for matrix in _both_ways(tile, returns, min_dates):
-        is_other = stock[matrix.rows, None] != stock[matrix.columns]
-        qualifies = is_other & (matrix.values >= at_least)
-        # A stable sort leaves ties in ticker order, and on small integers it takes linear time.
-        weakness = np.where(qualifies, np.rint(-matrix.values * _SCALE), _SCALE + 1)
-        best = np.argsort(weakness.astype(np.int16), axis=1, kind="stable")[:, :n_peers]
-        i, place = np.nonzero(np.take_along_axis(qualifies, best, axis=1))
-        found.append(_cells(tile, matrix, i, best[i, place]))
-    return pa.concat_tables(found)
+def of_pairs(pairs: pa.RecordBatch, min_dates: int) -> np.ndarray:
+    """The rounded correlation of each row's two series, whose columns end in ``_a`` and ``_b``."""
+    x, y = _on_one_grid(pairs, pairs, "_a", "_b")
+    x, y = (np.ma.masked_array(side, np.isnan(x + y)) for side in (x, y))
+    defined = (x.count(axis=1) >= min_dates) & (x.ptp(axis=1) > 0) & (y.ptp(axis=1) > 0)
+    x, y = (side - side.mean(axis=1, keepdims=True) for side in (x, y))
+    values = (x * y).sum(axis=1) / np.ma.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.where(defined.filled(False), np.rint(values.filled(np.nan) * _SCALE) / _SCALE, np.nan)
+
+
+def _on_one_grid(a: pa.RecordBatch, b: pa.RecordBatch, *suffixes: str) -> list[np.ndarray]:
+    """The grids of two sets of series, over the dates that both sets have."""
+    sides = [grids.to_grid(s[f"dates{end}"], s[f"values{end}"]) for s, end in zip((a, b), suffixes)]
+    shared = np.intersect1d(*(days for days, _ in sides))
+    # One empty column stays in any case, so that rows can be reduced.
+    padded = (np.pad(grid, ((0, 0), (0, 1)), constant_values=np.nan) for _, grid in sides)
+    return [grid[:, np.r_[np.isin(days, shared), True]] for (days, _), grid in zip(sides, padded)]
+
+
+def _strongest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` greatest correlations, ties in column order."""
+    # On small integers a stable sort takes linear time.
+    weakness = np.nan_to_num(np.rint(-values * _SCALE), nan=_SCALE + 1).astype(np.int16)
+    return np.argsort(weakness, axis=1, kind="stable")[:, :n]
 
 
 def strongest_links(tile: pa.Table, at_least: float, min_dates: int) -> pa.Table:
@@ -122,4 +179,4 @@ def strongest_links(tile: pa.Table, at_least: float, min_dates: int) -> pa.Table
         _cells(tile, m, *np.nonzero((m.values >= at_least) & (m.rows[:, None] < m.columns)))
         for m in _both_ways(tile, returns, min_dates)
     )
-    return spanning_edges(edges, "ticker_a", "ticker_b").drop_columns("root")
+    return spanning_edges(edges)

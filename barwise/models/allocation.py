@@ -1,28 +1,35 @@
-"""The long-only mix of each watchlist's members with the least variance."""
+"""The long-only mix of each watchlist's members with the least variance.
 
-from functools import partial
+Every watchlist is solved in the same way, and no task holds more than one block of its members.
+Rounds of Newton's method go back and forth between the blocks and one small system per watchlist
+(``barwise.kernels.allocation``), until a bound proves the mix to be as good as the best.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.finance import annualised_deviation
-from barwise.functions.series import total
 from barwise.kernels import allocation
-from barwise.operators.ranking import top_per_group
+from barwise.operators.panel import union_all
 from barwise.operators.returns import return_series
-from barwise.operators.skew import fan_out_join
+from barwise.operators.skew import every_shard
 from barwise.operators.tiles import with_outlines
-from barwise.operators.watchlists import BLOCK_KEY, MEMBER_KEY, large_watchlists, member_blocks
+from barwise.operators.watchlists import BLOCK_KEY, member_blocks
 from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.workspace import materialise
 
 BLOCK_SIZE = 1000
+MAX_ROUNDS = 200
 
-# How far above the least possible variance the mix of a large watchlist may stay.
-_GAP = 1e-4
-_EXPOSURES = "watchlist_id BIGINT, ticker STRING, exposure ARRAY<DOUBLE>"
-_SOLUTION = """watchlist_id BIGINT, ticker STRING, n_dates BIGINT, weight DOUBLE, variance DOUBLE,
-    mix ARRAY<DOUBLE>"""
+_BLOCK = "watchlist_id BIGINT, n_shards INT"
+_MEMBERS = f"{_BLOCK}, block INT, ticker STRING, exposure ARRAY<DOUBLE>, amount DOUBLE"
+_STATE = f"{_BLOCK}, trial ARRAY<DOUBLE>, best ARRAY<DOUBLE>, best_cost DOUBLE"
+_SEARCH = f"{_STATE}, total DOUBLE, variance DOUBLE, is_settled BOOLEAN"
+_REPORT = f"{_STATE}, sums ARRAY<DOUBLE>, factor ARRAY<DOUBLE>"
+_WEIGHTS = "watchlist_id BIGINT, ticker STRING, n_dates BIGINT, weight DOUBLE, variance DOUBLE"
 
 
 def minimum_variance_weights(
@@ -32,40 +39,35 @@ def minimum_variance_weights(
 
     A watchlist whose members share too few dates has no rows.
     """
-    exposures = partial(allocation.exposures, min_dates=MIN_SHARED_RETURNS)
     blocks = member_blocks(members, return_series(histories), block_size)
-    whole = blocks.where(F.col("n_shards") == 1).groupBy("watchlist_id")
-    weights = whole.applyInArrow(lambda block: allocation.solve(exposures(block)), _SOLUTION)
-    weights = weights.drop("mix")
-    if not large_watchlists(members, block_size).isEmpty():
-        split = with_outlines(blocks.where(F.col("n_shards") > 1), carry=False).groupBy(*BLOCK_KEY)
-        exposed = materialise(split.applyInArrow(lambda block: exposures(block), _EXPOSURES))
-        if not exposed.isEmpty():
-            weights = weights.unionByName(_solve_by_pricing(exposed, block_size))
-    volatility = annualised_deviation(F.sqrt("variance"))
-    return weights.withColumn("annualised_volatility", volatility).drop("variance")
+    blocks = with_outlines(blocks, carry=False)
+    exposed = materialise(
+        blocks.groupBy(*BLOCK_KEY).applyInArrow(
+            lambda block: allocation.exposures(block, MIN_SHARED_RETURNS), _MEMBERS
+        )
+    )
 
+    def in_blocks(searches: DataFrame, kernel: allocation.BlockKernel, schema: str) -> DataFrame:
+        wanted = exposed.join(searches.select("watchlist_id"), "watchlist_id", "semi")
+        sent = searches.withColumn("block", every_shard()).groupBy(*BLOCK_KEY)
+        return wanted.groupBy(*BLOCK_KEY).cogroup(sent).applyInArrow(kernel, schema)
 
-def _solve_by_pricing(members: DataFrame, step: int) -> DataFrame:
-    """Solve watchlists that are too large for one task, by column generation.
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield allocation.first_trial(batches)
 
-    Few members of a large list get any weight. A task solves for those held so far plus ``step``
-    newcomers. All others are then priced against that mix across the cluster, and the most
-    helpful come in next. When none would help, the mix is best for the whole list.
-    """
-    covariance = total(F.zip_with("exposure", "mix", lambda own, mix: own * mix))
-    helps = F.col("weight").isNull() & (covariance < F.col("variance") * (1 - _GAP / 2))
-    working = top_per_group(members, ["watchlist_id"], ["ticker"], step).drop("place")
-    while True:
-        problems = working.groupBy("watchlist_id")
-        solved = materialise(problems.applyInArrow(allocation.solve, _SOLUTION))
-        mixes = solved.where(F.col("mix").isNotNull()).drop("ticker", "weight")
-        held = solved.where(F.col("weight") > 0).select(*MEMBER_KEY, "weight")
-        weighted = members.join(held, MEMBER_KEY, "left")
-        priced = fan_out_join(weighted, mixes, ["watchlist_id"], spread_by="ticker")
-        best = top_per_group(priced.where(helps), ["watchlist_id"], [covariance, "ticker"], step)
-        entering = materialise(best.select(members.columns))
-        if entering.isEmpty():
-            weight = F.zeroifnull("weight").alias("weight")
-            return priced.select(*MEMBER_KEY, "n_dates", weight, "variance")
-        working = members.join(held, MEMBER_KEY, "semi").unionByName(entering)
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield allocation.next_trial(batches)
+
+    own_mixes = exposed.groupBy(*BLOCK_KEY).applyInArrow(allocation.own_mix, _STATE)
+    searches = materialise(own_mixes.groupBy("watchlist_id").applyInArrow(start, _STATE))
+    settled = []
+    for _ in range(MAX_ROUNDS):
+        reports = in_blocks(searches, allocation.report, _REPORT)
+        searches = materialise(reports.groupBy("watchlist_id").applyInArrow(step, _SEARCH))
+        settled.append(searches.where("is_settled"))
+        searches = searches.where(~F.col("is_settled"))
+        if searches.isEmpty():
+            weights = in_blocks(union_all(settled), allocation.weights, _WEIGHTS)
+            volatility = annualised_deviation(F.sqrt("variance"))
+            return weights.withColumn("annualised_volatility", volatility).drop("variance")
+    raise ArithmeticError(f"The minimum-variance weights did not settle in {MAX_ROUNDS} rounds.")

@@ -2,7 +2,8 @@
 
 A bar is described by its return, its range, its volume and the market's move, each relative to
 what is usual for that stock. A Gaussian fitted to these learns how they go together, so a large
-move on heavy volume in a falling market is less strange than the same move on a quiet day.
+move on heavy volume in a falling market is less strange than the same move on a quiet day. The
+market's move only sets what to expect: a crash does not make a bar unusual that merely follows it.
 """
 
 from dataclasses import dataclass
@@ -19,9 +20,10 @@ from barwise.operators.panel import to_histories
 from barwise.operators.returns import stock_returns
 from barwise.settings import BENCHMARK
 
-FEATURES = ("return", "range", "volume", "market_move")
-# One in a thousand points of a four-dimensional Gaussian lies farther from its centre.
-UNUSUAL_DISTANCE = 4.3
+OWN_FEATURES = ("return", "range", "volume")
+FEATURES = (*OWN_FEATURES, "market_move")
+# One in a thousand points of a three-dimensional Gaussian lies farther from its centre.
+UNUSUAL_DISTANCE = 4.03
 
 # The least that counts as a stock's usual move, so that frozen prices keep a scale.
 _SMALLEST_MOVE = 1e-3
@@ -39,9 +41,12 @@ class OrdinaryBars:
     covariance: np.ndarray
 
     def contributions(self) -> list[Column]:
-        """Each feature's part of a bar's squared Mahalanobis distance."""
-        precision = np.linalg.inv(self.covariance + _RIDGE * np.eye(len(FEATURES))).tolist()
-        offsets = [F.col(name) - float(self.mean[i]) for i, name in enumerate(FEATURES)]
+        """Each of a bar's own features' part of its squared distance, given the market's move."""
+        covariance = self.covariance + _RIDGE * np.eye(len(FEATURES))
+        precision = np.linalg.inv(covariance)[:-1, :-1].tolist()
+        *own, market = (F.col(name) - mean for name, mean in zip(FEATURES, self.mean.tolist()))
+        slopes = (covariance[:-1, -1] / covariance[-1, -1]).tolist()
+        offsets = [offset - slope * market for offset, slope in zip(own, slopes, strict=True)]
         return [
             own * sum(weight * other for weight, other in zip(row, offsets, strict=True))
             for own, row in zip(offsets, precision, strict=True)
@@ -100,9 +105,9 @@ def _moments(described: DataFrame) -> OrdinaryBars:
 
 def score(described: DataFrame, model: OrdinaryBars) -> DataFrame:
     """Each bar's distance from ordinary, whether that is unusual, and the main cause of it."""
-    parts = described.withColumns(dict(zip(FEATURES, model.contributions(), strict=True)))
-    distance = F.sqrt(F.abs(sum(map(F.col, FEATURES))))
-    ranked = (named_struct(part=F.col(name), feature=F.lit(name)) for name in FEATURES)
+    parts = described.withColumns(dict(zip(OWN_FEATURES, model.contributions(), strict=True)))
+    distance = F.sqrt(F.abs(sum(map(F.col, OWN_FEATURES))))
+    ranked = (named_struct(part=F.col(name), feature=F.lit(name)) for name in OWN_FEATURES)
     return parts.select(
         "date",
         "ticker",

@@ -23,21 +23,31 @@ def matrix_cells(
     carried over missing bars; without it, a gap costs that date and the next. A cell is NULL
     under two dates or if either side is constant.
     """
-    return map_tiles(
-        with_outlines(member_blocks(members, to_series(histories), block_size), carry),
-        ["watchlist_id"],
-        lambda tile: pearson.matrix_cells(tile, carry),
-        f"watchlist_id BIGINT, {PAIR_SCHEMA}",
-    )
+    cells = F.inline(F.arrays_zip("partners", "correlations")).alias("ticker_b", "correlation")
+    pieces = _row_pieces(histories, members, carry, block_size)
+    unpacked = pieces.select("watchlist_id", F.col("ticker").alias("ticker_a"), "n_dates", cells)
+    return unpacked.select("watchlist_id", "ticker_a", "ticker_b", "n_dates", "correlation")
 
 
-def correlation_table(histories: DataFrame, members: DataFrame) -> DataFrame:
+def correlation_table(
+    histories: DataFrame, members: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """One row per member: its ``correlations`` with all members of the watchlist, by ticker."""
-    in_ticker_order = F.sort_array(F.collect_list(F.struct("ticker_b", "correlation")))
+    whole_row = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("partners", "correlations"))))
     return (
-        matrix_cells(histories, members)
-        .groupBy("watchlist_id", F.col("ticker_a").alias("ticker"), "n_dates")
-        .agg(in_ticker_order["correlation"].alias("correlations"))
+        _row_pieces(histories, members, True, block_size)
+        .groupBy("watchlist_id", "ticker", "n_dates")
+        .agg(whole_row["correlations"].alias("correlations"))
+    )
+
+
+def _row_pieces(histories: DataFrame, members: DataFrame, carry: bool, size: int) -> DataFrame:
+    return map_tiles(
+        with_outlines(member_blocks(members, to_series(histories), size), carry),
+        ["watchlist_id"],
+        lambda tile: pearson.matrix_rows(tile, carry),
+        "watchlist_id BIGINT, ticker STRING, n_dates BIGINT, partners ARRAY<STRING>, "
+        "correlations ARRAY<DOUBLE>",
     )
 
 

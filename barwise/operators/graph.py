@@ -2,8 +2,8 @@
 
 Both come from Borůvka's contraction: in each pass every node takes its strongest edge, and the
 nodes so joined become one, which at least halves their number. Each pass is written to the
-shared folder, so a lost executor costs one pass at most. When the edges that are left have been
-counted and are few, one task finishes them.
+shared folder, so a lost executor costs one pass at most. The passes run until no edge is left,
+and the joins that relabel a giant group are spread over many tasks.
 
 Edges have ``ticker_a``, ``ticker_b`` and ``correlation``; ties go to the smaller tickers.
 """
@@ -14,14 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.kernels.forest import spanning_edges
 from barwise.operators.panel import union_all
 from barwise.operators.ranking import top_per_group
 from barwise.operators.skew import fan_out_join
 from barwise.sources.workspace import materialise
 
 EDGE_COLUMNS = ("ticker_a", "ticker_b", "correlation")
-MAX_EDGES_PER_TASK = 200_000
 
 
 class _Pass(NamedTuple):
@@ -30,18 +28,17 @@ class _Pass(NamedTuple):
     merges: DataFrame
 
 
-def spanning_forest(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def spanning_forest(edges: DataFrame) -> DataFrame:
     """The edges whose ends no stronger edges connect."""
-    return union_all(step.chosen_edges for step in _contract(edges, max_edges_per_task))
+    no_edges = edges.select(*EDGE_COLUMNS).limit(0)
+    return union_all([no_edges, *(step.chosen_edges for step in _contract(edges))])
 
 
-def connected_groups(
-    tickers: DataFrame, edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_groups(tickers: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ticker, the smallest ticker and the size of the group that edges tie it into."""
     labelled = tickers.withColumn("group", F.col("ticker"))
-    for step in _contract(edges, max_edges_per_task):
-        labelled = materialise(_relabel(labelled, "group", step.merges))
+    for step in _contract(edges):
+        labelled = materialise(_relabel(labelled, "group", step.merges, spread_by="ticker"))
     groups = labelled.groupBy("group").agg(
         F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
     )
@@ -52,20 +49,16 @@ def _strongest_first() -> list[Column]:
     return [F.desc("correlation"), F.asc("ticker_a"), F.asc("ticker_b")]
 
 
-def _contract(edges: DataFrame, max_edges_per_task: int) -> Iterator[_Pass]:
+def _contract(edges: DataFrame) -> Iterator[_Pass]:
     ends = {"left": F.col("ticker_a"), "right": F.col("ticker_b")}
     remaining = materialise(edges.select(*EDGE_COLUMNS).withColumns(ends))
     both_ends = F.explode(F.array("left", "right"))
-    while remaining.count() > max_edges_per_task:
+    while not remaining.isEmpty():
         offers = remaining.withColumn("node", both_ends)
         taken = materialise(top_per_group(offers, ["node"], _strongest_first(), 1))
         merges = _roots(taken)
         yield _Pass(taken.select(*EDGE_COLUMNS).distinct(), merges)
         remaining = materialise(_between_groups(remaining, merges))
-    last = remaining.groupBy().applyInArrow(
-        lambda few: spanning_edges(few, "left", "right"), f"{remaining.schema.toDDL()}, root STRING"
-    )
-    yield _Pass(last.select(*EDGE_COLUMNS), last.select(both_ends.alias("node"), "root").distinct())
 
 
 def _roots(taken: DataFrame) -> DataFrame:
@@ -77,7 +70,7 @@ def _roots(taken: DataFrame) -> DataFrame:
     other_end = F.when(node == F.col("left"), F.col("right")).otherwise(F.col("left"))
     pointers = taken.select(node, other_end.alias("root"))
     while True:
-        hops = _relabel(pointers.withColumn("further", root), "further", pointers)
+        hops = _relabel(pointers.withColumn("further", root), "further", pointers, spread_by="node")
         target = F.when(further == node, F.least(node, root)).otherwise(further)
         jumped = materialise(hops.withColumns({"root": target, "moved": target != root}))
         pointers = jumped.select(node, root)
@@ -85,15 +78,17 @@ def _roots(taken: DataFrame) -> DataFrame:
             return pointers
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     renames = merges.select(F.col("node").alias(column), F.col("root").alias("renamed"))
-    relabelled = rows.join(renames, column, "left")
+    relabelled = fan_out_join(rows, renames, [column], spread_by, how="left")
     return relabelled.withColumn(column, F.coalesce("renamed", column)).select(rows.columns)
 
 
 def _between_groups(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The strongest edge between each two groups that are still apart."""
-    moved = _relabel(_relabel(edges, "left", merges), "right", merges)
+    numbered = edges.withColumn("edge", F.xxhash64("left", "right"))
+    moved = _relabel(numbered, "left", merges, spread_by="edge")
+    moved = _relabel(moved, "right", merges, spread_by="edge").drop("edge")
     ordered = moved.where(F.col("left") != F.col("right")).withColumns(
         {"left": F.least("left", "right"), "right": F.greatest("left", "right")}
     )

@@ -4,97 +4,134 @@ A pair's correlation is taken over the dates on which both have a return, and no
 """
 
 import math
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.kernels import pearson
-from barwise.kernels.directions import Directions
+from barwise.kernels.signatures import Signatures
 from barwise.operators.correlation import PAIR_SCHEMA
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import standardised, varying_stock_returns
-from barwise.operators.skew import hot_keys, shard_of, with_shard_count
-from barwise.operators.tiles import Kernel, map_tiles, map_tiles_between
+from barwise.operators.skew import fan_out_join
+from barwise.operators.tiles import map_tiles_between
 from barwise.settings import MIN_SHARED_RETURNS
+from barwise.sources.files import arrow_path
 from barwise.sources.workspace import materialise
 
-MAX_BLOCK_SIZE = 1024
+BLOCK_SIZE = 1024
 
 _PAIR = ["ticker_a", "ticker_b"]
+_SERIES = ["ticker", "dates", "values"]
 
 
-def exact_peers(
-    histories: DataFrame, n_peers: int = 5, block_size: int = MAX_BLOCK_SIZE
-) -> DataFrame:
+def exact_peers(histories: DataFrame, n_peers: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each stock's ``n_peers`` most correlated others; the smaller ticker wins a tie.
 
-    Being exact, this does arithmetic that grows with the square of the market. Its rows do not:
-    a tile passes on only each stock's best peers within it.
+    Being exact, this does arithmetic that grows with the square of the market, but nothing that it
+    shuffles does. The series are written to the shared folder once. A task holds one block of them,
+    streams all the files past it, and keeps only each stock's best peers so far.
     """
-    returns = varying_stock_returns(histories)
-    one_tile_per_core = math.isqrt(2 * histories.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(returns.count() / block_size), one_tile_per_core)
-    blocks = returns.withColumn("n_shards", F.lit(n_blocks)).withColumn("block", shard_of("ticker"))
-    candidates = map_tiles(blocks, [], _search(n_peers, at_least=-1.0), PAIR_SCHEMA)
-    best = _named(_best(candidates, n_peers))
+    series = materialise(varying_stock_returns(histories).select(_SERIES))
+    files = [unquote(address) for address in series.inputFiles()]
+
+    def market() -> Iterator[pa.RecordBatch]:
+        for store, path in map(arrow_path, files):
+            with pq.ParquetFile(path, filesystem=store) as file:
+                yield from file.iter_batches(block_size)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches, block_size):
+            yield from pearson.best_peers(block, market(), n_peers, MIN_SHARED_RETURNS).to_batches()
+
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    spread = series.repartition(max(math.ceil(series.count() / block_size), cores), "ticker")
+    best = _named(_best(spread.mapInArrow(search, PAIR_SCHEMA), n_peers))
     return best.select("ticker", "place", "peer", "correlation", "n_dates")
 
 
 def approximate_peers(
     histories: DataFrame,
     n_peers: int = 5,
-    at_least: float = 0.7,
-    directions: Directions | None = None,
-    block_size: int = MAX_BLOCK_SIZE,
+    signatures: Signatures = Signatures(at_least=0.7),
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Up to ``n_peers`` peers per stock that correlate by ``at_least``, with the true figure.
-
-    Only stocks that share a locality-sensitive bucket are compared, so a few pairs are missed.
-    By default the ``directions`` grow with the market, and the share of pairs compared shrinks.
+    """Up to ``n_peers`` peers per stock from the threshold of ``signatures`` up, with true figures.
 
-    A crowded bucket is mostly of stocks that are alike, and they find enough peers in their own
-    block of it. Only the stocks that don't are then compared with the whole bucket.
+    Only stocks with close signatures are compared, so a few pairs are missed.
     """
-    filed = _in_buckets(varying_stock_returns(histories), directions)
-    crowded = hot_keys(filed, ["bucket"], block_size)
-    sized = with_shard_count(filed, ["bucket"], crowded)
-    alone = {"part": shard_of("ticker"), "n_shards": F.lit(1), "block": F.lit(0)}
-    search = _search(n_peers, at_least)
-    pairs = map_tiles(sized.withColumns(alone), ["bucket", "part"], search, PAIR_SCHEMA)
-    found = _best(pairs.dropDuplicates(_PAIR), n_peers)
-    if not crowded.isEmpty():
-        found = materialise(found)
-        served = found.where(F.col("place") == n_peers).select(F.col("ticker_a").alias("ticker"))
-        crowd = sized.where(F.col("n_shards") > 1).drop("n_shards")
-        lacking = crowd.join(served, "ticker", "anti")
-        more = map_tiles_between(lacking, crowd, ["bucket"], block_size, search, PAIR_SCHEMA)
-        found = _best(more.unionByName(found.drop("place")).dropDuplicates(_PAIR), n_peers)
+    verified = verified_candidates(histories, n_peers, signatures, block_size)
+    found = _best(verified.where(F.col("correlation") >= signatures.at_least), n_peers)
     return _named(found).select("ticker", "peer", "correlation")
 
 
-def _in_buckets(returns: DataFrame, directions: Directions | None) -> DataFrame:
-    """Each series once for every ``bucket`` that it falls into."""
-    directions = directions or Directions.for_market(returns.count())
-    market = _daily_means(returns)
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def buckets(dates: pa.Array, values: pa.Array) -> pa.Array:
-        return directions.buckets(dates, values, market)
-
-    hashed = materialise(returns.withColumn("buckets", buckets("dates", standardised())))
-    return hashed.select("ticker", "dates", "values", F.explode("buckets").alias("bucket"))
-
-
-def _daily_means(returns: DataFrame) -> dict[int, float]:
-    """The mean standardised return by day number; the calendar bounds its size."""
-    moves = returns.select(F.inline(F.arrays_zip("dates", standardised())).alias("date", "move"))
-    means = moves.dropna().groupBy(F.unix_date("date")).agg(F.avg("move"))
-    return dict(means.collect())
+def verified_candidates(
+    histories: DataFrame, n_peers: int, signatures: Signatures, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The true ``correlation`` of every pair that the approximate search has to look at.
 
+    Buckets hold only tickers and signatures; series are fetched for the distinct pairs that remain.
+    Each stock's closest candidates come first, and all its others follow if it still lacks peers,
+    so a crowd of similar stocks costs a few pairs each and no candidate is ever cut off.
+    """
+    returns = varying_stock_returns(histories)
 
-def _search(n_peers: int, at_least: float) -> Kernel:
-    return lambda tile: pearson.best_peers(tile, n_peers, at_least, MIN_SHARED_RETURNS)
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches, block_size):
+            yield from signatures.of(block)
+
+    centred = returns.select("ticker", "dates", standardised().alias("values"))
+    schema = "ticker STRING, signature ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
+    signed = materialise(centred.mapInArrow(sign, schema))
+    # Most buckets are tiny, so a task takes a tray of them at a time.
+    n_trays = max(2 * signed.count() * signatures.n_tries // block_size, 1)
+
+    def filed(rows: DataFrame) -> DataFrame:
+        entries = rows.select("ticker", "signature", F.explode("buckets").alias("bucket"))
+        return entries.withColumn("tray", F.pmod(F.xxhash64("bucket"), F.lit(n_trays)))
+
+    def candidates(asking: DataFrame, per_ticker: int | None) -> DataFrame:
+        pairs = map_tiles_between(
+            filed(asking),
+            filed(signed),
+            ["tray"],
+            block_size,
+            lambda tile: signatures.close_pairs(tile, per_ticker),
+            "ticker_a STRING, ticker_b STRING, distance INT",
+        )
+        return pairs.groupBy(*_PAIR).agg(F.min("distance").alias("distance"))
+
+    n_first = 2 * n_peers
+    closest = top_per_group(candidates(signed, n_first), _PAIR[:1], ["distance", *_PAIR], n_first)
+    first = materialise(_correlations(closest, returns, block_size))
+    n_found = first.where(F.col("correlation") >= signatures.at_least).groupBy("ticker_a").count()
+    served = n_found.where(F.col("count") >= n_peers).select(F.col("ticker_a").alias("ticker"))
+    rest = candidates(signed.join(served, "ticker", "anti"), None).join(first, _PAIR, "anti")
+    return first.union(_correlations(rest, returns, block_size))
+
+
+def _correlations(pairs: DataFrame, returns: DataFrame, block_size: int) -> DataFrame:
+    pairs = materialise(pairs.select(_PAIR))
+
+    def with_series(side: str, other: str) -> DataFrame:
+        series = returns.select(*(F.col(name).alias(f"{name}_{side}") for name in _SERIES))
+        return fan_out_join(pairs, series, [f"ticker_{side}"], spread_by=f"ticker_{other}")
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches, block_size):
+            values = pa.array(pearson.of_pairs(block, MIN_SHARED_RETURNS), from_pandas=True)
+            yield block.select(_PAIR).append_column("correlation", values)
+
+    both = with_series("a", "b").join(with_series("b", "a").hint("merge"), _PAIR)
+    return both.mapInArrow(correlate, "ticker_a STRING, ticker_b STRING, correlation DOUBLE")
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
 
 
 def _best(pairs: DataFrame, n_peers: int) -> DataFrame:

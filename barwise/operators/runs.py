@@ -1,7 +1,13 @@
 """Runs of a ticker's consecutive bars that share a value. Missing dates don't break a run."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barwise.functions.windows import by_date, so_far
 
@@ -16,6 +22,28 @@ def with_run_start(bars: DataFrame, column: str) -> DataFrame:
     return marked.withColumn("run_start", F.max("run_start").over(so_far()))
 
 
+def with_run_start_in_place(bars: DataFrame, column: str) -> DataFrame:
+    """``with_run_start`` for a text column of whole series that a Python step has left in order.
+
+    Spark does not know of that order, so a window would shuffle and sort the bars a second time.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_value, last_start = "", 0
+        for batch in filter(len, batches):
+            values, bar_no = batch[column].fill_null(""), np.asarray(batch["bar_no"])
+            before = pa.concat_arrays([pa.array([last_value]), values[:-1]])
+            begins = np.asarray(pc.not_equal(values, before)) | (bar_no == 1)
+            # A series that begins without a value has no run yet, which is marked by a 0.
+            own_start = np.where((bar_no == 1) & np.asarray(batch[column].is_null()), 0, bar_no)
+            starts = np.append(last_start, own_start[begins])[np.cumsum(begins)]
+            last_value, last_start = values[-1].as_py(), starts[-1]
+            yield batch.append_column("run_start", pa.array(starts, pa.int32(), mask=starts == 0))
+
+    schema = StructType([*bars.schema, StructField("run_start", IntegerType())])
+    return bars.mapInArrow(mark, schema)
+
+
 def run_dates() -> list[Column]:
     """Aggregates: the ``start_date`` and ``end_date`` of a run."""
     return [F.min("date").alias("start_date"), F.max("date").alias("end_date")]

@@ -11,7 +11,8 @@ from barwise.functions.numeric import clearly_positive, share
 from barwise.operators.indicators import with_momentum, with_price_overlays, with_technicals
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.returns import forward_return
-from barwise.operators.runs import run_dates, turning_bars, with_run_start
+from barwise.operators.runs import run_dates, turning_bars, with_run_start_in_place
+from barwise.settings import STANDARD_WINDOWS
 
 # RSI limits that the sweep tries, and the bars after which it scores a signal.
 BUY_LIMITS = (30, 40, 50, 60)
@@ -21,8 +22,11 @@ SIGNAL_HORIZON = 20
 
 def macd_crossovers(histories: DataFrame) -> DataFrame:
     """The stock bars on which MACD moves to the other side of its signal line."""
-    warm = with_momentum(to_bars(stocks(histories))).where(F.col("macd_signal").isNotNull())
-    turns = turning_bars(warm.withColumn("trend", labels.macd_trend()), "trend")
+    bars = with_momentum(to_bars(stocks(histories))).withColumn("trend", labels.macd_trend())
+    # The first bar that has a signal line has no earlier trend to turn from.
+    follows_a_trend = F.col("bar_no") >= STANDARD_WINDOWS.macd_slow + STANDARD_WINDOWS.macd_signal
+    runs = with_run_start_in_place(bars.drop("rsi_14", "macd_signal"), "trend")
+    turns = runs.where(follows_a_trend & (F.col("run_start") == F.col("bar_no")))
     return turns.select("date", "ticker", "close", "trend", "macd", "macd_hist")
 
 
@@ -49,7 +53,8 @@ def rsi_zones(histories: DataFrame) -> DataFrame:
     """Each stock bar's RSI zone and how many bars in a row the stock has been in it."""
     bars = with_momentum(to_bars(stocks(histories)))
     zone = labels.rsi_zone(F.col("rsi_14"))
-    zoned = with_run_start(bars.withColumn("rsi_zone", zone), "rsi_zone")
+    zoned = bars.select("date", "ticker", "bar_no", "rsi_14", zone.alias("rsi_zone"))
+    zoned = with_run_start_in_place(zoned, "rsi_zone")
     length = (F.col("bar_no") - F.col("run_start") + 1).cast("bigint")
     return zoned.select("date", "ticker", "rsi_14", "rsi_zone", length.alias("bars_in_zone"))
 
@@ -57,9 +62,9 @@ def rsi_zones(histories: DataFrame) -> DataFrame:
 def scorecard_spells(histories: DataFrame) -> DataFrame:
     """Each stock's bars cut into spells during which the scorecard said the same."""
     bars = with_technicals(to_bars(stocks(histories)), "ma_50")
-    scored = bars.withColumn("signal_scorecard", labels.scorecard())
+    scored = bars.select("date", "ticker", "bar_no", labels.scorecard().alias("signal_scorecard"))
     return (
-        with_run_start(scored, "signal_scorecard")
+        with_run_start_in_place(scored, "signal_scorecard")
         .groupBy("ticker", "run_start", "signal_scorecard")
         .agg(*run_dates(), F.count("*").alias("n_bars"))
         .select("ticker", "start_date", "end_date", "signal_scorecard", "n_bars")

@@ -45,7 +45,7 @@ def map_tiles(blocks: DataFrame, group: Sequence[str], kernel: Kernel, schema: s
         "is_right": block >= partner,
     }
     sent = blocks.withColumn("partner", every_shard()).withColumns(places)
-    return _apply(sent, group, kernel, schema)
+    return _apply(sent.select(*group, *places, "ticker", "dates", "values"), group, kernel, schema)
 
 
 def map_tiles_between(
@@ -56,7 +56,7 @@ def map_tiles_between(
     kernel: Kernel,
     schema: str,
 ) -> DataFrame:
-    """Apply ``kernel`` to every pair of a block of ``left`` and a block of ``right`` series."""
+    """Apply ``kernel`` to every pair of a block of ``left`` and a block of ``right`` rows."""
     sides = {"left": left, "right": right}
     large = {side: hot_keys(series, group, block_size) for side, series in sides.items()}
 
@@ -73,6 +73,4 @@ def map_tiles_between(
 
 
 def _apply(sent: DataFrame, group: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    tile = [*group, "left_block", "right_block"]
-    series = sent.select(*tile, "is_left", "is_right", "ticker", "dates", "values")
-    return series.groupBy(*tile).applyInArrow(kernel, schema)
+    return sent.groupBy(*group, "left_block", "right_block").applyInArrow(kernel, schema)

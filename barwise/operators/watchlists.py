@@ -29,18 +29,13 @@ def for_members(members: DataFrame, per_ticker: DataFrame) -> DataFrame:
     return fan_out_join(distinct_members(members), per_ticker, ["ticker"], "watchlist_id")
 
 
-def large_watchlists(members: DataFrame, size: int) -> DataFrame:
-    """The ``hot_keys`` of the watchlists that list more than ``size`` tickers."""
-    return hot_keys(distinct_members(members), ["watchlist_id"], size)
-
-
 def member_blocks(members: DataFrame, series: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
     """The members' series, with each watchlist dealt into ``n_shards`` blocks of about ``size``.
 
     An ordinary watchlist is one ``block``. A huge one is many, which tasks can take separately.
     """
     followed = for_members(members, series).drop("position")
-    sized = with_shard_count(followed, ["watchlist_id"], large_watchlists(members, size))
+    sized = with_shard_count(followed, ["watchlist_id"], hot_keys(members, ["watchlist_id"], size))
     return sized.withColumn("block", shard_of("ticker"))
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.models import direction, outliers, profiles, volatility
 from barwise.models.training import DEFAULT_CUTOFF, split_by_time
-from barwise.plans.loading import load_histories
+from barwise.plans.loading import load_histories, load_prices
 from barwise.settings import BENCHMARK
-from barwise.sources.inputs import read_input
 from barwise.sources.tables import publish
 from barwise.sources.workspace import materialise, output_folder
 
@@ -79,11 +78,11 @@ def volatility_forecast(
 def learned_anomaly_scores(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
-    """Score every stock bar by how unusual its return, range, volume and market move are together.
+    """Score every stock bar by how unusual its return, range and volume are, given the market.
 
     The fitted means and covariances go to the table ``ordinary_bars``.
     """
-    prices = read_input(spark, data_dir, "price_bars")
+    prices = load_prices(spark, data_dir)
     described = materialise(outliers.describe_bars(prices, benchmark))
     model = outliers.fit(described)
     publish(model.as_table(spark), f"{output_folder(spark, output_dir)}/ordinary_bars")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.kernels.signatures import Signatures
 from barwise.models import factor
 from barwise.operators import correlation, graph, market, panel, peers, returns, sketches
 from barwise.plans.loading import load_histories, load_members
@@ -60,9 +61,15 @@ def most_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.exact_peers(load_histories(spark, data_dir))
 
 
-def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find most of each stock's strongly correlated peers without comparing every pair."""
-    return peers.approximate_peers(load_histories(spark, data_dir))
+def approx_correlated_peers(
+    spark: SparkSession, data_dir: str, *, at_least: float = 0.7, bucket_bits: int = 8
+) -> DataFrame:
+    """Find most of each stock's strongly correlated peers without comparing every pair.
+
+    More ``bucket_bits`` suit a larger market. They change the work, and not the share found.
+    """
+    signatures = Signatures(at_least, bucket_bits)
+    return peers.approximate_peers(load_histories(spark, data_dir), signatures=signatures)
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str, *, at_least: float = 0.5) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barwise.kernels.directions import Directions
+from barwise.kernels.signatures import Signatures
 from barwise.models import factor
 from barwise.operators import graph, peers
 from barwise.plans import market
@@ -49,7 +49,7 @@ def test_clusters(spark, data_dir):
     assert sorted(market.correlation_clusters(spark, data_dir).collect()) == groups
 
 
-def test_a_graph_too_large_for_one_task_is_contracted_in_passes(spark):
+def test_a_chain_a_star_and_a_tangle_are_contracted_in_passes(spark):
     random = np.random.default_rng(5)
     names = [f"T{n:03}" for n in range(150)]
     chain = {(names[n], names[n + 1]): n / 100 for n in range(12)}
@@ -63,8 +63,8 @@ def test_a_graph_too_large_for_one_task_is_contracted_in_passes(spark):
     tickers = frame(spark, [(name,) for name in names], "ticker STRING")
 
     forest, groups = join_greedily(names, edges)
-    assert sorted(graph.spanning_forest(rows, max_edges_per_task=0).collect()) == forest
-    assert sorted(graph.connected_groups(tickers, rows, max_edges_per_task=20).collect()) == groups
+    assert sorted(graph.spanning_forest(rows).collect()) == forest
+    assert sorted(graph.connected_groups(tickers, rows).collect()) == groups
 
 
 def check_approximate_peers(result, data_dir):
@@ -81,11 +81,14 @@ def test_approximate_peers_are_true_and_nearly_complete(spark, data_dir):
     check_approximate_peers(market.approx_correlated_peers(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("market_size", [1_000, 100_000])
-def test_approximate_peers_with_the_buckets_of_a_larger_market(spark, market_size):
-    data_dir, directions = sample_dir("sf0.1"), Directions.for_market(market_size)
-    found = peers.approximate_peers(load_histories(spark, data_dir), directions=directions)
-    check_approximate_peers(found, data_dir)
+@pytest.mark.parametrize("bucket_bits", [8, 14])
+def test_few_pairs_are_verified_whatever_the_size_of_the_buckets(spark, monkeypatch, bucket_bits):
+    data_dir, signatures = sample_dir("sf0.1"), Signatures(0.7, bucket_bits)
+    histories = load_histories(spark, data_dir)
+    verified = peers.verified_candidates(histories, 5, signatures)
+    monkeypatch.setattr(peers, "verified_candidates", lambda *_: verified)
+    check_approximate_peers(peers.approximate_peers(histories, signatures=signatures), data_dir)
+    assert verified.count() < 0.05 * histories.count() ** 2
 
 
 def test_crowded_buckets_lose_no_peers(spark, tmp_path):

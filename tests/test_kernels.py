@@ -51,7 +51,8 @@ def test_pearson_handles_gaps_constants_and_near_constants(grid):
 @repeatable
 @given(arrays(float, matrices, elements=st.sampled_from([0, 1e-3, -1e-3, 0.02, -0.01, 4.0])))
 def test_least_variance_weights_meet_the_optimality_conditions(x):
-    weights = allocation.least_variance_weights(x)
+    amounts = allocation.best_amounts(x)
+    weights = amounts / amounts.sum()
     pull = x @ (weights @ x) + allocation.RIDGE * weights
     assert weights.min() >= 0 and abs(weights.sum() - 1) < 1e-12
     assert pull.min() >= (1 - 1e-4) * (weights @ pull)

@@ -87,6 +87,17 @@ def test_minimum_variance_weights_of_split_watchlists(spark, data_dir):
     check_least_variance(allocation.minimum_variance_weights(histories, members, 4), data_dir)
 
 
+def test_thousands_of_independent_members_all_get_a_weight(spark, tmp_path):
+    closes = np.cumprod(1 + np.random.default_rng(3).normal(0, 0.02, (3000, 81)), axis=1)
+    series = {f"T{n:04}": row for n, row in enumerate(closes)}
+    listed = [(1, ticker, place) for place, ticker in enumerate(series, start=1)]
+    data_dir = write_tables(tmp_path, {"price_bars": bar_rows(series), "watchlist_members": listed})
+    histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
+    weights = allocation.minimum_variance_weights(histories, members, block_size=300)
+    check_least_variance(weights, data_dir)
+    assert weights.where("weight > 0").count() == 3000
+
+
 def test_risk_profiles_are_tight_clusters_of_rank_scores(spark, data_dir, tmp_path):
     result = learning.risk_profile_clusters(spark, data_dir, output_dir=str(tmp_path))
     stocks = result.toPandas().set_index("ticker").sort_index()
@@ -201,6 +212,19 @@ def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
     assert scores["is_unusual"].mean() < 0.01
 
 
+def test_in_a_market_crash_only_the_stock_that_defies_it_is_unusual(spark, tmp_path):
+    random = np.random.default_rng(10)
+    market_moves = random.normal(0, 0.01, 300)
+    market_moves[200] = -0.12
+    moves = {f"S{n}": market_moves + random.normal(0, 0.01, 300) for n in range(30)}
+    moves["S0"][200], moves["^IDX"] = 0.05, market_moves
+    series = {ticker: 100 * np.cumprod(1 + own) for ticker, own in moves.items()}
+    data_dir = write_tables(tmp_path, {"price_bars": bar_rows(series)})
+    scores = learning.learned_anomaly_scores(spark, data_dir)
+    flagged = scores.where(F.col("is_unusual") & (F.col("date") == day(201)))
+    assert flagged.select("ticker", "main_cause").collect() == [("S0", "return")]
+
+
 def test_every_stock_bar_gets_a_finite_anomaly_score(spark, awkward_dir, tmp_path):
     scores = learning.learned_anomaly_scores(spark, awkward_dir, output_dir=str(tmp_path))
     key = ["date", "ticker"]

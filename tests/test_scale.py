@@ -45,15 +45,27 @@ def plan_of(capsys):
         ("anomaly_markers", 1, 0),
         ("bollinger_breaches", 1, 0),
         ("technicals_table", 1, 1),
+        ("rsi_zones", 1, 2),
+        ("macd_crossovers", 1, 2),
     ],
 )
-def test_work_per_ticker_takes_one_shuffle(spark, awkward_dir, plan_of, name, sorts, python_steps):
-    plan = plan_of(JOBS[name](spark, awkward_dir))
+def test_work_per_stock_takes_one_shuffle(spark, awkward_dir, plan_of, name, sorts, python_steps):
+    plan = plan_of(panel.stocks(JOBS[name](spark, awkward_dir)))
     assert plan.count("Exchange") == 1 and "partial_collect_set" in plan
     assert (plan.count("- Sort "), plan.count("Arrow")) == (sorts, python_steps)
     assert "ReadSchema: struct<date:date,ticker:string,close:double>" in plan
 
 
+def test_copies_of_an_index_are_spread_by_date_before_they_are_packed(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["trailing_returns"](spark, awkward_dir))
+    keys = [re.sub(r"#\d+", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    assert keys == ["ticker", "ticker, date"] and "StringStartsWith(ticker,^)" in plan
+
+
+def test_an_ordinary_correlation_matrix_takes_few_shuffles(spark, awkward_dir, plan_of):
+    assert plan_of(JOBS["correlation_matrix"](spark, awkward_dir)).count("Exchange") <= 9
+
+
 def test_benchmark_is_filtered_at_the_scan_and_broadcast(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["returns_table"](spark, awkward_dir))
     assert "EqualTo(ticker,^IDX)" in plan and "BroadcastHashJoin" in plan
@@ -88,7 +100,9 @@ def test_market_wide_ranks_use_only_windows_within_a_band(spark, awkward_dir, pl
     assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast)
     many = spark.range(3000).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     payload = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("load"))
     joined = skew.fan_out_join(many, payload, ["key"], "id", rows_per_shard=25)
@@ -110,6 +124,8 @@ def inputs(spark, awkward_dir):
 def test_tiled_matrices_equal_whole_ones(inputs, awkward_dir):
     carried = correlation.matrix_cells(*inputs, block_size=2)
     assert_same_rows(carried.drop("n_dates"), run_sql(SQL["correlation_heatmap"], awkward_dir))
+    rows = correlation.correlation_table(*inputs, block_size=2)
+    assert_same_rows(rows, run_sql(SQL["correlation_matrix"], awkward_dir))
     strict = correlation.matrix_cells(*inputs, carry=False, block_size=2)
     expected = run_sql(SQL["correlation_without_fill"], awkward_dir)
     assert_same_rows(strict.where("ticker_a < ticker_b"), expected)
@@ -134,7 +150,16 @@ def test_peers_do_not_depend_on_the_tiling(inputs, awkward_dir):
     assert_same_rows(found, run_sql(SQL["most_correlated_peers"], awkward_dir))
 
 
-def test_banded_ranks_and_medians_equal_the_plain_ones(spark):
+def test_bands_stay_small_however_many_and_close_the_values_are(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "LEVELS_PER_BAND", 200)
+    for n_levels in (2000, 8000):
+        levels = spark.range(n_levels).select((1 + F.col("id") / 1e9).alias("value"))
+        assert ranking.in_bands(levels).groupBy("band").count().agg(F.max("count")).first()[0] < 300
+
+
+def test_banded_ranks_and_medians_equal_the_plain_ones(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "LEVELS_PER_BAND", 50)
+    monkeypatch.setattr(ranking, "_BANDS_PER_TIER", 3)
     random = np.random.default_rng(4)
     values = np.r_[random.standard_cauchy(999).round(2), [0.0] * 500, -0.0, 1e-300, 1e300, -1e308]
     rows = frame(spark, [(n % 2, x) for n, x in enumerate(values)], "side INT, value DOUBLE")
