@@ -1,8 +1,11 @@
 """Watchlists as equally weighted portfolios, and their members against their own benchmark."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwise.functions import series
 from barwise.functions.finance import (
     annualised_deviation,
     annualised_mean,
@@ -10,7 +13,7 @@ from barwise.functions.finance import (
     excess_return,
     sharpe_ratio,
 )
-from barwise.functions.numeric import share
+from barwise.functions.numeric import clearly_positive, share
 from barwise.operators.panel import each_value
 from barwise.operators.returns import return_bars, return_series
 from barwise.operators.skew import fan_out_join
@@ -81,6 +84,38 @@ def portfolio_risk(histories: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(
+    histories: DataFrame, members: DataFrame, window: int, confidence: float
+) -> DataFrame:
+    """Each portfolio's historical value at risk on every date with ``window`` earlier returns.
+
+    It is the smallest loss in the worst ``1 - confidence`` of those returns, and the expected
+    shortfall is their mean loss. ``breach_rate`` is the share of dates so far that lost more.
+    """
+    n_worst = math.ceil(round(window * (1 - confidence), 9))
+    in_order = F.sort_array(F.collect_list(F.struct("date", "portfolio_return")))
+    daily = portfolio_values(histories, members)
+    packed = daily.groupBy("watchlist_id").agg(in_order.alias("days"))
+
+    def assess(day: Column, index: Column) -> Column:
+        past = F.sort_array(F.slice("returns", index + 1, window))
+        return day.withField("worst", F.slice(past, 1, n_worst))
+
+    assessed = F.transform(F.slice("days", window + 1, F.size("days")), assess)
+    days = packed.withColumn("returns", F.col("days.portfolio_return"))
+    at_risk = -series.nth_latest(F.col("worst"))
+    is_breach = clearly_positive(-F.col("portfolio_return") - at_risk, F.lit(1))
+    return days.select("watchlist_id", F.inline(assessed)).select(
+        "watchlist_id",
+        "date",
+        "portfolio_return",
+        at_risk.alias("value_at_risk"),
+        (-series.total(F.col("worst")) / n_worst).alias("expected_shortfall"),
+        is_breach.alias("is_breach"),
+        share(is_breach).over(_so_far()).alias("breach_rate"),
+    )
+
+
 def relative_performance(
     histories: DataFrame, watchlists: DataFrame, members: DataFrame
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import indicators, signals
+from barwise.operators import backtests, indicators, signals
 from barwise.plans.loading import load_histories
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "bollinger_breaches",
     "scorecard_history",
     "scorecard_limit_sweep",
+    "indicator_backtest",
 ]
 
 
@@ -55,3 +56,8 @@ def scorecard_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try other RSI limits for the scorecard, and see how often they fire and how well."""
     return signals.scorecard_limit_sweep(load_histories(spark, data_dir))
+
+
+def indicator_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each stock on its RSI, MACD and Bollinger signals, and compare that with holding it."""
+    return backtests.backtest(load_histories(spark, data_dir))

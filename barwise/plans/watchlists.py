@@ -20,6 +20,7 @@ __all__ = [
     "benchmark_relative_performance",
     "portfolio_returns",
     "portfolio_risk",
+    "portfolio_value_at_risk",
     "minimum_variance_weights",
 ]
 
@@ -47,10 +48,12 @@ def close_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Returns the table ``close_matrix``; ``close_matrix_labels`` names its entries.
     """
     output_dir, closes = output_folder(spark, output_dir), _member_closes(spark, data_dir)
+    known = read_input(spark, data_dir, "price_bars").select("ticker").distinct()
+    listed = load_members(spark, data_dir).join(known, "ticker", "semi")
     matrix, _ = run_together(
         spark,
         lambda: publish(watchlists.close_matrix(closes), f"{output_dir}/close_matrix"),
-        lambda: publish(watchlists.member_labels(closes), f"{output_dir}/close_matrix_labels"),
+        lambda: publish(watchlists.member_labels(listed), f"{output_dir}/close_matrix_labels"),
     )
     return matrix
 
@@ -90,6 +93,14 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.portfolio_risk(load_histories(spark, data_dir), load_members(spark, data_dir))
 
 
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, *, window: int = 250, confidence: float = 0.95
+) -> DataFrame:
+    """Estimate each day what a watchlist could lose, from its past, and count when it lost more."""
+    histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
+    return portfolios.value_at_risk(histories, members, window, confidence)
+
+
 def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the long-only mix of each watchlist's members that would have varied least."""
     histories, members = load_histories(spark, data_dir), load_members(spark, data_dir)
