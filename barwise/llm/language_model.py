@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -184,15 +185,20 @@ def _expected_counts(sequences: DataFrame, chain: Hmm, segment_tokens: int) -> n
                 cuts = edges[some.start : some.stop + 1]
                 segments = Ragged(texts.values[cuts[0] : cuts[-1]], cuts - cuts[0])
                 total += chain.expected_counts(segments)
-        yield pa.record_batch({"counts": [total.tobytes()]})
+        branch = TaskContext.get().partitionId()
+        yield pa.record_batch({"counts": [total.tobytes()], "branch": [branch]})
 
     def added_up(rows: pa.Table) -> np.ndarray:
-        return Ragged.of_binary(rows["counts"], np.float64).values.reshape(len(rows), -1).sum(axis=0)
+        counts = Ragged.of_binary(rows["counts"], np.float64).values
+        return counts.reshape(len(rows), -1).sum(axis=0)
 
-    sums, n_sums = sequences.mapInArrow(expect, "counts BINARY"), sequences.rdd.getNumPartitions()
+    def merge(rows: pa.Table) -> pa.Table:
+        return pa.table({"counts": [added_up(rows).tobytes()], "branch": rows["branch"][:1]})
+
+    sums = sequences.mapInArrow(expect, "counts BINARY, branch BIGINT")
+    n_sums = sequences.rdd.getNumPartitions()
     while n_sums > _SUMS_PER_TASK:
         n_sums = math.ceil(n_sums / _SUMS_PER_TASK)
-        sums = sums.groupBy(F.pmod(F.xxhash64("counts"), F.lit(n_sums))).applyInArrow(
-            lambda rows: pa.table({"counts": [added_up(rows).tobytes()]}), "counts BINARY"
-        )
+        joined = sums.withColumn("branch", F.col("branch") % n_sums)
+        sums = joined.groupBy("branch").applyInArrow(merge, sums.schema)
     return added_up(sums.toArrow())

@@ -81,7 +81,8 @@ def _cut(texts: DataFrame, encoder: TextEncoder, end_id: int, window: int) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far = np.zeros(window + 1, np.int64)
         for batch, ids in encoder.encode(text_slices(batches)):
-            docs = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+            ended = np.insert(ids.values, ids.offsets[1:], end_id)
+            docs = Ragged.of_lengths(ended, ids.lengths + 1)
             numbers = ranges(0, -(-docs.lengths // window))
             owners, starts = numbers.owners(), numbers.values * window
             lengths = np.minimum(docs.lengths[owners] - starts, window)

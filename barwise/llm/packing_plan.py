@@ -81,7 +81,8 @@ def full_combinations(window: int) -> np.ndarray:
     rows = []
     for shortest in range(window // 3 + 1):
         middle = np.arange(shortest, (window - shortest) // 2 + 1)
-        rows.append(np.column_stack(np.broadcast_arrays(window - shortest - middle, middle, shortest)))
+        longest = window - shortest - middle
+        rows.append(np.column_stack(np.broadcast_arrays(longest, middle, shortest)))
     return np.concatenate(rows)
 
 

@@ -11,7 +11,6 @@ and nearly all candidates are evaluated.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -102,7 +101,8 @@ def top_inner_products(
         )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        width = max(Ragged.of_lists(t["embedding"]).lengths.max(initial=0) for t in (asking, offered))
+        lengths = (Ragged.of_lists(t["embedding"]).lengths for t in (asking, offered))
+        width = np.append(*lengths).max()
         blocks = (
             Block(np.asarray(t["vec_id"]), _matrix(t["embedding"], width), _matrix(t["distances"]))
             for t in (asking, offered)

@@ -77,7 +77,8 @@ def near_pairs(rows: DataFrame, radius: int = RADIUS, bucket_size: int = BUCKET_
         if hot.isEmpty():
             break
         crowded = sized.where(F.col("n_shards") > 1).select("fingerprint", "mask").distinct()
-    buckets = union_all(settled).groupBy(*_BUCKET).agg(F.collect_set("fingerprint").alias("members"))
+    members = F.collect_set("fingerprint").alias("members")
+    buckets = union_all(settled).groupBy(*_BUCKET).agg(members)
     return _compare(buckets.where(F.size("members") > 1).select("members"), radius).distinct()
 
 

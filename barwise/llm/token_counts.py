@@ -51,7 +51,8 @@ class PieceModel:
         may_cut[:, 0x80:0xC0] = False
 
         prefix = " " if library.normalize("a").startswith(_SPACE_SIGN) else ""
-        model = cls({piece: rank[score] for piece, score in scores.items()}, may_cut.ravel(), prefix)
+        ranks = {piece: rank[score] for piece, score in scores.items()}
+        model = cls(ranks, may_cut.ravel(), prefix)
         counts = next(model.count([pa.array(_PROBES)])).to_pylist()
         has_all_letters = set("".join(scores)) <= scores.keys()
         if not has_all_letters or counts != [len(library.encode(text)) for text in _PROBES]:

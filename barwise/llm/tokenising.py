@@ -49,7 +49,7 @@ class TextEncoder:
                 ids = numbers.expand(pre_tokens.look_up(distinct)).to_binary()
             whole = texts.filter(goes_whole).to_pylist()
             encoded = library.encode_batch_fast(whole, add_special_tokens=False)
-            packed = pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encoded], pa.binary())
+            packed = pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encoded], ids.type)
             yield batch, Ragged.of_binary(pc.replace_with_mask(ids, goes_whole, packed), ID_TYPE)
 
 

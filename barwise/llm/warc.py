@@ -5,7 +5,7 @@ inflates it once, writes every record as a gzip member of its own, and lists the
 in a sidecar file, after which any number of tasks can read any of the records.
 
 Tasks reach the files through PyArrow, so folders must be in a store that both Spark and PyArrow can
-open. A file appears under its name only when it is whole, and a repeated task writes the same bytes.
+open. A file gets its name only when it is whole, and a repeated task writes the same bytes.
 """
 
 import gzip
@@ -63,7 +63,7 @@ def write_archives(
     The payload is the HTML in UTF-8, or empty for null. Of the pages with equal payloads of at
     least ``min_revisit_bytes``, the one with the largest id is a response and the others are
     revisits of it. Rows that share that id, and rows without one, are all responses. A null URL is
-    ``about:blank``. The ``folder`` must be empty; the result lists each ``archive``'s ``n_records``.
+    ``about:blank``. The ``folder`` must be empty; the result has ``archive`` and ``n_records``.
     """
     folder = _empty_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("text")
@@ -73,7 +73,7 @@ def write_archives(
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: pa.Table, revisits: pa.Table) -> pa.Table:
-        originals = {(row["doc_id"], row["digest"]): row["original"] for row in revisits.to_pylist()}
+        originals = {(r["doc_id"], r["digest"]): r["original"] for r in revisits.to_pylist()}
         name = f"pages-{shard_number(rows):06d}.warc.gz"
         rows = rows.sort_by([(column, "ascending") for column in ("doc_id", "digest", "url")])
         deflate, previous = zlib.compressobj(level, wbits=_GZIP_FORMAT), None
@@ -151,7 +151,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The ``shard``, id and ``digest`` of each page that repeats the payload of an ``original``."""
     may_repeat = F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)
     digests = materialise(rows.where(may_repeat).select("shard", "doc_id", "digest"))
-    groups = digests.groupBy("digest").agg(F.max("doc_id").alias("original"), F.count("*").alias("n"))
+    original = F.max("doc_id").alias("original")
+    groups = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
     copies = fan_out_join(digests, groups.where(F.col("n") > 1), ["digest"], spread_by="doc_id")
     return copies.where(F.col("doc_id") < F.col("original")).drop("n")
 
@@ -263,7 +264,7 @@ def _empty_folder(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def _new_file(address: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name of this attempt's own, and give the file its name when it is whole."""
+    """Write under a hidden name of this attempt's own, and name the file when it is whole."""
     files, path = arrow_path(address)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_{uuid.uuid4().hex}"

@@ -30,8 +30,10 @@ def check_pieces(pieces: list[tuple], rows: list[tuple], window: int = 1024) ->
     """Check that the pieces tile the documents and the sequences, and give the sequences' sizes."""
     ids, copies, sizes = ids_of(rows), Counter(n for n, _ in rows), defaultdict(int)
     covered = {n: np.zeros(len(tokens), int) for n, tokens in ids.items()}
-    for n, start, length, checksum, n_tokens, sequence, offset in sorted(pieces, key=lambda p: p[5:]):
-        assert length > 0 and start + length <= n_tokens == len(ids[n]) and offset == sizes[sequence]
+    in_place = sorted(pieces, key=lambda piece: piece[5:])
+    for n, start, length, checksum, n_tokens, sequence, offset in in_place:
+        assert length > 0 and start + length <= n_tokens == len(ids[n])
+        assert offset == sizes[sequence]
         assert checksum == zlib.crc32(ids[n][start : start + length])
         covered[n][start : start + length] += 1
         sizes[sequence] += length
@@ -82,7 +84,8 @@ def test_odd_rows_and_very_many_of_one_awkward_length(spark):
 
 def test_sequences_hold_whole_documents_and_are_padded_except_at_a_power_of_two(spark):
     rows = [(1, " a" * 7), (2, " b" * 10), (3, " c" * 8), (4, " d" * 2)]
-    pieces = pack_documents(documents(spark, rows), tokenizer_file(TOKENIZER), 0, 12, padding_share=1)
+    docs = documents(spark, rows)
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), 0, window=12, padding_share=1)
     ids = {n: tokens.tolist() for n, tokens in ids_of(rows).items()}
     found = rows_of(assemble_sequences(pieces, pad_id=9, window=12).drop("sequence_id"))
     assert {tuple(docs): (np.frombuffer(data, "<u4").tolist(), n) for data, docs, n in found} == {

@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, monkeypatch):
     good, unique, cut = (rows_of(stage.select("doc_id", "text")) for stage in written[:-1])
 
     accepted = {n for n, *_, guess in rows_of(queries.quality_scores(spark, data_dir)) if guess}
-    assert good == in_order(r for r in sample_rows("documents", "doc_id", "text") if r[0] in accepted)
+    everything = sample_rows("documents", "doc_id", "text")
+    assert good == in_order(row for row in everything if row[0] in accepted)
     roots = smallest_in_reach(jaccard_links(good))
     assert unique == [(n, text) for n, text in good if roots.get(n, n) == n] != good
     left = [(n, words) for (n, _), words in zip(unique, kept_words(unique), strict=True) if words]

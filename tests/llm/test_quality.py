@@ -82,7 +82,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path):
     docs = sample_rows("documents", "doc_id", "text", scale="sf0.001")
     labels = sample_rows("labels", "doc_id", "quality", scale="sf0.001")
     flipped = [(n, label ^ is_held_out(n)) for n, label in labels]
-    pq.write_table(arrow_table(docs[::-1], "doc_id BIGINT, text STRING"), tmp_path / "documents.parquet")
+    only_texts = arrow_table(docs[::-1], "doc_id BIGINT, text STRING")
+    pq.write_table(only_texts, tmp_path / "documents.parquet")
     pq.write_table(arrow_table(flipped, "doc_id BIGINT, quality INT"), tmp_path / "labels.parquet")
     expected = rows_of(queries.quality_scores(spark, sample_dir("sf0.001")))
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == expected

@@ -35,7 +35,8 @@ def clustered_fingerprints(n: int) -> list[int]:
     draw = random.Random(2)
     centres = [draw.getrandbits(64) for _ in range(n // 10)]
     flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(n))
-    return [signed(flip ^ (draw.choice(centres) if k % 3 else centres[0])) for k, flip in enumerate(flips)]
+    homes = [draw.choice(centres) if k % 3 else centres[0] for k in range(n)]
+    return [signed(home ^ flip) for home, flip in zip(homes, flips, strict=True)]
 
 
 def pairs_within(values: list[int], radius: int) -> list[tuple]:
@@ -55,7 +56,8 @@ def test_likeness_falls_as_more_of_a_text_changes(spark):
     own, other = prose(1, 4000), prose(2, 4000)
     rows = enumerate(" ".join(own[n:] + other[:n]) for n in (0, 40, 1000, 4000))
     first = simhash.fingerprint(F.lit(" ".join(own)))
-    compared = documents(spark, rows).select("doc_id", simhash.likeness(simhash.fingerprint("text"), first))
+    to_first = simhash.likeness(simhash.fingerprint("text"), first)
+    compared = documents(spark, rows).select("doc_id", to_first)
     same, touched, quarter, unrelated = (likeness for _, likeness in rows_of(compared))
     assert 1 == same >= touched > 0.88 > quarter > 0.65 > unrelated
 
@@ -63,7 +65,8 @@ def test_likeness_falls_as_more_of_a_text_changes(spark):
 @pytest.mark.parametrize(("radius", "bucket_size"), [(0, 8), (3, 64), (6, 1024)])
 def test_block_tables_find_every_pair_even_in_crowded_buckets(spark, radius, bucket_size):
     values = clustered_fingerprints(900)
-    found = simhash.near_pairs(frame(spark, [*enumerate(values)], FINGERPRINTS), radius, bucket_size)
+    rows = frame(spark, [*enumerate(values)], FINGERPRINTS)
+    found = simhash.near_pairs(rows, radius, bucket_size)
     assert rows_of(found) == in_order(pairs_within(values, radius))
 
 

@@ -27,7 +27,8 @@ def assert_like_brute_force(spark, rows, window=13, **options):
         (doc_id, kept, len(words_of(text)), len(words_of(text)) - len(kept))
         for (doc_id, text), kept in zip(rows, kept_words(rows, window), strict=True)
     ]
-    assert in_order((n, words_of(text), *counts) for n, text, *counts in found) == in_order(expected)
+    split = ((doc_id, words_of(text), *counts) for doc_id, text, *counts in found)
+    assert in_order(split) == in_order(expected)
 
 
 def test_covers_reach_every_difference_with_few_members():

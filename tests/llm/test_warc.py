@@ -24,7 +24,8 @@ DECOY = "x\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\ny\r\n\r\n"
 
 def round_trip(spark, folder: Path, pages: list[tuple], **options):
     whole, split = str(folder / "whole file"), str(folder / "split 100%")
-    warc.write_archives(frame(spark, [(*page, 0, 0, 0) for page in pages], PAGES), whole, NOON, **options)
+    rows = frame(spark, [(*page, 0, 0, 0) for page in pages], PAGES)
+    warc.write_archives(rows, whole, NOON, **options)
     assert rows_of(warc.normalise_archives(spark, whole, split).dropna()) == []
     return warc.read_archives(warc.read_index(spark, split), split)
 
@@ -55,7 +56,8 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, leas
         payload, original = (html or "").encode(), largest[html or ""]
         stated = n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
         is_revisit = n not in (None, original) and len(payload) >= least
-        expected.append(stated + (("revisit", original, b"") if is_revisit else ("response", None, payload)))
+        kind = ("revisit", original, b"") if is_revisit else ("response", None, payload)
+        expected.append(stated + kind)
     names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert in_order(tuple(map(record.get, names)) for record in records) == in_order(expected)
     assert len({record["record_id"] for record in records}) == len(pages)
