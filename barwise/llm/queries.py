@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm import simhash, warc
 from barwise.llm.byte_bpe import ByteBpe
 from barwise.llm.jaccard import similar_groups
 from barwise.llm.language_model import train_language_model
@@ -16,6 +17,7 @@ from barwise.llm.pivots import quantised, top_inner_products
 from barwise.llm.quality import QualityModel, fit_quality_model
 from barwise.llm.substrings import remove_repeated_passages
 from barwise.llm.token_counts import token_count
+from barwise.sources.workspace import materialise, output_folder
 
 QUALITY_THRESHOLD = 0.3
 TOKEN_LIMIT = 4096
@@ -48,6 +50,15 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def fingerprint_classes(
+    spark: SparkSession, data_dir: str, *, radius: int = simhash.RADIUS
+) -> DataFrame:
+    """Fingerprint every document, and class together those that differ in only a few bits."""
+    docs = read_table(spark, data_dir, "documents")
+    rows = materialise(docs.select("doc_id", simhash.fingerprint("text").alias("fingerprint")))
+    return simhash.with_near_class(rows, radius)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
     return similar_groups(read_table(spark, data_dir, "documents"))
@@ -63,6 +74,13 @@ def quality_scores(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def normalise_archives(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite a folder's web archives with one gzip member per record, and index each."""
+    return warc.normalise_archives(spark, data_dir, output_folder(spark, output_dir))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find, for every fiftieth id, the other vectors with the highest quantised inner products."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -135,3 +153,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tokenizer(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        fingerprint_classes,
+        near_duplicate_groups,
+        quality_scores,
+        normalise_archives,
+        nearest_embeddings,
+        token_counts,
+        language_model_scores,
+        byte_bpe_round_trip,
+        packed_sequences,
+        repeated_passages,
+    )
+}
