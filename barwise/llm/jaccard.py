@@ -2,8 +2,9 @@
 
 With all shingles ordered from rare to common, two similar sets share one of their first few, and
 if their prefixes are ``k - 1`` longer they share ``k``. Every document lengthens its own prefix for
-as long as the verifications that this saves are estimated to cost more than the further matches
-(Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+as long as the verifications that this saves are estimated to cost more than the longer prefix
+(Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). So a pair is found by its first
+match, must show the further matches in its two prefixes, and only then has its whole sets fetched.
 
 A document's set holds its distinct shingles of lower-cased words, compared by 64-bit hashes. Fewer
 words than a shingle has make one shingle. A null text or one without words has an empty set, and is
@@ -35,8 +36,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 _MOST_MATCHES = 16
-# What one shuffled match costs, in shingles compared during a verification.
-_MATCH_COST = 20
 _PREFIXES = "doc_id BIGINT, size BIGINT, matches BIGINT, prefix ARRAY<BIGINT>, shared ARRAY<BIGINT>"
 
 
@@ -88,7 +87,7 @@ def similar_groups(
     candidates whose two documents are not connected yet are verified, so no connection is lost.
     """
     index = _build_index(docs, threshold, shingle_words, shard_bytes)
-    first = _verified(index, _matches_with_leaders(index.prefixes))
+    first = _verified(index, _matches_with_leaders(index.prefixes, index.threshold))
     gathered = connected_components(first.select("doc_a", "doc_b"))
     grouped = with_component(index.prefixes.drop("shared"), gathered, "group")
     second = _verified(index, _matches_between_groups(grouped, index.threshold))
@@ -114,13 +113,15 @@ def drop_near_duplicates(
 def choose_matches(frequencies: np.ndarray, least_overlap: int) -> int:
     """The cheapest number of matches for a set whose shingles have these ascending frequencies.
 
-    A prefix for ``k`` matches meets every other holder of its shingles, and at most one in ``k``
-    of those meetings can lead to a verification.
+    A prefix meets every other holder of its shingles. The meetings of the shortest one estimate the
+    candidates, each of which costs a copy of the prefix; at most one in ``k`` meetings of a prefix
+    for ``k`` matches leads to a verification, which costs a copy of the set.
     """
-    size = len(frequencies)
-    meetings = np.cumsum(frequencies - 1)[size - least_overlap :][:_MOST_MATCHES]
-    verifications = meetings / np.arange(1, len(meetings) + 1)
-    return 1 + int(np.argmin(_MATCH_COST * meetings + size * verifications))
+    size, spare = len(frequencies), len(frequencies) - least_overlap
+    meetings = np.cumsum(frequencies - 1.0)[spare:][:_MOST_MATCHES]
+    matches = np.arange(1, len(meetings) + 1)
+    verifications = np.minimum(meetings / matches, meetings[0])
+    return int(matches[np.argmin(meetings[0] * (spare + matches) + size * verifications)])
 
 
 def _build_index(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes: int) -> _Index:
@@ -185,7 +186,9 @@ def _adaptive_prefixes(
             prefix = shared[: len(shared) - least_overlap + matches]
             found.append((doc_id, size, matches, prefix, shared))
         number, numbers = pa.int64(), pa.list_(pa.int64())
-        row = pa.struct(dict(doc_id=number, size=number, matches=number, prefix=numbers, shared=numbers))
+        row = pa.struct(
+            dict(doc_id=number, size=number, matches=number, prefix=numbers, shared=numbers)
+        )
         return pa.Table.from_struct_array(pa.array(found, row))
 
     frequencies = tally.repeats(shards.apply(count, PARCELS, representatives))
@@ -193,34 +196,42 @@ def _adaptive_prefixes(
 
 
 def _postings(prefixes: DataFrame, *carried: str) -> DataFrame:
-    """A row per prefix ``shingle``, whose ``holder`` has ``rest`` shingles from that one on."""
-    entries = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    rest = (F.col("n_shared") - F.col("place")).alias("rest")
-    holder = F.struct("doc_id", "size", "matches", rest, *carried)
-    return entries.select("shingle", holder.alias("holder"))
+    """A row per ``shingle`` that may be a first match. Its ``holder`` has ``rest`` from it on."""
+    shortest = F.slice("prefix", 1, (F.size("prefix") - F.col("matches") + 1).cast("int"))
+    entries = prefixes.select("*", F.posexplode(shortest).alias("place", "shingle"))
+    rest = (F.col("n_shared") - F.col("place")).cast("long").alias("rest")
+    return entries.select("shingle", F.struct("doc_id", "size", rest, *carried).alias("holder"))
 
 
-def _can_reach(threshold: Fraction, sizes: Column, rest: Column, matches: Column) -> Column:
-    """Whether a shingle followed by so few can be among the first ``matches`` of a linked pair."""
+def _is_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets with this overlap and this sum of sizes are linked."""
     p, q = threshold.as_integer_ratio()
-    return (p + q) * (rest + matches - 1) >= p * sizes
+    return (p + q) * overlap >= p * sizes
+
 
+def _may_match_first(a: str, b: str, threshold: Fraction) -> Column:
+    """Whether two holders of a shingle could be linked if it were the first that they share."""
+    a, b = F.col(a), F.col(b)
+    return _is_enough(F.least(a["rest"], b["rest"]), a["size"] + b["size"], threshold)
 
-def _matches_with_leaders(prefixes: DataFrame) -> DataFrame:
+
+def _matches_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Match each holder of a shingle with the one holder that has the fewest rarer shingles."""
     postings = _postings(prefixes)
     central_first = [F.desc(F.col("holder.rest") / F.col("holder.size")), F.asc("holder.doc_id")]
     leaders = top_per_group(postings, ["shingle"], central_first, 1)
     leaders = leaders.select("shingle", F.col("holder").alias("other"))
     met = fan_out_join(postings, leaders, ["shingle"], spread_by="holder.doc_id")
-    return met.where(F.col("holder.doc_id") != F.col("other.doc_id"))
+    is_another = F.col("holder.doc_id") != F.col("other.doc_id")
+    return met.where(is_another & _may_match_first("holder", "other", threshold))
 
 
 def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Match all holders of a shingle that belong to different values of ``group``.
+    """All first matches of holders that belong to different values of ``group``.
 
-    Two facts keep the join from even forming most pairs. One of the two is outside the shingle's
-    largest group. And the smaller set has the shingle *early*, soon enough for a set of its size.
+    Most pairs of a shingle's holders are never even formed. One of the two must be outside the
+    shingle's largest group, and that outsider first meets only the best holder of each set size,
+    to learn which sizes it can be linked with at all.
     """
     postings = _postings(prefixes, "group")
     group_sizes = postings.groupBy("shingle", "holder.group").count()
@@ -230,48 +241,38 @@ def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFra
     contested = contested.where(F.col("n_groups") > 1).drop("n_groups")
     postings = materialise(fan_out_join(postings, contested, ["shingle"], "holder.doc_id"))
 
-    holder, other = F.col("holder"), F.col("other")
-    is_early = _can_reach(threshold, 2 * holder["size"], holder["rest"], holder["matches"])
-    is_outsider = holder["group"] != F.col("largest")
-
-    def sides(when_smaller: Column, when_larger: Column) -> DataFrame:
-        """The postings that take part when the outsider has the smaller set, or the larger."""
-        smaller = postings.where(when_smaller).withColumn("is_smaller", F.lit(True))
-        larger = postings.where(when_larger).withColumn("is_smaller", F.lit(False))
-        return smaller.union(larger).drop("largest")
-
-    outsiders = sides(is_outsider & is_early, is_outsider).withColumnRenamed("holder", "other")
-    partners = sides(F.lit(True), ~is_outsider & is_early)
-    met = fan_out_join(partners, outsiders, ["shingle", "is_smaller"], "holder.doc_id")
-    other_is_smaller = (other["size"] < holder["size"]) | (
-        (other["size"] == holder["size"]) & (other["doc_id"] < holder["doc_id"])
-    )
-    return met.where((holder["group"] != other["group"]) & (other_is_smaller == F.col("is_smaller")))
+    holders = postings.select("shingle", "holder.size", "holder")
+    best = F.struct("size", F.max("holder.rest").alias("rest")).alias("best")
+    per_size = holders.groupBy("shingle", "size").agg(best)
+    outsiders = postings.where(F.col("holder.group") != F.col("largest"))
+    outsiders = outsiders.select("shingle", F.col("holder").alias("other"))
+    hopeful = fan_out_join(outsiders, per_size, ["shingle"], spread_by="other.doc_id")
+    hopeful = hopeful.where(_may_match_first("best", "other", threshold)).drop("best")
+    met = fan_out_join(holders, hopeful, ["shingle", "size"], spread_by="holder.doc_id")
+    are_apart = F.col("holder.group") != F.col("other.group")
+    return met.where(are_apart & _may_match_first("holder", "other", threshold))
 
 
 def _verified(index: _Index, met: DataFrame) -> DataFrame:
-    """The links among the pairs of ``holder`` and ``other`` that met on enough prefix shingles."""
-    p, q = index.threshold.as_integer_ratio()
-    a, b = F.col("holder"), F.col("other")
-    needed = F.least(a["matches"], b["matches"])
-    sizes_fit = q * F.least(a["size"], b["size"]) >= p * F.greatest(a["size"], b["size"])
-    rest = F.least(a["rest"], b["rest"])
-    candidates = materialise(
-        met.where(sizes_fit & _can_reach(index.threshold, a["size"] + b["size"], rest, needed))
-        .groupBy(
-            F.least(a["doc_id"], b["doc_id"]).alias("doc_a"),
-            F.greatest(a["doc_id"], b["doc_id"]).alias("doc_b"),
-        )
-        .agg((F.count("*") >= F.min(needed)).alias("has_enough"))
-        .where("has_enough")
-    )
-    sets = index.prefixes.select("doc_id", "size", "shared")
-    with_a = fan_out_join(candidates, sets.toDF("doc_a", "size_a", "set_a"), ["doc_a"], "doc_b")
-    with_b = fan_out_join(candidates, sets.toDF("doc_b", "size_b", "set_b"), ["doc_b"], "doc_a")
-    overlaps = with_a.join(with_b, ["doc_a", "doc_b"]).select(
-        "doc_a", "doc_b", "size_a", "size_b", F.size(F.array_intersect("set_a", "set_b")).alias("n")
-    )
-    common = F.col("n").cast("long")
-    union = F.col("size_a") + F.col("size_b") - common
-    links = overlaps.where((p + q) * common >= p * (F.col("size_a") + F.col("size_b")))
-    return links.select("doc_a", "doc_b", (common / union).alias("similarity"))
+    """The links among the pairs of ``holder`` and ``other`` whose prefixes have enough matches."""
+    ids = ("holder.doc_id", "other.doc_id")
+    pairs = met.select(F.least(*ids).alias("doc_a"), F.greatest(*ids).alias("doc_b")).distinct()
+    matched = _overlaps(pairs, index.prefixes.select("doc_id", "matches", "prefix"))
+    candidates = matched.where(F.col("overlap") >= F.least("matches_a", "matches_b"))
+    compared = _overlaps(candidates, index.prefixes.select("doc_id", "size", "shared"))
+    overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
+    links = compared.where(_is_enough(overlap, sizes, index.threshold))
+    return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))
+
+
+def _overlaps(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each pair with both documents' columns, and the ``overlap`` of the arrays in the last one."""
+    pairs = materialise(pairs.select("doc_a", "doc_b"))
+
+    def with_side(side: str, other: str) -> DataFrame:
+        named = documents.toDF(*(f"{name}_{side}" for name in ["doc", *documents.columns[1:]]))
+        return fan_out_join(pairs, named, [f"doc_{side}"], spread_by=f"doc_{other}")
+
+    common = F.array_intersect(*(f"{documents.columns[-1]}_{side}" for side in "ab"))
+    both = with_side("a", "b").join(with_side("b", "a").hint("merge"), ["doc_a", "doc_b"])
+    return both.withColumn("overlap", F.size(common).cast("long"))

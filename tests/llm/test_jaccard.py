@@ -1,7 +1,6 @@
 """The Jaccard join finds exactly the links and groups that a comparison of all pairs finds."""
 
 import random
-from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -74,18 +73,19 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert [groups[n] for n in (4, 21, 23, 31, 41, 51, None)] == [3, 20, 23, 30, 41, 50, None]
 
 
-def test_a_large_group_and_a_shared_template_cost_linear_work(spark):
+def test_a_large_group_its_near_misses_and_a_shared_template_cost_linear_work(spark):
     base, template, n = prose(1, 120), prose(2, 84), 1500
     copies = [[*base[: k % 120], f"edit{k}", *base[k % 120 + 1 :]] for k in range(n)]
     filled = [template + prose(10 + k, 20) for k in range(n)]
-    docs = documents(spark, enumerate(map(" ".join, copies + filled)))
+    near_misses = [base[:103] + [f"end{k}-{place}" for place in range(17)] for k in range(n)]
+    docs = documents(spark, enumerate(map(" ".join, copies + filled + near_misses)))
     index = jaccard._build_index(docs, 0.75, 5, jaccard.SHARD_BYTES)
-    first = jaccard._verified(index, jaccard._matches_with_leaders(index.prefixes))
+    first = jaccard._verified(index, jaccard._matches_with_leaders(index.prefixes, index.threshold))
     assert first.count() < 10 * n
     gathered = connected_components(first.select("doc_a", "doc_b"))
     assert rows_of(gathered) == in_order((k, 0) for k in range(1, n))
     grouped = with_component(index.prefixes, gathered, "group")
-    assert jaccard._matches_between_groups(grouped, Fraction(3, 4)).count() == 0
+    assert jaccard._matches_between_groups(grouped, index.threshold).count() == 0
 
 
 def test_a_prefix_grows_while_its_shingles_are_rare():
