@@ -18,6 +18,7 @@ from barwise.kernels.forest import spanning_edges
 _SCALE = 1000
 # Below this ratio of variance to mean square, sums of squares have lost too many digits.
 _CANCELLATION = 1e-6
+_PAIRS_AT_ONCE = 128
 
 
 class Correlations(NamedTuple):
@@ -121,7 +122,7 @@ def best_peers(
     for other in market:
         other = other.sort_by("ticker")
         names = np.asarray(other["ticker"])
-        found, counts = pearson(*_on_one_grid(block, other, "", ""), min_dates)
+        found, counts = pearson(*_on_one_grid(block, other), min_dates)
         same = np.asarray(pc.index_in(block["ticker"], other["ticker"]).fill_null(-1))
         found[np.flatnonzero(same >= 0), same[same >= 0]] = np.nan
         top = _strongest(found, n_peers)
@@ -142,23 +143,31 @@ def best_peers(
     )
 
 
-def of_pairs(pairs: pa.RecordBatch, min_dates: int) -> np.ndarray:
-    """The rounded correlation of each row's two series, whose columns end in ``_a`` and ``_b``."""
-    x, y = _on_one_grid(pairs, pairs, "_a", "_b")
-    x, y = (np.ma.masked_array(side, np.isnan(x + y)) for side in (x, y))
-    defined = (x.count(axis=1) >= min_dates) & (x.ptp(axis=1) > 0) & (y.ptp(axis=1) > 0)
-    x, y = (side - side.mean(axis=1, keepdims=True) for side in (x, y))
-    values = (x * y).sum(axis=1) / np.ma.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    return np.where(defined.filled(False), np.rint(values.filled(np.nan) * _SCALE) / _SCALE, np.nan)
-
-
-def _on_one_grid(a: pa.RecordBatch, b: pa.RecordBatch, *suffixes: str) -> list[np.ndarray]:
+def of_pairs(pairs: pa.Table, series: pa.Table, min_dates: int) -> pa.Table:
+    """Pairs of ``ticker_a`` and ``ticker_b``, with the rounded ``correlation`` of those series."""
+    _, grid = grids.to_grid(series["dates"], series["values"])
+    tickers, pairs = series["ticker"].combine_chunks(), pairs.select(["ticker_a", "ticker_b"])
+    rows = np.array([pc.index_in(side, tickers) for side in pairs.columns])
+    values = np.full(len(pairs), np.nan)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        both = grid[rows[:, start : start + _PAIRS_AT_ONCE]]
+        shared = ~np.isnan(both).any(axis=0)
+        # Less its first shared value, a side that is constant there becomes exactly zero.
+        first = np.take_along_axis(both, shared.argmax(axis=1)[None, :, None], axis=2)
+        both, n = np.where(shared, both - first, 0), shared.sum(axis=1)
+        x, y = (both - both.sum(axis=2, keepdims=True) / n.clip(1)[:, None]) * shared
+        spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        found, is_defined = values[start : start + _PAIRS_AT_ONCE], (n >= min_dates) & (spread > 0)
+        np.divide((x * y).sum(axis=1), spread, out=found, where=is_defined)
+    rounded = pa.array(np.rint(values * _SCALE) / _SCALE + 0.0, from_pandas=True)
+    return pairs.append_column("correlation", rounded)
+
+
+def _on_one_grid(a: pa.RecordBatch, b: pa.RecordBatch) -> list[np.ndarray]:
     """The grids of two sets of series, over the dates that both sets have."""
-    sides = [grids.to_grid(s[f"dates{end}"], s[f"values{end}"]) for s, end in zip((a, b), suffixes)]
+    sides = [grids.to_grid(series["dates"], series["values"]) for series in (a, b)]
     shared = np.intersect1d(*(days for days, _ in sides))
-    # One empty column stays in any case, so that rows can be reduced.
-    padded = (np.pad(grid, ((0, 0), (0, 1)), constant_values=np.nan) for _, grid in sides)
-    return [grid[:, np.r_[np.isin(days, shared), True]] for (days, _), grid in zip(sides, padded)]
+    return [grid[:, np.isin(days, shared)] for days, grid in sides]
 
 
 def _strongest(values: np.ndarray, n: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.operators.components import connected_components
 from barwise.operators.panel import union_all
 from barwise.operators.ranking import top_per_group
 from barwise.operators.skew import fan_out_join
@@ -24,7 +25,7 @@ EDGE_COLUMNS = ("ticker_a", "ticker_b", "correlation")
 
 class _Pass(NamedTuple):
     chosen_edges: DataFrame
-    # The ``root`` that each ``node`` of the pass was merged into.
+    # The ``root`` that each ``node`` of the pass was merged into, unless it is one itself.
     merges: DataFrame
 
 
@@ -56,28 +57,11 @@ def _contract(edges: DataFrame) -> Iterator[_Pass]:
     while not remaining.isEmpty():
         offers = remaining.withColumn("node", both_ends)
         taken = materialise(top_per_group(offers, ["node"], _strongest_first(), 1))
-        merges = _roots(taken)
+        merges = connected_components(taken.select("left", "right"))
         yield _Pass(taken.select(*EDGE_COLUMNS).distinct(), merges)
         remaining = materialise(_between_groups(remaining, merges))
 
 
-def _roots(taken: DataFrame) -> DataFrame:
-    """Follow each node's strongest edge to the end, doubling the distance at every step.
-
-    Every such path ends at two nodes that chose each other, and the smaller becomes the root.
-    """
-    node, root, further = F.col("node"), F.col("root"), F.col("further")
-    other_end = F.when(node == F.col("left"), F.col("right")).otherwise(F.col("left"))
-    pointers = taken.select(node, other_end.alias("root"))
-    while True:
-        hops = _relabel(pointers.withColumn("further", root), "further", pointers, spread_by="node")
-        target = F.when(further == node, F.least(node, root)).otherwise(further)
-        jumped = materialise(hops.withColumns({"root": target, "moved": target != root}))
-        pointers = jumped.select(node, root)
-        if jumped.where("moved").isEmpty():
-            return pointers
-
-
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     renames = merges.select(F.col("node").alias(column), F.col("root").alias("renamed"))
     relabelled = fan_out_join(rows, renames, [column], spread_by, how="left")

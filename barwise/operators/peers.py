@@ -17,7 +17,6 @@ from barwise.kernels.signatures import Signatures
 from barwise.operators.correlation import PAIR_SCHEMA
 from barwise.operators.ranking import top_per_group
 from barwise.operators.returns import standardised, varying_stock_returns
-from barwise.operators.skew import fan_out_join
 from barwise.operators.tiles import map_tiles_between
 from barwise.settings import MIN_SHARED_RETURNS
 from barwise.sources.files import arrow_path
@@ -115,19 +114,18 @@ def verified_candidates(
 
 
 def _correlations(pairs: DataFrame, returns: DataFrame, block_size: int) -> DataFrame:
-    pairs = materialise(pairs.select(_PAIR))
-
-    def with_series(side: str, other: str) -> DataFrame:
-        series = returns.select(*(F.col(name).alias(f"{name}_{side}") for name in _SERIES))
-        return fan_out_join(pairs, series, [f"ticker_{side}"], spread_by=f"ticker_{other}")
-
-    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _in_blocks(batches, block_size):
-            values = pa.array(pearson.of_pairs(block, MIN_SHARED_RETURNS), from_pandas=True)
-            yield block.select(_PAIR).append_column("correlation", values)
-
-    both = with_series("a", "b").join(with_series("b", "a").hint("merge"), _PAIR)
-    return both.mapInArrow(correlate, "ticker_a STRING, ticker_b STRING, correlation DOUBLE")
+    """Verify the pairs between two blocks of stocks together, fetching each series once."""
+    one_tile_per_core = math.isqrt(2 * returns.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = F.lit(max(math.ceil(returns.count() / block_size), one_tile_per_core))
+    blocks = [F.pmod(F.xxhash64(side), n_blocks) for side in _PAIR]
+    tile = (F.least(*blocks) * n_blocks + F.greatest(*blocks)).alias("tile")
+    pairs = materialise(pairs.select(tile, *_PAIR))
+    needed = pairs.select(F.col("tile").alias("place"), F.explode(F.array(*_PAIR)).alias("ticker"))
+    series = needed.distinct().join(returns.select(_SERIES), "ticker")
+    return pairs.groupBy("tile").cogroup(series.groupBy("place")).applyInArrow(
+        lambda listed, fetched: pearson.of_pairs(listed, fetched, MIN_SHARED_RETURNS),
+        "ticker_a STRING, ticker_b STRING, correlation DOUBLE",
+    )
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.session import in_few_tasks
 from barwise.sources.workspace import materialise
 
 # A list of hot keys is broadcast if it has no more entries than this, which is about 2 MB.
@@ -23,7 +24,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> DataFr
     sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
     n_shards = F.ceil(F.col("count") / rows_per_shard).cast("int")
     hot = sizes.where(n_shards > 1).select("key_hash", n_shards.alias("n_shards"))
-    probe = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    probe = in_few_tasks(hot).limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if len(probe) > MAX_BROADCAST_KEYS:
         return materialise(hot)
     return F.broadcast(rows.sparkSession.createDataFrame(probe))

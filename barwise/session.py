@@ -48,6 +48,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in running]
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Finish a narrow result, such as ids or counts, in fewer tasks and so in fewer files.
+
+    The shuffle partitions are sized for the input, and far too many for what is left of it.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, partitions // 16))
+
+
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of the block."""

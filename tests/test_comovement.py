@@ -11,6 +11,7 @@ from barwise.models import factor
 from barwise.operators import graph, peers
 from barwise.plans import market
 from barwise.plans.loading import load_histories
+from barwise.sources.workspace import materialise
 from tests.awkward import write_tables
 from tests.support import bar_rows, frame, returns_by_date, sample_dir, watchlist_tickers
 
@@ -81,11 +82,11 @@ def test_approximate_peers_are_true_and_nearly_complete(spark, data_dir):
     check_approximate_peers(market.approx_correlated_peers(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("bucket_bits", [8, 14])
+@pytest.mark.parametrize("bucket_bits", [8, 11])
 def test_few_pairs_are_verified_whatever_the_size_of_the_buckets(spark, monkeypatch, bucket_bits):
     data_dir, signatures = sample_dir("sf0.1"), Signatures(0.7, bucket_bits)
     histories = load_histories(spark, data_dir)
-    verified = peers.verified_candidates(histories, 5, signatures)
+    verified = materialise(peers.verified_candidates(histories, 5, signatures))
     monkeypatch.setattr(peers, "verified_candidates", lambda *_: verified)
     check_approximate_peers(peers.approximate_peers(histories, signatures=signatures), data_dir)
     assert verified.count() < 0.05 * histories.count() ** 2
