@@ -5,7 +5,6 @@ on the classes of its neighbours, so no regular expression has to walk the text.
 """
 
 import sys
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,6 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
-@cache
 def character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version that the tokenizers follow."""
     everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
