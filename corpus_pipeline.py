@@ -33,6 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the cuts. A document without such a passage, even a null one, is unchanged.
     """
+    # Longer than any of the documents' own column names, so that it replaces none of them.
     report = "_".join(["passages", *filter(str.isidentifier, docs.columns)])
     cleaned = substrings.remove_repeated_passages(docs, report=report)
     n_removed, n_words = F.col(report)["n_removed"], F.col(report)["n_words"]
