@@ -42,11 +42,11 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 1,024 tokens, with a checksum."""
+    """The pieces of these documents in sequences of 1,024 tokens, with ids and a checksum."""
     pieces = pack_documents(docs, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
@@ -138,7 +138,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece lies."""
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,11 @@ class Shards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
-        """Deal rows by id and text, which spreads copies and is the same on every retry."""
+        """Deal rows by id and text, which is the same on every retry.
+
+        Copies of a text are spread, and so are texts that share an id. Only rows that are equal in
+        both stay together.
+        """
         count = count_shards(docs, shard_bytes)
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(docs.withColumn("shard", shard), count)

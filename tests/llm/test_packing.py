@@ -30,11 +30,12 @@ def check_pieces(pieces: list[tuple], rows: list[tuple], window: int = 1024) ->
     """Check that the pieces tile the documents and the sequences, and give the sequences' sizes."""
     ids, copies, sizes = ids_of(rows), Counter(n for n, _ in rows), defaultdict(int)
     covered = {n: np.zeros(len(tokens), int) for n, tokens in ids.items()}
-    in_place = sorted(pieces, key=lambda piece: piece[5:])
-    for n, start, length, checksum, n_tokens, sequence, offset in in_place:
+    in_place = sorted(pieces, key=lambda piece: piece[5:7])
+    for n, start, length, checksum, n_tokens, sequence, offset, *packed in in_place:
         assert length > 0 and start + length <= n_tokens == len(ids[n])
         assert offset == sizes[sequence]
         assert checksum == zlib.crc32(ids[n][start : start + length])
+        assert all(data == ids[n][start : start + length].tobytes() for data in packed)
         covered[n][start : start + length] += 1
         sizes[sequence] += length
     assert all((times == copies[n]).all() for n, times in covered.items())
