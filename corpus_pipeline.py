@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each row lies in sequences of 1,024 tokens.
+    """Tokenise each row, and give its pieces with their ids and places in sequences of 1,024.
 
     A null or empty text is only its end token.
     """
