@@ -4,7 +4,7 @@ With all shingles ordered from rare to common, two similar sets share one of the
 if their prefixes are ``k - 1`` longer they share ``k``. Every document lengthens its own prefix for
 as long as the verifications that this saves are estimated to cost more than the longer prefix
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). So a pair is found by its first
-match, must show the further matches in its two prefixes, and only then has its whole sets fetched.
+match, must show the further matches in its two prefixes, and only then has its whole sets compared.
 
 A document's set holds its distinct shingles of lower-cased words, compared by 64-bit hashes. Fewer
 words than a shingle has make one shingle. A null text or one without words has an empty set, and is
@@ -24,12 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components, with_component
 from barwise.llm.ragged import Ragged, text_slices
 from barwise.llm.shards import PARCELS, SHARD_BYTES, Shards, Tally, shard_number
 from barwise.llm.words import shingle_counts
+from barwise.operators.components import connected_components, with_component
 from barwise.operators.ranking import top_per_group
 from barwise.operators.skew import fan_out_join
+from barwise.session import in_few_tasks
 from barwise.sources.workspace import materialise
 
 SHINGLE_WORDS = 5
@@ -89,11 +90,11 @@ def similar_groups(
     index = _build_index(docs, threshold, shingle_words, shard_bytes)
     first = _verified(index, _matches_with_leaders(index.prefixes, index.threshold))
     gathered = connected_components(first.select("doc_a", "doc_b"))
-    grouped = with_component(index.prefixes.drop("shared"), gathered, "group")
+    grouped = with_component(index.prefixes.drop("shared"), "doc_id", gathered, "group")
     second = _verified(index, _matches_between_groups(grouped, index.threshold))
     copies = index.members.where(F.col("doc_id") != F.col("representative"))
     roots = connected_components(second.select("doc_a", "doc_b").union(gathered).union(copies))
-    return with_component(index.sizes, roots, "component_id")
+    return with_component(index.sizes, "doc_id", roots, "component_id")
 
 
 def drop_near_duplicates(
@@ -114,8 +115,8 @@ def choose_matches(frequencies: np.ndarray, least_overlap: int) -> int:
     """The cheapest number of matches for a set whose shingles have these ascending frequencies.
 
     A prefix meets every other holder of its shingles. The meetings of the shortest one estimate the
-    candidates, each of which costs a copy of the prefix; at most one in ``k`` meetings of a prefix
-    for ``k`` matches leads to a verification, which costs a copy of the set.
+    candidates, whose prefixes are all compared. At most one in ``k`` meetings of the prefix for
+    ``k`` matches leads to a verification, which compares the whole set.
     """
     size, spare = len(frequencies), len(frequencies) - least_overlap
     meetings = np.cumsum(frequencies - 1.0)[spare:][:_MOST_MATCHES]
@@ -134,7 +135,7 @@ def _build_index(docs: DataFrame, threshold: float, shingle_words: int, shard_by
     firsts = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("representative"), F.min_by("shard", "doc_id").alias("shard")
     )
-    firsts = materialise(firsts)
+    firsts = materialise(in_few_tasks(firsts))
     members = fan_out_join(linkable.drop("shard"), firsts.drop("shard"), ["digest"], "doc_id")
     prefixes = _adaptive_prefixes(shards, firsts.drop("digest"), exact_threshold, shingle_words)
     return _Index(
@@ -239,7 +240,8 @@ def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFra
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n_groups")
     )
     contested = contested.where(F.col("n_groups") > 1).drop("n_groups")
-    postings = materialise(fan_out_join(postings, contested, ["shingle"], "holder.doc_id"))
+    postings = fan_out_join(postings, contested, ["shingle"], spread_by="holder.doc_id")
+    postings = materialise(in_few_tasks(postings))
 
     holders = postings.select("shingle", "holder.size", "holder")
     best = F.struct("size", F.max("holder.rest").alias("rest")).alias("best")
@@ -257,22 +259,18 @@ def _verified(index: _Index, met: DataFrame) -> DataFrame:
     """The links among the pairs of ``holder`` and ``other`` whose prefixes have enough matches."""
     ids = ("holder.doc_id", "other.doc_id")
     pairs = met.select(F.least(*ids).alias("doc_a"), F.greatest(*ids).alias("doc_b")).distinct()
-    matched = _overlaps(pairs, index.prefixes.select("doc_id", "matches", "prefix"))
-    candidates = matched.where(F.col("overlap") >= F.least("matches_a", "matches_b"))
-    compared = _overlaps(candidates, index.prefixes.select("doc_id", "size", "shared"))
-    overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
-    links = compared.where(_is_enough(overlap, sizes, index.threshold))
-    return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))
-
-
-def _overlaps(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each pair with both documents' columns, and the ``overlap`` of the arrays in the last one."""
-    pairs = materialise(pairs.select("doc_a", "doc_b"))
+    pairs = materialise(in_few_tasks(pairs))
 
     def with_side(side: str, other: str) -> DataFrame:
-        named = documents.toDF(*(f"{name}_{side}" for name in ["doc", *documents.columns[1:]]))
-        return fan_out_join(pairs, named, [f"doc_{side}"], spread_by=f"doc_{other}")
-
-    common = F.array_intersect(*(f"{documents.columns[-1]}_{side}" for side in "ab"))
+        entry = F.struct("size", "matches", F.size("prefix").alias("n_prefix"), "shared")
+        entries = index.prefixes.select(F.col("doc_id").alias(f"doc_{side}"), entry.alias(side))
+        return fan_out_join(pairs, entries, [f"doc_{side}"], spread_by=f"doc_{other}")
+
+    a, b, overlap = F.col("a"), F.col("b"), F.col("overlap")
+    prefixes = (F.slice(side["shared"], 1, side["n_prefix"]) for side in (a, b))
+    has_matches = F.size(F.array_intersect(*prefixes)) >= F.least(a["matches"], b["matches"])
+    verified = F.when(has_matches, F.size(F.array_intersect(a["shared"], b["shared"])).cast("long"))
     both = with_side("a", "b").join(with_side("b", "a").hint("merge"), ["doc_a", "doc_b"])
-    return both.withColumn("overlap", F.size(common).cast("long"))
+    sizes = a["size"] + b["size"]
+    links = both.withColumn("overlap", verified).where(_is_enough(overlap, sizes, index.threshold))
+    return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))

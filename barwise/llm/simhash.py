@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components
 from barwise.llm.ragged import Ragged, text_slices
 from barwise.llm.words import shingle_counts
+from barwise.operators.components import connected_components
 from barwise.operators.panel import union_all
 from barwise.operators.skew import fan_out_join, hot_keys, with_shard_count
 from barwise.sources.workspace import materialise
@@ -101,9 +101,7 @@ def with_near_class(
         .join(firsts.toDF("fingerprint_b", "doc_b"), "fingerprint_b")
     )
     roots = connected_components(links.select("doc_a", "doc_b"))
-    classes = firsts.join(roots, "doc_id", "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("root")
-    )
+    classes = with_component(firsts, "doc_id", roots, "root").drop("doc_id")
     packed = rows.select("fingerprint", "doc_id", F.struct("*").alias("row"))
     classed = fan_out_join(packed, classes, ["fingerprint"], spread_by="doc_id", how="left")
     return classed.select("row.*", F.coalesce("root", "doc_id").alias("class_id"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barwise.llm import jaccard, queries
-from barwise.llm.components import connected_components, with_component
+from barwise.operators.components import connected_components, with_component
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -84,7 +84,7 @@ def test_a_large_group_its_near_misses_and_a_shared_template_cost_linear_work(sp
     assert first.count() < 10 * n
     gathered = connected_components(first.select("doc_a", "doc_b"))
     assert rows_of(gathered) == in_order((k, 0) for k in range(1, n))
-    grouped = with_component(index.prefixes, gathered, "group")
+    grouped = with_component(index.prefixes, "doc_id", gathered, "group")
     assert jaccard._matches_between_groups(grouped, index.threshold).count() == 0
 
 
