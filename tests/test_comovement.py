@@ -1,7 +1,7 @@
 """Peers, clusters, the spanning forest and the market factor, against brute force."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from barwise.kernels.signatures import Signatures
 from barwise.models import factor
 from barwise.operators import graph, peers
+from barwise.operators.components import connected_components
 from barwise.plans import market
 from barwise.plans.loading import load_histories
 from barwise.sources.workspace import materialise
@@ -68,6 +69,14 @@ def test_a_chain_a_star_and_a_tangle_are_contracted_in_passes(spark):
     assert sorted(graph.connected_groups(tickers, rows).collect()) == groups
 
 
+def test_components_of_a_long_path_a_hub_and_loops(spark):
+    path = np.random.default_rng(1).permutation(2000).tolist()
+    links = [*pairwise(path), *((7000, n) for n in range(5000, 7000)), (-1, -1), (-2, -3)]
+    scattered = frame(spark, links + links[:10], "a BIGINT, b BIGINT").repartition(8)
+    along, around = [(n, 0) for n in range(1, 2000)], [(n, 5000) for n in range(5001, 7001)]
+    assert sorted(connected_components(scattered).collect()) == [(-2, -3), *along, *around]
+
+
 def check_approximate_peers(result, data_dir):
     matrix, found = all_correlations(data_dir), result.collect()
     assert len({(ticker, peer) for ticker, peer, _ in found}) == len(found)

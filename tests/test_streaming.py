@@ -44,7 +44,8 @@ def test_table_is_right_after_each_run_and_after_a_crash(spark, tmp_path, monkey
 
     def write_then_crash(table, changes):
         upsert(table, changes)
-        raise OSError("stopped")
+        if table.path.startswith(str(tmp_path)):
+            raise OSError("stopped")
 
     land(data_dir, "watchlist_members", tables["watchlist_members"])
     land(data_dir, source, rows[9::2])
