@@ -10,6 +10,7 @@ from barwise.functions.dates import in_range
 from barwise.functions.finance import price_return
 from barwise.functions.folds import named_struct
 from barwise.operators.skew import every_shard, fan_out_join, hot_keys, shard_of, with_shard_count
+from barwise.session import run_together
 
 MEMBER_KEY = ["watchlist_id", "ticker"]
 BLOCK_KEY = ["watchlist_id", "block"]
@@ -34,8 +35,13 @@ def member_blocks(members: DataFrame, series: DataFrame, size: int = BLOCK_SIZE)
 
     An ordinary watchlist is one ``block``. A huge one is many, which tasks can take separately.
     """
-    followed = for_members(members, series).drop("position")
-    sized = with_shard_count(followed, ["watchlist_id"], hot_keys(members, ["watchlist_id"], size))
+    # Each of the two looks for hot keys in a small job, and neither needs the other's.
+    followed, large = run_together(
+        members.sparkSession,
+        lambda: for_members(members, series).drop("position"),
+        lambda: hot_keys(members, ["watchlist_id"], size),
+    )
+    sized = with_shard_count(followed, ["watchlist_id"], large)
     return sized.withColumn("block", shard_of("ticker"))
 
 
