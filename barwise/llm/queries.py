@@ -8,10 +8,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import simhash, warc
+from barwise.llm import decontamination, manifest, simhash, warc
 from barwise.llm.byte_bpe import ByteBpe
 from barwise.llm.jaccard import similar_groups
 from barwise.llm.language_model import train_language_model
+from barwise.llm.lexical_search import top_documents
 from barwise.llm.packing import pack_documents
 from barwise.llm.pivots import quantised, top_inner_products
 from barwise.llm.quality import QualityModel, fit_quality_model
@@ -25,7 +26,7 @@ END_ID = 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -151,6 +152,56 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "passages.n_words", "passages.n_removed", digest)
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best of them."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return top_documents(docs, items, k)
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, *, window: int = decontamination.WINDOW
+) -> DataFrame:
+    """Count the words of every document that repeat a benchmark item, and digest which items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = decontamination.mark_contamination(docs.select("doc_id", "text"), items, window)
+    item_ids = F.col("contamination.item_ids")
+    listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+    return marked.select(
+        "doc_id",
+        "contamination.n_words",
+        "contamination.n_hit",
+        F.size(item_ids).cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("contamination.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def decontaminated_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: int = decontamination.WINDOW,
+    max_share: float = decontamination.MAX_SHARE,
+) -> DataFrame:
+    """Cut the benchmark's passages out of the documents, and drop those that are mostly such."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.decontaminate(docs, items, window, max_share)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the documents under one Merkle root, and give each the proof that it belongs to it."""
+    return manifest.build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def dataset_changes(spark: SparkSession, data_dir: str, *, manifest_dir: str = "") -> DataFrame:
+    """List the documents that were altered, added or removed since a manifest was saved.
+
+    The manifest is in ``manifest_dir``, or else the data folder's table ``manifest``.
+    """
+    sealed = spark.read.parquet(manifest_dir or f"{data_dir}/manifest.parquet")
+    return manifest.changes(read_table(spark, data_dir, "documents"), sealed)
+
+
 def _tokenizer(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -168,5 +219,10 @@ JOBS = {
         byte_bpe_round_trip,
         packed_sequences,
         repeated_passages,
+        benchmark_neighbours,
+        benchmark_contamination,
+        decontaminated_documents,
+        dataset_manifest,
+        dataset_changes,
     )
 }

@@ -40,7 +40,17 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
 def split_words(texts: pa.Array | pa.ChunkedArray, lower_case: bool = False) -> Words:
     """The words of each text, with A to Z in ``lower_case`` if wanted. A null text has none."""
     data = Ragged.of_binary(pc.ascii_lower(texts) if lower_case else texts)
-    space = is_white_space(data.values)
+    return _between(data, is_white_space(data.values))
+
+
+def split_terms(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """The runs of letters, digits and anything beyond ASCII, with A to Z in lower case."""
+    data = Ragged.of_binary(pc.ascii_lower(texts))
+    is_letter, is_digit = data.values - ord("a") < 26, data.values - ord("0") < 10
+    return _between(data, ~(is_letter | is_digit) & (data.values < 0x80))
+
+
+def _between(data: Ragged, space: np.ndarray) -> Words:
     gap_before, gap_at = np.append(True, space), np.append(space, True)
     gap_before[data.offsets] = gap_at[data.offsets] = True
     starts = np.flatnonzero(~space & gap_before[:-1])

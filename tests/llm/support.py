@@ -123,3 +123,12 @@ def kept_words(rows: Sequence[tuple], window: int = 13) -> list[list[str]]:
         removed = {place for n in repeated for place in range(n, n + window)}
         kept.append([word for place, word in enumerate(words) if place not in removed])
     return kept
+
+
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(_LOWER))
+
+
+def benchmark(spark: SparkSession, rows: Iterable[tuple], id_type: str = "BIGINT") -> DataFrame:
+    """Items of id and text, with an extra column named like one of the documents'."""
+    return frame(spark, [(*row, 0) for row in rows], f"item_id {id_type}, text STRING, doc_id INT")
