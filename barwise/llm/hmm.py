@@ -4,12 +4,17 @@ Many sequences advance in step, so one time step is one matrix product. The nota
 Rabiner, "A Tutorial on Hidden Markov Models" (1989).
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from barwise.llm.ragged import Ragged, offsets_of
+from barwise.llm.ragged import Ragged, bounded_slices, offsets_of
+
+# Tokens whose forward probabilities are held at a time. A time step itself weighs a few tokens.
+TOKENS_AT_ONCE = 2**20
+_STEP_WEIGHT = 8
 
 # Tokens' worth of belief that every state emits like the whole corpus, and that any state can
 # follow any other. So no sequence is impossible.
@@ -54,30 +59,51 @@ class Hmm:
     def log10_likelihoods(self, sequences: Ragged) -> np.ndarray:
         """The exact log10 probability of each sequence, over all paths of states."""
         steps, place = _in_step(sequences)
-        scales = [scale for _, scale in self._forward(steps, np.float64)]
-        return sequences.holding(np.log10(np.concatenate([*scales, []]))[place]).reduce()
-
-    def expected_counts(self, sequences: Ragged) -> np.ndarray:
-        """How often each start, transition and emission is expected to be used, as one array."""
+        scales, forward = np.empty(len(place)), self._forward(steps, self.start[None])
+        for start, (_, scale) in zip(steps.offsets, forward):
+            scales[start : start + len(scale)] = scale
+        return sequences.holding(np.log10(scales)[place]).reduce()
+
+    def expected_counts(
+        self, sequences: Ragged, tokens_at_once: int = TOKENS_AT_ONCE
+    ) -> np.ndarray:
+        """How often each start, transition and emission is expected to be used, as one array.
+
+        Time is cut into stretches of about ``tokens_at_once``. The way forward keeps only how each
+        is entered, and the way back works it out again, so the cuts bound memory and change
+        nothing.
+        """
         steps, _ = _in_step(sequences)
         transitions, emissions = (p.astype(np.float32) for p in (self.transitions, self.emissions))
-        forward = list(zip(steps.rows(), self._forward(steps, np.float32), strict=True))
-        beta, moves = np.ones_like(forward[0][1][0]), np.zeros_like(self.transitions)
-        occupancy = np.empty((len(self.start), len(steps.values)), np.float32)
-        arriving = beta[:0]
-        for start, (symbols, (alpha, scale)) in zip(steps.offsets[-2::-1], forward[::-1]):
-            moves += alpha[: len(arriving)].T @ arriving
-            beta[: len(arriving)] = arriving @ transitions.T
-            occupancy[:, start : start + len(alpha)] = (alpha * beta[: len(alpha)]).T
-            arriving = emissions.take(symbols, axis=0) * beta[: len(alpha)] / scale[:, None]
-        emitted = np.column_stack([np.bincount(steps.values, w, len(emissions)) for w in occupancy])
+        cuts = bounded_slices(steps.lengths + _STEP_WEIGHT, tokens_at_once)
+        stretches, entries = [steps.part(cut) for cut in cuts], [np.float32(self.start[None])]
+        for stretch in stretches[:-1]:
+            ((alpha, _),) = deque(self._forward(stretch, entries[-1]), maxlen=1)
+            entries.append(alpha.dot(transitions))
+
+        beta = np.ones((steps.offsets[1], len(self.start)), np.float32)
+        arriving, moves, emitted = beta[:0], np.zeros(transitions.shape), np.zeros(emissions.shape)
+        for stretch, entry in zip(stretches[::-1], entries[::-1], strict=True):
+            forward = list(zip(stretch.rows(), self._forward(stretch, entry), strict=True))
+            occupancy = np.empty((len(self.start), len(stretch.values)), np.float32)
+            for start in stretch.offsets[-2::-1].tolist():
+                symbols, (alpha, scale) = forward.pop()
+                moves += alpha[: len(arriving)].T.dot(arriving)
+                beta[: len(arriving)] = arriving.dot(transitions.T)
+                occupancy[:, start : start + len(alpha)] = (alpha * beta[: len(alpha)]).T
+                arriving = emissions.take(symbols, axis=0) * beta[: len(alpha)] / scale[:, None]
+            for state, weights in enumerate(occupancy):
+                emitted[:, state] += np.bincount(stretch.values, weights, len(emissions))
         started = occupancy[:, : len(beta)].sum(axis=1)
         return np.vstack([started, moves * self.transitions, emitted]).ravel()
 
-    def _forward(self, steps: Ragged, precision: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step, the running sequences' state probabilities and next-symbol probability."""
-        transitions, emissions = (p.astype(precision) for p in (self.transitions, self.emissions))
-        expected, ones = self.start.astype(precision)[None], np.ones(len(self.start), precision)
+    def _forward(self, steps: Ragged, expected: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step, the running sequences' state probabilities and next-symbol probability.
+
+        ``expected`` has the probabilities before the first step, in the precision to work with.
+        """
+        ones = np.ones(len(self.start), expected.dtype)
+        transitions, emissions = (p.astype(ones.dtype) for p in (self.transitions, self.emissions))
         for symbols in steps.rows():
             alpha = emissions.take(symbols, axis=0)
             alpha *= expected[: len(symbols)]

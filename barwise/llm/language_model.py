@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwise.llm.hmm import Hmm
-from barwise.llm.ragged import Ragged, bounded_slices, ranges, text_slices
+from barwise.llm.ragged import Ragged, bounded_slices, text_slices
 from barwise.llm.shards import PARCELS, SHARD_BYTES, Shards, Tally, count_shards, shard_number
 from barwise.llm.words import scramble, split_words
 from barwise.sources.workspace import materialise
@@ -29,12 +29,11 @@ from barwise.sources.workspace import materialise
 N_STATES = 16
 ITERATIONS = 6
 FREQUENT_TOKENS = 2048
-SEGMENT_TOKENS = 512
 
 # The low bits of a token's hash depend only on its last two bytes, and number its ending.
 _ENDINGS = 256
 _END_TOKEN = np.uint64(0)
-_TOKENS_PER_SLICE = 2**18
+_SYMBOL_BYTES_AT_ONCE = 2**20
 _SUMS_PER_TASK = 64
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -102,13 +101,12 @@ def train_language_model(
     n_states: int = N_STATES,
     iterations: int = ITERATIONS,
     frequent_tokens: int = FREQUENT_TOKENS,
-    segment_tokens: int = SEGMENT_TOKENS,
     shard_bytes: int = SHARD_BYTES,
 ) -> LanguageModel:
     """Count every token of every row's ``text``, then run Baum-Welch over all of them.
 
-    To bound a task's memory, training takes a text as independent segments of ``segment_tokens``;
-    scoring does not. Without any rows the model knows no token, and still gives finite scores.
+    Each text is one sequence, however long. Without any rows the model knows no token, and still
+    gives finite scores.
     """
     if _ENDINGS + frequent_tokens > 2**16:
         raise ValueError("There are too many frequent tokens for 16-bit symbols.")
@@ -119,7 +117,7 @@ def train_language_model(
     frequencies = alphabet.shares / alphabet.shares.sum()
     chain = Hmm.initial(frequencies, n_states)
     for _ in range(iterations if n_tokens else 0):
-        expected = _expected_counts(sequences, chain, segment_tokens)
+        expected = _expected_counts(sequences, chain)
         chain = Hmm.from_counts(expected, frequencies, n_states)
     return LanguageModel(counts, n_tokens, n_distinct, alphabet, chain)
 
@@ -171,20 +169,16 @@ def _spell(texts: DataFrame, alphabet: _Alphabet) -> DataFrame:
     return texts.mapInArrow(spell, "symbols BINARY")
 
 
-def _expected_counts(sequences: DataFrame, chain: Hmm, segment_tokens: int) -> np.ndarray:
+def _expected_counts(sequences: DataFrame, chain: Hmm) -> np.ndarray:
     """Sum the counts of all partitions in a tree, so that no process receives many of them."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(chain.start.size + chain.transitions.size + chain.emissions.size)
         for batch in batches:
-            texts = Ragged.of_binary(batch["symbols"], np.uint16)
-            numbers = ranges(0, -(-texts.lengths // segment_tokens))
-            starts = texts.offsets[numbers.owners()] + numbers.values * segment_tokens
-            edges = np.append(starts, len(texts.values))
-            for some in bounded_slices(np.diff(edges), _TOKENS_PER_SLICE):
-                cuts = edges[some.start : some.stop + 1]
-                segments = Ragged(texts.values[cuts[0] : cuts[-1]], cuts - cuts[0])
-                total += chain.expected_counts(segments)
+            # Texts advance in step, so those of similar length are taken together.
+            texts = batch["symbols"].take(pc.sort_indices(pc.binary_length(batch["symbols"])))
+            for some in bounded_slices(np.asarray(pc.binary_length(texts)), _SYMBOL_BYTES_AT_ONCE):
+                total += chain.expected_counts(Ragged.of_binary(texts[some], np.uint16))
         branch = TaskContext.get().partitionId()
         yield pa.record_batch({"counts": [total.tobytes()], "branch": [branch]})
 

@@ -54,6 +54,11 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def part(self, rows: slice) -> "Ragged":
+        """A stretch of the rows, without copying their values."""
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def holding(self, values: np.ndarray) -> "Ragged":
         """Rows of the same lengths with other values."""
         return Ragged(values, self.offsets)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwise.llm import language_model, queries
@@ -51,7 +52,44 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
             np.add.at(counts, tuple(zip(*cells, strict=True)), chance / totals[-1])
     sequences = Ragged.of_lengths(np.concatenate(SEQUENCES), [*map(len, SEQUENCES)])
     np.testing.assert_allclose(model.log10_likelihoods(sequences), np.log10(totals))
-    np.testing.assert_allclose(model.expected_counts(sequences), counts.ravel(), rtol=1e-5)
+    for tokens_at_once in (1, 25, 1000):
+        found = model.expected_counts(sequences, tokens_at_once)
+        np.testing.assert_allclose(found, counts.ravel(), rtol=1e-5)
+
+
+@pytest.mark.parametrize("tokens_at_once", [3, 512])
+def test_long_texts_start_once_however_little_is_held_at_a_time(tokens_at_once):
+    lengths, model = [3000, 1, 700, 513], Hmm.initial(np.full(9, 1 / 9), 4)
+    sequences = Ragged.of_lengths(np.random.default_rng(2).integers(0, 9, sum(lengths)), lengths)
+    counts = model.expected_counts(sequences, tokens_at_once)
+    np.testing.assert_allclose(counts, model.expected_counts(sequences, 10**9), rtol=1e-9)
+    starts, moves = counts[:4].sum(), counts[4:20].sum()
+    assert (starts, moves) == pytest.approx((len(lengths), sum(lengths) - len(lengths)), rel=1e-4)
+
+
+def test_scores_equal_a_plain_recursion_over_the_tokens(spark):
+    training = [(n, " ".join(prose(n, 30, n_distinct=900))) for n in range(40)]
+    rows = [*training[:3], (50, "never W1 seen"), (51, None)]
+    model = train_language_model(documents(spark, training), 4, iterations=2, frequent_tokens=20)
+
+    def symbol(token: str | None) -> int:
+        keys = language_model.tokens_of(pa.array([token], pa.string())).values
+        return int(model.alphabet.spell(keys)[0])
+
+    counts = Counter(token for _, text in training for token in tokens(text))
+    # Every ending has one share for the words that were never seen.
+    shares = Counter(range(256))
+    for token, count in counts.items():
+        shares[symbol(token)] += count + 1
+    expected = []
+    for _, text in rows:
+        paths = model.chain.start
+        for token in tokens(text):
+            chance = (counts[token] + 1) / shares[symbol(token)]
+            paths = paths * model.chain.emissions[symbol(token)] * chance @ model.chain.transitions
+        expected.append(math.log10(paths.sum()))
+    found = rows_of(model.score(documents(spark, rows)))
+    assert [row[-1] for row in found] == pytest.approx(expected, rel=1e-10)
 
 
 def test_iterations_raise_the_likelihood_and_learn_an_order_of_symbols():
@@ -77,7 +115,7 @@ def test_training_learns_which_words_go_together_however_the_counts_are_summed(s
 def test_odd_rows(spark):
     training = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one")]
     rows = [*training, (50, "never seen"), (51, " ".join(prose(1, 100_000)))]
-    model = train_language_model(documents(spark, training, "key"), iterations=2, segment_tokens=3)
+    model = train_language_model(documents(spark, training, "key"), iterations=2)
     found = rows_of(model.score(documents(spark, rows, "shard", "score"), shard_bytes=10_000))
     assert_counts_and_base(found, rows, training)
     assert all(-math.inf < row[4] < 0 for row in found)
