@@ -63,7 +63,8 @@ def write_archives(
     The payload is the HTML in UTF-8, or empty for null. Of the pages with equal payloads of at
     least ``min_revisit_bytes``, the one with the largest id is a response and the others are
     revisits of it. Rows that share that id, and rows without one, are all responses. A null URL is
-    ``about:blank``. The ``folder`` must be empty; the result has ``archive`` and ``n_records``.
+    ``about:blank``. Other columns play no part, and an empty table writes no archive. The
+    ``folder`` must be empty; the result has ``archive`` and ``n_records``.
     """
     folder = _empty_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("text")

@@ -9,7 +9,6 @@ from typing import BinaryIO, NamedTuple
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _END = b"\r\n\r\n"
-_LONGEST_HEAD = 2**20
 _READ_BYTES = 2**24
 
 
@@ -45,15 +44,17 @@ def payload_digest(payload: bytes) -> str:
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an inflated stream, one at a time. Damage raises ``ValueError``."""
-    while head := stream.readline(_LONGEST_HEAD):
-        if not head.strip():
+    while line := stream.readline(_READ_BYTES):
+        if not line.strip():
             continue
-        if not head.startswith(b"WARC/"):
+        if not line.startswith(b"WARC/"):
             raise ValueError("A record does not begin with a WARC version line.")
-        while (line := stream.readline(_LONGEST_HEAD)) not in (b"\r\n", b"\n"):
-            if not line or len(head) > _LONGEST_HEAD:
+        lines = [line]
+        while (line := stream.readline()) not in (b"\r\n", b"\n"):
+            if not line:
                 raise ValueError("A record's fields do not end.")
-            head += line
+            lines.append(line)
+        head = b"".join(lines)
         fields = _parse_fields(head)
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("A record does not state its length.")

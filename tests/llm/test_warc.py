@@ -101,5 +101,11 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         warc.normalise_archives(spark, str(tmp_path), target)
 
 
+def test_a_header_of_any_length_is_read_back(spark, tmp_path):
+    pages = [(1, "https://example.org/" + "a" * 2**21, "one"), (2, "https://example.org/", "two")]
+    records = round_trip(spark, tmp_path, pages).select("page_id", "url")
+    assert rows_of(records) == [page[:2] for page in pages]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(round_trip(spark, tmp_path, [])) == []
