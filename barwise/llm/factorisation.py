@@ -42,12 +42,16 @@ class FactorisationMachine:
     def fit(
         cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, steps: int
     ) -> "FactorisationMachine":
-        """Minimise the log loss by ``steps`` steps of AdaGrad. Equal input gives an equal model."""
+        """Minimise the log loss by ``steps`` steps of AdaGrad, or as many as every row needs.
+
+        Equal input gives an equal model.
+        """
         if not len(labels):
             return cls(np.zeros((n_features, 1 + rank), np.float32))
         random = np.random.default_rng(0)
         model = cls(random.normal(0, _INITIAL_SPREAD, (n_features, 1 + rank)).astype(np.float32))
         squares = np.full_like(model.parameters, _INERTIA)
+        steps = max(steps, -(-len(labels) // _BATCH_ROWS))
         for batch in np.resize(random.permutation(len(labels)), (steps, _BATCH_ROWS)):
             touched, slopes = model.gradient(rows.take(batch), labels[batch])
             slopes += _DECAY * model.parameters[touched]

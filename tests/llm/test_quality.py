@@ -1,17 +1,20 @@
 """The factorisation machine's arithmetic, and the classifier's held-out accuracy."""
 
+import math
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barwise.llm import queries
+from barwise.llm import quality, queries
 from barwise.llm.factorisation import FactorisationMachine, SparseRows
 from barwise.llm.quality import fit_quality_model
 from barwise.llm.ragged import Ragged
-from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, sample_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, sample_rows, shingles_of
 from tests.support import arrow_table, frame, sample_dir
 
 LABELS = "doc_id BIGINT, label INT"
@@ -43,6 +46,29 @@ def test_linear_time_scores_and_slopes_equal_those_of_all_pairs():
     assert (slopes * nudge[touched]).sum() == pytest.approx(change, rel=1e-4)
 
 
+def test_every_example_is_trained_on_however_few_steps_are_asked_for():
+    n = 1000
+    rows = SparseRows(Ragged.of_lengths(np.arange(n), [1] * n), np.ones(n, np.float32))
+    zeros, ones = (FactorisationMachine.fit(rows, np.full(n, y), n, 2, steps=1) for y in (0, 1))
+    assert (ones.probabilities(rows) > zeros.probabilities(rows)).all()
+
+
+def test_features_equal_plain_counts():
+    texts = [*ODD_TEXTS, "a b a B a b a b, c!"]
+    described = quality._describe(pa.record_batch({"text": texts, "tags": [[0]] * len(texts)}))
+    for text, found in zip(texts, pa.table(described).to_pylist(), strict=True):
+        data, words = (text or "").encode(), Counter(shingles_of(text, 1))
+        n_words, n_bytes = max(words.total(), 1), max(len(data), 1)
+        shares = [sum(byte in kind for byte in data) / n_bytes for kind in quality._BYTE_KINDS]
+        for width in (1, 2, 5):
+            repeats = [count - 1 for count in Counter(shingles_of(text, width)).values()]
+            shares += [sum(repeats) / n_words, max(repeats, default=0) / n_words]
+        sizes = [math.log(n_words), math.log(n_bytes / n_words)]
+        assert found["statistics"] == pytest.approx([*sizes, *map(math.sqrt, shares)])
+        weights = sorted(math.sqrt(count / n_words) for count in words.values())
+        assert sorted(found["weights"]) == pytest.approx(weights)
+
+
 def test_an_interaction_is_learned_that_no_single_feature_shows(spark):
     rows = [(n, ["alpha", "beta"][n % 2], ["x", None][n // 2 % 2]) for n in range(400)]
     docs = frame(spark, rows, "doc_id BIGINT, text STRING, site STRING")
