@@ -74,7 +74,9 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     lengths = ends - starts
 
     def absorbed(state: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return scramble(state ^ (eight_from[at] & _LOW_BYTES.take(left, mode="clip")))
+        block = eight_from[at] & _LOW_BYTES.take(left, mode="clip")
+        # Scrambling alone can be undone, which would let anyone work out words that collide.
+        return scramble(state ^ block) + block
 
     hashes = absorbed(lengths.astype(np.uint64) * _GOLDEN, starts, lengths)
     longer = np.flatnonzero(lengths > 8)

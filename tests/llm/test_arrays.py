@@ -31,6 +31,12 @@ def test_every_byte_of_a_word_of_any_length_counts():
     assert len(set(split_words(pa.array([" ".join(words)])).hashes().values)) == len(words)
 
 
+def test_later_bytes_cannot_be_chosen_to_cancel_earlier_ones():
+    # Made up for the test: without the bytes being fed forward, these two words hash alike.
+    words = pa.array(["assmzvgaaaaaaaaa nnjhdlylhlbkmfbk"])
+    assert len(set(split_words(words).hashes().values)) == 2
+
+
 @given(st.lists(st.integers(0, 30)))
 def test_slices_cover_all_rows_and_keep_to_the_budget(sizes):
     stretches = [sizes[part] for part in bounded_slices(np.array(sizes, int), 10)]
