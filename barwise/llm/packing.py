@@ -33,7 +33,8 @@ def pack_documents(
 
     The columns are ``doc_id``, ``doc_tokens``, the piece's ``start`` in the document and its
     ``length``, its ``sequence_id`` (from 0, without gaps) and ``offset`` there, and its ``ids`` as
-    little-endian 32-bit numbers. Every row is a document, whatever its id and its other columns.
+    little-endian 32-bit numbers. Every row is a document, whatever its id and its other columns. An
+    empty table has no pieces.
 
     No sequence but the last has more than ``padding_share`` of its window empty: remainders that
     fit nowhere so well are cut once more. With a share of 1, no document that fits a window is cut.

@@ -77,7 +77,8 @@ def top_inner_products(
     Both inputs have ``vec_id`` and ``embedding``. Ties go to the smaller id. Integer vectors give
     exact integer scores, clamped to 64 bits; others give doubles. A shorter vector is read as
     padded with zeros. Rows with a null id or without a finite vector take no part, and of rows that
-    share an id the greatest vector stands for it.
+    share an id the greatest vector stands for it. Other columns play no part, and an empty table on
+    either side gives no rows.
 
     Pivots are chosen among ``pivot_sample`` candidates, which affects only the speed. Every block
     of about ``block_rows`` queries meets every such block of candidates, so nothing is broadcast.

@@ -2,6 +2,9 @@
 
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), and Manku, Jain
 and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
+
+A fingerprint depends on its text alone, so ids, repeated rows and other columns make no difference.
+An empty table gives no fingerprints, pairs or classes.
 """
 
 from collections.abc import Iterator

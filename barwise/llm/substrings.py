@@ -84,7 +84,7 @@ def remove_repeated_passages(
     Every row comes back with its columns, and with a struct named ``report``, which replaces a
     column of that name: ``n_words`` before the cuts, ``n_removed``, and the ``removed`` spans as
     word numbers from 0, the end excluded. A span takes the white space after it along; the rest
-    of the text is unchanged, and a null text stays null.
+    of the text is unchanged, and a null text stays null. An empty table stays empty.
 
     Windows are judged on the input, and compared by 64-bit hashes of their unchanged words. Rows
     that share an id take nothing from each other, and a null id comes after all others. A longer

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given. An empty table passes through
+every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

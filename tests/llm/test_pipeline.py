@@ -67,6 +67,19 @@ def test_odd_rows_pass_through_every_stage(spark):
     check_pieces(rows_of(corpus_pipeline.pack_into_sequences(spark, docs, data_dir)), cut)
 
 
+def test_the_quality_stage_judges_odd_rows_by_their_text_alone(spark):
+    data_dir = sample_dir("sf0.01")
+    rows = sample_rows("documents", "doc_id", "text")
+    texts, labels = dict(rows), sample_rows("labels", "doc_id", "quality")
+    poor, good = ([texts[n] for n, label in labels if label == kind][:20] for kind in (0, 1))
+    odd = [(doc_id, text) for doc_id in (None, -1) for text in (*poor, *good, None, "")]
+    docs = frame(spark, with_other_columns(rows + odd), SCHEMA)
+    kept = rows_of(corpus_pipeline.keep_good_documents(spark, docs, data_dir))
+    nameless, repeated = ({row[1] for row in kept if row[0] == n} for n in (None, -1))
+    assert nameless == repeated >= set(good) and len(nameless & set(poor)) <= 2
+    assert (None in nameless) == ("" in nameless)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table(spark, stage):
     assert rows_of(stage(spark, frame(spark, [], SCHEMA), sample_dir("sf0.001"))) == []
