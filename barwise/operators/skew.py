@@ -14,9 +14,12 @@ from barwise.sources.workspace import materialise
 
 # A list of hot keys is broadcast if it has no more entries than this, which is about 2 MB.
 MAX_BROADCAST_KEYS = 100_000
+ROWS_PER_SHARD = 500
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """Every key with more than ``rows_per_shard`` rows, by hash, and the shards that it needs.
 
     A list that is too long to broadcast is written out whole, and joined like any other table.
@@ -52,15 +55,17 @@ def fan_out_join(
     payload: DataFrame,
     key: Sequence[str],
     spread_by: str,
-    rows_per_shard: int = 500,
+    rows_per_shard: int = ROWS_PER_SHARD,
     how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row of ``many`` the ``payload`` of its key, as an inner or left join.
 
     The rows of a hot key are dealt into shards by the column ``spread_by``, and only that key's
-    payload is copied, once per shard.
+    payload is copied, once per shard. Joins on the same keys can share one list of the ``hot``
+    ones.
     """
-    hot = hot_keys(many, key, rows_per_shard)
+    hot = hot_keys(many, key, rows_per_shard) if hot is None else hot
     dealt = with_shard_count(many, key, hot).withColumn("salt", shard_of(spread_by))
     copied = with_shard_count(payload, key, hot).withColumn("salt", every_shard())
     # Broadcasting the narrow side would leave all copies of a hot payload in one task.
