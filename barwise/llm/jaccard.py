@@ -9,7 +9,8 @@ match, must show the further matches in its two prefixes, and only then has its
 A document's set holds its distinct shingles of lower-cased words, compared by 64-bit hashes. Fewer
 words than a shingle has make one shingle. A null text or one without words has an empty set, and is
 linked with nothing; so is a row without an id. Rows that share an id count as one document that has
-the links of all of them. Columns other than ``doc_id`` and ``text`` play no part.
+the links of all of them. Columns other than ``doc_id`` and ``text`` play no part, a long text is
+compared whole, and an empty table gives no rows.
 """
 
 import math
@@ -29,7 +30,7 @@ from barwise.llm.shards import PARCELS, SHARD_BYTES, Shards, Tally, shard_number
 from barwise.llm.words import shingle_counts
 from barwise.operators.components import connected_components, with_component
 from barwise.operators.ranking import top_per_group
-from barwise.operators.skew import fan_out_join
+from barwise.operators.skew import fan_out_join, hot_keys
 from barwise.session import in_few_tasks
 from barwise.sources.workspace import materialise
 
@@ -55,6 +56,8 @@ class _Index(NamedTuple):
     # For each representative that may have a link: the ``size`` of its set, the shingles ``shared``
     # with any other from rare to common, their ``prefix``, and the ``matches`` that it promises.
     prefixes: DataFrame
+    # The shingles that so many prefixes have that joins on them are spread over tasks.
+    hot_shingles: DataFrame
     threshold: Fraction
 
 
@@ -70,7 +73,7 @@ def similar_pairs(
     """
     index = _build_index(docs, threshold, shingle_words, shard_bytes)
     alone = index.prefixes.withColumn("group", F.col("doc_id"))
-    links = _verified(index, _matches_between_groups(alone, index.threshold))
+    links = _verified(index, _matches_between_groups(index, alone))
     pairs = links.groupBy("doc_a", "doc_b").agg(F.max("similarity").alias("similarity"))
     return SimilarPairs(index.members, pairs)
 
@@ -88,10 +91,10 @@ def similar_groups(
     candidates whose two documents are not connected yet are verified, so no connection is lost.
     """
     index = _build_index(docs, threshold, shingle_words, shard_bytes)
-    first = _verified(index, _matches_with_leaders(index.prefixes, index.threshold))
+    first = _verified(index, _matches_with_leaders(index))
     gathered = connected_components(first.select("doc_a", "doc_b"))
     grouped = with_component(index.prefixes.drop("shared"), "doc_id", gathered, "group")
-    second = _verified(index, _matches_between_groups(grouped, index.threshold))
+    second = _verified(index, _matches_between_groups(index, grouped))
     copies = index.members.where(F.col("doc_id") != F.col("representative"))
     roots = connected_components(second.select("doc_a", "doc_b").union(gathered).union(copies))
     return with_component(index.sizes, "doc_id", roots, "component_id")
@@ -136,14 +139,12 @@ def _build_index(docs: DataFrame, threshold: float, shingle_words: int, shard_by
         F.min("doc_id").alias("representative"), F.min_by("shard", "doc_id").alias("shard")
     )
     firsts = materialise(in_few_tasks(firsts))
-    members = fan_out_join(linkable.drop("shard"), firsts.drop("shard"), ["digest"], "doc_id")
+    # These rows are narrow on both sides, so adaptive execution can split a large group of copies.
+    members = linkable.join(firsts, "digest").select("doc_id", "representative")
     prefixes = _adaptive_prefixes(shards, firsts.drop("digest"), exact_threshold, shingle_words)
-    return _Index(
-        sets.select("doc_id", "n_shingles"),
-        members.select("doc_id", "representative"),
-        materialise(prefixes.withColumn("n_shared", F.size("shared"))),
-        exact_threshold,
-    )
+    prefixes = materialise(prefixes.withColumn("n_shared", F.size("shared")))
+    hot = hot_keys(_postings(prefixes), ["shingle"])
+    return _Index(sets.select("doc_id", "n_shingles"), members, prefixes, hot, exact_threshold)
 
 
 def _set_digests(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -216,31 +217,31 @@ def _may_match_first(a: str, b: str, threshold: Fraction) -> Column:
     return _is_enough(F.least(a["rest"], b["rest"]), a["size"] + b["size"], threshold)
 
 
-def _matches_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _matches_with_leaders(index: _Index) -> DataFrame:
     """Match each holder of a shingle with the one holder that has the fewest rarer shingles."""
-    postings = _postings(prefixes)
+    postings, threshold = _postings(index.prefixes), index.threshold
     central_first = [F.desc(F.col("holder.rest") / F.col("holder.size")), F.asc("holder.doc_id")]
     leaders = top_per_group(postings, ["shingle"], central_first, 1)
     leaders = leaders.select("shingle", F.col("holder").alias("other"))
-    met = fan_out_join(postings, leaders, ["shingle"], spread_by="holder.doc_id")
+    met = fan_out_join(postings, leaders, ["shingle"], "holder.doc_id", hot=index.hot_shingles)
     is_another = F.col("holder.doc_id") != F.col("other.doc_id")
     return met.where(is_another & _may_match_first("holder", "other", threshold))
 
 
-def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _matches_between_groups(index: _Index, prefixes: DataFrame) -> DataFrame:
     """All first matches of holders that belong to different values of ``group``.
 
     Most pairs of a shingle's holders are never even formed. One of the two must be outside the
     shingle's largest group, and that outsider first meets only the best holder of each set size,
     to learn which sizes it can be linked with at all.
     """
-    postings = _postings(prefixes, "group")
+    postings, hot, threshold = _postings(prefixes, "group"), index.hot_shingles, index.threshold
     group_sizes = postings.groupBy("shingle", "holder.group").count()
     contested = group_sizes.groupBy("shingle").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n_groups")
     )
     contested = contested.where(F.col("n_groups") > 1).drop("n_groups")
-    postings = fan_out_join(postings, contested, ["shingle"], spread_by="holder.doc_id")
+    postings = fan_out_join(postings, contested, ["shingle"], "holder.doc_id", hot=hot)
     postings = materialise(in_few_tasks(postings))
 
     holders = postings.select("shingle", "holder.size", "holder")
@@ -248,7 +249,7 @@ def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFra
     per_size = holders.groupBy("shingle", "size").agg(best)
     outsiders = postings.where(F.col("holder.group") != F.col("largest"))
     outsiders = outsiders.select("shingle", F.col("holder").alias("other"))
-    hopeful = fan_out_join(outsiders, per_size, ["shingle"], spread_by="other.doc_id")
+    hopeful = fan_out_join(outsiders, per_size, ["shingle"], "other.doc_id", hot=hot)
     hopeful = hopeful.where(_may_match_first("best", "other", threshold)).drop("best")
     met = fan_out_join(holders, hopeful, ["shingle", "size"], spread_by="holder.doc_id")
     are_apart = F.col("holder.group") != F.col("other.group")
@@ -256,21 +257,37 @@ def _matches_between_groups(prefixes: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _verified(index: _Index, met: DataFrame) -> DataFrame:
-    """The links among the pairs of ``holder`` and ``other`` whose prefixes have enough matches."""
+    """The links among the pairs of ``holder`` and ``other``."""
+    pairs, hot = _candidates(met)
+    survivors = _with_enough_matches(index, pairs, hot)
+    both = _with_entry(survivors, index, hot, "a", "size", "shared")
+    overlap, sizes = F.col("overlap"), F.col("a.size") + F.col("b.size")
+    shared = F.size(F.array_intersect("a.shared", "b.shared")).cast("long")
+    links = both.withColumn("overlap", shared).where(_is_enough(overlap, sizes, index.threshold))
+    return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))
+
+
+def _candidates(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs of ``doc_a`` and ``doc_b``, and the documents that are in very many."""
     ids = ("holder.doc_id", "other.doc_id")
     pairs = met.select(F.least(*ids).alias("doc_a"), F.greatest(*ids).alias("doc_b")).distinct()
     pairs = materialise(in_few_tasks(pairs))
+    return pairs, hot_keys(pairs.select(F.explode(F.array(pairs.columns)).alias("doc")), ["doc"])
 
-    def with_side(side: str, other: str) -> DataFrame:
-        entry = F.struct("size", "matches", F.size("prefix").alias("n_prefix"), "shared")
-        entries = index.prefixes.select(F.col("doc_id").alias(f"doc_{side}"), entry.alias(side))
-        return fan_out_join(pairs, entries, [f"doc_{side}"], spread_by=f"doc_{other}")
-
-    a, b, overlap = F.col("a"), F.col("b"), F.col("overlap")
-    prefixes = (F.slice(side["shared"], 1, side["n_prefix"]) for side in (a, b))
-    has_matches = F.size(F.array_intersect(*prefixes)) >= F.least(a["matches"], b["matches"])
-    verified = F.when(has_matches, F.size(F.array_intersect(a["shared"], b["shared"])).cast("long"))
-    both = with_side("a", "b").join(with_side("b", "a").hint("merge"), ["doc_a", "doc_b"])
-    sizes = a["size"] + b["size"]
-    links = both.withColumn("overlap", verified).where(_is_enough(overlap, sizes, index.threshold))
-    return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))
+
+def _with_enough_matches(index: _Index, pairs: DataFrame, hot: DataFrame) -> DataFrame:
+    """The pairs whose prefixes have the promised matches. Only these carry a set, ``b``, onward."""
+    one = _with_entry(pairs, index, hot, "a", "matches", "prefix")
+    both = _with_entry(one, index, hot, "b", "matches", "prefix", "size", "shared")
+    n_matches = F.size(F.array_intersect("a.prefix", "b.prefix"))
+    survivors = both.where(n_matches >= F.least("a.matches", "b.matches"))
+    return survivors.select("doc_a", "doc_b", F.struct("b.size", "b.shared").alias("b"))
+
+
+def _with_entry(
+    pairs: DataFrame, index: _Index, hot: DataFrame, side: str, *fields: str
+) -> DataFrame:
+    """Add these fields of one document of each pair, as a struct named for its ``side``."""
+    own, other = ("doc_a", "doc_b") if side == "a" else ("doc_b", "doc_a")
+    entries = index.prefixes.select(F.col("doc_id").alias(own), F.struct(*fields).alias(side))
+    return fan_out_join(pairs, entries, [own], other, hot=hot)

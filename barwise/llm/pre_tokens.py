@@ -18,15 +18,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CODE_POINTS_AT_ONCE = 2**13
 
 
 def character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version that the tokenizers follow."""
-    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, outside in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = Replace(Regex(outside), "").normalize_str(everything.decode("utf-32-le"))
-        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
+    outsides = {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}
+    sieves = {kind: Replace(Regex(outside), "") for kind, outside in outsides.items()}
+    # The library takes over a hundred bytes per character, so it gets only some at a time.
+    for first in range(0, len(classes), _CODE_POINTS_AT_ONCE):
+        points = np.arange(first, first + _CODE_POINTS_AT_ONCE, dtype="<u4")
+        characters = points.tobytes().decode("utf-32-le", errors="ignore")
+        for kind, sieve in sieves.items():
+            members = sieve.normalize_str(characters)
+            classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 

@@ -80,12 +80,21 @@ def test_a_large_group_its_near_misses_and_a_shared_template_cost_linear_work(sp
     near_misses = [base[:103] + [f"end{k}-{place}" for place in range(17)] for k in range(n)]
     docs = documents(spark, enumerate(map(" ".join, copies + filled + near_misses)))
     index = jaccard._build_index(docs, 0.75, 5, jaccard.SHARD_BYTES)
-    first = jaccard._verified(index, jaccard._matches_with_leaders(index.prefixes, index.threshold))
+    first = jaccard._verified(index, jaccard._matches_with_leaders(index))
     assert first.count() < 10 * n
     gathered = connected_components(first.select("doc_a", "doc_b"))
     assert rows_of(gathered) == in_order((k, 0) for k in range(1, n))
     grouped = with_component(index.prefixes, "doc_id", gathered, "group")
-    assert jaccard._matches_between_groups(grouped, index.threshold).count() == 0
+    assert jaccard._matches_between_groups(index, grouped).count() == 0
+
+
+def test_longer_prefixes_keep_most_false_candidates_from_fetching_a_set(spark):
+    rows = [(n, " ".join(prose(n, 80, n_distinct=3000))) for n in range(300)]
+    index = jaccard._build_index(documents(spark, rows), 0.75, 1, jaccard.SHARD_BYTES)
+    alone = index.prefixes.withColumn("group", index.prefixes["doc_id"])
+    with_one_match, hot = jaccard._candidates(jaccard._matches_between_groups(index, alone))
+    survivors = jaccard._with_enough_matches(index, with_one_match, hot)
+    assert with_one_match.count() > 1000 and survivors.count() < with_one_match.count() / 10
 
 
 def test_a_prefix_grows_while_its_shingles_are_rare():
