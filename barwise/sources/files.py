@@ -68,7 +68,7 @@ class Folder:
             stream.close()
         target = self._hadoop_path(self._path, name)
         try:
-            if self._files.getUri().getScheme() != "file":
+            if not self.has_links():
                 return not self._files.exists(target) and self._files.rename(draft, target)
             # A local rename would overwrite the other writer's file, whereas a link fails.
             os.link(draft.toUri().getPath(), target.toUri().getPath())
@@ -78,6 +78,18 @@ class Folder:
         finally:
             self._files.delete(draft, False)
 
+    def has_links(self) -> bool:
+        """Whether the folder is in a mounted file system, the only kind that has links."""
+        return self._files.getUri().getScheme() == "file"
+
+    def link(self, name: str, target: str, seen_from: str) -> None:
+        """Add a link that leads to ``target`` once the folder has been moved to ``seen_from``."""
+        own, target, seen_from = (
+            os.path.realpath(self._files.makeQualified(path).toUri().getPath())
+            for path in (self._path, self._hadoop_path(target), self._hadoop_path(seen_from))
+        )
+        os.symlink(os.path.relpath(target, seen_from), os.path.join(own, name))
+
     def move_to(self, path: str) -> None:
         """Give the folder another path, at which there must be nothing yet."""
         target = self._hadoop_path(path)

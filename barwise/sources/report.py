@@ -1,21 +1,21 @@
 """The published report: several tables that readers always see from one and the same run.
 
-The current edition is a plain folder of plain tables, which any tool can read::
+A table is written once, to a folder that never moves, and an *edition* is a marker that names one
+such folder for each table::
 
-    <report>/<table>/part-...
-    <report>_editions/data/<edition>/<table>/part-...    earlier editions, and unfinished runs
-    <report>_editions/versions/00000001.json             one marker per edition
+    <report>_editions/data/<random name>/<table>/part-...
+    <report>_editions/versions/00000001.json       one marker per edition
+    <report>_editions/drafts/00000002/...json      the tables that a run has finished
+    <report>/<table>/part-...                      the current edition, for other tools
 
-A run writes into a folder of its own, so one that stops early is invisible, and when it is started
-again it keeps the tables that it had finished. Its marker publishes it; then two renames put the
-old edition aside and the new one in its place. A scan that is under way at that moment fails rather
-than mix the two. On an object store, whose renames are not atomic, outside tools should not read
-while a run ends.
+So editions share the tables whose inputs did not change, a reader finishes on the edition that it
+opened, and a run that stops early is invisible and keeps its finished tables for the next attempt.
 """
 
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
@@ -25,27 +25,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barwise.errors import BackdatedError, BarwiseError, NotPublishedError, RunStoppedError
+from barwise.errors import BackdatedError, NotPublishedError, RunStoppedError
 from barwise.session import run_together
 from barwise.sources.files import Folder
+from barwise.sources.fixed_paths import FixedPaths
 from barwise.sources.tables import Table, Version
 
 log = logging.getLogger(__name__)
 
 KEEP_EDITIONS = 7
-
-_MANIFEST = "manifest"
-# Says which edition a folder holds, and what it was made from.
-_LABEL = "_edition.json"
+# A table of every edition: each other ``table_name``, whether it was ``rebuilt``, and ``n_rows``.
+MANIFEST = "manifest"
 
 
 class Report:
-    """The report at one path, in the files of a ``kind`` of table. An *edition* is a whole run."""
+    """The report at one path, in the files of a ``kind`` of table.
+
+    An edition's ``facts`` hold what it was ``made_from``, its ``as_of``, and for each of its
+    ``tables`` the ``folder``, ``schema``, ``n_rows`` and a digest of the ``inputs``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kind: type[Table] = Table) -> None:
         self.spark = spark
         self.path = path
         self._store = kind(spark, f"{path}_editions")
+        self._fixed_paths = FixedPaths(path, self._store)
         self._made_here: set[str] = set()
 
     def editions(self) -> Iterator[Version]:
@@ -56,38 +60,63 @@ class Report:
         """The edition that readers get, or ``None`` before the first run has completed."""
         return self._store.current()
 
-    def required(self) -> Version:
-        """The current edition; it is an error if there is none."""
+    def required(self, number: int | None = None) -> Version:
+        """The edition with that number, or else the current one; an error if there is none."""
         edition = self.current()
         if edition is None:
             raise NotPublishedError(
                 f"There is no report at {self.path}. Run build_report or daily_refresh first."
             )
-        return edition
+        if number is not None and not 1 <= number <= edition.number:
+            raise NotPublishedError(f"{self.path} has the editions 1 to {edition.number}.")
+        return self._store.version(number) if number else edition
 
-    def location(self, edition: Version) -> str | None:
-        """The folder of an edition's tables, or ``None`` once it has been removed."""
-        (aside,) = self._store.locations(edition.folders)
-        return next((p for p in (aside, self.path) if [self._held_at(p)] == edition.folders), None)
+    def is_kept(self, edition: Version) -> bool:
+        """Whether all files of an edition are still there."""
+        return all(map(self._has_files, edition.facts["tables"].values()))
 
     def manifest(self, edition: Version | None = None) -> DataFrame:
         """``table_name`` and ``n_rows`` of every table in an edition, by default the current."""
-        return self.read(_MANIFEST, edition)
+        return self.read(MANIFEST, edition).drop("rebuilt")
 
     def read(self, name: str, edition: Version | None = None) -> DataFrame:
-        """One table of an edition, by default the current."""
+        """One table of an edition, by default the current. Later runs don't affect its rows."""
         edition = edition or self.required()
-        schemas, location = edition.facts["schemas"], self.location(edition)
-        if name not in schemas or location is None:
+        table = edition.facts["tables"].get(name)
+        if table is None or not self._has_files(table):
             raise NotPublishedError(f"Edition {edition.number} of {self.path} has no {name} table.")
-        return self._store.reader(StructType.fromJson(schemas[name])).load(f"{location}/{name}")
+        return self._load(table)
 
-    def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame] | None:
+    def read_all(
+        self, names: Iterable[str] | None = None, edition: Version | None = None
+    ) -> dict[str, DataFrame] | None:
         """The named tables, or all, from one edition; ``None`` if there is no report yet."""
-        edition = self.current()
+        edition = edition or self.current()
         if edition is None:
             return None
-        return {name: self.read(name, edition) for name in names or edition.facts["n_rows"]}
+        names = names or [name for name in edition.facts["tables"] if name != MANIFEST]
+        return {name: self.read(name, edition) for name in names}
+
+    def sql(self, statement: str, edition: Version | None = None) -> DataFrame:
+        """Run a query in which ``{name}`` stands for that table, all from one edition."""
+        tables = self.read_all(edition=edition or self.required())
+        used = {name: rows for name, rows in tables.items() if f"{{{name}}}" in statement}
+        return self.spark.sql(statement, **used)
+
+    def create_views(self, database: str, edition: Version | None = None) -> None:
+        """Point the catalog's view ``<database>.<table>`` at each Parquet table of an edition.
+
+        A view changes in one step, and a query that is under way finishes on the old files. Each
+        has a column ``edition``, by which a join can make sure that its tables belong together.
+        """
+        edition, quoted = edition or self.required(), _identifier(database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
+        for name, table in edition.facts["tables"].items():
+            files = _identifier(self._folder_of(table).address())
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted}.{_identifier(name)} "
+                f"AS SELECT *, {edition.number} AS edition FROM parquet.{files}"
+            )
 
     def finished(self, made_from: Any, as_of: datetime | None = None) -> Version | None:
         """The edition of a run that needs no repeating. An older run without one is refused."""
@@ -95,13 +124,14 @@ class Report:
         if current is None:
             return None
         self._serve(current)
-        is_backdated = bool(moment) and moment < (current.facts["as_of"] or "")
+        latest = current.facts["latest_as_of"]
+        is_backdated = bool(moment and latest) and moment < latest
         for edition in self.editions() if is_backdated else [current]:
             is_same = (edition.facts["made_from"], edition.facts["as_of"]) == (made_from, moment)
-            if is_same and self.location(edition):
+            if is_same and self.is_kept(edition):
                 return edition
         if is_backdated:
-            raise BackdatedError(f"{self.path} is as of {current.facts['as_of']}, after {moment}.")
+            raise BackdatedError(f"{self.path} is as of {latest}, after {moment}.")
         return None
 
     def publish(
@@ -111,72 +141,110 @@ class Report:
         as_of: datetime | None = None,
         max_tables: int | None = None,
         keep_editions: int = KEEP_EDITIONS,
+        inputs: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Write the tables side by side, count their rows, and make them the current edition.
+        """Write the tables whose inputs changed, side by side, and publish the next edition.
 
-        ``made_from`` states the inputs and settings as plain JSON values. It is recorded, and only
-        a stopped run with the same is resumed. ``max_tables`` bounds the work of this call: if more
-        remain, ``RunStoppedError`` is raised after that many.
+        ``made_from`` states the run's inputs and settings as plain JSON values, and ``inputs``
+        those of each table, if it depends on less. A table is taken from the current edition, or
+        from a stopped run, if that had the same. ``max_tables`` bounds the work of this call: if
+        more remain, ``RunStoppedError`` is raised after that many.
         """
         if edition := self.finished(made_from, as_of):
             return edition
         before = self.current()
-        digest = hashlib.sha256(json.dumps(made_from, sort_keys=True).encode()).hexdigest()
-        folder = f"{before.number + 1 if before else 1:08d}-{digest[:16]}"
-        (draft,) = self._store.locations([folder])
-        written = Folder(self.spark, draft).names()
-        if not Folder(self.spark, draft).exists():
-            self._made_here.add(draft)
-        pending = [name for name in builders if name not in written]
-        later = pending[len(pending[:max_tables]) :]
-        schemas, counts = {}, dict.fromkeys(builders)
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            schemas[name] = rows.schema.jsonValue()
-            if name not in written:
-                (attempt,) = self._store.locations([self._store.write_folder(rows)])
-                Folder(self.spark, attempt).move_to(f"{draft}/{name}")
-            return self._store.reader(rows.schema).load(f"{draft}/{name}")
-
-        def write_and_count(name: str) -> None:
-            counts[name] = write(name, builders[name]()).count()
-
-        run_together(self.spark, *(partial(write_and_count, n) for n in builders if n not in later))
-        if later:
-            raise RunStoppedError(f"The run stopped before {', '.join(later)}.")
-        manifest = pa.table({"table_name": list(counts), "n_rows": list(counts.values())})
-        manifest = write(_MANIFEST, self.spark.createDataFrame(manifest).coalesce(1))
-        label = {"edition": folder, "made_from": made_from}
-        Folder(self.spark, draft).create_text(_LABEL, json.dumps(label))
-        facts = dict(label, as_of=as_of and as_of.isoformat(), n_rows=counts, schemas=schemas)
-        edition = self._store.commit(before, [folder], manifest.schema, facts)
+        earlier = before.facts if before else {"tables": {}, "latest_as_of": None}
+        digests = {name: _digest(inputs[name] if inputs else made_from) for name in builders}
+        reused = {
+            name: table
+            for name, table in earlier["tables"].items()
+            if name in digests and table["inputs"] == digests[name] and self._has_files(table)
+        }
+        due = {name: build for name, build in builders.items() if name not in reused}
+        log.info("Building %s and reusing %s", list(due), list(reused))
+        tables = reused | self._build(due, digests, before.number + 1 if before else 1, max_tables)
+
+        rows = [(name, name in due, tables[name]["n_rows"]) for name in builders]
+        manifest = pa.table(list(zip(*rows, strict=True)), ["table_name", "rebuilt", "n_rows"])
+        manifest = self.spark.createDataFrame(manifest).coalesce(1)
+        tables[MANIFEST], moment = self._write(MANIFEST, manifest), as_of and as_of.isoformat()
+        facts = {
+            "made_from": made_from,
+            "as_of": moment,
+            "latest_as_of": moment or earlier["latest_as_of"],
+            "tables": tables,
+        }
+        folders = [table["folder"] for table in tables.values()]
+        edition = self._store.commit(before, folders, manifest.schema, facts)
         self._serve(edition)
         self._expire(keep_editions)
         return edition
 
     def expired_locations(self, keep_editions: int = KEEP_EDITIONS) -> list[str]:
-        """The folders of older editions and abandoned runs. List them while no job is running."""
-        return self._store.unused_locations(keep_editions)
+        """The folders that none of the newest editions needs. List them while no job is running."""
+        return self._store.unused_locations(keep_editions) + self._fixed_paths.retired_locations()
+
+    def _build(
+        self,
+        builders: Mapping[str, Callable[[], DataFrame]],
+        digests: Mapping[str, str],
+        number: int,
+        max_tables: int | None,
+    ) -> dict[str, dict]:
+        """Write and count the tables that no earlier attempt at this edition has finished."""
+        drafts, tables = Folder(self.spark, f"{self._store.path}/drafts/{number:08d}"), {}
+        for receipt in drafts.names():
+            name, table = json.loads(drafts.read_text(receipt))
+            if name in builders and table["inputs"] == digests[name] and self._has_files(table):
+                tables[name] = table
+
+        def build(name: str) -> None:
+            table = self._write(name, builders[name]())
+            tables[name] = dict(table, inputs=digests[name], n_rows=self._load(table).count())
+            drafts.create_text(f"{uuid.uuid4().hex}.json", json.dumps([name, tables[name]]))
+
+        pending = [name for name in builders if name not in tables]
+        run_together(self.spark, *(partial(build, name) for name in pending[:max_tables]))
+        if later := [name for name in pending if name not in tables]:
+            raise RunStoppedError(f"The run stopped before {', '.join(later)}.")
+        return tables
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
+        folder = uuid.uuid4().hex
+        (location,) = self._store.locations([folder])
+        self._made_here.add(location)
+        self._store.writer(rows).save(f"{location}/{name}")
+        return {"folder": f"{folder}/{name}", "schema": rows.schema.jsonValue()}
+
+    def _load(self, table: dict) -> DataFrame:
+        reader = self._store.reader(StructType.fromJson(table["schema"]))
+        return reader.load(self._store.locations([table["folder"]]))
+
+    def _folder_of(self, table: dict) -> Folder:
+        return Folder(self.spark, *self._store.locations([table["folder"]]))
+
+    def _has_files(self, table: dict) -> bool:
+        return self._folder_of(table).exists()
+
+    def _serve(self, edition: Version) -> None:
+        """Show an edition at the fixed paths. This also repairs a stop in the middle of that."""
+        if self.is_kept(edition):
+            folders = {name: table["folder"] for name, table in edition.facts["tables"].items()}
+            label = {"edition": edition.number, "made_from": edition.facts["made_from"]}
+            self._fixed_paths.show(folders, label, partial(self.read, edition=edition))
 
     def _expire(self, keep_editions: int) -> None:
-        """Remove the expired editions that this run made itself, and name all the others."""
-        for location in self.expired_locations(keep_editions):
+        """Remove the expired tables that this run made itself, and name all the others."""
+        for location in self._store.unused_locations(keep_editions):
             if location in self._made_here:
                 Folder(self.spark, location).remove()
             else:
                 log.warning("%s has expired and can be removed", location)
 
-    def _serve(self, edition: Version) -> None:
-        """Bring an edition to the fixed path. This also repairs a stop between the two renames."""
-        location = self.location(edition)
-        if location in (self.path, None):
-            return
-        if served := self._held_at(self.path):
-            Folder(self.spark, self.path).move_to(*self._store.locations([served]))
-        elif Folder(self.spark, self.path).exists():
-            raise BarwiseError(f"{self.path} is not a report; move it away and run the job again.")
-        Folder(self.spark, location).move_to(self.path)
-
-    def _held_at(self, path: str) -> str | None:
-        folder = Folder(self.spark, path)
-        return json.loads(folder.read_text(_LABEL))["edition"] if folder.has(_LABEL) else None
+
+def _digest(value: Any) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

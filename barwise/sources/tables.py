@@ -20,7 +20,7 @@ from functools import reduce
 from itertools import groupby, islice
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,12 +109,18 @@ class Table:
         """A reader of files as this kind of table writes them."""
         return self.spark.read.format(self.file_format).options(**self.options).schema(schema)
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of such files."""
+        return rows.write.format(self.file_format).options(**self.options)
+
+    def n_stored(self, version: Version) -> int:
+        """The rows in a version's files, superseded ones too. Parquet's footers know them."""
+        return Table._load(self, version.folders, StructType.fromJson(version.schema)).count()
+
     def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write ``rows`` to a new data folder, which no reader sees until it is committed."""
         folder = uuid.uuid4().hex
-        (location,) = self.locations([folder])
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.save(location, partitionBy=partition_by)
+        self.writer(rows).save(*self.locations([folder]), partitionBy=partition_by)
         return folder
 
     def commit(
