@@ -18,6 +18,11 @@ def day_of(value: date) -> Column:
     return F.make_date(F.lit(value.year), F.lit(value.month), F.lit(value.day))
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as zone-less UTC time. A cast would give the session's local time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+
+
 def trading_date(utc_time: Column) -> Column:
     """The day at the exchange on which a UTC time falls."""
     return (utc_time + F.lit(EXCHANGE_UTC_OFFSET)).cast("date")

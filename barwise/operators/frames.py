@@ -53,6 +53,31 @@ def frames_to_bars(
     return winners.select(*per, *BAR_COLUMNS)
 
 
+def files_to_bars(frames: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The same for frames read from files, with the winner's ``download_id`` and ``fetched_at``."""
+    candidates = within_lookback(quoted_bars(frames).where(is_usable()), as_of, lookback_days)
+    winners = latest_per_key(candidates, BAR_KEY, ["fetched_at", "frame_id", "file_name"])
+    return winners.select(*BAR_COLUMNS, "download_id", "fetched_at")
+
+
+def file_status(frames: DataFrame, names: DataFrame) -> DataFrame:
+    """For each of the ``names`` of the files that ``frames`` were read from, what it gave."""
+    read = frames.groupBy("file_name").agg(
+        F.max("fetched_at").alias("modified_at"),
+        F.sum(F.array_size("quotes.close")).alias("n_quotes"),
+        F.max("error").alias("error"),
+    )
+    error = F.coalesce("error", F.when(F.col("modified_at").isNull(), "The file has no bytes."))
+    status = F.when(error.isNotNull(), "unreadable").when(F.col("n_quotes") > 0, "loaded")
+    return names.distinct().join(read, "file_name", "left").select(
+        "file_name",
+        "modified_at",
+        status.otherwise("empty").alias("status"),
+        F.zeroifnull("n_quotes").alias("n_quotes"),
+        error.alias("error"),
+    )
+
+
 def requested_tickers(downloads: DataFrame) -> DataFrame:
     """Each download's distinct tickers."""
     asked_for = F.array_distinct(F.array_compact("tickers"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import caches, feed, frames, panel, quality, sketches
+from barwise.plans.loading import load_cache_files
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
 
@@ -23,10 +24,18 @@ __all__ = [
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    cache_dir: str | None = None,
 ) -> DataFrame:
-    """Show which watchlists have no cached prices, or only some that are over 20 hours old."""
-    watchlists, files = (read_input(spark, data_dir, name) for name in ("watchlists", "csv_files"))
+    """Show which watchlists have no cached prices, or only some that are over 20 hours old.
+
+    With a ``cache_dir``, the ages are those of the files in it, none of which is opened.
+    """
+    watchlists = read_input(spark, data_dir, "watchlists")
+    files = load_cache_files(spark, data_dir, cache_dir)
     return caches.freshness(watchlists, files, as_of).drop("stored_at")
 
 

@@ -6,17 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.panel import to_histories, without_index_repeats
+from barwise.schemas import BAR_COLUMNS
+from barwise.sources import landing
+from barwise.sources.buckets import open_store
 from barwise.sources.inputs import read_input
 
 
-def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars, ready to be packed into histories. A stock's bar may still be repeated."""
+def load_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The bars of ``price_bars`` or of a job's store, ready to be packed into histories.
+
+    A stock's bar may still be repeated.
+    """
+    if store_dir:
+        return open_store(spark, store_dir).read().select(*BAR_COLUMNS)
     return without_index_repeats(read_input(spark, data_dir, "price_bars"))
 
 
-def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price store as one row per ticker, holding its dates and closes."""
-    return to_histories(load_prices(spark, data_dir))
+def load_histories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Those bars as one row per ticker, holding its dates and closes."""
+    return to_histories(load_prices(spark, data_dir, store_dir))
+
+
+def load_cache_files(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
+    """The watchlists' cached files: those in ``cache_dir``, or else those that a table lists."""
+    if cache_dir:
+        return landing.cache_files(spark, cache_dir)
+    return read_input(spark, data_dir, "csv_files")
+
+
+def load_cache_lines(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
+    """The lines of those files."""
+    if cache_dir:
+        return landing.cache_lines(spark, cache_dir)
+    return read_input(spark, data_dir, "csv_lines")
 
 
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:

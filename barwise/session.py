@@ -20,6 +20,8 @@ TUNING = {
     # (one per cached plan and per stream) would each compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark would otherwise read all buckets for one ticker, because that saves no shuffle.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # The streams' state grows with the number of tickers, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
