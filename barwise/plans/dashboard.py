@@ -27,6 +27,7 @@ __all__ = [
     "dashboard_overview",
     "dashboard_technical_charts",
     "correlation_heatmap",
+    "stock_fact_sheets",
     "date_slice_returns",
     "point_in_time_quotes",
     "export_report",
@@ -41,6 +42,25 @@ _CARDS = """watchlist_id BIGINT, card_no INT, ticker STRING, current_price DOUBL
     return_1y_pct DOUBLE, signal_scorecard STRING, last_rebased DOUBLE"""
 _CHARTS = """request_id BIGINT, ticker STRING, date DATE, bb_upper DOUBLE, bb_lower DOUBLE,
     ma_50 DOUBLE, ma_200 DOUBLE"""
+_FACT_SHEETS = """
+    WITH spans AS (
+        SELECT ticker, max(date) AS last_date, count(*) AS n_bars, avg(alpha) AS mean_alpha
+        FROM {returns} GROUP BY ticker
+    ), trends AS (
+        SELECT ticker, max_by(ma_50, date) AS ma_50, max_by(ma_200, date) AS ma_200
+        FROM {technicals} GROUP BY ticker
+    ), swings AS (
+        SELECT ticker, max_by(rolling_volatility_30d, date) AS rolling_volatility_30d
+        FROM {risk} GROUP BY ticker
+    ), moves AS (
+        SELECT ticker, count(*) AS n_anomalies, max(date) AS last_anomaly
+        FROM {anomalies} GROUP BY ticker
+    )
+    SELECT ticker, last_date, n_bars, current_price, sharpe_ratio, signal_scorecard, mean_alpha,
+           ma_50, ma_200, rolling_volatility_30d, coalesce(n_anomalies, 0) AS n_anomalies,
+           last_anomaly
+    FROM {summary} JOIN spans USING (ticker) JOIN trends USING (ticker) JOIN swings USING (ticker)
+    LEFT JOIN moves USING (ticker)"""
 
 
 def _open_report(
@@ -110,6 +130,19 @@ def correlation_heatmap(
     return correlation.heatmap_cells(report.read("correlation"))
 
 
+def stock_fact_sheets(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None, edition: int | None = None
+) -> DataFrame:
+    """Gather each stock's score, trend, risk and large moves from one edition of the report.
+
+    By default that is the current one. The five tables agree even if another is published
+    meanwhile.
+    """
+    tables = ("returns", "technicals", "risk", "summary", "anomalies")
+    report = _open_report(spark, data_dir, report_dir, *tables)
+    return report.sql(_FACT_SHEETS, report.required(edition))
+
+
 def date_slice_returns(
     spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
 ) -> DataFrame:

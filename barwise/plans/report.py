@@ -1,20 +1,34 @@
-"""The seven report tables, and the daily run that publishes them."""
+"""The seven report tables, and the daily run that publishes them.
+
+A job with a ``store_dir`` takes its bars from that store instead of ``price_bars``. From a
+``price_panel``, the tables that are computed ticker by ticker need no shuffle.
+"""
 
-import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise import __version__
 from barwise.errors import BackdatedError, BarwiseError, NoBarsError, RunStoppedError
 from barwise.functions.dates import day_of
-from barwise.operators import anomalies, correlation, indicators, panel, returns, risk, summary
+from barwise.operators import (
+    anomalies,
+    correlation,
+    fingerprints,
+    indicators,
+    panel,
+    returns,
+    risk,
+    summary,
+)
 from barwise.plans.ingest import Fetch, raw_store, stored_prices, upsert_price_store
 from barwise.plans.loading import load_histories, load_members, load_prices, single_watchlist
 from barwise.session import cached, run_together
@@ -28,7 +42,8 @@ from barwise.settings import (
     Windows,
 )
 from barwise.sources.csv_store import read_price_csv
-from barwise.sources.report import KEEP_EDITIONS, Report
+from barwise.sources.landing import landed_files
+from barwise.sources.report import KEEP_EDITIONS, MANIFEST, Report
 from barwise.sources.tables import Version, publish
 from barwise.sources.workspace import output_folder
 
@@ -37,6 +52,7 @@ __all__ = [
     "daily_refresh_restart",
     "configured_refresh",
     "build_report",
+    "refresh_report",
     "report_from_store",
     "report_editions",
     "prices_table",
@@ -50,7 +66,19 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
-TABLES = ("prices", "returns", "technicals", "risk", "summary", "correlation", "anomalies")
+# The inputs and settings that each table is computed from.
+DEPENDENCIES = {
+    "prices": ("stock_bars", "index_bars"),
+    "returns": ("stock_bars", "benchmark_bars", "benchmark"),
+    "technicals": ("stock_bars",),
+    "risk": ("stock_bars",),
+    "summary": ("stock_bars", "risk_free"),
+    "correlation": ("members", "watched_bars"),
+    "anomalies": ("stock_bars",),
+}
+TABLES = tuple(DEPENDENCIES)
+_BAR_INPUTS = ("stock_bars", "index_bars", "benchmark_bars", "watched_bars")
+_NO_PRICES = "There are no prices to report on; {} was left as it was."
 # Three days in a row, then one that comes too late.
 _EDITION_DAYS = (date(2025, 6, 19), date(2025, 6, 20), date(2025, 6, 21), date(2025, 1, 2))
 
@@ -69,11 +97,20 @@ def report_tables(
     risk_free: float = RISK_FREE_RATE,
 ) -> Iterator[dict[str, Callable[[], DataFrame]]]:
     """A builder for each of ``tables``. Inside the block they share one scan and shuffle."""
-    if "prices" in tables:
-        histories = panel.with_details_apart(panel.to_histories(prices, *panel.DETAIL_FIELDS))
-    else:
-        histories = panel.to_histories(prices)
-    builders = {
+    histories = _full_histories(prices) if "prices" in tables else panel.to_histories(prices)
+    builders = _builders(histories, members, benchmark, risk_free)
+    with cached(histories) if len(tables) > 1 else nullcontext():
+        yield {name: builders[name] for name in tables}
+
+
+def _full_histories(prices: DataFrame) -> DataFrame:
+    return panel.with_details_apart(panel.to_histories(prices, *panel.DETAIL_FIELDS))
+
+
+def _builders(
+    histories: DataFrame, members: DataFrame, benchmark: str, risk_free: float
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
         "prices": lambda: panel.prices_table(panel.with_details_inside(histories)),
         "returns": lambda: returns.returns_table(histories, benchmark),
         "technicals": lambda: indicators.technicals_table(histories),
@@ -82,8 +119,43 @@ def report_tables(
         "correlation": lambda: correlation.correlation_table(histories, members),
         "anomalies": lambda: anomalies.anomalies_table(histories),
     }
-    with cached(histories) if len(tables) > 1 else nullcontext():
-        yield {name: builders[name] for name in tables}
+
+
+def _table_inputs(state: Mapping[str, Any]) -> dict[str, list]:
+    """Each table's share of the ``state`` of all inputs. A new release rebuilds everything."""
+    return {
+        table: [__version__, *(state[name] for name in names)]
+        for table, names in DEPENDENCIES.items()
+    }
+
+
+def publish_changes(
+    report: Report,
+    prices: DataFrame,
+    members: DataFrame,
+    benchmark: str = BENCHMARK,
+    risk_free: float = RISK_FREE_RATE,
+    keep_editions: int = KEEP_EDITIONS,
+) -> Version:
+    """Publish the report of these whole inputs, computing only the tables that they change.
+
+    The fingerprints come from the same scan and shuffle as the tables. Without a bar it fails.
+    """
+    with cached(_full_histories(prices)) as histories:
+        of_bars, of_members = run_together(
+            report.spark,
+            lambda: fingerprints.of_bars(histories, members, benchmark),
+            lambda: fingerprints.of_members(members),
+        )
+        if of_bars["stock_bars"] == of_bars["index_bars"] == fingerprints.OF_NOTHING:
+            raise NoBarsError(_NO_PRICES.format(report.path))
+        state = dict(of_bars, members=of_members, benchmark=benchmark, risk_free=float(risk_free))
+        return report.publish(
+            _builders(histories, members, benchmark, risk_free),
+            made_from={"run": uuid.uuid4().hex, **state},
+            keep_editions=keep_editions,
+            inputs=_table_inputs(state),
+        )
 
 
 def daily_refresh(
@@ -106,10 +178,11 @@ def daily_refresh(
     By default it covers every ticker. ``tickers`` narrows it to those and the benchmark, and makes
     them its only watchlist; ``watched_only`` narrows it to the watchlists' members.
 
-    Returns the published summary. The report records its settings and its version of the store.
-    Starting the job again finishes a stopped run that had the same, and leaves a finished one
-    alone. A new run for a moment before the store's or the report's is refused. ``max_tables``
-    stops a run after that many tables.
+    Returns the published summary. The report records its settings, its watchlists and its version
+    of the store, and only the tables that depend on what has changed are computed again. So
+    starting the job again finishes a stopped run, and leaves a finished one alone. A new run for a
+    moment before the store's or the report's is refused. ``max_tables`` stops a run after that many
+    tables.
     """
     log.info("Daily refresh as of %s started", as_of)
     started, output_dir = time.monotonic(), output_folder(spark, output_dir)
@@ -120,6 +193,7 @@ def daily_refresh(
     settings = {
         **fetch.scope,
         "tickers": sorted(set(tickers)) or ("watched" if watched_only else "all"),
+        "members": fingerprints.of_members(members),
         "benchmark": benchmark,
         "max_age_hours": float(max_age_hours),
         "risk_free": float(risk_free),
@@ -131,10 +205,11 @@ def daily_refresh(
     if edition is None:
         version = fetch.into(store, as_of) if must_fetch else version
         made_from = {**settings, "store": version.folders}
+        inputs = _table_inputs(settings | dict.fromkeys(_BAR_INPUTS, version.folders))
         with report_tables(store.read(version), members, TABLES, benchmark, risk_free) as tables:
             edition, _ = run_together(
                 spark,
-                lambda: report.publish(tables, made_from, as_of, max_tables, keep_editions),
+                lambda: report.publish(tables, made_from, as_of, max_tables, keep_editions, inputs),
                 lambda: fetch.report(tables["prices"](), output_dir),
             )
     log.info("Daily refresh as of %s ended after %.0f s", as_of, time.monotonic() - started)
@@ -214,9 +289,10 @@ def build_report(
     """Publish the seven report tables from the stored prices, and list their row counts.
 
     Instead of ``price_bars``, the bars can come from the CSV files ``prices_csv``, or from a store
-    that another job keeps: ``store_dir`` is its ``raw_store``, ``price_store`` or ``live_prices``.
-    A store is used whatever its age; a missing one is first fetched for the day ``fetch_as_of``.
-    ``tickers`` narrows the report to those stocks and the benchmark, as its only watchlist.
+    that another job keeps: ``store_dir`` is its ``raw_store``, ``price_store``, ``price_panel`` or
+    ``live_prices``. A store is used whatever its age; a missing one is first fetched for the day
+    ``fetch_as_of``. ``tickers`` narrows the report to those stocks and the benchmark, as its only
+    watchlist.
     """
     output_dir = output_folder(spark, output_dir)
     report = report_in(spark, output_dir)
@@ -230,13 +306,39 @@ def build_report(
         prices = panel.of_tickers(prices, benchmark, *tickers)
     # Looking for a stock first reads one row, whereas index bars are deduplicated on the way.
     if panel.stocks(prices).isEmpty() and prices.isEmpty():
-        raise NoBarsError(f"There are no prices to report on; {report.path} was left as it was.")
+        raise NoBarsError(_NO_PRICES.format(report.path))
     members = single_watchlist(spark, tickers) if tickers else load_members(spark, data_dir)
     made_from = {"run": uuid.uuid4().hex, "benchmark": benchmark, "risk_free": risk_free}
     with report_tables(prices, members, TABLES, benchmark, risk_free) as tables:
         return report.manifest(report.publish(tables, made_from, keep_editions=keep_editions))
 
 
+def refresh_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    benchmark: str = BENCHMARK,
+    risk_free: float = RISK_FREE_RATE,
+    store_dir: str | None = None,
+    database: str | None = None,
+    keep_editions: int = KEEP_EDITIONS,
+) -> DataFrame:
+    """Bring the report up to date, rebuilding only the tables whose prices or members changed.
+
+    The job finds the changes itself, in ``price_bars`` or the store in ``store_dir``. The new
+    edition shares the other tables' files with the old one, and whoever is reading that can finish.
+    With a ``database``, the catalog gets a view of each table there. Returns the edition's
+    manifest, which says which tables were ``rebuilt``.
+    """
+    report = report_in(spark, output_folder(spark, output_dir))
+    prices, members = load_prices(spark, data_dir, store_dir), load_members(spark, data_dir)
+    edition = publish_changes(report, prices, members, benchmark, risk_free, keep_editions)
+    if database:
+        report.create_views(database, edition)
+    return report.read(MANIFEST, edition)
+
+
 def report_from_store(
     spark: SparkSession,
     data_dir: str,
@@ -282,7 +384,10 @@ def report_editions(
     """
     report = report_in(spark, output_folder(spark, output_dir))
     stored, members = load_prices(spark, data_dir), load_members(spark, data_dir)
-    files = hashlib.sha256(" ".join(sorted(stored.inputFiles())).encode()).hexdigest()
+    inputs = {
+        "files": fingerprints.of_files(landed_files(spark, f"{data_dir}/price_bars.parquet")),
+        "members": fingerprints.of_members(members),
+    }
     for day in days:
         prices, as_of = panel.within_lookback(stored, day), datetime(day.year, day.month, day.day)
         if prices.isEmpty():
@@ -290,7 +395,7 @@ def report_editions(
             continue
         try:
             with report_tables(prices, members) as tables:
-                made_from = {"files": files, "before": day.isoformat()}
+                made_from = {**inputs, "before": day.isoformat()}
                 report.publish(tables, made_from, as_of, keep_editions=keep_editions)
         except BackdatedError as refusal:
             log.warning("The edition of %s was refused: %s", day, refusal)
@@ -300,15 +405,16 @@ def report_editions(
 def _kept_editions(report: Report) -> DataFrame:
     """The rows that can now be read from each table of each dated edition that still has files."""
     schema = "as_of DATE, table_name STRING, n_rows BIGINT, is_current BOOLEAN"
+    current = report.current()
     counts = (
         report.read(name, edition).agg(
             day_of(datetime.fromisoformat(edition.facts["as_of"])).alias("as_of"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            F.lit(location == report.path).alias("is_current"),
+            F.lit(edition == current).alias("is_current"),
         )
         for edition in report.editions()
-        if edition.facts["as_of"] and (location := report.location(edition))
+        if edition.facts["as_of"] and report.is_kept(edition)
         for name in TABLES
     )
     return panel.union_all([report.spark.createDataFrame([], schema).limit(0), *counts])
@@ -326,9 +432,11 @@ def prices_table(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return publish(panel.prices_table(histories), f"{output_folder(spark, output_dir)}/prices")
 
 
-def returns_table(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+def returns_table(
+    spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK, store_dir: str | None = None
+) -> DataFrame:
     """Give each stock bar its daily and cumulative return, and its excess over the benchmark."""
-    return returns.returns_table(load_histories(spark, data_dir), benchmark)
+    return returns.returns_table(load_histories(spark, data_dir, store_dir), benchmark)
 
 
 def technicals_table(
@@ -341,20 +449,21 @@ def technicals_table(
     macd_signal: int = STANDARD_WINDOWS.macd_signal,
     bollinger_window: int = STANDARD_WINDOWS.bollinger,
     band_width: float = STANDARD_WINDOWS.band_width,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Give each stock bar its RSI, MACD, Bollinger bands and moving averages."""
     windows = Windows(rsi_window, macd_fast, macd_slow, macd_signal, bollinger_window, band_width)
-    return indicators.technicals_table(load_histories(spark, data_dir), windows)
+    return indicators.technicals_table(load_histories(spark, data_dir, store_dir), windows)
 
 
-def risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_table(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Give each stock bar its rolling and full-period volatility and its worst drawdown so far."""
-    return risk.risk_table(load_histories(spark, data_dir))
+    return risk.risk_table(load_histories(spark, data_dir, store_dir))
 
 
-def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_table(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Sum up each stock in one row, ending in a BUY, HOLD or SELL."""
-    return summary.summary_table(load_histories(spark, data_dir))
+    return summary.summary_table(load_histories(spark, data_dir, store_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 WITH assessed AS (
     SELECT watchlist_id, date, p, list_sort(list(p) OVER past)[:13] AS worst
     FROM portfolio_days
-    WINDOW past AS (PARTITION BY watchlist_id ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+    WINDOW past AS (
+        PARTITION BY watchlist_id ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING
+    )
     QUALIFY count(*) OVER past = 250
 )
 SELECT watchlist_id, date, p AS portfolio_return, -worst[13] AS value_at_risk,

@@ -128,9 +128,11 @@ def test_only_editions_of_this_run_are_removed_and_a_foreign_folder_stays(spark,
     target = report.report_in(spark, str(tmp_path))
     for name in ("morning", "evening"):
         target.publish(tables, name, keep_editions=1)
-    evening, morning, yesterday = map(target.location, target.editions())
-    assert (evening, morning, target.expired_locations(1)) == (target.path, None, [yesterday])
-    assert f"{yesterday} has expired" in caplog.text
+    assert [*map(target.is_kept, target.editions())] == [True, False, True]
+    yesterday = [f"{target.path}_editions/data/{name[:32]}" for name in target.required(1).folders]
+    *expired, links = target.expired_locations(1)
+    assert expired == sorted(yesterday) and "/shown/" in links
+    assert all(f"{location} has expired" in caplog.text for location in yesterday)
 
     (tmp_path / "other" / "report").mkdir(parents=True)
     with pytest.raises(BarwiseError, match="is not a report"):
@@ -199,7 +201,7 @@ def test_editions_are_at_fixed_paths_and_the_oldest_expires(spark, tmp_path, cap
     days = [date(2001, 1, 1), *days]
     counts = report.report_editions(spark, data_dir, output_dir=str(tmp_path), days=days).toArrow()
     assert "2025-06-02 was refused" in caplog.text and len(counts) == 14
-    assert len(list(tmp_path.glob("**/summary"))) == 2
+    assert len({path.resolve() for path in tmp_path.glob("**/summary")}) == 2
     for day, is_current in ((days[2], False), (days[3], True)):
         bars = f"FROM price_bars WHERE date >= '{day - timedelta(days=730)}' AND date < '{day}'"
         expected = run_sql(SQL["build_report"], data_dir, price_bars=run_sql(bars, data_dir))
