@@ -1,21 +1,24 @@
 """The vendor's unadjusted feed: checking, adjusting and merging its records."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.dates import trading_date
+from barwise.functions.dates import moment, trading_date
 from barwise.functions.numeric import finite, is_finite, rounded, whole_number
 from barwise.functions.windows import by_date
-from barwise.operators.panel import distinct_bars, within_lookback
+from barwise.operators.panel import distinct_bars, union_all, within_lookback
 from barwise.operators.ranking import latest_per_key
 from barwise.schemas import BAR_COLUMNS, BAR_KEY
 
 # Of two records of one bar, the greater in these columns is the newer.
 RECORD_ORDER = ["fetched_at", "record_id"]
 
+# The splits and dividends that a stored bar was adjusted for after it was fetched.
+_REPAIRS = "ARRAY<STRUCT<ex_date: DATE, previous_date: DATE, multiplier: DOUBLE>>"
+
 # The vendor's rounding can move an adjustment factor by a small share, plus two cents of price.
 _FACTOR_NOISE = 1e-4
 _PRICE_NOISE = 0.02
@@ -96,9 +99,21 @@ def rule_counts(records: DataFrame) -> DataFrame:
     return counts.unpivot([], counts.columns, "rule", "n_records")
 
 
-def starting_store(prices: DataFrame) -> DataFrame:
+def starting_store(prices: DataFrame, fetched_at: datetime | None = None) -> DataFrame:
     """Stored prices in the form that ``merge_bars`` takes: each bar once, and not yet changed."""
-    return distinct_bars(prices).withColumn("origin", F.lit("kept"))
+    history = {
+        "origin": F.lit("kept"),
+        "fetched_at": moment(fetched_at) if fetched_at else F.lit(None).cast("timestamp_ntz"),
+        "record_id": F.lit(None).cast("bigint"),
+        "repairs": F.array().cast(_REPAIRS),
+    }
+    return distinct_bars(prices).withColumns(history)
+
+
+def store_changes(feed: DataFrame, as_of: date) -> DataFrame:
+    """The feed's bars of the lookback in the form that ``merge_bars`` takes."""
+    bars = within_lookback(latest_records(feed), as_of)
+    return bars.withColumn("repairs", F.array().cast(_REPAIRS))
 
 
 def merge_bars(store: DataFrame, changes: DataFrame, how: str = "full") -> DataFrame:
@@ -106,35 +121,58 @@ def merge_bars(store: DataFrame, changes: DataFrame, how: str = "full") -> DataF
 
     ``action`` is what this merge did to a bar: ``kept``, ``inserted`` or ``replaced``. ``origin``
     is the first change that any merge made to it, so merging the same bars again leaves it alone,
-    and then ``is_changed`` is false. With ``how="right"`` the kept bars are left out.
+    and then ``is_changed`` is false. A bar keeps its repairs against the record that it came from.
+    With ``how="right"`` the kept bars are left out.
     """
-    new_names = {name: f"new_{name}" for name in BAR_COLUMNS if name not in BAR_KEY}
+    new_names = {name: f"new_{name}" for name in changes.columns if name not in BAR_KEY}
     paired = store.join(changes.withColumnsRenamed(new_names), BAR_KEY, how)
     is_kept, origin = F.col("new_close").isNull(), F.col("origin")
+    is_repaired = (F.size("repairs") > 0) & (F.col("record_id") == F.col("new_record_id"))
     merged = {
-        name: F.when(is_kept, F.col(name)).otherwise(F.col(new_name))
+        name: F.when(is_kept | is_repaired, F.col(name)).otherwise(F.col(new_name))
         for name, new_name in new_names.items()
     }
     action = F.when(is_kept, "kept").when(origin.isNull(), "inserted").otherwise("replaced")
     first_action = F.coalesce(F.nullif(origin, F.lit("kept")), action)
     is_changed = F.struct(*merged, origin) != F.struct(*merged.values(), first_action)
     outcome = {"origin": first_action, "action": action, "is_changed": is_changed}
-    return paired.withColumns(merged | outcome).select(*BAR_COLUMNS, *outcome)
+    return paired.withColumns(merged | outcome).select(*store.columns, "action", "is_changed")
 
 
 def corporate_actions(feed: DataFrame) -> DataFrame:
+    """Each confirmed step of an adjustment factor, with its ``action_type`` and ``ratio``."""
+    ratio = F.col("ratio")
+    is_split = F.greatest(ratio, 1 / ratio) > _SMALLEST_SPLIT
+    kind = F.when(is_split, "split").when(ratio > 1, "dividend").otherwise("other")
+    shown = kind.alias("action_type"), rounded(ratio, 4).alias("ratio")
+    return _steps(feed).select(*BAR_KEY, *shown)
+
+
+def adjustments(feed: DataFrame) -> DataFrame:
+    """The same steps unrounded, as the ``multiplier`` of all prices before their ``ex_date``."""
+    ex_date, multiplier = F.col("date").alias("ex_date"), (1 / F.col("ratio")).alias("multiplier")
+    return _steps(feed).select("ticker", ex_date, "previous_date", multiplier)
+
+
+def _steps(feed: DataFrame) -> DataFrame:
     """The dates from which a ticker's adjustment factor settles on a new level.
 
-    ``ratio`` is what earlier prices were divided by: 2 for a two-for-one split, and a little over
-    1 for a dividend. Only bars of one fetch are compared, because only they were adjusted at the
-    same moment, and only if no other bar lies between them, or the date would be a guess. A bad
-    record makes a step too, so both levels must be confirmed: by the bars either side, or by
-    another fetch that shows the same step.
+    ``ratio`` is what earlier prices were divided by: 2 for a two-for-one split, and a little over 1
+    for a dividend. Only bars of one fetch are compared, because only they were adjusted at the same
+    moment, and only if no other bar lies between them, or the date would be a guess. A bad record
+    makes a step too, so both levels must be confirmed: by the bars either side, in that fetch or in
+    their newest versions, or by another fetch that shows the same step. A record dated after its
+    own fetch is no evidence.
     """
-    fetched = latest_per_key(usable_records(feed), [*BAR_KEY, "fetched_at"], ["record_id"])
-    calendar = usable_records(feed).select(BAR_KEY).distinct()
+    records = usable_records(feed).where(~rules()["future_time"])
+    fetched = latest_per_key(records, [*BAR_KEY, "fetched_at"], ["record_id"])
+    calendar = records.select(BAR_KEY).distinct()
     calendar = calendar.withColumn("previous_date", F.lag("date").over(by_date()))
-    priced = fetched.where((finite(F.col("close")) > 0) & (F.col("adj_close") > 0))
+    # The newest versions count as one more fetch without a time, which can only confirm.
+    newest = latest_per_key(records, BAR_KEY, RECORD_ORDER).drop("fetched_at")
+    priced = union_all([fetched, newest])
+    priced = priced.where((finite(F.col("close")) > 0) & (F.col("adj_close") > 0))
+    is_fetch, has_both_levels = F.col("fetched_at").isNotNull(), F.col("n_level") == 2
 
     in_fetch = Window.partitionBy("ticker", "fetched_at").orderBy("date")
     factor, ratio, noise = _adjustment_factor(), F.col("ratio"), F.col("noise")
@@ -149,16 +187,12 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
     steps = (
         priced.withColumns(compared)
         .withColumns({name: count.over(around) for name, count in nearby.items()})
-        .where(is_step & (F.col("n_steps") == 1))
+        .where(is_step & (F.col("n_steps") == 1) & (is_fetch | has_both_levels))
         .where(F.datediff("date", "previous_date") <= _LONGEST_GAP_DAYS)
         .join(calendar, calendar.columns, "semi")
     )
     by_ratio = Window.partitionBy(*BAR_KEY).orderBy("ratio", "fetched_at")
     gaps = (F.abs(other(ratio).over(by_ratio) / ratio - 1) for other in (F.lag, F.lead))
-    is_confirmed = (F.col("n_level") == 2) | (F.least(*gaps) <= noise)
+    is_confirmed = is_fetch & (has_both_levels | (F.least(*gaps) <= noise))
     confirmed = steps.withColumn("is_confirmed", is_confirmed).where("is_confirmed")
-
-    is_split = F.greatest(ratio, 1 / ratio) > _SMALLEST_SPLIT
-    kind = F.when(is_split, "split").when(ratio > 1, "dividend").otherwise("other")
-    actions = latest_per_key(confirmed, BAR_KEY, ["fetched_at"])
-    return actions.select(*BAR_KEY, kind.alias("action_type"), rounded(ratio, 4).alias("ratio"))
+    return latest_per_key(confirmed, BAR_KEY, ["fetched_at"])

@@ -45,7 +45,7 @@ def summary_changes(
 ) -> DataFrame:
     """List the stocks whose trend or scorecard the feed changes, and those it adds or retires."""
     stored = panel.stocks(read_input(spark, data_dir, "price_bars"))
-    changes = panel.stocks(feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of))
+    changes = panel.stocks(feed.store_changes(read_input(spark, data_dir, "vendor_bars"), as_of))
     merged = panel.within_lookback(feed.merge_bars(feed.starting_store(stored), changes), as_of)
     return summary.summary_changes(
         old=summary.summary_table(panel.to_histories(stored)),

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from barwise.errors import NoBarsError
 from barwise.functions.dates import day_of, in_lookback, moment
 from barwise.operators import caches, csv_lines, feed, frames, panel, quality, versions
-from barwise.plans.loading import single_watchlist
+from barwise.plans.loading import load_cache_files, load_cache_lines, load_prices, single_watchlist
 from barwise.schemas import BAR_COLUMNS, BAR_KEY
 from barwise.session import cached, run_together
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF, LOOKBACK_DAYS, MAX_STORE_AGE
+from barwise.sources.buckets import open_store
 from barwise.sources.csv_store import CsvStore
 from barwise.sources.inputs import read_input
-from barwise.sources.tables import GroupedTable, KeyedTable, Version, by_month, open_table, publish
+from barwise.sources.tables import GroupedTable, KeyedTable, Version, by_month, publish
 from barwise.sources.workspace import materialise, output_folder
 
 __all__ = [
@@ -124,23 +125,31 @@ def stored_prices(
     spark: SparkSession, data_dir: str, store_dir: str, output_dir: str, fetch_as_of: date | None
 ) -> DataFrame:
     """The current bars of any store that a job keeps. A missing one is fetched, if asked for."""
-    if fetch_as_of and open_table(spark, store_dir).current() is None:
+    if fetch_as_of and open_store(spark, store_dir).current() is None:
         fetch = Fetch(spark, data_dir)
         bars = materialise(fetch.bars(fetch_as_of))
         if bars.isEmpty():
             raise NoBarsError(f"The vendor gave no usable bar; {store_dir} was not made.")
-        price_store(spark, store_dir).upsert(feed.starting_store(bars))
+        fetched_at = datetime(fetch_as_of.year, fetch_as_of.month, fetch_as_of.day)
+        price_store(spark, store_dir).upsert(feed.starting_store(bars, fetched_at))
         fetch.report(bars, output_dir)
-    return open_table(spark, store_dir).read().select(*BAR_COLUMNS)
+    return load_prices(spark, data_dir, store_dir)
 
 
-def load_raw_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_raw_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cache_dir: str | None = None,
+) -> DataFrame:
     """Type the lines of the cached CSV files, and set malformed ones aside.
 
-    Returns the table ``csv_bars``. The malformed lines go to ``csv_quarantine``.
+    Returns the table ``csv_bars``. The malformed lines go to ``csv_quarantine``. With a
+    ``cache_dir``, the files in it are read instead of the table ``csv_lines``.
     """
     output_dir = output_folder(spark, output_dir)
-    parsed = csv_lines.parse_lines(read_input(spark, data_dir, "csv_lines"))
+    parsed = csv_lines.parse_lines(load_cache_lines(spark, data_dir, cache_dir))
     bars, _ = run_together(
         spark,
         lambda: publish(csv_lines.good_bars(parsed), f"{output_dir}/csv_bars"),
@@ -155,17 +164,19 @@ def load_or_refresh(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Serve each watchlist from its cache while that is fresh, or else from its latest download.
 
     Downloaded bars replace that watchlist's store, which is then fresh for as long as a cache is.
     No other store is written, so a watchlist whose download failed keeps what it had. Returns the
     table ``serving_report``, which says for each watchlist whether its bars came from its ``cache``
-    or the ``vendor``, or whether it ``failed``.
+    or the ``vendor``, or whether it ``failed``. With a ``cache_dir``, the caches are the files in
+    it.
     """
     output_dir = output_folder(spark, output_dir)
-    state, rebuilt = _rebuild_stale_stores(spark, data_dir, output_dir, as_of)
-    lines = read_input(spark, data_dir, "csv_lines")
+    state, rebuilt = _rebuild_stale_stores(spark, data_dir, cache_dir, output_dir, as_of)
+    lines = load_cache_lines(spark, data_dir, cache_dir)
     served = panel.union_all([caches.cached_bars(state.where(~F.col("is_stale")), lines), rebuilt])
     return publish(caches.serving_report(state, served), f"{output_dir}/serving_report")
 
@@ -176,26 +187,26 @@ def watchlist_prices(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the stale watchlist stores, then list the bars that every store holds.
 
     ``stored_at`` is the age of a store: it is still old where the download failed.
     """
     output_dir = output_folder(spark, output_dir)
-    state, _ = _rebuild_stale_stores(spark, data_dir, output_dir, as_of)
-    from_files = caches.cached_bars(state, read_input(spark, data_dir, "csv_lines"))
+    state, _ = _rebuild_stale_stores(spark, data_dir, cache_dir, output_dir, as_of)
+    from_files = caches.cached_bars(state, load_cache_lines(spark, data_dir, cache_dir))
     return caches.newest_stores(state, from_files, rebuilt_stores(spark, output_dir).read())
 
 
 def _rebuild_stale_stores(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime
+    spark: SparkSession, data_dir: str, cache_dir: str | None, output_dir: str, as_of: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Return each watchlist's cache state, and the fresh downloaded bars of the stale ones."""
-    watchlists, files, downloads, vendor_frames = (
-        read_input(spark, data_dir, name)
-        for name in ("watchlists", "csv_files", "downloads", "vendor_frames")
+    watchlists, downloads, vendor_frames = (
+        read_input(spark, data_dir, name) for name in ("watchlists", "downloads", "vendor_frames")
     )
-    state = caches.freshness(watchlists, files, as_of)
+    state = caches.freshness(watchlists, load_cache_files(spark, data_dir, cache_dir), as_of)
     stale = state.where("is_stale").select("watchlist_id")
     stores = rebuilt_stores(spark, output_dir)
 
@@ -265,15 +276,15 @@ def upsert_price_store(
     """Merge new, late and restated feed bars into the price store, and expire the oldest bars.
 
     The first run starts the table ``price_store`` from the stored prices. A run writes only the
-    bars that differ and the month in which the lookback begins, and readers switch from the old
-    rows to the merged ones in one step. Returns the table, with each bar's ``origin``;
+    bars that have a new record and the month in which the lookback begins, and readers switch from
+    the old rows to the merged ones in one step. Returns the table, with each bar's ``origin``;
     ``merge_report`` counts the bars that this run inserted, replaced and deleted.
     """
     output_dir = output_folder(spark, output_dir)
     store = price_store(spark, f"{output_dir}/price_store")
     if store.current() is None:
         store.upsert(feed.starting_store(read_input(spark, data_dir, "price_bars")))
-    changes = materialise(feed.feed_to_bars(read_input(spark, data_dir, "vendor_bars"), as_of))
+    changes = materialise(feed.store_changes(read_input(spark, data_dir, "vendor_bars"), as_of))
     touched = store.read_parts_of(changes).join(changes.select(BAR_KEY), BAR_KEY, "semi")
     merged = materialise(feed.merge_bars(touched, changes, how="right"))
 
@@ -282,10 +293,10 @@ def upsert_price_store(
     actions = ("inserted", "replaced", "deleted")
     totals = (F.count_if(F.col("action") == action).alias(f"n_{action}") for action in actions)
     counts = merged.select("action").union(deleted).agg(*totals)
-    after = store.upsert(merged.where("is_changed").select(*BAR_COLUMNS, "origin"), is_expired)
+    after = store.upsert(merged.where("is_changed").drop("action", "is_changed"), is_expired)
     counts = publish(counts, f"{output_dir}/merge_report").first()
     log.info("Merged the feed into the price store: %s", counts.asDict())
-    return store.read(after)
+    return store.read(after).select(*BAR_COLUMNS, "origin")
 
 
 def bar_version_history(

@@ -1,33 +1,7 @@
 -- List the splits and dividends for which the vendor has restated a ticker's past.
--- uses: usable_records
-WITH fetched AS (
-    SELECT * FROM usable_records
-    QUALIFY record_id = max(record_id) OVER (PARTITION BY ticker, fetched_at, date)
-), compared AS (
-    SELECT *, (adj_close / close) / lag(adj_close / close) OVER w AS step,
-           1e-4 + 0.02 / least(adj_close, lag(adj_close) OVER w) AS noise,
-           abs(step - 1) > noise AS is_step, lag(date) OVER w AS previous_date
-    FROM fetched WHERE isfinite(close) AND close > 0 AND adj_close > 0
-    WINDOW w AS (PARTITION BY ticker, fetched_at ORDER BY date)
-), lone_steps AS (
-    SELECT *, lag(is_step) OVER w AS step_before, lead(is_step) OVER w AS step_after
-    FROM compared WINDOW w AS (PARTITION BY ticker, fetched_at ORDER BY date)
-    QUALIFY is_step AND step_before IS NOT TRUE AND step_after IS NOT TRUE
-), steps AS (
-    SELECT * FROM lone_steps s
-    WHERE date - previous_date <= 30 AND NOT EXISTS (
-        FROM usable_records r
-        WHERE r.ticker = s.ticker AND r.date > s.previous_date AND r.date < s.date
-    )
-)
+-- uses: factor_steps
 SELECT ticker, date,
        CASE WHEN step > 1.2 OR step < 1 / 1.2 THEN 'split' WHEN step > 1 THEN 'dividend'
             ELSE 'other' END AS action_type,
        round_even(step * 10000, 0) / 10000 AS ratio
-FROM steps s
-WHERE (NOT step_before AND NOT step_after) OR EXISTS (
-    FROM steps o
-    WHERE (o.ticker, o.date) = (s.ticker, s.date) AND o.fetched_at <> s.fetched_at
-        AND abs(o.step / s.step - 1) <= s.noise
-)
-QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY ticker, date)
+FROM factor_steps

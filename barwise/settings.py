@@ -1,7 +1,7 @@
 """Market conventions and the default parameters of every metric."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 # Tickers with this prefix are indexes; all others are stocks.
 INDEX_PREFIX = "^"
@@ -12,6 +12,8 @@ EXCHANGE_UTC_OFFSET = timedelta(hours=5, minutes=30)
 # Jobs never read the clock, so that any run can be repeated. This UTC moment is "now" for a
 # job that is not given one.
 DEFAULT_AS_OF = datetime(2025, 7, 3, 12)
+# The last day whose splits and dividends the table ``price_bars`` is adjusted for.
+PRICES_ADJUSTED_AS_OF = date(2025, 6, 20)
 LOOKBACK_DAYS = 730
 MAX_STORE_AGE = timedelta(hours=20)
 # A bar that is fetched later than this after its own time counts as old.
