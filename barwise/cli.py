@@ -15,13 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from barwise.errors import BarwiseError
-from barwise.jobs import JOBS
+from barwise.jobs import FILE_JOBS, JOBS
 from barwise.session import build_session
 
 # A parameter of any other type can only be given from Python.
 _TYPED_KINDS = (str, int, float, bool, date, datetime)
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
+_ALL: Jobs = JOBS | FILE_JOBS
 
 
 def utc_moment(text: str) -> datetime:
@@ -52,20 +53,20 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
         )
 
 
-def build_parser(jobs: Jobs = JOBS, program: str = "barwise") -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = _ALL, program: str = "barwise") -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of input tables")
+        command.add_argument("data_dir", help="folder of input tables or files")
         command.add_argument("--save", metavar="PATH", help="new folder for the result, as Parquet")
         _add_job_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "barwise") -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = _ALL, program: str = "barwise") -> int:
     """Run one job, then save its result or print the first rows. Return the exit status."""
     options: dict[str, Any] = vars(build_parser(jobs, program).parse_args(argv))
     job, data_dir, save = jobs[options.pop("job")], options.pop("data_dir"), options.pop("save")

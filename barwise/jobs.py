@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from barwise.plans import (
     audits,
+    correlations,
     dashboard,
     history,
     ingest,
@@ -16,6 +17,7 @@ from barwise.plans import (
     performance,
     report,
     signals,
+    stores,
     watchlists,
 )
 from barwise.streaming import bars, feed
@@ -23,8 +25,10 @@ from barwise.streaming import bars, feed
 MODULES = (
     report,
     ingest,
+    stores,
     audits,
     history,
+    correlations,
     performance,
     signals,
     watchlists,
@@ -37,6 +41,8 @@ MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
 }
+# The jobs above read the input tables. These read a folder of the vendor's files instead.
+FILE_JOBS: dict[str, Callable[..., DataFrame]] = {"load_wide_files": stores.load_wide_files}
 
 
 def _sql_files() -> dict[str, str]:
