@@ -1,19 +1,24 @@
 """Live indicators, risk, alerts and monthly bars from arriving daily bars.
 
-The state of a stock is its history, built by a streaming aggregate that drops repeats before the
-shuffle. Each micro-batch hands over the histories it touched, and the batch operators recompute
-those stocks. A late bar therefore revises everything after it, exactly as a batch run would.
+For the indicators, a stock's state has a fixed size, and each bar in order advances it. For risk
+and alerts it is the stock's history, built by a streaming aggregate that drops repeats before the
+shuffle; each micro-batch hands over the histories it touched, and the batch operators recompute
+those stocks. Either way a late bar revises everything after it, exactly as a batch run would.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.labels import SCORECARD_INDICATORS, scorecard
-from barwise.operators import anomalies, indicators, panel, risk
+from barwise.functions.series import nth_latest
+from barwise.operators import anomalies, continuation, indicators, panel, risk
+from barwise.schemas import BAR_KEY
+from barwise.sources.closes import TICKER_BUCKETS, of_same_tickers
 from barwise.sources.inputs import stream_input
-from barwise.sources.tables import KeyedTable
+from barwise.sources.tables import KeyedTable, by_ticker
 from barwise.sources.workspace import output_folder
 from barwise.streaming.sinks import keep_current
 
@@ -43,21 +48,43 @@ def stream_indicators(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    n_buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
-    """Keep each stock's latest RSI, MACD and scorecard current."""
+    """Keep each stock's latest RSI, MACD and scorecard current.
 
-    def latest(histories: DataFrame) -> DataFrame:
-        return indicators.with_latest_indicators(histories).select(
-            "ticker",
-            "date",
-            F.size("bars").cast("bigint").alias("n_bars"),
-            *SCORECARD_INDICATORS,
-            scorecard().alias("signal_scorecard"),
-        )
-
-    prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
-    path = f"{output_folder(spark, output_dir)}/live_indicators"
-    return _per_stock(prices, path, latest, poll_seconds)
+    A stock's row holds its running averages and last 50 closes, so a bar in order costs the same
+    however long the history is. Bars are also appended to ``indicator_closes``, in ``n_buckets`` by
+    ticker, which is read only to replay the stocks that get an earlier bar.
+    """
+    output_dir, part = output_folder(spark, output_dir), by_ticker(n_buckets)
+    closes = KeyedTable(spark, f"{output_dir}/indicator_closes", BAR_KEY, part=part)
+    live = KeyedTable(spark, f"{output_dir}/live_indicators", ["ticker"], max_folders=2, part=part)
+    prices = panel.stocks(stream_input(spark, data_dir, "price_bars", files_per_batch))
+    changes = partial(_changed_indicators, closes, live)
+    rows = keep_current(live, prices.select(*BAR_KEY, "close"), changes, poll_seconds)
+    return rows.drop("momentum", "tail")
+
+
+def _changed_indicators(closes: KeyedTable, live: KeyedTable, batch: DataFrame) -> DataFrame:
+    arrived = closes.last_changes(closes.upsert(batch.distinct()))
+    if live.current():
+        known = of_same_tickers(live, arrived).select("ticker", "momentum", "tail")
+        advanced = continuation.advanced_states(panel.to_histories(arrived), known)
+        replayed = panel.to_histories(of_same_tickers(closes, advanced.where("needs_replay")))
+        in_order = advanced.where(~F.col("needs_replay")).drop("needs_replay")
+        states = in_order.unionByName(continuation.live_states(replayed))
+    else:
+        states = continuation.live_states(panel.to_histories(arrived))
+    readings = indicators.latest_readings(F.col("tail.close"), F.col("momentum"))
+    return states.withColumns(readings).select(
+        "ticker",
+        nth_latest(F.col("tail.date")).alias("date"),
+        F.col("momentum.n_bars").cast("bigint").alias("n_bars"),
+        *SCORECARD_INDICATORS,
+        scorecard().alias("signal_scorecard"),
+        "momentum",
+        "tail",
+    )
 
 
 def stream_running_risk(

@@ -14,7 +14,9 @@ from barwise.operators import csv_lines, feed, panel, returns, watchlists
 from barwise.operators.ranking import latest_per_key, top_per_group
 from barwise.operators.skew import fan_out_join
 from barwise.schemas import BAR_KEY
+from barwise.session import cached
 from barwise.settings import BENCHMARK, MAX_BAR_DELAY
+from barwise.sources.closes import TICKER_BUCKETS, MonthlyCloses, of_same_tickers
 from barwise.sources.files import Folder
 from barwise.sources.inputs import read_input, stream_input
 from barwise.sources.tables import KeyedTable, by_month, by_ticker
@@ -29,9 +31,6 @@ __all__ = [
     "stream_feed_health",
 ]
 
-# Aim for about a gigabyte of closes per bucket. A table keeps the number that it started with.
-TICKER_BUCKETS = 16
-
 _CLOSE_COLUMNS = ("date", "close", *feed.RECORD_ORDER)
 _RETURN_COLUMNS = ("date", "ticker", "daily_return")
 _HEALTH_COUNTS = ("n_records", "n_unusable", "n_old")
@@ -103,16 +102,10 @@ def stream_watchlist_quotes(
     return keep_current(cards, records, partial(_changed_cards, recent, members), poll_seconds)
 
 
-def _of_same_tickers(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """What a table that is laid out by ticker holds for the tickers of ``rows``."""
-    tickers = rows.select("ticker").distinct()
-    return table.read_parts_of(tickers).join(tickers, "ticker", "semi")
-
-
 def _changed_cards(recent: KeyedTable, members: KeyedTable, batch: DataFrame) -> DataFrame:
     closes = feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)
     if recent.current():
-        touched = _of_same_tickers(recent, feed.usable_records(batch))
+        touched = of_same_tickers(recent, feed.usable_records(batch))
         versions = closes.unionByName(touched.select("ticker", F.inline("bars")))
         closes = latest_per_key(versions, BAR_KEY, feed.RECORD_ORDER)
     last_two = (
@@ -122,7 +115,7 @@ def _changed_cards(recent: KeyedTable, members: KeyedTable, batch: DataFrame) ->
     )
     changed = recent.last_changes(recent.upsert(last_two))
     latest, previous = nth_latest(F.col("bars")), nth_latest(F.col("bars"), 2)
-    followers = _of_same_tickers(members, changed)
+    followers = of_same_tickers(members, changed)
     return fan_out_join(followers, changed, ["ticker"], spread_by="watchlist_id").select(
         *watchlists.MEMBER_KEY,
         latest["date"].alias("date"),
@@ -143,14 +136,13 @@ def stream_benchmark_alpha(
 ) -> DataFrame:
     """Keep each stock bar's return and its excess over the benchmark current.
 
-    A bar that arrives changes its own return and that of its ticker's next bar. Only those rows
-    are rewritten, and for the benchmark, all stocks' rows of those two dates. The closes lie in
-    ``n_buckets`` by ticker and the results in months, and a batch reads only those that it touches.
+    A bar that arrives changes its own return and that of its ticker's next bar. Only those rows are
+    rewritten, and for the benchmark, all stocks' rows of those two dates. Closes and results lie in
+    months, and a batch reads only those that it changes. The close before a month comes from an
+    index in ``n_buckets`` by ticker.
     """
     output_dir = output_folder(spark, output_dir)
-    closes = KeyedTable(
-        spark, f"{output_dir}/live_closes", BAR_KEY, feed.RECORD_ORDER, part=by_ticker(n_buckets)
-    )
+    closes = MonthlyCloses(spark, f"{output_dir}/live_closes", feed.RECORD_ORDER, n_buckets)
     alphas = KeyedTable(spark, f"{output_dir}/live_alpha", BAR_KEY, part=by_month())
     records = stream_input(spark, data_dir, "vendor_bars", files_per_batch)
     changes = partial(_changed_alphas, closes, alphas, benchmark)
@@ -158,11 +150,13 @@ def stream_benchmark_alpha(
 
 
 def _changed_alphas(
-    closes: KeyedTable, alphas: KeyedTable, benchmark: str, batch: DataFrame
+    closes: MonthlyCloses, alphas: KeyedTable, benchmark: str, batch: DataFrame
 ) -> DataFrame:
-    version = closes.upsert(feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS))
-    arrived = closes.last_changes(version).select(*BAR_KEY, F.lit(True).alias("arrived"))
-    touched = _of_same_tickers(closes, arrived)
+    with cached(feed.latest_records(batch).select("ticker", *_CLOSE_COLUMNS)) as latest:
+        version = closes.add(latest)
+    arrived = closes.bars.last_changes(version).select(*BAR_KEY, F.lit(True).alias("arrived"))
+    months = closes.months_affected_by(arrived)
+    touched = closes.read_with_previous(months)
     moved = (
         returns.with_daily_return(touched.join(arrived, BAR_KEY, "left"))
         .withColumn("moved", F.col("arrived") | F.lag("arrived").over(by_date()))
@@ -174,7 +168,7 @@ def _changed_alphas(
         dates = panel.of_tickers(moved, benchmark).select("date")
         same_dates = alphas.read_parts_of(dates).join(F.broadcast(dates), "date", "semi")
         redo = redo.union(same_dates.join(redo, BAR_KEY, "anti").select(*_RETURN_COLUMNS))
-    known = closes.read_parts_of(closes.spark.range(1).select(F.lit(benchmark).alias("ticker")))
+    known = closes.read_with_previous(months.withColumn("ticker", F.lit(benchmark)).distinct())
     market = returns.benchmark_returns(panel.to_histories(known), benchmark)
     return returns.with_benchmark(redo, market)
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from barwise.jobs import JOBS, sql_statements
 from barwise.schemas import SCHEMAS
+from barwise.sources.closes import of_same_tickers
 from barwise.sources.tables import KeyedTable, Table, open_table
 from barwise.streaming import bars, feed
 from tests import awkward
@@ -67,36 +68,87 @@ def test_table_is_right_after_each_run_and_after_a_crash(spark, tmp_path, monkey
     assert_same_rows(run(), run_sql(SQL[name], data_dir))
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_benchmark_alpha", "stream_watchlist_quotes", "stream_feed_health"]
-)
-def test_a_batch_of_one_record_opens_only_the_parts_it_touches(spark, tmp_path, monkeypatch, name):
-    def record(number, symbol):
-        moment = datetime(2024, 1 + number % 6, 2)
-        return number, moment, symbol, moment, *[1.0 + number] * 6
+def parts_opened_by(spark, name: str, data_dir: Path) -> set[tuple[str, str]]:
+    """Run a job once more, check its table, and say which parts its batch read of which table."""
 
     def watched(table, folders, schema):
-        opened.update((table.path, folder.partition("/")[2]) for folder in folders)
+        opened.update((Path(table.path).name, folder.partition("/")[2]) for folder in folders)
         return load(table, folders, schema)
 
     def upsert_and_note(table, changes):
         version = upsert(table, changes)
-        by_the_last_write[:] = opened
+        by_the_last_write.update(opened)
         return version
 
-    symbols, output = ["^IDX", *(f"S{n}" for n in range(30))], str(tmp_path / "out")
-    land(tmp_path, "watchlist_members", [(1, symbol, n) for n, symbol in enumerate(symbols, 1)])
-    land(tmp_path, "vendor_bars", [record(n, symbols[n // 6]) for n in range(6 * len(symbols))])
-    JOBS[name](spark, str(tmp_path), output_dir=output)
-    land(tmp_path, "vendor_bars", [record(999, "S7")])
-
-    opened, by_the_last_write, load, upsert = set(), [], Table._load, KeyedTable.upsert
-    monkeypatch.setattr(Table, "_load", watched)
-    monkeypatch.setattr(KeyedTable, "upsert", upsert_and_note)
-    result = JOBS[name](spark, str(tmp_path), output_dir=output)
-    assert_same_rows(result, run_sql(SQL[name], tmp_path))
-    # The record's own part of each side table, and the benchmark's.
-    assert 1 <= len(by_the_last_write) <= 2 and all(part for _, part in by_the_last_write)
+    opened, by_the_last_write, load, upsert = set(), set(), Table._load, KeyedTable.upsert
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_load", watched)
+        patch.setattr(KeyedTable, "upsert", upsert_and_note)
+        result = JOBS[name](spark, str(data_dir), output_dir=str(data_dir / "out"))
+    assert_same_rows(result, run_sql(SQL[name], data_dir))
+    return by_the_last_write
+
+
+def monthly_record(number: int, symbol: str, day_of_month: int = 2) -> tuple:
+    moment = datetime(2024, 1 + number % 6, day_of_month)
+    return number, moment, symbol, moment, *[1.0 + number] * 6
+
+
+def start_with_six_months(spark, name: str, data_dir: Path) -> list[str]:
+    symbols = ["^IDX", *(f"S{n}" for n in range(30))]
+    records = [monthly_record(n, symbols[n // 6]) for n in range(6 * len(symbols))]
+    land(data_dir, "watchlist_members", [(1, symbol, n) for n, symbol in enumerate(symbols, 1)])
+    land(data_dir, "vendor_bars", [*records, monthly_record(600, "HALTED")])
+    JOBS[name](spark, str(data_dir), output_dir=str(data_dir / "out"))
+    return symbols
+
+
+@pytest.mark.parametrize("name", ["stream_watchlist_quotes", "stream_feed_health"])
+def test_a_batch_of_one_record_opens_only_the_parts_it_touches(spark, tmp_path, name):
+    start_with_six_months(spark, name, tmp_path)
+    land(tmp_path, "vendor_bars", [monthly_record(999, "S7")])
+    opened = parts_opened_by(spark, name, tmp_path)
+    # The record's own part of each side table.
+    assert 1 <= len(opened) <= 2 and all(part for _, part in opened)
+
+
+def test_excess_returns_open_only_the_months_that_a_batch_changes(spark, tmp_path):
+    def months_opened() -> set[int]:
+        opened = parts_opened_by(spark, name, tmp_path)
+        return {int(part[-2:]) for table, part in opened if table != "live_closes_index"}
+
+    name = "stream_benchmark_alpha"
+    everyone = [*start_with_six_months(spark, name, tmp_path), "HALTED"]
+    evening = [monthly_record(1001 + 6 * n, symbol, 3) for n, symbol in enumerate(everyone)]
+    land(tmp_path, "vendor_bars", evening)
+    assert months_opened() == {6}
+    land(tmp_path, "vendor_bars", [monthly_record(2000, "HALTED")])
+    assert months_opened() == {3, 6}
+
+
+def test_bars_in_order_advance_a_small_state_and_late_ones_replay(spark, tmp_path, monkeypatch):
+    def histories_read(*arriving: tuple) -> set[str]:
+        replayed.clear()
+        land(tmp_path, "price_bars", list(arriving))
+        result = bars.stream_indicators(spark, str(tmp_path), output_dir=output, n_buckets=2)
+        assert_same_rows(result, run_sql(SQL["stream_indicators"], tmp_path))
+        return replayed
+
+    def watched(table, rows):
+        found = of_same_tickers(table, rows)
+        if table.path.endswith("indicator_closes") and found.inputFiles():
+            replayed.update(ticker for (ticker,) in found.select("ticker").collect())
+            assert replayed
+        return found
+
+    replayed, output = set(), str(tmp_path / "out")
+    monkeypatch.setattr(bars, "of_same_tickers", watched)
+    a, b, new = (bar_rows({name: [100 + n * n % 17 for n in range(130)]}) for name in "ABN")
+    assert histories_read(*a[:120], *b[:5], *b[6:120]) == set()
+    assert histories_read(*a[110:125], *b[120:122], *new[:60]) == set()
+    assert histories_read(a[125], b[5], b[122]) == {"B"}
+    states = open_table(spark, f"{output}/live_indicators").read()
+    assert {len(tail) for (tail,) in states.select("tail").collect()} == {50}
 
 
 def test_a_late_bar_withdraws_an_alert(spark, tmp_path):
