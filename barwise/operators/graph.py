@@ -1,9 +1,10 @@
 """Connected groups and the maximum spanning forest of a graph of correlated stocks.
 
-Both come from Borůvka's contraction: in each pass every node takes its strongest edge, and the
-nodes so joined become one, which at least halves their number. Each pass is written to the
-shared folder, so a lost executor costs one pass at most. The passes run until no edge is left,
-and the joins that relabel a giant group are spread over many tasks.
+The groups are the graph's components. The forest comes from Borůvka's contraction: in each pass
+every node takes its strongest edge, and the nodes so joined become one, which at least halves their
+number. Each pass is written to the shared folder, so a lost executor costs one pass at most. The
+passes run until no edge is left, and the joins that relabel a giant group are spread over many
+tasks.
 
 Edges have ``ticker_a``, ``ticker_b`` and ``correlation``; ties go to the smaller tickers.
 """
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.components import connected_components
+from barwise.operators.components import connected_components, with_component
 from barwise.operators.panel import union_all
 from barwise.operators.ranking import top_per_group
 from barwise.operators.skew import fan_out_join
@@ -37,13 +38,11 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
 def connected_groups(tickers: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ticker, the smallest ticker and the size of the group that edges tie it into."""
-    labelled = tickers.withColumn("group", F.col("ticker"))
-    for step in _contract(edges):
-        labelled = materialise(_relabel(labelled, "group", step.merges, spread_by="ticker"))
-    groups = labelled.groupBy("group").agg(
-        F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
-    )
-    return fan_out_join(labelled, groups, ["group"], spread_by="ticker").drop("group")
+    roots = connected_components(materialise(edges.select("ticker_a", "ticker_b")))
+    labelled = materialise(with_component(tickers, "ticker", roots, "cluster_ticker"))
+    sizes = labelled.groupBy("cluster_ticker").agg(F.count("*").alias("cluster_size"))
+    sized = fan_out_join(labelled, sizes, ["cluster_ticker"], spread_by="ticker")
+    return sized.select(*labelled.columns, "cluster_size")
 
 
 def _strongest_first() -> list[Column]:

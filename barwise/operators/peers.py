@@ -78,6 +78,7 @@ def verified_candidates(
     so a crowd of similar stocks costs a few pairs each and no candidate is ever cut off.
     """
     returns = varying_stock_returns(histories)
+    signatures = signatures.for_market(returns.count())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(batches, block_size):

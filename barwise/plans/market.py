@@ -62,11 +62,12 @@ def most_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_peers(
-    spark: SparkSession, data_dir: str, *, at_least: float = 0.7, bucket_bits: int = 8
+    spark: SparkSession, data_dir: str, *, at_least: float = 0.7, bucket_bits: int | None = None
 ) -> DataFrame:
     """Find most of each stock's strongly correlated peers without comparing every pair.
 
-    More ``bucket_bits`` suit a larger market. They change the work, and not the share found.
+    Unless given, ``bucket_bits`` grow with the market, so that an ever smaller share of all pairs
+    meets. They change the work, and not the share of peers found.
     """
     signatures = Signatures(at_least, bucket_bits)
     return peers.approximate_peers(load_histories(spark, data_dir), signatures=signatures)

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwise.kernels.signatures import Signatures
@@ -101,6 +102,21 @@ def test_few_pairs_are_verified_whatever_the_size_of_the_buckets(spark, monkeypa
     assert verified.count() < 0.05 * histories.count() ** 2
 
 
+def test_an_ever_smaller_share_of_pairs_meets_as_the_market_grows():
+    random, shares = np.random.default_rng(9), []
+    days = pa.array(range(182), pa.date32()).to_pylist()
+    for n in (250, 4000):
+        base, noise = random.normal(size=(2, n, len(days)))
+        # Each of the second half correlates by about 0.75 with its twin in the first.
+        values = np.vstack([base, 0.75 * base + np.sqrt(1 - 0.75**2) * noise])
+        series = {"ticker": range(2 * n), "dates": [days] * 2 * n, "values": list(values)}
+        (signed,) = Signatures(0.7).for_market(2 * n).of(pa.record_batch(series))
+        own, twins = np.asarray(signed["buckets"].flatten()).reshape(2, n, -1)
+        assert (own == twins).any(axis=1).mean() >= 0.95
+        shares.append((own == np.roll(twins, 1, axis=0)).any(axis=1).mean())
+    assert shares[1] < shares[0] / 3
+
+
 def test_crowded_buckets_lose_no_peers(spark, tmp_path):
     random = np.random.default_rng(8)
     shared, *others = 100 * np.cumprod(1 + random.normal(0, 0.02, (41, 120)), axis=1)
