@@ -131,3 +131,133 @@ def test_point_in_time_quotes(run):
         (5, *[None] * 5),
         (6, *[None] * 5),
     ]
+
+
+def test_monthly_returns(run):
+    gap, january, february = [None] * 29, day(1), day(32)
+    series = {"A": [*gap, 10, 20, 30, 15], "Z": [*gap, None, 0, 5], "^IDX": [*gap, None, 4, 5]}
+    assert run("monthly_returns", series) == [
+        ("A", january, 1, 1, None),
+        ("A", february, 2, -0.25, 0.25),
+        ("Z", january, 0, None, None),
+        ("Z", february, 0, None, 0.25),
+    ]
+
+
+def test_trailing_returns(run):
+    series = {"A": [0, 50, None, *[1] * 19, 75], "^IDX": [8, *[1] * 18, 9]}
+    assert run("trailing_returns", series) == [
+        ("A", 22, day(23), 75, 50, None, None, None, None),
+        ("^IDX", 20, day(20), 9, None, None, None, None, 12.5),
+    ]
+
+
+def test_date_slice_returns(run):
+    picks = [("A", day(2), day(3)), ("A", None, None), ("A", day(3), day(2)), ("^IDX", None, None)]
+    requests = [(n, NOW, *pick) for n, pick in enumerate(picks)]
+    series = {"A": [10, 20, 30, 15], "^IDX": [1, 1, None, 2]}
+    assert run("date_slice_returns", series, chart_requests=requests) == [
+        (0, 2, day(2), day(3), 2, 1),
+        (1, 4, day(1), day(4), 0.5, -0.25),
+        (2, 0, None, None, None, None),
+        (3, 0, None, None, None, None),
+    ]
+
+
+def test_rsi_zones(run):
+    zones = run("rsi_zones", {"A": [*[100] * 15, 99, 100]})
+    # After the last bar the mean gain is 1/14, and the mean loss 13/14 of that.
+    assert [row[2:] for row in zones[12:]] == [
+        (None, None, None),
+        (100, "overbought", 1),
+        (100, "overbought", 2),
+        (0, "oversold", 1),
+        (approx(100 * 14 / 27), "neutral", 1),
+    ]
+
+
+def test_macd_crossovers(run):
+    series = {"A": [*[100] * 34, 127], "TOO_EARLY": [*[100] * 33, 127, 127], "FLAT": [0.1] * 60}
+    macd = 27 * 2 / 13 - 2
+    expected = (day(35), "A", 127, "Bullish", approx(macd), approx(0.8 * macd))
+    assert run("macd_crossovers", series) == [expected]
+
+
+def test_moving_average_crosses(run):
+    series = {"A": [*[100] * 200, 200, 0], "TOO_EARLY": [*[100] * 199, 200, 200]}
+    assert run("moving_average_crosses", series) == [
+        (day(201), "A", "golden", 102, 100.5),
+        (day(202), "A", "death", 100, 100),
+    ]
+
+
+def test_bollinger_breaches(run):
+    series = {"UP": [*[100] * 19, 120], "DOWN": [*[100] * 19, 80], "TOUCH": [100] * 16 + [105] * 4}
+    reach = 2 * math.sqrt(19)
+    down, up = run("bollinger_breaches", series)
+    assert down == approx((day(20), "DOWN", 80, 99 + reach, 99 - reach, "lower", 0.5 - 9.5 / reach))
+    assert up == approx((day(20), "UP", 120, 101 + reach, 101 - reach, "upper", 0.5 + 9.5 / reach))
+
+
+def test_a_rise_after_a_long_pause_at_the_bottom_is_a_buy(run):
+    series = {"A": [*[1400] * 10, *[1000] * 49, None, 1002, *[501] * 20]}
+    assert run("scorecard_history", series) == [
+        ("A", day(1), day(59), "HOLD", 59),
+        ("A", day(61), day(61), "BUY", 1),
+        ("A", day(62), day(81), "HOLD", 20),
+    ]
+    buys = [("BUY", limit, 1, 1, 1, -0.5, 0) for limit in (30, 40, 50, 60)]
+    sells = [("SELL", limit, 0, 0, 0, None, None) for limit in (40, 50, 65, 70)]
+    assert run("scorecard_limit_sweep", series) == buys + sells
+
+
+def test_stale_price_runs(run):
+    bars = bar_rows({"A": [5, 5, 5, None, 5, 5, *[6] * 4, *[7] * 5], "^IDX": [1] * 5})
+    bars[:2] = [(*bars[0][:-1], None), (*bars[1][:-1], 0)]
+    assert run("stale_price_runs", price_bars=bars) == [
+        ("A", day(1), day(6), 5, 5, 3, False),
+        ("A", day(11), day(15), 5, 7, 5, True),
+    ]
+
+
+def test_market_breadth(run):
+    late = [None] * 48
+    series = {"A": [*[100] * 49, 110], "B": [*late, 10, 5], "Z": [*late, 0, 1], "^IDX": [1, 2]}
+    first, second, *_, last = run("market_breadth", series)
+    assert (first, second) == ((day(1), 1, 0, 0, None, 0, 0, 0), (day(2), 1, 0, 0, 0, 0, 0, 0))
+    assert last == (day(50), 3, 1, 1, approx(-0.2), 1, 1, 0)
+
+
+def test_top_movers(run):
+    series = dict.fromkeys("aEDCB", [1, 2]) | {"Z": [1, 3], "L": [3, 2], "F": [1, 1], "^I": [1, 9]}
+    tied = [(day(2), "gainer", place, name, 2, 100) for place, name in enumerate("BCDE", start=2)]
+    best, worst = (day(2), "gainer", 1, "Z", 3, 200), (day(2), "loser", 1, "L", 2, -33.33)
+    assert run("top_movers", series) == [best, *tied, worst]
+
+
+def test_audits_of_the_vendor_frames(run):
+    def quoted(frame_id: int, download_id: int, hour: int, *quotes: tuple) -> tuple:
+        padded = [(symbol, None, None, None, close, None) for symbol, close in quotes]
+        return frame_id, download_id, NOW, datetime(2024, 1, 2, hour), padded
+
+    frames = [
+        quoted(1, 1, 0, ("A", 1.0), ("B", math.nan), ("a", 3.0), ("a", 3.0)),
+        quoted(2, 1, 23, ("A", 2.0)),
+        quoted(3, 9, 0, ("A", 2.0), ("", 1.0)),
+    ]
+    asked = [(n, 1, NOW, day(1), day(9), [*names], None) for n, names in ((1, "AABC"), (2, "A"))]
+    feed = [(1, NOW, "A", datetime(2024, 1, 2, 18, 30), *[1.0] * 6)]
+    assert run("duplicate_key_audit", vendor_frames=frames) == [
+        ("A", day(2), 3, 2, 2, 1, 2, "conflict"),
+        ("a", day(2), 2, 1, 1, 3, 3, "repeat"),
+    ]
+    assert run("ingest_status", vendor_frames=frames, downloads=asked) == [
+        (1, "A", 1, day(2), day(2), "ok", False),
+        (1, "B", 0, None, None, "empty", False),
+        (1, "C", 0, None, None, "missing", False),
+        (2, "A", 0, None, None, "missing", True),
+    ]
+    assert run("ticker_coverage", {"A": [1, 1]}, vendor_frames=frames, vendor_bars=feed) == [
+        ("A", 2, 1, 1, 3, day(1), day(3)),
+        ("a", 0, 1, 0, 1, day(2), day(2)),
+    ]
