@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from barwise.sources.files import Folder
 _SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that the running step of a chain has materialised.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -42,4 +47,22 @@ def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     with with_setting(spark, _FREE_SHUFFLES, "true"):
         rows.write.parquet(path, compression=compression)
     Folder(spark, path).remove_at_exit()
+    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the materialised result of the one before, and return the last result.
+
+    Once a result is written, the one before it and the step's own intermediates are removed.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        for step in steps:
+            rows = materialise(step(rows))
+            while len(written) > 1:
+                Folder(rows.sparkSession, written.pop(0)).remove()
+    finally:
+        _written.reset(token)
+    return rows

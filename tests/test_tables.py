@@ -1,5 +1,6 @@
 """Output tables and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.errors import BarwiseError, ConcurrentWriteError, NotPublishedError
 from barwise.sources.tables import CsvTable, KeyedTable, Table, open_table
-from barwise.sources.workspace import materialise, shared_folder
+from barwise.sources.workspace import chain, materialise, shared_folder
 from tests.support import frame
 
 
@@ -80,6 +81,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_chain_leaves_only_its_input_and_its_last_result(spark):
+    def doubled(rows):
+        return materialise(rows.selectExpr("2 * id AS id")).distinct()
+
+    start, shared = materialise(spark.range(3)), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert sorted(chain(start, [doubled] * 3).collect()) == [(0,), (8,), (16,)]
+    assert len(set(shared.iterdir()) - before) == 1 and start.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(
