@@ -27,17 +27,22 @@ def with_other_columns(rows: list[tuple]) -> list[tuple]:
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, monkeypatch):
-    data_dir, written = sample_dir("sf0.01"), []
+    data_dir, given = sample_dir("sf0.01"), []
 
-    def watched(rows):
-        written.append(materialise(rows))
-        return written[-1]
+    def watched(stage):
+        def note_and_run(spark, docs, sf_dir):
+            assert docs.inputFiles() and docs.where("n_chars <> length(text)").isEmpty()
+            given.append((docs.dtypes, rows_of(docs.select("doc_id", "text"))))
+            return stage(spark, docs, sf_dir)
 
-    monkeypatch.setattr(corpus_pipeline, "materialise", watched)
+        return note_and_run
+
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = rows_of(corpus_pipeline.run(spark, data_dir))
     columns = queries.read_table(spark, data_dir, "documents").dtypes
-    assert [stage.dtypes for stage in written[:-1]] == [columns] * 3
-    good, unique, cut = (rows_of(stage.select("doc_id", "text")) for stage in written[:-1])
+    assert [dtypes for dtypes, _ in given] == [columns] * 4
+    _, good, unique, cut = (rows for _, rows in given)
 
     accepted = {n for n, *_, guess in rows_of(queries.quality_scores(spark, data_dir)) if guess}
     everything = sample_rows("documents", "doc_id", "text")
@@ -46,7 +51,6 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, monkeypatch):
     assert unique == [(n, text) for n, text in good if roots.get(n, n) == n] != good
     left = [(n, words) for (n, _), words in zip(unique, kept_words(unique), strict=True) if words]
     assert [(n, words_of(text)) for n, text in cut] == left and cut != unique
-    assert written[2].where("n_chars <> length(text)").isEmpty()
     check_pieces(pieces, cut)
 
 
