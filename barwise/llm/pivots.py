@@ -6,11 +6,16 @@ their lengths gives an upper bound on their inner product. A query evaluates its
 best bound down, and stops when no bound reaches its k-th score (Micó, Oncina and Vidal, "A New
 Version of the Nearest-Neighbour Approximating and Eliminating Search Algorithm", 1994).
 
+Candidates lie in *cells*, by their nearest pivot, and the ranges of a cell's distances bound all
+its candidates at once. A query first searches one block of its own cell, and then goes only to the
+cells that could beat what it found there.
+
 Elimination pays on clustered vectors. On evenly spread ones in many dimensions the bounds are weak,
 and nearly all candidates are evaluated.
 """
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from barwise.llm.ragged import Ragged, run_offsets
+from barwise.operators.panel import union_all
 from barwise.operators.ranking import top_per_group
 from barwise.sources.workspace import materialise
 
@@ -80,8 +86,9 @@ def top_inner_products(
     share an id the greatest vector stands for it. Other columns play no part, and an empty table on
     either side gives no rows.
 
-    Pivots are chosen among ``pivot_sample`` candidates, which affects only the speed. Every block
-    of about ``block_rows`` queries meets every such block of candidates, so nothing is broadcast.
+    Pivots are chosen among ``pivot_sample`` candidates, which affects only the speed. A task holds
+    blocks of about ``block_rows`` queries and candidates, and no vectors but the pivots are
+    broadcast.
     """
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, candidates))
     number = "BIGINT" if all(isinstance(kind, IntegralType) for kind in elements) else "DOUBLE"
@@ -94,35 +101,118 @@ def top_inner_products(
         table = distances_to(pivots, _matrix(vectors, pivots.shape[1]))
         return Ragged(table.ravel(), np.arange(len(table) + 1) * len(pivots)).to_lists()
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (
-            rows.withColumn("distances", pivot_distances("embedding"))
-            .withColumn(own, F.pmod(F.xxhash64(F.lit(own), "vec_id"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        )
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        lengths = (Ragged.of_lists(t["embedding"]).lengths for t in (asking, offered))
-        width = np.append(*lengths).max()
-        blocks = (
-            Block(np.asarray(t["vec_id"]), _matrix(t["embedding"], width), _matrix(t["distances"]))
-            for t in (asking, offered)
-        )
-        found = search_block(*blocks, k, skip_own_id)
-        return pa.table({"query_id": found.query_ids, "vec_id": found.ids, "score": found.scores})
-
-    n_query_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(candidates.count() / block_rows, 2 * cores / n_query_blocks))
-    tile = ("query_block", "block")
-    asking = tiled(queries, "query_block", n_query_blocks, "block", n_blocks).groupBy(*tile)
-    offered = tiled(candidates, "block", n_blocks, "query_block", n_query_blocks).groupBy(*tile)
-    schema = f"query_id BIGINT, vec_id BIGINT, score {number}"
-    found = asking.cogroup(offered).applyInArrow(search, schema)
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    def located(rows: DataFrame) -> DataFrame:
+        # The origin, which is the first pivot, would be the nearest to all evenly spread vectors.
+        others = F.slice("distances", 2, len(pivots))
+        cell = F.zeroifnull(F.array_position(others, F.array_min(others))).cast("int")
+        tabled = rows.withColumn("distances", pivot_distances("embedding"))
+        return materialise(tabled.withColumn("cell", cell))
+
+    queries, cells = located(queries), _Cells.of(located(candidates), len(pivots), block_rows)
+
+    def best_of(*found: DataFrame) -> DataFrame:
+        return top_per_group(union_all(found), ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    at_home = cells.with_block(queries).withColumn("floor", F.lit(-math.inf))
+    first = materialise(best_of(cells.search(at_home, k, skip_own_id, number)))
+    floors = first.where(F.col("place") == k).select("query_id", F.col("score").cast("double"))
+    onward = at_home.drop("floor").join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+    onward = cells.further_visits(onward.withColumn("floor", F.coalesce("floor", F.lit(-math.inf))))
+    best = best_of(first.drop("place"), cells.search(onward, k, skip_own_id, number))
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """Candidates with their ``cell``, and per cell its blocks and its ranges of distances.
+
+    A *visit* is a query's row with the ``cell`` and ``block`` that it goes to, and the ``floor``, a
+    score that it already has ``k`` times.
+    """
+
+    candidates: DataFrame
+    n_blocks: list[int]
+    nearest: np.ndarray
+    farthest: np.ndarray
+    block_rows: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, n_pivots: int, block_rows: int) -> "_Cells":
+        spread = candidates.select("cell", F.posexplode("distances").alias("pivot", "distance"))
+        figures = F.count("*"), F.min("distance"), F.max("distance")
+        sizes, nearest, farthest = table = np.zeros((3, n_pivots, n_pivots))
+        for cell, pivot, *found in spread.groupBy("cell", "pivot").agg(*figures).collect():
+            table[:, cell, pivot] = found
+        cores, sizes = candidates.sparkSession.sparkContext.defaultParallelism, sizes[:, 0]
+        n_blocks = np.ceil(sizes / np.clip(sizes.sum() / cores, 1, block_rows)).astype(int)
+        return cls(candidates, n_blocks.tolist(), nearest, farthest, block_rows)
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Deal each row to one of its cell's blocks."""
+        return rows.withColumn("block", _dealt("block", self.n_blocks))
+
+    def further_visits(self, visits: DataFrame) -> DataFrame:
+        """For each of these first visits, one to every other block that could beat its floor."""
+        nearest, farthest, is_filled = self.nearest, self.farthest, np.array(self.n_blocks) > 0
+
+        @F.arrow_udf("array<int>")
+        def hopeful_cells(distances: pa.Array, floors: pa.Array) -> pa.Array:
+            bounds = _cell_bounds(_matrix(distances), nearest, farthest).clip(_LONG.min)
+            is_hopeful = ~(bounds < np.asarray(floors)[:, None]) & is_filled
+            cells = is_hopeful.nonzero()[1].astype(np.int32)
+            return Ragged.of_lengths(cells, is_hopeful.sum(axis=1)).to_lists()
+
+        home, blocks = F.struct("cell", "block"), F.sequence(F.lit(0), _of_cell(self.n_blocks) - 1)
+        routed = visits.withColumns({"home": home, "cell": hopeful_cells("distances", "floor")})
+        spread = routed.withColumn("cell", F.explode("cell")).withColumn("block", F.explode(blocks))
+        return spread.where(F.col("home") != home).drop("home")
+
+    def search(self, visits: DataFrame, k: int, skip_own_id: bool, number: str) -> DataFrame:
+        """Each visit's ``k`` best. A block is shuffled once for each block of its visitors."""
+        n_query_blocks = [0] * len(self.n_blocks)
+        for cell, n_visits in visits.groupBy("cell").count().collect():
+            per_block = n_visits / max(self.n_blocks[cell], 1)
+            n_query_blocks[cell] = math.ceil(per_block / self.block_rows)
+
+        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            lengths = (Ragged.of_lists(t["embedding"]).lengths for t in (asking, offered))
+            width = np.append(*lengths).max()
+            blocks = (_block(rows, width) for rows in (asking, offered))
+            found = search_block(*blocks, k, skip_own_id, np.asarray(asking["floor"]))
+            return pa.table(list(found[:3]), ["query_id", "vec_id", "score"])
+
+        tile = ("cell", "block", "query_block")
+        asking = visits.withColumn("query_block", _dealt("query_block", n_query_blocks))
+        visited = self.with_block(self.candidates).where(_of_cell(n_query_blocks) > 0)
+        copies = F.explode(F.sequence(F.lit(0), _of_cell(n_query_blocks) - 1))
+        offered = visited.withColumn("query_block", copies)
+        schema = f"query_id BIGINT, vec_id BIGINT, score {number}"
+        return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(search, schema)
+
+
+def _of_cell(numbers: list[int]) -> Column:
+    return F.lit(numbers)[F.col("cell")]
+
+
+def _dealt(salt: str, n_blocks: list[int]) -> Column:
+    n_own = F.greatest(_of_cell(n_blocks), F.lit(1))
+    return F.pmod(F.xxhash64(F.lit(salt), "vec_id"), n_own).cast("int")
+
+
+def _block(rows: pa.Table, width: int) -> Block:
+    vectors, distances = _matrix(rows["embedding"], width), _matrix(rows["distances"])
+    return Block(np.asarray(rows["vec_id"]), vectors, distances)
+
+
+def _cell_bounds(distances: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """For each query and cell, an upper bound on the inner products with the cell's vectors."""
+    apart = np.zeros((len(distances), len(nearest)))
+    for own, least, most in zip(distances.T, nearest.T, farthest.T, strict=True):
+        apart = np.maximum(apart, np.maximum(least - own[:, None], own[:, None] - most))
+    unit = np.maximum(distances.max(axis=1, keepdims=True), farthest.max())
+    return (distances[:, :1] ** 2 + farthest[:, 0] ** 2 - apart**2) / 2 + _SLACK * unit**2
+
+
 def far_apart(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """The origin, and then again and again the sampled vector farthest from all chosen so far."""
     pivots, nearest = [np.zeros(sample.shape[1])], np.full(len(sample), np.inf)
@@ -140,8 +230,11 @@ def distances_to(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.column_stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps]))
 
 
-def search_block(queries: Block, block: Block, k: int, skip_own_id: bool) -> Found:
-    """Each query's ``k`` best candidates in a block."""
+def search_block(
+    queries: Block, block: Block, k: int, skip_own_id: bool, floors: np.ndarray | float = -np.inf
+) -> Found:
+    """Each query's ``k`` best candidates in a block, among those that reach its floor."""
+    floors = np.full(len(queries.ids), floors)
     nothing = np.empty(0, np.int64)
     parts = [Found(nothing, nothing, nothing.astype(block.vectors.dtype), 0)]
     if len(queries.ids) and len(block.ids):
@@ -152,7 +245,8 @@ def search_block(queries: Block, block: Block, k: int, skip_own_id: bool) -> Fou
         for start in range(0, len(queries.ids), step):
             few = Block(*(column[start : start + step] for column in queries))
             bounds = _score_bounds((few.distances / unit).astype(np.float32), table) * unit**2
-            parts.append(_eliminate(few, block, bounds, k, skip_own_id))
+            kth_best = floors[start : start + step]
+            parts.append(_eliminate(few, block, bounds, kth_best, k, skip_own_id))
     *columns, counts = zip(*parts, strict=True)
     return Found(*map(np.concatenate, columns), sum(counts))
 
@@ -168,15 +262,17 @@ def _score_bounds(query_distances: np.ndarray, table: np.ndarray) -> np.ndarray:
     return bounds.astype(float) + _SLACK
 
 
-def _eliminate(queries: Block, block: Block, bounds: np.ndarray, k: int, skip_own: bool) -> Found:
+def _eliminate(
+    queries: Block, block: Block, bounds: np.ndarray, kth_best: np.ndarray, k: int, skip_own: bool
+) -> Found:
     """Evaluate in rounds of growing size, for the queries whose next bound could still matter."""
     if block.vectors.dtype.kind == "i":
         bounds = bounds.clip(_LONG.min)
     order = np.argsort(-bounds, axis=1)
     most = max(_ROUND_CELLS // max(queries.vectors.size, 1), 1)
     asker, row = np.empty((2, 0), np.int64)
-    score, kth_best = np.empty(0, block.vectors.dtype), np.full(len(order), -np.inf)
-    active, done, n_evaluated = np.arange(len(order)), 0, 0
+    score = np.empty(0, block.vectors.dtype)
+    active, done, n_evaluated = np.flatnonzero(~(bounds.max(axis=1) < kth_best)), 0, 0
     while len(active):
         tried = order[active, done : done + min(max(done, 2 * k), most)]
         scores = _inner_products(queries.vectors[active], block.vectors, tried)

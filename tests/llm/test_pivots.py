@@ -50,6 +50,21 @@ def test_clustered_vectors_need_few_evaluations():
     assert found.n_evaluated < 0.1 * 100 * 4000
 
 
+def test_clustered_queries_never_go_to_most_blocks(spark, monkeypatch):
+    def watched(cells, visits, *rest):
+        shares.append(visits.count() / len(asking) / sum(cells.n_blocks))
+        return search(cells, visits, *rest)
+
+    random, search, shares = np.random.default_rng(3), pivots._Cells.search, []
+    centres = random.integers(-99, 99, (25, 24)).repeat(40, axis=0)
+    offered = dict(enumerate((centres + random.integers(0, 3, centres.shape)).tolist()))
+    asking = {n: vector for n, vector in offered.items() if n % 10 == 0}
+    monkeypatch.setattr(pivots._Cells, "search", watched)
+    sides = (vectors(spark, side.items()) for side in (asking, offered))
+    found = pivots.top_inner_products(*sides, 3, block_rows=25)
+    assert rows_of(found) == best_of_all(asking, offered, 3) and sum(shares) < 0.15
+
+
 def test_odd_vectors(spark):
     usable = {1: [0.5, -0.001], 2: [0.0, 0.0], 3: [], 4: [1.0], 5: [1.0, 2.0, 3.0], 6: [9.0, 9.0]}
     left_out = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (None, [1.0])]
