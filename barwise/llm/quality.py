@@ -7,6 +7,7 @@ one pass without a shuffle.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def fit_quality_model(
     The sample is drawn by a hash of ``doc_id``, and only its features are collected. ``metadata``
     are SQL expressions over a document, such as column names, whose values are categories; null is
     one too. Null ids and labels are ignored, several labels of an id are averaged, and without any
-    example every score is 0.5.
+    example every score is 0.5. Columns that are not metadata play no part, whatever their names.
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label"))
     present = usable.toDF("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -94,15 +95,26 @@ def fit_quality_model(
         "label DOUBLE, lot BIGINT",
     )
     # Limited again, because rows may share an id.
-    examples = described.orderBy("lot").limit(max_examples).toArrow()
+    examples = described.orderBy("lot").limit(max_examples).toArrow().combine_chunks()
     statistics = Ragged.of_lists(examples["statistics"]).values.reshape(-1, _N_STATISTICS)
     statistics = statistics if len(statistics) else np.zeros((1, _N_STATISTICS))
     centre, deviation = statistics.mean(axis=0), statistics.std(axis=0).clip(_LEAST_DEVIATION)
-    rows, n_features = _sparse_rows(examples, centre, deviation), 2**_HASH_BITS + _N_STATISTICS + 1
+    rows, n_features = _Examples(examples, centre, deviation), 2**_HASH_BITS + _N_STATISTICS + 1
     machine = FactorisationMachine.fit(rows, np.asarray(examples["label"]), n_features, rank, steps)
     return QualityModel(machine, centre, deviation, tuple(metadata))
 
 
+class _Examples(NamedTuple):
+    """Described examples, which become sparse rows only a batch at a time."""
+
+    described: pa.Table
+    centre: np.ndarray
+    deviation: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        return _sparse_rows(self.described.take(rows), self.centre, self.deviation)
+
+
 def _tags(metadata: Sequence[str]) -> Column:
     """The hashed feature of each piece of metadata."""
     hashes = (F.xxhash64(F.lit(sql), F.expr(sql).cast("string")) for sql in metadata)
