@@ -4,17 +4,16 @@ Many sequences advance in step, so one time step is one matrix product. The nota
 Rabiner, "A Tutorial on Hidden Markov Models" (1989).
 """
 
-from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from barwise.llm.ragged import Ragged, bounded_slices, offsets_of
 
-# Tokens whose forward probabilities are held at a time. A time step itself weighs a few tokens.
-TOKENS_AT_ONCE = 2**20
-_STEP_WEIGHT = 8
+# Tokens whose state probabilities are held at a time, and those that fit a processor's cache.
+TOKENS_AT_ONCE = 2**21
+_TOKENS_IN_CACHE = 2**13
 
 # Tokens' worth of belief that every state emits like the whole corpus, and that any state can
 # follow any other. So no sequence is impossible.
@@ -59,9 +58,12 @@ class Hmm:
     def log10_likelihoods(self, sequences: Ragged) -> np.ndarray:
         """The exact log10 probability of each sequence, over all paths of states."""
         steps, place = _in_step(sequences)
-        scales, forward = np.empty(len(place)), self._forward(steps, self.start[None])
-        for start, (_, scale) in zip(steps.offsets, forward):
-            scales[start : start + len(scale)] = scale
+        scales, expected, ones = np.empty(len(place)), self.start[None], np.ones(len(self.start))
+        for start, end in pairwise(steps.offsets.tolist()):
+            alpha = self.emissions.take(steps.values[start:end], axis=0)
+            alpha *= expected[: end - start]
+            alpha /= alpha.dot(ones, scales[start:end])[:, None]
+            expected = alpha.dot(self.transitions)
         return sequences.holding(np.log10(scales)[place]).reduce()
 
     def expected_counts(
@@ -75,42 +77,47 @@ class Hmm:
         """
         steps, _ = _in_step(sequences)
         transitions, emissions = (p.astype(np.float32) for p in (self.transitions, self.emissions))
-        cuts = bounded_slices(steps.lengths + _STEP_WEIGHT, tokens_at_once)
-        stretches, entries = [steps.part(cut) for cut in cuts], [np.float32(self.start[None])]
+        stretches = [steps.part(cut) for cut in bounded_slices(steps.lengths, tokens_at_once)]
+        entries = [np.tile(self.start.astype(np.float32), (steps.offsets[1], 1))]
         for stretch in stretches[:-1]:
-            ((alpha, _),) = deque(self._forward(stretch, entries[-1]), maxlen=1)
-            entries.append(alpha.dot(transitions))
+            alpha, _ = _forward(stretch, entries[-1], transitions, emissions)
+            entries.append(alpha[stretch.offsets[-2] :].dot(transitions))
 
-        beta = np.ones((steps.offsets[1], len(self.start)), np.float32)
-        arriving, moves, emitted = beta[:0], np.zeros(transitions.shape), np.zeros(emissions.shape)
+        beta, backward = np.ones_like(entries[0]), transitions.T.copy()
+        ahead, moves, emitted = beta[:0], np.zeros(transitions.shape), np.zeros(emissions.T.shape)
         for stretch, entry in zip(stretches[::-1], entries[::-1], strict=True):
-            forward = list(zip(stretch.rows(), self._forward(stretch, entry), strict=True))
-            occupancy = np.empty((len(self.start), len(stretch.values)), np.float32)
-            for start in stretch.offsets[-2::-1].tolist():
-                symbols, (alpha, scale) = forward.pop()
-                moves += alpha[: len(arriving)].T.dot(arriving)
-                beta[: len(arriving)] = arriving.dot(transitions.T)
-                occupancy[:, start : start + len(alpha)] = (alpha * beta[: len(alpha)]).T
-                arriving = emissions.take(symbols, axis=0) * beta[: len(alpha)] / scale[:, None]
-            for state, weights in enumerate(occupancy):
-                emitted[:, state] += np.bincount(stretch.values, weights, len(emissions))
-        started = occupancy[:, : len(beta)].sum(axis=1)
-        return np.vstack([started, moves * self.transitions, emitted]).ravel()
-
-    def _forward(self, steps: Ragged, expected: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each step, the running sequences' state probabilities and next-symbol probability.
-
-        ``expected`` has the probabilities before the first step, in the precision to work with.
-        """
-        ones = np.ones(len(self.start), expected.dtype)
-        transitions, emissions = (p.astype(ones.dtype) for p in (self.transitions, self.emissions))
-        for symbols in steps.rows():
-            alpha = emissions.take(symbols, axis=0)
-            alpha *= expected[: len(symbols)]
-            scale = alpha.dot(ones)
-            alpha /= scale[:, None]
-            expected = alpha.dot(transitions)
-            yield alpha, scale
+            alpha, scales = _forward(stretch, entry, transitions, emissions)
+            for cut in reversed(list(bounded_slices(stretch.lengths, _TOKENS_IN_CACHE))):
+                some, cells = stretch.part(cut), slice(*stretch.offsets[[cut.start, cut.stop]])
+                occupancy, arriving = alpha[cells], emissions.take(some.values, axis=0)
+                arriving *= 1 / scales[cells]
+                for end, start in pairwise(some.offsets[::-1].tolist()):
+                    now, behind = occupancy[start:end], beta[: end - start]
+                    moves += now[: len(ahead)].T.dot(ahead)
+                    now *= behind
+                    ahead = arriving[start:end] * behind
+                    ahead.dot(backward, behind)
+                for counts, weights in zip(emitted, occupancy.T, strict=True):
+                    counts += np.bincount(some.values, weights, len(counts))
+        started = occupancy[: len(beta)].sum(axis=0, dtype=float)
+        return np.vstack([started, moves * self.transitions, emitted.T]).ravel()
+
+
+def _forward(
+    steps: Ragged, entry: np.ndarray, transitions: np.ndarray, emissions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's state probabilities and its own probability, from those expected at the entry.
+
+    The longest text takes as many steps as it has tokens, so a step does as little as it can.
+    """
+    alpha, expected = emissions.take(steps.values, axis=0), entry.copy()
+    scales, ones = np.empty_like(alpha[:, :1]), np.ones_like(transitions[:, :1])
+    for start, end in pairwise(steps.offsets.tolist()):
+        now, carried = alpha[start:end], expected[: end - start]
+        now *= carried
+        now /= now.dot(ones, scales[start:end])
+        now.dot(transitions, carried)
+    return alpha, scales
 
 
 def _in_step(sequences: Ragged) -> tuple[Ragged, np.ndarray]:

@@ -33,7 +33,7 @@ FREQUENT_TOKENS = 2048
 # The low bits of a token's hash depend only on its last two bytes, and number its ending.
 _ENDINGS = 256
 _END_TOKEN = np.uint64(0)
-_SYMBOL_BYTES_AT_ONCE = 2**20
+_SYMBOL_BYTES_AT_ONCE = 2**21
 _SUMS_PER_TASK = 64
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -176,9 +176,11 @@ def _expected_counts(sequences: DataFrame, chain: Hmm) -> np.ndarray:
         total = np.zeros(chain.start.size + chain.transitions.size + chain.emissions.size)
         for batch in batches:
             # Texts advance in step, so those of similar length are taken together.
-            texts = batch["symbols"].take(pc.sort_indices(pc.binary_length(batch["symbols"])))
-            for some in bounded_slices(np.asarray(pc.binary_length(texts)), _SYMBOL_BYTES_AT_ONCE):
-                total += chain.expected_counts(Ragged.of_binary(texts[some], np.uint16))
+            sizes = np.asarray(pc.binary_length(batch["symbols"]))
+            longest_first = np.argsort(-sizes, kind="stable")
+            for some in bounded_slices(sizes[longest_first], _SYMBOL_BYTES_AT_ONCE):
+                texts = batch["symbols"].take(longest_first[some])
+                total += chain.expected_counts(Ragged.of_binary(texts, np.uint16))
         branch = TaskContext.get().partitionId()
         yield pa.record_batch({"counts": [total.tobytes()], "branch": [branch]})
 
