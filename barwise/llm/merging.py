@@ -1,8 +1,12 @@
 """Byte-pair merging with a heap over a doubly linked list of symbols, in O(n log n)."""
 
+from array import array
 from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
 
+# Links of more symbols than this are kept in typed arrays, which are smaller but slower than lists.
+_MANY_SYMBOLS = 1024
+
 
 def merge_pairs(symbols: Sequence, rank_of: Callable) -> tuple[int, list[int]]:
     """Merge the neighbours whose union has the lowest rank, leftmost first, until none has one.
@@ -12,26 +16,33 @@ def merge_pairs(symbols: Sequence, rank_of: Callable) -> tuple[int, list[int]]:
     starts at ``i`` ends at ``links[i]``.
     """
     n = len(symbols)
-    after, before = list(range(1, n + 2)), list(range(-1, n))
+    after, before = range(1, n + 2), range(-1, n)
+    if n > _MANY_SYMBOLS:
+        after, before = array("i", after), array("i", before)
+    else:
+        after, before = [*after], [*before]
+    # A heap entry is one number, whose digits to this base are a pair's rank, start and end.
+    base = n + 1
     heap = [
-        (rank, start, start + 2)
+        (rank * base + start) * base + start + 2
         for start in range(n - 1)
         if (rank := rank_of(symbols[start : start + 2])) is not None
     ]
     heapify(heap)
     merges = 0
     while heap:
-        _, start, end = heappop(heap)
+        entry = heappop(heap)
+        start = entry // base % base
         middle = after[start]
         # An entry is stale once either of its two pieces has been merged into another.
-        if not middle or after[middle] != end:
+        if not middle or (end := after[middle]) != entry % base:
             continue
         after[start], after[middle], before[end] = end, 0, start
         merges += 1
-        if start and (rank := rank_of(symbols[before[start] : end])) is not None:
-            heappush(heap, (rank, before[start], end))
-        if end < n and (rank := rank_of(symbols[start : after[end]])) is not None:
-            heappush(heap, (rank, start, after[end]))
+        if start and (rank := rank_of(symbols[(first := before[start]) : end])) is not None:
+            heappush(heap, (rank * base + first) * base + end)
+        if end < n and (rank := rank_of(symbols[start : (last := after[end])])) is not None:
+            heappush(heap, (rank * base + start) * base + last)
     return merges, after
 
 

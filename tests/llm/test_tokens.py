@@ -1,7 +1,9 @@
 """Token counts and byte-level BPE agree with the libraries that define them."""
 
 import hashlib
+import random
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from barwise.llm import queries
 from barwise.llm.byte_bpe import ByteBpe
 from barwise.llm.merging import Memo, merge_pairs
 from barwise.llm.perfect_hash import PerfectHash
-from barwise.llm.pre_tokens import SPLIT_PATTERN, character_classes, distinct_pre_tokens
+from barwise.llm.pre_tokens import SPLIT_PATTERN, distinct_pre_tokens
 from barwise.llm.token_counts import PieceModel, token_count
 from barwise.llm.tokenising import TextEncoder
 from tests.llm.support import (
@@ -54,6 +56,19 @@ def test_the_lowest_rank_merges_first_and_ties_go_to_the_left():
     assert merge_pairs("", {}.get)[0] == 0
 
 
+def test_a_text_without_a_break_is_merged_whole_in_little_memory(pieces, bpe):
+    text = "".join(random.Random(1).choices(["the", "in", "er", "on", "at"], k=20_000))
+    assert next(pieces[0].count([pa.array([text])])).to_pylist() == [len(pieces[1].encode(text))]
+    (ids,) = next(bpe.encode_batches([pa.array([text])])).to_pylist()
+    assert ids == tiktoken_encoding(RANKS).encode_ordinary(text)
+    tracemalloc.start()
+    try:
+        merge_pairs(text.encode(), bpe.ranks.get)
+        assert tracemalloc.get_traced_memory()[1] < 64 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(Memo, "MOST_ENTRIES", 3)
     memo = Memo(len)
@@ -96,9 +111,9 @@ def test_a_perfect_hash_is_minimal_and_knows_strangers(keys, others):
 
 
 @settings(deadline=None, max_examples=500)
-@given(tricky_texts)
-def test_pre_tokens_are_the_matches_of_the_pattern(texts):
-    distinct, numbers = distinct_pre_tokens(pa.array(texts), character_classes())
+@given(texts=tricky_texts)
+def test_pre_tokens_are_the_matches_of_the_pattern(bpe, texts):
+    distinct, numbers = distinct_pre_tokens(pa.array(texts), bpe.classes)
     found = [[token.decode() for token in distinct.take(row).to_pylist()] for row in numbers.rows()]
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
