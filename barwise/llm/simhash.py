@@ -77,9 +77,10 @@ def near_pairs(rows: DataFrame, radius: int = RADIUS, bucket_size: int = BUCKET_
         hot = hot_keys(entries, _BUCKET, bucket_size)
         sized = with_shard_count(entries, _BUCKET, hot)
         settled.append(sized.where(F.col("n_shards") == 1))
-        if hot.isEmpty():
+        overfull = sized.where(F.col("n_shards") > 1)
+        if overfull.isEmpty():
             break
-        crowded = sized.where(F.col("n_shards") > 1).select("fingerprint", "mask").distinct()
+        crowded = overfull.select("fingerprint", "mask").distinct()
     members = F.collect_set("fingerprint").alias("members")
     buckets = union_all(settled).groupBy(*_BUCKET).agg(members)
     return _compare(buckets.where(F.size("members") > 1).select("members"), radius).distinct()
