@@ -12,7 +12,7 @@ from barwise.functions.folds import Fold
 from barwise.operators.indicators import TECHNICALS_COLUMNS, with_momentum, with_price_overlays
 from barwise.operators.panel import to_bars
 from barwise.schemas import BAR_KEY
-from barwise.settings import LONG_AVERAGE, SHORT_AVERAGE
+from barwise.settings import LONG_AVERAGE
 
 _TAIL_BARS = LONG_AVERAGE - 1
 
@@ -31,10 +31,6 @@ def old_bars(prices: DataFrame, carry: DataFrame) -> DataFrame:
 
 def resume(histories: DataFrame, carry: DataFrame) -> DataFrame:
     """Each stock's tail of ``n_old`` bars followed by its newer ones; either side may lack it."""
-    return _resumed(histories.join(carry, "ticker", "full"))
-
-
-def _resumed(joined: DataFrame) -> DataFrame:
     last_done = series.nth_latest(F.col("tail"))["date"]
     newer = F.filter("bars", lambda bar: last_done.isNull() | (bar["date"] > last_done))
     tail = F.coalesce("tail", F.array())
@@ -43,7 +39,7 @@ def _resumed(joined: DataFrame) -> DataFrame:
         "n_old": F.size(tail),
         "bars": F.concat(tail, F.coalesce(newer, F.array())),
     }
-    return joined.withColumns(resumed).drop("tail")
+    return histories.join(carry, "ticker", "full").withColumns(resumed).drop("tail")
 
 
 def new_technicals(resumed: DataFrame) -> DataFrame:
@@ -53,30 +49,12 @@ def new_technicals(resumed: DataFrame) -> DataFrame:
     return with_momentum(bars.where(F.col("bar_no") > F.col("n_old"))).select(*TECHNICALS_COLUMNS)
 
 
-def next_carry(resumed: DataFrame, n_bars: int = _TAIL_BARS) -> DataFrame:
+def next_carry(resumed: DataFrame) -> DataFrame:
     """The carry after the newer bars."""
     newer = F.slice("bars.close", F.col("n_old") + 1, F.size("bars"))
-    return _carry(resumed, momentum.states(newer, F.col("momentum")), n_bars)
+    return _carry(resumed, momentum.states(newer, F.col("momentum")))
 
 
-def _carry(histories: DataFrame, states: Fold, n_bars: int = _TAIL_BARS) -> DataFrame:
-    carried = {"momentum": states.last(), "tail": series.last_values(F.col("bars"), n_bars)}
+def _carry(histories: DataFrame, states: Fold) -> DataFrame:
+    carried = {"momentum": states.last(), "tail": series.last_values(F.col("bars"), _TAIL_BARS)}
     return histories.withColumns(carried).drop("bars", "n_old")
-
-
-def live_states(histories: DataFrame) -> DataFrame:
-    """The carry of whole histories, with only the tail that the latest indicators need."""
-    return _carry(histories, momentum.states(F.col("bars.close")), SHORT_AVERAGE)
-
-
-def advanced_states(arrived: DataFrame, states: DataFrame) -> DataFrame:
-    """The ``live_states`` of the stocks whose bars have ``arrived``, at a fixed cost for each bar.
-
-    A state ``needs_replay`` from the stock's whole history if a bar is neither newer than its last
-    nor in its tail. Whether such a bar is late or an old repeat, the state cannot tell.
-    """
-    last_done = series.nth_latest(F.col("tail"))["date"]
-    is_doubtful = F.exists(F.array_except("bars.date", "tail.date"), lambda day: day < last_done)
-    joined = arrived.join(states, "ticker", "left")
-    resumed = _resumed(joined.withColumn("needs_replay", is_doubtful.eqNullSafe(True)))
-    return next_carry(resumed, SHORT_AVERAGE)

@@ -9,8 +9,11 @@ from barwise.functions.windows import by_date, so_far, whole_series
 from barwise.operators.panel import stocks, to_bars
 from barwise.operators.returns import return_bars
 from barwise.operators.rolling import spread, with_trailing_sums
+from barwise.operators.tracking import Tracker
 from barwise.settings import VOLATILITY_WINDOW
 
+RISK_TRACKER = Tracker("falls", lambda bars: series.drawdowns(bars["close"]), VOLATILITY_WINDOW + 1)
+
 
 def with_rolling_volatility(bars: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Add ``volatility``: the annualised sample deviation of the last ``window`` daily returns."""
@@ -46,21 +49,19 @@ def risk_table(histories: DataFrame) -> DataFrame:
     )
 
 
-def latest_risk(histories: DataFrame) -> DataFrame:
-    """Each stock's peak, current and worst drawdown, and rolling volatility at its last bar."""
-    closes, recent, falls = F.col("bars.close"), F.col("recent"), F.col("falls")
-    recent_returns = series.daily_returns(series.last_values(closes, VOLATILITY_WINDOW + 1))
-    folded = stocks(histories).withColumns(
-        {"recent": series.moments(recent_returns), "falls": series.drawdowns(closes).last()}
-    )
+def latest_risk(states: DataFrame) -> DataFrame:
+    """The states of ``RISK_TRACKER`` with the peak, drawdowns and volatility at their last bar."""
+    closes, recent, falls = F.col("tail.close"), F.col("recent"), F.col("falls")
     deviation = F.when(recent["n"] == VOLATILITY_WINDOW, recent["deviation"])
-    return folded.select(
+    return states.withColumn("recent", series.moments(series.daily_returns(closes))).select(
         "ticker",
-        series.nth_latest(F.col("bars"))["date"].alias("date"),
+        series.nth_latest(F.col("tail.date")).alias("date"),
         falls["peak"].alias("peak_close"),
         drawdown(series.nth_latest(closes), falls["peak"]).alias("drawdown"),
         falls["worst"].alias("max_drawdown"),
         annualised_deviation(deviation).alias("rolling_volatility_30d"),
+        "falls",
+        "tail",
     )
 
 

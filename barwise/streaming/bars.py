@@ -1,26 +1,27 @@
 """Live indicators, risk, alerts and monthly bars from arriving daily bars.
 
-For the indicators, a stock's state has a fixed size, and each bar in order advances it. For risk
-and alerts it is the stock's history, built by a streaming aggregate that drops repeats before the
-shuffle; each micro-batch hands over the histories it touched, and the batch operators recompute
-those stocks. Either way a late bar revises everything after it, exactly as a batch run would.
+For indicators, risk and alerts, a stock's state has a fixed size, and each bar in order advances
+it, however long the history is. Closes are also stored in ``n_buckets`` by ticker, and read only to
+replay a stock that gets an earlier bar. So a late bar revises everything after it, exactly as a
+batch run would.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions import momentum
 from barwise.functions.labels import SCORECARD_INDICATORS, scorecard
 from barwise.functions.series import nth_latest
-from barwise.operators import anomalies, continuation, indicators, panel, risk
+from barwise.operators import alerts, indicators, panel, risk
+from barwise.operators.tracking import Tracker
 from barwise.schemas import BAR_KEY
+from barwise.settings import SHORT_AVERAGE
 from barwise.sources.closes import TICKER_BUCKETS, of_same_tickers
 from barwise.sources.inputs import stream_input
 from barwise.sources.tables import KeyedTable, by_ticker
 from barwise.sources.workspace import output_folder
 from barwise.streaming.sinks import keep_current
+from barwise.streaming.states import StockStates
 
 __all__ = [
     "stream_indicators",
@@ -29,16 +30,12 @@ __all__ = [
     "stream_monthly_bars",
 ]
 
+_MOMENTUM = Tracker("momentum", lambda bars: momentum.states(bars["close"]), SHORT_AVERAGE)
 
-def _per_stock(
-    prices: DataFrame,
-    path: str,
-    compute: Callable[[DataFrame], DataFrame],
-    poll_seconds: int | None,
-) -> DataFrame:
-    """Keep a table with one row per stock equal to ``compute`` of the stock's history."""
-    table = KeyedTable(prices.sparkSession, path, key=["ticker"])
-    return keep_current(table, panel.to_histories(panel.stocks(prices)), compute, poll_seconds)
+
+def _stock_closes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
+    return panel.stocks(prices).select(*BAR_KEY, "close")
 
 
 def stream_indicators(
@@ -52,40 +49,28 @@ def stream_indicators(
 ) -> DataFrame:
     """Keep each stock's latest RSI, MACD and scorecard current.
 
-    A stock's row holds its running averages and last 50 closes, so a bar in order costs the same
-    however long the history is. Bars are also appended to ``indicator_closes``, in ``n_buckets`` by
-    ticker, which is read only to replay the stocks that get an earlier bar.
+    A stock's row in ``live_indicators`` also holds its running averages and last 50 closes.
     """
-    output_dir, part = output_folder(spark, output_dir), by_ticker(n_buckets)
-    closes = KeyedTable(spark, f"{output_dir}/indicator_closes", BAR_KEY, part=part)
-    live = KeyedTable(spark, f"{output_dir}/live_indicators", ["ticker"], max_folders=2, part=part)
-    prices = panel.stocks(stream_input(spark, data_dir, "price_bars", files_per_batch))
-    changes = partial(_changed_indicators, closes, live)
-    rows = keep_current(live, prices.select(*BAR_KEY, "close"), changes, poll_seconds)
-    return rows.drop("momentum", "tail")
-
-
-def _changed_indicators(closes: KeyedTable, live: KeyedTable, batch: DataFrame) -> DataFrame:
-    arrived = closes.last_changes(closes.upsert(batch.distinct()))
-    if live.current():
-        known = of_same_tickers(live, arrived).select("ticker", "momentum", "tail")
-        advanced = continuation.advanced_states(panel.to_histories(arrived), known)
-        replayed = panel.to_histories(of_same_tickers(closes, advanced.where("needs_replay")))
-        in_order = advanced.where(~F.col("needs_replay")).drop("needs_replay")
-        states = in_order.unionByName(continuation.live_states(replayed))
-    else:
-        states = continuation.live_states(panel.to_histories(arrived))
-    readings = indicators.latest_readings(F.col("tail.close"), F.col("momentum"))
-    return states.withColumns(readings).select(
-        "ticker",
-        nth_latest(F.col("tail.date")).alias("date"),
-        F.col("momentum.n_bars").cast("bigint").alias("n_bars"),
-        *SCORECARD_INDICATORS,
-        scorecard().alias("signal_scorecard"),
-        "momentum",
-        "tail",
+    folder = output_folder(spark, output_dir)
+    states = StockStates(
+        spark, _MOMENTUM, f"{folder}/live_indicators", f"{folder}/indicator_closes", n_buckets
     )
 
+    def changes(batch: DataFrame) -> DataFrame:
+        readings = indicators.latest_readings(F.col("tail.close"), F.col("momentum"))
+        return states.after(batch).withColumns(readings).select(
+            "ticker",
+            nth_latest(F.col("tail.date")).alias("date"),
+            F.col("momentum.n_bars").cast("bigint").alias("n_bars"),
+            *SCORECARD_INDICATORS,
+            scorecard().alias("signal_scorecard"),
+            "momentum",
+            "tail",
+        )
+
+    closes = _stock_closes(spark, data_dir, files_per_batch)
+    return keep_current(states.table, closes, changes, poll_seconds).drop("momentum", "tail")
+
 
 def stream_running_risk(
     spark: SparkSession,
@@ -94,11 +79,22 @@ def stream_running_risk(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    n_buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
-    """Keep each stock's peak, drawdowns and rolling volatility current."""
-    prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
-    path = f"{output_folder(spark, output_dir)}/live_risk"
-    return _per_stock(prices, path, risk.latest_risk, poll_seconds)
+    """Keep each stock's peak, drawdowns and rolling volatility current.
+
+    A stock's row in ``live_risk`` also holds the closes of its last 30 returns.
+    """
+    folder = output_folder(spark, output_dir)
+    states = StockStates(
+        spark, risk.RISK_TRACKER, f"{folder}/live_risk", f"{folder}/risk_closes", n_buckets
+    )
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return risk.latest_risk(states.after(batch))
+
+    closes = _stock_closes(spark, data_dir, files_per_batch)
+    return keep_current(states.table, closes, changes, poll_seconds).drop("falls", "tail")
 
 
 def stream_anomaly_alerts(
@@ -108,16 +104,30 @@ def stream_anomaly_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    n_buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
     """Keep a list of the moves that were large by their stock's past alone.
 
-    A stock's alerts are stored together in one row, so rewriting it also withdraws those that a
-    late bar has explained away.
+    A batch writes to ``live_alerts`` only what it raises or revises, so the table's changes can feed
+    notifications. An alert that a late bar explains away becomes a row without an ``anomaly_type``.
     """
-    prices = stream_input(spark, data_dir, "price_bars", files_per_batch)
-    path = f"{output_folder(spark, output_dir)}/live_alerts"
-    per_stock = _per_stock(prices, path, anomalies.alerts_per_stock, poll_seconds)
-    return per_stock.select(F.inline("alerts"))
+    folder = output_folder(spark, output_dir)
+    states = StockStates(
+        spark, alerts.alert_tracker(), f"{folder}/alert_states", f"{folder}/alert_closes", n_buckets
+    )
+    live = KeyedTable(spark, f"{folder}/live_alerts", BAR_KEY, part=by_ticker(n_buckets))
+
+    def publish_alerts(batch: DataFrame) -> DataFrame:
+        changed = states.after(batch)
+        news = alerts.raised(changed)
+        if live.current():
+            news = alerts.revisions(news, of_same_tickers(live, changed.where("is_replayed")))
+        live.upsert(news)
+        return alerts.cleared(changed)
+
+    closes = _stock_closes(spark, data_dir, files_per_batch)
+    keep_current(states.table, closes, publish_alerts, poll_seconds)
+    return alerts.standing(live.read())
 
 
 def stream_monthly_bars(

@@ -13,7 +13,7 @@ from barwise.jobs import JOBS, sql_statements
 from barwise.schemas import SCHEMAS
 from barwise.sources.closes import of_same_tickers
 from barwise.sources.tables import KeyedTable, Table, open_table
-from barwise.streaming import bars, feed
+from barwise.streaming import bars, feed, states
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, bar_rows, day, run_sql
 
@@ -126,29 +126,66 @@ def test_excess_returns_open_only_the_months_that_a_batch_changes(spark, tmp_pat
     assert months_opened() == {3, 6}
 
 
-def test_bars_in_order_advance_a_small_state_and_late_ones_replay(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("name", "state_table", "tail_bars"),
+    [
+        ("stream_indicators", "live_indicators", 50),
+        ("stream_running_risk", "live_risk", 31),
+        ("stream_anomaly_alerts", "alert_states", 23),
+    ],
+)
+def test_bars_in_order_advance_a_small_state_and_late_ones_replay(
+    spark, tmp_path, monkeypatch, name, state_table, tail_bars
+):
     def histories_read(*arriving: tuple) -> set[str]:
         replayed.clear()
         land(tmp_path, "price_bars", list(arriving))
-        result = bars.stream_indicators(spark, str(tmp_path), output_dir=output, n_buckets=2)
-        assert_same_rows(result, run_sql(SQL["stream_indicators"], tmp_path))
+        result = JOBS[name](spark, str(tmp_path), output_dir=output, n_buckets=2)
+        assert_same_rows(result, run_sql(SQL[name], tmp_path))
         return replayed
 
     def watched(table, rows):
         found = of_same_tickers(table, rows)
-        if table.path.endswith("indicator_closes") and found.inputFiles():
+        if table.path.endswith("_closes") and found.inputFiles():
             replayed.update(ticker for (ticker,) in found.select("ticker").collect())
             assert replayed
         return found
 
     replayed, output = set(), str(tmp_path / "out")
-    monkeypatch.setattr(bars, "of_same_tickers", watched)
+    monkeypatch.setattr(states, "of_same_tickers", watched)
     a, b, new = (bar_rows({name: [100 + n * n % 17 for n in range(130)]}) for name in "ABN")
     assert histories_read(*a[:120], *b[:5], *b[6:120]) == set()
     assert histories_read(*a[110:125], *b[120:122], *new[:60]) == set()
     assert histories_read(a[125], b[5], b[122]) == {"B"}
-    states = open_table(spark, f"{output}/live_indicators").read()
-    assert {len(tail) for (tail,) in states.select("tail").collect()} == {50}
+    kept = open_table(spark, f"{output}/{state_table}").read()
+    assert {len(tail) for (tail,) in kept.select("tail").collect()} == {tail_bars}
+
+
+def test_a_batch_writes_only_its_own_alerts_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    def days_written() -> list:
+        alerts = bars.stream_anomaly_alerts(spark, str(tmp_path), output_dir=output, n_buckets=1)
+        assert_same_rows(alerts, run_sql(SQL["stream_anomaly_alerts"], tmp_path))
+        table = open_table(spark, f"{output}/live_alerts")
+        return sorted(row["date"] for row in table.last_changes(table.current()).collect())
+
+    def stop_before_the_states(table, changes):
+        if table.path.endswith("alert_states"):
+            raise OSError("stopped")
+        return upsert(table, changes)
+
+    output, upsert = str(tmp_path / "out"), KeyedTable.upsert
+    rows = bar_rows({"A": [100, 101] * 20 + [120, 121, 120, 121, 160, 0, 160]})
+    land(tmp_path, "price_bars", rows[:42])
+    assert days_written() == [day(41)]
+    land(tmp_path, "price_bars", rows[43:])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_states)
+        days_written()
+    assert days_written() == [day(45), day(46)]
+    # The late bar changes the thresholds after it, and leaves the alert before it alone.
+    land(tmp_path, "price_bars", [rows[42]])
+    assert days_written() == [day(45), day(46)]
+    assert open_table(spark, f"{output}/alert_states").read().first()["past"]["raised"] == []
 
 
 def test_a_late_bar_withdraws_an_alert(spark, tmp_path):
