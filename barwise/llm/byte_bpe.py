@@ -4,7 +4,7 @@ Lookup has two tiers. A minimal perfect hash resolves the pre-tokens that are in
 a whole, and the others are merged from their bytes with a heap.
 
 Rows are encoded one by one, so an empty table, repeats and other columns need no special care. A
-pre-token of any length is merged whole, at about 100 bytes of memory per byte.
+pre-token of any length is merged whole, at about 30 bytes of memory per byte.
 """
 
 import base64

@@ -2,9 +2,11 @@
 
 from array import array
 from collections.abc import Callable, Sequence
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
-# Links of more symbols than this are kept in typed arrays, which are smaller but slower than lists.
+import numpy as np
+
+# More symbols than this are merged in typed arrays, which are smaller but slower than lists.
 _MANY_SYMBOLS = 1024
 
 
@@ -16,22 +18,21 @@ def merge_pairs(symbols: Sequence, rank_of: Callable) -> tuple[int, list[int]]:
     starts at ``i`` ends at ``links[i]``.
     """
     n = len(symbols)
+    # A heap entry is one number, whose digits to this base are a pair's rank, start and end.
+    base = n + 1
     after, before = range(1, n + 2), range(-1, n)
     if n > _MANY_SYMBOLS:
         after, before = array("i", after), array("i", before)
+        heap, push, pop = PackedHeap(base * base), PackedHeap.push, PackedHeap.pop
     else:
         after, before = [*after], [*before]
-    # A heap entry is one number, whose digits to this base are a pair's rank, start and end.
-    base = n + 1
-    heap = [
-        (rank * base + start) * base + start + 2
-        for start in range(n - 1)
-        if (rank := rank_of(symbols[start : start + 2])) is not None
-    ]
-    heapify(heap)
+        heap, push, pop = [], heappush, heappop
+    for start in range(n - 1):
+        if (rank := rank_of(symbols[start : start + 2])) is not None:
+            push(heap, (rank * base + start) * base + start + 2)
     merges = 0
     while heap:
-        entry = heappop(heap)
+        entry = pop(heap)
         start = entry // base % base
         middle = after[start]
         # An entry is stale once either of its two pieces has been merged into another.
@@ -40,12 +41,56 @@ def merge_pairs(symbols: Sequence, rank_of: Callable) -> tuple[int, list[int]]:
         after[start], after[middle], before[end] = end, 0, start
         merges += 1
         if start and (rank := rank_of(symbols[(first := before[start]) : end])) is not None:
-            heappush(heap, (rank * base + first) * base + end)
+            push(heap, (rank * base + first) * base + end)
         if end < n and (rank := rank_of(symbols[start : (last := after[end])])) is not None:
-            heappush(heap, (rank * base + start) * base + last)
+            push(heap, (rank * base + start) * base + last)
     return merges, after
 
 
+class PackedHeap:
+    """A heap of numbers ``rank * per_rank + place`` that takes eight bytes for most of them.
+
+    Places wait unsorted in a typed array per rank, which is sorted when that rank's turn comes.
+    Only an entry that arrives during or after its rank's turn is kept as an object.
+    """
+
+    def __init__(self, per_rank: int) -> None:
+        self._per_rank = per_rank
+        self._waiting: dict[int, array] = {}
+        self._later_ranks: list[int] = []
+        # The rank whose turn it is, and its remaining places from last to first.
+        self._rank, self._places = -1, array("q")
+        self._overdue: list[int] = []
+
+    def __bool__(self) -> bool:
+        return bool(self._later_ranks or self._places or self._overdue)
+
+    def push(self, entry: int) -> None:
+        """Add an entry."""
+        rank, place = divmod(entry, self._per_rank)
+        if rank <= self._rank:
+            heappush(self._overdue, entry)
+        elif rank in self._waiting:
+            self._waiting[rank].append(place)
+        else:
+            self._waiting[rank] = array("q", [place])
+            heappush(self._later_ranks, rank)
+
+    def pop(self) -> int:
+        """Remove and return the smallest entry."""
+        if not self._places:
+            if self._overdue:
+                return heappop(self._overdue)
+            self._rank = heappop(self._later_ranks)
+            self._places = self._waiting.pop(self._rank)
+            np.frombuffer(self._places, np.int64).sort()
+            self._places.reverse()
+        first = self._rank * self._per_rank
+        if self._overdue and self._overdue[0] < first + self._places[-1]:
+            return heappop(self._overdue)
+        return first + self._places.pop()
+
+
 class Memo(dict):
     """The results of ``work`` for short keys. It starts afresh when full, to bound its memory."""
 

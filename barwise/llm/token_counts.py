@@ -86,7 +86,7 @@ def token_count(text: Column | str, model_path: str) -> Column:
     where the query is built and travels with the tasks, so executors do not need the file.
 
     Rows are counted one by one, so an empty table, repeats and other columns need no special care.
-    A stretch that cannot be cut is merged whole, at about 100 bytes of memory per letter.
+    A stretch that cannot be cut is merged whole, at about 30 bytes of memory per letter.
     """
     model = PieceModel.load(model_path)
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from barwise.llm import queries
 from barwise.llm.byte_bpe import ByteBpe
-from barwise.llm.merging import Memo, merge_pairs
+from barwise.llm.merging import Memo, PackedHeap, merge_pairs
 from barwise.llm.perfect_hash import PerfectHash
 from barwise.llm.pre_tokens import SPLIT_PATTERN, distinct_pre_tokens
 from barwise.llm.token_counts import PieceModel, token_count
@@ -56,15 +56,28 @@ def test_the_lowest_rank_merges_first_and_ties_go_to_the_left():
     assert merge_pairs("", {}.get)[0] == 0
 
 
-def test_a_text_without_a_break_is_merged_whole_in_little_memory(pieces, bpe):
-    text = "".join(random.Random(1).choices(["the", "in", "er", "on", "at"], k=20_000))
+@given(st.lists(st.none() | st.integers(0, 99)))
+def test_a_packed_heap_always_gives_its_smallest_entry(pushes_and_pops):
+    heap, held = PackedHeap(per_rank=10), []
+    for entry in [*pushes_and_pops, *[None] * len(pushes_and_pops)]:
+        if entry is not None:
+            heap.push(entry)
+            held = sorted([*held, entry])
+        elif held:
+            assert heap.pop() == held.pop(0)
+        assert bool(heap) == bool(held)
+
+
+@pytest.mark.parametrize("syllables", [["the", "in", "er", "on", "at"], ["aa"]])
+def test_a_text_without_a_break_is_merged_whole_in_little_memory(pieces, bpe, syllables):
+    text = "".join(random.Random(1).choices(syllables, k=20_000))
     assert next(pieces[0].count([pa.array([text])])).to_pylist() == [len(pieces[1].encode(text))]
     (ids,) = next(bpe.encode_batches([pa.array([text])])).to_pylist()
     assert ids == tiktoken_encoding(RANKS).encode_ordinary(text)
     tracemalloc.start()
     try:
         merge_pairs(text.encode(), bpe.ranks.get)
-        assert tracemalloc.get_traced_memory()[1] < 64 * len(text)
+        assert tracemalloc.get_traced_memory()[1] < 32 * len(text)
     finally:
         tracemalloc.stop()
 
