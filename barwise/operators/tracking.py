@@ -1,4 +1,4 @@
-"""Following a stock's bars with a state of fixed size, so that a new bar costs the same every day."""
+"""Following a stock's bars with a state of fixed size, so that every new bar costs the same."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace

@@ -108,7 +108,7 @@ def stream_anomaly_alerts(
 ) -> DataFrame:
     """Keep a list of the moves that were large by their stock's past alone.
 
-    A batch writes to ``live_alerts`` only what it raises or revises, so the table's changes can feed
+    A batch writes to ``live_alerts`` only what it raises or revises, so its changes can feed
     notifications. An alert that a late bar explains away becomes a row without an ``anomaly_type``.
     """
     folder = output_folder(spark, output_dir)
