@@ -14,15 +14,19 @@ from barwise.sources.workspace import materialise
 
 # A list of hot keys is broadcast if it has no more entries than this, which is about 2 MB.
 MAX_BROADCAST_KEYS = 100_000
+# Up to this many are a constant of the plan instead, which every row searches from end to end.
+MAX_INLINE_KEYS = 64
 ROWS_PER_SHARD = 500
 
+# The ``n_shards`` of each ``key_hash``.
+HotKeys = dict[int, int] | DataFrame
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
+
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> HotKeys:
     """Every key with more than ``rows_per_shard`` rows, by hash, and the shards that it needs.
 
-    A list that is too long to broadcast is written out whole, and joined like any other table.
+    A short list costs no join at all. One that is too long to broadcast is written out whole, and
+    joined like any other table.
     """
     sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
     n_shards = F.ceil(F.col("count") / rows_per_shard).cast("int")
@@ -30,14 +34,31 @@ def hot_keys(
     probe = in_few_tasks(hot).limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if len(probe) > MAX_BROADCAST_KEYS:
         return materialise(hot)
-    return F.broadcast(rows.sparkSession.createDataFrame(probe))
+    if len(probe) > MAX_INLINE_KEYS:
+        return F.broadcast(rows.sparkSession.createDataFrame(probe))
+    return dict(zip(*probe.to_pydict().values(), strict=True))
+
+
+def with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``n_shards`` from ``hot_keys``; it is 1 for an ordinary key.
+
+    Without a hot key it is a constant, so the optimiser drops the branches that serve hot ones.
+    """
+    if isinstance(hot, DataFrame):
+        marked = rows.withColumn("key_hash", F.xxhash64(*key)).join(hot, "key_hash", "left")
+        return marked.drop("key_hash").fillna(1, ["n_shards"])
+    if not hot:
+        return rows.withColumn("n_shards", F.lit(1))
+    entries = ", ".join(f"{key_hash:d}L, {n:d}" for key_hash, n in sorted(hot.items()))
+    n_shards = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*key))
+    return rows.withColumn("n_shards", F.coalesce(n_shards, F.lit(1)))
 
 
-def with_shard_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``n_shards`` from ``hot_keys``; it is 1 for an ordinary key."""
-    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    marked = hashed.join(hot, "key_hash", "left")
-    return marked.drop("key_hash").fillna(1, ["n_shards"])
+def total_shards(hot: HotKeys) -> int:
+    """How many shards the hot keys need together."""
+    if isinstance(hot, DataFrame):
+        return hot.agg(F.sum("n_shards")).first()[0]
+    return sum(hot.values())
 
 
 def shard_of(column: str) -> Column:
@@ -57,7 +78,7 @@ def fan_out_join(
     spread_by: str,
     rows_per_shard: int = ROWS_PER_SHARD,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each row of ``many`` the ``payload`` of its key, as an inner or left join.
 
@@ -66,6 +87,8 @@ def fan_out_join(
     ones.
     """
     hot = hot_keys(many, key, rows_per_shard) if hot is None else hot
+    if hot == {}:
+        return many.join(payload.hint("merge"), list(key), how)
     dealt = with_shard_count(many, key, hot).withColumn("salt", shard_of(spread_by))
     copied = with_shard_count(payload, key, hot).withColumn("salt", every_shard())
     # Broadcasting the narrow side would leave all copies of a hot payload in one task.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators.feed import RECORD_ORDER, usable_records
 from barwise.operators.ranking import latest_per_key, with_max_below
-from barwise.operators.skew import fan_out_join, hot_keys, with_shard_count
+from barwise.operators.skew import fan_out_join, hot_keys, total_shards, with_shard_count
 from barwise.schemas import BAR_KEY
 from barwise.sources.workspace import materialise
 
@@ -22,7 +22,7 @@ def version_history(feed: DataFrame, max_records: int = MAX_RECORDS_PER_TASK) ->
     """
     delivered = usable_records(feed).select(*BAR_KEY, *RECORD_ORDER, "adj_close")
     busy = hot_keys(delivered, BAR_KEY, max_records)
-    n_pieces = busy.agg(F.sum("n_shards")).first()[0]
+    n_pieces = total_shards(busy)
     if not n_pieces:
         return _runs(delivered.distinct(), BAR_KEY)
 

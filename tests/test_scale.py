@@ -100,8 +100,9 @@ def test_market_wide_ranks_use_only_windows_within_a_band(spark, awkward_dir, pl
     assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 10])
-def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, max_broadcast):
+@pytest.mark.parametrize(("max_inline", "max_broadcast"), [(0, 0), (0, 10), (10, 10)])
+def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, max_inline, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_INLINE_KEYS", max_inline)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast)
     many = spark.range(3000).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     payload = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("load"))
@@ -116,6 +117,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, max_broadcast):
     assert tasks[tasks["key"] == 0]["task"].value_counts(normalize=True).max() < 0.3
 
 
+@pytest.mark.parametrize(("rows_per_shard", "is_salted"), [(25, True), (5000, False)])
+def test_few_hot_keys_need_no_broadcast_and_none_no_salt(spark, plan_of, rows_per_shard, is_salted):
+    many = spark.range(3000).withColumn("key", F.expr("nullif(IF(id % 3 = 0, id % 2, id), 1)"))
+    payload = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("load"))
+    joined = skew.fan_out_join(many, payload, ["key"], "id", rows_per_shard, how="left")
+    plan = plan_of(joined)
+    assert "Broadcast" not in plan and ("salt" in plan) == is_salted
+    assert_same_rows(joined, many.join(payload, "key", "left"))
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, awkward_dir):
     return load_histories(spark, awkward_dir), load_members(spark, awkward_dir)
