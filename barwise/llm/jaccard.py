@@ -30,7 +30,7 @@ from barwise.llm.shards import PARCELS, SHARD_BYTES, Shards, Tally, shard_number
 from barwise.llm.words import shingle_counts
 from barwise.operators.components import connected_components, with_component
 from barwise.operators.ranking import top_per_group
-from barwise.operators.skew import fan_out_join, hot_keys
+from barwise.operators.skew import HotKeys, fan_out_join, hot_keys
 from barwise.session import in_few_tasks
 from barwise.sources.workspace import materialise
 
@@ -57,7 +57,7 @@ class _Index(NamedTuple):
     # with any other from rare to common, their ``prefix``, and the ``matches`` that it promises.
     prefixes: DataFrame
     # The shingles that so many prefixes have that joins on them are spread over tasks.
-    hot_shingles: DataFrame
+    hot_shingles: HotKeys
     threshold: Fraction
 
 
@@ -267,7 +267,7 @@ def _verified(index: _Index, met: DataFrame) -> DataFrame:
     return links.select("doc_a", "doc_b", (overlap / (sizes - overlap)).alias("similarity"))
 
 
-def _candidates(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidates(met: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The distinct pairs of ``doc_a`` and ``doc_b``, and the documents that are in very many."""
     ids = ("holder.doc_id", "other.doc_id")
     pairs = met.select(F.least(*ids).alias("doc_a"), F.greatest(*ids).alias("doc_b")).distinct()
@@ -275,7 +275,7 @@ def _candidates(met: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, hot_keys(pairs.select(F.explode(F.array(pairs.columns)).alias("doc")), ["doc"])
 
 
-def _with_enough_matches(index: _Index, pairs: DataFrame, hot: DataFrame) -> DataFrame:
+def _with_enough_matches(index: _Index, pairs: DataFrame, hot: HotKeys) -> DataFrame:
     """The pairs whose prefixes have the promised matches. Only these carry a set, ``b``, onward."""
     one = _with_entry(pairs, index, hot, "a", "matches", "prefix")
     both = _with_entry(one, index, hot, "b", "matches", "prefix", "size", "shared")
@@ -285,7 +285,7 @@ def _with_enough_matches(index: _Index, pairs: DataFrame, hot: DataFrame) -> Dat
 
 
 def _with_entry(
-    pairs: DataFrame, index: _Index, hot: DataFrame, side: str, *fields: str
+    pairs: DataFrame, index: _Index, hot: HotKeys, side: str, *fields: str
 ) -> DataFrame:
     """Add these fields of one document of each pair, as a struct named for its ``side``."""
     own, other = ("doc_a", "doc_b") if side == "a" else ("doc_b", "doc_a")
