@@ -140,18 +140,16 @@ def merge_bars(store: DataFrame, changes: DataFrame, how: str = "full") -> DataF
 
 
 def corporate_actions(feed: DataFrame) -> DataFrame:
-    """Each confirmed step of an adjustment factor, with its ``action_type`` and ``ratio``."""
-    ratio = F.col("ratio")
-    is_split = F.greatest(ratio, 1 / ratio) > _SMALLEST_SPLIT
-    kind = F.when(is_split, "split").when(ratio > 1, "dividend").otherwise("other")
-    shown = kind.alias("action_type"), rounded(ratio, 4).alias("ratio")
-    return _steps(feed).select(*BAR_KEY, *shown)
-
-
-def adjustments(feed: DataFrame) -> DataFrame:
-    """The same steps unrounded, as the ``multiplier`` of all prices before their ``ex_date``."""
-    ex_date, multiplier = F.col("date").alias("ex_date"), (1 / F.col("ratio")).alias("multiplier")
-    return _steps(feed).select("ticker", ex_date, "previous_date", multiplier)
+    """Each confirmed step of an adjustment factor, from a ``previous_date`` to an ``ex_date``.
+
+    ``ratio`` multiplies all earlier prices: a half for the ``action_type`` of a two-for-one split,
+    and a little under 1 for a dividend.
+    """
+    step = F.col("ratio")
+    is_split = F.greatest(step, 1 / step) > _SMALLEST_SPLIT
+    kind = F.when(is_split, "split").when(step > 1, "dividend").otherwise("other")
+    shown = kind.alias("action_type"), (1 / step).alias("ratio")
+    return _steps(feed).select("ticker", F.col("date").alias("ex_date"), "previous_date", *shown)
 
 
 def _steps(feed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- List the splits and dividends for which the vendor has restated a ticker's past.
 -- uses: factor_steps
-SELECT ticker, date,
+SELECT ticker, date AS ex_date, previous_date,
        CASE WHEN step > 1.2 OR step < 1 / 1.2 THEN 'split' WHEN step > 1 THEN 'dividend'
             ELSE 'other' END AS action_type,
-       round_even(step * 10000, 0) / 10000 AS ratio
+       1 / step AS ratio
 FROM factor_steps
