@@ -59,11 +59,16 @@ def decontaminate(
     window: int = WINDOW,
     max_share: float = MAX_SHARE,
     block_bytes: int = BLOCK_BYTES,
+    recheck: bool = False,
 ) -> DataFrame:
     """Drop the rows with more than ``max_share`` of their words hit, and cut the others' spans.
 
     So 0 drops every contaminated row and 1 only cuts. Whatever lies between two spans stays as it
     was, a row without a hit is unchanged, and a column ``n_chars`` follows the cuts.
+
+    Where one passage was pasted into the middle of another, cutting it brings the other together.
+    ``recheck`` scans the texts that were cut once more and drops such rows, so that no window at
+    all is left in the result.
     """
     found, row = F.col("found"), F.col("row")
     kept = _marked(docs, items, window, block_bytes).where(
@@ -73,7 +78,12 @@ def decontaminate(
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cut = once(cut, lambda new: new.withField("n_chars", F.length(new["text"]).cast(kind)))
-    return kept.select(F.when(found["n_hit"] > 0, cut).otherwise(row).alias("row")).select("row.*")
+    is_cut = found["n_hit"] > 0
+    cleaned = kept.withColumn("row", F.when(is_cut, cut).otherwise(row))
+    if recheck:
+        cut_texts = cleaned.select(row, F.when(is_cut, row["text"]).alias("text"))
+        cleaned = _marked(cut_texts, items, window, block_bytes).where(~is_cut).select("row.row")
+    return cleaned.select("row.*")
 
 
 @dataclass(frozen=True)

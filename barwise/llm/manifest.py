@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.errors import BarwiseError
 from barwise.functions.folds import named_struct, running
 from barwise.llm.bitmap_ranks import PAGE_BITS, with_ranks
 from barwise.operators.ranking import with_sum_below
@@ -32,6 +33,10 @@ GROUP = "lang"
 TILE_LEVELS = 6
 
 
+class ManifestError(BarwiseError):
+    """A manifest is not the one that was sealed under a root."""
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The leaf of a row."""
     values = (F.col(name).cast("string") for name in fields)
@@ -61,21 +66,7 @@ def build_manifest(
     Its ``proof`` has a step for each level from the leaf to the root: the ``sibling``, which is
     null for a node that is hashed alone, and whether that ``is_left`` of the path.
     """
-    leaves = _leaves(rows, fields, group).dropna(subset=["doc_id"])
-    leaves = leaves.groupBy(_tree_of("group"), "doc_id").agg(F.min("leaf"))
-    ranked = with_ranks(materialise(leaves.toDF("group", "id", "digest")), page_bits)
-    lower = _reduce(ranked.withColumn("height", _height(F.col("n_ids"))), tile_levels)
-
-    subroots = _tops(lower[-1]).select(F.col("group").alias("value"), "digest")
-    in_order = with_sum_below(subroots.withColumn("amount", F.lit(1).cast("long"))).select(
-        F.lit("").alias("group"),
-        F.col("value").alias("id"),
-        "digest",
-        F.col("below").alias("position"),
-        _height(F.lit(subroots.count())).alias("height"),
-    )
-    upper = _reduce(in_order, tile_levels)
-
+    lower, upper = _trees(_leaves(rows, fields, group), tile_levels, page_bits)
     no_steps = F.array().cast("ARRAY<STRUCT<sibling: STRING, is_left: BOOLEAN>>").alias("proof")
     root = _tops(upper[-1]).select("group", "position", F.col("digest").alias("root"), no_steps)
     of_groups = _prove(upper, root, tile_levels).selectExpr(
@@ -92,35 +83,79 @@ def build_manifest(
     )
 
 
+def root_of(manifest: DataFrame) -> str | None:
+    """The root that a manifest's leaves come to, whatever its other columns claim; none if empty.
+
+    A proof shows that a row was sealed, but only this shows that no entry has been taken out.
+    """
+    _, upper = _trees(manifest.select("doc_id", "group", "leaf"), TILE_LEVELS, PAGE_BITS)
+    top = _tops(upper[-1]).first()
+    return top and top["digest"]
+
+
 def audit(
-    rows: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, group: str = GROUP
+    rows: DataFrame,
+    manifest: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    group: str = GROUP,
+    root: str | None = None,
 ) -> DataFrame:
     """Each row's entry in the manifest, its ``folded_root`` and whether it is thereby ``verified``.
 
-    The row's leaf is computed anew and folded along the entry's proof. A row without an entry has
-    nulls, and is not verified.
+    The row's leaf is computed anew and folded along the entry's proof. That must lead to ``root``,
+    or without one to the root that the entry states. A row without an entry has nulls, and is not
+    verified.
     """
     found = _leaves(rows, fields, group).withColumnRenamed("leaf", "found")
     entries = manifest.withColumn("tree", _tree_of("group")).drop("group").hint("merge")
     paired = found.withColumn("tree", _tree_of("group")).join(entries, ["tree", "doc_id"], "left")
     folded = paired.select(*manifest.columns, folded_root("found", "proof").alias("folded_root"))
-    return folded.withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
+    trusted = F.col("root") if root is None else F.lit(root)
+    return folded.withColumn("verified", (F.col("folded_root") == trusted).eqNullSafe(True))
 
 
 def changes(
-    rows: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, group: str = GROUP
+    rows: DataFrame,
+    manifest: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    group: str = GROUP,
+    root: str | None = None,
 ) -> DataFrame:
     """The ``doc_id`` and ``group`` of the rows whose ``change`` is altered, added or removed.
 
-    A row that went to another group was removed from one and added to the other.
+    A row that went to another group was removed from one and added to the other. Whoever can change
+    the rows can often change the manifest too, so keep its ``root`` elsewhere and pass it here. A
+    manifest whose leaves come to another raises ``ManifestError``.
     """
+    if root is not None and (found := root_of(manifest)) != root:
+        raise ManifestError(f"The manifest's leaves come to the root {found}, not {root}.")
     kind = F.when(F.col("leaf").isNull(), "added").otherwise("altered").alias("change")
-    doubtful = audit(rows, manifest, fields, group).where(~F.col("verified"))
+    doubtful = audit(rows, manifest, fields, group, root).where(~F.col("verified"))
     key = ["doc_id", "group"]
     gone = manifest.select(key).subtract(_leaves(rows, fields, group).select(key).distinct())
     return doubtful.select(*key, kind).union(gone.withColumn("change", F.lit("removed")))
 
 
+def _trees(
+    leaves: DataFrame, tile_levels: int, page_bits: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tiers of tiles over each group's leaves, and those over the groups' subroots."""
+    leaves = leaves.dropna(subset=["doc_id"])
+    leaves = leaves.groupBy(_tree_of("group"), "doc_id").agg(F.min("leaf"))
+    ranked = with_ranks(materialise(leaves.toDF("group", "id", "digest")), page_bits)
+    lower = _reduce(ranked.withColumn("height", _height(F.col("n_ids"))), tile_levels)
+
+    subroots = _tops(lower[-1]).select(F.col("group").alias("value"), "digest")
+    in_order = with_sum_below(subroots.withColumn("amount", F.lit(1).cast("long"))).select(
+        F.lit("").alias("group"),
+        F.col("value").alias("id"),
+        "digest",
+        F.col("below").alias("position"),
+        _height(F.lit(subroots.count())).alias("height"),
+    )
+    return lower, _reduce(in_order, tile_levels)
+
+
 def _hashed(*parts: Column) -> Column:
     """The digest of the parts that are not null, laid end to end."""
     return F.sha2(F.concat_ws("", *parts), 256)

@@ -182,10 +182,14 @@ def decontaminated_documents(
     *,
     window: int = decontamination.WINDOW,
     max_share: float = decontamination.MAX_SHARE,
+    recheck: bool = False,
 ) -> DataFrame:
-    """Cut the benchmark's passages out of the documents, and drop those that are mostly such."""
+    """Cut the benchmark's passages out of the documents, and drop those that are mostly such.
+
+    With ``recheck``, also drop those in which the cuts bring another passage together.
+    """
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.decontaminate(docs, items, window, max_share)
+    return decontamination.decontaminate(docs, items, window, max_share, recheck=recheck)
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +197,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.build_manifest(read_table(spark, data_dir, "documents"))
 
 
-def dataset_changes(spark: SparkSession, data_dir: str, *, manifest_dir: str = "") -> DataFrame:
+def dataset_changes(
+    spark: SparkSession, data_dir: str, *, manifest_dir: str = "", root: str | None = None
+) -> DataFrame:
     """List the documents that were altered, added or removed since a manifest was saved.
 
-    The manifest is in ``manifest_dir``, or else the data folder's table ``manifest``.
+    The manifest is in ``manifest_dir``, or else the data folder's table ``manifest``. Given the
+    ``root`` that it was sealed under, the job fails if the manifest's own leaves were changed.
     """
     sealed = spark.read.parquet(manifest_dir or f"{data_dir}/manifest.parquet")
-    return manifest.changes(read_table(spark, data_dir, "documents"), sealed)
+    return manifest.changes(read_table(spark, data_dir, "documents"), sealed, root=root)
 
 
 def _tokenizer(folder: str | None, name: str) -> str:

@@ -125,6 +125,22 @@ def test_spans_are_cut_and_mostly_contaminated_rows_go(spark):
         assert rows_of(cleaned) == expected + rows[2:]
 
 
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 60])
+def test_a_recheck_drops_the_rows_whose_cuts_bring_a_window_together(spark, block_bytes):
+    # Made up for the test: these are no questions of any real benchmark.
+    items = benchmark(spark, [(1, "name the red planet"), (2, "two plus two")])
+    rows = [(1, "Name the (two plus two) red planet"), (2, "Name the (two plus two) planet")]
+    rows += [(3, "name the planet"), (None, None)]
+    docs = frame(spark, rows, "row BIGINT, text STRING")
+    options = {"max_share": 1, "block_bytes": block_bytes}
+    assert (1, "Name the () red planet") in rows_of(
+        decontamination.decontaminate(docs, items, **options)
+    )
+    cleaned = decontamination.decontaminate(docs, items, recheck=True, **options)
+    assert cleaned.columns == docs.columns
+    assert rows_of(cleaned) == in_order([(2, "Name the () planet"), *rows[2:]])
+
+
 def test_an_item_that_many_share_is_one_entry_of_the_set():
     draw, lead = random.Random(1), "choose the one best answer to the question that follows below"
     texts = [f"{lead} q{draw.randrange(10**9)}" for _ in range(500)]

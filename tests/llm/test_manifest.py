@@ -114,3 +114,23 @@ def test_every_kind_of_change_is_noticed(spark, saved):
     expected += [(0, langs[0], "removed"), (-1, langs[0], "added")]
     expected += [(4, langs[4], "removed"), (4, "xx", "added")]
     assert rows_of(manifest.changes(docs, spark.read.parquet(saved))) == in_order(expected)
+
+
+def test_a_kept_root_exposes_a_manifest_that_was_changed_along_with_its_rows(spark, saved):
+    rows, sealed = sorted(sample_rows("documents", *manifest.FIELDS)), spark.read.parquet(saved)
+    root = plain_manifest(rows)[0][5]
+
+    # A row is taken out together with its entry. Every other proof still leads to the root.
+    fewer, shortened = frame(spark, rows[1:], SCHEMA), sealed.where(F.col("doc_id") != rows[0][0])
+    assert manifest.audit(fewer, shortened, root=root).where("NOT verified").isEmpty()
+    with pytest.raises(manifest.ManifestError, match=plain_manifest(rows[1:])[0][5]):
+        manifest.changes(fewer, shortened, root=root)
+
+    # Deliberately corrupted for the test: a text is replaced, and its entry claims a root to match.
+    forged = frame(spark, [(*rows[0][:4], "another text"), *rows[1:]], SCHEMA)
+    claimed = manifest.audit(forged, sealed).withColumn("root", F.col("folded_root"))
+    claimed = claimed.select(sealed.columns)
+    assert rows_of(manifest.changes(forged, claimed)) == []
+    altered = [(rows[0][0], rows[0][2], "altered")]
+    assert rows_of(manifest.changes(forged, claimed, root=root)) == altered
+    assert manifest.root_of(sealed.limit(0)) is None
