@@ -10,6 +10,7 @@ from barwise.plans import (
     audits,
     correlations,
     dashboard,
+    editions,
     history,
     ingest,
     learning,
@@ -24,6 +25,7 @@ from barwise.streaming import bars, feed
 
 MODULES = (
     report,
+    editions,
     ingest,
     stores,
     audits,
@@ -41,8 +43,11 @@ MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
 }
-# The jobs above read the input tables. These read a folder of the vendor's files instead.
-FILE_JOBS: dict[str, Callable[..., DataFrame]] = {"load_wide_files": stores.load_wide_files}
+# The jobs above read the input tables. These read a folder of downloads or a report instead.
+FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
+    "load_wide_files": stores.load_wide_files,
+    "report_changes": editions.report_changes,
+}
 
 
 def _sql_files() -> dict[str, str]:
