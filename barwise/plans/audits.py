@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import caches, feed, frames, panel, quality, sketches
-from barwise.plans.loading import load_cache_files
+from barwise.operators import caches, feed, frames, panel, quality, refetches, sketches
+from barwise.plans.loading import load_cache_files, load_members
+from barwise.schemas import BAR_COLUMNS
 from barwise.settings import BENCHMARK, DEFAULT_AS_OF
 from barwise.sources.inputs import read_input
+from barwise.sources.workspace import materialise
 
 __all__ = [
     "source_freshness",
@@ -19,6 +21,7 @@ __all__ = [
     "stale_price_runs",
     "suspect_closes",
     "store_reconciliation",
+    "refetch_plan",
     "unknown_tickers",
 ]
 
@@ -90,6 +93,28 @@ def store_reconciliation(
     return quality.reconcile(stored, fresh)
 
 
+def refetch_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    benchmark: str = BENCHMARK,
+    bridge_days: int = refetches.BRIDGE_DAYS,
+    max_tickers: int = refetches.TICKERS_PER_REQUEST,
+) -> DataFrame:
+    """Plan the downloads that would mend the store, instead of fetching every history again.
+
+    The store is judged with the feed merged, so nothing is asked for that has already arrived. The
+    rows of one ``start_date``, ``end_date`` and ``batch_no`` are one request to the vendor.
+    """
+    stored = panel.within_lookback(read_input(spark, data_dir, "price_bars"), as_of)
+    fresh = materialise(feed.store_changes(read_input(spark, data_dir, "vendor_bars"), as_of))
+    store = materialise(feed.merge_bars(feed.starting_store(stored), fresh).select(*BAR_COLUMNS))
+    reconciled, members = quality.reconcile(stored, fresh), load_members(spark, data_dir)
+    found = refetches.findings(store, reconciled, members, as_of, benchmark)
+    return refetches.in_requests(refetches.merged_ranges(found, bridge_days), max_tickers)
+
+
 def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mistyped or unknown tickers that every other job silently leaves out."""
     tables = ("price_bars", "watchlist_members", "chart_requests")
