@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.errors import BarwiseError, ConcurrentWriteError, NotPublishedError
+from barwise.operators import sieve
 from barwise.sources.tables import CsvTable, KeyedTable, Table, open_table
 from barwise.sources.workspace import chain, materialise, shared_folder
 from tests.support import frame
@@ -106,3 +107,25 @@ def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
     table = CsvTable(spark, str(tmp_path))
     table.replace(frame(spark, rows, "text STRING, number DOUBLE"))
     assert sorted(table.read().collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize(("n_slots", "n_contested"), [(sieve.N_SLOTS, 12), (1, 402)])
+def test_winners_are_picked_only_where_a_series_was_revised(
+    spark, tmp_path, monkeypatch, n_slots, n_contested
+):
+    def watched(table, rows):
+        counts.append(rows.count())
+        return winners(table, rows)
+
+    table = KeyedTable(spark, str(tmp_path), ["name", "day"], part="day DIV 10", series="name")
+    old = {(name, day): "old" for name in range(20) for day in range(30)}
+    new = {(3, 4): "revised", (99, 15): "added"}
+    for values in (old, new):
+        rows = [(*key, value) for key, value in values.items()]
+        table.upsert(frame(spark, rows, "name INT, day INT, value STRING"))
+    counts, winners = [], KeyedTable._winners
+    monkeypatch.setattr(KeyedTable, "_winners", watched)
+    monkeypatch.setattr(sieve, "N_SLOTS", n_slots)
+    found = open_table(spark, str(tmp_path)).read().collect()
+    assert sorted(found) == sorted((*key, value) for key, value in (old | new).items())
+    assert counts == [n_contested]
