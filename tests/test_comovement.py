@@ -129,6 +129,20 @@ def test_crowded_buckets_lose_no_peers(spark, tmp_path):
     assert found.count() == 40 * 5 + 80
 
 
+def test_candidates_are_verified_without_being_shuffled(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(peers, "BLOCKS_PER_TASK", 1)
+    random = np.random.default_rng(2)
+    moves = np.tile(random.normal(0, 0.02, (6, 200)), (8, 1)) + random.normal(0, 0.01, (48, 200))
+    series = {f"S{n:02}": closes for n, closes in enumerate(np.cumprod(1 + moves, axis=1))}
+    data_dir = write_tables(tmp_path, {"price_bars": bar_rows(series)})
+    histories = load_histories(spark, data_dir)
+
+    peers.verified_candidates(histories, 5, Signatures(0.7)).explain()
+    after, before = capsys.readouterr().out.split("MapInArrow")
+    assert (after.count("Exchange"), before.count("Exchange")) == (0, 1)
+    check_approximate_peers(peers.approximate_peers(histories, block_size=7), data_dir)
+
+
 @pytest.mark.parametrize("max_width", [1000, 40])
 def test_market_factor_is_the_leading_eigenvector(spark, data_dir, max_width):
     returns = returns_by_date(data_dir)
