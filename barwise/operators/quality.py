@@ -16,7 +16,7 @@ from barwise.operators.panel import (
 )
 from barwise.operators.ranking import with_sum_below
 from barwise.operators.returns import with_daily_return
-from barwise.operators.runs import run_dates, with_run_start
+from barwise.operators.runs import long_runs
 from barwise.schemas import BAR_KEY
 from barwise.settings import BENCHMARK
 
@@ -109,16 +109,17 @@ def calendar_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 def stale_runs(prices: DataFrame, min_bars: int = MIN_STALE_BARS) -> DataFrame:
     """The runs of at least ``min_bars`` equal closes of a stock."""
-    histories = to_histories(stocks(prices), "volume").withColumn("length", F.size("bars"))
-    bars = with_run_start(to_bars(histories, "length"), "close")
-    runs = bars.groupBy("ticker", "run_start").agg(
-        *run_dates(),
-        F.count("*").alias("n_bars"),
-        F.max("close").alias("close"),
-        F.count_if(F.col("volume") > 0).alias("n_traded"),
-        F.bool_or(F.col("bar_no") == F.col("length")).alias("is_open"),
+    histories = to_histories(stocks(prices), "volume")
+    runs = histories.select("ticker", F.inline(long_runs(F.col("bars"), "close", min_bars)))
+    return runs.select(
+        "ticker",
+        F.array_min("run.date").alias("start_date"),
+        F.array_max("run.date").alias("end_date"),
+        F.size("run").cast("bigint").alias("n_bars"),
+        F.array_max("run.close").alias("close"),
+        F.size(F.filter("run.volume", lambda volume: volume > 0)).cast("bigint").alias("n_traded"),
+        "is_open",
     )
-    return runs.where(F.col("n_bars") >= min_bars).drop("run_start")
 
 
 def suspect_closes(prices: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:

@@ -9,23 +9,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from barwise.functions.windows import by_date, so_far
+from barwise.functions.folds import once
+from barwise.functions.windows import by_date
 
 
-def with_run_start(bars: DataFrame, column: str) -> DataFrame:
-    """Add ``run_start``: the ``bar_no`` since which ``column`` has had its present value.
+def long_runs(bars: Column, field: str, min_bars: int) -> Column:
+    """The runs of at least ``min_bars`` in a history: each one's ``run`` of bars and ``is_open``.
 
-    It is NULL for as long as the column has never had one.
+    They are cut from the packed bars, so the many short runs never become rows or groups.
     """
-    changed = ~F.col(column).eqNullSafe(F.lag(column).over(by_date()))
-    marked = bars.withColumn("run_start", F.when(changed, F.col("bar_no")))
-    return marked.withColumn("run_start", F.max("run_start").over(so_far()))
+
+    def if_first(bar: Column, offset: Column) -> Column:
+        goes_on = (offset > 0) & bar[field].eqNullSafe(F.get(bars, offset - 1)[field])
+        return F.when(~goes_on, offset)
+
+    def if_long(start: Column, next_start: Column) -> Column:
+        length = F.coalesce(next_start, F.size(bars)) - start
+        run = F.slice(bars, start + 1, length).alias("run")
+        return F.when(length >= min_bars, F.struct(run, next_start.isNull().alias("is_open")))
+
+    def cut(starts: Column) -> Column:
+        return F.array_compact(F.zip_with(starts, F.slice(starts, 2, F.size(starts)), if_long))
+
+    return once(F.array_compact(F.transform(bars, if_first)), cut)
 
 
 def with_run_start_in_place(bars: DataFrame, column: str) -> DataFrame:
-    """``with_run_start`` for a text column of whole series that a Python step has left in order.
+    """Add ``run_start``: the ``bar_no`` since which a text ``column`` has had its present value.
 
-    Spark does not know of that order, so a window would shuffle and sort the bars a second time.
+    It is NULL for as long as the column has never had one. The bars are whole series that a Python
+    step has left in order. Spark does not know of that order, so a window would shuffle and sort
+    the bars a second time.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

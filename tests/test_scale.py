@@ -22,7 +22,8 @@ from barwise.operators import (
     watchlists,
 )
 from barwise.plans.loading import load_histories, load_members
-from tests.support import assert_same_rows, frame, run_sql
+from tests.awkward import write_tables
+from tests.support import assert_same_rows, bar_rows, day, frame, run_sql
 
 SQL = sql_statements()
 
@@ -201,3 +202,14 @@ def test_many_benchmarks_are_joined_without_a_broadcast_hint(spark, awkward_dir,
     monkeypatch.setattr(portfolios, "MAX_BROADCAST_BENCHMARKS", 1)
     name = "benchmark_relative_performance"
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
+
+
+def test_frozen_closes_are_found_without_sorting_or_grouping_bars(spark, tmp_path, plan_of):
+    closes = {"A": [1] * 5 + [2] * 4 + [3, 3, None, 3, 3, 3, 3], "B": [7], "^I": [1] * 9}
+    data_dir = write_tables(tmp_path, {"price_bars": bar_rows(closes) * 2})
+    runs = JOBS["stale_price_runs"](spark, data_dir)
+    assert not re.search(r"\b(Sort|Window|HashAggregate)\b", plan_of(runs))
+    assert sorted(runs.collect()) == [
+        ("A", day(1), day(5), 5, 1.0, 5, False),
+        ("A", day(10), day(16), 6, 3.0, 6, True),
+    ]
