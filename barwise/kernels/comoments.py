@@ -9,8 +9,9 @@ from barwise.kernels import grids
 def by_month(tile: pa.Table) -> pa.Table:
     """A row for each pair of the tile's series of closes and each month with a complete date.
 
-    It has the count ``n`` of those dates, each side's ``mean`` return and sum of ``squares`` about
-    it, and the sum of their ``products``. A constant side has squares of exactly zero.
+    Over the ``n_dates`` through that month it has each side's ``mean`` return and sum of
+    ``squares`` about it, and the sum of their ``products``; and those sums for the month alone. A
+    constant side has squares of exactly zero.
     """
     tile = tile.sort_by("ticker")
     days, closes = grids.to_grid(tile["dates"], tile["values"])
@@ -32,17 +33,29 @@ def by_month(tile: pa.Table) -> pa.Table:
     products = np.empty((len(a), len(months)))
     for number, month in enumerate(np.split(centred, starts, axis=1)[1:]):
         products[:, number] = (month[left] @ month[right].T)[i, j]
+
+    # Means are taken from the first month's, so that no digits cancel and a constant stays one.
+    apart, n_dates = means - means[:, :1], n.cumsum()
+    drift = (n * apart).cumsum(axis=1)
+    all_means = means[:, :1] + drift / n_dates
+    all_squares = (squares + n * apart * apart).cumsum(axis=1) - drift * drift / n_dates
+    all_products = (products + n * apart[a] * apart[b]).cumsum(axis=1)
+    all_products -= drift[a] * drift[b] / n_dates
     return pa.table(
         {
             "watchlist_id": pa.repeat(tile["watchlist_id"][0], products.size),
             "month_start": np.tile(months.astype("datetime64[D]"), len(a)),
             "ticker_a": tile["ticker"].take(np.repeat(a, len(months))),
             "ticker_b": tile["ticker"].take(np.repeat(b, len(months))),
-            "n": np.tile(n, len(a)),
-            "mean_a": means[a].ravel(),
-            "mean_b": means[b].ravel(),
-            "squares_a": squares[a].ravel(),
-            "squares_b": squares[b].ravel(),
-            "products": products.ravel(),
+            "n_month_dates": np.tile(n, len(a)),
+            "n_dates": np.tile(n_dates, len(a)),
+            "month_squares_a": squares[a].ravel(),
+            "month_squares_b": squares[b].ravel(),
+            "month_products": products.ravel(),
+            "mean_a": all_means[a].ravel(),
+            "mean_b": all_means[b].ravel(),
+            "squares_a": all_squares[a].ravel(),
+            "squares_b": all_squares[b].ravel(),
+            "products": all_products.ravel(),
         }
     )

@@ -9,7 +9,9 @@ Calendars and returns are those of the correlation matrix: closes are carried ov
 counts only if every member has a return on it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import month_start
@@ -23,10 +25,13 @@ from barwise.operators.watchlists import for_members
 
 # A tile has a row for each pair and month, so its blocks are smaller than a matrix's.
 BLOCK_SIZE = 128
+PAIRS_PER_TASK = 60_000
 
 _KEY = ("watchlist_id", "month_start", "ticker_a", "ticker_b")
 MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
-_SCHEMA = "watchlist_id BIGINT, month_start DATE, ticker_a STRING, ticker_b STRING, n BIGINT"
+_SCHEMA = """watchlist_id BIGINT, month_start DATE, ticker_a STRING, ticker_b STRING,
+    n_month_dates BIGINT, n_dates BIGINT,
+    month_squares_a DOUBLE, month_squares_b DOUBLE, month_products DOUBLE"""
 
 
 def outdated(
@@ -85,13 +90,20 @@ def series_since(starts: DataFrame, bars: DataFrame) -> DataFrame:
 def monthly_comoments(
     members: DataFrame, series: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The monthly co-moments of all pairs of members, from their watchlist's ``since`` on."""
+    """The co-moments of all pairs of members in and through each month from their ``since`` on.
+
+    A tile has all months of its pairs, so it adds them up itself and its rows are not shuffled.
+    """
     followed = fan_out_join(members, series, ["ticker", "since"], "watchlist_id").drop("since")
     large = hot_keys(members, ["watchlist_id"], block_size)
     sized = with_shard_count(followed, ["watchlist_id"], large)
     blocks = with_outlines(sized.withColumn("block", shard_of("ticker")), carry=True)
     schema = ", ".join([_SCHEMA, *(f"{name} DOUBLE" for name in MOMENTS)])
-    return map_tiles(blocks, ["watchlist_id"], comoments.by_month, schema)
+    sizes, size = members.groupBy("watchlist_id").count(), F.col("count")
+    n_pairs = sizes.agg(F.zeroifnull(F.sum(size * (size + 1) / 2))).first()[0]
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_pairs / PAIRS_PER_TASK), cores)
+    return map_tiles(blocks, ["watchlist_id"], comoments.by_month, schema, n_tasks)
 
 
 def accumulated(monthly: DataFrame, carried: DataFrame | None = None) -> DataFrame:
@@ -99,37 +111,36 @@ def accumulated(monthly: DataFrame, carried: DataFrame | None = None) -> DataFra
 
     ``carried`` holds such rows of the last month before, for the pairs that have one.
     """
-    periods = monthly.withColumns(
-        {"n_month_dates": F.col("n"), "month_correlation": _correlation()}
-    )
-    if carried is not None:
-        past = carried.select(*_KEY, F.col("n_dates").alias("n"), *MOMENTS)
-        periods = periods.unionByName(past, allowMissingColumns=True)
-    pair = Window.partitionBy("watchlist_id", "ticker_a", "ticker_b").orderBy("month_start")
-    so_far, n = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("n")
-    # Means are taken from the first period's, so that no digits cancel and a constant stays one.
-    origin = {side: F.first(f"mean_{side}").over(so_far) for side in "ab"}
-    periods = periods.withColumns({f"origin_{side}": origin[side] for side in "ab"})
-    apart = {side: F.col(f"mean_{side}") - F.col(f"origin_{side}") for side in "ab"}
-
-    def total(value: Column) -> Column:
-        return F.sum(value).over(so_far)
-
-    def merged(name: str, x: Column, y: Column) -> Column:
-        return (total(F.col(name) + n * x * y) - total(n * x) * total(n * y) / total(n)).alias(name)
-
-    through = periods.select(
+    through = monthly if carried is None else _merged(monthly, carried)
+    return through.select(
         *_KEY,
         "n_month_dates",
-        "month_correlation",
-        total(n).alias("n_dates"),
-        *((F.col(f"origin_{s}") + total(n * apart[s]) / total(n)).alias(f"mean_{s}") for s in "ab"),
-        *(merged(f"squares_{side}", apart[side], apart[side]) for side in "ab"),
-        merged("products", apart["a"], apart["b"]),
+        _correlation("month_").alias("month_correlation"),
+        "n_dates",
+        *MOMENTS,
+        _correlation().alias("correlation"),
     )
-    return through.dropna(subset=["n_month_dates"]).withColumn("correlation", _correlation())
 
 
-def _correlation() -> Column:
-    a, b = F.col("squares_a"), F.col("squares_b")
-    return F.when((a > 0) & (b > 0), F.col("products") / F.sqrt(a) / F.sqrt(b))
+def _merged(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``later`` co-moments together with the ``earlier`` ones of the same pair, if any."""
+    pair = ["watchlist_id", "ticker_a", "ticker_b"]
+    past, n = F.col("past"), F.col("n_dates")
+    share = n / (n + past["n_dates"])
+    weight = past["n_dates"] * share
+    a, b = (F.col(f"mean_{side}") - past[f"mean_{side}"] for side in "ab")
+    added = {
+        "n_dates": n,
+        "mean_a": a * share,
+        "mean_b": b * share,
+        "squares_a": F.col("squares_a") + weight * a * a,
+        "squares_b": F.col("squares_b") + weight * b * b,
+        "products": F.col("products") + weight * a * b,
+    }
+    joined = later.join(earlier.select(*pair, F.struct(*added).alias("past")), pair, "left")
+    return joined.withColumns({name: F.coalesce(past[name] + added[name], name) for name in added})
+
+
+def _correlation(prefix: str = "") -> Column:
+    a, b, products = (F.col(prefix + name) for name in ("squares_a", "squares_b", "products"))
+    return F.when((a > 0) & (b > 0), products / F.sqrt(a) / F.sqrt(b))

@@ -35,8 +35,13 @@ def with_outlines(blocks: DataFrame, carry: bool) -> DataFrame:
     return blocks.unionByName(whole.withColumn("block", every_shard()), allowMissingColumns=True)
 
 
-def map_tiles(blocks: DataFrame, group: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Apply ``kernel`` to every pair of a group's blocks, and to each block paired with itself."""
+def map_tiles(
+    blocks: DataFrame, group: Sequence[str], kernel: Kernel, schema: str, n_tasks: int | None = None
+) -> DataFrame:
+    """Apply ``kernel`` to every pair of a group's blocks, and to each block paired with itself.
+
+    Spark sizes tasks by what goes in, so give ``n_tasks`` where much more comes out.
+    """
     block, partner = F.col("block"), F.col("partner")
     places = {
         "left_block": F.least(block, partner),
@@ -45,8 +50,7 @@ def map_tiles(blocks: DataFrame, group: Sequence[str], kernel: Kernel, schema: s
         "is_right": block >= partner,
     }
     sent = blocks.withColumn("partner", every_shard()).withColumns(places)
-    return _apply(sent.select(*group, *places, "ticker", "dates", "values"), group, kernel, schema)
-
-
-def _apply(sent: DataFrame, group: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    return sent.groupBy(*group, "left_block", "right_block").applyInArrow(kernel, schema)
+    sent = sent.select(*group, *places, "ticker", "dates", "values")
+    tile = [*group, "left_block", "right_block"]
+    dealt = sent.repartition(n_tasks, *tile) if n_tasks else sent
+    return dealt.groupBy(*tile).applyInArrow(kernel, schema)

@@ -36,7 +36,13 @@ class CorrelationHistory:
         self.spark = spark
         self.closes = MonthlyCloses(spark, f"{folder}/correlation_closes")
         self.table = GroupedTable(
-            spark, f"{folder}/correlation_history", _GROUP, max_folders=3, part=by_month(_GROUP[1])
+            spark,
+            f"{folder}/correlation_history",
+            _GROUP,
+            max_folders=3,
+            part=by_month(_GROUP[1]),
+            series="watchlist_id",
+            gathers=False,
         )
         self._progress = Table(spark, f"{folder}/correlation_progress")
 
@@ -52,7 +58,8 @@ class CorrelationHistory:
         A watchlist's months before its first changed bar are neither read nor written, unless its
         members with bars are others than before. Bars that are already known change nothing.
         """
-        self._store_news(prices.select(*BAR_KEY, "close").distinct())
+        histories = panel.to_histories(panel.without_index_repeats(prices))
+        self._store_news(materialise(panel.to_bars(histories).select(*BAR_KEY, "close")))
         before, latest = self._progress.current(), self.closes.bars.current().number
         done = self._progress.read(before) if before else self.spark.createDataFrame([], _PROGRESS)
         unseen = range(before.facts["closes"] + 1 if before else 1, latest + 1)
@@ -76,7 +83,6 @@ class CorrelationHistory:
 
     def _store_news(self, bars: DataFrame) -> None:
         if self.closes.bars.current():
-            bars = materialise(bars)
             known = self.closes.read_months(with_month(bars).select(MONTH_KEY).distinct())
             bars = materialise(bars.join(known, bars.columns, "anti"))
             if bars.isEmpty():
@@ -88,7 +94,7 @@ class CorrelationHistory:
         members = materialise(members.select(MEMBER_KEY).distinct().join(since, "watchlist_id"))
         starts = members.select("ticker", "since").distinct()
         starts = materialise(starts.join(self.closes.index.read(), "ticker"))
-        bars = self.closes.read_months(comoments.months_since(starts))
+        bars = self.closes.read_at_least(comoments.months_since(starts))
         series = comoments.series_since(starts, bars)
         monthly = comoments.monthly_comoments(members, series, block_size)
         if self.table.current() is None:

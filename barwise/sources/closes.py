@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.dates import month_start
+from barwise.operators.sieve import maybe_among
 from barwise.schemas import BAR_KEY
 from barwise.sources.tables import KeyedTable, Version, by_month, by_ticker
 
@@ -51,11 +52,14 @@ class MonthlyCloses:
 
     def read_months(self, wanted: DataFrame) -> DataFrame:
         """The bars of the ``wanted`` pairs of ``ticker`` and ``month_start``."""
-        months = self.bars.read_parts_of(wanted.select(F.col("month_start").alias("date")))
-        return with_month(months).join(wanted, MONTH_KEY, "semi").select(*BAR_KEY, "close")
+        return self._whole_months(wanted).join(wanted, MONTH_KEY, "semi").select(*BAR_KEY, "close")
+
+    def read_at_least(self, wanted: DataFrame) -> DataFrame:
+        """Those bars and maybe other tickers' in their months, which takes no shuffle of bars."""
+        return maybe_among(self._whole_months(wanted), wanted, MONTH_KEY).select(*BAR_KEY, "close")
 
     def read_with_previous(self, wanted: DataFrame) -> DataFrame:
-        """Those bars, and for each of their months the ticker's bar before it."""
+        """The wanted bars, and for each of their months the ticker's bar before it."""
         asked = wanted.groupBy("ticker").agg(F.collect_set("month_start").alias("months"))
 
         def leads_in(end: Column, number: Column) -> Column:
@@ -74,6 +78,10 @@ class MonthlyCloses:
         months = F.explode(F.array_compact(F.array("month_start", month_start(next_end))))
         return indexed.select("ticker", months.alias("month_start")).distinct()
 
+    def _whole_months(self, wanted: DataFrame) -> DataFrame:
+        days = wanted.select(F.col("month_start").alias("date"))
+        return with_month(self.bars.read_parts_of(days))
+
 
 def with_month(bars: DataFrame) -> DataFrame:
     """Add the ``month_start`` of each bar."""

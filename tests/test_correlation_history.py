@@ -123,3 +123,18 @@ def test_split_watchlists_end_in_the_correlation_matrix(spark, awkward_dir, tmp_
         WHERE ticker_a < ticker_b AND correlation IS NOT NULL"""
     matrix = last.select(*pair, rounded(F.col("correlation"), 3).alias("correlation"))
     assert_same_rows(matrix, run_sql(cells, awkward_dir))
+
+
+def test_the_rows_of_pairs_are_written_where_they_are_computed(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explained(table, rows, column):
+        rows.explain()
+        return Table.write_folder(table, rows, column)
+
+    monkeypatch.setattr(GroupedTable, "write_folder", explained)
+    feeder = Feeder(spark, tmp_path)
+    feeder.add(walks(A=100, B=100, C=70), "ABC", "BA")
+    after_the_tiles, _ = capsys.readouterr().out.split("FlatMapGroupsInArrow", 1)
+    assert "Exchange" not in after_the_tiles
+    feeder.check()
