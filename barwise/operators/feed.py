@@ -99,15 +99,20 @@ def rule_counts(records: DataFrame) -> DataFrame:
     return counts.unpivot([], counts.columns, "rule", "n_records")
 
 
-def starting_store(prices: DataFrame, fetched_at: datetime | None = None) -> DataFrame:
-    """Stored prices in the form that ``merge_bars`` takes: each bar once, and not yet changed."""
+def starting_store(
+    prices: DataFrame, fetched_at: datetime | None = None, keep_copies: bool = False
+) -> DataFrame:
+    """Stored prices in the form that ``merge_bars`` takes: each bar once, and not yet changed.
+
+    ``keep_copies`` leaves repeated bars to a table that drops them as it lays its rows out.
+    """
     history = {
         "origin": F.lit("kept"),
         "fetched_at": moment(fetched_at) if fetched_at else F.lit(None).cast("timestamp_ntz"),
         "record_id": F.lit(None).cast("bigint"),
         "repairs": F.array().cast(_REPAIRS),
     }
-    return distinct_bars(prices).withColumns(history)
+    return (prices if keep_copies else distinct_bars(prices)).withColumns(history)
 
 
 def store_changes(feed: DataFrame, as_of: date) -> DataFrame:

@@ -131,7 +131,7 @@ def stored_prices(
         if bars.isEmpty():
             raise NoBarsError(f"The vendor gave no usable bar; {store_dir} was not made.")
         fetched_at = datetime(fetch_as_of.year, fetch_as_of.month, fetch_as_of.day)
-        price_store(spark, store_dir).upsert(feed.starting_store(bars, fetched_at))
+        price_store(spark, store_dir).start(feed.starting_store(bars, fetched_at, keep_copies=True))
         fetch.report(bars, output_dir)
     return load_prices(spark, data_dir, store_dir)
 
@@ -283,10 +283,10 @@ def upsert_price_store(
     output_dir = output_folder(spark, output_dir)
     store = price_store(spark, f"{output_dir}/price_store")
     if store.current() is None:
-        store.upsert(feed.starting_store(read_input(spark, data_dir, "price_bars")))
+        prices = read_input(spark, data_dir, "price_bars")
+        store.start(feed.starting_store(prices, keep_copies=True))
     changes = materialise(feed.store_changes(read_input(spark, data_dir, "vendor_bars"), as_of))
-    touched = store.read_parts_of(changes).join(changes.select(BAR_KEY), BAR_KEY, "semi")
-    merged = materialise(feed.merge_bars(touched, changes, how="right"))
+    merged = materialise(feed.merge_bars(store.read_around(changes), changes, how="right"))
 
     is_expired = ~in_lookback(F.col("date"), day_of(as_of))
     deleted = store.read().where(is_expired).select(F.lit("deleted").alias("action"))
