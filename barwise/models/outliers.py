@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barwise.functions.folds import named_struct
 from barwise.functions.numeric import clipped, finite
 from barwise.functions.windows import whole_series
-from barwise.operators.panel import to_histories
+from barwise.operators.panel import to_spread_histories
 from barwise.operators.returns import stock_returns
 from barwise.settings import BENCHMARK
 
@@ -74,7 +74,7 @@ def _off_usual(amount: Column) -> Column:
 
 def describe_bars(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The features of every stock bar. One that cannot be computed is 0, the usual value."""
-    bars = stock_returns(to_histories(prices, "high", "low", "volume"), benchmark)
+    bars = stock_returns(to_spread_histories(prices, "high", "low", "volume"), benchmark)
     described = bars.select(
         "date",
         "ticker",

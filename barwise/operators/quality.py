@@ -12,6 +12,7 @@ from barwise.operators.panel import (
     stocks,
     to_bars,
     to_histories,
+    to_spread_histories,
     union_all,
 )
 from barwise.operators.ranking import with_sum_below
@@ -96,7 +97,7 @@ def calendar_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     trading_days = with_sum_below(days.withColumn("band", F.year("date"))).select(
         "date", F.col("below").alias("before"), (F.col("below") + F.col("amount")).alias("through")
     )
-    bars = to_bars(to_histories(stocks(prices))).join(F.broadcast(trading_days), "date")
+    bars = to_bars(to_spread_histories(stocks(prices))).join(F.broadcast(trading_days), "date")
     steps = with_daily_return(bars).select(
         "ticker",
         F.lag("date").over(by_date()).alias("last_bar_date"),
@@ -141,7 +142,7 @@ def suspect_closes(prices: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame
         "close_after": F.lead(close).over(by_date()),
     }
     return (
-        to_bars(to_histories(prices, "high", "low"))
+        to_bars(to_spread_histories(prices, "high", "low"))
         .withColumns(neighbours)
         .select("date", "ticker", close, before, after, reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from barwise.operators import (
     watchlists,
 )
 from barwise.plans.loading import load_histories, load_members
+from barwise.sources import inputs as input_files
 from tests.awkward import write_tables
 from tests.support import assert_same_rows, bar_rows, day, frame, run_sql
 
@@ -213,3 +215,15 @@ def test_frozen_closes_are_found_without_sorting_or_grouping_bars(spark, tmp_pat
         ("A", day(1), day(5), 5, 1.0, 5, False),
         ("A", day(10), day(16), 6, 3.0, 6, True),
     ]
+
+
+@pytest.mark.parametrize(
+    "name", ["top_movers", "risk_table", "calendar_gaps", "suspect_closes"]
+)
+def test_more_bars_are_sorted_in_more_tasks(spark, awkward_dir, monkeypatch, plan_of, name):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    n_bytes = Path(awkward_dir, "price_bars.parquet").stat().st_size
+    monkeypatch.setattr(input_files, "FILE_BYTES_PER_TASK", n_bytes / (n_tasks - 0.5))
+    result = JOBS[name](spark, awkward_dir)
+    assert re.search(rf"hashpartitioning\(ticker#\d+, {n_tasks}\), REPARTITION", plan_of(result))
+    assert_same_rows(result, run_sql(SQL[name], awkward_dir))
