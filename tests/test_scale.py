@@ -218,7 +218,7 @@ def test_frozen_closes_are_found_without_sorting_or_grouping_bars(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "name", ["top_movers", "risk_table", "calendar_gaps", "suspect_closes"]
+    "name", ["top_movers", "risk_table", "calendar_gaps", "suspect_closes", "drawdown_episodes"]
 )
 def test_more_bars_are_sorted_in_more_tasks(spark, awkward_dir, monkeypatch, plan_of, name):
     n_tasks = 3 * spark.sparkContext.defaultParallelism
