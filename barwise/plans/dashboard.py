@@ -37,6 +37,11 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+# What one sheet of a spreadsheet holds below its header.
+SHEET_ROWS = 2**20 - 1
+
+# On long decimals, the default level takes twice as long for files a few percent smaller.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 _NO_REPORT = "The dashboard has no data: there is no report at %s. Run daily_refresh first."
 _CARDS = """watchlist_id BIGINT, card_no INT, ticker STRING, current_price DOUBLE,
     return_1y_pct DOUBLE, signal_scorecard STRING, last_rebased DOUBLE"""
@@ -164,11 +169,14 @@ def export_report(
     report_dir: str | None = None,
     output_dir: str | None = None,
     keep_editions: int = KEEP_EDITIONS,
+    max_plain_rows: int = SHEET_ROWS,
 ) -> DataFrame:
     """Copy the report to CSV for spreadsheets and BI tools, and list the rows of each table.
 
     Each table is always at ``csv_report/<name>``, and all change together. CSV has no arrays, so
     correlations are one row per cell. An edition that is already exported is not copied again.
+    A table with more than ``max_plain_rows`` in the report, by default too many for a spreadsheet,
+    is written as ``.csv.gz``, since plain text takes several times the report's own space.
     """
     report = _open_report(spark, data_dir, report_dir, *TABLES)
     edition = report.required()
@@ -177,7 +185,9 @@ def export_report(
         rows = report.read(name, edition)
         return correlation.heatmap_cells(rows) if name == "correlation" else rows
 
-    copy = Report(spark, f"{output_folder(spark, output_dir)}/csv_report", CsvTable)
+    published = edition.facts["tables"]
+    zipped = {name: _GZIP for name in TABLES if published[name]["n_rows"] > max_plain_rows}
+    copy = Report(spark, f"{output_folder(spark, output_dir)}/csv_report", CsvTable, zipped)
     tables, source = {name: partial(flat, name) for name in TABLES}, [report.path, *edition.folders]
     return copy.manifest(copy.publish(tables, made_from=source, keep_editions=keep_editions))
 

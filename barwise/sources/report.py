@@ -22,7 +22,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barwise.errors import BackdatedError, NotPublishedError, RunStoppedError
@@ -43,11 +43,20 @@ class Report:
 
     An edition's ``facts`` hold what it was ``made_from``, its ``as_of``, and for each of its
     ``tables`` the ``folder``, ``schema``, ``n_rows`` and a digest of the ``inputs``.
+
+    ``write_options`` holds, by table name, further options for writing that table's files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, kind: type[Table] = Table) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        kind: type[Table] = Table,
+        write_options: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._write_options = write_options or {}
         self._store = kind(spark, f"{path}_editions")
         self._fixed_paths = FixedPaths(path, self._store)
         self._made_here: set[str] = set()
@@ -213,9 +222,12 @@ class Report:
         folder = uuid.uuid4().hex
         (location,) = self._store.locations([folder])
         self._made_here.add(location)
-        self._store.writer(rows).save(f"{location}/{name}")
+        self._writer(name, rows).save(f"{location}/{name}")
         return {"folder": f"{folder}/{name}", "schema": rows.schema.jsonValue()}
 
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        return self._store.writer(rows).options(**self._write_options.get(name, {}))
+
     def _load(self, table: dict) -> DataFrame:
         reader = self._store.reader(StructType.fromJson(table["schema"]))
         return reader.load(self._store.locations([table["folder"]]))
@@ -231,7 +243,9 @@ class Report:
         if self.is_kept(edition):
             folders = {name: table["folder"] for name, table in edition.facts["tables"].items()}
             label = {"edition": edition.number, "made_from": edition.facts["made_from"]}
-            self._fixed_paths.show(folders, label, partial(self.read, edition=edition))
+            self._fixed_paths.show(
+                folders, label, lambda name: self._writer(name, self.read(name, edition))
+            )
 
     def _expire(self, keep_editions: int) -> None:
         """Remove the expired tables that this run made itself, and name all the others."""

@@ -1,7 +1,9 @@
 """Publishing, resuming and reading the report."""
 
+import gzip
 import json
 from datetime import date, timedelta
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -221,6 +223,29 @@ def test_the_csv_export_is_always_at_one_path(spark, awkward_dir, report_dir, tm
     assert dict(counts.collect())["summary"] == n_stocks
 
 
+@pytest.mark.parametrize("has_links", [True, False])
+def test_tables_too_long_for_a_spreadsheet_are_exported_whole_in_gzip(
+    spark, report_dir, tmp_path, monkeypatch, has_links
+):
+    def lines(pattern: str, decode) -> list[bytes]:
+        texts = (decode(path.read_bytes()) for path in tmp_path.glob(pattern))
+        return sorted(line for text in texts for line in text.splitlines())
+
+    monkeypatch.setattr(Folder, "has_links", lambda folder: has_links)
+    export = partial(dashboard.export_report, spark, "", report_dir=report_dir)
+    counts = dict(export(output_dir=str(tmp_path / "plain")).collect())
+    mixed = export(output_dir=str(tmp_path / "mixed"), max_plain_rows=counts["summary"])
+    assert dict(mixed.collect()) == counts
+    for name, suffix, decode in (
+        ("summary", "csv", bytes),
+        ("prices", "csv.gz", gzip.decompress),
+        ("technicals", "csv.gz", gzip.decompress),
+    ):
+        plain = lines(f"plain/csv_report/{name}/*.csv", bytes)
+        assert len(plain) > counts[name]
+        assert lines(f"mixed/csv_report/{name}/*.{suffix}", decode) == plain
+
+
 def test_dashboard_pages_come_from_the_report(spark, awkward_dir, report_dir, tmp_path):
     folders = {"report_dir": report_dir, "output_dir": str(tmp_path)}
     dashboard.dashboard_overview(spark, sample_dir("sf0.001"), **folders)
