@@ -6,8 +6,9 @@ import pytest
 
 from barwise.plans import report
 from barwise.schemas import BAR_KEY
+from barwise.sources.files import Folder
 from tests.awkward import write_tables
-from tests.support import bar_rows
+from tests.support import bar_rows, day
 
 N_BARS = 500
 
@@ -34,3 +35,10 @@ def assert_compact(spark, data_dir, output_dir):
 def test_a_refresh_writes_compact_tables(spark, walks_dir, tmp_path):
     report.refresh_report(spark, walks_dir, output_dir=str(tmp_path))
     assert_compact(spark, walks_dir, tmp_path)
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_an_edition_and_its_copy_are_compact(spark, walks_dir, tmp_path, monkeypatch, has_links):
+    monkeypatch.setattr(Folder, "has_links", lambda folder: has_links)
+    report.report_editions(spark, walks_dir, output_dir=str(tmp_path), days=[day(N_BARS + 1)])
+    assert_compact(spark, walks_dir, tmp_path)
