@@ -1,14 +1,21 @@
-"""The report's files are compact, and lose no digit by it."""
+"""The report's files and shuffles are compact, and lose no digit by it."""
+
+from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from barwise.kernels import deflation
+from barwise.operators import correlation, panel
 from barwise.plans import report
+from barwise.plans.loading import load_members, load_prices
 from barwise.schemas import BAR_KEY
 from barwise.sources.files import Folder
 from tests.awkward import write_tables
-from tests.support import bar_rows, day
+from tests.support import assert_same_rows, bar_rows, day
 
 N_BARS = 500
 
@@ -42,3 +49,49 @@ def test_an_edition_and_its_copy_are_compact(spark, walks_dir, tmp_path, monkeyp
     monkeypatch.setattr(Folder, "has_links", lambda folder: has_links)
     report.report_editions(spark, walks_dir, output_dir=str(tmp_path), days=[day(N_BARS + 1)])
     assert_compact(spark, walks_dir, tmp_path)
+
+
+def test_editions_share_one_packing_while_bars_enter_and_leave(spark, tmp_path, monkeypatch):
+    # Random walks, made up for the test. GONE leaves the lookback, and NEW enters it.
+    spans = {"^IDX": (1, 800), "A": (1, 800), "B": (20, 760), "GONE": (1, 30), "NEW": (750, 800)}
+    random, bars = np.random.default_rng(2), []
+    for ticker, (first, last) in spans.items():
+        closes = 100 * np.exp(random.normal(0, 0.02, last - first + 1).cumsum())
+        for n, close in enumerate(closes, start=first):
+            bars.append((day(n), ticker, close if n % 7 else None, close + 1, close - 1, close, n))
+    members = [(1, "A", 1), (1, "B", 2), (2, "A", 1), (2, "GONE", 2), (2, "NEW", 3)]
+    data_dir = write_tables(tmp_path, {"price_bars": bars * 2, "watchlist_members": members})
+    days, output_dir = [day(740), day(780)], str(tmp_path / "out")
+
+    monkeypatch.setattr(panel, "to_histories", pack := Mock(wraps=panel.to_histories))
+    report.report_editions(spark, data_dir, output_dir=output_dir, days=days)
+    assert pack.call_count == 1
+
+    published = report.report_in(spark, output_dir)
+    for number, as_of in enumerate(days, start=1):
+        prices = panel.within_lookback(load_prices(spark, data_dir), as_of)
+        with report.report_tables(prices, load_members(spark, data_dir)) as alone:
+            for name, build in alone.items():
+                assert_same_rows(published.read(name, published.required(number)), build(), 0)
+
+
+def test_distant_or_backdated_days_do_not_lengthen_the_shared_histories():
+    days = [day(n) for n in (1, 2, 2, 730, 731, 732, 400)]
+    assert report._overlapping(days) == [days[:4], days[4:6], days[6:]]
+
+
+def test_a_series_is_compressed_before_it_is_copied_to_watchlists(spark, walks_dir, monkeypatch):
+    monkeypatch.setattr(correlation, "member_blocks", deal := Mock(wraps=correlation.member_blocks))
+    report.correlation_matrix(spark, walks_dir)
+    series = deal.call_args.args[1].toArrow()
+    assert series.nbytes < 8 * N_BARS * len(series)
+
+
+def test_deflated_series_keep_every_bit():
+    dates = pa.array([[day(9)], [date.min, day(1), date.max], [], [day(2)]])[1:]
+    assert deflation.inflated(deflation.deflated(dates), pa.date32()).equals(dates)
+
+    values = pa.array([[9.0], [0.1, -0.0, 0.0, None, -np.inf, 5e-324, 1.7e308], [], [-2.5]])[1:]
+    back = deflation.inflated(deflation.deflated(values), pa.float64())
+    assert back.value_lengths().equals(values.value_lengths())
+    assert np.asarray(back.flatten()).tobytes() == np.asarray(values.flatten()).tobytes()
